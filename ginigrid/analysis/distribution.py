@@ -180,7 +180,8 @@ def bias_from_binning(households: DataFrame) -> DataFrame:
         bin_medians(incomes, "state")
         .groupBy(*STATE_YEAR)
         .agg(F.collect_list(F.struct("w_median_inc", "weight")).alias("bins"))
-        .select(*STATE_YEAR, gini_of_points("bins.w_median_inc", "bins.weight").alias("gini_binned"))
+        .select(*STATE_YEAR, "bins.w_median_inc", "bins.weight")
+        .select(*STATE_YEAR, gini_of_points("w_median_inc", "weight").alias("gini_binned"))
     )
     return exact.join(binned, STATE_YEAR).withColumn("bias", F.expr("gini_binned - gini_exact"))
 

@@ -5,7 +5,7 @@ medians. Local events and migration cannot move the result, which makes it an in
 observed Gini (Boustan, Ferreira, Winkler and Zolt, 2013).
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from ginigrid.analysis.bands import band_growth, band_medians, banded_incomes, breaks_by_year
 from ginigrid.analysis.observed import observed_gini_columns, state_bin_values, valued_counties
 from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES
-from ginigrid.functions.binned import array_product, gini_of_points
+from ginigrid.functions.binned import (
+    GiniFunction,
+    array_product,
+    gini_of_bins,
+    gini_of_points,
+    only_bins,
+)
 from ginigrid.functions.intervals import interval_number
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.leave_out import leave_out_medians
@@ -23,6 +29,8 @@ from ginigrid.operators.reshape import spread_bins
 from ginigrid.operators.tally import merge_groups
 from ginigrid.workspace import collect_small, materialize
 
+_INSTRUMENTS = {"iv_gini_uw": "band_uw", "iv_gini_w": "band_w"}
+
 
 def band_values(national_medians: DataFrame) -> DataFrame:
     """Per year: the occupied ``bin_ids`` and the arrays of medians ``band_uw`` and ``band_w``."""
@@ -54,7 +62,7 @@ def instrument_ginis(
     ``areas`` are counties or tracts, identified by the column ``area``.
     """
     paired = _carry_forward(areas, band_values(national_medians), base_year)
-    return paired.select("year", area, *_instrument_columns())
+    return _predicted_ginis(paired, ["year", area], _INSTRUMENTS, gini_of_bins)
 
 
 def county_ginis(
@@ -70,12 +78,12 @@ def county_ginis(
     national = band_medians(banded_incomes(merge_groups(incomes, ["year"]), breaks))
     year = F.col("year")
     base = counties.where(year == base_year).selectExpr("fips", "counts AS base_counts")
-    return (
+    paired = (
         valued_counties(counties.where(year > base_year), incomes)
         .join(base, "fips", "left")
         .join(band_values(national), "year", "left")
-        .select("year", "fips", *observed_gini_columns(), *_instrument_columns())
     )
+    return _predicted_ginis(paired, ["year", "fips", *observed_gini_columns()], _INSTRUMENTS)
 
 
 def grown_income_ginis(
@@ -92,7 +100,8 @@ def grown_income_ginis(
     return (
         _carry_forward(counties, growth, base_year)
         .join(start, "state", "left")
-        .select("year", "fips", gini_of_points(grown, "base_counts").alias("iv_gini_growth"))
+        .withColumn("grown", grown)
+        .select("year", "fips", gini_of_points("grown", "base_counts").alias("iv_gini_growth"))
     )
 
 
@@ -114,12 +123,12 @@ def outside_state_ginis(
         [state for (state,) in collect_small(states, "states", 100)],
     )
     values = spread_bins(outside, ["year", "left_out"], ["weighted_median"]).drop("bin_ids")
-    return (
+    paired = (
         _carry_forward(counties, _occupied_bands(banded), base_year)
         .withColumn("left_out", state_no)
         .join(values, ["year", "left_out"], "left")
-        .select("year", "fips", _predicted_gini("weighted_median").alias("iv_gini_outside"))
     )
+    return _predicted_ginis(paired, ["year", "fips"], {"iv_gini_outside": "weighted_median"})
 
 
 def ginis_by_base_year(counties: DataFrame, national: DataFrame) -> DataFrame:
@@ -139,8 +148,8 @@ def ginis_by_base_year(counties: DataFrame, national: DataFrame) -> DataFrame:
     )
     by_band = weighted_quantiles(banded, ["base_year", "year", "bin_id"], {"band_w": 0.5})
     values = spread_bins(by_band, ["base_year", "year"], ["band_w"])
-    paired = lookup_join(_as_base(counties), values, ["base_year"], "inner")
-    return paired.select("base_year", "year", "fips", _predicted_gini("band_w").alias("iv_gini_w"))
+    paired = lookup_join(_as_base(counties), values, ["base_year"], "inner", width=4)
+    return _predicted_ginis(paired, ["base_year", "year", "fips"], {"iv_gini_w": "band_w"})
 
 
 def _occupied_bands(banded: DataFrame) -> DataFrame:
@@ -156,20 +165,20 @@ def _carry_forward(areas: DataFrame, yearly: DataFrame, base_year: int) -> DataF
     """Each area's ``base_counts`` beside the row of ``yearly`` for every year but the base."""
     year = F.col("year")
     others = yearly.where(year != base_year).withColumn("base_year", F.lit(base_year))
-    return lookup_join(_as_base(areas.where(year == base_year)), others, ["base_year"], "inner")
-
+    return lookup_join(_as_base(areas.where(year == base_year)), others, ["base_year"], "inner", width=4)
 
-def _predicted_gini(values: str) -> Column:
-    """The Gini of ``base_counts`` at these values. Bands that nobody occupies are left out."""
-
-    def occupied(array: str) -> Column:
-        return F.expr(f"transform(bin_ids, id -> {array}[id - 1])")
-
-    return gini_of_points(occupied(values), occupied("base_counts"))
 
+def _predicted_ginis(
+    paired: DataFrame,
+    kept: Sequence[Column | str],
+    values: Mapping[str, str],
+    gini: GiniFunction = gini_of_points,
+) -> DataFrame:
+    """The ``kept`` columns and, under each name, the Gini of ``base_counts`` at those ``values``.
 
-def _instrument_columns() -> list[Column]:
-    return [
-        _predicted_gini("band_uw").alias("iv_gini_uw"),
-        _predicted_gini("band_w").alias("iv_gini_w"),
-    ]
+    Bands that nobody occupies in a year are left out, whatever their counts.
+    """
+    arrays = ("base_counts", *values.values())
+    occupied = paired.withColumns({array: only_bins(array, "bin_ids") for array in arrays})
+    ginis = [gini(array, "base_counts").alias(name) for name, array in values.items()]
+    return occupied.select(*kept, *ginis)

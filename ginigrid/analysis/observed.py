@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ginigrid.definitions import BIN_EDGES, N_BINS
-from ginigrid.functions.binned import array_product, array_total, gini_of_points, running_counts
+from ginigrid.functions.binned import (
+    GiniFunction,
+    bin_income,
+    bin_total,
+    gini_of_bins,
+    gini_of_points,
+    running_counts,
+)
 from ginigrid.functions.intervals import bin_label, income_bin
 from ginigrid.operators.quantiles import medians
 from ginigrid.operators.reshape import spread_bins
@@ -42,11 +49,11 @@ def state_bin_values(incomes: DataFrame) -> DataFrame:
     return values.drop("bin_ids")
 
 
-def observed_gini_columns() -> list[Column]:
+def observed_gini_columns(gini: GiniFunction = gini_of_points) -> list[Column]:
     """``gini_uw`` and ``gini_w`` of a row that has ``counts`` and its state's bin values."""
     return [
-        gini_of_points("median_inc", "counts").alias("gini_uw"),
-        gini_of_points("w_median_inc", "counts").alias("gini_w"),
+        gini("median_inc", "counts").alias("gini_uw"),
+        gini("w_median_inc", "counts").alias("gini_w"),
     ]
 
 
@@ -70,7 +77,7 @@ def bin_shares(areas: DataFrame) -> DataFrame:
     """
     return (
         areas.drop("n_households")
-        .withColumns({"running": running_counts("counts"), "households": array_total("counts")})
+        .withColumns({"running": running_counts("counts"), "households": bin_total("counts")})
         .select("*", F.posexplode("counts").alias("at", "n_households"))
         .withColumns(
             {
@@ -89,10 +96,8 @@ def bin_scores(valued: DataFrame, area: str) -> DataFrame:
 
     A bin scores its share of income times its share of households plus twice the richer share.
     """
-    incomes = array_product("counts", "w_median_inc")
-    totals = valued.withColumns(
-        {"income": array_total(incomes), "total_score": 1 - gini_of_points("w_median_inc", "counts")}
-    )
+    bins = ("w_median_inc", "counts")
+    totals = valued.withColumns({"income": bin_income(*bins), "total_score": 1 - gini_of_bins(*bins)})
     pct_inc = F.expr("try_divide(n_households * w_median_inc[bin_id - 1], income)")
     return bin_shares(totals).withColumn("pct_inc", pct_inc).selectExpr(
         "year", area, "bin_id", "n_households", "pct_hh", "pct_inc", "cum_share", "pct_richer",
@@ -113,11 +118,12 @@ def locally_valued_ginis(counties: DataFrame, incomes: DataFrame) -> DataFrame:
     return (
         valued_counties(counties, merge_groups(incomes, STATE_YEAR))
         .join(own, ["year", "fips"], "left")
+        .withColumn("best", best)
         .select(
             "year",
             "fips",
             gini_of_points("w_median_inc", "counts").alias("gini_w"),
-            gini_of_points(best, "counts").alias("gini_local"),
+            gini_of_points("best", "counts").alias("gini_local"),
             F.size(F.array_compact(own_values)).alias("n_local_bins"),
         )
     )
@@ -147,6 +153,7 @@ def pareto_valued_ginis(counties: DataFrame, incomes: DataFrame) -> DataFrame:
         valued_counties(counties, incomes)
         .join(pareto_tails(incomes), STATE_YEAR, "left")
         .withColumn("top_income", top_income)
-        .withColumn("gini_pareto", gini_of_points(values, "counts"))
+        .withColumn("values", values)
+        .withColumn("gini_pareto", gini_of_points("values", "counts"))
         .select("year", "fips", "alpha", "top_income", "gini_pareto")
     )

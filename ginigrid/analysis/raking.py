@@ -54,7 +54,7 @@ def rake_weights(
     raked = F.aggregate(F.flatten(F.array_repeat(F.lit([True, False]), passes)), start, _adjust)
     factors = totals.select(*STATE_YEAR, _quotients(raked, start).alias("factors"))
     return (
-        lookup_join(members, factors, STATE_YEAR)
+        lookup_join(members, factors, STATE_YEAR, width=4)
         .withColumn("raked_weight", F.expr("hhwt * factors[cell]"))
         .select(*households.columns, "raked_weight")
     )

@@ -7,14 +7,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ginigrid.analysis.observed import STATE_YEAR, bin_scores, observed_gini_columns
-from ginigrid.definitions import BASE_YEAR, BIN_EDGES, LAST_YEAR, N_BINS
+from ginigrid.definitions import BASE_YEAR, BIN_EDGES, BIN_IDS, LAST_YEAR
 from ginigrid.functions.arithmetic import weighted_mean
-from ginigrid.functions.binned import array_total, gini_of_points, pool_counts, running_counts
+from ginigrid.functions.binned import (
+    bin_income,
+    bin_total,
+    gini_of_bins,
+    pool_counts,
+    running_counts,
+)
 from ginigrid.operators.dedupe import latest_per_key
 from ginigrid.operators.fixed_effects import two_way_residuals
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.ranks import attach_by_value
-from ginigrid.operators.sequences import MAX_ROWS_PER_WINDOW, has_long_sequence, with_neighbours
+from ginigrid.operators.sequences import has_long_sequence, with_neighbours
 from ginigrid.operators.tally import running_totals, tally
 from ginigrid.sources.tracts import TRACT_KEY
 from ginigrid.workspace import materialize
@@ -29,13 +35,13 @@ _GINI_SLICES = 4096
 
 def tract_ginis(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
     """Add ``gini_uw`` and ``gini_w`` to every tract-year, valuing bins as for counties."""
-    valued = lookup_join(tracts, bin_values, STATE_YEAR)
-    return valued.select(*tracts.columns, *observed_gini_columns())
+    valued = _valued(tracts, bin_values)
+    return valued.select(*tracts.columns, *observed_gini_columns(gini_of_bins))
 
 
 def tract_scores(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
     """The :func:`ginigrid.analysis.observed.bin_scores` of every tract-year."""
-    return bin_scores(lookup_join(tracts, bin_values.drop("median_inc"), STATE_YEAR), "geoid")
+    return bin_scores(_valued(tracts, bin_values), "geoid")
 
 
 def county_rollup(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
@@ -43,11 +49,12 @@ def county_rollup(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
 
     The difference between the two is the inequality that lies between neighbourhoods.
     """
-    gini = gini_of_points("w_median_inc", "counts")
+    gini = gini_of_bins("w_median_inc", "counts")
+    has_gini = F.col("n_households") * bin_income("w_median_inc", "counts") != 0
     return (
-        lookup_join(tracts, bin_values.drop("median_inc"), STATE_YEAR, "inner")
+        _valued(tracts, bin_values)
+        .where(has_gini)
         .withColumn("gini_w", gini)
-        .where("gini_w IS NOT NULL")
         .groupBy("year", "fips", "w_median_inc")
         .agg(
             F.count("*").alias("n_tracts"),
@@ -92,8 +99,8 @@ def segregation(
         tracts.where("n_households > 0").select(
             *keys,
             "n_households",
-            array_total(F.slice("counts", 1, BIN_EDGES.index(low_limit) + 1)).alias("low"),
-            array_total(F.slice("counts", BIN_EDGES.index(high_limit) + 2, N_BINS)).alias("high"),
+            bin_total("counts", BIN_IDS[: BIN_EDGES.index(low_limit) + 1]).alias("low"),
+            bin_total("counts", BIN_IDS[BIN_EDGES.index(high_limit) + 1 :]).alias("high"),
         )
     )
     totals = classes.groupBy(*keys).agg(
@@ -178,13 +185,13 @@ def usable_runs(
     )
 
 
-def revision_history(issues: DataFrame, max_rows_per_window: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
+def revision_history(issues: DataFrame) -> DataFrame:
     """Every distinct version of a tract-year's counts, with the period in which it was current.
 
     ``issues`` is :func:`ginigrid.sources.tracts.tract_issues`. Versions follow the time of release,
     not of arrival, and an issue that changes no count starts none.
     """
-    split = has_long_sequence(issues, TRACT_KEY, max_rows_per_window)
+    split = has_long_sequence(issues, TRACT_KEY)
     released = latest_per_key(issues, [*TRACT_KEY, "issued_at"], ["row_no"])
     changed = F.expr(
         "aggregate(zip_with(cells, previous, (new, old) -> int(NOT new <=> old)), 0, (a, b) -> a + b)"
@@ -200,6 +207,10 @@ def revision_history(issues: DataFrame, max_rows_per_window: int = MAX_ROWS_PER_
     )
 
 
+def _valued(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
+    return lookup_join(tracts, bin_values, STATE_YEAR, width=4)
+
+
 def _at_most_one(share: Column) -> Column:
     """Undo rounding that pushes a share just above 1. Unlike ``least``, this keeps a null."""
     return F.when(share > 1, 1.0).otherwise(share)

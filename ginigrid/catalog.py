@@ -1,11 +1,9 @@
-"""The queries and jobs that can be run by name."""
+"""The queries, jobs and streams that can be run by name."""
 
 import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame
-
 from ginigrid.jobs import county_tables, ingest, summaries, tract_deliveries
 from ginigrid.plans import (
     audits,
@@ -18,9 +16,11 @@ from ginigrid.plans import (
     tracts,
 )
 from ginigrid.plans.steps import cleaning, combining, reading, summarising
+from ginigrid.streaming import inbox
 
 
-def _functions(parameters: list[str], *modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def _functions(parameters: list[str], *modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of these modules that take exactly these parameters."""
     return {
         name: function
         for module in modules
@@ -40,3 +40,4 @@ QUERIES = _functions(
 JOBS = _functions(
     ["spark", "data_dir", "output_dir"], county_tables, ingest, tract_deliveries, summaries
 )
+STREAMS = _functions(["spark", "data_dir", "output_dir", "every"], inbox)

@@ -1,17 +1,25 @@
 """Errors raised when input or stored data cannot be used."""
 
 
-class LayoutError(ValueError):
+class GinigridError(Exception):
+    """A problem with the data or the set-up, as opposed to a defect in the code."""
+
+
+class SetupError(GinigridError):
+    """A setting or argument is missing or cannot be used."""
+
+
+class LayoutError(GinigridError):
     """An input lacks a file, column or position that its layout needs."""
 
 
-class DuplicateKeyError(ValueError):
+class DuplicateKeyError(GinigridError):
     """A table that must have one row per key has several."""
 
 
-class IncompleteOutputError(RuntimeError):
+class IncompleteOutputError(GinigridError):
     """A stored table is needed, but the job that writes it has not finished."""
 
 
-class TooManyRowsError(RuntimeError):
+class TooManyRowsError(GinigridError):
     """A table of settings, such as a file listing, is too large to be one."""

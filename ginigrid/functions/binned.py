@@ -2,59 +2,109 @@
 
 An area's 16 counts stay together in an array, so its Gini needs neither a row per bin nor a
 shuffle. One null element makes a result null.
+
+Most functions spell out the arithmetic for 16 bins, which Spark compiles. :func:`gini_of_points` and
+the ``array_`` functions use lambdas instead. Those run about twenty times more slowly per row but
+need no compiling, which makes them the faster choice for tables with a row per county or state.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ginigrid.definitions import N_BINS
+from ginigrid.definitions import BIN_IDS
 
+GiniFunction = Callable[[str, str], Column]
 
-def array_total(amounts: Column | str) -> Column:
-    """The sum of an array."""
-    return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount)
 
+def bin_total(counts: str, bin_ids: Sequence[int] = BIN_IDS) -> Column:
+    """The households in the given bins."""
+    return F.expr(_sum(_cells(counts, bin_ids)))
 
-def array_product(left: Column | str, right: Column | str) -> Column:
-    """Two arrays multiplied element by element."""
-    return F.zip_with(left, right, lambda one, other: one * other)
+
+def bin_income(values: str, counts: str) -> Column:
+    """The total income if every household earns the value of its bin."""
+    return F.expr(_income(_cells(values), _cells(counts)))
 
 
 def running_counts(counts: str) -> Column:
-    """For each bin of the array column ``counts``, the count in that bin and all lower ones."""
-    cells = [f"`{counts}`[{index}]" for index in range(N_BINS)]
-    sums = (" + ".join(cells[:size]) for size in range(1, N_BINS + 1))
-    return F.expr(f"array({', '.join(sums)})")
+    """For each bin, the households in that bin and all lower ones."""
+    cells = _cells(counts)
+    return _array([_sum(cells[:bin_id]) for bin_id in BIN_IDS])
+
+
+def only_bins(amounts: str, bin_ids: str) -> Column:
+    """The amounts, with 0 in every bin that the array column ``bin_ids`` does not list."""
+    cells = zip(BIN_IDS, _cells(amounts))
+    return _array([f"if(array_contains(`{bin_ids}`, {bin_id}), {cell}, 0D)" for bin_id, cell in cells])
 
 
 def pool_counts(counts: str) -> Column:
-    """Aggregate: the array column ``counts`` added bin by bin; null where any row's bin is."""
-    cells = (f"`{counts}`[{index}]" for index in range(N_BINS))
-    sums = (f"if(count({cell}) = count(*), sum({cell}), null)" for cell in cells)
-    return F.expr(f"array({', '.join(sums)})")
+    """Aggregate: the counts added bin by bin; null where any row's bin is."""
+    return _array([f"if(count({cell}) = count(*), sum({cell}), null)" for cell in _cells(counts)])
 
 
-def gini_of_points(values: Column | str, weights: Column | str) -> Column:
-    """The Gini coefficient of ``values``, in any order, weighted by ``weights``.
+def gini_of_bins(values: str, counts: str) -> Column:
+    """The Gini coefficient of bins whose ``values`` rise, weighted by their ``counts``.
 
-    It is the weighted sum of the gaps between all pairs over total weight times total income.
-    In rising order, a point's gaps to all poorer points follow from two running sums. There is no
-    small-sample correction and no clamping; zero total weight or income gives null.
+    It is the weighted sum of the gaps between all pairs, over total weight times total income.
+    There is no small-sample correction and no clamping; zero total weight or income gives null.
     """
-    points = F.zip_with(values, weights, lambda x, w: F.struct(x.alias("x"), w.alias("w")))
-
-    def add_point(poorer: Column, point: Column) -> Column:
-        x, w, weight, income = point["x"], point["w"], poorer["weight"], poorer["income"]
-        return _sums(weight + w, income + w * x, poorer["gaps"] + w * (x * weight - income))
-
-    zero = F.lit(0.0)
-    return F.aggregate(
-        F.sort_array(points),
-        _sums(zero, zero, zero),
-        add_point,
-        lambda sums: F.try_divide(sums["gaps"], sums["weight"] * sums["income"]),
+    x, w = _cells(values), _cells(counts)
+    return F.expr(f"try_divide({_gaps(x, w)}, {_sum(w)} * {_income(x, w)})")
+
+
+def gini_of_points(values: str, weights: str) -> Column:
+    """:func:`gini_of_bins` for any number of points in any order.
+
+    In rising order, a point's gaps to all poorer points follow from their weight and income.
+    """
+    return F.expr(
+        f"""aggregate(
+            sort_array(zip_with(`{values}`, `{weights}`, (x, w) -> named_struct('x', x, 'w', w))),
+            named_struct('weight', 0D, 'income', 0D, 'gaps', 0D),
+            (poorer, point) -> named_struct(
+                'weight', poorer.weight + point.w,
+                'income', poorer.income + point.w * point.x,
+                'gaps', poorer.gaps + point.w * (point.x * poorer.weight - poorer.income)),
+            total -> try_divide(total.gaps, total.weight * total.income))"""
     )
 
 
-def _sums(weight: Column, income: Column, gaps: Column) -> Column:
-    return F.struct(weight.alias("weight"), income.alias("income"), gaps.alias("gaps"))
+def array_total(amounts: Column | str) -> Column:
+    """The sum of any array."""
+    return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount)
+
+
+def array_product(left: Column | str, right: Column | str) -> Column:
+    """Any two arrays multiplied element by element."""
+    return F.zip_with(left, right, lambda one, other: one * other)
+
+
+def _cells(array: str, bin_ids: Sequence[int] = BIN_IDS) -> list[str]:
+    return [f"get(`{array}`, {bin_id - 1})" for bin_id in bin_ids]
+
+
+def _array(elements: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")
+
+
+def _sum(terms: Sequence[str]) -> str:
+    return f"({' + '.join(terms)})"
+
+
+def _income(x: Sequence[str], w: Sequence[str]) -> str:
+    return _sum([f"{value} * {weight}" for value, weight in zip(x, w)])
+
+
+def _gaps(x: Sequence[str], w: Sequence[str]) -> str:
+    """The gaps between a poorer and a richer half, plus those within each half."""
+    if len(x) == 1:
+        return "0D"
+    poorer, richer = slice(len(x) // 2), slice(len(x) // 2, None)
+    return (
+        f"({_sum(w[poorer])} * {_income(x[richer], w[richer])}"
+        f" - {_sum(w[richer])} * {_income(x[poorer], w[poorer])}"
+        f" + {_gaps(x[poorer], w[poorer])} + {_gaps(x[richer], w[richer])})"
+    )

@@ -1,6 +1,7 @@
 """Reading codes, numbers and CSV fields out of delivered text. Unreadable text becomes null."""
 
-import math
+import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # Spark's own cast also accepts "NaN", "Infinity", "1d" and hexadecimal, which are not data here.
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
+# Nearly all cells look like this, and are read several times faster as an int.
+_PLAIN_COUNT = r"\A[0-9]{1,9}\z"
+
 # A field and its closing comma. Possessive loops keep very long quoted names off the stack.
 _CSV_FIELD = r'((?: *"[^"]*+(?:""[^"]*+)*+")?[^,]*+),'
 
@@ -38,33 +42,51 @@ def calendar_year(cell: Column) -> Column:
     return F.when(is_code(cell, 4, 4), cell.try_cast("int"))
 
 
-def number(cell: Column) -> Column:
-    """A finite decimal with optional sign, fraction and exponent, as a double."""
-    value = cell.try_cast("double")
-    return F.when(cell.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+def number(column: str) -> Column:
+    """A text column of finite decimals, with optional sign, fraction and exponent, as doubles."""
+    return F.expr(_number(column))
+
+
+def numbers(columns: Iterable[str], allow_negative: bool = True) -> Column:
+    """Several text columns, each read as a :func:`number`, in one array."""
+    return F.expr(f"array({', '.join(_number(name, allow_negative) for name in columns)})")
+
+
+def number_elements(array: str) -> Column:
+    """An array column of text, each element read as a :func:`number`.
+
+    For a small table, this lambda costs less to interpret than :func:`numbers` does to compile.
+    """
+    return F.expr(f"transform(`{array}`, cell -> {_number('cell')})")
 
 
-def numbers(cells: Column | str) -> Column:
-    """An array of cells read with :func:`number`."""
-    return F.transform(cells, number)
+def _number(column: str, allow_negative: bool = True) -> str:
+    value, highest = f"try_cast(`{column}` AS double)", sys.float_info.max
+    lowest = -highest if allow_negative else 0.0
+    return (
+        f"CASE WHEN `{column}` RLIKE r'{_PLAIN_COUNT}' THEN double(try_cast(`{column}` AS int))"
+        f" WHEN `{column}` RLIKE r'{_NUMBER}' AND {value} >= {lowest}D AND {value} <= {highest}D"
+        f" THEN {value} END"
+    )
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line as an array, unquoted, with null for an empty field.
+def split_csv(line: Column) -> Column:
+    """The fields of one CSV line as an array, still quoted; see :func:`unquote`.
 
     Spaces before an opening quote are skipped while those of an unquoted field are kept, which no
     combination of ``from_csv`` options does.
     """
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.transform(raw, _unquote)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
-    bare = F.trim(field)
-    size = F.length(bare)
-    inside = F.replace(F.substring(bare, F.lit(2), size - 2), F.lit('""'), F.lit('"'))
-    quoted = bare.startswith('"') & bare.endswith('"') & (size > 1)
-    return F.when(quoted, F.when(size > 2, inside)).when(field != "", field)
+def unquote(field: str) -> Column:
+    """The content of a CSV field, given as a SQL expression; null if it is empty or lacking."""
+    inside = f"""replace(substr(trim({field}), 2, length(trim({field})) - 2), '""', '"')"""
+    return F.expr(
+        f"""CASE WHEN trim({field}) LIKE '"%"' THEN if(trim({field}) = '""', null, {inside})"""
+        f" WHEN {field} != '' THEN {field} END"
+    )
 
 
 def state_of(area_code: Column | str) -> Column:

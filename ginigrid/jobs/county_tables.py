@@ -50,8 +50,9 @@ class Stage:
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
         """Write or replace the table, and return its rows as written."""
+        needed = [need.read(spark, output_dir) for need in self.needs]
         built_from = self._inputs(spark, data_dir, output_dir)
-        rows = self.compute(spark, data_dir, *[need.read(spark, output_dir) for need in self.needs])
+        rows = self.compute(spark, data_dir, *needed)
         record = self._record(spark, output_dir)
         if record.exists():
             # Replacing a folder is not atomic, so the old record is voided before it begins.

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ginigrid.sources import delivered_files, gdp, rents, stata, survey
+from ginigrid.sources import gdp, rents, stata, survey
 from ginigrid.sources.csv_tables import read_csv, write_csv
+from ginigrid.sources.delivered_files import DeliveredFiles
 from ginigrid.sources.stored_tables import replace_table
 from ginigrid.sources.tables import SCHEMAS, read_table
 from ginigrid.workspace import materialize, run_together, scratch_folder
@@ -18,12 +19,12 @@ PERSON_COLUMNS = (
 def ingest_rent_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of yearly rent files, each by its own header, into one table of rent areas.
 
-    Lines without an area code, such as headers and footers, are quarantined with their file name.
+    Lines without an area code, such as blanks and footers, are quarantined with their file name.
     """
     output_dir = output_dir or scratch_folder(spark, "rent-areas")
-    pattern = f"*{rents.RENT_FILES.suffix}"
-    layouts = rents.file_layouts(delivered_files.read_headers(spark, folder, pattern))
-    parsed = rents.parse_lines(delivered_files.read_lines(spark, folder, pattern), layouts)
+    files = DeliveredFiles(spark, folder, f"*{rents.RENT_FILES.suffix}")
+    headers = files.headers()
+    parsed = rents.parse_lines(files.lines_under(headers), rents.file_layouts(headers))
     rejected = F.isnull("area_code")
     stored = materialize(
         parsed.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ginigrid.analysis.quality import OK, issue_status, with_delivery_status
 from ginigrid.definitions import COUNT_COLUMNS
+from ginigrid.errors import SetupError
 from ginigrid.sources.stored_tables import KeyedTable, replace_table
 from ginigrid.sources.tables import read_table
 from ginigrid.sources.tracts import (
@@ -37,7 +38,7 @@ def merge_delivery(delivered: DataFrame, output_dir: str, name: str) -> None:
     once. Rows without a valid key are quarantined under the delivery's ``name``.
     """
     if not re.fullmatch(r"[\w-]+", name):
-        raise ValueError(f"a delivery name has only letters, digits, '_' and '-', unlike {name!r}")
+        raise SetupError(f"a delivery name has only letters, digits, '_' and '-', unlike {name!r}")
     spark = delivered.sparkSession
     issues = with_tract_counts(tract_issues(delivered)).select(*_IDENTITY, *count_columns())
     unkeyed = delivered.where(~F.coalesce(has_valid_key(), F.lit(False)))

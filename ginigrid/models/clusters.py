@@ -24,7 +24,9 @@ def distribution_types(tracts: DataFrame, types: int = 5, seed: int = 0) -> Data
         .withColumn("running", running_counts("counts"))
         .selectExpr("year", "geoid", f"array({shares}) AS profile")
     ).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
+    types = min(types, profiles.agg(F.approx_count_distinct("profile", 0.01)).first()[0])
+    if types < 2:
         return profiles.selectExpr("year", "geoid", "1 AS cluster_id", "0D AS distance")
 
     model = KMeans(k=types, seed=seed, maxIter=60, tol=2e-3).fit(profiles)

@@ -24,16 +24,17 @@ def instrumented_slopes(panel: DataFrame, models: Mapping[str, tuple[str, str, s
     rows = panel.selectExpr("fips", "year", f"stack({len(models)}, {stacked}) AS (model, y, x, z)")
     residuals = two_way_residuals(rows.dropna(), ["model"], "fips", "year", ["y", "x", "z"])
 
-    products = ["xy", "xx", "zy", "zx"]
+    products = ["xy", "xx", "zy", "zx", "zz"]
     by_county = materialize(
         residuals.groupBy("model", "fips").agg(
             F.count("*").alias("n"),
             *[F.expr(f"sum({a}_residual * {b}_residual) AS {a}{b}") for a, b in products],
         )
     )
+    both_vary = F.least(F.sum("xx"), F.sum("zz")) >= _NO_VARIATION
     slopes = by_county.groupBy("model").agg(
         _quotient(F.sum("xy"), F.sum("xx")).alias("ols_slope"),
-        _quotient(F.sum("zy"), F.sum("zx")).alias("iv_slope"),
+        F.when(both_vary, _quotient(F.sum("zy"), F.sum("zx"))).alias("iv_slope"),
     )
     score = F.col("zy") - F.col("iv_slope") * F.col("zx")
     names = panel.sparkSession.range(1, numPartitions=1).select(

@@ -7,10 +7,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ginigrid.limits import max_broadcast_rows
 from ginigrid.workspace import materialize
 
-MAX_BROADCAST_ROWS = 250_000
-
 
 def lookup_join(
     rows: DataFrame,
@@ -18,26 +17,27 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     matches: str | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    width: int = 1,
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows`` by a ``left`` or ``inner`` join on ``keys``.
 
-    The table is computed and counted first. Up to ``max_broadcast_rows`` it is broadcast, and
-    ``rows`` are not shuffled at all. A larger one is joined by shuffle, where Spark splits skewed
-    partitions. If its column ``matches`` says how many rows each key matches, the frequent keys
-    are still broadcast and only the rest is shuffled; ``rows`` is then read twice.
+    The table is computed and counted first, each row counting as ``width`` narrow ones. Within the
+    broadcast limit ``rows`` are not shuffled at all. A larger table is joined by shuffle, where
+    Spark splits skewed partitions. If its column ``matches`` says how many rows each key matches,
+    the frequent keys are still broadcast and only the rest is shuffled; ``rows`` is then read twice.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
     keys, table = list(keys), materialize(table)
     size, matched = table.agg(F.count("*"), F.sum(matches or F.lit(0))).first()
-    if size <= max_broadcast_rows:
+    limit = max(max_broadcast_rows(rows.sparkSession) // width, 1)
+    if size <= limit:
         return rows.join(F.broadcast(table), keys, how)
     if matches is None:
         return rows.join(table.hint("merge"), keys, how)
 
-    # Fewer than max_broadcast_rows keys can each hold more than that fraction of all matches.
-    is_frequent = F.col(matches) > matched / max_broadcast_rows
+    # Fewer than `limit` keys can each hold more than one in `limit` of all matches.
+    is_frequent = F.col(matches) > matched / limit
     probed = rows.join(F.broadcast(table.where(is_frequent)), keys, "left")
     found = F.col(matches).isNotNull()
     settled = reduce(or_, [F.col(key).isNull() for key in keys], found)

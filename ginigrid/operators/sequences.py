@@ -5,18 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ginigrid.limits import max_rows_per_window
 from ginigrid.operators.tally import join_slices, sum_before
 from ginigrid.workspace import materialize
 
-MAX_ROWS_PER_WINDOW = 200_000
 
-
-def has_long_sequence(
-    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_WINDOW
-) -> bool:
+def has_long_sequence(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any key has more rows than one task should sort."""
     longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (longest or 0) > max_rows
+    return (longest or 0) > max_rows_per_window(rows.sparkSession)
 
 
 def with_neighbours(

@@ -69,7 +69,7 @@ def with_approx_percent_rank(rows: DataFrame, keys: Sequence[str], value: str) -
         F.percentile_approx(value, shares, _CUT_ACCURACY).alias("cuts"),
         F.count(value).alias("n_values"),
     )
-    searched = lookup_join(rows, summaries, keys, max_broadcast_rows=5_000)
+    searched = lookup_join(rows, summaries, keys, width=parts // 8)
     searched = searched.withColumn("cuts_below", F.when(F.isnotnull(value), 0))
     for step in (parts >> depth for depth in range(1, _SEARCH_STEPS + 1)):
         advance = f"if(cuts[cuts_below + {step - 1}] < `{value}`, {step}, 0)"

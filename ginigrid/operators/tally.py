@@ -4,9 +4,9 @@ A *tally* has one row per group and distinct ``value``, with the number of rows
 lowest and highest of their positive weights: ``weight``, ``min_weight`` and ``max_weight``. That is
 all that medians, ranks, Lorenz curves and Ginis need, and ties collapse before the shuffle.
 
-No task ever sorts a whole group. The value axis is cut into *slices*; running totals are taken
-within each slice and offset by the totals of the slices below. Where the cuts fall affects only
-how the work is spread, never the result.
+In a large tally no task sorts a whole group. The value axis is cut into *slices*; running totals
+are taken within each slice and offset by the totals of the slices below. Where the cuts fall
+affects only how the work is spread, never the result.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ginigrid.limits import max_rows_per_window
 from ginigrid.workspace import materialize
 
 # Each slice spans about 6% of its value. Whole-dollar incomes below ten million then put at most
@@ -43,13 +44,14 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None =
 
 
 def merge_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Roll a weighted tally up to coarser ``keys``, as from states to the nation."""
-    return counts.groupBy(*keys, "value").agg(
+    """Roll a weighted tally up to coarser ``keys``, as from states to the nation, and store it."""
+    merged = counts.groupBy(*keys, "value").agg(
         F.sum("n").alias("n"),
         F.sum("weight").alias("weight"),
         F.min("min_weight").alias("min_weight"),
         F.max("max_weight").alias("max_weight"),
     )
+    return materialize(merged)
 
 
 def log_slice(value: str = "value", per_log_unit: int = SLICES_PER_LOG_UNIT) -> Column:
@@ -66,32 +68,39 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_below``, summed over a group's lower values, and ``<amount>_total``.
 
-    ``counts`` is read twice, so pass a stored :func:`tally`. ``slices`` replaces
-    :func:`log_slice` for values that are not spread like incomes.
+    ``counts`` is read more than once, so pass a stored :func:`tally`. It is counted first, and one
+    that fits a single task whole is not sliced. ``slices`` replaces :func:`log_slice` for values
+    that are not spread like incomes.
 
     ``keep`` spares the sorting of slices that the caller has no use for. It is a condition on a
-    slice's own ``<amount>``, ``<amount>_below`` and ``<amount>_total``, and for a weighted tally
-    on ``max_weight``, the heaviest single row of the group.
+    slice's own ``<amount>``, ``<amount>_below`` and ``<amount>_total``, and on ``max_weight``, the
+    heaviest single row of the group.
     """
+    if counts.count() <= max_rows_per_window(counts.sparkSession):
+        return _with_totals(counts, keys, "value", amounts)
+
     sliced = counts.withColumn("slice", log_slice() if slices is None else slices)
-    group = Window.partitionBy(*keys).orderBy("slice")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    sums = [F.sum(name).alias(name) for name in amounts]
-    positions = {f"{name}_below": sum_before(name, group) for name in amounts}
-    positions |= {f"{name}_total": F.sum(name).over(whole) for name in amounts}
-    heaviest = {}
-    if "max_weight" in counts.columns:
-        sums.append(F.max("max_weight").alias("max_weight"))
-        heaviest["max_weight"] = F.max("max_weight").over(whole)
-
-    offsets = sliced.groupBy(*keys, "slice").agg(*sums).withColumns(positions | heaviest)
+    heaviest = F.expr("coalesce(max(max_weight), 0D)" if "max_weight" in counts.columns else "1D")
+    totals = sliced.groupBy(*keys, "slice").agg(
+        heaviest.alias("max_weight"), *[F.sum(name).alias(name) for name in amounts]
+    )
+    offsets = _with_totals(totals, keys, "slice", amounts)
     if keep is not None:
-        offsets = offsets.where(keep)
-    placed = join_slices(sliced, offsets.select(*keys, "slice", *positions), keys)
+        in_group = F.max("max_weight").over(Window.partitionBy(*keys))
+        offsets = offsets.withColumn("max_weight", in_group).where(keep)
+    placed = join_slices(sliced, offsets.drop("max_weight", *amounts), keys)
     return accumulate_in_slices(placed, ["group_key"], amounts).drop("slice", "group_key")
 
 
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = {f"{name}_below": sum_before(name, ordered) for name in amounts}
+    return rows.withColumns(below | {f"{name}_total": F.sum(name).over(whole) for name in amounts})
+
+
 def join_slices(sliced: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join tally rows to the rows about their slice; adds the keys as one ``group_key``.
 

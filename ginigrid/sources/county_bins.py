@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ginigrid.definitions import BASE_YEAR, COUNT_COLUMNS, N_BINS
 from ginigrid.functions.binned import pool_counts
-from ginigrid.functions.cells import calendar_year, code, numbers, state_of
+from ginigrid.functions.cells import calendar_year, code, number_elements, state_of
 from ginigrid.functions.intervals import bin_label
 from ginigrid.sources.tables import read_table
 from ginigrid.sources.yearly_files import Manifest, YearlyFiles
@@ -46,7 +46,8 @@ def published_rows(
     return (
         early_rows.unionByName(late_rows)
         .where("year IS NOT NULL AND fips IS NOT NULL")
-        .select("year", "fips", state_of("fips").alias("state"), numbers("cells").alias("cells"))
+        .select("year", "fips", state_of("fips").alias("state"), "cells")
+        .withColumn("cells", number_elements("cells"))
     )
 
 

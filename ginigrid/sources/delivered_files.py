@@ -1,32 +1,100 @@
-"""Reading folders of delivered files, with each row's file name and order of arrival.
-
-``pattern`` is a glob for names directly in ``folder``. A match may also be a folder of part files,
-each with the same header, which then count as one delivered file.
-"""
+"""Reading folders of delivered files, with each row's file name and order of arrival."""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ginigrid.errors import LayoutError
 from ginigrid.operators.joins import lookup_join
+from ginigrid.operators.reshape import BYTE_ORDER_MARK
 from ginigrid.operators.tally import sum_before
 from ginigrid.sources.tables import text_schema
 from ginigrid.workspace import StoragePath, collect_small
 
+ORIGIN_COLUMNS = ("row_no", "file_id", "file_name", "modified_at")
+
 # A row number is the position of the row's input split, in blocks of 64 KiB, followed by a counter
 # of 31 bits. That orders up to 256 TiB without a shuffle, as long as no split is below one block.
 _BLOCK_BITS, _COUNTER_BITS = 16, 31
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A row per physical file: ``file_id`` in name order, ``path``, ``file_name``, ``modified_at``.
+class DeliveredFiles:
+    """The files directly in ``folder`` whose names match the glob ``pattern``.
 
-    ``address`` and ``first_block`` serve to place a scan's rows among all the files.
+    A match may also be a folder of part files, each with the same header, which then count as one
+    delivered file. Every reader puts the ``ORIGIN_COLUMNS`` first.
     """
-    inside = F.substring("path", len(StoragePath(spark, folder).qualified()) + 2, F.length("path"))
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str) -> None:
+        self.spark, self.pattern = spark, pattern
+        self._glob = f"{folder}/{pattern}"
+        try:
+            self._binary = self._reader().format("binaryFile").load(self._glob)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise LayoutError(f"no files match {self._glob}") from error
+        self._listing = _list_files(self._binary, StoragePath(spark, folder).qualified())
+
+    def lines(self) -> DataFrame:
+        """Every line as ``line_text``, headers included."""
+        lines = self._reader().text(self._glob).withColumnRenamed("value", "line_text")
+        return self._with_origin(lines)
+
+    def headers(self) -> DataFrame:
+        """``file_name`` and the first line, ``header_text``, of each uncompressed file."""
+        first_parts = self._listing.groupBy("file_name").agg(F.min("path"))
+        headers = [
+            [name, StoragePath(self.spark, path).first_line().removeprefix(BYTE_ORDER_MARK)]
+            for name, path in collect_small(first_parts, "delivered files")
+        ]
+        listed = F.explode(F.lit(headers).cast("array<array<string>>")).alias("file")
+        files = self.spark.range(1, numPartitions=1).select(listed)
+        return files.selectExpr("file[0] AS file_name", "file[1] AS header_text")
+
+    def lines_under(self, headers: DataFrame) -> DataFrame:
+        """The :meth:`lines` that are not one of the :meth:`headers`, or a repeat of it."""
+        paired = self.lines().join(F.broadcast(headers), "file_name")
+        return paired.where("line_text != header_text").select(*ORIGIN_COLUMNS, "line_text")
+
+    def fields(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The CSV rows under each header, as text.
+
+        ``names`` names the columns by position. Without it they are named by the header, and a file
+        whose header differs from the others fails the read instead of swapping columns.
+        """
+        reader = self._reader().options(header=True, escape='"', enforceSchema=names is not None)
+        if names is not None:
+            reader = reader.schema(text_schema(names))
+        return self._with_origin(reader.csv(self._glob))
+
+    def contents(self) -> DataFrame:
+        """Each file, of up to 2 GB, as ``file_bytes``."""
+        return self._with_origin(self._binary.select(F.col("content").alias("file_bytes")))
+
+    def _reader(self) -> DataFrameReader:
+        """A reader that takes every file under a match and makes no columns of folder names."""
+        return self.spark.read.option("recursiveFileLookup", True)
+
+    def _with_origin(self, scan: DataFrame) -> DataFrame:
+        placed = scan.select(
+            F.struct("*").alias("row"),
+            F.col("_metadata.file_path").alias("address"),
+            F.shiftright("_metadata.file_block_start", _BLOCK_BITS).alias("block"),
+            F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
+        )
+        row_no = F.expr(f"shiftleft(first_block + block, {_COUNTER_BITS}) + counter")
+        numbered = lookup_join(placed, self._listing, ["address"]).withColumn("row_no", row_no)
+        return numbered.select(*ORIGIN_COLUMNS, "row.*")
+
+
+def _list_files(binary: DataFrame, folder: str) -> DataFrame:
+    """A row per physical file, numbered in name order; no content is read."""
+    inside = F.substring("path", len(folder) + 2, F.length("path"))
     by_name = Window.orderBy("path")
-    return _binary_files(spark, folder, pattern).select(
+    return binary.select(
         F.row_number().over(by_name).cast("bigint").alias("file_id"),
         "path",
         F.substring_index(inside, "/", 1).alias("file_name"),
@@ -34,64 +102,3 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         F.col("_metadata.file_path").alias("address"),
         sum_before(F.shiftright("length", _BLOCK_BITS) + 1, by_name).alias("first_block"),
     )
-
-
-def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Every line of the files as ``line_text``, headers included, with its origin."""
-    lines = _reader(spark).text(f"{folder}/{pattern}").withColumnRenamed("value", "line_text")
-    return _with_origin(lines, folder, pattern)
-
-
-def read_fields(
-    spark: SparkSession, folder: str, pattern: str, fields: Sequence[str] | None = None
-) -> DataFrame:
-    """The CSV rows under each file's header, as text, with their origin.
-
-    ``fields`` names the columns by position. Without it they are named by the header, and a file
-    whose header differs from the others fails the read instead of swapping columns.
-    """
-    reader = _reader(spark).options(header=True, escape='"', ignoreLeadingWhiteSpace=True)
-    reader = reader.schema(text_schema(fields)) if fields else reader.option("enforceSchema", False)
-    return _with_origin(reader.csv(f"{folder}/{pattern}"), folder, pattern)
-
-
-def read_contents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Each file, of up to 2 GB, as ``file_bytes`` with its origin."""
-    contents = _binary_files(spark, folder, pattern).select(F.col("content").alias("file_bytes"))
-    return _with_origin(contents, folder, pattern)
-
-
-def read_headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name`` and the first line, ``header_text``, of each delivered file."""
-    first_parts = list_files(spark, folder, pattern).groupBy("file_name").agg(F.min("path"))
-    headers = [
-        [name, StoragePath(spark, path).first_line()]
-        for name, path in collect_small(first_parts, "delivered files")
-    ]
-    listed = F.explode(F.lit(headers).cast("array<array<string>>")).alias("file")
-    files = spark.range(1, numPartitions=1).select(listed)
-    return files.selectExpr("file[0] AS file_name", "file[1] AS header_text")
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that takes every file under a match and makes no columns of folder names."""
-    return spark.read.option("recursiveFileLookup", True)
-
-
-def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return _reader(spark).format("binaryFile").load(f"{folder}/{pattern}")
-
-
-def _with_origin(scan: DataFrame, folder: str, pattern: str) -> DataFrame:
-    """Put ``row_no``, ``file_id``, ``file_name`` and ``modified_at`` before the scan's columns."""
-    placed = scan.select(
-        F.struct("*").alias("row"),
-        F.col("_metadata.file_path").alias("address"),
-        F.shiftright("_metadata.file_block_start", _BLOCK_BITS).alias("block"),
-        F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
-    )
-    row_no = F.shiftleft(F.col("first_block") + F.col("block"), _COUNTER_BITS) + F.col("counter")
-    files = list_files(scan.sparkSession, folder, pattern)
-    return lookup_join(placed, files, ["address"]).select(
-        row_no.alias("row_no"), "file_id", "file_name", "modified_at", "row.*"
-    )

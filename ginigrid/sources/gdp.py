@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.definitions import FIRST_PANEL_YEAR, LAST_YEAR
-from ginigrid.functions.cells import csv_fields, is_code, number, small_integer, zero_pad
+from ginigrid.functions.cells import is_code, number, small_integer, split_csv, unquote, zero_pad
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.sources.tables import read_table
 
@@ -12,8 +12,9 @@ FIRST_GDP_YEAR = 2001
 ALL_INDUSTRIES = "All industry total"
 NATION = "United States"
 
-# Where the fields lie in a line, counted from 0. The years follow one another from the last.
-_GEO_FIPS, _GEO_NAME, _LINE_CODE, _DESCRIPTION, _FIRST_YEAR_FIELD = 0, 1, 4, 6, 8
+# Where the fields lie in a line, counted from 0. The years follow one another to the end.
+_POSITIONS = {"geo_fips": 0, "geo_name": 1, "line_code": 4, "description": 6}
+_FIRST_YEAR_POSITION = 8
 
 # Marks for a figure that is withheld (D), not available (NA) or not meaningful (NM).
 _MARK = r"\A *\((D|NA|NM)\) *\z"
@@ -26,14 +27,12 @@ def read_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its identifying fields. ``fips`` is null on the header and footers."""
-    key = F.get("fields", _GEO_FIPS)
-    return lines.withColumn("fields", csv_fields(F.col("line_text"))).withColumns(
-        {
-            "fips": F.when(is_code(key), zero_pad(F.ltrim(F.trim(key), F.lit("0")), 5)),
-            "geo_name": F.get("fields", _GEO_NAME),
-            "line_code": small_integer(F.get("fields", _LINE_CODE)),
-            "description": F.get("fields", _DESCRIPTION),
-        }
+    key = F.col("geo_fips")
+    fips = F.when(is_code(key), zero_pad(F.ltrim(F.trim(key), F.lit("0")), 5))
+    return (
+        lines.withColumn("fields", split_csv(F.col("line_text")))
+        .withColumns({name: unquote(f"get(fields, {at})") for name, at in _POSITIONS.items()})
+        .withColumns({"fips": fips, "line_code": small_integer(F.col("line_code"))})
     )
 
 
@@ -42,7 +41,7 @@ def year_cells(
 ) -> DataFrame:
     """Repeat each parsed line per ``year`` with that year's text as ``cell``, null if lacking."""
     years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
-    cell = F.get("fields", F.col("year") + (_FIRST_YEAR_FIELD - FIRST_GDP_YEAR))
+    cell = unquote(f"get(fields, year - {FIRST_GDP_YEAR} + {_FIRST_YEAR_POSITION})")
     return parsed.withColumn("year", years).withColumn("cell", cell).drop("fields", "line_text")
 
 
@@ -65,7 +64,7 @@ def real_gdp(
     """All-industry real output in billions per area and year. An area's first line wins."""
     totals = all_industry_lines(lines).select("fips", "row_no", "geo_name", "fields")
     areas = first_per_key(totals, ["fips"], "row_no")
-    billions = (number(F.col("cell")) / 1_000_000).alias("real_gdp")
+    billions = (number("cell") / 1_000_000).alias("real_gdp")
     return year_cells(areas, first_year, last_year).select("fips", "geo_name", "year", billions)
 
 
@@ -74,7 +73,6 @@ def industry_output(parsed: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
 
     ``depth`` is the indentation of the industry, which shows its level in the hierarchy.
     """
-    cell = F.col("cell")
     described = parsed.where("fips IS NOT NULL").withColumns(
         {
             "industry": F.trim("description"),
@@ -83,6 +81,6 @@ def industry_output(parsed: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     )
     return year_cells(described, FIRST_GDP_YEAR, last_year).select(
         "row_no", "year", "fips", "geo_name", "line_code", "industry", "depth",
-        number(cell).alias("gdp_thousands"),
-        F.nullif(F.regexp_extract(cell, _MARK, 1), F.lit("")).alias("mark"),
+        number("cell").alias("gdp_thousands"),
+        F.nullif(F.regexp_extract("cell", _MARK, 1), F.lit("")).alias("mark"),
     )

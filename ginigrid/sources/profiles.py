@@ -65,7 +65,7 @@ def measures(profiles: DataFrame, years: Manifest | None = None) -> DataFrame:
         "year",
         code(F.col("fips"), 5).alias("fips"),
         "row_no",
-        *[number(F.col(name)).alias(name) for name in MEASURE_POSITIONS],
+        *[number(name).alias(name) for name in MEASURE_POSITIONS],
     )
     keyed = typed.where("fips IS NOT NULL")
     return first_per_key(keyed, ["year", "fips"], "row_no").drop("row_no")

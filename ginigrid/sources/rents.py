@@ -1,11 +1,11 @@
 """Yearly files of median rents by rent area. Every file is read by its own header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.definitions import FIRST_PANEL_YEAR, LAST_YEAR
 from ginigrid.functions.arithmetic import strict
-from ginigrid.functions.cells import code, county_of, csv_fields, number
+from ginigrid.functions.cells import code, county_of, number, split_csv, unquote
 from ginigrid.operators.reshape import BYTE_ORDER_MARK
 from ginigrid.sources.tables import read_table
 from ginigrid.sources.yearly_files import Manifest, YearlyFiles
@@ -37,11 +37,11 @@ def file_layouts(files: DataFrame, years: Manifest | None = None) -> DataFrame:
 
     There is a row per entry of the manifest, whose size is checked, so this is broadcast.
     """
-    header = csv_fields(F.replace("header_text", F.lit(BYTE_ORDER_MARK)))
+    header = split_csv(F.replace("header_text", F.lit(BYTE_ORDER_MARK)))
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in _FIELDS)
     return F.broadcast(
         RENT_FILES.tag(files, years)
-        .withColumn("names", F.transform(header, lambda name: F.lower(F.trim(name))))
+        .withColumn("names", F.transform(header, lambda name: F.lower(F.btrim(name, F.lit(' "')))))
         .selectExpr("file_name", "year", f"struct({positions}) AS position")
     )
 
@@ -52,29 +52,21 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     ``area_code`` is null where a line has no usable key, as on headers and footers. ``old_code``
     and ``new_code`` are the area's codes before and after the 2010 recoding, if the file has them.
     """
-    year, position = F.col("year"), F.col("position")
-
-    def field(at: Column) -> Column:
-        return F.get("fields", at)
-
-    recoded = year >= FIRST_YEAR_OF_NEW_CODES
-    key_at = F.when(recoded, position["fips2010"]).otherwise(position["fips"])
-    old_at = F.when(position["fips2000"] >= 0, position["fips2000"]).otherwise(position["fips"])
-    area_code = code(field(key_at), 10)
+    places = {
+        "area_code": f"if(year < {FIRST_YEAR_OF_NEW_CODES}, position.fips, position.fips2010)",
+        "old_code": "if(position.fips2000 < 0, position.fips, position.fips2000)",
+        "new_code": "position.fips2010",
+        "area_name": "position.areaname",
+        **{name: f"position.{field}" for field, name in RENT_COLUMNS.items()},
+    }
+    typed = {name: code(F.col(name), 10) for name in ("area_code", "old_code", "new_code")}
+    typed |= {name: number(name) for name in RENT_COLUMNS.values()}
     return (
-        lines.withColumn("fields", csv_fields(F.col("line_text")))
+        lines.withColumn("fields", split_csv(F.col("line_text")))
         .join(layouts, "file_name")
-        .select(
-            "file_name",
-            "line_text",
-            year,
-            area_code.alias("area_code"),
-            county_of(area_code).alias("fips"),
-            code(field(old_at), 10).alias("old_code"),
-            code(field(position["fips2010"]), 10).alias("new_code"),
-            field(position["areaname"]).alias("area_name"),
-            *[number(field(position[source])).alias(name) for source, name in RENT_COLUMNS.items()],
-        )
+        .withColumns({name: unquote(f"get(fields, {at})") for name, at in places.items()})
+        .withColumns(typed)
+        .select("file_name", "line_text", "year", county_of("area_code").alias("fips"), *places)
     )
 
 

@@ -20,11 +20,12 @@ def read_rural_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counties(rural_codes: DataFrame) -> DataFrame:
     """One row per county with its name, 2010 population and grade. Its first row wins."""
-    typed = rural_codes.select(
+    without_separators = F.replace("population_2010", F.lit(","))
+    typed = rural_codes.withColumn("population_2010", without_separators).select(
         code(F.col("fips"), 5).alias("fips"),
         "row_no",
         F.trim("county_name").alias("county_name"),
-        number(F.replace("population_2010", F.lit(","))).alias("population_2010"),
+        number("population_2010").alias("population_2010"),
         small_integer(F.col("rucc_2013")).alias("rucc_2013"),
     )
     return first_per_key(typed.where("fips IS NOT NULL"), ["fips"], "row_no").drop("row_no")

@@ -78,12 +78,14 @@ class KeyedTable:
         self.recover()
         rows.write.mode("overwrite").parquet(f"{self.folder}/staged")
         self._state().write_text(_PENDING)
-        self.recover()
+        self._publish()
 
     def recover(self) -> None:
-        """Copy staged content into place, if any is waiting."""
-        if self._state().read_text() != _PENDING:
-            return
+        """Finish a write that was interrupted, if there is one."""
+        if self._state().read_text() == _PENDING:
+            self._publish()
+
+    def _publish(self) -> None:
         staged = self._load("staged")
         if self.partition is None:
             writer = staged.write

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.definitions import COUNT_COLUMNS, N_BINS
-from ginigrid.functions.binned import array_total
+from ginigrid.functions.binned import bin_total
 from ginigrid.functions.cells import county_of, is_code, numbers, state_of, zero_pad
 from ginigrid.operators.dedupe import latest_per_key
 from ginigrid.sources.tables import read_table
@@ -37,12 +37,11 @@ def tract_issues(delivered: DataFrame, *keep: str) -> DataFrame:
     ``keep`` names further delivered columns to pass through.
     """
     parts = [zero_pad(F.trim(part), width) for part, width in _GEOID_PARTS.items()]
-    cells = numbers(F.expr(f"array({', '.join(COUNT_COLUMNS)})"))
     return delivered.where(has_valid_key()).select(
         F.col("year").try_cast("int").alias("year"),
         F.concat(*parts).alias("geoid"),
         *ISSUE_ORDER,
-        F.transform(cells, lambda count: F.when(count >= 0, count)).alias("cells"),
+        numbers(COUNT_COLUMNS, allow_negative=False).alias("cells"),
         *keep,
     )
 
@@ -57,7 +56,7 @@ def with_tract_counts(issues: DataFrame) -> DataFrame:
     counts = F.slice("cells", 2, N_BINS)
     return issues.withColumns(
         {"fips": county_of("geoid"), "state": state_of("geoid"), "counts": counts}
-    ).withColumn("n_households", array_total("counts"))
+    ).withColumn("n_households", bin_total("counts"))
 
 
 def current_tracts(delivered: DataFrame) -> DataFrame:

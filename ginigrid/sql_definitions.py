@@ -13,10 +13,15 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
+def definition_files(more_folders: Sequence[Path] = ()) -> dict[str, Path]:
+    """The definitions in this package and in ``more_folders``, by name."""
+    folders = [Path(__file__).parent, *more_folders]
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+
+
 def sql_definition(name: str, more_folders: Sequence[Path] = ()) -> str:
     """One self-contained statement, with every definition it uses as a common table expression."""
-    folders = [Path(__file__).parent, *more_folders]
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    files = definition_files(more_folders)
     texts, uses, waiting = {}, {}, [name]
     while waiting:
         current = waiting.pop()

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from ginigrid.errors import TooManyRowsError
+from ginigrid.errors import SetupError, TooManyRowsError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 10_000
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if configured is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+            raise SetupError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ginigrid-"))
     return context.getCheckpointDir()
 

@@ -1,14 +1,20 @@
-"""Comparing a DataFrame with the result of its SQL definition."""
+"""Comparing results with what is expected."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ginigrid.sources.tables import SCHEMAS, table_path
 
 
+def each_near(values, **tolerance):
+    """``pytest.approx`` for a list in which None must be matched by None."""
+    return [None if value is None else pytest.approx(value, **tolerance) for value in values]
+
+
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the raw tables of a data folder."""
     with duckdb.connect() as connection:

@@ -3,35 +3,62 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
+from ginigrid import limits
 from ginigrid.session import build_session
+from tests.awkward_data import write_awkward_tables
+
+# The tests run many tiny queries, so compiling matters more than the speed of compiled code.
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Each example is a batch of cases and a Spark job, so there are few and failures are not shrunk.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def spark_at_scale(spark):
+    """A session in which even a few rows take the plans meant for very large data."""
+    session = spark.newSession()
+    session.conf.set(limits.MAX_ROWS_PER_WINDOW, "1")
+    session.conf.set(limits.MAX_BROADCAST_ROWS, "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def any_scale(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root):
-    return str(data_root / "sf0.001")
+def sample_data():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root):
-    return str(data_root / "sf0.01")
+def awkward_data(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
