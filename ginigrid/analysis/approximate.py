@@ -48,7 +48,7 @@ def with_bands(households: DataFrame) -> DataFrame:
 
 def household_sketches(vintages: Vintages) -> DataFrame:
     """Per year and state: ``n_rows`` and a HyperLogLog ``sketch`` of the households among them."""
-    rows = stack([persons.select("year", "statefip", *HOUSEHOLD_KEY) for persons in vintages.values()])
+    rows = stack(list(vintages.values()))
     sketch = F.hll_sketch_agg(F.xxhash64(*HOUSEHOLD_KEY), _SKETCH_BITS)
     return (
         rows.groupBy("year", "statefip")

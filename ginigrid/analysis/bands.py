@@ -26,7 +26,7 @@ BREAK_DIGITS = 3
 def edge_ranks(incomes: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """The base year's national ``percentile`` of each bin edge that some household earns exactly.
 
-    ``incomes`` says how many households, ``n``, earned a ``value`` in a ``year``; values may repeat.
+    ``incomes`` counts the ``n`` households that earned a ``value`` in a ``year``; rows may repeat.
     Everything below an edge lies in the lower bins, so counting 16 bins replaces ranking incomes.
     """
     value = F.col("value")

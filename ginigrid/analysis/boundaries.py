@@ -90,7 +90,9 @@ def _combined_claims(unlisted: DataFrame, unreported: DataFrame) -> DataFrame:
         .select("origin", state_of("origin").alias("state"), _bare_name("member").alias("name"))
         .distinct()
     )
-    counties = unreported.withColumns({"state": state_of("fips"), "name": _bare_name("county_name")})
+    counties = unreported.withColumns(
+        {"state": state_of("fips"), "name": _bare_name("county_name")}
+    )
     return members.join(counties, ["state", "name"]).selectExpr(
         "origin", "fips", "greatest(population_2010, 1D) AS claim", "'combined' AS basis"
     )
@@ -98,8 +100,9 @@ def _combined_claims(unlisted: DataFrame, unreported: DataFrame) -> DataFrame:
 
 def _recoded_claims(unlisted: DataFrame, unreported: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Counties that took over rent areas of a county that no longer exists."""
+    origin, heir = county_of("old_code"), county_of("current_code")
     return (
-        crosswalk.groupBy(county_of("old_code").alias("origin"), county_of("current_code").alias("fips"))
+        crosswalk.groupBy(origin.alias("origin"), heir.alias("fips"))
         .agg(F.count("*").cast("double").alias("claim"), F.lit("recoded").alias("basis"))
         .join(unlisted, "origin", "left_semi")
         .join(unreported, "fips", "left_semi")

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from ginigrid.analysis.bands import band_growth, band_medians, banded_incomes, breaks_by_year
 from ginigrid.analysis.observed import observed_gini_columns, state_bin_values, valued_counties
 from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES
-from ginigrid.functions.binned import (
-    GiniFunction,
-    array_product,
-    gini_of_bins,
-    gini_of_points,
-    only_bins,
-)
+from ginigrid.functions.binned import GiniFunction, array_product, gini_of_points, only_bins
 from ginigrid.functions.intervals import interval_number
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.leave_out import leave_out_medians
@@ -37,7 +31,7 @@ def band_values(national_medians: DataFrame) -> DataFrame:
     named = national_medians.withColumnsRenamed(
         {"median_income": "band_uw", "w_median_inc": "band_w"}
     )
-    return spread_bins(named, ["year"], ["band_uw", "band_w"])
+    return spread_bins(named, ["year"], ["band_uw", "band_w"], absent=0.0)
 
 
 def predicted_bins(
@@ -55,14 +49,19 @@ def predicted_bins(
 
 
 def instrument_ginis(
-    areas: DataFrame, area: str, national_medians: DataFrame, base_year: int = BASE_YEAR
+    areas: DataFrame,
+    area: str,
+    national_medians: DataFrame,
+    base_year: int = BASE_YEAR,
+    gini: GiniFunction = gini_of_points,
 ) -> DataFrame:
     """``iv_gini_uw`` and ``iv_gini_w`` for every area with base-year counts, in every other year.
 
-    ``areas`` are counties or tracts, identified by the column ``area``.
+    ``areas`` are counties or tracts, identified by the column ``area``. For tracts, pass
+    :func:`ginigrid.functions.binned.gini_of_bins`, which is faster on many rows.
     """
     paired = _carry_forward(areas, band_values(national_medians), base_year)
-    return _predicted_ginis(paired, ["year", area], _INSTRUMENTS, gini_of_bins)
+    return _predicted_ginis(paired, ["year", area], _INSTRUMENTS, gini)
 
 
 def county_ginis(
@@ -127,6 +126,7 @@ def outside_state_ginis(
         _carry_forward(counties, _occupied_bands(banded), base_year)
         .withColumn("left_out", state_no)
         .join(values, ["year", "left_out"], "left")
+        .withColumn("weighted_median", only_bins("weighted_median", "bin_ids"))
     )
     return _predicted_ginis(paired, ["year", "fips"], {"iv_gini_outside": "weighted_median"})
 
@@ -147,7 +147,7 @@ def ginis_by_base_year(counties: DataFrame, national: DataFrame) -> DataFrame:
         .drop("breaks", "pctile")
     )
     by_band = weighted_quantiles(banded, ["base_year", "year", "bin_id"], {"band_w": 0.5})
-    values = spread_bins(by_band, ["base_year", "year"], ["band_w"])
+    values = spread_bins(by_band, ["base_year", "year"], ["band_w"], absent=0.0)
     paired = lookup_join(_as_base(counties), values, ["base_year"], "inner", width=4)
     return _predicted_ginis(paired, ["base_year", "year", "fips"], {"iv_gini_w": "band_w"})
 
@@ -165,7 +165,8 @@ def _carry_forward(areas: DataFrame, yearly: DataFrame, base_year: int) -> DataF
     """Each area's ``base_counts`` beside the row of ``yearly`` for every year but the base."""
     year = F.col("year")
     others = yearly.where(year != base_year).withColumn("base_year", F.lit(base_year))
-    return lookup_join(_as_base(areas.where(year == base_year)), others, ["base_year"], "inner", width=4)
+    base = _as_base(areas.where(year == base_year))
+    return lookup_join(base, others, ["base_year"], "inner", width=4)
 
 
 def _predicted_ginis(
@@ -176,9 +177,8 @@ def _predicted_ginis(
 ) -> DataFrame:
     """The ``kept`` columns and, under each name, the Gini of ``base_counts`` at those ``values``.
 
-    Bands that nobody occupies in a year are left out, whatever their counts.
+    Bands that nobody occupies in a year are left out, whatever their counts; their values are 0.
     """
-    arrays = ("base_counts", *values.values())
-    occupied = paired.withColumns({array: only_bins(array, "bin_ids") for array in arrays})
+    occupied = paired.withColumn("base_counts", only_bins("base_counts", "bin_ids"))
     ginis = [gini(array, "base_counts").alias(name) for name, array in values.items()]
     return occupied.select(*kept, *ginis)

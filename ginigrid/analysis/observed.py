@@ -2,8 +2,8 @@
 
 Published tables say how many households fall in a bin but not what they earn, and the microdata do
 not identify every county. A bin is therefore valued at the median of its state and year. The
-suffixes ``_uw`` and ``_w`` say whether that median ignores or uses the survey weights; every Gini is
-weighted by the bin counts.
+suffixes ``_uw`` and ``_w`` say whether that median ignores or uses the survey weights; every Gini
+is weighted by the bin counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -97,7 +97,9 @@ def bin_scores(valued: DataFrame, area: str) -> DataFrame:
     A bin scores its share of income times its share of households plus twice the richer share.
     """
     bins = ("w_median_inc", "counts")
-    totals = valued.withColumns({"income": bin_income(*bins), "total_score": 1 - gini_of_bins(*bins)})
+    totals = valued.withColumns(
+        {"income": bin_income(*bins), "total_score": 1 - gini_of_bins(*bins)}
+    )
     pct_inc = F.expr("try_divide(n_households * w_median_inc[bin_id - 1], income)")
     return bin_shares(totals).withColumn("pct_inc", pct_inc).selectExpr(
         "year", area, "bin_id", "n_households", "pct_hh", "pct_inc", "cum_share", "pct_richer",

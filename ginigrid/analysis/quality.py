@@ -89,7 +89,7 @@ def conflicting_households(vintages: Vintages) -> DataFrame:
 
 def issue_status() -> Column:
     """The verdict on the counts of a tract's issue in force."""
-    total, of_bins = F.col("cells")[0], F.col("n_households")
+    total, of_bins = F.col("total"), F.col("n_households")
     return (
         F.when(total.isNull() | of_bins.isNull(), "bad_cell")
         .when(F.abs(total - of_bins) > TOTAL_TOLERANCE, "total_mismatch")
@@ -183,7 +183,9 @@ def distribution_gaps(surveyed: DataFrame, counties: DataFrame) -> DataFrame:
     ours, theirs = F.col("survey_total"), F.col("published_total")
     gaps = F.zip_with("survey", "published", lambda one, other: F.abs(one / ours - other / theirs))
     found = (
-        F.when(F.isnull("published"), "survey").when(F.isnull("survey"), "published").otherwise("both")
+        F.when(F.isnull("published"), "survey")
+        .when(F.isnull("survey"), "published")
+        .otherwise("both")
     )
     distance = F.when((ours > 0) & (theirs > 0), array_total(gaps) / 2)
     return (

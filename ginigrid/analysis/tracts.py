@@ -1,6 +1,7 @@
 """Inequality in and between tracts, the small areas inside counties.
 
-``bin_values`` is :func:`ginigrid.analysis.observed.state_bin_values`.
+``bin_values`` is :func:`ginigrid.analysis.observed.state_bin_values` and ``ginis`` is
+:func:`known_ginis`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from ginigrid.functions.binned import (
     bin_income,
     bin_total,
     gini_of_bins,
+    gini_of_points,
     pool_counts,
     running_counts,
 )
@@ -39,30 +41,33 @@ def tract_ginis(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
     return valued.select(*tracts.columns, *observed_gini_columns(gini_of_bins))
 
 
+def known_ginis(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
+    """The tract-years that have a ``gini_w``, with it and their state's bin values."""
+    # A filter on the Gini itself would make Spark work it out twice.
+    has_gini = F.col("n_households") * bin_income("w_median_inc", "counts") != 0
+    valued = _valued(tracts, bin_values).where(has_gini)
+    return valued.withColumn("gini_w", gini_of_bins("w_median_inc", "counts"))
+
+
 def tract_scores(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
     """The :func:`ginigrid.analysis.observed.bin_scores` of every tract-year."""
     return bin_scores(_valued(tracts, bin_values), "geoid")
 
 
-def county_rollup(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
+def county_rollup(ginis: DataFrame) -> DataFrame:
     """Per year and county: the Gini of its pooled tracts, and the mean Gini inside those tracts.
 
     The difference between the two is the inequality that lies between neighbourhoods.
     """
-    gini = gini_of_bins("w_median_inc", "counts")
-    has_gini = F.col("n_households") * bin_income("w_median_inc", "counts") != 0
     return (
-        _valued(tracts, bin_values)
-        .where(has_gini)
-        .withColumn("gini_w", gini)
-        .groupBy("year", "fips", "w_median_inc")
+        ginis.groupBy("year", "fips", "w_median_inc")
         .agg(
             F.count("*").alias("n_tracts"),
             F.sum("n_households").alias("n_households"),
             pool_counts("counts").alias("counts"),
             weighted_mean(F.col("gini_w"), F.col("n_households")).alias("mean_tract_gini"),
         )
-        .withColumn("gini_pooled", gini)
+        .withColumn("gini_pooled", gini_of_points("w_median_inc", "counts"))
         .select("year", "fips", "n_tracts", "n_households", "gini_pooled", "mean_tract_gini")
     )
 
@@ -122,20 +127,20 @@ def segregation(
 
 
 def most_unequal(ginis: DataFrame, places: int = 10) -> DataFrame:
-    """The top :func:`tract_ginis` of each state and year. Spark trims each task to them first."""
+    """The top tracts of each state and year. Spark trims each task to them before shuffling."""
     order = Window.partitionBy(*STATE_YEAR).orderBy(F.desc("compared"), "geoid")
     return (
         ginis.withColumn("compared", F.round("gini_w", _COMPARED_DIGITS))
         .withColumn("place", F.row_number().over(order))
-        .where((F.col("place") <= places) & F.isnotnull("gini_w"))
+        .where(F.col("place") <= places)
         .select(*STATE_YEAR, "place", "geoid", "gini_w", "n_households")
     )
 
 
 def fifth_transitions(ginis: DataFrame) -> DataFrame:
-    """Per year, how many tracts moved between each two national fifths of :func:`tract_ginis`."""
+    """Per year, how many tracts moved between each two national fifths of ``gini_w``."""
     compared = F.round("gini_w", _COMPARED_DIGITS).alias("gini")
-    scored = materialize(ginis.select("year", "geoid", compared)).where("gini IS NOT NULL")
+    scored = materialize(ginis.select("year", "geoid", compared))
     fifths = running_totals(
         tally(scored, ["year"], "gini"), ["year"], ["n"], F.floor(F.col("value") * _GINI_SLICES)
     ).withColumn("to_fifth", F.expr("int(1 + 5 * n_below DIV n_total)"))
@@ -152,10 +157,11 @@ def fifth_transitions(ginis: DataFrame) -> DataFrame:
 
 
 def demeaned_ginis(ginis: DataFrame) -> DataFrame:
-    """Split each known ``gini_w`` into tract plus state-year effects, ``fitted``, and the rest."""
-    panel = ginis.select("state", "geoid", "year", "gini_w").where("gini_w IS NOT NULL")
+    """Split each ``gini_w`` into tract plus state-year effects, ``fitted``, and the rest."""
+    panel = ginis.select("state", "geoid", "year", "gini_w")
     return two_way_residuals(panel, ["state"], "geoid", "year", ["gini_w"]).selectExpr(
-        "year", "geoid", "gini_w", "gini_w - gini_w_residual AS fitted", "gini_w_residual AS residual"
+        "year", "geoid", "gini_w",
+        "gini_w - gini_w_residual AS fitted", "gini_w_residual AS residual"
     )
 
 
@@ -192,14 +198,15 @@ def revision_history(issues: DataFrame) -> DataFrame:
     not of arrival, and an issue that changes no count starts none.
     """
     split = has_long_sequence(issues, TRACT_KEY)
-    released = latest_per_key(issues, [*TRACT_KEY, "issued_at"], ["row_no"])
-    changed = F.expr(
-        "aggregate(zip_with(cells, previous, (new, old) -> int(NOT new <=> old)), 0, (a, b) -> a + b)"
+    released = latest_per_key(issues, [*TRACT_KEY, "issued_at"], ["row_no"]).withColumn(
+        "cells", F.array_prepend("counts", F.col("total"))
     )
+    same = F.zip_with("cells", "previous", lambda new, old: new.eqNullSafe(old))
+    changed = F.array_size(F.array_remove(same, True))
     versions = (
         with_neighbours(released, TRACT_KEY, "issued_at", "cells", split)
         .where("previous IS NULL OR cells != previous")
-        .select(*TRACT_KEY, "issued_at", changed.alias("n_changed"), F.expr("cells[0] AS total"))
+        .select(*TRACT_KEY, "issued_at", changed.alias("n_changed"), "total")
     )
     return with_neighbours(versions, TRACT_KEY, "issued_at", "issued_at", split).selectExpr(
         "year", "geoid", "int(position) AS version", "issued_at AS valid_from",

@@ -31,7 +31,8 @@ def jackknife_errors(counties: DataFrame, households: DataFrame, groups: int = 2
     """
     dealt = weighted_incomes(households).withColumn("part", F.pmod("serial", groups).cast("int"))
     incomes = income_tally(dealt, "state", "part").withColumn("bin_id", income_bin(F.col("value")))
-    by_bin = leave_out_medians(incomes, [*STATE_YEAR, "bin_id"], "part", [_NO_GROUP, *range(groups)])
+    parts = [_NO_GROUP, *range(groups)]
+    by_bin = leave_out_medians(incomes, [*STATE_YEAR, "bin_id"], "part", parts)
     values = spread_bins(by_bin, [*STATE_YEAR, "left_out"], ["weighted_median"])
 
     gini, whole_sample = F.col("gini"), F.col("left_out") == _NO_GROUP

@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from ginigrid.catalog import JOBS, QUERIES, STREAMS
-from ginigrid.errors import GinigridError
+from ginigrid.errors import GinigridError, SetupError
 from ginigrid.jobs import county_tables, gini_loads, ingest, landing, tract_deliveries
 from ginigrid.session import build_session
 from ginigrid.sources.csv_tables import write_csv
 from ginigrid.sources.tables import read_table
+from ginigrid.workspace import StoragePath
 
 _FOLDERS = {
     "data": "folder of raw tables",
@@ -61,11 +62,13 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """show the first rows of a query, or save all of them to a new folder"""
+    if options.save is not None and StoragePath(spark, options.save).exists():
+        raise SetupError(f"{options.save} already exists")
     result = QUERIES[options.name](spark, options.data)
     if options.save is None:
         result.show(options.rows)
     elif options.format == "csv":
-        write_csv(result, options.save, replace=False)
+        write_csv(result, options.save)
     else:
         result.write.parquet(options.save)
 

@@ -3,9 +3,9 @@
 An area's 16 counts stay together in an array, so its Gini needs neither a row per bin nor a
 shuffle. One null element makes a result null.
 
-Most functions spell out the arithmetic for 16 bins, which Spark compiles. :func:`gini_of_points` and
-the ``array_`` functions use lambdas instead. Those run about twenty times more slowly per row but
-need no compiling, which makes them the faster choice for tables with a row per county or state.
+Most functions spell out the arithmetic for 16 bins, which Spark compiles. :func:`gini_of_points`
+and the ``array_`` functions use lambdas instead. Those run about twenty times more slowly per row
+but need no compiling, which makes them the faster choice for tables with a row per county or state.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,8 +36,8 @@ def running_counts(counts: str) -> Column:
 
 def only_bins(amounts: str, bin_ids: str) -> Column:
     """The amounts, with 0 in every bin that the array column ``bin_ids`` does not list."""
-    cells = zip(BIN_IDS, _cells(amounts))
-    return _array([f"if(array_contains(`{bin_ids}`, {bin_id}), {cell}, 0D)" for bin_id, cell in cells])
+    listed = f"array_contains(`{bin_ids}`, at + 1)"
+    return F.expr(f"transform(`{amounts}`, (amount, at) -> if({listed}, amount, 0D))")
 
 
 def pool_counts(counts: str) -> Column:
@@ -51,8 +51,10 @@ def gini_of_bins(values: str, counts: str) -> Column:
     It is the weighted sum of the gaps between all pairs, over total weight times total income.
     There is no small-sample correction and no clamping; zero total weight or income gives null.
     """
-    x, w = _cells(values), _cells(counts)
-    return F.expr(f"try_divide({_gaps(x, w)}, {_sum(w)} * {_income(x, w)})")
+    # NaN stands in for null meanwhile: it spreads in the same way, without a test at every step.
+    x = [f"coalesce({cell}, double('NaN'))" for cell in _cells(values)]
+    w = [f"coalesce({cell}, double('NaN'))" for cell in _cells(counts)]
+    return F.expr(f"nanvl(try_divide({_gaps(x, w)}, {_sum(w)} * {_income(x, w)}), null)")
 
 
 def gini_of_points(values: str, weights: str) -> Column:

@@ -42,9 +42,9 @@ def calendar_year(cell: Column) -> Column:
     return F.when(is_code(cell, 4, 4), cell.try_cast("int"))
 
 
-def number(column: str) -> Column:
+def number(column: str, allow_negative: bool = True) -> Column:
     """A text column of finite decimals, with optional sign, fraction and exponent, as doubles."""
-    return F.expr(_number(column))
+    return F.expr(_number(column, allow_negative))
 
 
 def numbers(columns: Iterable[str], allow_negative: bool = True) -> Column:
@@ -61,13 +61,15 @@ def number_elements(array: str) -> Column:
 
 
 def _number(column: str, allow_negative: bool = True) -> str:
-    value, highest = f"try_cast(`{column}` AS double)", sys.float_info.max
-    lowest = -highest if allow_negative else 0.0
-    return (
+    value = (
         f"CASE WHEN `{column}` RLIKE r'{_PLAIN_COUNT}' THEN double(try_cast(`{column}` AS int))"
-        f" WHEN `{column}` RLIKE r'{_NUMBER}' AND {value} >= {lowest}D AND {value} <= {highest}D"
-        f" THEN {value} END"
+        f" WHEN `{column}` RLIKE r'{_NUMBER}' THEN try_cast(`{column}` AS double) END"
     )
+    highest = sys.float_info.max
+    lowest = -highest if allow_negative else 0.0
+    # Spark computes the repeated value once, in a method of its own. That keeps the code for a row
+    # of many cells below the size at which the JVM stops compiling it.
+    return f"if({value} >= {lowest}D AND {value} <= {highest}D, {value}, null)"
 
 
 def split_csv(line: Column) -> Column:

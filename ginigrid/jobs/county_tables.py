@@ -134,7 +134,7 @@ def rebuild(
     stages: Sequence[Stage] = (PANEL,),
     force: bool = False,
 ) -> list[str]:
-    """Bring independent ``stages`` and all that they need up to date; returns the names of those run.
+    """Bring independent ``stages`` and all that they need up to date, and name those that ran.
 
     A stage that is current is left untouched unless ``force`` is set, so after a failure the same
     call picks up where the last one stopped.
@@ -169,7 +169,9 @@ def county_rent_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return RENT.run(spark, data_dir, output_dir or scratch_folder(spark, RENT.name))
 
 
-def county_panel_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def county_panel_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the final panel from the three cleaned tables, first writing any that are due."""
     output_dir = output_dir or scratch_folder(spark, PANEL.name)
     rebuild(spark, data_dir, output_dir, PANEL.needs)

@@ -10,6 +10,7 @@ from ginigrid.definitions import BASE_YEAR, FIRST_PANEL_YEAR
 from ginigrid.sources.county_bins import read_county_counts
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import households_of_years, read_vintages
+from ginigrid.workspace import materialize
 
 
 def gini_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -37,4 +38,4 @@ def load_years(
     incomes = income_tally(households_of_years(read_vintages(spark, data_dir), wanted), "state")
     counties = read_county_counts(spark, data_dir).where(wanted | (year == BASE_YEAR))
     ginis = county_ginis(counties, incomes).withColumn("load_no", F.lit(load_no))
-    gini_table(spark, output_dir).upsert(ginis)
+    gini_table(spark, output_dir).upsert(materialize(ginis))

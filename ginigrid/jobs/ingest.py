@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ginigrid.sources import gdp, rents, stata, survey
 from ginigrid.sources.csv_tables import read_csv, write_csv
-from ginigrid.sources.delivered_files import DeliveredFiles
+from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles
 from ginigrid.sources.stored_tables import replace_table
 from ginigrid.sources.tables import SCHEMAS, read_table
 from ginigrid.workspace import materialize, run_together, scratch_folder
@@ -16,30 +16,27 @@ PERSON_COLUMNS = (
 )
 
 
-def ingest_rent_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def ingest_rent_folder(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a folder of yearly rent files, each by its own header, into one table of rent areas.
 
     Lines without an area code, such as blanks and footers, are quarantined with their file name.
     """
     output_dir = output_dir or scratch_folder(spark, "rent-areas")
     files = DeliveredFiles(spark, folder, f"*{rents.RENT_FILES.suffix}")
-    headers = files.headers()
-    parsed = rents.parse_lines(files.lines_under(headers), rents.file_layouts(headers))
-    rejected = F.isnull("area_code")
-    stored = materialize(
-        parsed.select(
-            *rents.AREA_COLUMNS, "file_name", F.when(rejected, F.col("line_text")).alias("line_text")
-        )
-    )
-    return _store_both(
-        rents.rent_areas(stored),
-        stored.where(rejected).select("file_name", "line_text"),
-        f"{output_dir}/rent_areas",
-        "year",
-    )
+    parsed = rents.parse_lines(files.lines(), rents.file_layouts(files.headers()))
+    as_delivered = F.when(F.isnull("area_code"), F.struct(*ORIGIN_COLUMNS, "line_text"))
+    stored = materialize(parsed.select(*rents.AREA_COLUMNS, as_delivered.alias("unkeyed")))
+    unkeyed = stored.where("area_code IS NULL").select("unkeyed.*")
+    headers = unkeyed.groupBy("file_id").agg(F.min("row_no").alias("row_no"))
+    rejected = unkeyed.join(headers, "row_no", "left_anti").select("file_name", "line_text")
+    return _store_both(rents.rent_areas(stored), rejected, f"{output_dir}/rent_areas", "year")
 
 
-def gdp_industry_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gdp_industry_long(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write real output by area, industry and year, with the reason for each missing figure.
 
     The header and footer lines are quarantined.
@@ -101,7 +98,9 @@ def household_csv_export(
     return read_csv(spark, path, households.schema)
 
 
-def _store_both(accepted: DataFrame, rejected: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def _store_both(
+    accepted: DataFrame, rejected: DataFrame, path: str, *partition_by: str
+) -> DataFrame:
     """Write a table and, beside it, its quarantine. Returns the table as stored."""
     table, _ = run_together(
         accepted.sparkSession,

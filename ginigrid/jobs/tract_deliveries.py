@@ -11,12 +11,13 @@ from ginigrid.errors import SetupError
 from ginigrid.sources.stored_tables import KeyedTable, replace_table
 from ginigrid.sources.tables import read_table
 from ginigrid.sources.tracts import (
+    ISSUE_ORDER,
     TRACT_KEY,
     count_columns,
+    current_tracts,
     has_valid_key,
-    latest_issues,
     tract_issues,
-    with_tract_counts,
+    with_parent_areas,
 )
 from ginigrid.workspace import materialize, run_together, scratch_folder
 
@@ -40,11 +41,11 @@ def merge_delivery(delivered: DataFrame, output_dir: str, name: str) -> None:
     if not re.fullmatch(r"[\w-]+", name):
         raise SetupError(f"a delivery name has only letters, digits, '_' and '-', unlike {name!r}")
     spark = delivered.sparkSession
-    issues = with_tract_counts(tract_issues(delivered)).select(*_IDENTITY, *count_columns())
+    issues = with_parent_areas(tract_issues(delivered)).select(*_IDENTITY, *count_columns())
     unkeyed = delivered.where(~F.coalesce(has_valid_key(), F.lit(False)))
     run_together(
         spark,
-        lambda: tract_table(spark, output_dir).upsert(issues, resolve=latest_issues),
+        lambda: tract_table(spark, output_dir).upsert(issues, ISSUE_ORDER),
         lambda: replace_table(unkeyed, f"{output_dir}/tract_counts_quarantine/delivery={name}"),
     )
 
@@ -60,8 +61,8 @@ def tract_bins_validation(
     """
     output_dir = output_dir or scratch_folder(spark, "validation")
     delivered = read_table(spark, data_dir, "tract_bins")
-    in_force = materialize(latest_issues(tract_issues(delivered, "file_name")))
-    judged = with_tract_counts(in_force).withColumn("status", issue_status())
+    in_force = current_tracts(delivered, "file_name")
+    judged = materialize(in_force.withColumn("status", issue_status()))
     is_ok = F.col("status") == OK
     sound = judged.where(is_ok).select(*_IDENTITY, "file_name", *count_columns())
     unsound = with_delivery_status(delivered, judged).where(~is_ok)

@@ -17,14 +17,14 @@ _RIDGE = 1e-4
 
 
 def feature_vector(known: Sequence[str], optional: Sequence[str]) -> Column:
-    """A vector of SQL expressions. An ``optional`` one is 0 where null, with a flag that says so."""
+    """A vector of SQL expressions. An ``optional`` one is 0 where null, and flagged as such."""
     terms = [f"coalesce(double({term}), 0D)" for term in (*known, *optional)]
     flags = [f"double(({term}) IS NULL)" for term in optional]
     return array_to_vector(F.expr(f"array({', '.join(terms + flags)})"))
 
 
 def with_linear_prediction(rows: DataFrame, features: Column, target: Column) -> DataFrame:
-    """Add the least-squares ``prediction`` of ``target``; null if there is nothing to learn from."""
+    """Add the least-squares ``prediction`` of ``target``; null if no row has a target."""
     labelled = rows.withColumns({"features": features, "label": target})
     training = labelled.where("label IS NOT NULL").select("features", "label")
     if training.isEmpty():
@@ -34,7 +34,7 @@ def with_linear_prediction(rows: DataFrame, features: Column, target: Column) ->
 
 
 def with_probability(rows: DataFrame, features: Column, target: Column) -> DataFrame:
-    """Add the ``probability`` that ``target`` is true; null if there is nothing to learn from."""
+    """Add the ``probability`` that ``target`` is true; null if no row has a target."""
     labelled = rows.withColumns({"features": features, "label": target.cast("double")})
     training = labelled.where("label IS NOT NULL").select("features", "label")
     if training.isEmpty():

@@ -47,7 +47,8 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(all="ignore"):
             fitted[usable] = _maximise(counts[usable] / counts[usable].sum(axis=1, keepdims=True))
         sigma = 1 / fitted[:, 1]
-        results = {"mu": _CENTRE + fitted[:, 0] * sigma, "sigma": sigma, "gini": 1 - _erfc(sigma / 2)}
+        mu = _CENTRE + fitted[:, 0] * sigma
+        results = {"mu": mu, "sigma": sigma, "gini": 1 - _erfc(sigma / 2)}
         nullable = {name: pa.array(values, from_pandas=True) for name, values in results.items()}
         yield pa.record_batch({"year": batch["year"], "geoid": batch["geoid"], **nullable})
 

@@ -134,7 +134,7 @@ def _variation(fitted: DataFrame, county_parameters: int) -> _Variation:
             "coalesce(avg(mean * mean), 0D) AS between",
             "coalesce(try_divide(sum(scatter), sum(years - 1)), 0D) AS within",
             "try_divide(sum(gap), sum(size)) AS bias",
-            "try_divide(sum(square) - try_divide(pow(sum(gap), 2), sum(size)), sum(pairs)) AS noise",
+            "try_divide(sum(square) - bias * sum(gap), sum(pairs)) AS noise",
         )
         .first()
     )

@@ -54,7 +54,8 @@ def _period_effects(
     patterns = centred.groupBy(*blocks, "unit_periods", period).agg(
         F.count("*").alias("link"), *[F.sum(name).alias(name) for name in deviations]
     )
-    shared = [F.sum(F.col(name) / F.size("unit_periods")).alias(name) for name in ["link", *deviations]]
+    n_periods = F.size("unit_periods")
+    shared = [F.sum(F.col(name) / n_periods).alias(name) for name in ["link", *deviations]]
     equations = (
         patterns.withColumn("other_period", F.explode("unit_periods"))
         .groupBy(*blocks, period, "other_period")

@@ -24,7 +24,7 @@ def lookup_join(
     The table is computed and counted first, each row counting as ``width`` narrow ones. Within the
     broadcast limit ``rows`` are not shuffled at all. A larger table is joined by shuffle, where
     Spark splits skewed partitions. If its column ``matches`` says how many rows each key matches,
-    the frequent keys are still broadcast and only the rest is shuffled; ``rows`` is then read twice.
+    the frequent keys are still broadcast and only the rest is shuffled, reading ``rows`` twice.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")

@@ -40,14 +40,18 @@ def stack_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack([rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()])
 
 
-def spread_bins(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def spread_bins(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], absent: float | None = None
+) -> DataFrame:
     """Turn one row per key and ``bin_id`` into one row per key with an array for each column.
 
-    The arrays have 16 elements, null for an absent bin. ``bin_ids`` lists the bins present.
+    The arrays have 16 elements, ``absent`` for a bin without a row. ``bin_ids`` lists the others.
     """
     gathered = F.map_from_entries(F.collect_list(F.struct("bin_id", F.struct(*columns))))
+    filler = "null" if absent is None else f"{absent}D"
     arrays = [
-        f"transform(sequence(1, {N_BINS}), id -> by_bin[id].`{name}`) AS `{name}`"
+        f"transform(sequence(1, {N_BINS}),"
+        f" id -> if(by_bin[id] IS NULL, {filler}, by_bin[id].`{name}`)) AS `{name}`"
         for name in columns
     ]
     return (

@@ -74,7 +74,8 @@ def housing_burden_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of renters who cannot afford their county's two-bedroom rent, per year."""
-    return housing.priced_out_renters(*read_all(spark, data_dir, read_households, read_county_rents))
+    households, rents = read_all(spark, data_dir, read_households, read_county_rents)
+    return housing.priced_out_renters(households, rents)
 
 
 def approx_state_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def person_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tract ever delivered, with the county and state that its code begins with."""
     issues = tracts.tract_issues(read_table(spark, data_dir, "tract_bins"))
-    return tracts.with_tract_counts(issues).select("geoid", "fips", "state").distinct()
+    return tracts.with_parent_areas(issues).select("geoid", "fips", "state").distinct()
 
 
 def base_year_households(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def valued_county_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_tract_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points behind each tract's instrument: base-year counts with every other year's medians."""
+    """The points behind each tract's instrument: base-year counts with each year's band medians."""
     current, medians = read_all(spark, data_dir, read_current_tracts, national_medians)
     return instrument.predicted_bins(current, "geoid", medians)
 

@@ -54,7 +54,8 @@ def all_industry_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_tract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tract and year each delivered row is about, once labels and bad keys are gone."""
-    return tracts.tract_issues(read_table(spark, data_dir, "tract_bins"), "file_name").drop("cells")
+    issues = tracts.tract_issues(read_table(spark, data_dir, "tract_bins"), "file_name")
+    return issues.select("year", "geoid", *tracts.ISSUE_ORDER, "file_name")
 
 
 def tract_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def tract_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_bins_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tract counts in force, a labelled row for the total and each bin."""
+    cells = F.array_prepend("counts", F.col("total"))
     rows = tracts.read_current_tracts(spark, data_dir).select(
-        "year", "geoid", F.posexplode("cells").alias("bin_id", "n_households")
+        "year", "geoid", F.posexplode(cells).alias("bin_id", "n_households")
     )
     return rows.withColumn("inc_group", bin_label(F.col("bin_id")))

@@ -17,7 +17,7 @@ from ginigrid.operators.tally import count_values
 from ginigrid.plans.shared import national_incomes, read_all, state_incomes
 from ginigrid.sources import rents
 from ginigrid.sources.county_bins import long_bins, read_county_counts, read_published_rows
-from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households
+from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households, weighted_incomes
 from ginigrid.workspace import materialize
 
 _HOUSEHOLD = ("source", *HOUSEHOLD_KEY)
@@ -31,7 +31,8 @@ def county_median_housing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey-weighted median household income of each state and year."""
-    return weighted_quantiles(state_incomes(spark, data_dir), STATE_YEAR, {"w_median_inc": 0.5})
+    incomes = observed.income_tally(weighted_incomes(read_households(spark, data_dir)), "state")
+    return weighted_quantiles(incomes, STATE_YEAR, {"w_median_inc": 0.5})
 
 
 def highest_county_rents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def highest_county_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surveyed_county_gini(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observed Ginis with bin counts from the survey, which also covers unpublished counties."""
+    """The observed Ginis with bin counts from the survey, which covers unpublished counties."""
     households = read_households(spark, data_dir).select(*STATE_YEAR, "fips", "hhincome", "hhwt")
     households = materialize(households)
     counties = distribution.surveyed_counties(households).withColumn("state", state_of("fips"))
@@ -116,7 +117,9 @@ def band_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households and the range of incomes in each year's percentile bands."""
     interval = band_interval(F.col("bin_id")).alias("band_interval")
     return bands.banded_incomes(national_incomes(spark, data_dir)).groupBy("year", interval).agg(
-        F.sum("n").alias("n_households"), F.min("value").alias("lowest"), F.max("value").alias("highest")
+        F.sum("n").alias("n_households"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )
 
 

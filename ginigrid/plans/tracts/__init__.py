@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.analysis import instrument, tracts
+from ginigrid.functions.binned import gini_of_bins
 from ginigrid.plans.shared import bin_values, national_medians, read_all
 from ginigrid.sources.tables import read_table
 from ginigrid.sources.tracts import read_current_tracts, tract_issues
@@ -10,7 +11,8 @@ from ginigrid.sources.tracts import read_current_tracts, tract_issues
 
 def tract_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two observed Ginis of every tract and year."""
-    return _scored(spark, data_dir).select("year", "geoid", "n_households", "gini_uw", "gini_w")
+    ginis = tracts.tract_ginis(*read_all(spark, data_dir, read_current_tracts, bin_values))
+    return ginis.select("year", "geoid", "n_households", "gini_uw", "gini_w")
 
 
 def tract_bin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +23,12 @@ def tract_bin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's Gini had its base-year distribution only followed national incomes."""
     current, medians = read_all(spark, data_dir, read_current_tracts, national_medians)
-    return instrument.instrument_ginis(current, "geoid", medians)
+    return instrument.instrument_ginis(current, "geoid", medians, gini=gini_of_bins)
 
 
 def tract_rollup_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's Gini of pooled tracts beside the mean Gini inside its tracts."""
-    return tracts.county_rollup(*read_all(spark, data_dir, read_current_tracts, bin_values))
+    return tracts.county_rollup(_scored(spark, data_dir))
 
 
 def tract_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +67,4 @@ def tract_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracts.tract_ginis(*read_all(spark, data_dir, read_current_tracts, bin_values))
+    return tracts.known_ginis(*read_all(spark, data_dir, read_current_tracts, bin_values))

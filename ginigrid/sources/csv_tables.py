@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
+from ginigrid.workspace import claim_folder
+
 _DIALECT = {
     "header": True,
     "nullValue": "",
@@ -12,8 +14,8 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
-    """Write a CSV table: a header in each file, blanks for nulls, no row index.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write or replace a CSV table: a header in each file, blanks for nulls, no row index.
 
     NaN and infinity are written as blanks too, since other tools would read them as text.
     """
@@ -23,8 +25,8 @@ def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
         else f"`{field.name}`"
         for field in rows.schema
     ]
-    mode = "overwrite" if replace else "errorifexists"
-    writer = rows.selectExpr(*cells).write.mode(mode).options(**_DIALECT)
+    claim_folder(rows.sparkSession, path)
+    writer = rows.selectExpr(*cells).write.mode("overwrite").options(**_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 

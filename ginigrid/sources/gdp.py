@@ -29,8 +29,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its identifying fields. ``fips`` is null on the header and footers."""
     key = F.col("geo_fips")
     fips = F.when(is_code(key), zero_pad(F.ltrim(F.trim(key), F.lit("0")), 5))
+    # Filters are not pushed through an explode, so none of them splits the line a second time.
+    fields = F.explode(F.array(split_csv(F.col("line_text"))))
     return (
-        lines.withColumn("fields", split_csv(F.col("line_text")))
+        lines.withColumn("fields", fields)
         .withColumns({name: unquote(f"get(fields, {at})") for name, at in _POSITIONS.items()})
         .withColumns({"fips": fips, "line_code": small_integer(F.col("line_code"))})
     )

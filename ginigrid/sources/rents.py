@@ -9,6 +9,7 @@ from ginigrid.functions.cells import code, county_of, number, split_csv, unquote
 from ginigrid.operators.reshape import BYTE_ORDER_MARK
 from ginigrid.sources.tables import read_table
 from ginigrid.sources.yearly_files import Manifest, YearlyFiles
+from ginigrid.workspace import use_all_cores
 
 RENT_FILES = YearlyFiles("rent files", ".csv", FIRST_PANEL_YEAR, LAST_YEAR)
 
@@ -23,7 +24,7 @@ _FIELDS = ("fips", "fips2000", "fips2010", "areaname", *RENT_COLUMNS)
 def read_parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`parse_lines` of a data folder."""
     layouts = file_layouts(read_table(spark, data_dir, "rent_files"))
-    return parse_lines(read_table(spark, data_dir, "rent_lines"), layouts)
+    return parse_lines(use_all_cores(read_table(spark, data_dir, "rent_lines")), layouts)
 
 
 def read_county_rents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .join(layouts, "file_name")
         .withColumns({name: unquote(f"get(fields, {at})") for name, at in places.items()})
         .withColumns(typed)
-        .select("file_name", "line_text", "year", county_of("area_code").alias("fips"), *places)
+        .select(*lines.columns, "year", county_of("area_code").alias("fips"), *places)
     )
 
 

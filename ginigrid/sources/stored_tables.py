@@ -1,21 +1,22 @@
 """Parquet tables that are replaced as a whole or kept current by upserts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ginigrid.errors import IncompleteOutputError
 from ginigrid.operators.dedupe import latest_per_key
-from ginigrid.workspace import StoragePath, collect_small, materialize
+from ginigrid.workspace import StoragePath, claim_folder, collect_small
 
 _PENDING, _PUBLISHED = "pending", "published"
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace a Parquet table, and return its rows as stored."""
+    claim_folder(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
@@ -46,36 +47,29 @@ class KeyedTable:
             return self.spark.range(0).select(F.lit(None).cast(row).alias("row")).select("row.*")
         return self._load("current").selectExpr(*row.names)
 
-    def touched_by(self, changes: DataFrame) -> Column:
-        """A condition that selects the partitions in which ``changes`` fall, and prunes the rest."""
+    def read_around(self, changes: DataFrame) -> DataFrame:
+        """For a writer: the rows of just those partitions in which ``changes`` fall."""
+        self.recover()
         if self.partition is None:
-            return F.lit(True)
+            return self.read()
         touched = collect_small(changes.select(self.partition).distinct(), "partitions")
-        return F.col(self.partition).isin([value for (value,) in touched])
+        return self.read().where(F.col(self.partition).isin([value for (value,) in touched]))
 
-    def upsert(
-        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def upsert(self, changes: DataFrame, order: Sequence[str] = ()) -> None:
         """Insert new keys and replace existing ones. Repeating an upsert changes nothing.
 
-        By default a change wins over the stored row. ``resolve`` decides otherwise: it gets the
-        stored and the changed rows together and returns one row per key.
+        Of the stored and changed rows of one key, the one that sorts last by the ``order`` columns
+        wins, and on a tie a change. For a partitioned table ``changes`` is read twice.
         """
-        self.recover()
-        if self.partition is not None:
-            changes = materialize(changes)
-        stored = self.read().where(self.touched_by(changes))
-        if resolve is not None:
-            self.write(resolve(stored.unionByName(changes)))
-            return
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(
-            changes.withColumn("is_new", F.lit(True))
-        )
-        self.write(latest_per_key(both, self.keys, ["is_new"]).drop("is_new"))
+        stored = self.read_around(changes).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(changes.withColumn("is_new", F.lit(True)))
+        self.write(latest_per_key(both, self.keys, [*order, "is_new"]).drop("is_new"))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, or the whole of an unpartitioned table."""
         self.recover()
+        for part in ("staged", "current"):
+            claim_folder(self.spark, f"{self.folder}/{part}")
         rows.write.mode("overwrite").parquet(f"{self.folder}/staged")
         self._state().write_text(_PENDING)
         self._publish()

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ginigrid.definitions import COUNT_COLUMNS, N_BINS
+from ginigrid.definitions import BIN_IDS, COUNT_COLUMNS
 from ginigrid.functions.binned import bin_total
-from ginigrid.functions.cells import county_of, is_code, numbers, state_of, zero_pad
+from ginigrid.functions.cells import county_of, is_code, number, numbers, state_of, zero_pad
 from ginigrid.operators.dedupe import latest_per_key
 from ginigrid.sources.tables import read_table
 
@@ -31,19 +31,21 @@ def has_valid_key() -> Column:
 
 
 def tract_issues(delivered: DataFrame, *keep: str) -> DataFrame:
-    """The validly keyed rows as ``year``, ``geoid``, ``issued_at``, ``row_no`` and ``cells``.
+    """The validly keyed rows as ``year``, ``geoid``, ``issued_at``, ``row_no`` and their counts.
 
-    ``cells`` holds the counts by bin_id, total first; unreadable and negative ones are null.
-    ``keep`` names further delivered columns to pass through.
+    ``total`` is the published total, ``counts`` those of bins 1 to 16 and ``n_households`` their
+    sum. Unreadable and negative counts are null. ``keep`` names delivered columns to pass through.
     """
     parts = [zero_pad(F.trim(part), width) for part, width in _GEOID_PARTS.items()]
-    return delivered.where(has_valid_key()).select(
+    issues = delivered.where(has_valid_key()).select(
         F.col("year").try_cast("int").alias("year"),
         F.concat(*parts).alias("geoid"),
         *ISSUE_ORDER,
-        numbers(COUNT_COLUMNS, allow_negative=False).alias("cells"),
+        number(COUNT_COLUMNS[0], allow_negative=False).alias("total"),
+        numbers(COUNT_COLUMNS[1:], allow_negative=False).alias("counts"),
         *keep,
     )
+    return issues.withColumn("n_households", bin_total("counts"))
 
 
 def latest_issues(issues: DataFrame) -> DataFrame:
@@ -51,19 +53,17 @@ def latest_issues(issues: DataFrame) -> DataFrame:
     return latest_per_key(issues, TRACT_KEY, ISSUE_ORDER)
 
 
-def with_tract_counts(issues: DataFrame) -> DataFrame:
-    """Add ``fips``, ``state``, the ``counts`` of bins 1 to 16 and their sum, ``n_households``."""
-    counts = F.slice("cells", 2, N_BINS)
-    return issues.withColumns(
-        {"fips": county_of("geoid"), "state": state_of("geoid"), "counts": counts}
-    ).withColumn("n_households", bin_total("counts"))
+def with_parent_areas(issues: DataFrame) -> DataFrame:
+    """Add the tract's county, ``fips``, and its ``state``."""
+    return issues.withColumns({"fips": county_of("geoid"), "state": state_of("geoid")})
 
 
-def current_tracts(delivered: DataFrame) -> DataFrame:
+def current_tracts(delivered: DataFrame, *keep: str) -> DataFrame:
     """One row per tract and year, from the issue in force, ready for analysis."""
-    return with_tract_counts(latest_issues(tract_issues(delivered)))
+    return with_parent_areas(latest_issues(tract_issues(delivered, *keep)))
 
 
 def count_columns() -> list[Column]:
-    """The array ``cells`` as the published columns ``e00`` to ``e16``."""
-    return [F.expr(f"cells[{bin_id}] AS {name}") for bin_id, name in enumerate(COUNT_COLUMNS)]
+    """``total`` and ``counts`` as the published columns ``e00`` to ``e16``."""
+    cells = ["total", *(f"counts[{bin_id - 1}]" for bin_id in BIN_IDS)]
+    return [F.expr(f"{cell} AS {name}") for cell, name in zip(cells, COUNT_COLUMNS)]

@@ -1,9 +1,9 @@
 """The queries stated in DuckDB SQL, as an executable definition of what each one returns.
 
 A definition is the file ``<name>.sql`` beside the query's code. It follows the textbook formula,
-such as the Gini over all pairs, and shares no algebra with the Spark plan, so the tests can hold the
-two against each other. A line ``-- uses: a, b`` names the definitions that it selects from; the raw
-tables are expected as views under their own names.
+such as the Gini over all pairs, rather than the algebra of the Spark plan, so the tests can hold
+the two against each other. A line ``-- uses: a, b`` names the definitions that it selects from; the
+raw tables are expected as views under their own names.
 """
 
 from collections.abc import Sequence

@@ -27,10 +27,11 @@ _KEY = ("source", *HOUSEHOLD_KEY)
 _SCHEMA = (
     "source string, sample_id bigint, serial bigint, year int, state string, fips string, "
     "hhincome bigint, hhwt double, ownershp int, rooms int, housing_cost int, row_no bigint, "
-    "shard int"
+    "statefip int, countyfip int, shard int"
 )
 _MEDIAN_SCHEMA = (
-    "year int, state string, bin_id int, n_households bigint, median_inc double, w_median_inc double"
+    "year int, state string, bin_id int, n_households bigint, median_inc double, "
+    "w_median_inc double"
 )
 
 
@@ -40,7 +41,11 @@ def maintain_households(
     """Keep :func:`stored_households` current from a stream of person rows per vintage."""
     persons = _tagged(streams)
     table = _first_rows(persons.sparkSession, f"{output_dir}/households")
-    return maintain(table, persons, lambda batch: table.upsert(_candidates(batch), _earliest), every)
+
+    def apply(batch: DataFrame) -> None:
+        table.write(_merged(table.read_around(batch), batch))
+
+    return maintain(table, persons, apply, every)
 
 
 def stored_households(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -71,19 +76,17 @@ def maintain_bin_medians(
     stale_note = StoragePath(spark, f"{medians.folder}/_STALE_YEARS")
 
     def apply(batch: DataFrame) -> None:
-        households.recover()
-        medians.recover()
-        neighbours = households.read().where(households.touched_by(_with_shard(batch)))
+        neighbours = households.read_around(batch)
         affected = neighbours.select("year").union(batch.select("year")).distinct()
         stale = {year for (year,) in collect_small(affected, "survey years")}
         stale.update(json.loads(stale_note.read_text() or "[]"))
         stale_note.write_text(json.dumps(sorted(stale)))
 
-        households.upsert(_candidates(batch), _earliest)
+        households.write(_merged(neighbours, batch))
         is_stale = F.col("year").isin(sorted(stale))
         counted = households.read().where(is_stale & survey.passes_income_screen())
-        kept = medians.read().where(~is_stale)
         fresh = bin_medians(income_tally(counted, "state"), "state")
+        kept = medians.read_around(fresh).where(~is_stale)
         medians.write(kept.unionByName(fresh.select(*kept.columns)))
         stale_note.write_text("[]")
 
@@ -95,19 +98,14 @@ def _first_rows(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _tagged(streams: Vintages) -> DataFrame:
+    """The household fields of all person rows, with their ``source`` and ``shard``."""
     fields = (*HOUSEHOLD_KEY, "row_no", *HOUSEHOLD_FIELDS)
-    return survey.per_vintage(streams, lambda persons: persons.selectExpr(*fields))
-
-
-def _earliest(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, _KEY, "row_no")
-
-
-def _with_shard(rows: DataFrame) -> DataFrame:
+    rows = survey.per_vintage(streams, lambda persons: persons.selectExpr(*fields))
     run = F.hash("sample_id", F.shiftright("serial", _SERIAL_RUN_BITS))
     return rows.withColumn("shard", F.pmod(run, _PARTITIONS))
 
 
-def _candidates(batch: DataFrame) -> DataFrame:
-    cleaned = survey.clean_fields(_earliest(batch))
-    return _with_shard(cleaned.selectExpr(*HOUSEHOLD_COLUMNS, "row_no"))
+def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The cleaned first row of each household among the stored rows and those of a batch."""
+    candidates = stored.selectExpr(*batch.columns).union(batch)
+    return survey.clean_fields(first_per_key(candidates, _KEY, "row_no"))

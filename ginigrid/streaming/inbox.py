@@ -7,7 +7,7 @@ from ginigrid.plans.shared import bin_values
 from ginigrid.sources.survey import VINTAGES, Vintages
 from ginigrid.sources.tables import read_table, table_path
 from ginigrid.streaming import households, totals, tracts
-from ginigrid.streaming.runner import read_stream
+from ginigrid.streaming.runner import read_stream, small_state_session
 from ginigrid.workspace import StoragePath
 
 
@@ -30,7 +30,7 @@ def county_rent(
 ) -> StreamingQuery:
     """Keep each county's highest two-bedroom rent current as rent lines arrive."""
     files = read_table(spark, data_dir, "rent_files")
-    lines = read_stream(spark, data_dir, "rent_lines")
+    lines = read_stream(small_state_session(spark), data_dir, "rent_lines")
     return totals.maintain_county_rents(lines, files, output_dir, every)
 
 
@@ -46,11 +46,12 @@ def intake_monitor(
     spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Count arriving survey rows, and those without income or county, by week and state."""
-    return totals.maintain_intake(read_stream(spark, data_dir, "survey_persons"), output_dir, every)
+    persons = read_stream(small_state_session(spark), data_dir, "survey_persons")
+    return totals.maintain_intake(persons, output_dir, every)
 
 
 def _vintages(spark: SparkSession, data_dir: str) -> Vintages:
-    """The main survey, and each later vintage that the folder has. A restart needs the same ones."""
+    """The main survey and each later vintage in the folder. A restart needs the same ones."""
     main, *later = VINTAGES
     present = [name for name in later if StoragePath(spark, table_path(data_dir, name)).exists()]
     return {name: read_stream(spark, data_dir, name) for name in (main, *present)}

@@ -11,13 +11,30 @@ from ginigrid.sources.tables import SCHEMAS, table_path
 # Bounds the work that is lost if a batch fails while a long backlog is being caught up.
 MAX_FILES_PER_BATCH = 10_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 8
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session for streams whose totals are few, however many rows they sum up.
+
+    Spark commits one state store per shuffle partition and batch, so the thousands of partitions
+    that suit batch jobs would cost far more than the totals. Scans keep their full parallelism.
+    """
+    if int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= _SMALL_STATE_PARTITIONS:
+        return spark
+    session = spark.newSession()
+    session.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
+    return session
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """A raw table whose folder receives new Parquet files, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    bounded = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return bounded.parquet(table_path(data_dir, name))
 
 
 def maintain(

@@ -44,7 +44,9 @@ def weekly_intake(persons: DataFrame) -> DataFrame:
     )
 
 
-def maintain_intake(persons: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def maintain_intake(
+    persons: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`intake_table` current. A late row counts in the week of its release."""
     table = intake_table(persons.sparkSession, output_dir)
     return maintain(table, weekly_intake(persons), table.upsert, every)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ginigrid.analysis.tracts import tract_ginis
 from ginigrid.sources.stored_tables import KeyedTable
-from ginigrid.sources.tracts import TRACT_KEY, latest_issues, tract_issues, with_tract_counts
+from ginigrid.sources.tracts import ISSUE_ORDER, TRACT_KEY, current_tracts
 from ginigrid.streaming.runner import maintain
 from ginigrid.workspace import materialize
 
@@ -37,7 +37,7 @@ def maintain_tract_ginis(
     fixed_values = materialize(bin_values)
 
     def apply(batch: DataFrame) -> None:
-        scored = tract_ginis(with_tract_counts(tract_issues(batch)), fixed_values)
-        table.upsert(scored.selectExpr(*_COLUMN_TYPES), resolve=latest_issues)
+        scored = tract_ginis(current_tracts(batch), fixed_values)
+        table.upsert(materialize(scored.selectExpr(*_COLUMN_TYPES)), ISSUE_ORDER)
 
     return maintain(table, deliveries, apply, every)

@@ -44,6 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of costly work on each row.
+
+    Well-compressed text can hide millions of rows in one split. Large input is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Fetch a table of settings, such as file names or years; fail rather than cut it short."""
     fetched = rows.limit(limit + 1).collect()
@@ -63,6 +72,20 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Mark a folder as a table of this library, which a rerun may replace.
+
+    Fails if the folder has files but no such mark, so that nobody else's data is ever overwritten.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    mark = StoragePath(spark, f"{parent or '.'}/.{name}.ginigrid")
+    if mark.exists():
+        return
+    if StoragePath(spark, path).has_files():
+        raise SetupError(f"{path} holds files that ginigrid did not write; choose another folder")
+    mark.write_text("")
+
+
 class StoragePath:
     """A file or folder on whichever file system its address names."""
 
@@ -75,6 +98,10 @@ class StoragePath:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def has_files(self) -> bool:
+        """Whether this is a file, or a folder with a file somewhere in it."""
+        return self.exists() and self._files.getContentSummary(self._path).getFileCount() > 0
+
     def qualified(self) -> str:
         """The full address, with the file system's scheme."""
         return self._files.makeQualified(self._path).toString()
@@ -98,7 +125,8 @@ class StoragePath:
     def first_line(self) -> str:
         """The first line of an uncompressed text file of any size."""
         java_io = self._jvm.java.io
-        lines = java_io.BufferedReader(java_io.InputStreamReader(self._files.open(self._path), "UTF-8"))
+        text = java_io.InputStreamReader(self._files.open(self._path), "UTF-8")
+        lines = java_io.BufferedReader(text)
         try:
             return lines.readLine() or ""
         finally:

@@ -11,7 +11,9 @@ from ginigrid.plans import estimates, microdata
 from ginigrid.sources.survey import read_households
 from tests.building import by_key, deliver, frame, person
 
-HOUSEHOLDS = "source string, sample_id int, serial int, year int, state string, fips string, hhincome bigint, hhwt double"
+HOUSEHOLDS = (
+    "source string, sample_id int, serial int, year int, state string, fips string, hhincome bigint, hhwt double"
+)
 
 
 @pytest.fixture(scope="module")

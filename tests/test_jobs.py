@@ -141,14 +141,15 @@ def test_a_rent_folder_is_ingested_by_year_with_a_quarantine(spark, tmp_path, ca
     folder = tmp_path / "rent files"
     folder.mkdir()
     (folder / "b é.csv").write_text('rent50_2,AreaName,fips\r\n800,"Å, part",300100002\r\nSource: made up\r\n')
-    (folder / "a.csv").write_text("\N{BYTE ORDER MARK}FIPS,Rent50_2\n0300199999,$7\n")
+    (folder / "a.csv").write_text("\N{BYTE ORDER MARK}FIPS,Rent50_2\n0300199999,$7\nFIPS,Rent50_2\n")
     (folder / "a.txt").write_text("fips,rent50_2\n1,1\n")
     areas = ingest.ingest_rent_folder(spark, str(folder), str(tmp_path))
     assert sorted(areas.select("year", "area_code", "fips", "area_name", "rent_2br").collect()) == [
         (2007, "0300199999", "03001", None, None), (2008, "0300100002", "03001", "Å, part", 800),
     ]
     assert sorted(path.name for path in tmp_path.glob("rent_areas/year=*")) == ["year=2007", "year=2008"]
-    assert spark.read.parquet(f"{tmp_path}/rent_areas_quarantine").collect() == [("b é.csv", "Source: made up")]
+    quarantine = spark.read.parquet(f"{tmp_path}/rent_areas_quarantine").collect()
+    assert sorted(quarantine) == [("a.csv", "FIPS,Rent50_2"), ("b é.csv", "Source: made up")]
     assert "expected 12 rent files" in caplog.text
 
 
@@ -162,7 +163,8 @@ def test_a_damaged_extract_is_quarantined_and_the_others_are_used(spark, tmp_pat
     first = stata_bytes({"sample": [1, 1, 1], "serial": [1, 1, 2], "hhincome": [10, 11, 9999999]})
     second = stata_bytes({"SERIAL": [1, 2, 3], "SAMPLE": [1, 1, 1], "HHINCOME": [12, 20, 30]})
     files = {1: first, 2: first[:-3], 3: second}
-    deliver(tmp_path, "stata_extracts", [{"file_id": i, "file_name": f"{i}.dta", "file_bytes": b} for i, b in files.items()])
+    rows = [{"file_id": i, "file_name": f"{i}.dta", "file_bytes": content} for i, content in files.items()]
+    deliver(tmp_path, "stata_extracts", rows)
     records = by_key(ingest.stata_extract_ingest(spark, str(tmp_path), str(tmp_path)), "file_id", "record_no")
     assert [records[key].hhincome for key in sorted(records)] == [10, 11, 9999999, 12, 20, 30]
     (damaged,) = spark.read.parquet(f"{tmp_path}/extract_persons_quarantine").collect()
@@ -178,3 +180,12 @@ def test_a_rerun_replaces_its_table_and_nothing_beside_it(spark, awkward_data, t
     assert ingest.survey_vintage_union(spark, str(tmp_path), str(tmp_path)).count() == 2
     assert [path.name for path in tmp_path.glob("persons/year=*")] == ["year=2018"]
     assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward_data, tmp_path):
+    mine = tmp_path / "county_rent" / "mine.csv"
+    mine.parent.mkdir()
+    mine.write_text("kept")
+    with pytest.raises(SetupError, match="did not write"):
+        county_tables.county_rent_job(spark, awkward_data, str(tmp_path))
+    assert mine.read_text() == "kept"

@@ -76,7 +76,8 @@ def test_row_numbers_follow_file_order_across_splits_and_compressed_files(spark,
 
 
 def test_microdata_are_typed_by_name_without_losing_digits(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"HHWT,Serial,SAMPLE,YEAR,STATEFIP,HHINCOME,OTHER\n1.5,{2**62 + 1},1,2010,03,1e+05,x\n")
+    header = "HHWT,Serial,SAMPLE,YEAR,STATEFIP,HHINCOME,OTHER"
+    (tmp_path / "a.csv").write_text(f"{header}\n1.5,{2**62 + 1},1,2010,03,1e+05,x\n")
     (row,) = land(spark, "survey_persons", str(tmp_path), "*.csv", str(tmp_path)).collect()
     assert (row.hhwt, row.serial, row.statefip, row.hhincome, row.countyfip) == (1.5, 2**62 + 1, 3, 100000, None)
 
@@ -108,8 +109,7 @@ def test_commands_list_show_save_and_merge(spark, awkward_data, tmp_path, capsys
 
     save = ["query", "rural_urban_codes", f"--data={awkward_data}", f"--save={tmp_path}/saved", "--format=csv"]
     assert main(save) == 0 and list(tmp_path.glob("saved/*.csv"))
-    with pytest.raises(Exception, match="already exists"):
-        main(save)
+    assert main(save) == 1 and "already exists" in capsys.readouterr().err
 
     deliver(tmp_path, "tract_bins", [tract(1)])
     assert main(["merge-tracts", f"--data={tmp_path}", f"--output={tmp_path}", "--delivery=first"]) == 0

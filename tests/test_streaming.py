@@ -56,7 +56,9 @@ def test_the_lowest_row_number_decides_whenever_it_arrives(spark, feed, output):
     feed(
         inbox.household_dedupe,
         survey_persons=[person(1, 9999999, row_no=2)],
-        survey_persons_2018=[person(1, 700, 2018, row_no=2), person(2, None, 2018, row_no=3), person(3, 0, 2018, row_no=4)],
+        survey_persons_2018=[
+            person(1, 700, 2018, row_no=2), person(2, None, 2018, row_no=3), person(3, 0, 2018, row_no=4),
+        ],
     )
     stored = households.stored_households(spark, output).select("year", "serial", "hhincome")
     assert sorted(stored.collect()) == [(2007, 2, 200), (2010, 1, None), (2018, 3, 0)]
@@ -64,7 +66,7 @@ def test_the_lowest_row_number_decides_whenever_it_arrives(spark, feed, output):
 
 
 def test_medians_drop_a_year_that_its_only_household_leaves_despite_a_failure(spark, feed, feed_and_fail, output):
-    first = [person(serial, 10 * serial, hhwt=weight, row_no=serial) for serial, weight in {1: 1.0, 2: 1.0, 3: 4.0}.items()]
+    first = [person(1, 10), person(2, 20), person(3, 30, hhwt=4.0)]
     feed(inbox.state_bin_medians, survey_persons=[*first, person(1, 5, 2007, row_no=90)])
     feed_and_fail(inbox.state_bin_medians, survey_persons=[person(1, 10000, 2008, sample_id=200701, row_no=8)])
     feed(inbox.state_bin_medians)
@@ -94,7 +96,8 @@ def test_a_revision_replaces_a_tract_gini_and_a_late_original_does_not(spark, fe
         survey_persons_2018=[],
         tract_bins=[tract(1, row_no=1), tract(2, row_no=2, issued_at=later)],
     )
-    feed(inbox.tract_gini, tract_bins=[tract(1, row_no=3, issued_at=later, e05="N"), tract(2, [9] + [0] * 15, row_no=4)])
+    revision, late_original = tract(1, row_no=3, issued_at=later, e05="N"), tract(2, [9] + [0] * 15, row_no=4)
+    feed(inbox.tract_gini, tract_bins=[revision, late_original])
     stored = by_key(tracts.tract_gini_table(spark, output).read(), "row_no")
     assert {row_no: row.gini_w for row_no, row in stored.items()} == {
         2: pytest.approx(brute_force.gini((value, 1) for value in values)), 3: None,
@@ -103,16 +106,27 @@ def test_a_revision_replaces_a_tract_gini_and_a_late_original_does_not(spark, fe
 
 def test_rows_count_in_the_week_of_their_release_in_any_time_zone(spark, tmp_path, output):
     abroad = spark.newSession()
+    abroad.conf.set("spark.sql.shuffle.partitions", "2")
     abroad.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     sunday_night, monday = datetime(2010, 1, 3, 23, 59, 59, 999999), datetime(2010, 1, 4)
     deliver(tmp_path, "survey_persons", [person(1, None, issued_at=monday), person(2, 5, countyfip=0)])
     running = inbox.intake_monitor(abroad, str(tmp_path), output, every="100 milliseconds")
     try:
         running.processAllAvailable()
-        deliver(tmp_path, "survey_persons", [person(3, 9999999, issued_at=sunday_night), person(1, 5, issued_at=monday)])
+        years_late = [person(3, 9999999, issued_at=sunday_night), person(1, 5, issued_at=monday)]
+        deliver(tmp_path, "survey_persons", years_late)
         running.processAllAvailable()
     finally:
         running.stop()
     assert sorted(totals.intake_table(spark, output).read().collect()) == [
         (date(2009, 12, 28), "03", 1, 1, 0), (date(2010, 1, 4), "03", 2, 1, 0), (date(2019, 9, 9), "03", 1, 0, 1),
     ]
+
+
+def test_few_totals_get_few_state_stores_whatever_the_session_says(spark, tmp_path, output):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "300")
+    deliver(tmp_path, "survey_persons", [person(1, 5)])
+    inbox.intake_monitor(wide, str(tmp_path), output).awaitTermination()
+    assert len(list(tmp_path.glob("output/weekly_intake/progress/state/0/[0-9]*"))) == 8
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "300"
