@@ -50,6 +50,11 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.land(spark, options.table, options.files, options.pattern, options.data)
 
 
+def _store_households(spark: SparkSession, options: argparse.Namespace) -> None:
+    """reduce the survey to households once, for all later queries and jobs"""
+    ingest.store_households(spark, options.data)
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """build the panel, running only the stages that are unfinished or out of date"""
     county_tables.rebuild(spark, options.data, options.output, force=options.force)
@@ -113,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("table", choices=landing.READERS)
     land.add_argument("--pattern", default="*.csv", help="names to read (default: %(default)s)")
 
+    command("store-households", _store_households, "data")
+
     rebuild = command("rebuild", _rebuild, "data", "output")
     rebuild.add_argument("--force", action="store_true", help="also redo stages that are current")
 

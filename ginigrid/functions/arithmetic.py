@@ -1,16 +1,9 @@
 """Ratios and aggregates that answer "unknown" with null, never with an error, NaN or a guess."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(value: Column) -> Column:
-    """The value, or null in place of NaN and infinity."""
-    return F.when(F.abs(value) < math.inf, value)
-
-
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times ``part / whole``; null if the whole is zero."""
     return F.try_divide(part, whole) * 100

@@ -36,8 +36,8 @@ def running_counts(counts: str) -> Column:
 
 def only_bins(amounts: str, bin_ids: str) -> Column:
     """The amounts, with 0 in every bin that the array column ``bin_ids`` does not list."""
-    listed = f"array_contains(`{bin_ids}`, at + 1)"
-    return F.expr(f"transform(`{amounts}`, (amount, at) -> if({listed}, amount, 0D))")
+    cells = zip(BIN_IDS, _cells(amounts))
+    return _array([f"if(array_contains(`{bin_ids}`, {at}), {cell}, 0D)" for at, cell in cells])
 
 
 def pool_counts(counts: str) -> Column:

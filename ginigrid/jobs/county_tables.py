@@ -19,10 +19,10 @@ from ginigrid.errors import IncompleteOutputError
 from ginigrid.functions.cells import zero_pad
 from ginigrid.operators.dedupe import require_unique
 from ginigrid.plans import counties, inputs, instruments
-from ginigrid.sources.csv_tables import read_csv, write_csv
+from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
 from ginigrid.sources.survey import VINTAGES
-from ginigrid.sources.tables import table_path
-from ginigrid.workspace import StoragePath, materialize, run_together, scratch_folder
+from ginigrid.sources.tables import tables_signature
+from ginigrid.workspace import BuildRecord, materialize, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,18 +53,14 @@ class Stage:
         needed = [need.read(spark, output_dir) for need in self.needs]
         built_from = self._inputs(spark, data_dir, output_dir)
         rows = self.compute(spark, data_dir, *needed)
-        record = self._record(spark, output_dir)
-        if record.exists():
-            # Replacing a folder is not atomic, so the old record is voided before it begins.
-            record.write_text("")
-        write_csv(rows.selectExpr(*self.columns), self.path(output_dir))
-        record.write_text(built_from)
+        with self._record(spark, output_dir).rewriting(built_from):
+            write_csv(without_non_finite(rows.selectExpr(*self.columns)), self.path(output_dir))
         log.info("stage %s wrote %s", self.name, self.path(output_dir))
         return self.read(spark, output_dir)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The written table. County keys are padded again, in case an editor dropped zeros."""
-        if not self._record(spark, output_dir).read_text():
+        if self._record(spark, output_dir).inputs() is None:
             raise IncompleteOutputError(f"stage {self.name} has not finished in {output_dir}")
         schema = ", ".join(f"{name} {_COLUMN_TYPES.get(name, 'double')}" for name in self.columns)
         rows = read_csv(spark, self.path(output_dir), schema)
@@ -72,18 +68,18 @@ class Stage:
 
     def is_current(self, spark: SparkSession, data_dir: str, output_dir: str) -> bool:
         """Whether the table was written completely, from the inputs as they are now."""
-        recorded = self._record(spark, output_dir).read_text()
-        return bool(recorded) and recorded == self._inputs(spark, data_dir, output_dir)
+        recorded = self._record(spark, output_dir).inputs()
+        return recorded is not None and recorded == self._inputs(spark, data_dir, output_dir)
 
-    def _record(self, spark: SparkSession, output_dir: str) -> StoragePath:
-        return StoragePath(spark, f"{self.path(output_dir)}/_BUILT_FROM")
+    def _record(self, spark: SparkSession, output_dir: str) -> BuildRecord:
+        return BuildRecord(spark, self.path(output_dir))
 
     def _inputs(self, spark: SparkSession, data_dir: str, output_dir: str) -> str:
-        paths = {name: table_path(data_dir, name) for name in self.raw_tables}
-        paths |= {need.table: f"{need.path(output_dir)}/_BUILT_FROM" for need in self.needs}
-        return "".join(
-            f"{name}: {StoragePath(spark, path).signature()}\n" for name, path in paths.items()
-        )
+        earlier = [
+            f"{need.table}: {need._record(spark, output_dir).note.signature()}\n"
+            for need in self.needs
+        ]
+        return tables_signature(spark, data_dir, self.raw_tables) + "".join(earlier)
 
 
 def _checked_panel(

@@ -9,7 +9,7 @@ from ginigrid.analysis.panel import GINI_MEASURES, PANEL_KEY
 from ginigrid.definitions import BASE_YEAR, FIRST_PANEL_YEAR
 from ginigrid.sources.county_bins import read_county_counts
 from ginigrid.sources.stored_tables import KeyedTable
-from ginigrid.sources.survey import households_of_years, read_vintages
+from ginigrid.sources.survey import read_households
 from ginigrid.workspace import materialize
 
 
@@ -35,7 +35,7 @@ def load_years(
     """
     year = F.col("year")
     wanted = year >= first_year if last_year is None else year.between(first_year, last_year)
-    incomes = income_tally(households_of_years(read_vintages(spark, data_dir), wanted), "state")
+    incomes = income_tally(read_households(spark, data_dir, wanted), "state")
     counties = read_county_counts(spark, data_dir).where(wanted | (year == BASE_YEAR))
     ginis = county_ginis(counties, incomes).withColumn("load_no", F.lit(load_no))
     gini_table(spark, output_dir).upsert(materialize(ginis))

@@ -7,8 +7,8 @@ from ginigrid.sources import gdp, rents, stata, survey
 from ginigrid.sources.csv_tables import read_csv, write_csv
 from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles
 from ginigrid.sources.stored_tables import replace_table
-from ginigrid.sources.tables import SCHEMAS, read_table
-from ginigrid.workspace import materialize, run_together, scratch_folder
+from ginigrid.sources.tables import SCHEMAS, read_table, table_path, tables_signature
+from ginigrid.workspace import BuildRecord, materialize, run_together, scratch_folder
 
 PERSON_COLUMNS = (
     "source", *survey.PERSON_KEY, "year", "statefip", "countyfip", "hhwt", "perwt", "hhincome",
@@ -75,6 +75,17 @@ def survey_vintage_union(
     return replace_table(cleaned, f"{output_dir}/persons", ["year"])
 
 
+def store_households(spark: SparkSession, data_dir: str) -> None:
+    """Store the cleaned households, divided by year, beside the raw tables.
+
+    Reducing persons to households is the one shuffle as large as the survey itself. After this,
+    every query skips it, until the survey tables change.
+    """
+    path = table_path(data_dir, survey.STORED_HOUSEHOLDS)
+    with BuildRecord(spark, path).rewriting(tables_signature(spark, data_dir, survey.VINTAGES)):
+        replace_table(survey.households(survey.read_vintages(spark, data_dir)), path, ["year"])
+
+
 def survey_csv_export_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

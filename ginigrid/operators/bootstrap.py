@@ -10,22 +10,25 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from ginigrid.operators.gini import gini_of_run, merge_runs
 
 # Tasks receive this module's code with their data, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROW_COLUMNS = ("value", "draw_seed", "row_weight")
 _RUN_SUMS = ("weight", "income", "gaps")
 
+# The weights of this many rows in all replicates fit in a processor's cache.
+_ROWS_PER_BLOCK = 256
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -51,14 +54,13 @@ def bootstrap_gini(
             *keys,
             F.col(value).cast("double").alias("value"),
             F.xxhash64(F.lit(seed), *identity).alias("draw_seed"),
-            F.lit(1).cast("bigint").alias("n"),
             F.col(weight).cast("double").alias("row_weight"),
         )
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
     sums = [StructField(name, ArrayType(DoubleType())) for name in _RUN_SUMS]
-    schema = StructType([*ranged.drop("row_weight").schema, *sums])
+    schema = StructType([*ranged.drop("row_weight").schema, StructField("n", LongType()), *sums])
     runs = (
         ranged.mapInPandas(partial(_summarise_runs, list(keys), replicates), schema)
         .select(*order, "n", F.posexplode(F.arrays_zip(*_RUN_SUMS)).alias("replicate", "sums"))
@@ -78,24 +80,22 @@ def bootstrap_gini(
 def _summarise_runs(
     keys: list[str], replicates: int, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    """One row per batch and group, with its sums in the sample itself and in every replicate."""
+    """One row per group of a task: its first row, and its sums in the sample and each replicate."""
     chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
     poisson = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    runs = {}
     for batch in batches:
-        if batch.empty:
-            continue
-        group = batch.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-        bounds = np.flatnonzero(np.r_[True, np.diff(group) != 0, True])
-        values, weights = batch["value"].to_numpy(), batch["row_weight"].to_numpy()
-        draws = poisson[_random_words(batch["draw_seed"].to_numpy(), replicates + 1)]
-        draws[:, 0] = 1
-        sums = [
-            _run_sums(values[start:end], draws[start:end] * weights[start:end, None])
-            for start, end in pairwise(bounds)
-        ]
-        yield batch.iloc[bounds[:-1]].drop(columns="row_weight").assign(
-            n=np.diff(bounds), **{name: list(part) for name, part in zip(_RUN_SUMS, zip(*sums))}
-        )
+        for group, rows in batch.groupby(keys, sort=False, dropna=False):
+            values, seeds, weights = (rows[name].to_numpy() for name in _ROW_COLUMNS)
+            start = {**dict(zip(keys, group)), "value": values[0], "draw_seed": seeds[0], "n": 0}
+            run = runs.setdefault(group, start | dict.fromkeys(_RUN_SUMS, 0.0))
+            for first in range(0, len(rows), _ROWS_PER_BLOCK):
+                block = slice(first, first + _ROWS_PER_BLOCK)
+                draws = poisson.take(_random_words(seeds[block], replicates + 1))
+                draws[:, 0] = 1
+                _extend(run, values[block], draws * weights[block, None])
+    if runs:
+        yield pd.DataFrame(runs.values())
 
 
 def _random_words(seeds: np.ndarray, count: int) -> np.ndarray:
@@ -107,12 +107,15 @@ def _random_words(seeds: np.ndarray, count: int) -> np.ndarray:
     return (state ^ (state >> np.uint64(31))).view(np.uint16)[:, :count]
 
 
-def _run_sums(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Weight, income and pairwise gaps of rising ``values``, for each column of ``weights``.
+def _extend(run: dict, values: np.ndarray, weights: np.ndarray) -> None:
+    """Add richer rows, in rising order, to a run. ``weights`` has a column per replicate.
 
     The step from one value to the next is part of the gap of every pair that it separates.
     """
     through = np.cumsum(weights, axis=0)
-    total, below = through[-1].copy(), through[:-1]
-    gaps = np.einsum("i,ij,ij->j", np.diff(values), below, total - below)
-    return total, np.einsum("i,ij->j", values, weights), gaps
+    weight, below, income = through[-1], through[:-1], np.einsum("i,ij->j", values, weights)
+    among_new = np.einsum("i,ij,ij->j", np.diff(values), below, weight - below)
+    run["gaps"] += among_new + run["weight"] * income - run["income"] * weight
+    run["weight"] += weight
+    run["income"] += income
+    run["n"] += len(values)

@@ -7,12 +7,7 @@ from ginigrid.analysis import bands, instrument
 from ginigrid.definitions import BAND_BREAKS, BASE_YEAR
 from ginigrid.plans.shared import national_incomes, national_medians, read_all, state_incomes
 from ginigrid.sources.county_bins import read_county_counts
-from ginigrid.sources.survey import (
-    HOUSEHOLD_KEY,
-    households_of_years,
-    read_households,
-    read_vintages,
-)
+from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households
 
 
 def edge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +87,5 @@ def instrument_by_base_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _base_year_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    households = households_of_years(read_vintages(spark, data_dir), F.col("year") == BASE_YEAR)
+    households = read_households(spark, data_dir, F.col("year") == BASE_YEAR)
     return bands.edge_ranks(households.selectExpr("year", "hhincome AS value", "1 AS n"))

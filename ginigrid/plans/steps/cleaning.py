@@ -54,7 +54,7 @@ def tract_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_year_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households from which the percentile bands are derived."""
-    return survey.households_of_years(read_vintages(spark, data_dir), F.col("year") == BASE_YEAR)
+    return read_households(spark, data_dir, F.col("year") == BASE_YEAR)
 
 
 def households_on_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Typed tables as folders of CSV files, written and read back without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from ginigrid.workspace import claim_folder
 
@@ -14,19 +14,21 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write or replace a CSV table: a header in each file, blanks for nulls, no row index.
-
-    NaN and infinity are written as blanks too, since other tools would read them as text.
-    """
+def without_non_finite(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinity into null, for files in which other tools would take them for text."""
     cells = [
-        f"if(abs(`{field.name}`) < double('inf'), `{field.name}`, null) AS `{field.name}`"
-        if field.dataType == DoubleType()
-        else f"`{field.name}`"
-        for field in rows.schema
+        f"if(abs(`{name}`) < double('inf'), `{name}`, null) AS `{name}`"
+        if kind == "double"
+        else f"`{name}`"
+        for name, kind in rows.dtypes
     ]
+    return rows.selectExpr(*cells)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write or replace a CSV table: a header in each file, blanks for nulls, no row index."""
     claim_folder(rows.sparkSession, path)
-    writer = rows.selectExpr(*cells).write.mode("overwrite").options(**_DIALECT)
+    writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 

@@ -9,7 +9,8 @@ from ginigrid.definitions import INCOME_NOT_APPLICABLE
 from ginigrid.functions.cells import zero_pad
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.operators.reshape import stack, stack_tagged
-from ginigrid.sources.tables import read_table
+from ginigrid.sources.tables import read_table, table_path, tables_signature
+from ginigrid.workspace import BuildRecord
 
 VINTAGES = ("survey_persons", "survey_persons_2018")
 
@@ -17,15 +18,18 @@ VINTAGES = ("survey_persons", "survey_persons_2018")
 # published series applies this screen to 2018 alone.
 SCREENED_VINTAGES = ("survey_persons_2018",)
 
+STORED_HOUSEHOLDS = "households"
+
 HOUSEHOLD_KEY = ("sample_id", "serial")
 PERSON_KEY = (*HOUSEHOLD_KEY, "pernum")
 HOUSEHOLD_FIELDS = (
     "year", "statefip", "countyfip", "hhincome", "hhwt", "ownershp", "rooms", "housing_cost",
 )
-HOUSEHOLD_COLUMNS = (
-    "source", *HOUSEHOLD_KEY, "year", "state", "fips",
-    "hhincome", "hhwt", "ownershp", "rooms", "housing_cost",
+HOUSEHOLD_SCHEMA = (
+    "source string, sample_id bigint, serial bigint, year int, state string, fips string, "
+    "hhincome bigint, hhwt double, ownershp int, rooms int, housing_cost int"
 )
+HOUSEHOLD_COLUMNS = tuple(column.split()[0] for column in HOUSEHOLD_SCHEMA.split(","))
 
 Vintages = Mapping[str, DataFrame]
 
@@ -35,9 +39,19 @@ def read_vintages(spark: SparkSession, data_dir: str) -> Vintages:
     return {name: read_table(spark, data_dir, name) for name in VINTAGES}
 
 
-def read_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`households` of a data folder."""
-    return households(read_vintages(spark, data_dir))
+def read_households(spark: SparkSession, data_dir: str, years: Column | None = None) -> DataFrame:
+    """The :func:`households` of a data folder, optionally those that meet a condition on ``year``.
+
+    They come from :func:`ginigrid.jobs.ingest.store_households` if that has run since the survey
+    tables last changed, and from the person rows otherwise.
+    """
+    path = table_path(data_dir, STORED_HOUSEHOLDS)
+    built_from = BuildRecord(spark, path).inputs()
+    if built_from is not None and built_from == tables_signature(spark, data_dir, VINTAGES):
+        stored = spark.read.schema(HOUSEHOLD_SCHEMA).parquet(path).selectExpr(*HOUSEHOLD_COLUMNS)
+        return stored if years is None else stored.where(years)
+    vintages = read_vintages(spark, data_dir)
+    return households(vintages) if years is None else households_of_years(vintages, years)
 
 
 def per_vintage(vintages: Vintages, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.definitions import COUNT_COLUMNS
+from ginigrid.workspace import StoragePath
 
 _MARGIN_COLUMNS = tuple(name.replace("e", "m") for name in COUNT_COLUMNS)
 
@@ -63,6 +64,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def tables_signature(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """Text that changes when any of these raw tables does, to tell whether a result is current."""
+    return "".join(
+        f"{name}: {StoragePath(spark, table_path(data_dir, name)).signature()}\n" for name in names
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     reader = spark.read.schema(SCHEMAS[name]) if SCHEMAS[name] else spark.read

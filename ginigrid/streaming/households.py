@@ -24,11 +24,7 @@ _SERIAL_RUN_BITS = 22
 _PARTITIONS = 8192
 
 _KEY = ("source", *HOUSEHOLD_KEY)
-_SCHEMA = (
-    "source string, sample_id bigint, serial bigint, year int, state string, fips string, "
-    "hhincome bigint, hhwt double, ownershp int, rooms int, housing_cost int, row_no bigint, "
-    "statefip int, countyfip int, shard int"
-)
+_SCHEMA = f"{survey.HOUSEHOLD_SCHEMA}, row_no bigint, statefip int, countyfip int, shard int"
 _MEDIAN_SCHEMA = (
     "year int, state string, bin_id int, n_households bigint, median_inc double, "
     "w_median_inc double"

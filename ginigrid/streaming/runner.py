@@ -31,8 +31,8 @@ def small_state_session(spark: SparkSession) -> SparkSession:
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """A raw table whose folder receives new Parquet files, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A raw table whose folder receives new Parquet files, or folders of them, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     bounded = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return bounded.parquet(table_path(data_dir, name))
 

@@ -6,8 +6,9 @@ can reach, so losing an executor never loses an intermediate result.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -139,3 +140,22 @@ class StoragePath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+
+class BuildRecord:
+    """A note inside a table's folder that says it is complete, and what it was built from."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.note = StoragePath(spark, f"{folder}/_BUILT_FROM")
+
+    def inputs(self) -> str | None:
+        """What the table was built from, or None unless it is complete."""
+        return self.note.read_text() or None
+
+    @contextmanager
+    def rewriting(self, inputs: str) -> Iterator[None]:
+        """Void the note while the table is replaced, which is not atomic; renew it on success."""
+        if self.note.exists():
+            self.note.write_text("")
+        yield
+        self.note.write_text(inputs)

@@ -10,12 +10,11 @@ from ginigrid import limits
 from ginigrid.session import build_session
 from tests.awkward_data import write_awkward_tables
 
-# The tests run many tiny queries, so compiling matters more than the speed of compiled code.
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
 }
 

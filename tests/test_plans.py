@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ginigrid import limits, workspace
 from ginigrid.errors import TooManyRowsError
+from ginigrid.jobs.ingest import store_households
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.ranks import with_percent_rank
 from ginigrid.operators.sequences import with_neighbours
 from ginigrid.operators.tally import running_totals, tally
 from ginigrid.plans import counties, instruments, microdata, tracts
+from ginigrid.sources.survey import read_households
+from tests.building import deliver, person
 
 
 @pytest.fixture
@@ -71,6 +74,21 @@ def test_one_year_reads_only_its_samples(spark, awkward_data, plan_of):
     assert "LessThanOrEqual(sample_id,200601)" in plan_of(instruments.edge_percentiles(spark, awkward_data))
 
 
+def test_stored_households_spare_the_shuffle_until_the_survey_changes(spark, tmp_path, plan_of):
+    data = str(tmp_path)
+    deliver(data, "survey_persons", [person(1, 10, 2006), person(1, 11, 2006), person(1, None, 2007)])
+    deliver(data, "survey_persons_2018", [person(1, -1, 2018), person(2, 5, 2018, countyfip=None)])
+    computed = read_households(spark, data)
+    store_households(spark, data)
+    stored = read_households(spark, data)
+    assert stored.dtypes == computed.dtypes and sorted(stored.collect()) == sorted(computed.collect())
+    plan = plan_of(read_households(spark, data, F.col("year") == 2006))
+    assert "Exchange" not in plan and re.search(r"PartitionFilters: .* = 2006", plan)
+
+    deliver(data, "survey_persons", [person(1, 9, 2006, row_no=0)])
+    assert [row.hhincome for row in read_households(spark, data, F.col("year") == 2006).collect()] == [9]
+
+
 def test_wide_profiles_are_pruned_to_the_measures_used(spark, awkward_data, plan_of):
     (schema,) = re.findall(r"ReadSchema: .*", plan_of(counties.severe_owner_burden(spark, awkward_data)))
     assert re.findall(r"c\d{3}", schema) == ["c001", "c179", "c183", "c184", "c188", "c189"]

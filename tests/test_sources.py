@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ginigrid.errors import LayoutError
 from ginigrid.sources import county_bins, gdp, profiles, rents, stata, survey, tracts
-from ginigrid.sources.csv_tables import read_csv, write_csv
+from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
 from tests.building import RELEASED, by_key, frame, person, raw_table, stata_bytes, tract
 
 
@@ -108,13 +108,19 @@ def test_stata_files_are_aligned_and_damaged_ones_give_no_records(spark):
 def test_csv_keeps_every_digit_and_blanks_what_is_not_finite(spark, tmp_path):
     schema = "id bigint, text string, x double"
     rows = [(2**63 - 1, ' 007, "Å" ', 0.1 + 0.2), (-1, None, None), (0, "a", math.nan), (1, "b", -math.inf)]
-    write_csv(frame(spark, schema, rows).repartition(3), str(tmp_path))
+    write_csv(without_non_finite(frame(spark, schema, rows)).repartition(3), str(tmp_path))
     expected = [rows[1], (0, "a", None), (1, "b", None), rows[0]]
     assert sorted(read_csv(spark, str(tmp_path), schema).collect()) == expected
     lines = [path.read_text().splitlines() for path in tmp_path.glob("*.csv")]
     assert all(text[0] == "id,text,x" for text in lines) and any("-1,," in text for text in lines)
 
 
+def test_csv_keeps_what_is_not_finite_unless_asked_to_blank_it(spark, tmp_path):
+    write_csv(frame(spark, "id int, x double", [(1, math.nan), (2, -math.inf)]), str(tmp_path))
+    first, second = sorted(read_csv(spark, str(tmp_path), "id int, x double").collect())
+    assert math.isnan(first.x) and second.x == -math.inf
+
+
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,two\n"])
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
     (tmp_path / "good.csv").write_text("A,B\n1,2\n")
