@@ -15,7 +15,7 @@ from ginigrid.operators.sketches import (
     weighted_summary,
     with_approx_percent_rank,
 )
-from ginigrid.operators.tally import log_slice
+from ginigrid.operators.slices import log_slice
 from ginigrid.sources.survey import HOUSEHOLD_KEY, Vintages, state_code, weighted_incomes
 
 ALL_YEARS = 0

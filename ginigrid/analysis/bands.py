@@ -15,7 +15,7 @@ from ginigrid.functions.arithmetic import ratio_to_positive
 from ginigrid.functions.intervals import band_interval, bin_label, income_bin, percentile_band
 from ginigrid.operators.quantiles import medians
 from ginigrid.operators.ranks import percent_rank, percent_ranks, with_percent_rank
-from ginigrid.operators.tally import sum_before
+from ginigrid.operators.slices import sum_before
 from ginigrid.workspace import collect_small, materialize
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from ginigrid.analysis.panel import PANEL_KEY
 from ginigrid.definitions import INCOME_NOT_APPLICABLE, N_BINS
 from ginigrid.functions.binned import array_total, gini_of_points
 from ginigrid.operators.joins import lookup_join
-from ginigrid.operators.reshape import stack
+from ginigrid.operators.reshape import stack, stack_tagged
 from ginigrid.sources import survey
 from ginigrid.sources.survey import HOUSEHOLD_KEY, Vintages
 from ginigrid.sources.tracts import LABEL_ROW_YEAR, has_valid_key
@@ -33,22 +33,15 @@ def survey_profile(vintages: Vintages) -> DataFrame:
         "n_no_weight": F.col("hhwt") <= 0,
         "n_no_county": survey.lacks_county(),
     }
-
-    def flagged(persons: DataFrame) -> DataFrame:
-        firsts = survey.first_household_rows(persons).withColumns(defects)
-        return stack(
-            [
-                persons.selectExpr("year", "true AS n_rows"),
-                survey.distinct_persons(persons).selectExpr("year", "true AS n_persons"),
-                firsts.selectExpr("year", "true AS n_households", *defects),
-            ]
-        )
-
-    flags = ["n_rows", "n_persons", "n_households", *defects]
+    levels = {
+        "n_rows": stack_tagged(vintages, "source"),
+        "n_persons": survey.per_vintage(vintages, survey.distinct_persons),
+        "n_households": survey.first_household_rows(vintages).withColumns(defects),
+    }
     return (
-        survey.per_vintage(vintages, flagged)
+        stack([rows.withColumn(name, F.lit(True)) for name, rows in levels.items()])
         .groupBy("source", "year")
-        .agg(*[F.count_if(name).alias(name) for name in flags])
+        .agg(*[F.count_if(name).alias(name) for name in (*levels, *defects)])
     )
 
 

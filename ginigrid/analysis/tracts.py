@@ -22,7 +22,8 @@ from ginigrid.operators.dedupe import latest_per_key
 from ginigrid.operators.fixed_effects import two_way_residuals
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.ranks import attach_by_value
-from ginigrid.operators.sequences import has_long_sequence, with_neighbours
+from ginigrid.operators.sequences import with_neighbours
+from ginigrid.operators.slices import needed_slice_size
 from ginigrid.operators.tally import running_totals, tally
 from ginigrid.sources.tracts import TRACT_KEY
 from ginigrid.workspace import materialize
@@ -32,7 +33,6 @@ HIGH_INCOME_LIMIT = 100_000
 
 # Ginis are compared at this many decimals, so that rounding noise does not break a tie.
 _COMPARED_DIGITS = 9
-_GINI_SLICES = 4096
 
 
 def tract_ginis(tracts: DataFrame, bin_values: DataFrame) -> DataFrame:
@@ -141,9 +141,8 @@ def fifth_transitions(ginis: DataFrame) -> DataFrame:
     """Per year, how many tracts moved between each two national fifths of ``gini_w``."""
     compared = F.round("gini_w", _COMPARED_DIGITS).alias("gini")
     scored = materialize(ginis.select("year", "geoid", compared))
-    fifths = running_totals(
-        tally(scored, ["year"], "gini"), ["year"], ["n"], F.floor(F.col("value") * _GINI_SLICES)
-    ).withColumn("to_fifth", F.expr("int(1 + 5 * n_below DIV n_total)"))
+    ranks = running_totals(tally(scored, ["year"], "gini"), ["year"], ["n"])
+    fifths = ranks.withColumn("to_fifth", F.expr("int(1 + 5 * n_below DIV n_total)"))
     year_before = Window.partitionBy("geoid").orderBy("year").rangeBetween(-1, -1)
     same_start = Window.partitionBy("year", "from_fifth")
     return (
@@ -197,18 +196,18 @@ def revision_history(issues: DataFrame) -> DataFrame:
     ``issues`` is :func:`ginigrid.sources.tracts.tract_issues`. Versions follow the time of release,
     not of arrival, and an issue that changes no count starts none.
     """
-    split = has_long_sequence(issues, TRACT_KEY)
+    slice_size = needed_slice_size(issues, TRACT_KEY)
     released = latest_per_key(issues, [*TRACT_KEY, "issued_at"], ["row_no"]).withColumn(
         "cells", F.array_prepend("counts", F.col("total"))
     )
     same = F.zip_with("cells", "previous", lambda new, old: new.eqNullSafe(old))
     changed = F.array_size(F.array_remove(same, True))
     versions = (
-        with_neighbours(released, TRACT_KEY, "issued_at", "cells", split)
+        with_neighbours(released, TRACT_KEY, "issued_at", "cells", slice_size)
         .where("previous IS NULL OR cells != previous")
         .select(*TRACT_KEY, "issued_at", changed.alias("n_changed"), "total")
     )
-    return with_neighbours(versions, TRACT_KEY, "issued_at", "issued_at", split).selectExpr(
+    return with_neighbours(versions, TRACT_KEY, "issued_at", "issued_at", slice_size).selectExpr(
         "year", "geoid", "int(position) AS version", "issued_at AS valid_from",
         "following AS valid_to", "n_changed", "total AS n_households",
     )

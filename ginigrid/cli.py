@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ginigrid").setLevel(logging.INFO)
     if options.run is None:
-        _list()
+        sys.stdout.write(_listing())
         return 0
     try:
         options.run(build_session(options.master), options)
@@ -38,11 +38,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _list() -> None:
+def _listing() -> str:
+    lines = []
     for title, functions in (("jobs", JOBS), ("streams", STREAMS), ("queries", QUERIES)):
-        print(f"{title}:")
-        for name, function in functions.items():
-            print(f"  {name:<30}{function.__doc__.splitlines()[0]}")
+        lines.append(f"{title}:")
+        lines += [f"  {name:<30}{run.__doc__.splitlines()[0]}" for name, run in functions.items()]
+    return "\n".join(lines) + "\n"
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:

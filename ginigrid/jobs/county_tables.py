@@ -52,9 +52,10 @@ class Stage:
         """Write or replace the table, and return its rows as written."""
         needed = [need.read(spark, output_dir) for need in self.needs]
         built_from = self._inputs(spark, data_dir, output_dir)
-        rows = self.compute(spark, data_dir, *needed)
+        rows = self.compute(spark, data_dir, *needed).selectExpr(*self.columns)
+        tidy = without_non_finite(rows).sortWithinPartitions(*PANEL_KEY)
         with self._record(spark, output_dir).rewriting(built_from):
-            write_csv(without_non_finite(rows.selectExpr(*self.columns)), self.path(output_dir))
+            write_csv(tidy, self.path(output_dir))
         log.info("stage %s wrote %s", self.name, self.path(output_dir))
         return self.read(spark, output_dir)
 

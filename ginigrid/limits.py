@@ -10,8 +10,8 @@ MAX_BROADCAST_ROWS = "spark.ginigrid.maxBroadcastRows"
 
 
 def max_rows_per_window(spark: SparkSession) -> int:
-    """The most rows that one task may have to sort for one group."""
-    return int(spark.conf.get(MAX_ROWS_PER_WINDOW, "1000000"))
+    """The largest group that one task may sort whole."""
+    return int(spark.conf.get(MAX_ROWS_PER_WINDOW, "500000"))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:

@@ -10,7 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ginigrid.operators.tally import log_slice
+from ginigrid.operators.slices import log_slice
+
+# Each slice spans about 6% of its value. Whole-dollar incomes below ten million then put at most
+# 625,000 distinct values in a slice, and no group of 64-bit values has more than 1,400 slices.
+_SLICES_PER_LOG_UNIT = 16
 
 Carried = Mapping[str, Callable[[str], Column]]
 
@@ -25,8 +29,8 @@ def weighted_gini(
     and no clamping; zero total weight or income gives null.
     """
     carry = {"n": F.sum, **(carry or {})}
-    values = counts.withColumns(
-        {"slice": log_slice(), "income": F.expr("value * weight"), "gaps": F.lit(0.0)}
+    values = counts.selectExpr("*", "value * weight AS income", "0D AS gaps").withColumn(
+        "slice", log_slice("value", _SLICES_PER_LOG_UNIT)
     )
     slices = merge_runs(values, ["slice", *keys], ["value"], carry)
     groups = merge_runs(slices, keys, ["slice"], carry)

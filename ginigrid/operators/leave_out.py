@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ginigrid.operators.quantiles import weighted_quantile
-from ginigrid.operators.tally import accumulate_in_slices, join_slices, log_slice
+from ginigrid.operators.slices import accumulate_in_slices, join_slices, log_slice
 
 # Narrow slices, about 0.4% of their value, keep the copied share of the rows small.
 _SLICES_PER_LOG_UNIT = 256
@@ -26,7 +26,7 @@ def leave_out_medians(
     row.
     """
     sliced = counts.where("weight > 0").withColumn(
-        "slice", log_slice(per_log_unit=_SLICES_PER_LOG_UNIT)
+        "slice", log_slice("value", _SLICES_PER_LOG_UNIT)
     )
     copies = join_slices(sliced, _median_slices(sliced, keys, part, parts), keys)
     remaining = (

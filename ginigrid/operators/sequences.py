@@ -5,30 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ginigrid.limits import max_rows_per_window
-from ginigrid.operators.tally import join_slices, sum_before
-from ginigrid.workspace import materialize
-
-
-def has_long_sequence(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has more rows than one task should sort."""
-    longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (longest or 0) > max_rows_per_window(rows.sparkSession)
+from ginigrid.operators.slices import join_slices, sum_before, with_even_slices
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, column: str, split: bool
+    rows: DataFrame, keys: Sequence[str], order: str, column: str, slice_size: int | None
 ) -> DataFrame:
     """Add each row's ``position`` from 1 and the ``previous`` and ``following`` ``column``.
 
-    ``order`` is unique within a key and ``column`` is never null. With ``split``, for input that
-    :func:`has_long_sequence`, sequences are cut into ranges of equal size that are sorted apart
-    and then linked through their first and last rows.
+    ``order`` is unique within a key and ``column`` is never null. ``slice_size`` is
+    :func:`ginigrid.operators.slices.needed_slice_size` of these rows or of a superset. If there is
+    one, the slices are sorted apart and then linked through their first and last rows.
     """
-    if not split:
+    if slice_size is None:
         return _within(rows, keys, order, column)
-    ranged = rows.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id())
-    sliced = materialize(ranged)
+    sliced = with_even_slices(rows, keys, order, slice_size)
     chain = Window.partitionBy(*keys).orderBy("slice")
     links = (
         sliced.groupBy(*keys, "slice")

@@ -3,24 +3,22 @@
 A *tally* has one row per group and distinct ``value``, with the number of rows ``n`` and the sum,
 lowest and highest of their positive weights: ``weight``, ``min_weight`` and ``max_weight``. That is
 all that medians, ranks, Lorenz curves and Ginis need, and ties collapse before the shuffle.
-
-In a large tally no task sorts a whole group. The value axis is cut into *slices*; running totals
-are taken within each slice and offset by the totals of the slices below. Where the cuts fall
-affects only how the work is spread, never the result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ginigrid.limits import max_rows_per_window
+from ginigrid.operators.slices import (
+    accumulate_in_slices,
+    join_slices,
+    needed_slice_size,
+    sum_before,
+    with_even_slices,
+)
 from ginigrid.workspace import materialize
 
-# Each slice spans about 6% of its value. Whole-dollar incomes below ten million then put at most
-# 625,000 distinct values in a slice, and no group of 64-bit values has more than 1,400 slices.
-SLICES_PER_LOG_UNIT = 16
-
 
 def count_values(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
@@ -54,32 +52,23 @@ def merge_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(merged)
 
 
-def log_slice(value: str = "value", per_log_unit: int = SLICES_PER_LOG_UNIT) -> Column:
-    """A slice number that never falls as the value rises, with slices of equal relative width."""
-    return F.expr(f"int(signum(`{value}`) * floor(log1p(abs(double(`{value}`))) * {per_log_unit}))")
-
-
 def running_totals(
-    counts: DataFrame,
-    keys: Sequence[str],
-    amounts: Sequence[str],
-    slices: Column | None = None,
-    keep: Column | None = None,
+    counts: DataFrame, keys: Sequence[str], amounts: Sequence[str], keep: Column | None = None
 ) -> DataFrame:
     """Add ``<amount>_below``, summed over a group's lower values, and ``<amount>_total``.
 
-    ``counts`` is read more than once, so pass a stored :func:`tally`. It is counted first, and one
-    that fits a single task whole is not sliced. ``slices`` replaces :func:`log_slice` for values
-    that are not spread like incomes.
+    ``counts`` is read more than once, so pass a stored :func:`tally`. Its groups are counted
+    first, and cut into :mod:`ginigrid.operators.slices` if one is too large for a task.
 
     ``keep`` spares the sorting of slices that the caller has no use for. It is a condition on a
     slice's own ``<amount>``, ``<amount>_below`` and ``<amount>_total``, and on ``max_weight``, the
     heaviest single row of the group.
     """
-    if counts.count() <= max_rows_per_window(counts.sparkSession):
+    slice_size = needed_slice_size(counts, keys)
+    if slice_size is None:
         return _with_totals(counts, keys, "value", amounts)
 
-    sliced = counts.withColumn("slice", log_slice() if slices is None else slices)
+    sliced = with_even_slices(counts, keys, "value", slice_size)
     heaviest = F.expr("coalesce(max(max_weight), 0D)" if "max_weight" in counts.columns else "1D")
     totals = sliced.groupBy(*keys, "slice").agg(
         heaviest.alias("max_weight"), *[F.sum(name).alias(name) for name in amounts]
@@ -99,27 +88,3 @@ def _with_totals(
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below = {f"{name}_below": sum_before(name, ordered) for name in amounts}
     return rows.withColumns(below | {f"{name}_total": F.sum(name).over(whole) for name in amounts})
-
-
-def join_slices(sliced: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join tally rows to the rows about their slice; adds the keys as one ``group_key``.
-
-    Null keys match inside a struct, and a window over ``group_key`` reuses the join's shuffle.
-    """
-    group_key = F.struct(*keys, "slice")
-    right = offsets.withColumn("group_key", group_key).drop(*keys).hint("shuffle_hash")
-    return sliced.withColumn("group_key", group_key).join(right, ["slice", "group_key"])
-
-
-def accumulate_in_slices(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Move each ``<amount>_below`` from the start of a row's slice to the row's own value."""
-    in_slice = Window.partitionBy("slice", *keys).orderBy("value")
-    return rows.withColumns(
-        {f"{name}_below": F.col(f"{name}_below") + sum_before(name, in_slice) for name in amounts}
-    )
-
-
-def sum_before(amount: Column | str, ordered: WindowSpec) -> Column:
-    """The sum of ``amount`` over the earlier rows of an ordered window; 0 on its first row."""
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

@@ -34,7 +34,7 @@ def band_corners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deciding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of every household, before any cleaning or screen."""
-    return survey.per_vintage(read_vintages(spark, data_dir), survey.first_household_rows)
+    return survey.first_household_rows(read_vintages(spark, data_dir))
 
 
 def surveyed_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ginigrid.operators.gini import weighted_gini
 from ginigrid.operators.quantiles import strict_medians, weighted_quantiles
 from ginigrid.operators.ranks import percent_ranks, with_percent_rank
 from ginigrid.operators.sequences import with_neighbours
+from ginigrid.operators.slices import needed_slice_size
 from ginigrid.operators.tally import count_values
 from ginigrid.plans.shared import national_incomes, read_all, state_incomes
 from ginigrid.sources import rents
@@ -88,8 +89,10 @@ def state_income_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_rank_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national percent ranks that each income covers in a year: from its own to the next's."""
-    ranked = percent_ranks(national_incomes(spark, data_dir), ["year"]).where("pctile IS NOT NULL")
-    return with_neighbours(ranked, ["year"], "value", "pctile", split=True).selectExpr(
+    incomes = national_incomes(spark, data_dir)
+    ranked = percent_ranks(incomes, ["year"]).where("pctile IS NOT NULL")
+    slice_size = needed_slice_size(incomes, ["year"])
+    return with_neighbours(ranked, ["year"], "value", "pctile", slice_size).selectExpr(
         "year", "value AS hhincome", "pctile AS lbound", "coalesce(following, 1D) AS ubound"
     )
 
@@ -97,8 +100,9 @@ def income_rank_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def households_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's households from poorest to richest, unknown incomes last, with their position."""
     households = read_households(spark, data_dir).select(*_HOUSEHOLD, "year", "hhincome")
-    keyed = households.withColumn("order", F.struct(F.isnull("hhincome"), "hhincome", *_HOUSEHOLD))
-    placed = with_neighbours(keyed, ["year"], "order", "serial", split=True)
+    order = F.struct(F.isnull("hhincome"), "hhincome", *_HOUSEHOLD)
+    keyed = materialize(households).withColumn("order", order)
+    placed = with_neighbours(keyed, ["year"], "order", "serial", needed_slice_size(keyed, ["year"]))
     return placed.select(*households.columns, "position").orderBy("year", "position")
 
 

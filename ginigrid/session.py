@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # The library gives the same results without any of these, and never changes a running session.
@@ -21,9 +21,14 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out to take it from ``spark-submit``."""
-    conf = SparkConf().setAppName("ginigrid").setAll(list(DEFAULT_SETTINGS.items()))
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` win over ``spark-submit``, and both over the defaults.
+
+    Leave ``master`` out to take it from ``spark-submit``.
+    """
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # What spark-submit was told can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("ginigrid").getOrCreate()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ginigrid.errors import LayoutError
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.reshape import BYTE_ORDER_MARK
-from ginigrid.operators.tally import sum_before
+from ginigrid.operators.slices import sum_before
 from ginigrid.sources.tables import text_schema
 from ginigrid.workspace import StoragePath, collect_small
 

@@ -59,10 +59,18 @@ def per_vintage(vintages: Vintages, step: Callable[[DataFrame], DataFrame]) -> D
     return stack_tagged({name: step(persons) for name, persons in vintages.items()}, "source")
 
 
-def first_household_rows(persons: DataFrame) -> DataFrame:
-    """The household fields of the first row to arrive for each household, with its ``row_no``."""
-    fields = persons.selectExpr(*HOUSEHOLD_KEY, "row_no", *HOUSEHOLD_FIELDS)
-    return first_per_key(fields, HOUSEHOLD_KEY, "row_no")
+def first_household_rows(vintages: Vintages) -> DataFrame:
+    """Per ``source`` and household, the household fields and ``row_no`` of its first row to arrive.
+
+    All vintages share one shuffle, through which a small number travels in place of their name.
+    """
+    fields = (*HOUSEHOLD_KEY, "row_no", *HOUSEHOLD_FIELDS)
+    numbered = [
+        persons.selectExpr(f"{number} AS source", *fields)
+        for number, persons in enumerate(vintages.values())
+    ]
+    firsts = first_per_key(stack(numbered), ["source", *HOUSEHOLD_KEY], "row_no")
+    return firsts.withColumn("source", F.get(F.lit(list(vintages)), "source"))
 
 
 def distinct_persons(persons: DataFrame) -> DataFrame:
@@ -103,7 +111,7 @@ def households(vintages: Vintages) -> DataFrame:
     The first row decides, and the income screen comes after it, so a later row never stands in
     for a first one that fails the screen.
     """
-    cleaned = clean_fields(per_vintage(vintages, first_household_rows))
+    cleaned = clean_fields(first_household_rows(vintages))
     return cleaned.where(passes_income_screen()).selectExpr(*HOUSEHOLD_COLUMNS)
 
 

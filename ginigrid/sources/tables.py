@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.definitions import COUNT_COLUMNS
+from ginigrid.errors import LayoutError
 from ginigrid.workspace import StoragePath
 
 _MARGIN_COLUMNS = tuple(name.replace("e", "m") for name in COUNT_COLUMNS)
@@ -73,5 +74,8 @@ def tables_signature(spark: SparkSession, data_dir: str, names: Iterable[str]) -
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
+    path = table_path(data_dir, name)
+    if not StoragePath(spark, path).exists():
+        raise LayoutError(f"{data_dir} has no table {name}")
     reader = spark.read.schema(SCHEMAS[name]) if SCHEMAS[name] else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)

@@ -92,7 +92,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, address: str) -> None:
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(address)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(address)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

@@ -111,6 +111,8 @@ def test_commands_list_show_save_and_merge(spark, awkward_data, tmp_path, capsys
     assert main(save) == 0 and list(tmp_path.glob("saved/*.csv"))
     assert main(save) == 1 and "already exists" in capsys.readouterr().err
 
+    assert main(["query", "tract_year_gaps", f"--data={tmp_path}"]) == 1
+    assert "has no table tract_bins" in capsys.readouterr().err
     deliver(tmp_path, "tract_bins", [tract(1)])
     assert main(["merge-tracts", f"--data={tmp_path}", f"--output={tmp_path}", "--delivery=first"]) == 0
     assert spark.read.parquet(f"{tmp_path}/tract_counts/current").count() == 1

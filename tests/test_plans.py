@@ -52,8 +52,10 @@ def busiest_task_share(rows):
 
 def test_one_group_is_spread_over_many_tasks(one_hot_group):
     assert busiest_task_share(running_totals(tally(one_hot_group, ["g"], "x"), ["g"], ["n"])) < 0.12
+    narrow = tally(one_hot_group.selectExpr("g", "id + 1e12 AS x"), ["g"], "x")
+    assert busiest_task_share(running_totals(narrow, ["g"], ["n"])) < 0.12
     assert busiest_task_share(with_percent_rank(one_hot_group, ["g"], "x")) < 0.05
-    assert busiest_task_share(with_neighbours(one_hot_group, ["g"], "id", "id", split=True)) < 0.2
+    assert busiest_task_share(with_neighbours(one_hot_group, ["g"], "id", "id", slice_size=245)) < 0.2
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(cluster, plan_of):

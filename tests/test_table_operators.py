@@ -10,7 +10,8 @@ from ginigrid.operators.dedupe import first_per_key, latest_per_key, require_uni
 from ginigrid.operators.fixed_effects import two_way_residuals
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.reshape import align_headers, select_by_position, spread_bins, stack_tagged
-from ginigrid.operators.sequences import has_long_sequence, with_neighbours
+from ginigrid.operators.sequences import with_neighbours
+from ginigrid.operators.slices import needed_slice_size
 from tests import brute_force
 from tests.building import by_key, frame
 
@@ -39,17 +40,17 @@ def test_a_lookup_equals_a_plain_join_at_any_size(any_scale, how, matches):
     assert Counter(joined.collect()) == Counter(rows.join(table, "k", how).collect())
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_neighbours_are_linked_across_ranges(spark_at_scale, split):
+@pytest.mark.parametrize("slice_size", [None, 1, 14])
+def test_neighbours_are_linked_across_slices(spark_at_scale, slice_size):
     lengths = {"long": 200, "short": 2, None: 1}
     rows = [(key, at, at * 10) for key, length in lengths.items() for at in range(length)]
     table = frame(spark_at_scale, "k string, at int, x int", rows)
-    assert has_long_sequence(table, ["k"])
+    assert (needed_slice_size(table, ["k"]), needed_slice_size(table, ["k", "at"])) == (14, None)
     expected = {
         (key, at, x, at + 1, x - 10 if at else None, x + 10 if at + 1 < lengths[key] else None)
         for key, at, x in rows
     }
-    assert Counter(with_neighbours(table, ["k"], "at", "x", split).collect()) == Counter(expected)
+    assert Counter(with_neighbours(table, ["k"], "at", "x", slice_size).collect()) == Counter(expected)
 
 
 def test_layouts_are_aligned_by_name_or_position(spark):
