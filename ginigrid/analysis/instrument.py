@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ginigrid.analysis.bands import band_growth, band_medians, banded_incomes, breaks_by_year
-from ginigrid.analysis.observed import observed_gini_columns, state_bin_values, valued_counties
+from ginigrid.analysis.observed import STATE_YEAR, observed_gini_columns, state_bin_values
 from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES
 from ginigrid.functions.binned import GiniFunction, array_product, gini_of_points, only_bins
 from ginigrid.functions.intervals import interval_number
@@ -21,7 +21,7 @@ from ginigrid.operators.quantiles import weighted_quantiles
 from ginigrid.operators.ranks import percent_ranks
 from ginigrid.operators.reshape import spread_bins
 from ginigrid.operators.tally import merge_groups
-from ginigrid.workspace import collect_small, materialize
+from ginigrid.workspace import collect_small, materialize, materialize_together
 
 _INSTRUMENTS = {"iv_gini_uw": "band_uw", "iv_gini_w": "band_w"}
 
@@ -74,13 +74,18 @@ def county_ginis(
 
     ``incomes`` is a tally by state. A county without base-year counts has null instruments.
     """
-    national = band_medians(banded_incomes(merge_groups(incomes, ["year"]), breaks))
+    by_state, by_band = materialize_together(
+        incomes.sparkSession,
+        lambda: state_bin_values(incomes),
+        lambda: band_values(_national_medians(incomes, breaks)),
+    )
     year = F.col("year")
     base = counties.where(year == base_year).selectExpr("fips", "counts AS base_counts")
     paired = (
-        valued_counties(counties.where(year > base_year), incomes)
+        counties.where(year > base_year)
+        .join(by_state, STATE_YEAR, "left")
         .join(base, "fips", "left")
-        .join(band_values(national), "year", "left")
+        .join(by_band, "year", "left")
     )
     return _predicted_ginis(paired, ["year", "fips", *observed_gini_columns()], _INSTRUMENTS)
 
@@ -92,9 +97,12 @@ def grown_income_ginis(
 
     Unlike the plain instrument, this keeps the income levels that the county started from.
     """
-    national = band_medians(banded_incomes(merge_groups(incomes, ["year"])))
-    growth = spread_bins(band_growth(national, base_year), ["year"], ["growth_since_base"])
-    start = state_bin_values(incomes.where(F.col("year") == base_year)).drop("year")
+    by_band, start = materialize_together(
+        incomes.sparkSession,
+        lambda: band_growth(_national_medians(incomes, BAND_BREAKS), base_year),
+        lambda: state_bin_values(incomes.where(F.col("year") == base_year)).drop("year"),
+    )
+    growth = spread_bins(by_band, ["year"], ["growth_since_base"])
     grown = array_product("w_median_inc", "growth_since_base")
     return (
         _carry_forward(counties, growth, base_year)
@@ -152,6 +160,10 @@ def ginis_by_base_year(counties: DataFrame, national: DataFrame) -> DataFrame:
     return _predicted_ginis(paired, ["base_year", "year", "fips"], {"iv_gini_w": "band_w"})
 
 
+def _national_medians(incomes: DataFrame, breaks: Sequence[float]) -> DataFrame:
+    return band_medians(banded_incomes(merge_groups(incomes, ["year"]), breaks))
+
+
 def _occupied_bands(banded: DataFrame) -> DataFrame:
     bands = banded.select("year", "bin_id").distinct()
     return bands.groupBy("year").agg(F.collect_list("bin_id").alias("bin_ids"))

@@ -22,6 +22,7 @@ from ginigrid.functions.intervals import bin_label, income_bin
 from ginigrid.operators.quantiles import medians
 from ginigrid.operators.reshape import spread_bins
 from ginigrid.operators.tally import merge_groups, tally
+from ginigrid.workspace import materialize_together
 
 STATE_YEAR = ["year", "state"]
 
@@ -112,14 +113,17 @@ def locally_valued_ginis(counties: DataFrame, incomes: DataFrame) -> DataFrame:
 
     ``incomes`` is a tally by state and fips. ``n_local_bins`` counts the bins that have their own.
     """
-    own_medians = bin_medians(incomes, "fips").withColumnRenamed("w_median_inc", "own")
-    own = spread_bins(own_medians, ["year", "fips"], ["own"])
+    by_county, by_state = materialize_together(
+        incomes.sparkSession,
+        lambda: spread_bins(bin_medians(incomes, "fips"), ["year", "fips"], ["w_median_inc"]),
+        lambda: state_bin_values(merge_groups(incomes, STATE_YEAR)),
+    )
     unknown = F.array_repeat(F.lit(None).cast("double"), N_BINS)
     own_values, state_values = F.coalesce("own", unknown), F.coalesce("w_median_inc", unknown)
     best = F.zip_with(own_values, state_values, lambda county, state: F.coalesce(county, state))
     return (
-        valued_counties(counties, merge_groups(incomes, STATE_YEAR))
-        .join(own, ["year", "fips"], "left")
+        counties.join(by_state, STATE_YEAR, "left")
+        .join(by_county.withColumnRenamed("w_median_inc", "own"), ["year", "fips"], "left")
         .withColumn("best", best)
         .select(
             "year",

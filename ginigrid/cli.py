@@ -13,7 +13,7 @@ from ginigrid.jobs import county_tables, gini_loads, ingest, landing, tract_deli
 from ginigrid.session import build_session
 from ginigrid.sources.csv_tables import write_csv
 from ginigrid.sources.tables import read_table
-from ginigrid.workspace import StoragePath
+from ginigrid.storage import StoragePath
 
 _FOLDERS = {
     "data": "folder of raw tables",

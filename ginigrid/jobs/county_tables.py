@@ -22,7 +22,8 @@ from ginigrid.plans import counties, inputs, instruments
 from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
 from ginigrid.sources.survey import VINTAGES
 from ginigrid.sources.tables import tables_signature
-from ginigrid.workspace import BuildRecord, materialize, run_together, scratch_folder
+from ginigrid.storage import BuildRecord
+from ginigrid.workspace import materialize, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,8 @@ from ginigrid.sources.csv_tables import read_csv, write_csv
 from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles
 from ginigrid.sources.stored_tables import replace_table
 from ginigrid.sources.tables import SCHEMAS, read_table, table_path, tables_signature
-from ginigrid.workspace import BuildRecord, materialize, run_together, scratch_folder
+from ginigrid.storage import BuildRecord
+from ginigrid.workspace import materialize, run_together, scratch_folder
 
 PERSON_COLUMNS = (
     "source", *survey.PERSON_KEY, "year", "statefip", "countyfip", "hhwt", "perwt", "hhincome",

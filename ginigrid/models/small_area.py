@@ -1,10 +1,11 @@
 """Model-based Ginis for counties that are too small to have published bin tables.
 
-It is an area-level model with a county effect that lasts over the years (Fay and Herriot, 1979; Rao
-and Yu, 1994): a county-year's Gini is a regression on its state, year, output, rent, size and rural
-grade, plus the county's effect, plus a deviation of that year. The regression and the variances are
-learnt where Ginis are published. A county's own evidence, its published years and the noisy Ginis
-of its surveyed households, is then weighed against the regression by its precision.
+It is an area-level model with effects that last over the years (Fay and Herriot, 1979; Rao and Yu,
+1994): a county-year's Gini is a regression on its year, output, rent, size and rural grade, plus an
+effect of its state, one of the county and a deviation of that year. A county's own evidence, its
+published years and the noisy Ginis of its surveyed households, is weighed against the rest by its
+precision. The regression, the variances and how far a surveyed Gini can be trusted at all are
+learnt where Ginis are published.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ginigrid.analysis.panel import PANEL_KEY
 from ginigrid.analysis.uncertainty import with_interval
 from ginigrid.definitions import FIRST_PANEL_YEAR, LAST_YEAR
+from ginigrid.functions.arithmetic import weighted_mean
 from ginigrid.functions.cells import state_of
 from ginigrid.models.linear import feature_vector, with_linear_prediction
 from ginigrid.operators.gini import weighted_gini
@@ -31,12 +33,18 @@ _SMALLEST_VARIANCE = 1e-8
 
 @dataclass(frozen=True)
 class _Variation:
-    """Variances around the regression, and how surveyed Ginis differ from published ones."""
+    """The variances around the regression, and how a surveyed Gini follows a published one.
 
-    between_counties: float
-    between_years: float
-    survey_bias: float | None
-    survey_variance_per_household: float
+    A surveyed residual is ``bias`` plus ``loading`` times the published one, plus an error whose
+    variance is ``noise`` over the number of households.
+    """
+
+    states: float
+    counties: float
+    years: float
+    bias: float
+    loading: float
+    noise: float
 
 
 def surveyed_ginis(incomes: DataFrame) -> DataFrame:
@@ -69,80 +77,92 @@ def modelled_ginis(evidence: DataFrame) -> DataFrame:
     """A ``gini`` with ``std_error`` and 95% interval for every row of :func:`county_evidence`.
 
     A published Gini is taken as it is, with no error. ``basis`` names the best evidence there was:
-    'published', 'survey', the county's 'other_years', or only the 'regression'.
+    'published', the county's 'other_years', its households in the 'survey', or the 'regression'.
     """
     evidence = materialize(evidence.withColumn("state", state_of("fips")))
-    levels = collect_small(evidence.select("state", "year").distinct(), "state-years")
-    states, years = sorted({row.state for row in levels}), sorted({row.year for row in levels})
-    dummies = [f"state = '{state}'" for state in states] + [f"year = {year}" for year in years]
+    years = collect_small(evidence.select("year").distinct(), "panel years")
+    features = feature_vector([f"year = {year}" for (year,) in sorted(years)], _COVARIATES)
     published = F.col("gini_published")
-    fitted = with_linear_prediction(evidence, feature_vector(dummies, _COVARIATES), published)
-    variation = _variation(fitted, county_parameters=len(states) + len(_COVARIATES))
-
-    surveyed = F.col("gini_surveyed") - F.lit(variation.survey_bias)
-    residual = F.coalesce(published, surveyed) - F.col("prediction")
-    noise = F.when(published.isNotNull(), 0.0).when(
-        surveyed.isNotNull(), F.lit(variation.survey_variance_per_household) / F.col("n_surveyed")
+    fitted = with_linear_prediction(evidence, features, published).selectExpr(
+        "*", "gini_published - prediction AS residual", "gini_surveyed - prediction AS hint"
     )
-    precision = F.coalesce(1 / (variation.between_years + noise), F.lit(0.0))
-    pull = F.coalesce(precision * residual, F.lit(0.0))
-
-    county = Window.partitionBy("fips")
-    effect_variance = 1 / (1 / variation.between_counties + F.sum(precision).over(county))
-    effect = effect_variance * F.sum(pull).over(county)
-    doubt = 1 - variation.between_years * precision
-    estimate = F.col("prediction") + doubt * effect + variation.between_years * pull
-    error = F.sqrt(doubt * (doubt * effect_variance + variation.between_years))
     basis = (
         F.when(published.isNotNull(), "published")
-        .when(precision > 0, "survey")
-        .when(F.sum(precision).over(county) > 0, "other_years")
+        .when(F.count(published).over(Window.partitionBy("fips")) > 0, "other_years")
+        .when(F.col("county_precision") > 0, "survey")
         .otherwise("regression")
     )
-    estimates = fitted.select(
+    estimates = _with_shrunken_estimates(fitted, _variation(fitted)).select(
         *PANEL_KEY,
         basis.alias("basis"),
         "n_surveyed",
-        F.coalesce(published, estimate).alias("gini"),
-        F.when(published.isNotNull(), 0.0).when(estimate.isNotNull(), error).alias("std_error"),
+        F.coalesce(published, "estimate").alias("gini"),
+        F.when(published.isNotNull(), 0.0)
+        .when(F.isnotnull("estimate"), F.sqrt("variance"))
+        .alias("std_error"),
     )
     return with_interval(estimates, "gini")
 
 
-def _variation(fitted: DataFrame, county_parameters: int) -> _Variation:
+def _with_shrunken_estimates(fitted: DataFrame, spread: _Variation) -> DataFrame:
+    """Add the best linear ``estimate`` and its error ``variance``.
+
+    Evidence is summed up from years to counties to states, as its ``precision`` and its ``pull``,
+    the residual times that precision. Each level then passes on what the one below leaves in doubt.
+    """
+    county, state = Window.partitionBy("state", "fips"), Window.partitionBy("state")
+    sampling = F.try_divide(F.lit(spread.noise), "n_surveyed")
+    hint_variance = spread.loading**2 * spread.years + sampling
+    trust = F.when(F.isnotnull("hint"), spread.loading / hint_variance)
+    exact = F.when(F.isnotnull("residual"), 1 / spread.years)
+    precision = F.coalesce(exact, trust * spread.loading, F.lit(0.0))
+    pull = F.coalesce(exact * F.col("residual"), trust * (F.col("hint") - spread.bias), F.lit(0.0))
+    summed = fitted.withColumns(
+        {"county_precision": F.sum(precision).over(county), "county_pull": F.sum(pull).over(county)}
+    )
+
+    county_doubt = 1 / (1 + spread.counties * F.col("county_precision"))
+    variance = 1 / (1 / spread.states + F.sum(county_doubt * precision).over(state))
+    effect = variance * F.sum(county_doubt * pull).over(state)
+    effect = county_doubt * (effect + spread.counties * F.col("county_pull"))
+    variance = county_doubt * (county_doubt * variance + spread.counties)
+    year_doubt = 1 - spread.years * precision
+    return summed.withColumns(
+        {
+            "estimate": F.col("prediction") + year_doubt * effect + spread.years * pull,
+            "variance": year_doubt * (year_doubt * variance + spread.years),
+        }
+    )
+
+
+def _variation(fitted: DataFrame) -> _Variation:
     """Moment estimates from the county-years that are published."""
-    moments = (
-        fitted.where("gini_published IS NOT NULL")
-        .selectExpr(
-            "fips",
-            "gini_published - prediction AS residual",
-            "gini_surveyed - gini_published AS gap",
-            "if(gini_surveyed IS NULL, null, n_surveyed) AS size",
-        )
-        .groupBy("fips")
-        .agg(
-            F.expr("count(*) AS years"),
-            F.expr("avg(residual) AS mean"),
-            F.expr("var_pop(residual) * count(*) AS scatter"),
-            F.expr("count(gap) AS pairs"),
-            F.expr("sum(size) AS size"),
-            F.expr("sum(size * gap) AS gap"),
-            F.expr("sum(size * gap * gap) AS square"),
-        )
-        .selectExpr(
-            "count(*) AS counties",
-            "coalesce(avg(mean * mean), 0D) AS between",
-            "coalesce(try_divide(sum(scatter), sum(years - 1)), 0D) AS within",
-            "try_divide(sum(gap), sum(size)) AS bias",
-            "try_divide(sum(square) - bias * sum(gap), sum(pairs)) AS noise",
-        )
-        .first()
+    published = fitted.where("residual IS NOT NULL")
+    by_county = published.groupBy("state", "fips").agg(
+        F.expr("avg(residual) AS mean"), F.expr("var_samp(residual) AS years")
     )
-    # Residuals of the fitted counties understate the error for a county that was not fitted.
-    optimism = (moments.counties + county_parameters) / max(moments.counties - county_parameters, 1)
-    return _Variation(
-        between_counties=max(moments.between * optimism, _SMALLEST_VARIANCE),
-        between_years=max(moments.within, _SMALLEST_VARIANCE),
-        survey_bias=moments.bias,
-        survey_variance_per_household=max(moments.noise or 0.0, _SMALLEST_VARIANCE),
+    by_state = by_county.groupBy("state").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(mean) AS mean"),
+        F.expr("var_pop(mean) AS counties"),
+        F.expr("avg(years) AS years"),
     )
+    counties, years, states = by_state.selectExpr(
+        "try_divide(sum(n * counties), sum(n - 1)) AS within",
+        "try_divide(sum(n * years), sum(if(years IS NULL, 0, n)))",
+        "try_divide(sum(n * mean * mean) - (count(*) - 1) * within, sum(n))",
+    ).first()
+
+    terms = ["residual", "hint", "residual * residual", "residual * hint", "hint * hint"]
+    size = F.col("n_surveyed")
+    paired = published.where("hint IS NOT NULL")
+    moments = paired.agg(*[weighted_mean(F.expr(term), size) for term in terms], F.avg(size))
+    r, h, rr, rh, hh, mean_size = (moment or 0.0 for moment in moments.first())
+    loading = min(max((rh - r * h) / max(rr - r * r, _SMALLEST_VARIANCE), 0.0), 1.0)
+    bias = h - loading * r
+    noise = mean_size * (hh - 2 * loading * rh + loading**2 * rr - bias**2)
+
+    def positive(variance: float | None) -> float:
+        return max(variance or 0.0, _SMALLEST_VARIANCE)
+
+    return _Variation(*map(positive, (states, counties, years)), bias, loading, positive(noise))

@@ -7,8 +7,8 @@ from ginigrid.analysis import distribution, quality
 from ginigrid.analysis.panel import PANEL_KEY, agreement_with_publisher
 from ginigrid.definitions import BASE_YEAR
 from ginigrid.plans.instruments import county_gini
-from ginigrid.plans.shared import read_all, state_incomes
-from ginigrid.sources.county_bins import read_county_counts, read_published_rows
+from ginigrid.plans.shared import county_counts, read_all, state_incomes
+from ginigrid.sources.county_bins import read_published_rows
 from ginigrid.sources.gdp import read_real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents
@@ -28,7 +28,7 @@ def household_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_gini_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each county-year without a weighted observed Gini lacks it."""
-    counties, incomes = read_all(spark, data_dir, read_county_counts, state_incomes)
+    counties, incomes = read_all(spark, data_dir, county_counts, state_incomes)
     return quality.missing_gini_causes(counties, incomes)
 
 
@@ -49,7 +49,7 @@ def panel_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_vs_published_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey's income distribution against the published one, county by county."""
-    households, counties = read_all(spark, data_dir, read_households, read_county_counts)
+    households, counties = read_all(spark, data_dir, read_households, county_counts)
     return quality.distribution_gaps(distribution.surveyed_counties(households), counties)
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.analysis import boundaries, housing, panel
 from ginigrid.plans.instruments import county_gini
-from ginigrid.plans.shared import read_all
+from ginigrid.plans.shared import read_all, stored
 from ginigrid.sources.gdp import read_real_gdp, real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents, read_parsed_lines
 from ginigrid.sources.rural import read_counties, read_rural_grades
 from ginigrid.sources.tables import read_table
-from ginigrid.workspace import materialize
+from ginigrid.workspace import materialize, materialize_together, run_together
 
 
 def county_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,8 @@ def panel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 37-column county-by-year panel."""
-    sources = (county_gini, county_covariates, read_county_rents, read_real_gdp, read_rural_grades)
-    return panel.assemble_panel(*read_all(spark, data_dir, *sources))
+    sources = (county_covariates, read_county_rents, read_real_gdp, read_rural_grades)
+    return panel.assemble_panel(*read_all(spark, data_dir, county_gini, *map(stored, sources)))
 
 
 def panel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,23 @@ def severe_owner_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonise_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with rents and output restated on today's counties, and the basis of each."""
-    ginis, covariates, county_list, coded = read_all(
-        spark, data_dir, county_gini, county_covariates, read_counties, _coded_rents
+    (ginis, covariates), restated = run_together(
+        spark,
+        lambda: read_all(spark, data_dir, county_gini, stored(county_covariates)),
+        lambda: _restated_sources(spark, data_dir),
     )
+    return panel.assemble_panel(ginis, covariates, *restated, also=("rent_basis", "gdp_basis"))
+
+
+def _restated_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Rents and output on today's counties, and the list of those counties."""
+    county_list = materialize(read_counties(spark, data_dir))
+    coded = boundaries.coded_rents(read_parsed_lines(spark, data_dir))
     crosswalk = materialize(boundaries.area_crosswalk(coded))
     output = real_gdp(read_table(spark, data_dir, "gdp_lines"))
-    return panel.assemble_panel(
-        ginis,
-        covariates,
-        boundaries.restated_rents(coded, crosswalk),
-        materialize(boundaries.restated_gdp(output, county_list, crosswalk)),
-        county_list,
-        also=("rent_basis", "gdp_basis"),
+    restated = materialize_together(
+        spark,
+        lambda: boundaries.restated_rents(coded, crosswalk),
+        lambda: boundaries.restated_gdp(output, county_list, crosswalk),
     )
-
-
-def _coded_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boundaries.coded_rents(read_parsed_lines(spark, data_dir))
+    return [*restated, county_list]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.analysis import observed
-from ginigrid.plans.shared import county_incomes, read_all, state_incomes
-from ginigrid.sources.county_bins import read_county_counts
+from ginigrid.plans.shared import county_counts, county_incomes, read_all, state_incomes
 
 _MEDIAN_COLUMNS = ("bin_id", "inc_group", "median_inc", "w_median_inc")
 
@@ -23,16 +22,16 @@ def state_bin_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unequal household income is in every published county and year."""
-    return observed.observed_ginis(*read_all(spark, data_dir, read_county_counts, state_incomes))
+    return observed.observed_ginis(*read_all(spark, data_dir, county_counts, state_incomes))
 
 
 def county_valued_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed Gini with the county's own bin medians wherever the survey identifies it."""
-    counties, incomes = read_all(spark, data_dir, read_county_counts, county_incomes)
+    counties, incomes = read_all(spark, data_dir, county_counts, county_incomes)
     return observed.locally_valued_ginis(counties, incomes)
 
 
 def pareto_top_bin_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed Gini with the open top bin at the mean of a fitted Pareto tail."""
-    counties, incomes = read_all(spark, data_dir, read_county_counts, state_incomes)
+    counties, incomes = read_all(spark, data_dir, county_counts, state_incomes)
     return observed.pareto_valued_ginis(counties, incomes)

@@ -7,8 +7,8 @@ from ginigrid.models import clusters, households, lognormal, regressions, small_
 from ginigrid.operators.tally import merge_groups
 from ginigrid.plans.counties import county_panel
 from ginigrid.plans.instruments import county_gini
-from ginigrid.plans.shared import county_incomes, read_all
-from ginigrid.sources.county_bins import read_county_counts, read_published_rows
+from ginigrid.plans.shared import county_counts, county_incomes, read_all, stored
+from ginigrid.sources.county_bins import read_published_rows
 from ginigrid.sources.gdp import read_real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents
@@ -20,7 +20,7 @@ from ginigrid.sources.tracts import read_current_tracts
 
 def gini_jackknife_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampling error that the survey's bin medians bring into each county's Gini."""
-    counties, surveyed = read_all(spark, data_dir, read_county_counts, read_households)
+    counties, surveyed = read_all(spark, data_dir, county_counts, read_households)
     return uncertainty.jackknife_errors(counties, surveyed)
 
 
@@ -71,10 +71,15 @@ def rent_burden_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def small_area_gini_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Gini with its uncertainty for every county and year, published or not."""
-    readers = (read_counties, read_county_counts, county_incomes, read_real_gdp, read_county_rents)
-    county_list, counties, incomes, gdp, rents = read_all(spark, data_dir, *readers)
+    return small_area.modelled_ginis(small_area_evidence(spark, data_dir))
+
+
+def small_area_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the small-area model knows about every county and year."""
+    covariates = map(stored, (read_counties, read_real_gdp, read_county_rents))
+    counties, incomes, county_list, gdp, rents = read_all(
+        spark, data_dir, county_counts, county_incomes, *covariates
+    )
     published = observed.observed_ginis(counties, merge_groups(incomes, observed.STATE_YEAR))
     surveyed = small_area.surveyed_ginis(incomes)
-    return small_area.modelled_ginis(
-        small_area.county_evidence(county_list, published, surveyed, gdp, rents)
-    )
+    return small_area.county_evidence(county_list, published, surveyed, gdp, rents)

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from ginigrid.analysis import bands, instrument
 from ginigrid.definitions import BAND_BREAKS, BASE_YEAR
-from ginigrid.plans.shared import national_incomes, national_medians, read_all, state_incomes
-from ginigrid.sources.county_bins import read_county_counts
+from ginigrid.plans.shared import (
+    county_counts,
+    national_incomes,
+    national_medians,
+    read_all,
+    state_incomes,
+)
 from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households
 
 
@@ -41,19 +46,19 @@ def band_income_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's base-year bin counts beside every other year's national band medians."""
-    counties, medians = read_all(spark, data_dir, read_county_counts, national_medians)
+    counties, medians = read_all(spark, data_dir, county_counts, national_medians)
     return instrument.predicted_bins(counties, "fips", medians)
 
 
 def instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's Gini had its base-year distribution only followed national incomes."""
-    counties, medians = read_all(spark, data_dir, read_county_counts, national_medians)
+    counties, medians = read_all(spark, data_dir, county_counts, national_medians)
     return instrument.instrument_ginis(counties, "fips", medians)
 
 
 def county_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and instrument Ginis side by side, for every county-year of the panel."""
-    return instrument.county_ginis(*read_all(spark, data_dir, read_county_counts, state_incomes))
+    return instrument.county_ginis(*read_all(spark, data_dir, county_counts, state_incomes))
 
 
 def calibrated_instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def calibrated_instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If the derived bands are unusable the fixed ones apply, and ``calibrated`` is false.
     """
-    counties, national = read_all(spark, data_dir, read_county_counts, national_incomes)
+    counties, national = read_all(spark, data_dir, county_counts, national_incomes)
     derived = bands.usable_breaks(bands.bands_between(bands.edge_ranks(national)))
     medians = bands.band_medians(bands.banded_incomes(national, derived or BAND_BREAKS))
     ginis = instrument.instrument_ginis(counties, "fips", medians)
@@ -70,19 +75,19 @@ def calibrated_instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument that grows each county's own base-year bin incomes at national rates."""
-    counties, incomes = read_all(spark, data_dir, read_county_counts, state_incomes)
+    counties, incomes = read_all(spark, data_dir, county_counts, state_incomes)
     return instrument.grown_income_ginis(counties, incomes)
 
 
 def leave_state_out_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument whose national band medians exclude the county's own state."""
-    counties, incomes = read_all(spark, data_dir, read_county_counts, state_incomes)
+    counties, incomes = read_all(spark, data_dir, county_counts, state_incomes)
     return instrument.outside_state_ginis(counties, incomes)
 
 
 def instrument_by_base_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the choice of base matters: the weighted instrument with every year as the base."""
-    counties, national = read_all(spark, data_dir, read_county_counts, national_incomes)
+    counties, national = read_all(spark, data_dir, county_counts, national_incomes)
     return instrument.ginis_by_base_year(counties, national)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.analysis.bands import band_medians, banded_incomes
 from ginigrid.analysis.observed import income_tally, state_bin_values
+from ginigrid.sources.county_bins import read_county_counts
 from ginigrid.sources.survey import read_households
-from ginigrid.workspace import run_together
+from ginigrid.workspace import materialize, run_together
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -18,6 +19,16 @@ def read_all(spark: SparkSession, data_dir: str, *plans: Plan) -> list[DataFrame
     return run_together(spark, *[partial(plan, spark, data_dir) for plan in plans])
 
 
+def stored(plan: Plan) -> Plan:
+    """The plan, computed at once. Under :func:`read_all`, small tables then wait for nothing."""
+    return lambda spark, data_dir: materialize(plan(spark, data_dir))
+
+
+def county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published bin counts of every county and year."""
+    return materialize(read_county_counts(spark, data_dir))
+
+
 def national_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of household incomes by year."""
     return income_tally(read_households(spark, data_dir))

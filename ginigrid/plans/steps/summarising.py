@@ -15,9 +15,9 @@ from ginigrid.operators.ranks import percent_ranks, with_percent_rank
 from ginigrid.operators.sequences import with_neighbours
 from ginigrid.operators.slices import needed_slice_size
 from ginigrid.operators.tally import count_values
-from ginigrid.plans.shared import national_incomes, read_all, state_incomes
+from ginigrid.plans.shared import county_counts, national_incomes, read_all, state_incomes
 from ginigrid.sources import rents
-from ginigrid.sources.county_bins import long_bins, read_county_counts, read_published_rows
+from ginigrid.sources.county_bins import long_bins, read_published_rows
 from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households, weighted_incomes
 from ginigrid.workspace import materialize
 
@@ -59,19 +59,19 @@ def housing_cost_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bin's share of its county's households."""
-    shares = observed.bin_shares(read_county_counts(spark, data_dir))
+    shares = observed.bin_shares(county_counts(spark, data_dir))
     return shares.select(*PANEL_KEY, "bin_id", "n_households", "pct_hh")
 
 
 def county_running_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each county's households up to and including each bin, and above it."""
-    shares = observed.bin_shares(read_county_counts(spark, data_dir))
+    shares = observed.bin_shares(county_counts(spark, data_dir))
     return shares.select(*PANEL_KEY, "bin_id", "cum_share", "pct_richer")
 
 
 def county_bin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working of each county's Gini: shares, running share and score of every bin."""
-    counties, incomes = read_all(spark, data_dir, read_county_counts, state_incomes)
+    counties, incomes = read_all(spark, data_dir, county_counts, state_incomes)
     return observed.bin_scores(observed.valued_counties(counties, incomes), "fips")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ginigrid.workspace import claim_folder
+from ginigrid.storage import claim_folder
 
 _DIALECT = {
     "header": True,

@@ -11,7 +11,8 @@ from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.reshape import BYTE_ORDER_MARK
 from ginigrid.operators.slices import sum_before
 from ginigrid.sources.tables import text_schema
-from ginigrid.workspace import StoragePath, collect_small
+from ginigrid.storage import StoragePath
+from ginigrid.workspace import collect_small
 
 ORIGIN_COLUMNS = ("row_no", "file_id", "file_name", "modified_at")
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from ginigrid.errors import IncompleteOutputError
 from ginigrid.operators.dedupe import latest_per_key
-from ginigrid.workspace import StoragePath, claim_folder, collect_small
+from ginigrid.storage import StoragePath, claim_folder
+from ginigrid.workspace import collect_small
 
 _PENDING, _PUBLISHED = "pending", "published"
 

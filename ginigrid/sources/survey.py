@@ -10,7 +10,7 @@ from ginigrid.functions.cells import zero_pad
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.operators.reshape import stack, stack_tagged
 from ginigrid.sources.tables import read_table, table_path, tables_signature
-from ginigrid.workspace import BuildRecord
+from ginigrid.storage import BuildRecord
 
 VINTAGES = ("survey_persons", "survey_persons_2018")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.definitions import COUNT_COLUMNS
 from ginigrid.errors import LayoutError
-from ginigrid.workspace import StoragePath
+from ginigrid.storage import StoragePath
 
 _MARGIN_COLUMNS = tuple(name.replace("e", "m") for name in COUNT_COLUMNS)
 

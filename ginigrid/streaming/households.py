@@ -16,7 +16,8 @@ from ginigrid.sources import survey
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import HOUSEHOLD_COLUMNS, HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, Vintages
 from ginigrid.streaming.runner import maintain
-from ginigrid.workspace import StoragePath, collect_small
+from ginigrid.storage import StoragePath
+from ginigrid.workspace import collect_small
 
 # Runs of four million serials share a partition. Deliveries are mostly runs of serials from one
 # sample, so a batch rewrites a few of the partitions, not the table.

@@ -8,7 +8,7 @@ from ginigrid.sources.survey import VINTAGES, Vintages
 from ginigrid.sources.tables import read_table, table_path
 from ginigrid.streaming import households, totals, tracts
 from ginigrid.streaming.runner import read_stream, small_state_session
-from ginigrid.workspace import StoragePath
+from ginigrid.storage import StoragePath
 
 
 def household_dedupe(

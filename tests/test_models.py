@@ -7,11 +7,13 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ginigrid.definitions import BIN_EDGES
 from ginigrid.models import clusters, households, lognormal, regressions, small_area
 from ginigrid.plans import counties, estimates, inputs, instruments, tracts
 from ginigrid.sources.tracts import read_current_tracts
+from ginigrid.workspace import materialize
 from tests import brute_force
 from tests.building import by_key, frame, person, raw_table
 
@@ -228,3 +230,15 @@ def test_every_sample_county_gets_a_gini_and_published_ones_keep_theirs(spark, s
     assert all(0.2 < row.ci_low <= row.gini <= row.ci_high < 0.7 for row in result.values())
     for row in instruments.county_gini(spark, sample_data).where("gini_w IS NOT NULL").collect():
         assert result[row.year, row.fips].gini == pytest.approx(row.gini_w)
+
+
+def test_held_out_sample_counties_fall_in_their_intervals(spark, sample_data):
+    evidence = materialize(estimates.small_area_evidence(spark, sample_data))
+    folds = []
+    for fold in range(3):
+        hidden = F.pmod(F.hash("fips"), 3) == fold
+        without = evidence.withColumn("gini_published", F.when(~hidden, F.col("gini_published")))
+        folds.append(small_area.modelled_ginis(without).where(hidden).toPandas())
+    rows = pd.concat(folds).merge(evidence.toPandas(), on=["year", "fips"]).dropna(subset="gini_published")
+    assert 0.92 < rows.gini_published.between(rows.ci_low, rows.ci_high).mean() < 0.98
+    assert ((rows.gini - rows.gini_published) ** 2).mean() < rows.gini_published.var()

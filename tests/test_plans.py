@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a query survives very large, skewed data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from ginigrid import limits, workspace
-from ginigrid.errors import TooManyRowsError
+from ginigrid.errors import SetupError, TooManyRowsError
 from ginigrid.jobs.ingest import store_households
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.ranks import with_percent_rank
@@ -109,6 +110,15 @@ def test_intermediate_results_go_to_shared_storage(spark):
     assert b"ReliableCheckpointRDD" in workspace.materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    session = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(SetupError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_folder(session)
+    session.conf[workspace.CHECKPOINT_SETTING] = "hdfs:///shared"
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_collecting_fails_rather_than_cuts_short(spark):
     assert len(workspace.collect_small(spark.range(3), "things", 3)) == 3
     with pytest.raises(TooManyRowsError, match="at most 3 things"):
