@@ -26,15 +26,17 @@ COVARIATES = (
     "burdened_renters",
 )
 
-# Each derived count as the factors of the profile measures that add up to it.
+# The derived counts, in terms of the profile measures.
 _DERIVED_COUNTS = {
-    "owner_units": {"owner_occupied_units": 1, "no_burden_info1": -1, "no_burden_info2": -1},
-    "renter_units": {"renter_occupied_units": 1, "no_burden_info3": -1, "no_burden_info4": -1},
-    "burdened_owners1": {"owner_burden1": 1, "owner_burden3": 1},
-    "burdened_owners2": {"owner_burden2": 2},
-    "severe_owners": {"owner_burden2": 1, "owner_burden4": 1},
-    "poor_burdened_renters": {"renter_burden1": 1},
-    "burdened_renters": {f"renter_burden{income_class}": 1 for income_class in range(1, 6)},
+    "owner_units": "owner_occupied_units - no_burden_info1 - no_burden_info2",
+    "burdened_owners1": "owner_burden1 + owner_burden3",
+    "burdened_owners2": "2 * owner_burden2",
+    "severe_owners": "owner_burden2 + owner_burden4",
+    "poor_burdened_renters": "renter_burden1",
+    "renter_units": "renter_occupied_units - no_burden_info3 - no_burden_info4",
+    "burdened_renters": (
+        "renter_burden1 + renter_burden2 + renter_burden3 + renter_burden4 + renter_burden5"
+    ),
 }
 
 
@@ -44,12 +46,7 @@ def with_burden_counts(measures: DataFrame) -> DataFrame:
     ``burdened_owners2`` counts severely burdened owners with a mortgage twice and those without
     not at all. It is kept so that existing series stay comparable; ``severe_owners`` is correct.
     """
-    return measures.withColumns(
-        {
-            name: F.expr(" + ".join(f"{factor} * {measure}" for measure, factor in terms.items()))
-            for name, terms in _DERIVED_COUNTS.items()
-        }
-    )
+    return measures.withColumns({name: F.expr(sql) for name, sql in _DERIVED_COUNTS.items()})
 
 
 def county_covariates(measures: DataFrame, fix_severe_burden: bool = False) -> DataFrame:

@@ -5,8 +5,6 @@ stands for bin k as it was in the base year, which is what lets national growth
 county's base-year bin counts.
 """
 
-from itertools import pairwise
-
 BASE_YEAR = 2006
 FIRST_PANEL_YEAR = BASE_YEAR + 1
 LAST_YEAR = 2018
@@ -29,11 +27,24 @@ BAND_BREAKS = (
 N_BINS = len(BIN_EDGES) + 1
 BIN_IDS = range(1, N_BINS + 1)
 
-# Labels and published column names by bin_id. Bin 0 is the total over all bins.
+# The published labels and column names, by bin_id. Bin 0 is the total over all bins.
 BIN_LABELS = (
     "All households",
-    f"< ${BIN_EDGES[0]:,}",
-    *(f"${low:,} to ${high - 1:,}" for low, high in pairwise(BIN_EDGES)),
-    f"${BIN_EDGES[-1]:,} or more",
+    "< $10,000",
+    "$10,000 to $14,999",
+    "$15,000 to $19,999",
+    "$20,000 to $24,999",
+    "$25,000 to $29,999",
+    "$30,000 to $34,999",
+    "$35,000 to $39,999",
+    "$40,000 to $44,999",
+    "$45,000 to $49,999",
+    "$50,000 to $59,999",
+    "$60,000 to $74,999",
+    "$75,000 to $99,999",
+    "$100,000 to $124,999",
+    "$125,000 to $149,999",
+    "$150,000 to $199,999",
+    "$200,000 or more",
 )
 COUNT_COLUMNS = tuple(f"e{bin_id:02d}" for bin_id in range(N_BINS + 1))

@@ -7,5 +7,5 @@ SELECT year, fips, total_population, land_area, pop_density, pop_65_74, pop_75_8
        2 * owner_burden2 AS burdened_owners2,
        renter_burden1 AS poor_burdened_renters,
        renter_occupied_units - no_burden_info3 - no_burden_info4 AS renter_units,
-       list_reduce(list_value(*COLUMNS('^renter_burden')), lambda a, b: a + b) AS burdened_renters
+       renter_burden1 + renter_burden2 + renter_burden3 + renter_burden4 + renter_burden5 AS burdened_renters
 FROM profile_measures

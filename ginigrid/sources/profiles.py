@@ -13,6 +13,9 @@ from ginigrid.sources.yearly_files import Manifest, YearlyFiles
 PROFILE_FILES = YearlyFiles("county profile files", ".csv", FIRST_PANEL_YEAR, LAST_YEAR)
 
 # The position of each measure in a profile file, counted from 1. The county code is at 1.
+# gini3 is the publisher's own Gini. owner_burden1 and 2 are burdened and severely burdened owners
+# with a mortgage, and 3 and 4 those without. renter_burden1 to 5 are burdened renters by rising
+# income. no_burden_info1 and 2 are owners of undetermined burden, and 3 and 4 such renters.
 MEASURE_POSITIONS = {
     "total_population": 54,
     "land_area": 56,

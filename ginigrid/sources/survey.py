@@ -1,6 +1,6 @@
 """Household microdata: person rows in, one cleaned row per household out."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +93,9 @@ def lacks_county() -> Column:
     return F.expr("coalesce(countyfip, 0) = 0")
 
 
-def passes_income_screen() -> Column:
-    """Whether a cleaned household counts; see ``SCREENED_VINTAGES``."""
-    return ~F.col("source").isin(*SCREENED_VINTAGES) | F.expr("coalesce(hhincome >= 0, false)")
+def passes_income_screen(screened: Sequence[str] = SCREENED_VINTAGES) -> Column:
+    """Whether a cleaned household counts: in a ``screened`` vintage, only with an income >= 0."""
+    return ~F.col("source").isin(list(screened)) | F.expr("coalesce(hhincome >= 0, false)")
 
 
 def clean_fields(rows: DataFrame) -> DataFrame:
@@ -105,14 +105,14 @@ def clean_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"state": state, "fips": fips, "hhincome": reported_income()})
 
 
-def households(vintages: Vintages) -> DataFrame:
+def households(vintages: Vintages, screened: Sequence[str] = SCREENED_VINTAGES) -> DataFrame:
     """One cleaned row per household and vintage.
 
     The first row decides, and the income screen comes after it, so a later row never stands in
     for a first one that fails the screen.
     """
     cleaned = clean_fields(first_household_rows(vintages))
-    return cleaned.where(passes_income_screen()).selectExpr(*HOUSEHOLD_COLUMNS)
+    return cleaned.where(passes_income_screen(screened)).selectExpr(*HOUSEHOLD_COLUMNS)
 
 
 def households_of_years(vintages: Vintages, years: Column) -> DataFrame:

@@ -55,10 +55,13 @@ class StoragePath:
             stream.close()
 
     def first_line(self) -> str:
-        """The first line of an uncompressed text file of any size."""
+        """The first line of a text file of any size, compressed or not."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._files.getConf()).getCodec(self._path)
+        stream = self._files.open(self._path)
+        content = stream if codec is None else codec.createInputStream(stream)
         java_io = self._jvm.java.io
-        text = java_io.InputStreamReader(self._files.open(self._path), "UTF-8")
-        lines = java_io.BufferedReader(text)
+        lines = java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8"))
         try:
             return lines.readLine() or ""
         finally:

@@ -93,6 +93,15 @@ def test_unusable_microdata_are_refused(spark, tmp_path, capsys):
         land(spark, "gdp_lines", str(tmp_path), "*.txt", str(tmp_path))
 
 
+def test_a_file_too_narrow_for_its_layout_is_refused(spark, tmp_path):
+    row = ",".join(map(str, range(1, 38)))
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{row.replace('1', 'x')}\n{row}\n".encode()))
+    (landed,) = land(spark, "county_bins_early", str(tmp_path), "*.gz", str(tmp_path)).collect()
+    assert (landed.geo_id2, landed.e00, landed.e16) == ("2", "4", "36")
+    with pytest.raises(LayoutError, match="needs 42 fields, but a file has only 37"):
+        land(spark, "county_bins_late", str(tmp_path), "*.gz", str(tmp_path))
+
+
 def test_tracts_and_extracts_land_with_their_file_names(spark, tmp_path):
     (tmp_path / "t.csv").write_text("YEAR,STATEA,COUNTYA,TRACTA,e00\n2010,03,1,7, 12\n")
     (tmp_path / "x.dta").write_bytes(b"made up")

@@ -26,6 +26,8 @@ def test_only_2018_is_screened_and_only_after_the_first_row_is_chosen(spark):
         ("survey_persons", 3, 0, None),
         ("survey_persons_2018", 3, 0, None),
     ]
+    assert survey.households(vintages_of(spark, rows), screened=survey.VINTAGES).count() == 2
+    assert survey.households(vintages_of(spark, rows), screened=[]).count() == 6
 
 
 def test_a_household_belongs_to_the_year_of_its_first_row(spark):
