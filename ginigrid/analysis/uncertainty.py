@@ -1,18 +1,19 @@
 """Sampling error of the Ginis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ginigrid.analysis.observed import STATE_YEAR, income_tally
-from ginigrid.functions.binned import array_total, gini_of_points
+from ginigrid.analysis.observed import STATE_YEAR, income_tally, valued_counties
+from ginigrid.definitions import N_BINS
+from ginigrid.functions.binned import array_product, array_total, gini_of_points, pool_counts
 from ginigrid.functions.intervals import income_bin
 from ginigrid.operators.bootstrap import bootstrap_gini
 from ginigrid.operators.leave_out import leave_out_medians
 from ginigrid.operators.reshape import spread_bins
 from ginigrid.sources.survey import HOUSEHOLD_KEY, weighted_incomes
 
-# The normal quantile of a two-sided 95% interval.
-Z_95 = 1.96
+# The normal quantiles of two-sided intervals. Published margins of error are at 90%.
+Z_90, Z_95 = 1.645, 1.96
 
 _NO_GROUP = -1
 
@@ -52,6 +53,38 @@ def jackknife_errors(counties: DataFrame, households: DataFrame, groups: int = 2
     )
 
 
+def count_errors(published: DataFrame, incomes: DataFrame) -> DataFrame:
+    """The error in each county's ``gini_w`` that comes from the margins of its published counts.
+
+    ``published`` is :func:`ginigrid.sources.county_bins.published_rows`. By the delta method, each
+    count adds its variance times the square of the Gini's slope in it. Counts are taken as
+    independent, and one unreadable margin makes ``std_error`` null.
+    """
+    variances = F.transform(F.slice("margins", 2, N_BINS), lambda margin: (margin / Z_90) ** 2)
+    counties = (
+        published.withColumns({"counts": F.slice("cells", 2, N_BINS), "variances": variances})
+        .groupBy("year", "fips", "state")
+        .agg(*[pool_counts(name).alias(name) for name in ("counts", "variances")])
+    )
+    valued = valued_counties(counties, incomes).withColumns(
+        {
+            "gini_w": gini_of_points("w_median_inc", "counts"),
+            "households": array_total("counts"),
+            "income": array_total(array_product("w_median_inc", "counts")),
+        }
+    )
+
+    def added_variance(value: Column, variance: Column) -> Column:
+        gaps = array_total(F.zip_with("w_median_inc", "counts", lambda x, w: w * F.abs(x - value)))
+        households, income = F.col("households"), F.col("income")
+        change = gaps - F.col("gini_w") * (income + households * value)
+        return variance * F.try_divide(change, households * income) ** 2
+
+    error = F.sqrt(array_total(F.zip_with("w_median_inc", "variances", added_variance)))
+    estimates = valued.select("year", "fips", "gini_w", error.alias("std_error"))
+    return with_interval(estimates, "gini_w")
+
+
 def bootstrap_intervals(households: DataFrame, replicates: int = 200, seed: int = 0) -> DataFrame:
     """Per year and state: the weighted Gini, its bootstrap ``std_error`` and a 95% interval."""
     estimates = bootstrap_gini(

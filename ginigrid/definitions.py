@@ -48,3 +48,4 @@ BIN_LABELS = (
     "$200,000 or more",
 )
 COUNT_COLUMNS = tuple(f"e{bin_id:02d}" for bin_id in range(N_BINS + 1))
+MARGIN_COLUMNS = tuple(f"m{bin_id:02d}" for bin_id in range(N_BINS + 1))

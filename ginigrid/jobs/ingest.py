@@ -71,7 +71,10 @@ def survey_vintage_union(
 ) -> DataFrame:
     """Write both survey vintages as one table of distinct persons, divided by year."""
     output_dir = output_dir or scratch_folder(spark, "persons")
-    persons = survey.per_vintage(survey.read_vintages(spark, data_dir), survey.distinct_persons)
+    persons = survey.per_vintage(
+        survey.read_vintages(spark, data_dir),
+        lambda rows: survey.distinct_persons(rows.drop("issued_at"), packed=True),
+    )
     cleaned = persons.withColumn("hhincome", survey.reported_income()).selectExpr(*PERSON_COLUMNS)
     return replace_table(cleaned, f"{output_dir}/persons", ["year"])
 

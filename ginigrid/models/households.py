@@ -15,6 +15,7 @@ from ginigrid.sources.survey import HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, Vintages
 from ginigrid.workspace import materialize
 
 _HELD_OUT_ONE_IN = 5
+_MEMBER_FIELDS = ("age", "educ", "empstat")
 _EMPLOYED, _UNEMPLOYED, _ADULT_AGE = 1, 2, 18
 
 _KNOWN_TRAITS = (
@@ -31,9 +32,10 @@ _OPTIONAL_TRAITS = ("ln(rooms)", "adult_educ", "head_educ", "head_age", "pow(hea
 
 def household_traits(persons: DataFrame) -> DataFrame:
     """The fields of each household's first row, and a summary of its distinct members."""
-    return survey.distinct_persons(persons).groupBy(*HOUSEHOLD_KEY).agg(
+    used = persons.select(*survey.PERSON_KEY, "row_no", *HOUSEHOLD_FIELDS, *_MEMBER_FIELDS)
+    return survey.distinct_persons(used, packed=True).groupBy(*HOUSEHOLD_KEY).agg(
         *[F.expr(f"min_by({name}, row_no) AS {name}") for name in HOUSEHOLD_FIELDS],
-        *[F.expr(f"min_by({name}, pernum) AS head_{name}") for name in ("age", "educ", "empstat")],
+        *[F.expr(f"min_by({name}, pernum) AS head_{name}") for name in _MEMBER_FIELDS],
         F.count("*").alias("size"),
         F.expr(f"count_if(empstat = {_EMPLOYED}) AS n_employed"),
         F.expr(f"count_if(empstat = {_UNEMPLOYED}) AS n_unemployed"),

@@ -4,20 +4,25 @@ These are aggregates, not windows, so copies collapse before the shuffle and a k
 billion times costs one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ginigrid.errors import DuplicateKeyError
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, packed: bool = False
+) -> DataFrame:
     """The row with the lowest ``order`` of each key, nulls included.
 
     Rows of one key that tie on ``order`` must be copies. Each column has an aggregate of its own,
     so columns that nobody reads later are pruned from the scan and numbers aggregate unsorted.
+    If a dozen columns or more are all needed, it is faster to move them ``packed`` in one struct.
     """
+    if packed:
+        return _pick_rows(rows, keys, F.min_by, F.col(order))
     others = [name for name in rows.columns if name not in keys]
     firsts = [F.expr(f"min_by(`{name}`, `{order}`) AS `{name}`") for name in others]
     return rows.groupBy(*keys).agg(*firsts)
@@ -25,9 +30,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by the ``order`` columns."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+    return _pick_rows(rows, keys, F.max_by, F.struct(*order))
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -35,3 +38,10 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     repeated = rows.groupBy(*keys).count().where("count > 1").first()
     if repeated is not None:
         raise DuplicateKeyError(f"({', '.join(keys)}) is not unique: {repeated.asDict()}")
+
+
+def _pick_rows(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, Column], Column], order: Column
+) -> DataFrame:
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    return rows.groupBy(*keys).agg(pick(others, order).alias("picked")).select(*keys, "picked.*")

@@ -7,7 +7,7 @@ from ginigrid.models import clusters, households, lognormal, regressions, small_
 from ginigrid.operators.tally import merge_groups
 from ginigrid.plans.counties import county_panel
 from ginigrid.plans.instruments import county_gini
-from ginigrid.plans.shared import county_counts, county_incomes, read_all, stored
+from ginigrid.plans.shared import county_counts, county_incomes, read_all, state_incomes, stored
 from ginigrid.sources.county_bins import read_published_rows
 from ginigrid.sources.gdp import read_real_gdp
 from ginigrid.sources.profiles import read_measures
@@ -24,6 +24,11 @@ def gini_jackknife_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.jackknife_errors(counties, surveyed)
 
 
+def gini_count_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampling error that the published bin counts bring into each county's Gini."""
+    return uncertainty.count_errors(*read_all(spark, data_dir, read_published_rows, state_incomes))
+
+
 def gini_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap standard errors and 95% intervals for the Gini of each state and year."""
     return uncertainty.bootstrap_intervals(read_households(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ginigrid.definitions import BASE_YEAR, COUNT_COLUMNS, N_BINS
+from ginigrid.definitions import BASE_YEAR, COUNT_COLUMNS, MARGIN_COLUMNS, N_BINS
 from ginigrid.functions.binned import pool_counts
 from ginigrid.functions.cells import calendar_year, code, number_elements, state_of
 from ginigrid.functions.intervals import bin_label
@@ -30,24 +30,25 @@ def read_county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_rows(
     early: DataFrame, late: DataFrame, early_years: Manifest | None = None
 ) -> DataFrame:
-    """Both layouts as ``year``, ``fips``, ``state`` and ``cells``, an array of counts by bin_id.
+    """Both layouts as ``year``, ``fips``, ``state``, and ``cells`` and their ``margins`` by bin_id.
 
     Label rows have no numeric key and go, as do foreign files. Repeated county-years stay.
     """
-    cells = F.expr(f"array({', '.join(COUNT_COLUMNS)}) AS cells")
+    arrays = {"cells": COUNT_COLUMNS, "margins": MARGIN_COLUMNS}
+    texts = [F.expr(f"array({', '.join(columns)}) AS {name}") for name, columns in arrays.items()]
     early_rows = EARLY_FILES.tag(early, early_years).select(
-        "year", code(F.col("geo_id2"), 5).alias("fips"), cells
+        "year", code(F.col("geo_id2"), 5).alias("fips"), *texts
     )
     late_rows = late.where(F.col("file_name").endswith(LATE_SUFFIX)).select(
         calendar_year(F.col("year")).alias("year"),
         F.concat(code(F.col("statea"), 2), code(F.col("countya"), 3)).alias("fips"),
-        cells,
+        *texts,
     )
+    typed = [number_elements(name).alias(name) for name in arrays]
     return (
         early_rows.unionByName(late_rows)
         .where("year IS NOT NULL AND fips IS NOT NULL")
-        .select("year", "fips", state_of("fips").alias("state"), "cells")
-        .withColumn("cells", number_elements("cells"))
+        .select("year", "fips", state_of("fips").alias("state"), *typed)
     )
 
 

@@ -73,9 +73,9 @@ def first_household_rows(vintages: Vintages) -> DataFrame:
     return firsts.withColumn("source", F.get(F.lit(list(vintages)), "source"))
 
 
-def distinct_persons(persons: DataFrame) -> DataFrame:
-    """The first row to arrive for each person."""
-    return first_per_key(persons, PERSON_KEY, "row_no")
+def distinct_persons(persons: DataFrame, packed: bool = False) -> DataFrame:
+    """The first row to arrive for each person. Set ``packed`` if most columns will be used."""
+    return first_per_key(persons, PERSON_KEY, "row_no", packed)
 
 
 def state_code() -> Column:

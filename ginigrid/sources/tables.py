@@ -9,21 +9,19 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ginigrid.definitions import COUNT_COLUMNS
+from ginigrid.definitions import COUNT_COLUMNS, MARGIN_COLUMNS
 from ginigrid.errors import LayoutError
 from ginigrid.storage import StoragePath
 
-_MARGIN_COLUMNS = tuple(name.replace("e", "m") for name in COUNT_COLUMNS)
-
 # The fields of the two published county layouts, in file order.
 EARLY_BIN_FIELDS = (
     "geo_id", "geo_id2", "geo_label",
-    *(name for pair in zip(COUNT_COLUMNS, _MARGIN_COLUMNS) for name in pair),
+    *(name for pair in zip(COUNT_COLUMNS, MARGIN_COLUMNS) for name in pair),
 )
 LATE_BIN_FIELDS = (
     "gisjoin", "year", "regiona", "divisiona", "state_name", "statea", "county_name", "countya",
     *(f"g{position:02d}" for position in range(9, 25)),
-    "area_name", *COUNT_COLUMNS, *_MARGIN_COLUMNS,
+    "area_name", *COUNT_COLUMNS, *MARGIN_COLUMNS,
 )
 TRACT_FIELDS = ("year", "statea", "countya", "tracta", "area_name", *COUNT_COLUMNS)
 RURAL_FIELDS = ("fips", "state_name", "county_name", "population_2010", "rucc_2013", "description")

@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 
 from ginigrid.analysis import approximate, bands, distribution, uncertainty
-from ginigrid.definitions import BAND_BREAKS
+from ginigrid.definitions import BAND_BREAKS, BIN_EDGES, MARGIN_COLUMNS
 from ginigrid.jobs import summaries
 from ginigrid.plans import estimates, microdata
 from ginigrid.sources.survey import read_households
-from tests.building import by_key, deliver, frame, person
+from tests.building import by_key, count_cells, deliver, frame, person
 
 HOUSEHOLDS = (
     "source string, sample_id int, serial int, year int, state string, fips string, hhincome bigint, hhwt double"
@@ -120,6 +120,23 @@ def test_bootstrap_errors_match_plain_resampling_and_repeat(spark_at_scale, popu
     assert result[2013, "01"][2:] == (1, 0, 0, 0, 0)
 
 
+def test_count_errors_match_simulated_counts(spark, tmp_path):
+    values, counts, margins = np.array([-500, *BIN_EDGES]), np.arange(900, 100, -50), np.arange(20, 36)
+    county = {"file_name": "a_county.csv", "year": "2010", "statea": "3", **count_cells(counts)}
+    county |= dict(zip(MARGIN_COLUMNS[1:], map(str, margins)))
+    variants = [{"countya": "1"}, {"countya": "3"}, {"countya": "3"}, {"countya": "5", "m07": "***"}]
+    variants += [{"countya": "7", **count_cells([0] * 16)}, {"countya": "1", "statea": "88"}]
+    deliver(tmp_path, "county_bins_late", [county | variant for variant in variants])
+    deliver(tmp_path, "survey_persons", [person(*numbered) for numbered in enumerate(values.tolist())])
+    for name in ("county_bins_early", "survey_persons_2018"):
+        deliver(tmp_path, name, [])
+    errors = {row.fips: row.std_error for row in estimates.gini_count_errors(spark, str(tmp_path)).collect()}
+    draws = np.random.default_rng(9).normal(counts, margins / 1.645, (20_000, 16))
+    simulated = np.std([sorted_gini(values, draw) for draw in draws])
+    assert errors.pop("03001") == pytest.approx(simulated, rel=0.02) == errors.pop("03003") * 2**0.5
+    assert errors == dict.fromkeys(["03005", "03007", "88001"])
+
+
 def test_the_queries_agree_with_their_exact_counterparts(spark, awkward_data):
     exact = microdata.microdata_gini_rollup(spark, awkward_data).where("level = 'state'")
     exact = by_key(exact, "year", "area")

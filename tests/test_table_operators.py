@@ -19,7 +19,8 @@ from tests.building import by_key, frame
 def test_the_first_and_the_latest_row_are_kept_whole(spark):
     rows = [(1, 2, 5, "b", 2), (1, 1, 9, None, 1), (1, 3, 9, "c", None), (None, 4, 1, "d", 4)]
     table = frame(spark, "k int, arrival int, issue int, text string, amount int", rows).repartition(3)
-    assert set(first_per_key(table, ["k"], "arrival").collect()) == {rows[1], rows[3]}
+    for packed in (False, True):
+        assert set(first_per_key(table, ["k"], "arrival", packed).collect()) == {rows[1], rows[3]}
     assert set(latest_per_key(table, ["k"], ["issue", "arrival"]).collect()) == {rows[2], rows[3]}
 
 
