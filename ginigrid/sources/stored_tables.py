@@ -54,7 +54,8 @@ class KeyedTable:
         if self.partition is None:
             return self.read()
         touched = collect_small(changes.select(self.partition).distinct(), "partitions")
-        return self.read().where(F.col(self.partition).isin([value for (value,) in touched]))
+        values, partition = [value for (value,) in touched], F.col(self.partition)
+        return self.read().where(partition.isin(values) | (partition.isNull() & (None in values)))
 
     def upsert(self, changes: DataFrame, order: Sequence[str] = ()) -> None:
         """Insert new keys and replace existing ones. Repeating an upsert changes nothing.

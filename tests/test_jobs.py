@@ -109,6 +109,13 @@ def test_an_upsert_that_dies_while_publishing_is_finished_by_the_next(spark, tmp
     assert sorted(table.read().collect()) == [(2007, 1, None), (2007, 2, "kept"), (2008, 1, "other year")]
 
 
+def test_an_upsert_keeps_the_other_rows_of_a_null_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "year int, k int", ["year", "k"], "year")
+    for k in (1, 2):
+        table.upsert(frame(spark, table.schema, [(None, k)]))
+    assert sorted(row.k for row in table.read().collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("order", ["aab", "bab"])
 def test_tract_deliveries_merge_alike_in_any_order(spark, tmp_path, order):
     deliveries = {

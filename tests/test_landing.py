@@ -86,6 +86,9 @@ def test_unusable_microdata_are_refused(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("YEAR,SAMPLE,SERIAL,STATEFIP\n2010,1,1,3\n")
     assert main(["land", "survey_persons", f"--files={tmp_path}", f"--data={tmp_path}"]) == 1
     assert "lack hhincome, hhwt" in capsys.readouterr().err
+    (tmp_path / "a.csv").write_text("YEAR,SAMPLE,SERIAL,STATEFIP,HHINCOME,HHWT\n2010,1,NA,3,4711,1\n")
+    with pytest.raises(Exception, match="no readable year, sample or serial in .*4711"):
+        land(spark, "survey_persons", str(tmp_path), "*.csv", str(tmp_path))
     (tmp_path / "cut.dta").write_bytes(stata_bytes({"serial": [1.0, 2.0]})[:-2])
     with pytest.raises(LayoutError, match="cut.dta cannot be read"):
         land(spark, "survey_persons_2018", str(tmp_path), "*.dta", str(tmp_path))
