@@ -17,3 +17,8 @@ def max_rows_per_window(spark: SparkSession) -> int:
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a few numbers each, about 100 bytes, that may be broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle, which stands for the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

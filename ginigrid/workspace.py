@@ -4,20 +4,29 @@ Everything temporary goes under the folder named by ``spark.checkpoint.dir``, wh
 can reach, so losing an executor never loses an intermediate result.
 """
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ginigrid.errors import SetupError, TooManyRowsError
+from ginigrid.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 10_000
 
+_contexts_with_library: WeakSet = WeakSet()
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -44,6 +53,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, for large results: as Parquet, of which readers prune columns."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, on executors that do not have it installed.
+
+    A package that was itself loaded from an archive came by ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context in _contexts_with_library or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, package.name)}.zip"
+        StoragePath(spark, path).write_bytes(content.getvalue())
+        context.addPyFile(path)
+        _contexts_with_library.add(context)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly work on each row.
 
