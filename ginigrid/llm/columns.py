@@ -45,13 +45,3 @@ def document_key() -> Column:
 def seeded_fraction(seed: int, *keys: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but follows from the keys, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
-
-
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``value``, by bisection."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(length.bit_length(), 1)))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return found + F.when(F.get(ascending, found + stride - 1) <= value, stride).otherwise(0)
-
-    return F.aggregate(strides, F.lit(0), advance)

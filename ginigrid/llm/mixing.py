@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import shuffle_partitions
 from ginigrid.llm.apportionment import capped_shares, sainte_lague
-from ginigrid.llm.columns import count_at_most, spare_names
+from ginigrid.llm.columns import spare_names
 from ginigrid.operators.slices import sum_before
 from ginigrid.workspace import collect_small, materialize
 

@@ -13,8 +13,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import shuffle_partitions
-from ginigrid.llm.columns import count_at_most, seeded_fraction, spare_names, whole_text
+from ginigrid.llm.columns import seeded_fraction, spare_names, whole_text
 from ginigrid.operators.slices import sum_before
 from ginigrid.workspace import collect_small, materialize, store
 
