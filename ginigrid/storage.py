@@ -1,11 +1,27 @@
 """Small file operations on any Hadoop file system, and the notes that jobs leave on tables."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from ginigrid.errors import SetupError
+from ginigrid.errors import SetupError, TooManyRowsError
+
+
+class Match(NamedTuple):
+    """A file or folder that a pattern found, named from where the search began."""
+
+    name: str
+    is_file: bool
+    length: int
+    modified: int
+
+
+def as_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
 
 
 class StoragePath:
@@ -24,6 +40,23 @@ class StoragePath:
         """Whether this is a file, or a folder with a file somewhere in it."""
         return self.exists() and self._files.getContentSummary(self._path).getFileCount() > 0
 
+    def matches(self, pattern: str, limit: int) -> list[Match]:
+        """What a glob finds in this folder, in name order, with the files that Spark hides."""
+        folder = self.qualified()
+        glob = getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{as_glob(folder)}/{pattern}")
+        found = self._files.globStatus(glob) or []
+        if len(found) > limit:
+            raise TooManyRowsError(f"expected at most {limit} matches of {pattern} in {folder}")
+        return sorted(
+            Match(
+                status.getPath().toString()[len(folder) + 1 :],
+                status.isFile(),
+                status.getLen(),
+                status.getModificationTime(),
+            )
+            for status in found
+        )
+
     def qualified(self) -> str:
         """The full address, with the file system's scheme."""
         return self._files.makeQualified(self._path).toString()
