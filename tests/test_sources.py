@@ -4,6 +4,7 @@ import math
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,18 @@ def test_stata_files_are_aligned_and_damaged_ones_give_no_records(spark):
     assert sorted(stata.readable_records(decoded).collect()) == expected
 
 
+@pytest.mark.parametrize("options", [{"version": 114}, {"version": 118, "byteorder": ">"}])
+def test_a_large_stata_file_is_decoded_in_pieces_by_several_tasks(spark_at_scale, options):
+    ages = pd.array([None if number % 7 == 0 else number % 100 for number in range(1000)], "Int8")
+    content = stata_bytes({"note": "unwanted", "serial": np.arange(1000.0), "age": ages, "year": "2018"}, **options)
+    files = [{"file_id": 1, "file_bytes": content}, {"file_id": 2, "file_bytes": content[:-200]}]
+    decoded = stata.decode_extracts(raw_table(spark_at_scale, "stata_extracts", files), records_per_piece=64)
+    records = sorted(stata.readable_records(decoded).selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [(row.file_id, row.record_no, row.serial, row.year) for row in records] == [(1, n + 1, n, 2018) for n in range(1000)]
+    assert [row.age for row in records] == [None if age is pd.NA else age for age in ages]
+    assert len({row.task for row in records}) > 2
+
+
 def test_csv_keeps_every_digit_and_blanks_what_is_not_finite(spark, tmp_path):
     schema = "id bigint, text string, x double"
     rows = [(2**63 - 1, ' 007, "Å" ', 0.1 + 0.2), (-1, None, None), (0, "a", math.nan), (1, "b", -math.inf)]
