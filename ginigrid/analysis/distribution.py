@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ginigrid.analysis.members import equivalised_incomes
 from ginigrid.analysis.observed import STATE_YEAR, bin_medians, income_tally
 from ginigrid.definitions import BASE_YEAR, BIN_IDS, COUNT_COLUMNS, LAST_YEAR
 from ginigrid.functions.arithmetic import ratio_to_positive
@@ -12,10 +13,9 @@ from ginigrid.operators.gini import weighted_gini
 from ginigrid.operators.lorenz import lorenz_points
 from ginigrid.operators.quantiles import medians, weighted_quantiles
 from ginigrid.operators.ranks import attach_by_value
-from ginigrid.operators.tally import count_values, merge_groups, running_totals
-from ginigrid.sources import survey
+from ginigrid.operators.tally import merge_groups, running_totals
 from ginigrid.sources.survey import Vintages, weighted_incomes
-from ginigrid.workspace import materialize
+from ginigrid.workspace import store
 
 NATION = "all"
 REPORTED_PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -33,12 +33,16 @@ def county_medians(households: DataFrame) -> DataFrame:
     )
 
 
+def at_every_level(rows: DataFrame) -> DataFrame:
+    """Each row under the ``level`` and ``area`` of its county, if known, state and nation."""
+    areas = f"stack(3, 'county', fips, 'state', state, 'nation', '{NATION}') AS (level, area)"
+    return rows.selectExpr("*", areas).where("area IS NOT NULL")
+
+
 def ginis_by_level(households: DataFrame) -> DataFrame:
     """The weighted Gini per year of every county, every state and the nation."""
-    areas = f"stack(3, 'county', fips, 'state', state, 'nation', '{NATION}') AS (level, area)"
-    placed = weighted_incomes(households).selectExpr("year", "hhincome", "hhwt", areas)
+    counts = at_every_level(income_tally(weighted_incomes(households), "state", "fips"))
     keys = ["year", "level", "area"]
-    counts = count_values(placed.where("area IS NOT NULL"), keys, "hhincome", "hhwt")
     return weighted_gini(counts, keys).selectExpr(*keys, "n AS n_households", "gini")
 
 
@@ -78,7 +82,7 @@ def state_shares(households: DataFrame) -> DataFrame:
 
 def with_weighted_ranks(households: DataFrame) -> DataFrame:
     """Add ``national_rank`` and ``state_rank``: the share of the weight with a lower income."""
-    households = materialize(households)
+    households = store(households, "households")
     incomes = income_tally(households, "state")
     rank = "try_divide(weight_below, weight_total)"
     national = running_totals(merge_groups(incomes, ["year"]), ["year"], ["weight"])
@@ -127,27 +131,8 @@ def theil_components(households: DataFrame) -> DataFrame:
 
 
 def equivalised_ginis(vintages: Vintages) -> DataFrame:
-    """Per year and state, among persons: mean and Gini of income over the root of household size.
-
-    All members of a household share one adjusted income, so they enter as one point that carries
-    their summed person weights, and persons are never joined back to households.
-    """
-
-    def sum_up_members(persons: DataFrame) -> DataFrame:
-        fields = ["year", "statefip", "countyfip", "hhincome"]
-        return survey.distinct_persons(persons).groupBy(*survey.HOUSEHOLD_KEY).agg(
-            *[F.min_by(name, "row_no").alias(name) for name in fields],
-            F.count("*").alias("size"),
-            F.expr("count_if(perwt > 0) AS n"),
-            F.expr("sum(if(perwt > 0, perwt, 0D)) AS weight"),
-        )
-
-    counts = (
-        survey.clean_fields(survey.per_vintage(vintages, sum_up_members))
-        .where(survey.passes_income_screen() & F.expr("hhincome IS NOT NULL AND n > 0"))
-        .groupBy(*STATE_YEAR, F.expr("hhincome / sqrt(size) AS value"))
-        .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
-    )
+    """Per year and state: the mean and Gini among persons of size-adjusted household income."""
+    counts = merge_groups(equivalised_incomes(vintages), STATE_YEAR)
     return weighted_gini(counts, STATE_YEAR).selectExpr(
         *STATE_YEAR, "n AS n_persons", "income / weight AS mean_income", "gini"
     )
@@ -190,12 +175,10 @@ def pooled_county_ginis(
     households: DataFrame, span: int = 5, first_year: int = BASE_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """County Ginis over every full period of ``span`` years, at most 63, named by ``end_year``."""
-    yearly = count_values(
-        weighted_incomes(households).where(
-            F.isnotnull("fips") & F.col("year").between(first_year, last_year)
-        ),
-        ["year", "fips"], "hhincome", "hhwt",
-    )
+    if not 1 <= span <= 63:
+        raise ValueError(f"a period spans 1 to 63 years, not {span}")
+    in_range = F.isnotnull("fips") & F.col("year").between(first_year, last_year)
+    yearly = income_tally(weighted_incomes(households).where(in_range), "fips")
     periods = (
         yearly.withColumn("end_year", F.explode(F.sequence("year", F.col("year") + (span - 1))))
         .where(F.col("end_year").between(first_year + span - 1, last_year))

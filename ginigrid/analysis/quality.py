@@ -33,15 +33,26 @@ def survey_profile(vintages: Vintages) -> DataFrame:
         "n_no_weight": F.col("hhwt") <= 0,
         "n_no_county": survey.lacks_county(),
     }
-    levels = {
-        "n_rows": stack_tagged(vintages, "source"),
-        "n_persons": survey.per_vintage(vintages, survey.distinct_persons),
-        "n_households": survey.first_household_rows(vintages).withColumns(defects),
-    }
-    return (
-        stack([rows.withColumn(name, F.lit(True)) for name, rows in levels.items()])
-        .groupBy("source", "year")
-        .agg(*[F.count_if(name).alias(name) for name in (*levels, *defects)])
+    # A household's first row is also some person's first, so one aggregate of the persons gives
+    # both their number in each year and a row per household.
+    persons = survey.per_vintage(vintages, survey.distinct_persons).withColumns(defects)
+    by_year, by_household = ["source", "own_year"], ["source", *HOUSEHOLD_KEY]
+    is_household = F.grouping("own_year") == 1
+    summed = (
+        persons.withColumn("own_year", F.col("year"))
+        .groupingSets([by_year, by_household], *by_household, "own_year")
+        .agg(
+            F.min_by("year", "row_no").alias("year"),
+            F.when(~is_household, F.count("*")).alias("n_persons"),
+            is_household.alias("n_households"),
+            *[(is_household & F.min_by(name, "row_no")).alias(name) for name in defects],
+        )
+    )
+    rows = stack_tagged(vintages, "source").selectExpr("source", "year", "true AS is_row")
+    return stack([rows, summed]).groupBy("source", "year").agg(
+        F.count_if("is_row").alias("n_rows"),
+        F.coalesce(F.sum("n_persons"), F.lit(0)).alias("n_persons"),
+        *[F.count_if(name).alias(name) for name in ("n_households", *defects)],
     )
 
 

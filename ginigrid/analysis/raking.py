@@ -15,7 +15,7 @@ from ginigrid.functions.cells import state_of
 from ginigrid.functions.intervals import income_bin
 from ginigrid.operators.joins import lookup_join
 from ginigrid.sources.survey import weighted_incomes
-from ginigrid.workspace import materialize
+from ginigrid.workspace import store
 
 
 def rake_weights(
@@ -30,11 +30,8 @@ def rake_weights(
     """
     # Cells 0 to 15 are the owners by income bin, and 16 to 31 the renters.
     cell = income_bin(F.col("hhincome")) - 1 + (F.col("ownershp") == RENTS).cast("int") * N_BINS
-    members = materialize(
-        weighted_incomes(households)
-        .where(F.col("ownershp").isin(OWNS, RENTS))
-        .withColumn("cell", cell)
-    )
+    housed = weighted_incomes(households).where(F.col("ownershp").isin(OWNS, RENTS))
+    members = store(housed.withColumn("cell", cell), "households")
     sums = ", ".join(f"sum(if(cell = {index}, weight, 0D))" for index in range(2 * N_BINS))
     start = F.col("start")
     totals = (

@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from ginigrid.jobs import county_tables, ingest, summaries, tract_deliveries
+from ginigrid.jobs import county_tables, ingest, study_files, summaries, tract_deliveries
 from ginigrid.plans import (
     audits,
     counties,
@@ -38,6 +38,7 @@ QUERIES = _functions(
     reading, cleaning, combining, summarising,
 )
 JOBS = _functions(
-    ["spark", "data_dir", "output_dir"], county_tables, ingest, tract_deliveries, summaries
+    ["spark", "data_dir", "output_dir"],
+    county_tables, study_files, ingest, tract_deliveries, summaries,
 )
 STREAMS = _functions(["spark", "data_dir", "output_dir", "every"], inbox)

@@ -10,10 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ginigrid.operators.slices import log_slice
+from ginigrid.operators.slices import log_slice, needed_slice_size, with_even_slices
 
-# Each slice spans about 6% of its value. Whole-dollar incomes below ten million then put at most
-# 625,000 distinct values in a slice, and no group of 64-bit values has more than 1,400 slices.
+# Each slice spans about 6% of its value, so no group of 64-bit values has more than 1,400 slices.
 _SLICES_PER_LOG_UNIT = 16
 
 Carried = Mapping[str, Callable[[str], Column]]
@@ -25,13 +24,19 @@ def weighted_gini(
     """Per group of a weighted tally: ``n``, ``weight``, ``income`` and ``gini``.
 
     ``carry`` names further columns and the aggregate that combines each, such as ``F.sum``. The
-    tally is read once and may list a value more than once. There is no small-sample correction
-    and no clamping; zero total weight or income gives null.
+    tally may list a value more than once. There is no small-sample correction and no clamping;
+    zero total weight or income gives null.
+
+    Pass a stored tally: its slices are counted first. If the values crowd into one that is too
+    large for a task, they are cut into even slices instead.
     """
     carry = {"n": F.sum, **(carry or {})}
     values = counts.selectExpr("*", "value * weight AS income", "0D AS gaps").withColumn(
         "slice", log_slice("value", _SLICES_PER_LOG_UNIT)
     )
+    slice_size = needed_slice_size(values, ["slice", *keys])
+    if slice_size is not None:
+        values = with_even_slices(values, keys, "value", slice_size)
     slices = merge_runs(values, ["slice", *keys], ["value"], carry)
     groups = merge_runs(slices, keys, ["slice"], carry)
     return groups.withColumn("gini", gini_of_run()).drop("gaps")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.tally import running_totals, tally
-from ginigrid.workspace import materialize
+from ginigrid.workspace import store
 
 
 def percent_rank() -> Column:
@@ -23,7 +23,7 @@ def percent_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_percent_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``pctile`` to every row. Ties share the lowest rank; nulls get none and move nobody."""
-    rows = materialize(rows)
+    rows = store(rows, "ranked")
     ranks = percent_ranks(tally(rows, keys, value), keys)
     return attach_by_value(rows, ranks, keys, value, ["pctile"])
 

@@ -2,10 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.slices import join_slices, sum_before, with_even_slices
+from ginigrid.workspace import materialize
+
+
+def sorted_with_positions(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The rows sorted by ``keys`` and ``order``, each with its ``position`` from 1 within its key.
+
+    There is one sort. Each task numbers its own range, and adds the rows in the ranges before it.
+    """
+    run = F.struct(*keys, F.spark_partition_id().alias("task"))
+    in_order = rows.orderBy(*keys, *order)
+    numbered = materialize(
+        in_order.withColumns({"run": run, "position": F.monotonically_increasing_id()})
+    )
+    runs = numbered.groupBy("run").agg(F.count("*").alias("n"), F.min("position").alias("first"))
+    chain = Window.partitionBy(*[f"run.{key}" for key in keys]).orderBy("run.task")
+    shifts = runs.select("run", (sum_before("n", chain) + 1 - F.col("first")).alias("shift"))
+    shifted = lookup_join(numbered, shifts, ["run"])
+    return shifted.selectExpr(*rows.columns, "position + shift AS position")
 
 
 def with_neighbours(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ginigrid.operators.joins import lookup_join
-from ginigrid.workspace import materialize
+from ginigrid.workspace import store
 
 # Tasks receive this module's code with their data, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,7 +64,7 @@ def with_approx_percent_rank(rows: DataFrame, keys: Sequence[str], value: str) -
     """
     parts = 2**_SEARCH_STEPS
     shares = F.expr(f"array({', '.join(f'{cut / parts}D' for cut in range(1, parts))})")
-    rows = materialize(rows)
+    rows = store(rows, "ranked")
     summaries = rows.groupBy(*keys).agg(
         F.percentile_approx(value, shares, _CUT_ACCURACY).alias("cuts"),
         F.count(value).alias("n_values"),

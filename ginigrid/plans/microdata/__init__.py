@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ginigrid.analysis import approximate, distribution, housing
+from ginigrid.analysis import approximate, composition, distribution, housing, members, poverty
 from ginigrid.plans.shared import read_all
 from ginigrid.sources.rents import read_county_rents
 from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households, read_vintages
@@ -78,6 +78,21 @@ def rent_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.priced_out_renters(households, rents)
 
 
+def survey_poverty_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative, extreme and child poverty and the poverty gap, from counties to the nation."""
+    return poverty.poverty_rates(read_vintages(spark, data_dir))
+
+
+def affordable_rental_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's low-income renters against the homes they could afford, and who has those."""
+    return poverty.rental_shortage(read_households(spark, data_dir))
+
+
+def gini_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in state and national Ginis since the base year: household mix, and the rest."""
+    return composition.gini_changes(members.households_with_members(read_vintages(spark, data_dir)))
+
+
 def approx_state_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted income quantiles of states and the nation in one pass, within 0.4% in rank."""
     return approximate.quantiles(read_households(spark, data_dir))

@@ -2,7 +2,8 @@
 WITH placed AS (
     SELECT *, sum(w) OVER (area ORDER BY x, w ROWS UNBOUNDED PRECEDING)
               - w / 2 - sum(w) OVER area / 2 AS place
-    FROM (SELECT year, fips, housing_cost AS x, if(hhwt > 0, hhwt, NULL) AS w FROM household_microdata)
+    FROM (SELECT year, fips, housing_cost AS x, if(hhwt > 0, hhwt, NULL) AS w
+          FROM household_microdata WHERE fips IS NOT NULL)
     WINDOW area AS (PARTITION BY year, fips)
 ), around AS (
     SELECT year, fips, count(x) = count(*) AS complete, median(x) AS middle,

@@ -12,22 +12,26 @@ from ginigrid.functions.intervals import band_interval, bin_of_label
 from ginigrid.operators.gini import weighted_gini
 from ginigrid.operators.quantiles import strict_medians, weighted_quantiles
 from ginigrid.operators.ranks import percent_ranks, with_percent_rank
-from ginigrid.operators.sequences import with_neighbours
+from ginigrid.operators.sequences import sorted_with_positions, with_neighbours
 from ginigrid.operators.slices import needed_slice_size
-from ginigrid.operators.tally import count_values
+from ginigrid.operators.tally import tally
 from ginigrid.plans.shared import county_counts, national_incomes, read_all, state_incomes
 from ginigrid.sources import rents
 from ginigrid.sources.county_bins import long_bins, read_published_rows
 from ginigrid.sources.survey import HOUSEHOLD_KEY, read_households, weighted_incomes
-from ginigrid.workspace import materialize
+from ginigrid.workspace import store
 
 _HOUSEHOLD = ("source", *HOUSEHOLD_KEY)
 
 
 def county_median_housing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median monthly housing cost per county and year; null if any household left it out."""
-    households = read_households(spark, data_dir).select(*PANEL_KEY, "housing_cost", "hhwt")
-    return strict_medians(materialize(households), PANEL_KEY, "housing_cost", "hhwt")
+    """The ``median`` and survey-``weighted_median`` monthly housing cost per county and year.
+
+    Both are null if any household left the cost out. Households without a county are in no row.
+    """
+    households = read_households(spark, data_dir).where("fips IS NOT NULL")
+    costs = store(households.select(*PANEL_KEY, "housing_cost", "hhwt"), "costs")
+    return strict_medians(costs, PANEL_KEY, "housing_cost", "hhwt")
 
 
 def state_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +50,14 @@ def highest_county_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 def surveyed_county_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed Ginis with bin counts from the survey, which covers unpublished counties."""
     households = read_households(spark, data_dir).select(*STATE_YEAR, "fips", "hhincome", "hhwt")
-    households = materialize(households)
+    households = store(households, "households")
     counties = distribution.surveyed_counties(households).withColumn("state", state_of("fips"))
     return observed.observed_ginis(counties, observed.income_tally(households, "state"))
 
 
 def housing_cost_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unequal housing costs are in each state and year, by the survey-weighted Gini."""
-    costs = count_values(read_households(spark, data_dir), STATE_YEAR, "housing_cost", "hhwt")
+    costs = tally(read_households(spark, data_dir), STATE_YEAR, "housing_cost", "hhwt")
     return weighted_gini(costs, STATE_YEAR).select(*STATE_YEAR, "gini")
 
 
@@ -100,10 +104,7 @@ def income_rank_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def households_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's households from poorest to richest, unknown incomes last, with their position."""
     households = read_households(spark, data_dir).select(*_HOUSEHOLD, "year", "hhincome")
-    order = F.struct(F.isnull("hhincome"), "hhincome", *_HOUSEHOLD)
-    keyed = materialize(households).withColumn("order", order)
-    placed = with_neighbours(keyed, ["year"], "order", "serial", needed_slice_size(keyed, ["year"]))
-    return placed.select(*households.columns, "position").orderBy("year", "position")
+    return sorted_with_positions(households, ["year"], F.asc_nulls_last("hhincome"), *_HOUSEHOLD)
 
 
 def published_bin_totals(spark: SparkSession, data_dir: str) -> DataFrame:

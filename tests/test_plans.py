@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from ginigrid import limits, workspace
 from ginigrid.errors import SetupError, TooManyRowsError
 from ginigrid.jobs.ingest import store_households
+from ginigrid.operators import gini
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.ranks import with_percent_rank
-from ginigrid.operators.sequences import with_neighbours
+from ginigrid.operators.sequences import sorted_with_positions, with_neighbours
 from ginigrid.operators.tally import running_totals, tally
-from ginigrid.plans import counties, instruments, microdata, tracts
+from ginigrid.plans import audits, counties, instruments, microdata, tracts
 from ginigrid.sources.survey import read_households
 from tests.building import deliver, person
 
@@ -33,6 +34,7 @@ def cluster(spark):
     """A session with many tasks and low limits."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.files.minPartitionNum", "32")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set(limits.MAX_ROWS_PER_WINDOW, "1000")
     session.conf.set(limits.MAX_BROADCAST_ROWS, "1000")
@@ -59,6 +61,25 @@ def test_one_group_is_spread_over_many_tasks(one_hot_group):
     assert busiest_task_share(with_neighbours(one_hot_group, ["g"], "id", "id", slice_size=245)) < 0.2
 
 
+def test_values_in_a_narrow_range_are_cut_into_even_slices_for_their_gini(cluster, monkeypatch):
+    merged, merge_runs = [], gini.merge_runs
+    monkeypatch.setattr(gini, "merge_runs", lambda runs, *rest: merged.append(runs) or merge_runs(runs, *rest))
+    narrow = tally(cluster.range(10_000).selectExpr("0 AS g", "1000 + id / 1e4 AS x", "1 AS w"), ["g"], "x", "w")
+    assert gini.weighted_gini(narrow, ["g"]).first().gini == pytest.approx((1 - 1e-8) / 6 / 1000.49995)
+    assert merged[0].groupBy("slice").count().agg(F.max("count")).first()[0] <= 100
+
+
+def test_positions_take_one_sort_that_many_tasks_share(one_hot_group, plan_of):
+    placed = sorted_with_positions(one_hot_group, ["g"], F.asc_nulls_last("x"), "id")
+    assert not re.search(r"\) (Sort|Window|Exchange)", plan_of(placed)) and busiest_task_share(placed) < 0.08
+    assert placed.toArrow()["position"].to_pylist() == list(range(1, 60_001))
+
+
+def test_the_quality_report_reduces_each_vintage_once(spark, awkward_data, plan_of):
+    scans = re.findall(r"ReadSchema: (.*)", plan_of(audits.survey_quality_report(spark, awkward_data)))
+    assert len(scans) == 4 and scans.count("struct<year:int>") == 2
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(cluster, plan_of):
     rows = cluster.range(10**6)
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, cluster.range(1000), ["id"]))
@@ -66,7 +87,8 @@ def test_only_a_lookup_within_the_limit_is_broadcast(cluster, plan_of):
     assert "Broadcast" not in plan_of(lookup_join(rows, cluster.range(1000), ["id"], width=2))
 
 
-def test_households_are_reduced_before_the_shuffle_from_the_columns_needed(spark, awkward_data, plan_of):
+def test_households_are_reduced_before_the_shuffle_from_the_columns_needed(spark, awkward_data, plan_of, monkeypatch):
+    monkeypatch.setattr("ginigrid.operators.tally.materialize", lambda rows: rows)
     plan = plan_of(microdata.microdata_gini_rollup(spark, awkward_data))
     assert "partial_min_by" in plan and "SortAggregate" not in plan and "SinglePartition" not in plan
     read = {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
