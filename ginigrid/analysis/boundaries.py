@@ -2,10 +2,12 @@
 
 The panel joins on county codes, and loses a figure wherever a source files it under another code:
 early rent files use codes that were later replaced, and the output file reports some counties only
-as part of a combined area. No crosswalk is delivered, so both are derived from the sources.
+as part of a combined area. Recodings are derived from the rent files. The members of a combined
+area come from the county crosswalk or, where that lacks the area, from its name.
 
-``parsed`` is :func:`ginigrid.sources.rents.parse_lines` and ``county_list`` is
-:func:`ginigrid.sources.rural.counties`.
+``parsed`` is :func:`ginigrid.sources.rents.parse_lines`, ``county_list`` is
+:func:`ginigrid.sources.rural.counties` and ``members`` is
+:func:`ginigrid.sources.crosswalk.combined_members`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from ginigrid.functions.arithmetic import strict
 from ginigrid.functions.cells import county_of, state_of
 from ginigrid.operators.dedupe import latest_per_key
+from ginigrid.operators.reshape import stack
 from ginigrid.workspace import materialize
 
 
@@ -53,20 +56,30 @@ def restated_rents(coded: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def restated_gdp(gdp: DataFrame, county_list: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def restated_gdp(
+    gdp: DataFrame, county_list: DataFrame, crosswalk: DataFrame, members: DataFrame | None = None
+) -> DataFrame:
     """``real_gdp`` per current county and year; ``gdp`` must still have its ``geo_name``.
 
     A county with a line of its own keeps it, as 'reported'. Otherwise it gets its share of a
-    'combined' area that names it, by population, and of each 'recoded' county that it came from, by
-    rent areas. The shares of one area add up to 1, so no output is lost or counted twice.
+    'combined' area, by population, and of each 'recoded' county that it came from, by rent areas.
+    The shares of one area add up to 1, so no output is lost or counted twice.
+
+    ``gdp_area`` is the code of the area shared out, and ``n_unmatched_members`` counts its members
+    of unknown county or population. If there are any, the known ones hold their output too, and
+    the basis is 'incomplete_area'.
     """
     gdp = materialize(gdp)
     areas = gdp.select("fips", "geo_name").distinct()
     unlisted = areas.join(county_list, "fips", "left_anti").withColumnRenamed("fips", "origin")
     unreported = county_list.join(areas, "fips", "left_anti")
+    if members is not None:
+        members = members.join(areas, "fips", "left_anti")
 
-    claims = _combined_claims(unlisted, unreported).unionByName(
-        _recoded_claims(unlisted, unreported, crosswalk)
+    claims = materialize(
+        _combined_claims(unlisted, unreported, members).unionByName(
+            _recoded_claims(unlisted, unreported, crosswalk).withColumn("n_unmatched", F.lit(0))
+        )
     )
     share = F.col("claim") / F.sum("claim").over(Window.partitionBy("origin"))
     portion = F.col("real_gdp") * F.col("share")
@@ -74,27 +87,44 @@ def restated_gdp(gdp: DataFrame, county_list: DataFrame, crosswalk: DataFrame) -
         claims.withColumn("share", share)
         .join(gdp.withColumnRenamed("fips", "origin"), "origin")
         .groupBy("year", "fips")
-        .agg(strict(F.sum(portion), portion).alias("real_gdp"), F.min("basis").alias("gdp_basis"))
+        .agg(
+            strict(F.sum(portion), portion).alias("real_gdp"),
+            F.max(F.struct("n_unmatched", "basis"))["basis"].alias("gdp_basis"),
+            F.min("origin").alias("gdp_area"),
+            F.sum("n_unmatched").cast("int").alias("n_unmatched_members"),
+        )
     )
     reported = gdp.selectExpr("year", "fips", "real_gdp", "'reported' AS gdp_basis")
     shared_out = claims.select(F.col("origin").alias("fips"))
-    return reported.join(shared_out, "fips", "left_anti").unionByName(allocated)
+    return stack([reported.join(shared_out, "fips", "left_anti"), allocated])
 
 
-def _combined_claims(unlisted: DataFrame, unreported: DataFrame) -> DataFrame:
-    """Counties named in an area of their state that is called 'One + Other, State'."""
+def _combined_claims(
+    unlisted: DataFrame, unreported: DataFrame, members: DataFrame | None
+) -> DataFrame:
+    """The members of each area that is called 'One + Other, State'."""
     names = F.split(F.regexp_replace("geo_name", r",[^,]*\z", ""), r" \+ |, ")
-    members = (
+    named = (
         unlisted.where(F.col("geo_name").contains(" + "))
         .withColumn("member", F.explode(names))
         .select("origin", state_of("origin").alias("state"), _bare_name("member").alias("name"))
-        .distinct()
     )
     counties = unreported.withColumns(
         {"state": state_of("fips"), "name": _bare_name("county_name")}
     )
-    return members.join(counties, ["state", "name"]).selectExpr(
-        "origin", "fips", "greatest(population_2010, 1D) AS claim", "'combined' AS basis"
+    found = named.distinct().join(counties, ["state", "name"]).selectExpr(
+        "origin", "fips", "if(population_2010 > 0, population_2010, null) AS population"
+    )
+    if members is not None:
+        found = found.join(members, "origin", "left_anti").unionByName(members)
+    n_known = F.count("population").over(Window.partitionBy("origin"))
+    return (
+        found.join(named.groupBy("origin").agg(F.count("*").alias("n_named")), "origin")
+        .withColumn("n_unmatched", F.greatest(F.col("n_named") - n_known, F.lit(0)))
+        .selectExpr(
+            "origin", "fips", "greatest(population, 1D) AS claim", "n_unmatched",
+            "if(n_unmatched > 0, 'incomplete_area', 'combined') AS basis",
+        )
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ginigrid.analysis import boundaries, housing, panel
 from ginigrid.plans.instruments import county_gini
 from ginigrid.plans.shared import read_all, stored
+from ginigrid.sources.crosswalk import read_combined_members
 from ginigrid.sources.gdp import read_real_gdp, real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents, read_parsed_lines
@@ -57,7 +58,8 @@ def harmonise_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame
         lambda: read_all(spark, data_dir, county_gini, stored(county_covariates)),
         lambda: _restated_sources(spark, data_dir),
     )
-    return panel.assemble_panel(ginis, covariates, *restated, also=("rent_basis", "gdp_basis"))
+    bases = ("rent_basis", "gdp_basis", "gdp_area", "n_unmatched_members")
+    return panel.assemble_panel(ginis, covariates, *restated, also=bases)
 
 
 def _restated_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -66,9 +68,10 @@ def _restated_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     coded = boundaries.coded_rents(read_parsed_lines(spark, data_dir))
     crosswalk = materialize(boundaries.area_crosswalk(coded))
     output = real_gdp(read_table(spark, data_dir, "gdp_lines"))
+    members = read_combined_members(spark, data_dir)
     restated = materialize_together(
         spark,
         lambda: boundaries.restated_rents(coded, crosswalk),
-        lambda: boundaries.restated_gdp(output, county_list, crosswalk),
+        lambda: boundaries.restated_gdp(output, county_list, crosswalk, members),
     )
     return [*restated, county_list]

@@ -55,6 +55,10 @@ SCHEMAS = {
     "rent_lines": "file_name string, line_text string",
     "gdp_lines": "row_no bigint, line_text string",
     "rural_codes": f"row_no bigint, {text_schema(RURAL_FIELDS)}",
+    "county_crosswalk": (
+        "row_no bigint, area_fips string, fips string, county_name string, change string, "
+        "last_year int, population bigint"
+    ),
 }
 
 

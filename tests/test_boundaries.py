@@ -6,8 +6,9 @@ import pytest
 
 from ginigrid.analysis import boundaries
 from ginigrid.plans import counties
+from ginigrid.sources.crosswalk import combined_members
 from ginigrid.sql_definitions import sql_definition
-from tests.building import by_key, frame
+from tests.building import by_key, frame, raw_table
 from tests.comparing import run_sql
 
 LINES = "year int, area_code string, old_code string, new_code string, rent_2br double"
@@ -46,7 +47,7 @@ def test_output_is_shared_out_without_loss(spark, coded):
         frame(spark, "fips string, county_name string, population_2010 double", listed),
         boundaries.area_crosswalk(coded),
     )
-    assert {fips: row[2:] for fips, row in by_key(restated, "fips").items()} == {
+    assert {fips: row[2:4] for fips, row in by_key(restated, "fips").items()} == {
         "03000": (15, "reported"),
         "03001": (4, "recoded"),
         "03003": (2, "recoded"),
@@ -56,6 +57,26 @@ def test_output_is_shared_out_without_loss(spark, coded):
     }
 
 
+def test_a_true_share_is_told_from_a_whole_area_given_to_one_member(spark, coded):
+    listed = [("03011", "Elm County", 300), ("03021", "Oak County", 50), ("03031", "Fir County", 70)]
+    areas = [("03811", "Elm + Ash, A", 8), ("03821", "Oak + Yew, A", 5), ("03831", "Fir + Box, A", 3)]
+    members = [("3811", "3011", 300), ("03811 ", "03511", 100), ("03811", "03511", 999)]
+    members += [("03831", "03031", 70), ("03831", None, 9)]
+    crosswalk = [{"area_fips": area, "fips": fips, "population": n, "change": "combined"} for area, fips, n in members]
+    restated = boundaries.restated_gdp(
+        frame(spark, "fips string, geo_name string, real_gdp double, year int", [(*a, 2008) for a in areas]),
+        frame(spark, "fips string, county_name string, population_2010 double", listed),
+        boundaries.area_crosswalk(coded),
+        combined_members(raw_table(spark, "county_crosswalk", crosswalk)),
+    )
+    assert {fips: row[2:] for fips, row in by_key(restated, "fips").items()} == {
+        "03011": (6, "combined", "03811", 0),
+        "03511": (2, "combined", "03811", 0),
+        "03021": (5, "incomplete_area", "03821", 1),
+        "03031": (3, "incomplete_area", "03831", 1),
+    }
+
+
 def test_the_sample_panel_gets_restated_rents_and_only_gains_output(spark, sample_data):
     before = by_key(counties.county_panel(spark, sample_data), "year", "fips")
     after = by_key(counties.harmonise_county_boundaries(spark, sample_data), "year", "fips")
@@ -71,4 +92,5 @@ def test_the_sample_panel_gets_restated_rents_and_only_gains_output(spark, sampl
         assert row.med_rent_2br == (None if None in rents[key] else max(rents[key], default=None))
 
     gained = [key for key in before if before[key].real_gdp != after[key].real_gdp]
-    assert {(before[key].real_gdp, after[key].gdp_basis) for key in gained} == {(None, "combined")}
+    assert {(before[key].real_gdp, after[key].gdp_basis) for key in gained} <= {(None, "combined"), (None, "incomplete_area")}
+    assert sum(after[key].gdp_basis == "combined" for key in gained) > len(gained) / 2
