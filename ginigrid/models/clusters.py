@@ -1,5 +1,7 @@
 """Types of neighbourhood, by the shape of their income distribution."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +11,10 @@ from ginigrid.definitions import N_BINS
 from ginigrid.functions.binned import running_counts
 from ginigrid.workspace import collect_small, materialize
 
+log = logging.getLogger(__name__)
+
 _AXES = range(N_BINS - 1)
+_MAX_ITERATIONS = 60
 
 
 def distribution_types(tracts: DataFrame, types: int = 5, seed: int = 0) -> DataFrame:
@@ -18,18 +23,24 @@ def distribution_types(tracts: DataFrame, types: int = 5, seed: int = 0) -> Data
     A tract's profile is its cumulative household shares, in which neighbouring bins count as close.
     ``distance`` is the squared distance from the profile to the exact mean of its cluster.
     """
+    if types < 2:
+        raise ValueError(f"types must be at least 2, not {types}")
     shares = ", ".join(f"running[{axis}] / n_households" for axis in _AXES)
     profiles = materialize(
         tracts.where("n_households > 0")
         .withColumn("running", running_counts("counts"))
         .selectExpr("year", "geoid", f"array({shares}) AS profile")
     ).withColumn("features", array_to_vector("profile"))
-    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
-    types = min(types, profiles.agg(F.approx_count_distinct("profile", 0.01)).first()[0])
+    # Spark's k-means fails if it is asked for more clusters than there are distinct points. The
+    # estimate only decides whether they are few enough to need an exact count.
+    if profiles.agg(F.approx_count_distinct("profile")).first()[0] <= 2 * types:
+        types = min(types, profiles.select("profile").distinct().count())
     if types < 2:
         return profiles.selectExpr("year", "geoid", "1 AS cluster_id", "0D AS distance")
 
-    model = KMeans(k=types, seed=seed, maxIter=60, tol=2e-3).fit(profiles)
+    model = KMeans(k=types, seed=seed, maxIter=_MAX_ITERATIONS, tol=2e-3).fit(profiles)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("k-means stopped at %d iterations and may not have settled", _MAX_ITERATIONS)
     assigned = model.transform(profiles)
     means = ", ".join(f"avg(profile[{axis}])" for axis in _AXES)
     centres = collect_small(

@@ -15,6 +15,7 @@ from ginigrid.sources.survey import HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, Vintages
 from ginigrid.workspace import materialize
 
 _HELD_OUT_ONE_IN = 5
+_LARGEST_LOG = 700.0
 _MEMBER_FIELDS = ("age", "educ", "empstat")
 _EMPLOYED, _UNEMPLOYED, _ADULT_AGE = 1, 2, 18
 
@@ -48,7 +49,7 @@ def imputed_incomes(persons: DataFrame) -> DataFrame:
     """``predicted_income`` of every household whose income is positive or unanswered.
 
     Log income is regressed on housing, schooling, work and age. The prediction is a typical
-    (geometric mean) income, kept within the range that the income field can hold.
+    (geometric mean) income; it is limited only where a double would overflow or reach zero.
     """
     income = F.col("hhincome")
     answered = (income > 0) & (income != INCOME_NOT_APPLICABLE)
@@ -62,10 +63,8 @@ def imputed_incomes(persons: DataFrame) -> DataFrame:
         [*_OPTIONAL_TRAITS, "ln(housing_cost)", f"if(ownershp = {OWNS}, ln(housing_cost), null)"],
     )
     fitted = with_linear_prediction(candidates, features, _if_training(F.log(income)))
-    dollars = F.exp("prediction")
-    ceiling = INCOME_NOT_APPLICABLE - 1.0
-    in_range = F.when(dollars < 1, 1.0).when(dollars > ceiling, ceiling).otherwise(dollars)
-    return fitted.select(*HOUSEHOLD_KEY, "role", income, in_range.alias("predicted_income"))
+    dollars = F.exp(F.signum("prediction") * F.least(F.abs("prediction"), F.lit(_LARGEST_LOG)))
+    return fitted.select(*HOUSEHOLD_KEY, "role", income, dollars.alias("predicted_income"))
 
 
 def rent_burden_chances(vintages: Vintages) -> DataFrame:

@@ -6,12 +6,14 @@ always reach the maximum. Spark SQL has no normal distribution function, so the
 on all tracts of an Arrow batch at once.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial import chebyshev
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -27,13 +29,14 @@ _CENTRE = float(np.log(BIN_EDGES).mean())
 _EDGES = np.log(BIN_EDGES) - _CENTRE
 _MAX_STEPS = 500
 _LAST_STEP = 1e-7
-_ERFC_UNDERFLOWS = 35.0
+_TAIL_DEGREE = 26
 
 
 def fit_lognormals(tracts: DataFrame) -> DataFrame:
     """``mu`` and ``sigma`` of log income and the implied ``gini`` of every tract-year.
 
-    All three are null if a count is missing or fewer than three bins are occupied.
+    All three are null if a count is missing or fewer than three bins are occupied, and also, with a
+    warning in the executor's log, if a fit does not converge.
     """
     schema = "year int, geoid string, mu double, sigma double, gini double"
     return tracts.select("year", "geoid", "counts").mapInArrow(_fit_batches, schema)
@@ -48,7 +51,8 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fitted[usable] = _maximise(counts[usable] / counts[usable].sum(axis=1, keepdims=True))
         sigma = 1 / fitted[:, 1]
         mu = _CENTRE + fitted[:, 0] * sigma
-        results = {"mu": mu, "sigma": sigma, "gini": 1 - _erfc(sigma / 2)}
+        gini = 1 - 2 * np.exp(_log_tail(sigma / math.sqrt(2)))
+        results = {"mu": mu, "sigma": sigma, "gini": gini}
         nullable = {name: pa.array(values, from_pandas=True) for name, values in results.items()}
         yield pa.record_batch({"year": batch["year"], "geoid": batch["geoid"], **nullable})
 
@@ -71,6 +75,9 @@ def _maximise(shares: np.ndarray) -> np.ndarray:
         best[moved], height[moved], step[moved] = trial[better], reached[better], onward[better]
         step[active[~better]] /= 2
         active = active[np.abs(step[active]).max(axis=1) > _LAST_STEP * best[active, 1]]
+    if active.size:
+        logging.getLogger(__name__).warning("%d fits did not converge and are null", active.size)
+        best[active] = np.nan
     return best + step
 
 
@@ -102,14 +109,7 @@ def _newton_step(shares: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _log_bin_chances(z: np.ndarray) -> np.ndarray:
     """The log of each bin's normal probability, from the nearer tail so that none underflows."""
-    far = np.abs(z)
-    tail = np.log(0.5 * _erfc(far / math.sqrt(2)))
-    extreme = far > _ERFC_UNDERFLOWS
-    x = far[extreme]
-    series = 1 - x**-2 + 3 * x**-4 - 15 * x**-6 + 105 * x**-8
-    tail[extreme] = -0.5 * x * x + np.log(series / (x * math.sqrt(2 * math.pi)))
-
-    tails = np.pad(tail, ((0, 0), (1, 1)), constant_values=-np.inf)
+    tails = np.pad(_log_tail(np.abs(z)), ((0, 0), (1, 1)), constant_values=-np.inf)
     inner, outer = np.maximum(tails[:, :-1], tails[:, 1:]), np.minimum(tails[:, :-1], tails[:, 1:])
     log_p = inner + np.log1p(-np.exp(outer - inner))
     central = np.arange(len(z)), (z < 0).sum(axis=1)
@@ -117,6 +117,29 @@ def _log_bin_chances(z: np.ndarray) -> np.ndarray:
     return log_p
 
 
-def _erfc(values: np.ndarray) -> np.ndarray:
-    flat = np.fromiter(map(math.erfc, values.ravel().tolist()), float, values.size)
-    return flat.reshape(values.shape)
+def _log_tail(z: np.ndarray) -> np.ndarray:
+    """The log of the normal probability above each z >= 0, to about 14 digits."""
+    t = 3 / (3 + z)
+    u, smooth = 2 * t - 1, np.zeros_like(t)
+    for coefficient in _TAIL_POLYNOMIAL:
+        smooth *= u
+        smooth += coefficient
+    return np.log(t * smooth) - 0.5 * z * z
+
+
+def _smooth_part(u: float) -> float:
+    """What :func:`_log_tail` interpolates: the tail, with decay and asymptote divided out."""
+    t = (u + 1) / 2
+    z = 3 / t - 3
+    if z < 3:
+        return 0.5 * math.erfc(z / math.sqrt(2)) * math.exp(0.5 * z * z) / t
+    # Laplace's continued fraction, where the product above would lose digits or overflow.
+    fraction = z
+    for term in range(100, 0, -1):
+        fraction = z + term / fraction
+    return 1 / (fraction * math.sqrt(2 * math.pi) * t)
+
+
+_TAIL_POLYNOMIAL = chebyshev.cheb2poly(
+    chebyshev.chebinterpolate(np.vectorize(_smooth_part), _TAIL_DEGREE)
+)[::-1]

@@ -6,8 +6,12 @@ effect of its state, one of the county and a deviation of that year. A county's
 published years and the noisy Ginis of its surveyed households, is weighed against the rest by its
 precision. The regression, the variances and how far a surveyed Gini can be trusted at all are
 learnt where Ginis are published.
+
+Where a county has a profile, the publisher's own Gini in it says far more than all of that. Those
+counties get a second fit, with that Gini among its predictors and with variances of its own.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -20,11 +24,14 @@ from ginigrid.functions.arithmetic import weighted_mean
 from ginigrid.functions.cells import state_of
 from ginigrid.models.linear import feature_vector, with_linear_prediction
 from ginigrid.operators.gini import weighted_gini
-from ginigrid.workspace import collect_small, materialize
+from ginigrid.workspace import collect_small, materialize, run_together
 
 # The Gini of fewer households says nothing about their county.
 MIN_SURVEYED = 5
 
+# With fewer published Ginis of profiled counties, a fit of their own would only echo them.
+MIN_PROFILED = 200
+
 _COVARIATES = ("ln(population_2010)", "ln(real_gdp)", "ln(med_rent_2br)", "rucc_2013")
 
 # Stands in for a variance that the data cannot estimate, or estimate as zero.
@@ -60,6 +67,7 @@ def county_evidence(
     surveyed: DataFrame,
     gdp: DataFrame,
     rents: DataFrame,
+    measures: DataFrame,
     first_year: int = FIRST_PANEL_YEAR,
     last_year: int = LAST_YEAR,
 ) -> DataFrame:
@@ -68,7 +76,8 @@ def county_evidence(
     evidence = county_list.join(published.select("fips").distinct(), "fips", "full").withColumn(
         "year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
     )
-    for yearly in (published, surveyed, gdp, rents):
+    profiled = measures.selectExpr(*PANEL_KEY, "if(gini3 BETWEEN 0 AND 1, gini3, null) AS gini3")
+    for yearly in (published, surveyed, gdp, rents, profiled):
         evidence = evidence.join(yearly, PANEL_KEY, "left")
     return evidence.fillna({"n_surveyed": 0})
 
@@ -77,11 +86,29 @@ def modelled_ginis(evidence: DataFrame) -> DataFrame:
     """A ``gini`` with ``std_error`` and 95% interval for every row of :func:`county_evidence`.
 
     A published Gini is taken as it is, with no error. ``basis`` names the best evidence there was:
-    'published', the county's 'other_years', its households in the 'survey', or the 'regression'.
+    'published', the county's 'other_years', its 'profile', its households in the 'survey', or the
+    'regression'.
     """
-    evidence = materialize(evidence.withColumn("state", state_of("fips")))
+    usual = F.avg("gini3").over(Window.partitionBy("fips"))
+    evidence = materialize(evidence.withColumns({"state": state_of("fips"), "usual_gini3": usual}))
+    profiled = evidence.where("usual_gini3 IS NOT NULL")
+    if profiled.where("gini_published IS NOT NULL").count() < MIN_PROFILED:
+        return _estimates(evidence)
+    for_all, for_profiled = run_together(
+        evidence.sparkSession,
+        lambda: _estimates(evidence),
+        lambda: _estimates(profiled, ("usual_gini3", "gini3 - usual_gini3")),
+    )
+    return for_all.join(profiled, "fips", "left_anti").unionByName(for_profiled).select(
+        *for_all.columns
+    )
+
+
+def _estimates(evidence: DataFrame, profile_terms: Sequence[str] = ()) -> DataFrame:
+    """One fit of the model, for all rows of a stored ``evidence``."""
     years = collect_small(evidence.select("year").distinct(), "panel years")
-    features = feature_vector([f"year = {year}" for (year,) in sorted(years)], _COVARIATES)
+    effects = [f"year = {year}" for (year,) in sorted(years)]
+    features = feature_vector([*effects, *profile_terms], _COVARIATES)
     published = F.col("gini_published")
     fitted = with_linear_prediction(evidence, features, published).selectExpr(
         "*", "gini_published - prediction AS residual", "gini_surveyed - prediction AS hint"
@@ -89,6 +116,7 @@ def modelled_ginis(evidence: DataFrame) -> DataFrame:
     basis = (
         F.when(published.isNotNull(), "published")
         .when(F.count(published).over(Window.partitionBy("fips")) > 0, "other_years")
+        .when(F.lit(bool(profile_terms)), "profile")
         .when(F.col("county_precision") > 0, "survey")
         .otherwise("regression")
     )

@@ -81,10 +81,10 @@ def small_area_gini_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def small_area_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the small-area model knows about every county and year."""
-    covariates = map(stored, (read_counties, read_real_gdp, read_county_rents))
-    counties, incomes, county_list, gdp, rents = read_all(
+    covariates = map(stored, (read_counties, read_real_gdp, read_county_rents, read_measures))
+    counties, incomes, county_list, *yearly = read_all(
         spark, data_dir, county_counts, county_incomes, *covariates
     )
     published = observed.observed_ginis(counties, merge_groups(incomes, observed.STATE_YEAR))
     surveyed = small_area.surveyed_ginis(incomes)
-    return small_area.county_evidence(county_list, published, surveyed, gdp, rents)
+    return small_area.county_evidence(county_list, published, surveyed, *yearly)

@@ -198,6 +198,24 @@ def test_held_out_answers_do_not_leak_and_odd_traits_still_get_a_prediction(spar
         assert [one[key][-1] for key in one] == pytest.approx([other[key][-1] for key in one])
 
 
+def test_five_distinct_profiles_give_five_types(spark):
+    counts = ", ".join(f"double(if({b} = id * 3, 500, 0) + pmod(hash(id, {b}), 9) + 1)" for b in range(16))
+    five = spark.range(5).selectExpr("2010 AS year", "string(id) AS geoid", f"array({counts}) AS counts")
+    five = five.withColumn("n_households", F.expr("aggregate(counts, 0D, (a, b) -> a + b)"))
+    assert [row.cluster_id for row in sorted(clusters.distribution_types(five).collect())] == [1, 2, 3, 4, 5]
+
+
+def test_the_vectorised_normal_tail_has_full_precision():
+    z = np.linspace(0, 37, 3001)
+    exact = [math.log(0.5 * math.erfc(value / math.sqrt(2))) for value in z]
+    assert lognormal._log_tail(z) == pytest.approx(exact, rel=1e-13)
+
+
+def test_a_fit_that_does_not_converge_is_reported_and_withheld(monkeypatch, caplog):
+    monkeypatch.setattr(lognormal, "_MAX_STEPS", 1)
+    assert np.isnan(lognormal._maximise(np.full((1, 16), 1 / 16))).all() and "did not converge" in caplog.text
+
+
 def test_small_area_estimates_beat_both_their_ingredients_and_cover_the_truth(spark):
     rng = random.Random(8)
     rows, truth = [], {}
@@ -212,7 +230,7 @@ def test_small_area_estimates_beat_both_their_ingredients_and_cover_the_truth(sp
             rows.append((year, fips, published, surveyed, size, grade, None, rng.choice([None, 0, 2.0]), 800))
     schema = (
         "year int, fips string, gini_published double, gini_surveyed double, n_surveyed bigint, "
-        "rucc_2013 int, population_2010 double, real_gdp double, med_rent_2br double"
+        "rucc_2013 int, population_2010 double, real_gdp double, med_rent_2br double, gini3 double"
     )
     result = small_area.modelled_ginis(frame(spark, schema, rows)).toPandas()
     result["error"] = result.gini - [truth[key] for key in zip(result.year, result.fips)]
@@ -232,13 +250,20 @@ def test_every_sample_county_gets_a_gini_and_published_ones_keep_theirs(spark, s
         assert result[row.year, row.fips].gini == pytest.approx(row.gini_w)
 
 
-def test_held_out_sample_counties_fall_in_their_intervals(spark, sample_data):
-    evidence = materialize(estimates.small_area_evidence(spark, sample_data))
+@pytest.fixture(scope="module")
+def evidence(spark, sample_data):
+    return materialize(estimates.small_area_evidence(spark, sample_data))
+
+
+@pytest.mark.parametrize(("has_profile", "of_plain_mean"), [(True, 0.7), (False, 0.99)])
+def test_held_out_sample_counties_fall_in_their_intervals(evidence, has_profile, of_plain_mean):
+    withheld = ["gini_published"] if has_profile else ["gini_published", "gini3"]
     folds = []
     for fold in range(3):
         hidden = F.pmod(F.hash("fips"), 3) == fold
-        without = evidence.withColumn("gini_published", F.when(~hidden, F.col("gini_published")))
+        without = evidence.withColumns({name: F.when(~hidden, F.col(name)) for name in withheld})
         folds.append(small_area.modelled_ginis(without).where(hidden).toPandas())
     rows = pd.concat(folds).merge(evidence.toPandas(), on=["year", "fips"]).dropna(subset="gini_published")
-    assert 0.92 < rows.gini_published.between(rows.ci_low, rows.ci_high).mean() < 0.98
-    assert ((rows.gini - rows.gini_published) ** 2).mean() < rows.gini_published.var()
+    rows = rows[(rows.basis == "profile") == has_profile]
+    assert len(rows) > 3000 and 0.92 < rows.gini_published.between(rows.ci_low, rows.ci_high).mean() < 0.98
+    assert math.sqrt(((rows.gini - rows.gini_published) ** 2).mean()) < of_plain_mean * rows.gini_published.std()
