@@ -10,14 +10,13 @@ from ginigrid.definitions import BASE_YEAR, FIRST_PANEL_YEAR
 from ginigrid.sources.county_bins import read_county_counts
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import read_households
-from ginigrid.workspace import materialize
 
 
 def gini_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored Ginis. ``load_no`` says which load wrote a row."""
     measures = ", ".join(f"{name} double" for name in GINI_MEASURES)
     schema = f"year int, fips string, {measures}, load_no int"
-    return KeyedTable(spark, f"{output_dir}/county_gini_by_year", schema, PANEL_KEY, "year")
+    return KeyedTable(spark, f"{output_dir}/county_gini_by_year", schema, PANEL_KEY, ["year"])
 
 
 def load_years(
@@ -38,4 +37,4 @@ def load_years(
     incomes = income_tally(read_households(spark, data_dir, wanted), "state")
     counties = read_county_counts(spark, data_dir).where(wanted | (year == BASE_YEAR))
     ginis = county_ginis(counties, incomes).withColumn("load_no", F.lit(load_no))
-    gini_table(spark, output_dir).upsert(materialize(ginis))
+    gini_table(spark, output_dir).upsert(ginis)

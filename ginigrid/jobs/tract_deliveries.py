@@ -13,6 +13,7 @@ from ginigrid.sources.tables import read_table
 from ginigrid.sources.tracts import (
     ISSUE_ORDER,
     TRACT_KEY,
+    TRACT_POSITION,
     count_columns,
     current_tracts,
     has_valid_key,
@@ -29,11 +30,12 @@ def tract_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     counts = ", ".join(f"{name} double" for name in COUNT_COLUMNS)
     identity = "year int, geoid string, fips string, state string, row_no bigint"
     schema = f"{identity}, issued_at timestamp_ntz, {counts}"
-    return KeyedTable(spark, f"{output_dir}/tract_counts", schema, TRACT_KEY, "year")
+    folder = f"{output_dir}/tract_counts"
+    return KeyedTable(spark, folder, schema, TRACT_KEY, ["year"], TRACT_POSITION)
 
 
 def merge_delivery(delivered: DataFrame, output_dir: str, name: str) -> None:
-    """Merge one delivery into :func:`tract_table`, rewriting only the years that it mentions.
+    """Merge one delivery into :func:`tract_table`, rewriting only the buckets that it changes.
 
     The latest issue wins whenever it arrives, so deliveries may come in any order and more than
     once. Rows without a valid key are quarantined under the delivery's ``name``.

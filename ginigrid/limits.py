@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_WINDOW = "spark.ginigrid.maxRowsPerWindow"
 MAX_BROADCAST_ROWS = "spark.ginigrid.maxBroadcastRows"
+MAX_ROWS_PER_BUCKET = "spark.ginigrid.maxRowsPerBucket"
 
 
 def max_rows_per_window(spark: SparkSession) -> int:
@@ -22,3 +23,8 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle, which stands for the data's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_rows_per_bucket(spark: SparkSession) -> int:
+    """The most rows that a change to one row of a stored table may rewrite."""
+    return int(spark.conf.get(MAX_ROWS_PER_BUCKET, "1000000"))

@@ -1,18 +1,30 @@
 """Parquet tables that are replaced as a whole or kept current by upserts."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ginigrid.errors import IncompleteOutputError
-from ginigrid.operators.dedupe import latest_per_key
+from ginigrid.functions.intervals import count_at_most
+from ginigrid.limits import max_rows_per_bucket
 from ginigrid.storage import StoragePath, claim_folder
-from ginigrid.workspace import collect_small
+from ginigrid.workspace import collect_small, materialize
+
+MAX_PLACES = 1_000_000
 
 _PENDING, _PUBLISHED = "pending", "published"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FIRST_BUCKET = -(1 << 63)
+_QUANTILES = 32
+
+# For each partition's folder, the positions at which its buckets start.
+BucketStarts = dict[str, set[int]]
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -27,52 +39,85 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 class KeyedTable:
     """A table with one row per key, kept as plain Parquet in ``<folder>/current``.
 
-    An upsert rewrites only the values of ``partition`` that it touches; that column must follow
-    from the key. Overwriting Parquet is not atomic, so new content is first written in full to
-    ``<folder>/staged``. If a job stops while copying it into place, the next write finishes the
-    copy. There must be only one writer at a time.
+    It is divided by the integer columns ``partitions``, and below those into buckets: ranges of the
+    integer SQL expression ``position``, which are split as they fill. Both must follow from the
+    key. A change rewrites only the *place*, the innermost folder, in which its key falls.
+
+    Overwriting Parquet is not atomic, so new content is first written to ``<folder>/staged``. If a
+    job stops while copying it into place, the next write finishes the copy. There must be only one
+    writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    partition: str | None = None
+    partitions: Sequence[str] = ()
+    position: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         if self._state().read_text() == _PENDING:
             raise IncompleteOutputError(f"the last write to {self.folder} did not finish")
-        row = StructType.fromDDL(self.schema)
-        if not StoragePath(self.spark, f"{self.folder}/current").exists():
-            return self.spark.range(0).select(F.lit(None).cast(row).alias("row")).select("row.*")
-        return self._load("current").selectExpr(*row.names)
+        return self._read_places([""] if self._current().exists() else [])
+
+    def read_partitions(self, among: DataFrame) -> DataFrame:
+        """For a writer: the rows of just those partitions in which the rows ``among`` fall."""
+        wanted = _distinct_folders(among, self.partitions)
+        depth = len(self.partitions)
+        return self._read_places(
+            [place for place in self._places() if "/".join(place.split("/")[:depth]) in wanted]
+        )
 
-    def read_around(self, changes: DataFrame) -> DataFrame:
-        """For a writer: the rows of just those partitions in which ``changes`` fall."""
-        self.recover()
-        if self.partition is None:
-            return self.read()
-        touched = collect_small(changes.select(self.partition).distinct(), "partitions")
-        values, partition = [value for (value,) in touched], F.col(self.partition)
-        return self.read().where(partition.isin(values) | (partition.isNull() & (None in values)))
+    def upsert(self, offered: DataFrame, order: Sequence[str] = ()) -> None:
+        """Apply :meth:`changes`. Rows that lose or repeat what is stored cause no write at all."""
+        self.replace(self.changes(offered, order).select("new.*"))
 
-    def upsert(self, changes: DataFrame, order: Sequence[str] = ()) -> None:
-        """Insert new keys and replace existing ones. Repeating an upsert changes nothing.
+    def changes(self, offered: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """The ``offered`` rows that would alter the table, stored as ``new`` beside the ``old``.
 
-        Of the stored and changed rows of one key, the one that sorts last by the ``order`` columns
-        wins, and on a tie a change. For a partitioned table ``changes`` is read twice.
+        Of the stored and offered rows of one key, the one that sorts last by the SQL expressions
+        ``order`` wins, and on a tie an offered one.
         """
-        stored = self.read_around(changes).withColumn("is_new", F.lit(False))
-        both = stored.unionByName(changes.withColumn("is_new", F.lit(True)))
-        self.write(latest_per_key(both, self.keys, [*order, "is_new"]).drop("is_new"))
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, or the whole of an unpartitioned table."""
+        def entries(rows: DataFrame, name: str) -> DataFrame:
+            return self._typed(rows).select(
+                F.struct(*self.keys).alias("key"),
+                F.struct(*map(F.expr, order or ["0"])).alias(f"{name}_rank"),
+                F.struct("*").alias(name),
+            )
+
+        best = [F.max("new_rank").alias("new_rank"), F.max_by("new", "new_rank").alias("new")]
+        latest = materialize(entries(offered, "new").groupBy("key").agg(*best))
+        places = self._places()
+        touched = self._touched(latest.select("new.*"), _bucket_starts(places))
+        stored = entries(self._read_places(sorted(touched & places)), "old")
+        wins = "old IS NULL OR (new_rank >= old_rank AND new != old)"
+        return materialize(latest.join(stored, "key", "left").where(wins).select("new", "old"))
+
+    def replace(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Take out the keys of the ``removed`` rows, then put ``rows`` in. Pass stored ones."""
+        rows = self._typed(rows)
+        leaving = rows if removed is None else rows.union(self._typed(removed))
+        places = self._places()
+        starts = _bucket_starts(places)
+        touched = self._touched(leaving, starts)
+        if not touched:
+            return
+        key = F.struct(*self.keys)
+        stored = self._read_places(sorted(touched & places))
+        gone = leaving.select(key.alias("gone"))
+        content = stored.join(gone, key == F.col("gone"), "left_anti").union(rows)
+        filled = self._make_room(content, starts)
+        self.write(self._with_buckets(content, starts), sorted((touched & places) - filled - {""}))
+
+    def write(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        """Replace the places in which ``rows`` fall, or the whole of an undivided table."""
         self.recover()
         for part in ("staged", "current"):
             claim_folder(self.spark, f"{self.folder}/{part}")
         rows.write.mode("overwrite").parquet(f"{self.folder}/staged")
+        self._emptied().write_text(json.dumps(emptied))
         self._state().write_text(_PENDING)
         self._publish()
 
@@ -81,19 +126,109 @@ class KeyedTable:
         if self._state().read_text() == _PENDING:
             self._publish()
 
+    @property
+    def _levels(self) -> list[str]:
+        return [*self.partitions, "bucket"] if self.position else list(self.partitions)
+
+    def _places(self) -> set[str]:
+        """The places that exist, once any interrupted write is finished."""
+        self.recover()
+        if not self._levels:
+            return {""} if self._current().exists() else set()
+        pattern = "/".join(f"{level}=*" for level in self._levels)
+        return {found.name for found in self._current().matches(pattern, MAX_PLACES)}
+
+    def _touched(self, rows: DataFrame, starts: BucketStarts) -> set[str]:
+        return _distinct_folders(self._with_buckets(rows, starts), self._levels)
+
+    def _with_buckets(self, rows: DataFrame, starts: BucketStarts) -> DataFrame:
+        if self.position is None:
+            return rows
+        cuts = {folder: sorted(own) for folder, own in starts.items() if own - {_FIRST_BUCKET}}
+        if not cuts:
+            return rows.withColumn("bucket", F.lit(_FIRST_BUCKET))
+        listed = pa.table({"folder": list(cuts), "starts": list(cuts.values())})
+        in_folder = _folder_of(self.partitions) == F.col("folder")
+        joined = rows.join(F.broadcast(self.spark.createDataFrame(listed)), in_folder, "left")
+        below = count_at_most(F.col("starts"), max(map(len, cuts.values())), F.expr(self.position))
+        bucket = F.coalesce(F.get("starts", below - 1), F.lit(_FIRST_BUCKET))
+        return joined.select(*rows.columns, bucket.alias("bucket"))
+
+    def _make_room(self, content: DataFrame, starts: BucketStarts) -> set[str]:
+        """Add to ``starts`` until no bucket of ``content`` is too full; return its places."""
+        if self.position is None:
+            return self._touched(content, starts)
+        limit, position = max_rows_per_bucket(self.spark), F.expr(self.position)
+        shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES))
+        quantiles = F.percentile_approx(position, F.expr(f"array({shares})"), 10 * _QUANTILES)
+        while True:
+            placed = self._with_buckets(content, starts).groupBy(_folder_of(self._levels))
+            measured = placed.agg(F.count("*"), F.when(F.count("*") > limit, quantiles))
+            sizes, was_split = collect_small(measured, "buckets", MAX_PLACES), False
+            for place, size, marks in sizes:
+                if marks:
+                    # Pieces start about half full, which leaves them room to grow.
+                    cuts = set(marks[:: max(_QUANTILES * limit // (2 * size), 1)]) - {marks[0]}
+                    starts[place.rpartition("/")[0]] |= cuts
+                    was_split |= bool(cuts)
+            if not was_split:
+                return {place for place, *_ in sizes}
+
     def _publish(self) -> None:
-        staged = self._load("staged")
-        if self.partition is None:
-            writer = staged.write
+        staged, current = self._load(f"{self.folder}/staged", [""]), f"{self.folder}/current"
+        if self._levels:
+            writer = staged.hint("rebalance", *self._levels).write.partitionBy(*self._levels)
         else:
-            writer = staged.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            f"{self.folder}/current"
-        )
+            writer = staged.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
+        for place in json.loads(self._emptied().read_text() or "[]"):
+            nothing = staged.limit(0).drop(*self._levels)
+            nothing.write.mode("overwrite").parquet(f"{current}/{place}")
         self._state().write_text(_PUBLISHED)
 
-    def _load(self, part: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part}")
+    def _read_places(self, places: Sequence[str]) -> DataFrame:
+        if places:
+            return self._typed(self._load(f"{self.folder}/current", places))
+        row = F.lit(None).cast(StructType.fromDDL(self.schema))
+        return self.spark.range(0).select(row.alias("row")).select("row.*")
+
+    def _load(self, root: str, places: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, bucket bigint" if self.position else self.schema
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*[f"{root}/{place}" for place in places])
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        columns = (column.split() for column in self.schema.split(","))
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns])
+
+    def _current(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self.folder}/current")
 
     def _state(self) -> StoragePath:
         return StoragePath(self.spark, f"{self.folder}/_STATE")
+
+    def _emptied(self) -> StoragePath:
+        """The places that the staged write leaves without rows, which overwriting would miss."""
+        return StoragePath(self.spark, f"{self.folder}/staged/_EMPTIED")
+
+
+def _folder_of(levels: Sequence[str]) -> Column:
+    """The folder that Spark writes a row to when it divides a table by these integer columns."""
+    names = [
+        f"concat('{level}=', nvl(string(bigint({level})), '{_NULL_FOLDER}'))" for level in levels
+    ]
+    return F.concat_ws("/", *map(F.expr, names))
+
+
+def _distinct_folders(rows: DataFrame, levels: Sequence[str]) -> set[str]:
+    folders = rows.select(_folder_of(levels)).distinct()
+    return {folder for (folder,) in collect_small(folders, "partitions", MAX_PLACES)}
+
+
+def _bucket_starts(places: set[str]) -> BucketStarts:
+    """A bucket's folder is named for its first position, so the table needs no other record."""
+    starts = defaultdict(set)
+    for folder, _, name in (place.rpartition("/") for place in places):
+        if name.startswith("bucket="):
+            starts[folder].add(int(name.removeprefix("bucket=")))
+    return starts

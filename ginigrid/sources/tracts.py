@@ -11,6 +11,8 @@ from ginigrid.sources.tables import read_table
 
 TRACT_KEY = ("geoid", "year")
 ISSUE_ORDER = ("issued_at", "row_no")
+# Orders tracts by state and county, so that a county's revisions fall in few buckets of a table.
+TRACT_POSITION = "try_cast(geoid AS bigint)"
 LABEL_ROW_YEAR = "Data File Year"
 
 # The parts of a geoid and their widths.

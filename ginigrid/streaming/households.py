@@ -1,31 +1,36 @@
 """Cleaned households, and their state bin medians, from a stream of person rows.
 
-The stored table is the only state. It remembers each household's lowest ``row_no``, so an earlier
-row that arrives late replaces the household, and nothing is held in executor memory.
+All state is in stored tables, none in executor memory. A *ledger* has each household's lowest row
+so far, screened out or not. A batch is held against it, and only the households that it really
+changes reach the results. The ledger is updated last, so a batch that is replayed finds the same
+changes.
 """
 
-import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ginigrid.analysis.observed import bin_medians, income_tally
+from ginigrid.analysis.observed import STATE_YEAR, bin_medians, income_tally
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.sources import survey
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import HOUSEHOLD_COLUMNS, HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, Vintages
 from ginigrid.streaming.runner import maintain
-from ginigrid.storage import StoragePath
-from ginigrid.workspace import collect_small
-
-# Runs of four million serials share a partition. Deliveries are mostly runs of serials from one
-# sample, so a batch rewrites a few of the partitions, not the table.
-_SERIAL_RUN_BITS = 22
-_PARTITIONS = 8192
 
 _KEY = ("source", *HOUSEHOLD_KEY)
-_SCHEMA = f"{survey.HOUSEHOLD_SCHEMA}, row_no bigint, statefip int, countyfip int, shard int"
+_LEDGER_SCHEMA = f"{survey.HOUSEHOLD_SCHEMA}, row_no bigint, statefip int"
+_INCOME_TYPES = {
+    "year": "int",
+    "statefip": "int",
+    "source": "string",
+    "sample_id": "bigint",
+    "serial": "bigint",
+    "state": "string",
+    "hhincome": "bigint",
+    "hhwt": "double",
+}
 _MEDIAN_SCHEMA = (
     "year int, state string, bin_id int, n_households bigint, median_inc double, "
     "w_median_inc double"
@@ -37,72 +42,85 @@ def maintain_households(
 ) -> StreamingQuery:
     """Keep :func:`stored_households` current from a stream of person rows per vintage."""
     persons = _tagged(streams)
-    table = _first_rows(persons.sparkSession, f"{output_dir}/households")
+    table = _household_table(persons.sparkSession, output_dir)
 
-    def apply(batch: DataFrame) -> None:
-        table.write(_merged(table.read_around(batch), batch))
+    def apply(changes: DataFrame) -> None:
+        table.replace(*_moves(changes, HOUSEHOLD_COLUMNS, survey.passes_income_screen()))
 
-    return maintain(table, persons, apply, every)
+    return _follow_changes(table, persons, apply, every)
 
 
 def stored_households(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The cleaned households so far.
-
-    Those that fail the income screen are left out here but stay on record, so that a later row
-    cannot stand in for them.
-    """
-    recorded = _first_rows(spark, f"{output_dir}/households").read()
-    return recorded.where(survey.passes_income_screen()).selectExpr(*HOUSEHOLD_COLUMNS)
+    """The cleaned households so far, which ``households/current`` holds as plain Parquet."""
+    return _household_table(spark, output_dir).read()
 
 
 def bin_median_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The exact medians so far, per year, state and bin."""
-    keys = ("year", "state", "bin_id")
+    keys = (*STATE_YEAR, "bin_id")
     return KeyedTable(spark, f"{output_dir}/state_bin_medians", _MEDIAN_SCHEMA, keys)
 
 
 def maintain_bin_medians(
     streams: Vintages, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`bin_median_table` current, recomputing only the years that a batch can affect."""
+    """Keep :func:`bin_median_table` current.
+
+    Incomes are stored by year and state, and a batch reads and recomputes only those state-years in
+    which one arrives, changes or leaves.
+    """
     persons = _tagged(streams)
-    spark = persons.sparkSession
-    medians = bin_median_table(spark, output_dir)
-    households = _first_rows(spark, f"{medians.folder}/households")
-    # A replaced household may leave its year. That is noted before the merge erases the trace.
-    stale_note = StoragePath(spark, f"{medians.folder}/_STALE_YEARS")
-
-    def apply(batch: DataFrame) -> None:
-        neighbours = households.read_around(batch)
-        affected = neighbours.select("year").union(batch.select("year")).distinct()
-        stale = {year for (year,) in collect_small(affected, "survey years")}
-        stale.update(json.loads(stale_note.read_text() or "[]"))
-        stale_note.write_text(json.dumps(sorted(stale)))
-
-        households.write(_merged(neighbours, batch))
-        is_stale = F.col("year").isin(sorted(stale))
-        counted = households.read().where(is_stale & survey.passes_income_screen())
-        fresh = bin_medians(income_tally(counted, "state"), "state")
-        kept = medians.read_around(fresh).where(~is_stale)
+    medians = bin_median_table(persons.sparkSession, output_dir)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _INCOME_TYPES.items())
+    area = ("year", "statefip")
+    incomes = KeyedTable(
+        medians.spark, f"{medians.folder}/incomes", schema, (*area, *_KEY), area, "serial"
+    )
+
+    def apply(changes: DataFrame) -> None:
+        counts = survey.passes_income_screen() & F.isnotnull("hhincome")
+        arrived, left = _moves(changes, list(_INCOME_TYPES), counts)
+        stale = arrived.union(left)
+        if stale.isEmpty():
+            return
+        incomes.replace(arrived, left)
+        fresh = bin_medians(income_tally(incomes.read_partitions(stale), "state"), "state")
+        medians.recover()
+        kept = medians.read().join(stale.select(*STATE_YEAR).distinct(), STATE_YEAR, "left_anti")
         medians.write(kept.unionByName(fresh.select(*kept.columns)))
-        stale_note.write_text("[]")
 
-    return maintain(medians, persons, apply, every)
+    return _follow_changes(medians, persons, apply, every)
 
 
-def _first_rows(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, _SCHEMA, _KEY, "shard")
+def _household_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    folder = f"{output_dir}/households"
+    return KeyedTable(spark, folder, survey.HOUSEHOLD_SCHEMA, _KEY, ["sample_id"], "serial")
 
 
 def _tagged(streams: Vintages) -> DataFrame:
-    """The household fields of all person rows, with their ``source`` and ``shard``."""
+    """The household fields of all person rows, with their ``source``."""
     fields = (*HOUSEHOLD_KEY, "row_no", *HOUSEHOLD_FIELDS)
-    rows = survey.per_vintage(streams, lambda persons: persons.selectExpr(*fields))
-    run = F.hash("sample_id", F.shiftright("serial", _SERIAL_RUN_BITS))
-    return rows.withColumn("shard", F.pmod(run, _PARTITIONS))
+    return survey.per_vintage(streams, lambda persons: persons.selectExpr(*fields))
+
+
+def _follow_changes(
+    result: KeyedTable, persons: DataFrame, apply: Callable[[DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """Call ``apply``, which must be safe to repeat, with the first rows that each batch changes."""
+    folder = f"{result.folder}/ledger"
+    ledger = KeyedTable(result.spark, folder, _LEDGER_SCHEMA, _KEY, ["sample_id"], "serial")
+
+    def take_in(batch: DataFrame) -> None:
+        firsts = survey.clean_fields(first_per_key(batch, _KEY, "row_no"))
+        changes = ledger.changes(firsts, order=["~row_no"])
+        apply(changes)
+        ledger.replace(changes.select("new.*"))
+
+    return maintain(result, persons, take_in, every)
 
 
-def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The cleaned first row of each household among the stored rows and those of a batch."""
-    candidates = stored.selectExpr(*batch.columns).union(batch)
-    return survey.clean_fields(first_per_key(candidates, _KEY, "row_no"))
+def _moves(changes: DataFrame, columns: Sequence[str], counts: Column) -> list[DataFrame]:
+    """What arrives in and what leaves a table of these columns of the households that count."""
+    new, old = (F.struct(*[f"{side}.{name}" for name in columns]) for side in ("new", "old"))
+    differing = changes.where(new != old)
+    return [differing.select(side).where(counts).select(*columns) for side in ("new.*", "old.*")]

@@ -19,11 +19,16 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     """A session for streams whose totals are few, however many rows they sum up.
 
     Spark commits one state store per shuffle partition and batch, so the thousands of partitions
-    that suit batch jobs would cost far more than the totals. Scans keep their full parallelism.
+    that suit batch jobs would cost far more than the totals. Scans keep their full parallelism,
+    and every other setting is the caller's.
     """
     if int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= _SMALL_STATE_PARTITIONS:
         return spark
     session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
     session.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
     return session
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ginigrid.analysis.tracts import tract_ginis
 from ginigrid.sources.stored_tables import KeyedTable
-from ginigrid.sources.tracts import ISSUE_ORDER, TRACT_KEY, current_tracts
+from ginigrid.sources.tracts import ISSUE_ORDER, TRACT_KEY, TRACT_POSITION, current_tracts
 from ginigrid.streaming.runner import maintain
 from ginigrid.workspace import materialize
 
@@ -23,7 +23,8 @@ _COLUMN_TYPES = {
 def tract_gini_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The Ginis of the issue in force for every tract and year, divided by year."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMN_TYPES.items())
-    return KeyedTable(spark, f"{output_dir}/tract_ginis", schema, TRACT_KEY, "year")
+    folder = f"{output_dir}/tract_ginis"
+    return KeyedTable(spark, folder, schema, TRACT_KEY, ["year"], TRACT_POSITION)
 
 
 def maintain_tract_ginis(
@@ -37,7 +38,6 @@ def maintain_tract_ginis(
     fixed_values = materialize(bin_values)
 
     def apply(batch: DataFrame) -> None:
-        scored = tract_ginis(current_tracts(batch), fixed_values)
-        table.upsert(materialize(scored.selectExpr(*_COLUMN_TYPES)), ISSUE_ORDER)
+        table.upsert(tract_ginis(current_tracts(batch), fixed_values), ISSUE_ORDER)
 
     return maintain(table, deliveries, apply, every)

@@ -1,13 +1,17 @@
 """Streaming jobs over made-up deliveries that come late, twice or in the middle of a failure."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ginigrid import limits
 from ginigrid.definitions import BIN_EDGES
+from ginigrid.plans.inputs import household_microdata
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.streaming import households, inbox, totals, tracts
+from ginigrid.streaming.runner import small_state_session
 from tests import brute_force
 from tests.building import RELEASED, by_key, deliver, files_of, person, tract
 
@@ -34,8 +38,8 @@ def feed_and_fail(feed, monkeypatch):
     """Like ``feed``, but the job dies right after its first write, before the batch is recorded."""
     write = KeyedTable.write
 
-    def write_and_die(table, rows):
-        write(table, rows)
+    def write_and_die(table, *content):
+        write(table, *content)
         raise OSError("connection lost")
 
     def run(job, **deliveries):
@@ -46,7 +50,7 @@ def feed_and_fail(feed, monkeypatch):
     return run
 
 
-def test_the_lowest_row_number_decides_whenever_it_arrives(spark, feed, output):
+def test_the_lowest_row_number_decides_whenever_it_arrives(spark, feed, output, tmp_path):
     feed(
         inbox.household_dedupe,
         survey_persons=[person(1, 100, row_no=50), person(2, 200, 2007, row_no=51)],
@@ -63,6 +67,28 @@ def test_the_lowest_row_number_decides_whenever_it_arrives(spark, feed, output):
     stored = households.stored_households(spark, output).select("year", "serial", "hhincome")
     assert sorted(stored.collect()) == [(2007, 2, 200), (2010, 1, None), (2018, 3, 0)]
     assert before.items() & files_of(output).items()
+    plain, expected = spark.read.parquet(f"{output}/households/current"), household_microdata(spark, str(tmp_path))
+    assert set(plain.columns) == {*expected.columns, "bucket"}
+    assert sorted(plain.select(*expected.columns).collect()) == sorted(expected.collect())
+
+
+def test_only_the_state_years_that_a_household_leaves_and_enters_are_recomputed(spark, feed, output, monkeypatch):
+    everyone = [person(n, 100, year, statefip=n, row_no=year + 10 * n) for n in (3, 7, 9) for year in (2010, 2011)]
+    feed(inbox.state_bin_medians, survey_persons=everyone)
+    tallied, tally = [], households.income_tally
+
+    def watched_tally(incomes, area):
+        tallied.append({re.search(r"year=(\d+)/statefip=(\d+)", path).groups() for path in incomes.inputFiles()})
+        return tally(incomes, area)
+
+    monkeypatch.setattr(households, "income_tally", watched_tally)
+    before = {path: time for path, time in files_of(output).items() if "progress" not in path.parts}
+    feed(inbox.state_bin_medians, survey_persons=[*everyone, person(3, 999, row_no=9000)])
+    assert tallied == [] and before.items() <= files_of(output).items()
+    feed(inbox.state_bin_medians, survey_persons=[person(3, 300, statefip=7, row_no=1)])
+    assert tallied == [{("2010", "3"), ("2010", "7")}]
+    medians = by_key(households.bin_median_table(spark, output).read(), "year", "state")
+    assert len(medians) == 5 and (2010, "03") not in medians and medians[2010, "07"].median_inc == 200
 
 
 def test_medians_drop_a_year_that_its_only_household_leaves_despite_a_failure(spark, feed, feed_and_fail, output):
@@ -130,3 +156,10 @@ def test_few_totals_get_few_state_stores_whatever_the_session_says(spark, tmp_pa
     inbox.intake_monitor(wide, str(tmp_path), output).awaitTermination()
     assert len(list(tmp_path.glob("output/weekly_intake/progress/state/0/[0-9]*"))) == 8
     assert wide.conf.get("spark.sql.shuffle.partitions") == "300"
+
+
+def test_the_session_for_few_totals_keeps_the_callers_settings(spark):
+    wide, settings = spark.newSession(), {"spark.sql.files.maxPartitionBytes": "7m", limits.MAX_BROADCAST_ROWS: "5"}
+    for name, value in {**settings, "spark.sql.shuffle.partitions": "300"}.items():
+        wide.conf.set(name, value)
+    assert {**settings, "spark.sql.shuffle.partitions": "8"}.items() <= small_state_session(wide).conf.getAll.items()
