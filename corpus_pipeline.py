@@ -51,7 +51,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until the sources have their target weights.
 
-    A document that is taken several times has as many rows, with its id. One without words has none.
+    A document that is taken several times has as many rows, with its id. One without words has
+    none.
     """
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count().alias("size"))
     return whole_copies(mix_sources(sized, queries.MIX)).select("row.*")
@@ -80,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the ``documents`` of ``sf_dir``, and return the last one's result.
 
     Each result is written as Parquet under its stage's name and read again by the next stage. The
-    token files go to ``token_files``. ``output_dir`` must be new; by default it is in shared storage.
+    token files go to ``token_files``. ``output_dir`` must be new; by default it is in shared
+    storage.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
