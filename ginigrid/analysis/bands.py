@@ -78,6 +78,11 @@ def usable_breaks(bands: DataFrame) -> list[float] | None:
     return None
 
 
+def derived_breaks(incomes: DataFrame, base_year: int = BASE_YEAR) -> list[float] | None:
+    """The :func:`usable_breaks` that the base year of an income tally gives."""
+    return usable_breaks(bands_between(edge_ranks(incomes, base_year), base_year))
+
+
 def breaks_by_year(national: DataFrame) -> DataFrame:
     """Per ``base_year`` with at least two incomes, the rounded percent ranks of the bin edges."""
     ranks = ", ".join(

@@ -1,6 +1,7 @@
 """The command line. Every command names the folders that it reads and writes."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -9,10 +10,13 @@ from pyspark.sql import SparkSession
 
 from ginigrid.catalog import JOBS, QUERIES, STREAMS
 from ginigrid.errors import GinigridError, SetupError
-from ginigrid.jobs import county_tables, gini_loads, ingest, landing, tract_deliveries
+from ginigrid.jobs import county_tables, full_build, gini_loads, ingest, landing, tract_deliveries
+from ginigrid.options import DEFAULT_OPTIONS, PanelOptions
 from ginigrid.session import build_session
 from ginigrid.sources.csv_tables import write_csv
+from ginigrid.sources.survey import VINTAGES
 from ginigrid.sources.tables import read_table
+from ginigrid.sources.yearly_files import Manifest
 from ginigrid.storage import StoragePath
 
 _FOLDERS = {
@@ -20,6 +24,7 @@ _FOLDERS = {
     "files": "folder of delivered files",
     "output": "folder to write tables into",
 }
+_MANIFEST_FORM = "JSON file of {table: {file name: year}}"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,9 +51,41 @@ def _listing() -> str:
     return "\n".join(lines) + "\n"
 
 
+def _manifests(spark: SparkSession, options: argparse.Namespace) -> dict[str, Manifest]:
+    if options.years is None:
+        return {}
+    try:
+        tables = json.loads(StoragePath(spark, options.years).read_text())
+        return {
+            table: {name: int(year) for name, year in years.items()}
+            for table, years in tables.items()
+        }
+    except (AttributeError, TypeError, ValueError) as error:
+        raise SetupError(f"{options.years} is not a {_MANIFEST_FORM}") from error
+
+
+def _panel_options(options: argparse.Namespace) -> PanelOptions:
+    return PanelOptions(
+        options.screen, options.base_year, options.breaks, options.fix_severe_burden
+    )
+
+
+def _breaks(text: str) -> list[float] | None:
+    return None if text == "derived" else [float(part) for part in text.split(",")]
+
+
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """go from folders of delivered files to the panel, redoing only what changed"""
+    years, sources = _manifests(spark, options), dict(options.source)
+    full_build.build_panel(
+        spark, options.files, options.output, years, _panel_options(options), sources
+    )
+
+
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """turn delivered CSV or Stata files into a raw table"""
-    landing.land(spark, options.table, options.files, options.pattern, options.data)
+    years = _manifests(spark, options).get(options.table)
+    landing.land(spark, options.table, options.files, options.pattern, options.data, years)
 
 
 def _store_households(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -58,7 +95,9 @@ def _store_households(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """build the panel, running only the stages that are unfinished or out of date"""
-    county_tables.rebuild(spark, options.data, options.output, force=options.force)
+    county_tables.rebuild(
+        spark, options.data, options.output, force=options.force, options=_panel_options(options)
+    )
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -94,7 +133,8 @@ def _merge_tracts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest_rents(spark: SparkSession, options: argparse.Namespace) -> None:
     """load a folder of yearly rent files into a table of rent areas"""
-    ingest.ingest_rent_folder(spark, options.files, options.output)
+    years = _manifests(spark, options).get("rent_lines")
+    ingest.ingest_rent_folder(spark, options.files, options.output, years)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,6 +155,12 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return sub
 
+    build = command("build", _build, "files", "output")
+    build.add_argument(
+        "--source", nargs=2, action="append", default=[], metavar=("TABLE", "FOLDER/PATTERN"),
+        help="where a table's files lie, if not in the usual place",
+    )
+
     land = command("land", _land, "files", "data")
     land.add_argument("table", choices=landing.READERS)
     land.add_argument("--pattern", default="*.csv", help="names to read (default: %(default)s)")
@@ -124,6 +170,24 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("rebuild", _rebuild, "data", "output")
     rebuild.add_argument("--force", action="store_true", help="also redo stages that are current")
 
+    for sub in (build, rebuild):
+        sub.add_argument(
+            "--screen", nargs="*", choices=VINTAGES, default=DEFAULT_OPTIONS.screened,
+            help="vintages that drop unknown and negative incomes (default: that of 2018)",
+        )
+        sub.add_argument(
+            "--base-year", type=int, default=DEFAULT_OPTIONS.base_year,
+            help="year whose counts the instrument holds fixed (default: %(default)s)",
+        )
+        sub.add_argument(
+            "--breaks", type=_breaks, default=DEFAULT_OPTIONS.breaks,
+            help="the 15 band limits, with commas, or 'derived' to take them from the base year",
+        )
+        sub.add_argument(
+            "--fix-severe-burden", action="store_true",
+            help="count severely burdened owners without a mortgage, and none twice",
+        )
+
     job, query = command("job", _job, "data", "output"), command("query", _query, "data")
     stream = command("stream", _stream, "data", "output")
     for sub, names in ((job, JOBS), (query, QUERIES), (stream, STREAMS)):
@@ -142,5 +206,6 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge-tracts", _merge_tracts, "data", "output")
     merge.add_argument("--delivery", required=True, help="name to quarantine rejected rows under")
 
-    command("ingest-rents", _ingest_rents, "files", "output")
+    for sub in (build, land, command("ingest-rents", _ingest_rents, "files", "output")):
+        sub.add_argument("--years", help=f"{_MANIFEST_FORM}; by default years follow name order")
     return parser

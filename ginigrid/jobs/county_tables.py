@@ -2,7 +2,7 @@
 
 The Gini, covariate and rent stages are independent and each write a cleaned CSV table. The panel
 stage reads those three files. A stage's last act is to record in its output folder what it was
-built from; an output without that record, or built from other inputs, counts as unfinished.
+built from and with which options; an output whose record is lacking or differs is unfinished.
 """
 
 import logging
@@ -13,14 +13,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ginigrid.analysis.housing import COVARIATES
+from ginigrid.analysis.bands import derived_breaks
+from ginigrid.analysis.housing import COVARIATES, county_covariates
+from ginigrid.analysis.instrument import county_ginis
+from ginigrid.analysis.observed import income_tally
 from ginigrid.analysis.panel import GINI_MEASURES, PANEL_COLUMNS, PANEL_KEY, assemble_panel
+from ginigrid.definitions import BAND_BREAKS
 from ginigrid.errors import IncompleteOutputError
 from ginigrid.functions.cells import zero_pad
 from ginigrid.operators.dedupe import require_unique
-from ginigrid.plans import counties, inputs, instruments
+from ginigrid.options import DEFAULT_OPTIONS, PanelOptions
+from ginigrid.plans import inputs
+from ginigrid.plans.shared import county_counts
 from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
-from ginigrid.sources.survey import VINTAGES
+from ginigrid.sources.profiles import read_measures
+from ginigrid.sources.survey import VINTAGES, read_households
 from ginigrid.sources.tables import tables_signature
 from ginigrid.storage import BuildRecord
 from ginigrid.workspace import materialize, run_together, scratch_folder
@@ -35,7 +42,8 @@ _COLUMN_TYPES = {"year": "int", "fips": "string", "rucc_2013": "int"}
 class Stage:
     """One written table: where it goes, what it is built from and how.
 
-    ``compute`` takes the session, the data folder and the tables of the stages in ``needs``.
+    ``compute`` takes the session, the data folder, the tables of the stages in ``needs``, and by
+    name those of the :class:`~ginigrid.options.PanelOptions` that ``uses`` lists.
     """
 
     name: str
@@ -44,17 +52,24 @@ class Stage:
     raw_tables: Sequence[str]
     compute: Callable[..., DataFrame]
     needs: Sequence["Stage"] = ()
+    uses: Sequence[str] = ()
 
     def path(self, output_dir: str) -> str:
         """The folder of CSV files."""
         return f"{output_dir}/{self.table}"
 
-    def run(self, spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    def run(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str,
+        options: PanelOptions = DEFAULT_OPTIONS,
+    ) -> DataFrame:
         """Write or replace the table, and return its rows as written."""
         needed = [need.read(spark, output_dir) for need in self.needs]
-        built_from = self._inputs(spark, data_dir, output_dir)
-        rows = self.compute(spark, data_dir, *needed).selectExpr(*self.columns)
-        tidy = without_non_finite(rows).sortWithinPartitions(*PANEL_KEY)
+        built_from = self._inputs(spark, data_dir, output_dir, options)
+        rows = self.compute(spark, data_dir, *needed, **self._chosen(options))
+        tidy = without_non_finite(rows.selectExpr(*self.columns)).sortWithinPartitions(*PANEL_KEY)
         with self._record(spark, output_dir).rewriting(built_from):
             write_csv(tidy, self.path(output_dir))
         log.info("stage %s wrote %s", self.name, self.path(output_dir))
@@ -68,20 +83,48 @@ class Stage:
         rows = read_csv(spark, self.path(output_dir), schema)
         return rows.withColumn("fips", zero_pad(F.col("fips"), 5))
 
-    def is_current(self, spark: SparkSession, data_dir: str, output_dir: str) -> bool:
-        """Whether the table was written completely, from the inputs as they are now."""
+    def is_current(
+        self, spark: SparkSession, data_dir: str, output_dir: str, options: PanelOptions
+    ) -> bool:
+        """Whether the table was written completely, from the inputs and options as they are now."""
         recorded = self._record(spark, output_dir).inputs()
-        return recorded is not None and recorded == self._inputs(spark, data_dir, output_dir)
+        return bool(recorded) and recorded == self._inputs(spark, data_dir, output_dir, options)
+
+    def _chosen(self, options: PanelOptions) -> dict[str, object]:
+        return {name: getattr(options, name) for name in self.uses}
 
     def _record(self, spark: SparkSession, output_dir: str) -> BuildRecord:
         return BuildRecord(spark, self.path(output_dir))
 
-    def _inputs(self, spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    def _inputs(
+        self, spark: SparkSession, data_dir: str, output_dir: str, options: PanelOptions
+    ) -> str:
+        chosen = [f"{name} = {value}\n" for name, value in self._chosen(options).items()]
         earlier = [
             f"{need.table}: {need._record(spark, output_dir).note.signature()}\n"
             for need in self.needs
         ]
-        return tables_signature(spark, data_dir, self.raw_tables) + "".join(earlier)
+        return tables_signature(spark, data_dir, self.raw_tables) + "".join(earlier + chosen)
+
+
+def _ginis(
+    spark: SparkSession,
+    data_dir: str,
+    screened: Sequence[str],
+    base_year: int,
+    breaks: Sequence[float] | None,
+) -> DataFrame:
+    counties, incomes = run_together(
+        spark,
+        lambda: county_counts(spark, data_dir),
+        lambda: income_tally(read_households(spark, data_dir, screened=screened), "state"),
+    )
+    breaks = breaks or derived_breaks(incomes, base_year) or BAND_BREAKS
+    return county_ginis(counties, incomes, base_year, breaks)
+
+
+def _covariates(spark: SparkSession, data_dir: str, fix_severe_burden: bool) -> DataFrame:
+    return county_covariates(read_measures(spark, data_dir), fix_severe_burden)
 
 
 def _checked_panel(
@@ -98,14 +141,16 @@ GINI = Stage(
     "county_gini",
     (*PANEL_KEY, *GINI_MEASURES),
     (*VINTAGES, "county_bins_early", "county_bins_late"),
-    instruments.county_gini,
+    _ginis,
+    uses=("screened", "base_year", "breaks"),
 )
 COVARIATE = Stage(
     "covariates",
     "county_covariates",
     (*PANEL_KEY, *COVARIATES),
     ("county_profiles",),
-    counties.county_covariates,
+    _covariates,
+    uses=("fix_severe_burden",),
 )
 RENT = Stage(
     "rent",
@@ -131,19 +176,21 @@ def rebuild(
     output_dir: str,
     stages: Sequence[Stage] = (PANEL,),
     force: bool = False,
+    options: PanelOptions = DEFAULT_OPTIONS,
 ) -> list[str]:
     """Bring independent ``stages`` and all that they need up to date, and name those that ran.
 
     A stage that is current is left untouched unless ``force`` is set, so after a failure the same
-    call picks up where the last one stopped.
+    call picks up where the last one stopped, and other ``options`` redo only the stages they
+    affect.
     """
 
     def update(stage: Stage) -> list[str]:
-        done = rebuild(spark, data_dir, output_dir, stage.needs, force)
-        if not force and not done and stage.is_current(spark, data_dir, output_dir):
+        done = rebuild(spark, data_dir, output_dir, stage.needs, force, options)
+        if not force and not done and stage.is_current(spark, data_dir, output_dir, options):
             log.info("stage %s is current", stage.name)
             return done
-        stage.run(spark, data_dir, output_dir)
+        stage.run(spark, data_dir, output_dir, options)
         return [*done, stage.name]
 
     results = run_together(spark, *[partial(update, stage) for stage in stages])

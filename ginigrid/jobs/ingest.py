@@ -8,8 +8,9 @@ from ginigrid.sources.csv_tables import read_csv, write_csv
 from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles
 from ginigrid.sources.stored_tables import replace_table
 from ginigrid.sources.tables import SCHEMAS, read_table, table_path, tables_signature
+from ginigrid.sources.yearly_files import Manifest
 from ginigrid.storage import BuildRecord
-from ginigrid.workspace import materialize, run_together, scratch_folder
+from ginigrid.workspace import materialize, run_together, scratch_folder, store
 
 PERSON_COLUMNS = (
     "source", *survey.PERSON_KEY, "year", "statefip", "countyfip", "hhwt", "perwt", "hhincome",
@@ -18,15 +19,16 @@ PERSON_COLUMNS = (
 
 
 def ingest_rent_folder(
-    spark: SparkSession, folder: str, output_dir: str | None = None
+    spark: SparkSession, folder: str, output_dir: str | None = None, years: Manifest | None = None
 ) -> DataFrame:
     """Load a folder of yearly rent files, each by its own header, into one table of rent areas.
 
+    ``years`` names the files and dates them; without it the years follow the order of the names.
     Lines without an area code, such as blanks and footers, are quarantined with their file name.
     """
     output_dir = output_dir or scratch_folder(spark, "rent-areas")
-    files = DeliveredFiles(spark, folder, f"*{rents.RENT_FILES.suffix}")
-    parsed = rents.parse_lines(files.lines(), rents.file_layouts(files.headers()))
+    files = DeliveredFiles(spark, folder, f"*{rents.RENT_FILES.suffix}", years)
+    parsed = rents.parse_lines(files.lines(), rents.file_layouts(files.headers(), years))
     as_delivered = F.when(F.isnull("area_code"), F.struct(*ORIGIN_COLUMNS, "line_text"))
     stored = materialize(parsed.select(*rents.AREA_COLUMNS, as_delivered.alias("unkeyed")))
     unkeyed = stored.where("area_code IS NULL").select("unkeyed.*")
@@ -57,7 +59,7 @@ def stata_extract_ingest(
     """Decode all Stata extracts into one person table. Damaged files are quarantined, with why."""
     output_dir = output_dir or scratch_folder(spark, "extracts")
     files = read_table(spark, data_dir, "stata_extracts")
-    decoded = materialize(stata.decode_extracts(files))
+    decoded = store(stata.decode_extracts(files), "decoded")
     problems = decoded.where("problem IS NOT NULL").select("file_id", "problem")
     return _store_both(
         stata.readable_records(decoded),

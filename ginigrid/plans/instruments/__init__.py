@@ -67,7 +67,7 @@ def calibrated_instrument_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     If the derived bands are unusable the fixed ones apply, and ``calibrated`` is false.
     """
     counties, national = read_all(spark, data_dir, county_counts, national_incomes)
-    derived = bands.usable_breaks(bands.bands_between(bands.edge_ranks(national)))
+    derived = bands.derived_breaks(national)
     medians = bands.band_medians(bands.banded_incomes(national, derived or BAND_BREAKS))
     ginis = instrument.instrument_ginis(counties, "fips", medians)
     return ginis.withColumn("calibrated", F.lit(derived is not None))

@@ -7,11 +7,13 @@ from ginigrid.functions.intervals import bin_label
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.sources import gdp, profiles, rents, stata, survey, tracts
 from ginigrid.sources.tables import read_table
+from ginigrid.sources.yearly_files import recorded_years
 
 
 def dated_rent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the yearly rent files, each with the year that its file's name implies."""
-    manifest = rents.RENT_FILES.manifest(read_table(spark, data_dir, "rent_files"))
+    manifest = recorded_years(spark, data_dir, "rent_lines")
+    manifest = manifest or rents.RENT_FILES.manifest(read_table(spark, data_dir, "rent_files"))
     return rents.RENT_FILES.tag(read_table(spark, data_dir, "rent_lines"), manifest)
 
 

@@ -8,7 +8,7 @@ from ginigrid.functions.binned import pool_counts
 from ginigrid.functions.cells import calendar_year, code, number_elements, state_of
 from ginigrid.functions.intervals import bin_label
 from ginigrid.sources.tables import read_table
-from ginigrid.sources.yearly_files import Manifest, YearlyFiles
+from ginigrid.sources.yearly_files import Manifest, YearlyFiles, recorded_years
 
 EARLY_FILES = YearlyFiles("early county bin files", "with_ann.csv", BASE_YEAR, 2009)
 LATE_SUFFIX = "county.csv"
@@ -19,6 +19,7 @@ def read_published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_rows(
         read_table(spark, data_dir, "county_bins_early"),
         read_table(spark, data_dir, "county_bins_late"),
+        recorded_years(spark, data_dir, "county_bins_early"),
     )
 
 

@@ -1,21 +1,29 @@
 """Reading folders of delivered files, with each row's file name and order of arrival."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ginigrid.errors import LayoutError
+from ginigrid.errors import LayoutError, TooManyRowsError
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.reshape import BYTE_ORDER_MARK
 from ginigrid.operators.slices import sum_before
 from ginigrid.sources.tables import text_schema
-from ginigrid.storage import StoragePath
+from ginigrid.sources.yearly_files import Manifest
+from ginigrid.storage import Match, StoragePath, as_glob
 from ginigrid.workspace import collect_small
 
+log = logging.getLogger(__name__)
+
 ORIGIN_COLUMNS = ("row_no", "file_id", "file_name", "modified_at")
 
+# One task numbers the files of a delivery.
+MAX_FILES = 1_000_000
+
+_SUCCESS_MARK = "_SUCCESS"
+
 # A row number is the position of the row's input split, in blocks of 64 KiB, followed by a counter
 # of 31 bits. That orders up to 256 TiB without a shuffle, as long as no split is below one block.
 _BLOCK_BITS, _COUNTER_BITS = 16, 31
@@ -25,23 +33,47 @@ class DeliveredFiles:
     """The files directly in ``folder`` whose names match the glob ``pattern``.
 
     A match may also be a folder of part files, each with the same header, which then count as one
-    delivered file. Every reader puts the ``ORIGIN_COLUMNS`` first.
+    delivered file. With a manifest of ``years``, the files are those that it names, and ``absent``
+    has the ones that are not there. A file that Spark would pass over in silence is refused by
+    name. Every reader puts the ``ORIGIN_COLUMNS`` first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pattern: str) -> None:
-        self.spark, self.pattern = spark, pattern
-        self._glob = f"{folder}/{pattern}"
-        try:
-            self._binary = self._reader().format("binaryFile").load(self._glob)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise LayoutError(f"no files match {self._glob}") from error
-        self._listing = _list_files(self._binary, StoragePath(spark, folder).qualified())
+    def __init__(
+        self, spark: SparkSession, folder: str, pattern: str, years: Manifest | None = None
+    ) -> None:
+        self.spark, self.pattern, self.years = spark, pattern, years
+        self._folder = StoragePath(spark, folder).qualified()
+        found = StoragePath(spark, folder).matches(pattern if years is None else "*", MAX_FILES)
+        self._matches = [
+            match
+            for match in found
+            if (match.name != _SUCCESS_MARK if years is None else match.name in years)
+        ]
+        self.absent = sorted(set(years or ()) - {match.name for match in found})
+        for name in self.absent:
+            log.warning("%s, listed for %d, is not in %s", name, years[name], folder)
+        if not self._matches:
+            raise LayoutError(f"no files match {folder}/{pattern}")
+        for match in self._matches:
+            self._require_readable(match)
+        names = [pattern] if years is None else [as_glob(match.name) for match in self._matches]
+        self._globs = [f"{as_glob(self._folder)}/{name}" for name in names]
+        self._binary = self._reader().format("binaryFile").load(self._globs)
+        if len(self._binary.inputFiles()) > MAX_FILES:
+            raise TooManyRowsError(f"expected at most {MAX_FILES} files under {folder}/{pattern}")
+        self._listing = _list_files(self._binary, self._folder)
+
+    def signature(self) -> str:
+        """Text that changes when a file is added, removed or rewritten, or gets another year."""
+        return "".join(
+            f"{self._folder}/{match.name} of {(self.years or {}).get(match.name)}: "
+            f"{match[2:] if match.is_file else self._path(match).signature()}\n"
+            for match in self._matches
+        )
 
     def lines(self) -> DataFrame:
         """Every line as ``line_text``, headers included."""
-        lines = self._reader().text(self._glob).withColumnRenamed("value", "line_text")
+        lines = self._reader().text(self._globs).withColumnRenamed("value", "line_text")
         return self._with_origin(lines)
 
     def headers(self) -> DataFrame:
@@ -69,12 +101,21 @@ class DeliveredFiles:
         reader = self._reader().options(header=True, escape='"', enforceSchema=names is not None)
         if names is not None:
             reader = reader.schema(text_schema(names))
-        return self._with_origin(reader.csv(self._glob))
+        return self._with_origin(reader.csv(self._globs))
 
     def contents(self) -> DataFrame:
         """Each file, of up to 2 GB, as ``file_bytes``."""
         return self._with_origin(self._binary.select(F.col("content").alias("file_bytes")))
 
+    def _path(self, match: Match) -> StoragePath:
+        return StoragePath(self.spark, f"{self._folder}/{match.name}")
+
+    def _require_readable(self, match: Match) -> None:
+        if match.name.startswith(("_", ".")) or match.name.endswith("._COPYING_"):
+            raise LayoutError(f"Spark would skip {match.name} in {self._folder}; rename it")
+        if (match.length if match.is_file else self._path(match).has_files()) == 0:
+            raise LayoutError(f"{match.name} in {self._folder} is empty")
+
     def _reader(self) -> DataFrameReader:
         """A reader that takes every file under a match and makes no columns of folder names."""
         return self.spark.read.option("recursiveFileLookup", True)

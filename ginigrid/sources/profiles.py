@@ -8,7 +8,7 @@ from ginigrid.functions.cells import code, number
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.operators.reshape import select_by_position
 from ginigrid.sources.tables import read_table
-from ginigrid.sources.yearly_files import Manifest, YearlyFiles
+from ginigrid.sources.yearly_files import Manifest, YearlyFiles, recorded_years
 
 PROFILE_FILES = YearlyFiles("county profile files", ".csv", FIRST_PANEL_YEAR, LAST_YEAR)
 
@@ -52,7 +52,8 @@ MEASURE_POSITIONS = {
 
 def read_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`measures` of a data folder."""
-    return measures(read_table(spark, data_dir, "county_profiles"))
+    years = recorded_years(spark, data_dir, "county_profiles")
+    return measures(read_table(spark, data_dir, "county_profiles"), years)
 
 
 def named_cells(profiles: DataFrame) -> DataFrame:

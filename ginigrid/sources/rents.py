@@ -8,7 +8,7 @@ from ginigrid.functions.arithmetic import strict
 from ginigrid.functions.cells import code, county_of, number, split_csv, unquote
 from ginigrid.operators.reshape import BYTE_ORDER_MARK
 from ginigrid.sources.tables import read_table
-from ginigrid.sources.yearly_files import Manifest, YearlyFiles
+from ginigrid.sources.yearly_files import Manifest, YearlyFiles, recorded_years
 from ginigrid.workspace import use_all_cores
 
 RENT_FILES = YearlyFiles("rent files", ".csv", FIRST_PANEL_YEAR, LAST_YEAR)
@@ -21,9 +21,15 @@ AREA_COLUMNS = ("year", "area_code", "fips", "area_name", *RENT_COLUMNS.values()
 _FIELDS = ("fips", "fips2000", "fips2010", "areaname", *RENT_COLUMNS)
 
 
+def read_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`file_layouts` of a data folder."""
+    years = recorded_years(spark, data_dir, "rent_lines")
+    return file_layouts(read_table(spark, data_dir, "rent_files"), years)
+
+
 def read_parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`parse_lines` of a data folder."""
-    layouts = file_layouts(read_table(spark, data_dir, "rent_files"))
+    layouts = read_file_layouts(spark, data_dir)
     return parse_lines(use_all_cores(read_table(spark, data_dir, "rent_lines")), layouts)
 
 

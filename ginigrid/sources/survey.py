@@ -39,19 +39,26 @@ def read_vintages(spark: SparkSession, data_dir: str) -> Vintages:
     return {name: read_table(spark, data_dir, name) for name in VINTAGES}
 
 
-def read_households(spark: SparkSession, data_dir: str, years: Column | None = None) -> DataFrame:
+def read_households(
+    spark: SparkSession,
+    data_dir: str,
+    years: Column | None = None,
+    screened: Sequence[str] = SCREENED_VINTAGES,
+) -> DataFrame:
     """The :func:`households` of a data folder, optionally those that meet a condition on ``year``.
 
     They come from :func:`ginigrid.jobs.ingest.store_households` if that has run since the survey
-    tables last changed, and from the person rows otherwise.
+    tables last changed and the usual vintages are ``screened``, and from the person rows otherwise.
     """
     path = table_path(data_dir, STORED_HOUSEHOLDS)
-    built_from = BuildRecord(spark, path).inputs()
+    built_from = BuildRecord(spark, path).inputs() if tuple(screened) == SCREENED_VINTAGES else None
     if built_from is not None and built_from == tables_signature(spark, data_dir, VINTAGES):
         stored = spark.read.schema(HOUSEHOLD_SCHEMA).parquet(path).selectExpr(*HOUSEHOLD_COLUMNS)
         return stored if years is None else stored.where(years)
     vintages = read_vintages(spark, data_dir)
-    return households(vintages) if years is None else households_of_years(vintages, years)
+    if years is None:
+        return households(vintages, screened)
+    return households_of_years(vintages, years, screened)
 
 
 def per_vintage(vintages: Vintages, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -115,7 +122,9 @@ def households(vintages: Vintages, screened: Sequence[str] = SCREENED_VINTAGES)
     return cleaned.where(passes_income_screen(screened)).selectExpr(*HOUSEHOLD_COLUMNS)
 
 
-def households_of_years(vintages: Vintages, years: Column) -> DataFrame:
+def households_of_years(
+    vintages: Vintages, years: Column, screened: Sequence[str] = SCREENED_VINTAGES
+) -> DataFrame:
     """The households that satisfy a condition on ``year``, without deduplicating all years.
 
     Person rows cannot be filtered by year, because a household's first row may name another year
@@ -126,7 +135,7 @@ def households_of_years(vintages: Vintages, years: Column) -> DataFrame:
     lowest, highest = samples.agg(F.min("sample_id"), F.max("sample_id")).first()
     in_range = F.col("sample_id").between(F.lit(lowest), F.lit(highest))
     narrowed = {name: persons.where(in_range) for name, persons in vintages.items()}
-    return households(narrowed).where(years)
+    return households(narrowed, screened).where(years)
 
 
 def weighted_incomes(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Giving a year to deliveries whose files do not state one."""
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ginigrid.storage import StoragePath
 from ginigrid.workspace import collect_small
 
 log = logging.getLogger(__name__)
@@ -50,3 +52,19 @@ class YearlyFiles:
         return rows.where(file_name.isin(list(years))).withColumn(
             "year", year_of.cast("map<string,int>")[file_name]
         )
+
+
+def record_years(spark: SparkSession, data_dir: str, table: str, years: Manifest | None) -> None:
+    """Keep a manifest beside its raw table, so that every reader of the table goes by it."""
+    note = _years_note(spark, data_dir, table)
+    if years is not None or note.exists():
+        note.write_text(json.dumps(years and dict(years)))
+
+
+def recorded_years(spark: SparkSession, data_dir: str, table: str) -> Manifest | None:
+    """The manifest that a raw table was landed with, if any."""
+    return json.loads(_years_note(spark, data_dir, table).read_text() or "null")
+
+
+def _years_note(spark: SparkSession, data_dir: str, table: str) -> StoragePath:
+    return StoragePath(spark, f"{data_dir}/{table}.years.json")

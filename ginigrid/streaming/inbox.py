@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ginigrid.plans.shared import bin_values
+from ginigrid.sources.rents import read_file_layouts
 from ginigrid.sources.survey import VINTAGES, Vintages
-from ginigrid.sources.tables import read_table, table_path
+from ginigrid.sources.tables import table_path
 from ginigrid.streaming import households, totals, tracts
 from ginigrid.streaming.runner import read_stream, small_state_session
 from ginigrid.storage import StoragePath
@@ -29,9 +30,9 @@ def county_rent(
     spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each county's highest two-bedroom rent current as rent lines arrive."""
-    files = read_table(spark, data_dir, "rent_files")
+    layouts = read_file_layouts(spark, data_dir)
     lines = read_stream(small_state_session(spark), data_dir, "rent_lines")
-    return totals.maintain_county_rents(lines, files, output_dir, every)
+    return totals.maintain_county_rents(lines, layouts, output_dir, every)
 
 
 def tract_gini(

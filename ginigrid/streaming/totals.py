@@ -20,11 +20,11 @@ def county_rent_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def maintain_county_rents(
-    lines: DataFrame, files: DataFrame, output_dir: str, every: str | None = None
+    lines: DataFrame, layouts: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`county_rent_table` current. ``files`` is the fixed table of file headers."""
+    """Keep :func:`county_rent_table` current. ``layouts`` are those of the rent files."""
     table = county_rent_table(lines.sparkSession, output_dir)
-    areas = rents.rent_areas(rents.parse_lines(lines, rents.file_layouts(files)))
+    areas = rents.rent_areas(rents.parse_lines(lines, layouts))
     return maintain(table, rents.county_rents(areas), table.upsert, every)
 
 

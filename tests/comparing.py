@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ginigrid.sources.tables import SCHEMAS, table_path
+from ginigrid.sql_definitions import sql_definition
 
 
 def each_near(values, **tolerance):
@@ -26,6 +27,20 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def panel_sql_with_other_options():
+    """The panel with both vintages screened, base year 2008, derived breaks and the corrected burden."""
+    instrument = "i.iv_gini_uw AS iv_gini_uw, i.iv_gini_w AS iv_gini_w"
+    sql = (
+        f"SELECT p.* REPLACE ({instrument}) FROM ({sql_definition('county_panel')}) p"
+        f" LEFT JOIN ({sql_definition('calibrated_instrument_gini')}) i USING (year, fips)"
+    )
+    changes = {"source = 'survey_persons' OR ": "", "2 * owner_burden2": "owner_burden2 + owner_burden4"}
+    for old, new in (changes | {f"year {sign} 2006": f"year {sign} 2008" for sign in ("=", "<>", ">")}).items():
+        assert old in sql
+        sql = sql.replace(old, new)
+    return sql
+
+
 def assert_same_table(actual, expected):
     """Same columns, types and rows in any order, with doubles equal to about nine digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

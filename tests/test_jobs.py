@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pytest
 
-from ginigrid.errors import DuplicateKeyError, IncompleteOutputError, SetupError
+from ginigrid import limits
+from ginigrid.errors import DuplicateKeyError, IncompleteOutputError, LayoutError, SetupError
 from ginigrid.jobs import county_tables, gini_loads, ingest, tract_deliveries
 from ginigrid.jobs.county_tables import COVARIATE, GINI, PANEL, RENT, rebuild
+from ginigrid.options import PanelOptions
 from ginigrid.plans.steps.reading import extract_households
 from ginigrid.sources.stored_tables import KeyedTable
+from ginigrid.sources.survey import VINTAGES
 from ginigrid.sources.tables import read_table
 from ginigrid.sql_definitions import sql_definition
 from tests.building import RELEASED, by_key, deliver, files_of, frame, person, raw_table, stata_bytes, tract
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, panel_sql_with_other_options, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,20 @@ def test_a_new_delivery_redoes_the_stages_that_read_it(spark, awkward_data, outp
     assert {row.rucc_2013 for row in PANEL.read(spark, output).where("fips = '03001'").collect()} == {8}
 
 
+def test_other_options_redo_just_the_stages_that_they_affect(spark, awkward_data, output):
+    options = PanelOptions(screened=VINTAGES, base_year=2008, breaks=None, fix_severe_burden=True)
+    rents = files_of(RENT.path(output))
+    assert rebuild(spark, awkward_data, output, options=options) == ["gini", "covariates", "panel"]
+    assert_same_table(PANEL.read(spark, output).toArrow(), run_sql(panel_sql_with_other_options(), awkward_data))
+    assert rebuild(spark, awkward_data, output, options=options) == [] and files_of(RENT.path(output)) == rents
+
+
+@pytest.mark.parametrize("options", [{"screened": ["2019"]}, {"breaks": [0.5]}, {"breaks": [0.5] * 15}])
+def test_unusable_options_are_refused(options):
+    with pytest.raises(SetupError):
+        PanelOptions(**options)
+
+
 def test_a_repeated_key_stops_the_panel_before_it_is_written(spark, awkward_data, output):
     row = GINI.read(spark, output).where("fips LIKE '0%'").first()
     unpadded = f"{row.fips[1:]},{row.year},1\n"
@@ -87,7 +104,7 @@ def test_a_new_year_is_added_without_touching_earlier_ones(spark, awkward_data,
     assert_same_table(gini_loads.gini_table(spark, str(tmp_path)).read().toArrow(), run_sql(sql, awkward_data))
 
 
-@pytest.mark.parametrize("partition", [None, "year"])
+@pytest.mark.parametrize("partition", [[], ["year"]])
 def test_an_upsert_that_dies_while_publishing_is_finished_by_the_next(spark, tmp_path, monkeypatch, partition):
     schema = "year int, k int, x string"
     table = KeyedTable(spark, str(tmp_path), schema, ["year", "k"], partition)
@@ -110,7 +127,7 @@ def test_an_upsert_that_dies_while_publishing_is_finished_by_the_next(spark, tmp
 
 
 def test_an_upsert_keeps_the_other_rows_of_a_null_partition(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "year int, k int", ["year", "k"], "year")
+    table = KeyedTable(spark, str(tmp_path), "year int, k int", ["year", "k"], ["year"])
     for k in (1, 2):
         table.upsert(frame(spark, table.schema, [(None, k)]))
     assert sorted(row.k for row in table.read().collect()) == [1, 2]
@@ -130,6 +147,29 @@ def test_tract_deliveries_merge_alike_in_any_order(spark, tmp_path, order):
     assert sorted(quarantine.collect()) == [(7, "a"), (8, "a")]
 
 
+def test_a_repeat_rewrites_nothing_and_a_revision_one_bounded_bucket(spark, tmp_path):
+    session, table = spark.newSession(), tmp_path / "tract_counts"
+    session.conf.set(limits.MAX_ROWS_PER_BUCKET, "20")
+
+    def merge(rows):
+        tract_deliveries.merge_delivery(raw_table(session, "tract_bins", rows), str(tmp_path), "delivery")
+
+    merge([tract(number) for number in range(0, 90, 9)])
+    everything = [tract(number, row_no=100 + number) for number in range(90)] + [tract(1, year=2011)]
+    merge(everything)
+    sizes = [row["count"] for row in spark.read.parquet(f"{table}/current").groupBy("year", "bucket").count().collect()]
+    assert sum(sizes) == 91 and max(sizes) <= 20
+
+    before = files_of(table)
+    merge([*everything, tract(5, row_no=0, e01="loses")])
+    assert files_of(table) == before
+    merge([tract(40, row_no=999, e01="7")])
+    rewritten = files_of(table / "current").items() - before.items()
+    assert len({path.parent for path, _ in rewritten if path.suffix == ".parquet"}) == 1
+    stored = by_key(tract_deliveries.tract_table(spark, str(tmp_path)).read(), "year", "geoid")
+    assert len(stored) == 91 and stored[2010, "03001000040"].e01 == 7
+
+
 def test_a_delivery_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(SetupError):
         tract_deliveries.merge_delivery(raw_table(spark, "tract_bins", []), str(tmp_path), "x/../..")
@@ -160,6 +200,17 @@ def test_a_rent_folder_is_ingested_by_year_with_a_quarantine(spark, tmp_path, ca
     assert "expected 12 rent files" in caplog.text
 
 
+@pytest.mark.parametrize(("name", "content"), [("_b.csv", "fips,rent50_2\n300100001,2\n"), ("b.csv", "")])
+def test_a_file_that_spark_would_skip_fails_by_name_and_shifts_no_year(spark, tmp_path, name, content):
+    (tmp_path / name).write_text(content)
+    for other in ("A.csv", "c[1].csv"):
+        (tmp_path / other).write_text("fips,rent50_2\n300100001,1\n")
+    with pytest.raises(LayoutError, match=name):
+        ingest.ingest_rent_folder(spark, str(tmp_path))
+    listed = ingest.ingest_rent_folder(spark, str(tmp_path), years={"A.csv": 2007, "c[1].csv": 2009})
+    assert sorted(row.year for row in listed.collect()) == [2007, 2009]
+
+
 def test_output_headers_and_footers_are_quarantined(spark, awkward_data, tmp_path):
     ingest.gdp_industry_long(spark, awkward_data, str(tmp_path))
     aside = spark.read.parquet(f"{tmp_path}/gdp_by_industry_quarantine").collect()

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import json
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,11 @@ import pytest
 from ginigrid.cli import main
 from ginigrid.errors import LayoutError
 from ginigrid.jobs.county_tables import PANEL
+from ginigrid.jobs.full_build import BuildReport, build_panel
 from ginigrid.jobs.landing import land
 from ginigrid.sources.tables import table_path
 from ginigrid.sql_definitions import sql_definition
-from tests.building import deliver, stata_bytes, tract
+from tests.building import deliver, files_of, stata_bytes, tract
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -63,6 +65,45 @@ def test_delivered_files_become_the_same_panel_as_their_tables(spark, awkward_da
     assert_same_table(PANEL.read(spark, str(output)).toArrow(), expected)
 
 
+def test_one_command_builds_the_panel_and_a_late_file_shifts_no_year(spark, awkward_data, tmp_path_factory, caplog):
+    files, output = (tmp_path_factory.mktemp(name) for name in ("files", "output"))
+    sources = {table: f"{table}/{pattern}" for table, pattern in write_deliveries(awkward_data, files).items()}
+    years = {
+        table: {path.name: year for year, path in enumerate(sorted(files.glob(f"{table}/*.csv")), 2007)}
+        for table in ("county_profiles", "rent_lines")
+    }
+    (files / "years.json").write_text(json.dumps(years))
+    late = [files / table / min(years[table]) for table in years]
+    for path in late:
+        path.rename(path.with_suffix(".unlisted"))
+    command = ["build", f"--files={files}", f"--output={output}", f"--years={files}/years.json"]
+    assert main([*command, *(word for source in sources.items() for word in ("--source", *source))]) == 0
+    assert all(f"{path.name}, listed for 2007" in caplog.text for path in late)
+
+    panel = sql_definition("county_panel")
+    unaffected = "year, fips, gini_uw, gini_w, iv_gini_uw, iv_gini_w, real_gdp, rucc_2013"
+    without = f"FROM ({panel}) WHERE year > 2007 UNION ALL BY NAME SELECT {unaffected} FROM ({panel}) WHERE year = 2007"
+    assert_same_table(PANEL.read(spark, str(output)).toArrow(), run_sql(without, awkward_data))
+
+    for path in late:
+        path.with_suffix(".unlisted").rename(path)
+    reports = [build_panel(spark, str(files), str(output), years, sources=sources) for _ in range(2)]
+    assert reports == [BuildReport(list(years), ["covariates", "rent", "panel"], []), BuildReport([], [], [])]
+    assert_same_table(PANEL.read(spark, str(output)).toArrow(), run_sql(panel, awkward_data))
+
+
+def test_profiles_land_at_the_widest_and_a_narrow_one_replaces_nothing(spark, tmp_path):
+    for name, width in {"a.csv": 259, "b.csv": 262}.items():
+        write_rows(tmp_path / name, [{f"field {at}": at for at in range(1, width + 1)}])
+    landed = land(spark, "county_profiles", str(tmp_path), "*.csv", f"{tmp_path}/data")
+    assert [row[-4:] for row in sorted(landed.collect())] == [("259", None, None, None), ("259", "260", "261", "262")]
+    before = files_of(tmp_path / "data")
+    (tmp_path / "narrow.csv").write_text("a,b,c\n1,2,3\n")
+    with pytest.raises(LayoutError, match="needs 259 fields, but narrow.csv has only 3"):
+        land(spark, "county_profiles", str(tmp_path), "*.csv", f"{tmp_path}/data")
+    assert files_of(tmp_path / "data") == before
+
+
 def test_row_numbers_follow_file_order_across_splits_and_compressed_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
@@ -101,7 +142,7 @@ def test_a_file_too_narrow_for_its_layout_is_refused(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{row.replace('1', 'x')}\n{row}\n".encode()))
     (landed,) = land(spark, "county_bins_early", str(tmp_path), "*.gz", str(tmp_path)).collect()
     assert (landed.geo_id2, landed.e00, landed.e16) == ("2", "4", "36")
-    with pytest.raises(LayoutError, match="needs 42 fields, but a file has only 37"):
+    with pytest.raises(LayoutError, match="needs 42 fields, but a.csv.gz has only 37"):
         land(spark, "county_bins_late", str(tmp_path), "*.gz", str(tmp_path))
 
 
