@@ -44,13 +44,13 @@ class WordVectors:
     @property
     def n_features(self) -> int:
         """The length of a pooled vector."""
-        return 2 * self.table.shape[1] + 3
+        return 2 * self.table.shape[1] + 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row per text, over all its tokens; zeros if it has none.
 
-        It holds the mean and spread of their vectors, the lengths of both, and the log of their
-        number. Repetition shows as a long mean with little spread.
+        It holds the mean and spread of their vectors, the lengths of both, and the logs of their
+        number and of the share that is distinct.
         """
         pooled = np.zeros((len(texts), self.n_features), np.float32)
         for rows in byte_slices(texts, _SLICE_BYTES):
@@ -65,8 +65,9 @@ class WordVectors:
         vectors, shares = self.table[distinct], (counts / len(slots)).astype(np.float32)
         mean = shares @ vectors
         spread = np.sqrt(np.maximum(shares @ np.square(vectors) - mean * mean, 0))
-        sizes = [np.sqrt(mean @ mean), np.sqrt(spread @ spread), np.log1p(len(slots))]
-        return np.concatenate([mean, spread, sizes])
+        lengths = np.sqrt([mean @ mean, spread @ spread])
+        amounts = np.log([len(slots), len(distinct) / len(slots)])
+        return np.concatenate([mean, spread, lengths, amounts])
 
 
 def learn_word_vectors(
