@@ -7,7 +7,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib.metadata import version
 from pathlib import Path
 
@@ -37,7 +37,10 @@ _LOCAL_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# The Latin, Greek and Cyrillic letters, none of which those steps treat by its neighbours.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
+IdsOf = Callable[[list[str]], list[list[int]]]
 Encode = Callable[[pa.Array], pa.ListArray]
 
 
@@ -78,47 +81,52 @@ def _encoder(file: TokenizerFile) -> Encode:
     """Built once per Python worker, which keeps it from task to task."""
     if file.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=file.content)
-        return _Encoder(lambda texts: processor.encode(texts, num_threads=1)).whole
+        return partial(_encode_whole, partial(processor.encode, num_threads=1))
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    encoder = _Encoder(ids_of)
-    return encoder.by_words if encodes_words_apart(json.loads(file.content)) else encoder.whole
+    if encodes_words_apart(json.loads(file.content)):
+        return _WordEncoder(tokenizer).encode
+    return partial(_encode_whole, partial(_library_ids, tokenizer))
 
 
 def encodes_words_apart(config: dict) -> bool:
-    """Whether a tokenizer is of a kind for which a text's ids are those of its words, end to end."""
+    """Whether a tokenizer is of a kind for which a text's ids are its words' ids, end to end."""
     normaliser, splitter = config["normalizer"], config["pre_tokenizer"] or {"type": None}
     normalisers = normaliser.get("normalizers", [normaliser]) if normaliser else []
     *splits, last = splitter.get("pretokenizers") or [splitter]
     if last["type"] != "ByteLevel" or last["add_prefix_space"] or config["model"].get("dropout"):
         return False
     for token in config["added_tokens"]:
-        sees_context = any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-        if sees_context or re.search(r"[\s.,]", token["content"]):
+        sees_context = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+        if sees_context or token["content"].isalpha() or re.search(r"\s|\w[!-/]", token["content"]):
             return False
     if splits:
         return splits == [_LOCAL_SPLIT] and all(step in _LOCAL_NORMALISERS for step in normalisers)
     return last.get("use_regex", True) and not normalisers
 
 
-class _Encoder:
-    """Calls a library on whole texts, or only on the words that it has not met lately."""
-
-    def __init__(self, ids_of: Callable[[list[str]], list[list[int]]]) -> None:
-        self._ids_of = ids_of
-        self._remembered: dict[bytes, bytes] = {}
+class _WordEncoder:
+    """Encodes texts word by word, asking the library only about words that it has not met lately.
 
-    def whole(self, texts: pa.Array) -> pa.ListArray:
-        return _id_lists(self._packed_ids(texts))
+    Most of the library's time goes into normalising and splitting. A word of plain letters needs
+    neither, beyond what the library says each letter becomes, and goes straight to its model.
+    """
 
-    def by_words(self, texts: pa.Array) -> pa.ListArray:
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._remembered: dict[bytes, bytes] = {}
+        self._spellings: dict[int, str] = {}
+        for letter in [" ", *_PLAIN_LETTERS]:
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            if normal == " " or normal.isalpha():
+                pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+                self._spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
+        self._is_plain = re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+").fullmatch
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         content, bounds = flat_bytes(texts)
         starts = _word_starts(content, bounds)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
@@ -131,42 +139,64 @@ class _Encoder:
     def _recall(self, distinct: pa.Array) -> list[bytes]:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._packed_ids(distinct.take(pa.array(new, pa.int64())))):
+        new, irregular = [place for place, ids in enumerate(packed) if ids is None], []
+        tokenize = self._tokenizer.model.tokenize
+        for place in new:
+            if self._is_plain(word := words[place].decode(errors="replace")):
+                tokens = tokenize(word.translate(self._spellings))
+                packed[place] = array("i", [token.id for token in tokens]).tobytes()
+            else:
+                irregular.append(place)
+        rest = distinct.take(pa.array(irregular, pa.int64()))
+        for place, ids in zip(irregular, _packed_ids(partial(_library_ids, self._tokenizer), rest)):
             packed[place] = ids
-            if len(words[place]) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[words[place]] = ids
+        self._remembered.update(
+            {words[at]: packed[at] for at in new if len(words[at]) <= _MAX_REMEMBERED_BYTES}
+        )
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
             # Frequent words were met early, so the latest are the cheapest to forget.
             while len(self._remembered) > 0.8 * _MAX_REMEMBERED_WORDS:
                 self._remembered.popitem()
         return packed
 
-    def _packed_ids(self, texts: pa.Array) -> list[bytes]:
-        packed = []
-        for rows in byte_slices(texts, _LIBRARY_CALL_BYTES):
-            raw = texts[rows].to_numpy(zero_copy_only=False)
-            encoded = self._ids_of([text.decode(errors="replace") for text in raw])
-            packed += [array("i", ids).tobytes() for ids in encoded]
-        return packed
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _encode_whole(ids_of: IdsOf, texts: pa.Array) -> pa.ListArray:
+    return _id_lists(_packed_ids(ids_of, texts))
+
+
+def _packed_ids(ids_of: IdsOf, texts: pa.Array) -> list[bytes]:
+    """Each text's ids as 32-bit integers. The library's own results are large, so calls are small."""
+    packed = []
+    for rows in byte_slices(texts, _LIBRARY_CALL_BYTES):
+        raw = texts[rows].to_numpy(zero_copy_only=False)
+        encoded = ids_of([text.decode(errors="replace") for text in raw])
+        packed += [array("i", ids).tobytes() for ids in encoded]
+    return packed
 
 
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    offsets = np.r_[0, np.fromiter(map(len, packed), np.int64, len(packed)).cumsum() // 4]
     values = np.frombuffer(b"".join(packed), np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def _word_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where texts may be cut, and their end: at ``bounds``, before a space or line break that is
-    followed by no more white space, and between an ASCII letter and a comma or full stop.
+    """Where texts may be cut, and their end.
+
+    That is at ``bounds``; before a space and around a line break, if no more white space follows;
+    and between an ASCII letter and one of the marks from ``!`` to ``/``.
     """
     this, following = content[:-1], content[1:]
     # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    may_be_blank = (following <= 0x20) | (following == 0xC2) | (following - np.uint8(0xE1) < 3)
+    is_visible = (following > 0x20) & (following != 0xC2) & (following - np.uint8(0xE1) >= 3)
+    ends_line = (this == ord("\n")) & is_visible
     is_letter = (this | 0x20) - np.uint8(ord("a")) < 26
     starts = np.zeros(len(content) + 1, bool)
-    starts[:-2] = ((this == ord(" ")) | (this == ord("\n"))) & ~may_be_blank
-    starts[1:-1] |= is_letter & ((following == ord(",")) | (following == ord(".")))
+    starts[:-2] = ((this == ord(" ")) & is_visible) | ends_line
+    starts[1:-1] |= (is_letter & (following >= ord("!")) & (following <= ord("/"))) | ends_line
     starts[bounds] = True
     return np.flatnonzero(starts)
