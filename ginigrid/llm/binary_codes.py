@@ -10,11 +10,14 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+from ginigrid.llm.text_batches import flat_bytes
+
 N_SUBSTRINGS = 20
 SUBSTRING_BITS = 12
 CODE_BITS = N_SUBSTRINGS * SUBSTRING_BITS
 
 _ROTATION_STEPS = 8
+_NOT_RETRIEVED = CODE_BITS + 1
 _TABLE_STARTS = np.arange(N_SUBSTRINGS, dtype=np.int32) << SUBSTRING_BITS
 
 
@@ -47,25 +50,44 @@ def radius_for(cosine: float, deviations: float) -> int:
 
 
 class SubstringTables:
-    """For each place and value of a substring, the codes that have it."""
+    """For each place and value of a substring, the rows of the codes that have it."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._words = np.ascontiguousarray(codes.view(np.uint64).T)
+        self.words = np.ascontiguousarray(codes.view(np.uint64).T)
         buckets = (codes + _TABLE_STARTS).reshape(-1)
         sizes = np.bincount(buckets, minlength=N_SUBSTRINGS << SUBSTRING_BITS)
-        rows = np.argsort(buckets, kind="stable") // N_SUBSTRINGS
-        self._buckets = pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(sizes)], rows)
+        rows = np.argsort(buckets, kind="stable").astype(np.int32) // N_SUBSTRINGS
+        # As binary values, Arrow copies whole buckets at once; as lists, row by row.
+        buffers = [None, pa.py_buffer(np.r_[0, sizes.cumsum()] * rows.itemsize), pa.py_buffer(rows)]
+        self._buckets = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+    def rows_in(self, buckets: np.ndarray) -> np.ndarray:
+        """The rows of these buckets, end to end."""
+        return flat_bytes(self._buckets.take(buckets))[0].view(np.int32).astype(np.intp)
+
+
+class HammingBall:
+    """The codes around one query, retrieved shell by shell as the ``radius`` grows."""
+
+    def __init__(self, tables: SubstringTables, code: np.ndarray) -> None:
+        self.radius = -1
+        self._tables, self._code = tables, code
+        self._distances = np.full(tables.words.shape[1], _NOT_RETRIEVED, np.uint8)
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The rows of exactly those codes that differ from ``code`` in at most ``radius`` bits."""
+    def widen(self, radius: int) -> np.ndarray:
+        """The rows of exactly those codes that lie beyond the last radius and within this one."""
         ranks, tables, flips = _probes()
-        needed = slice(np.searchsorted(ranks, radius, "right"))
-        probed = (code + _TABLE_STARTS).take(tables[needed]) ^ flips[needed]
-        is_candidate = np.zeros(self._words.shape[1], bool)
-        is_candidate[self._buckets.take(probed).values.to_numpy()] = True
-        candidates = np.flatnonzero(is_candidate)
-        differing = self._words.take(candidates, axis=1) ^ code.view(np.uint64)[:, None]
-        return candidates[np.bitwise_count(differing).sum(axis=0, dtype=np.uint16) <= radius]
+        new = slice(*np.searchsorted(ranks, [self.radius, radius], "right"))
+        probed = (self._code + _TABLE_STARTS).take(tables[new]) ^ flips[new]
+        is_hit = np.zeros(len(self._distances), bool)
+        is_hit[self._tables.rows_in(probed)] = True
+        rows = np.flatnonzero(is_hit & (self._distances == _NOT_RETRIEVED))
+        self._distances[rows] = sum(
+            np.bitwise_count(words.take(rows) ^ word)
+            for words, word in zip(self._tables.words, self._code.view(np.uint64))
+        )
+        inner, self.radius = self.radius, radius
+        return np.flatnonzero((self._distances > inner) & (self._distances <= radius))
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:

@@ -13,18 +13,18 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ginigrid.llm import binary_codes
-from ginigrid.llm.binary_codes import CODE_BITS, N_SUBSTRINGS, SubstringTables
+from ginigrid.llm.binary_codes import N_SUBSTRINGS, HammingBall, SubstringTables
 from ginigrid.llm.spreading import bounded_sample
 from ginigrid.workspace import ship_library, store
 
 MAX_TRAINING_ROWS = 10_000
 
 _WAVE_GROWTH = 8
-_RADIUS_STEP = 8
+_RADIUS_STEP = 24
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -37,7 +37,7 @@ class VectorIndex:
     n_segments: int
 
     def search(
-        self, queries: DataFrame, k: int, deviations: float = 1.5, block_rows: int = 1024
+        self, queries: DataFrame, k: int, deviations: float = 1.5, block_rows: int = 32_768
     ) -> DataFrame:
         """The ``k`` nearest found for each query (``vec_id``, ``embedding``), or all if fewer.
 
@@ -49,12 +49,14 @@ class VectorIndex:
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         asked = store(_with_codes(_usable(queries), self.rotation), "queries")
-        n_blocks = max(math.ceil(asked.count() / block_rows), 1)
-        asked = asked.withColumn("block", _dealt(n_blocks)).withColumnRenamed("vec_id", "query_id")
+        asked, n_queries = asked.withColumnRenamed("vec_id", "query_id"), asked.count()
+        cores = asked.sparkSession.sparkContext.defaultParallelism
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         unranked = {"floor": F.lit(-math.inf), "floor_id": F.lit(np.iinfo(np.int64).max)}
         asking, best = asked.withColumns(unranked), None
         for segments in _waves(self.n_segments):
+            # Every block takes a copy of the segments, so there are no more than keep all cores busy.
+            n_blocks = max(math.ceil(n_queries / block_rows), math.ceil(cores / len(segments)))
             found = self._search_segments(asking, n_blocks, segments, k, deviations)
             if best is not None:
                 found = found.unionByName(best.drop("rank"))
@@ -74,15 +76,21 @@ class VectorIndex:
         def search_tile(entries: pa.Table, queries: pa.Table) -> pa.Table:
             return _search_tile(entries, queries, dimensions, k, deviations)
 
+        def by_tile(rows: DataFrame) -> GroupedData:
+            tile = (F.col("segment") - segments[0]) * n_blocks + F.col("block")
+            tiled = rows.withColumn("tile", tile)
+            return tiled.repartitionById(len(segments) * n_blocks, "tile").groupBy("tile")
+
         searched = self.entries.where(F.col("segment").between(segments[0], segments[-1]))
-        entries = searched.withColumn("block", _each(range(n_blocks))).groupBy("segment", "block")
-        queries = asking.withColumn("segment", _each(segments)).groupBy("segment", "block")
+        blocked = asking.withColumn("block", _dealt("query_id", n_blocks))
+        entries = by_tile(searched.withColumn("block", _each(range(n_blocks))))
+        queries = by_tile(blocked.withColumn("segment", _each(segments)))
         return entries.cogroup(queries).applyInArrow(search_tile, _FOUND)
 
 
 def build_index(
     vectors: DataFrame,
-    segment_rows: int = 8192,
+    segment_rows: int = 32_768,
     max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = 0,
 ) -> VectorIndex:
@@ -97,7 +105,7 @@ def build_index(
     sample = bounded_sample(usable, "vec_id", max_training_rows, seed).toArrow()
     rotation = binary_codes.learn_rotation(_matrix(sample["vector"], dimensions or 1), seed)
     n_segments = max(math.ceil(n_rows / segment_rows), 1)
-    entries = _with_codes(usable, rotation).withColumn("segment", _dealt(n_segments))
+    entries = _with_codes(usable, rotation).withColumn("segment", _dealt("vec_id", n_segments))
     return VectorIndex(store(entries, "vector-index"), rotation, n_segments)
 
 
@@ -121,8 +129,8 @@ def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
     return rows.withColumn("code", code("vector"))
 
 
-def _dealt(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")
+def _dealt(key: str, n_groups: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_groups)).cast("int")
 
 
 def _each(numbers: range) -> Column:
@@ -158,23 +166,22 @@ class _Segment:
     def nearest(
         self, query_id: int, vector: np.ndarray, code: np.ndarray, floor: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores. Without a ``floor``, the radius grows until what it finds sets one."""
-        length = binary_codes.lengths(vector)
-        enough = self._radius_to_beat(floor / length)
-        radius = enough if floor > -math.inf else 0
-        while True:
-            rows = self._tables.within(code, radius)
+        """Ids and scores. The radius grows until it covers what could beat them or the floor."""
+        length, ball = binary_codes.lengths(vector), HammingBall(self._tables, code)
+        ids, scores = np.empty(0, np.int64), np.empty(0)
+        while ball.radius < (enough := self._radius_to_beat(floor / length)):
+            # Stopping a step short of a known radius gives nearer finds the chance to narrow it.
+            nearly = enough - _RADIUS_STEP if floor > -math.inf else 0
+            rows = ball.widen(min(max(ball.radius + _RADIUS_STEP, nearly), enough))
             rows = rows[self._ids[rows] != query_id]
             # Unlike `@`, einsum gives equal vectors equal scores wherever they stand.
-            ids, scores = self._ids[rows], np.einsum("ij,j->i", self._vectors[rows], vector)
-            if len(rows) >= self._k:
-                last = np.partition(scores, -self._k)[-self._k]
-                ids, scores = ids[scores >= last], scores[scores >= last]
-                enough = min(enough, self._radius_to_beat(last / length))
-            if radius >= enough:
-                top = np.lexsort((ids, -scores))[: self._k]
-                return ids[top], scores[top]
-            radius = min(radius + _RADIUS_STEP, enough) if len(self._ids) > self._k else CODE_BITS
+            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(rows, 0), vector))
+            ids = np.append(ids, self._ids[rows])
+            if len(ids) >= self._k:
+                floor = max(floor, np.partition(scores, -self._k)[-self._k])
+            ids, scores = ids[scores >= floor], scores[scores >= floor]
+        top = np.lexsort((ids, -scores))[: self._k]
+        return ids[top], scores[top]
 
     def _radius_to_beat(self, projection: float) -> int:
         """Covers the widest angle at which an entry can reach so far along the query."""

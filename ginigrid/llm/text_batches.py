@@ -8,7 +8,7 @@ import pyarrow as pa
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null binary values end to end, and where each starts, then the end."""
-    wide = texts.cast(pa.large_binary())
+    wide = texts if texts.type == pa.large_binary() else texts.cast(pa.large_binary())
     _, offsets, content = wide.buffers()
     bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -27,8 +27,11 @@ def test_probing_retrieves_exactly_the_codes_within_the_radius():
     codes = binary_codes.encode(vectors, binary_codes.learn_rotation(vectors, seed=0))
     tables = binary_codes.SubstringTables(codes)
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
+    growing = binary_codes.HammingBall(tables, codes[0])
     for radius in range(binary_codes.CODE_BITS + 1):
-        assert np.array_equal(tables.within(codes[0], radius), np.flatnonzero(distances <= radius))
+        at_once = binary_codes.HammingBall(tables, codes[0]).widen(radius)
+        assert np.array_equal(at_once, np.flatnonzero(distances <= radius))
+        assert np.array_equal(growing.widen(radius), np.flatnonzero(distances == radius))
 
 
 def test_learning_keeps_the_frame_orthonormal_and_loses_less():
