@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ginigrid.errors import LayoutError, SetupError
+from ginigrid.limits import shuffle_partitions
 from ginigrid.llm.capture_index import search_index, write_index
 from ginigrid.llm.columns import text_bytes
 from ginigrid.llm.gzip_members import MemberReader, MemberWriter
@@ -34,7 +35,7 @@ _LOCATION = "struct<file: string, offset: bigint, length: bigint>"
 _WRITTEN = f"page_id bigint, url string, digest string, is_revisit boolean, record {_LOCATION}"
 _CAPTURE = f"{_WRITTEN}, original {_LOCATION}"
 # Neighbouring records are read by one task, in stretches of this many bytes.
-_STRETCH_BYTES = 1 << 20
+_STRETCH_BYTES = 1 << 18
 
 
 def write_archive(
@@ -73,7 +74,9 @@ def fetch_pages(urls: DataFrame, folder: str, match: str = "exact") -> DataFrame
     folder = StoragePath(urls.sparkSession, folder).qualified()
     found = search_index(urls, f"{folder}/index", match, _CAPTURE)
     places = found.select("capture.record.*", "capture.original")
-    stretches = places.repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
+    # Left to itself, Spark would size the tasks by these few bytes instead of by the records.
+    tasks = shuffle_partitions(urls.sparkSession)
+    stretches = places.repartition(tasks, "file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
     return map_rows(
         stretches.sortWithinPartitions("file", "offset"),
         partial(_read_records, folder),
