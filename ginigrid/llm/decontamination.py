@@ -19,6 +19,7 @@ from ginigrid.llm.suffix_automaton import SuffixAutomaton
 from ginigrid.operators.reshape import stack
 from ginigrid.workspace import materialize, ship_library, store
 
+# An automaton takes about a hundred times the bytes of its items, in every Python worker.
 MAX_BLOCK_BYTES = 2_000_000
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z in lower case.
@@ -64,7 +65,11 @@ def find_benchmark_passages(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_coverage: float = 0.5,
+    max_block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
     """``docs`` with the spans of :func:`find_benchmark_passages` cut from their ``text``.
 
@@ -72,7 +77,7 @@ def decontaminate(
     columns, and documents without a span, are unchanged.
     """
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    found = find_benchmark_passages(packed, benchmark, window)
+    found = find_benchmark_passages(packed, benchmark, window, max_block_bytes)
     kept = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
     cleaned = F.col("row").withField("text", F.col("clean_text"))
     return kept.select(cleaned.alias("row")).select("row.*")

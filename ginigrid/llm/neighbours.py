@@ -25,6 +25,7 @@ MAX_TRAINING_ROWS = 10_000
 
 _WAVE_GROWTH = 8
 _RADIUS_STEP = 24
+_MIN_BLOCK_ROWS = 64
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -55,8 +56,9 @@ class VectorIndex:
         unranked = {"floor": F.lit(-math.inf), "floor_id": F.lit(np.iinfo(np.int64).max)}
         asking, best = asked.withColumns(unranked), None
         for segments in _waves(self.n_segments):
-            # Every block takes a copy of the segments, so there are no more than keep all cores busy.
-            n_blocks = max(math.ceil(n_queries / block_rows), math.ceil(cores / len(segments)))
+            # Every block takes a copy of the segments, so there are only enough to use all cores.
+            useful = min(cores / len(segments), n_queries / _MIN_BLOCK_ROWS)
+            n_blocks = math.ceil(max(n_queries / block_rows, useful, 1))
             found = self._search_segments(asking, n_blocks, segments, k, deviations)
             if best is not None:
                 found = found.unionByName(best.drop("rank"))
