@@ -6,9 +6,9 @@ within the covering radius plus the threshold, which include the home of everyth
 compared there with the residents.
 
 One code over all 64 bits would take thousands of copies of each fingerprint, so the code is applied
-to each half. Fingerprints within 4 bits differ in at most 2 bits of the low half or at most 1 of the
-high half, which are the halves' thresholds. A pair needs to meet only at the higher of its two homes,
-so lower anchors are skipped. That leaves about 90 copies, and no pair is missed.
+to each half. Fingerprints within 4 bits differ in at most 2 bits of the low half or at most 1 of
+the high half, which are the halves' thresholds. A pair needs to meet only at the higher of its two
+homes, so lower anchors are skipped. That leaves about 90 copies, and no pair is missed.
 """
 
 from collections.abc import Iterator
@@ -96,7 +96,7 @@ def _flips_by_syndrome(reach: int) -> Column:
 
 
 def _crowded_anchors(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """The grid of tiles for each crowded anchor. It is estimated, as any grid gives the same links."""
+    """The grid of tiles for each crowded anchor; estimated, as the links are the same in any."""
     rate = min(_SAMPLES_PER_TILE / tile_rows, 1.0)
     sample = fingerprints.where(seeded_fraction(0, "fingerprint") < rate)
     n_rows, n_columns = (
@@ -151,7 +151,9 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield unfinished, np.array([len(unfinished)])
 
 
-def _near_pairs(copies: pa.RecordBatch, ends: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+def _near_pairs(
+    copies: pa.RecordBatch, ends: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
     """Compare each resident with the visitors of its tile, who stand first in it."""
     values = copies["fingerprint"].to_numpy()
     is_resident = copies["is_resident"].to_numpy(zero_copy_only=False)

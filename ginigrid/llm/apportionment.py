@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 
-def capped_shares(amount: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
+def capped_shares(
+    amount: Fraction, weights: Sequence[float], caps: Sequence[int]
+) -> list[Fraction]:
     """Shares in proportion to ``weights``; what exceeds a cap is shared among the others."""
     exact = [Fraction(weight) for weight in weights]
     shares, weight_left = [Fraction(0)] * len(exact), sum(exact)

@@ -27,7 +27,7 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
-    """Turn a random orthonormal frame so that taking signs loses less of the sample's directions."""
+    """Turn a random orthonormal frame so that signs lose less of the sample's directions."""
     directions = sample / lengths(sample)[:, None]
     rotation = _orthonormal(np.random.default_rng(seed).normal(size=(sample.shape[1], CODE_BITS)))
     for _ in range(_ROTATION_STEPS):

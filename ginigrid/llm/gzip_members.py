@@ -21,8 +21,8 @@ def _open_folder(folder: str) -> tuple[FileSystem, str]:
 class MemberWriter:
     """Writes one task's members, starting a new file whenever one reaches ``max_file_bytes``.
 
-    Names are unique to the task attempt, and a file stays hidden until it is complete. Readers go by
-    the locations that Spark committed, so whatever a lost attempt leaves behind is never read.
+    Names are unique to the task attempt, and a file stays hidden until it is complete. Readers go
+    by the locations that Spark committed, so whatever a lost attempt leaves behind is never read.
     """
 
     def __init__(

@@ -17,13 +17,13 @@ _LINE_HASH = ["hash_high", "hash_low"]
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
     """Remove from ``text`` every line whose key is found in at least ``min_documents`` documents.
 
-    Lines end at ``\\n``. A key is a line without ASCII white space at its ends and with A-Z in lower
-    case; lines with a key of under ``min_length`` code points always stay. The other lines keep
-    their form and order. Adds ``n_lines``, counted before dropping, and ``n_dropped``.
+    Lines end at ``\\n``. A key is a line without ASCII white space at its ends and with A-Z in
+    lower case; lines with a key of under ``min_length`` code points always stay. The other lines
+    keep their form and order. Adds ``n_lines``, counted before dropping, and ``n_dropped``.
 
-    Every row comes back. A null or empty text is one empty line and comes back empty, as does a text
-    that loses all its lines. Rows with the same id and text count as one document, and a null id is
-    an id like any other. Only hashes are counted, so the texts are shuffled once.
+    Every row comes back. A null or empty text is one empty line and comes back empty, as does a
+    text that loses all its lines. Rows with the same id and text count as one document, and a null
+    id is an id like any other. Only hashes are counted, so the texts are shuffled once.
     """
     document, dropped, lines = spare_names(docs, "document", "dropped", "lines")
     common = _common_positions(docs, min_documents, min_length).toDF(document, dropped)

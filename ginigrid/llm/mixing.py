@@ -47,9 +47,9 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 class Recipe:
     """What to mix.
 
-    ``weights`` maps sources to weights, 0 if left out, or makes that mapping from the sources in code
-    point order, null last. They share ``budget`` times the corpus's size. No source is taken more
-    than ``max_epochs`` times; what it cannot give is shared among the others by weight.
+    ``weights`` maps sources to weights, 0 if left out, or makes that mapping from the sources in
+    code point order, null last. They share ``budget`` times the corpus's size. No source is taken
+    more than ``max_epochs`` times; what it cannot give is shared among the others by weight.
     """
 
     weights: Weights
@@ -72,9 +72,9 @@ def repeating_weights(*weights: float) -> Weights:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Say what the mix takes from each row (``doc_id``, ``source``, and ``size`` in tokens).
 
-    Adds its source's ``source_size`` and ``target``; its ``pieces``, each with the ``shard`` and the
-    source's ``block`` that it belongs to, its ``first_token`` and ``n_tokens``; and ``taken``, their
-    sum. Only the document at which a source's last block ends is taken in part.
+    Adds its source's ``source_size`` and ``target``; its ``pieces``, each with the ``shard`` and
+    the source's ``block`` that it belongs to, its ``first_token`` and ``n_tokens``; and ``taken``,
+    their sum. Only the document at which a source's last block ends is taken in part.
 
     Every row comes back and counts, repeats too. A null source is a source of its own; a null or
     negative size counts as 0, and nothing is taken. The result does not depend on partitioning.

@@ -99,8 +99,8 @@ def build_index(
     """Index every row (``vec_id``, ``embedding``); only the rotation is fitted on a bounded sample.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or
-    non-finite component. Shorter vectors are padded with zeros. An id counts once, with the greatest
-    of its vectors. Other columns are ignored.
+    non-finite component. Shorter vectors are padded with zeros. An id counts once, with the
+    greatest of its vectors. Other columns are ignored.
     """
     usable = store(_usable(vectors), "vectors")
     n_rows, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()

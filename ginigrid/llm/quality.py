@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +44,12 @@ class QualityClassifier:
 def train_quality_classifier(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 0
 ) -> QualityClassifier:
-    """Learn word vectors from all ``docs``, and a network from ``labels`` (``doc_id``, ``quality``).
+    """Learn word vectors from all ``docs``, and a network from the ``quality`` in ``labels``.
 
     The network is fitted on a seeded sample of at most ``max_training_rows`` labelled documents.
-    Labels other than 0 and 1, labels of absent or null ids and labels that contradict each other are
-    ignored, and an id counts once however often it is repeated. Without examples of both labels all
-    documents score the same; without any, 0.5.
+    Labels other than 0 and 1, labels of absent or null ids and labels that contradict each other
+    are ignored, and an id counts once however often it is repeated. Without examples of both labels
+    all documents score the same; without any, 0.5.
     """
     word_vectors = learn_word_vectors(docs, seed=seed)
     agreed = (

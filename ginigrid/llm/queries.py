@@ -135,7 +135,7 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 
 def written_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``docs`` as training ids; return each one's place and checksum as read from the files."""
+    """Write ``docs`` as training ids; return each one's place and checksum as read back."""
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, TokenizerFile.load(TRAINING_TOKENIZER), END_ID, folder)
 

@@ -33,8 +33,8 @@ Splitter = tuple[int, int]
 def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Shard documents by ``size``, which is added: the UTF-8 bytes of the text (null: none) plus 1.
 
-    The key is a seeded hash of the text, so shards are shuffled and equal texts are neighbours. They
-    share a shard unless their group overfills a range, which is then cut by ``doc_id``.
+    The key is a seeded hash of the text, so shards are shuffled and equal texts are neighbours.
+    They share a shard unless their group overfills a range, which is then cut by ``doc_id``.
     """
     sized = docs.withColumn("size", F.octet_length(whole_text()).cast("long") + 1)
     key = F.xxhash64(F.lit(seed), whole_text())
@@ -44,15 +44,15 @@ def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 def assign_shards(
     rows: DataFrame, n_shards: int, size: Column, key: Column, tie_break: Column
 ) -> DataFrame:
-    """Range-partition ``rows`` by the integers ``key`` and ``tie_break``; add ``shard`` and ``slot``.
+    """Range-partition by the integers ``key`` and ``tie_break``; add ``shard`` and ``slot``.
 
-    Shards rise with the key, and slots count each shard's rows from 0 in key order. With up to 2,048
-    shards, each is within 2.5% of the mean size plus its largest record. Many tasks share a shard;
-    each partition of the result is a run of one shard's slots.
+    Shards rise with the key, and slots count each shard's rows from 0 in key order. With up to
+    2,048 shards, each is within 2.5% of the mean size plus its largest record. Many tasks share a
+    shard; each partition of the result is a run of one shard's slots.
 
     Every row comes back. Null keys sort first, and a size that is null or below 1 counts as 1. Rows
-    that tie on both keys are one record, and take consecutive slots. With fewer records than shards,
-    some shards stay empty.
+    that tie on both keys are one record, and take consecutive slots. With fewer records than
+    shards, some shards stay empty.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}, not {n_shards}")
@@ -109,7 +109,7 @@ def _cut_ranges(points: DataFrame, n_ranges: int) -> tuple[list[Splitter], DataF
 
 
 def _sampled_quantiles(points: DataFrame, target: float, seed: int) -> list[Splitter]:
-    """Points about ``target`` apart in size. Only the sample, a few per range, meets in one task."""
+    """Points about ``target`` apart in size. One task sorts the sample, a few per range."""
     stride = target / _SAMPLES_PER_RANGE
     sample = points.where(seeded_fraction(seed, "point") * stride < F.col("size"))
     size_before = sum_before(F.greatest("size", F.lit(stride)), Window.orderBy("point"))

@@ -25,11 +25,13 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A-Z in lower case. A fingerprint has the bits set
     in more than half of the XXH64 hashes of the text's shingles, repeats included. Documents are
-    linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
-    smallest id that links lead to. No link is missed, and copies are never paired with each other.
+    linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is
+    the smallest id that links lead to. No link is missed, and copies are never paired with each
+    other.
 
-    A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has fingerprint
-    0, which links like any other. Every row comes back; a null id counts as the largest.
+    A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has
+    fingerprint 0, which links like any other. Every row comes back; a null id counts as the
+    largest.
     """
     prints, leaders = _fingerprints_and_leaders(docs, shingle_words, max_distance)
     return salted_lookup(prints, leaders, "fingerprint", "document").select(

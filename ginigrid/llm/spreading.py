@@ -10,8 +10,8 @@ from ginigrid.llm.columns import seeded_fraction, spare_names
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with a row per ``key``, of any size and without broadcast.
 
-    The rows of a hot key are dealt over all tasks by their ``spread_by``. A table row is copied only
-    for the salts that its key really has. ``rows`` is read twice, so it should be stored.
+    The rows of a hot key are dealt over all tasks by their ``spread_by``. A table row is copied
+    only for the salts that its key really has. ``rows`` is read twice, so it should be stored.
     """
     (salt,) = spare_names(rows, "salt")
     salts = shuffle_partitions(rows.sparkSession)

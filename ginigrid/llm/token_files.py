@@ -1,8 +1,9 @@
 """A tokenised corpus as Parquet list columns, laid out for selective reads.
 
 ``tokens`` holds a row per document, ascending by ``doc_id`` within and across its files. Row groups
-and pages are small and indexed, so a filter on ``doc_id`` decodes a few pages, and a query that does
-not name ``token_ids`` reads none. ``parts`` says where each file's ids start in the whole stream.
+and pages are small and indexed, so a filter on ``doc_id`` decodes a few pages, and a query that
+does not name ``token_ids`` reads none. ``parts`` says where each file's ids start in the whole
+stream.
 """
 
 from collections.abc import Iterator

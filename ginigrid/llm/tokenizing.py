@@ -100,7 +100,7 @@ def encodes_words_apart(config: dict) -> bool:
     if last["type"] != "ByteLevel" or last["add_prefix_space"] or config["model"].get("dropout"):
         return False
     for token in config["added_tokens"]:
-        sees_context = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+        sees_context = any(map(token.get, ("lstrip", "rstrip", "single_word", "normalized")))
         if sees_context or token["content"].isalpha() or re.search(r"\s|\w[!-/]", token["content"]):
             return False
     if splits:
@@ -169,7 +169,7 @@ def _encode_whole(ids_of: IdsOf, texts: pa.Array) -> pa.ListArray:
 
 
 def _packed_ids(ids_of: IdsOf, texts: pa.Array) -> list[bytes]:
-    """Each text's ids as 32-bit integers. The library's own results are large, so calls are small."""
+    """Each text's ids as 32-bit integers. The library's results are bulky, so calls are small."""
     packed = []
     for rows in byte_slices(texts, _LIBRARY_CALL_BYTES):
         raw = texts[rows].to_numpy(zero_copy_only=False)

@@ -1,7 +1,8 @@
 """Archiving web pages as WARC 1.1 files, and fetching them again by URL.
 
 An archive is a folder with the files under ``records``, one gzip member per record, and a
-:mod:`~ginigrid.llm.capture_index` under ``index``. A payload that several pages share is stored once.
+:mod:`~ginigrid.llm.capture_index` under ``index``. A payload that several pages share is stored
+once.
 """
 
 import hashlib
@@ -68,8 +69,8 @@ def fetch_pages(urls: DataFrame, folder: str, match: str = "exact") -> DataFrame
     """The archived records that match a ``url`` of ``urls``, each once, read by byte range.
 
     ``match`` is ``exact``, ``prefix`` or ``domain``, by :func:`~ginigrid.llm.url_keys.url_key`.
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the id of a revisit's response) and
-    the full ``payload``, checked against its digest.
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the id of a revisit's response)
+    and the full ``payload``, checked against its digest.
     """
     folder = StoragePath(urls.sparkSession, folder).qualified()
     found = search_index(urls, f"{folder}/index", match, _CAPTURE)
@@ -103,7 +104,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _captures(written: DataFrame) -> DataFrame:
-    """What the index says about each record, which for a revisit includes where its payload lies."""
+    """What the index says about each record; for a revisit, also where its payload lies."""
     revisited = (
         written.groupBy("digest")
         .agg(
