@@ -113,7 +113,7 @@ class DeliveredFiles:
     def _require_readable(self, match: Match) -> None:
         if match.name.startswith(("_", ".")) or match.name.endswith("._COPYING_"):
             raise LayoutError(f"Spark would skip {match.name} in {self._folder}; rename it")
-        if (match.length if match.is_file else self._path(match).has_files()) == 0:
+        if not (match.length > 0 if match.is_file else self._path(match).has_files()):
             raise LayoutError(f"{match.name} in {self._folder} is empty")
 
     def _reader(self) -> DataFrameReader:
