@@ -32,3 +32,13 @@ def build_session(
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).appName("ginigrid").getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with this one's settings but for ``settings``. This one is left unchanged."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

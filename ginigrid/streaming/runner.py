@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ginigrid.session import derived_session
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.tables import SCHEMAS, table_path
 
@@ -24,13 +25,7 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     """
     if int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= _SMALL_STATE_PARTITIONS:
         return spark
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    session.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
-    return session
+    return derived_session(spark, {_SHUFFLE_PARTITIONS: str(_SMALL_STATE_PARTITIONS)})
 
 
 def read_stream(
