@@ -33,13 +33,11 @@ def word_count() -> Column:
 def document_key() -> Column:
     """What tells documents apart, even if an id is null or is used for several texts.
 
-    Keys sort by ``doc_id``, nulls last, and match in a join even where the id is null.
+    Keys sort by ``doc_id``, nulls last, and match in a join even where the id is null. They have
+    the type that they would get back from Parquet, or a join would cast them and shuffle again.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def seeded_fraction(seed: int, *keys: Column | str) -> Column:

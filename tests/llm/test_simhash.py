@@ -1,6 +1,7 @@
 """SimHash fingerprints, their links at anchors, and the groups that they form."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ginigrid.llm.anchors import near_links, replicate
 from ginigrid.llm.components import connected_components, spanning_stars
 from ginigrid.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicate_groups
-from tests.llm.corpus import DOCUMENTS, documents, keeps_clashing_columns, prose, table, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, documents, keeps_clashing_columns, plan_of, prose, table, with_clashing_columns
 
 
 def distance(one, other):
@@ -77,7 +78,7 @@ def test_components_of_a_long_path_a_hub_and_a_tangle(spark):
     assert dict(spanning_stars(np.array(links).T).T.tolist()) == expected
 
 
-def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
+def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, capsys):
     base = prose(1, 3000)
     rows = [(number, prose(number)) for number in range(10, 40)]
     rows += [(7, base), (5, base + " more"), (5, base + " more"), (6, base.replace(" ", "\n")), (None, base)]
@@ -90,6 +91,7 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
     ]
     assert Counter(map(tuple, near_duplicate_groups(docs).collect())) == Counter(expected)
     kept = drop_near_duplicates(docs)
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan_of(kept, capsys))) == 2, "the input's own, and one more"
     collected = kept.collect()
     assert Counter(row.doc_id for row in collected) == Counter([*range(10, 40), 5, 2, None, 8, 8])
     assert kept.columns == docs.columns and keeps_clashing_columns(collected)
