@@ -39,8 +39,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
         silent = [np.zeros((width, 1)), np.zeros(1), np.zeros(1), odds]
         return Network(np.zeros(width), np.ones(width), silent, 1.0)
 
-    centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
-    inputs = ((features - centre) / scale).astype(np.float32)
+    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    inputs = (features - centre) / scale
     aside = np.zeros(len(labels), bool)
     for label in (0, 1):
         aside[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
@@ -101,6 +101,8 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     if not 0 < ones < len(labels):
         return 0.0, 1.0
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    scaled = logits / _TEMPERATURES[:, None]
-    losses = (np.logaddexp(0, scaled) - targets * scaled).mean(axis=1)
-    return float(losses.min()), float(_TEMPERATURES[losses.argmin()])
+
+    def loss(scaled: np.ndarray) -> float:
+        return float((np.logaddexp(0, scaled) - targets * scaled).mean())
+
+    return min((loss(logits / temperature), temperature) for temperature in _TEMPERATURES.tolist())

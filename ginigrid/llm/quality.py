@@ -62,7 +62,7 @@ def train_quality_classifier(
     present = materialize(agreed.join(docs.select("doc_id").distinct(), "doc_id"))
     chosen = bounded_sample(present, "doc_id", max_training_rows, seed)
     examples = _pooled_examples(docs, chosen, word_vectors)
-    table = examples.withColumn("draw", seeded_fraction(seed, "doc_id")).toArrow().sort_by("draw")
+    table = examples.orderBy(seeded_fraction(seed, "doc_id")).toArrow()
     features = table["pooled"].combine_chunks().flatten().to_numpy()
     network = fit_network(
         features.reshape(-1, word_vectors.n_features), table["label"].to_numpy(), seed

@@ -88,15 +88,16 @@ def learn_word_vectors(
     summed = partial_sums.groupBy("slot").agg(*totals).toArrow()
     slots, *sums = (column.to_numpy() for column in summed.columns)
 
-    contexts, own = np.zeros((n_slots, dimensions)), np.zeros((n_slots, dimensions))
-    contexts[slots] = np.column_stack(sums)
+    contexts, own = np.zeros((2, n_slots, dimensions), np.float32)
+    for place, column in enumerate(sums):
+        contexts[slots, place] = column
     for row, place in enumerate(places):
         own[np.arange(n_slots), place] += (-1) ** row
     # All contexts lean towards the most frequent tokens, so that direction says nothing. A token's
     # own index vector keeps it apart from the others that share its contexts.
     common = _unit(contexts.sum(axis=0))
     contexts -= np.outer(contexts @ common, common)
-    return WordVectors(_unit(_unit(contexts) + _unit(own)).astype(np.float32))
+    return WordVectors(_unit(_unit(contexts) + _unit(own)))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
