@@ -4,10 +4,6 @@ The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embed
 files appear in the reports as digests, by which two runs can be compared.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +16,7 @@ from ginigrid.llm.quality import QualityClassifier, train_quality_classifier
 from ginigrid.llm.sharding import shard_documents
 from ginigrid.llm.simhash import near_duplicate_groups
 from ginigrid.llm.token_counts import count_tokens
-from ginigrid.llm.token_files import read_token_files, write_token_files
+from ginigrid.llm.token_files import token_checksums, write_token_files
 from ginigrid.llm.tokenizing import TokenizerFile
 from ginigrid.llm.warc import fetch_pages, write_archive
 from ginigrid.sources.tables import table_path
@@ -138,14 +134,7 @@ def written_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``docs`` as training ids; return each one's place and checksum as read back."""
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, TokenizerFile.load(TRAINING_TOKENIZER), END_ID, folder)
-
-    @F.arrow_udf("long")
-    def ids_crc32(ids: pa.Array) -> pa.Array:
-        values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(bounds)], pa.int64())
-
-    stored = read_token_files(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
+    return token_checksums(docs.sparkSession, folder)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

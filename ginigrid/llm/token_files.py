@@ -6,9 +6,11 @@ does not name ``token_ids`` reads none. ``parts`` says where each file's ids sta
 stream.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ from ginigrid.llm.columns import text_bytes
 from ginigrid.llm.tokenizing import TokenizerFile
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.slices import sum_before
+from ginigrid.session import derived_session
 from ginigrid.storage import StoragePath
-from ginigrid.workspace import ship_library
+from ginigrid.workspace import scratch_folder, ship_library
 
 _TOKENS = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, token_ids array<int>"
 _PARTS = "part int, part_start bigint, n_tokens bigint, n_documents bigint"
@@ -96,6 +99,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", start, "n_tokens", "token_ids")
 
 
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_token_files` with ``ids_crc32``, over little-endian 32-bit ids, for the ids."""
+
+    @F.arrow_udf("long")
+    def ids_crc32(ids: pa.Array) -> pa.Array:
+        values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(bounds)], pa.int64())
+
+    # Rows this wide would fill Arrow batches of 64 MB, which executors and workers both hold on to.
+    session = derived_session(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+    summed = read_token_files(session, folder).withColumn("ids_crc32", ids_crc32("token_ids"))
+    path = scratch_folder(spark, "checksums")
+    summed.drop("token_ids").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS).parquet(f"{folder}/tokens")
 

@@ -74,6 +74,8 @@ class TokenizerFile:
         encode = _encoder(self)
         for rows in byte_slices(texts, _SLICE_BYTES):
             yield rows, encode(texts[rows])
+        # Workers outlive their tasks, and Arrow would keep its scratch memory all that time.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
