@@ -90,15 +90,18 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select(
         F.col("page_id").cast("long"), "url", text_bytes("html").alias("payload")
     ).withColumn("digest", F.sha2("payload", 256))
+    # Small payloads, such as the empty one, are the most common. Without a key they skip the join.
+    is_large = F.length("payload") >= min_revisit_bytes
+    keyed = rows.withColumn("key", F.when(is_large, F.col("digest")))
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("original")
     shared = materialize(
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
+        keyed.where(is_large)
+        .groupBy("key")
         .agg(first, F.count("*").alias("n_pages"))
         .where("n_pages > 1")
     )
     longest_url = shared.agg(F.max(F.octet_length("original.url"))).first()[0] or 0
-    marked = lookup_join(rows, shared, ["digest"], matches="n_pages", width=2 + longest_url // 100)
+    marked = lookup_join(keyed, shared, ["key"], matches="n_pages", width=2 + longest_url // 100)
     revisits = F.expr("original.page_id IS NOT NULL AND original.page_id IS DISTINCT FROM page_id")
     return marked.select(*rows.columns, F.when(revisits, F.col("original")).alias("original"))
 
