@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -20,10 +21,9 @@ from ginigrid.errors import SetupError
 from ginigrid.llm.text_batches import byte_slices, flat_bytes
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _LIBRARY_CALL_BYTES = 16 << 10
-_MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_BYTES = 40
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 # Steps of a tokenizer that never look across the places at which `_word_starts` cuts a text.
 _LOCAL_NORMALISERS = [
@@ -74,8 +74,9 @@ class TokenizerFile:
         encode = _encoder(self)
         for rows in byte_slices(texts, _SLICE_BYTES):
             yield rows, encode(texts[rows])
-        # Workers outlive their tasks, and Arrow would keep its scratch memory all that time.
+        # Workers outlive their tasks, and the allocators would keep their scratch memory as long.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
@@ -119,7 +120,8 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.binary()), _id_lists([])
+        self._uses = np.zeros(0, np.uint32)
         self._spellings: dict[int, str] = {}
         for letter in [" ", *_PLAIN_LETTERS]:
             normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
@@ -131,35 +133,46 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         content, bounds = flat_bytes(texts)
         starts = _word_starts(content, bounds)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
         numbered = words.dictionary_encode()
-        ids = _id_lists(self._recall(numbered.dictionary)).take(numbered.indices)
+        ids = self._recall(numbered.dictionary).take(numbered.indices)
         offsets = ids.offsets.take(np.searchsorted(starts, bounds))
         return pa.ListArray.from_arrays(offsets, ids.values)
 
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, words))
-        new, irregular = [place for place, ids in enumerate(packed) if ids is None], []
-        tokenize = self._tokenizer.model.tokenize
-        for place in new:
-            if self._is_plain(word := words[place].decode(errors="replace")):
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those met most often are remembered, up to a bound."""
+        places = pc.index_in(self._words, distinct)
+        met = pc.indices_nonzero(places.is_valid()).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = met
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+
+        self._uses[met] += 1
+        self._uses = np.append(self._uses, np.ones(len(new), np.uint32))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        recalled = self._ids.take(entries)
+        while len(self._uses) and self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            kept = self._uses > np.median(self._uses)
+            self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+            self._uses = self._uses[kept]
+        return recalled
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        packed, irregular, tokenize = [], [], self._tokenizer.model.tokenize
+        for place, raw in enumerate(words.to_numpy(zero_copy_only=False)):
+            if self._is_plain(word := raw.decode(errors="replace")):
                 tokens = tokenize(word.translate(self._spellings))
-                packed[place] = array("i", [token.id for token in tokens]).tobytes()
+                packed.append(array("i", [token.id for token in tokens]).tobytes())
             else:
+                packed.append(b"")
                 irregular.append(place)
-        rest = distinct.take(pa.array(irregular, pa.int64()))
+        rest = words.take(pa.array(irregular, pa.int64()))
         for place, ids in zip(irregular, _packed_ids(partial(_library_ids, self._tokenizer), rest)):
             packed[place] = ids
-        self._remembered.update(
-            {words[at]: packed[at] for at in new if len(words[at]) <= _MAX_REMEMBERED_BYTES}
-        )
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            # Frequent words were met early, so the latest are the cheapest to forget.
-            while len(self._remembered) > 0.8 * _MAX_REMEMBERED_WORDS:
-                self._remembered.popitem()
-        return packed
+        return _id_lists(packed)
 
 
 def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:

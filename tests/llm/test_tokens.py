@@ -52,7 +52,7 @@ def test_ids_equal_those_of_the_library_on_whole_texts(name, texts):
 
 def test_ids_survive_small_slices_and_a_forgetful_cache(monkeypatch):
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 700)
-    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 900)
     texts = [prose(seed, 10 * seed) for seed in range(30)]
     assert encoded(load(BYTE_BPE), texts) == list(map(library_ids(BYTE_BPE), texts))
 
