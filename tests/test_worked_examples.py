@@ -86,7 +86,7 @@ def write_households(folder):
         person(1, 10_000, 2012), person(2, 14_000, 2012), person(3, 30_000, 2012),
         person(1, 40_000, 2013, hhwt=10.0), person(2, 40_000, 2013, hhwt=10.0),
         person(3, 12_000, 2013, ownershp=2, housing_cost=500), person(4, 50_000, 2013, ownershp=2, housing_cost=300),
-        person(1, 60_000, 2014, hhwt=2.0, countyfip=3),
+        person(1, 60_000, 2014, hhwt=2.0, countyfip=3, housing_cost=700),
         person(1, 10_000, 2006, age=34), person(2, 30_000, 2006, age=65), person(3, 20_000, 2006, age=35, hhwt=2.0),
         person(1, 10_000, 2007, age=20, hhwt=3.0), person(2, 50_000, 2007, age=90),
     ])
@@ -233,6 +233,9 @@ HOUSEHOLD_CASES = {
         "year state", "q1_share q2_share q3_share q4_share q5_share top5_share top1_share palma",
         {(2010, "03"): (0.1, 0.175, 0.2, 0.225, 0.3, 0.075, 0.015, 6 / 11)},
     ),
+    "county_median_housing_cost": (
+        "year fips", "median weighted_median", {(2014, B): (700, 700), (2010, A): (None, None), (2010, None): ABSENT},
+    ),
     "binning_bias": ("year state", "gini_exact gini_binned bias", {(2012, "03"): (20 / 81, 18 / 81, -2 / 81)}),
     "weighted_percent_rank": (
         "year serial", "national_rank state_rank",
