@@ -16,7 +16,7 @@ from ginigrid.llm.quality import QualityClassifier, train_quality_classifier
 from ginigrid.llm.sharding import shard_documents
 from ginigrid.llm.simhash import near_duplicate_groups
 from ginigrid.llm.token_counts import count_tokens
-from ginigrid.llm.token_files import token_checksums, write_token_files
+from ginigrid.llm.token_files import checksum_token_files, write_token_files
 from ginigrid.llm.tokenizing import TokenizerFile
 from ginigrid.llm.warc import fetch_pages, write_archive
 from ginigrid.sources.tables import table_path
@@ -134,7 +134,7 @@ def written_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``docs`` as training ids; return each one's place and checksum as read back."""
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, TokenizerFile.load(TRAINING_TOKENIZER), END_ID, folder)
-    return token_checksums(docs.sparkSession, folder)
+    return checksum_token_files(docs.sparkSession, folder)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

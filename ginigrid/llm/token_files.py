@@ -99,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", start, "n_tokens", "token_ids")
 
 
-def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+def checksum_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_token_files` with ``ids_crc32``, over little-endian 32-bit ids, for the ids."""
 
     @F.arrow_udf("long")
