@@ -1,8 +1,9 @@
 """Finding passages of benchmark items in training documents, and cutting them out.
 
 The benchmark becomes a suffix automaton, through which each task streams the words of its own
-documents. The corpus is read once and never shuffled, unless the benchmark is too large for one
-automaton; it is then matched block by block, with the same result.
+documents. The corpus is read once and never shuffled. A benchmark too large for one automaton is
+matched block by block, with the same result. That takes one more pass over the corpus, however many
+blocks there are: a screen picks out the documents that may match, and only those meet every block.
 """
 
 import math
@@ -16,11 +17,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ginigrid.llm.columns import document_key, spare_names, text_bytes
 from ginigrid.llm.suffix_automaton import SuffixAutomaton
+from ginigrid.llm.text_batches import byte_slices
+from ginigrid.llm.window_screen import WindowScreen
 from ginigrid.operators.reshape import stack
 from ginigrid.workspace import materialize, ship_library, store
 
 # An automaton takes about a hundred times the bytes of its items, in every Python worker.
 MAX_BLOCK_BYTES = 2_000_000
+# The screen is as large as the benchmark, up to this bound, which serves about 100 MB of items.
+MAX_SCREEN_BYTES = 64 << 20
+
+_SLICE_BYTES = 256 << 10
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z in lower case.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -51,17 +58,14 @@ def find_benchmark_passages(
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
-    document, earlier, findings = spare_names(docs, "document", "earlier", "findings")
+    earlier, findings = spare_names(docs, "earlier", "findings")
     *other_blocks, last_block = _blocks(benchmark, max_block_bytes)
     if other_blocks:
-        matches = stack([_matches_only(docs, block, window) for block in other_blocks])
-        gathered = matches.groupBy("document").agg(F.collect_list("matches"))
-        keyed = docs.withColumn(document, document_key())
-        docs = keyed.join(gathered.toDF(document, earlier), document, "left")
+        docs = _with_matches(docs, other_blocks, window, earlier)
     found = _scan(last_block, window, F.col(earlier) if other_blocks else F.lit(None))
     added = {name: F.col(findings)[name] for name in _FINDINGS.names}
     added["clean_text"] = F.coalesce(added["clean_text"].cast("string"), "text")
-    return docs.withColumn(findings, found).withColumns(added).drop(document, earlier, findings)
+    return docs.withColumn(findings, found).withColumns(added).drop(earlier, findings)
 
 
 def decontaminate(
@@ -96,6 +100,36 @@ def _blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
         n_blocks = math.ceil(1.1 * n_blocks * heaviest / max_bytes)
 
 
+def _with_matches(docs: DataFrame, blocks: list[DataFrame], window: int, output: str) -> DataFrame:
+    """Add the list of what the blocks find in each row. Only suspects are stored and shuffled."""
+    (document,) = spare_names(docs, "document")
+    is_suspect = _may_match(blocks, window)
+    suspects = materialize(docs.where(is_suspect))
+    matches = stack([_matches_only(suspects, block, window) for block in blocks])
+    gathered = matches.groupBy("document").agg(F.collect_list("matches")).toDF(document, output)
+    matched = suspects.withColumn(document, document_key()).join(gathered, document, "left")
+    return matched.drop(document).union(docs.where(~is_suspect).withColumn(output, F.lit(None)))
+
+
+def _may_match(blocks: list[DataFrame], window: int) -> Column:
+    """True for every ``text`` in which one of the blocks would find something, and for few more."""
+    spark, n_bytes = blocks[0].sparkSession, stack(blocks).agg(F.sum(F.length("text"))).first()[0]
+    screen = WindowScreen(window, min(n_bytes or 0, MAX_SCREEN_BYTES))
+    for block in blocks:
+        screen.add([words for _, words in _items(block)])
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(screen)
+
+    @F.arrow_udf("boolean")
+    def may_match(texts: pa.Array) -> pa.Array:
+        answers = []
+        for rows in byte_slices(texts, _SLICE_BYTES):
+            answers.extend(shared.value.suspects([_words(text.as_py()) for text in texts[rows]]))
+        return pa.array(answers, pa.bool_())
+
+    return may_match(text_bytes())
+
+
 def _matches_only(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
     """What one block finds, stored without texts and only for the documents that it hits."""
     found = docs.select(document_key(), _scan(block, window, F.lit(None))).toDF("document", "found")
@@ -106,8 +140,7 @@ def _matches_only(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
 def _scan(block: DataFrame, window: int, earlier: Column) -> Column:
     """The findings of one block in ``text``, merged with the ``earlier`` blocks' matches."""
     ship_library(block.sparkSession)
-    items = [(item_id, _words(bytes(text))) for item_id, text in block.collect()]
-    shared = block.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window))
+    shared = block.sparkSession.sparkContext.broadcast(SuffixAutomaton(_items(block), window))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
@@ -120,6 +153,10 @@ def _scan(block: DataFrame, window: int, earlier: Column) -> Column:
     return once(text_bytes(), earlier.cast(from_arrow_type(pa.list_(pa.struct(_MATCHES)))))
 
 
+def _items(block: DataFrame) -> list[tuple[str | None, list[bytes]]]:
+    return [(item_id, _words(bytes(text))) for item_id, text in block.collect()]
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISE).split()
 

@@ -6,10 +6,12 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ginigrid.llm.decontamination import decontaminate, find_benchmark_passages
 from ginigrid.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import DOCUMENTS, documents, keeps_clashing_columns, plan_of, table, with_clashing_columns
+from ginigrid.llm.window_screen import WindowScreen
+from tests.llm.corpus import DOCUMENTS, documents, keeps_clashing_columns, plan_of, prose, table, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
@@ -40,6 +42,24 @@ def test_the_automaton_finds_every_window_and_the_longest_match(texts, before, a
         assert matched == max(runs)
 
 
+@settings(max_examples=400)
+@given(st.lists(WORDS, max_size=6), st.lists(WORDS, max_size=4), st.integers(1, 6), st.sampled_from([0, 3, 4096]))
+def test_the_screen_clears_no_text_with_a_window_however_full_it_is(items, texts, window, n_bytes):
+    screen = WindowScreen(window, n_bytes)
+    screen.add(items[:3])
+    screen.add(items[3:])
+    for words, is_suspect in zip(texts, screen.suspects(texts), strict=True):
+        has_window = bool(every_occurrence(words, enumerate(items), window))
+        assert is_suspect == has_window if n_bytes == 4096 else is_suspect >= has_window
+
+
+def test_the_screen_suspects_few_clean_texts():
+    screen = WindowScreen(10, n_bytes=4 * 100 * 300)
+    screen.add([prose(seed, 109).encode().split() for seed in range(300)])
+    suspected = screen.suspects([prose(seed, 109).encode().split() for seed in range(290, 2300)])
+    assert suspected[:10].all() and suspected[10:].sum() <= 6
+
+
 @pytest.mark.parametrize("max_block_bytes", [10**6, 100])
 def test_findings_equal_brute_force_in_one_block_or_many(spark, max_block_bytes):
     rng = random.Random(2)
@@ -82,6 +102,26 @@ def test_spans_go_mostly_covered_documents_go_and_the_rest_is_left_alone(spark,
     assert {row.n_hit for row in again} == {0} and keeps_clashing_columns(again)
 
 
+def test_many_blocks_read_the_corpus_twice_and_keep_odd_rows(spark):
+    items = [(number, prose(number, 12)) for number in range(8)] + [(None, prose(8, 4)), (9, None)]
+    rows = [(number, f"{prose(100 + number)} {prose(number, 12)}") for number in range(30)]
+    rows += [rows[0], (None, rows[1][1]), (None, None), (40, "")]
+    benchmark, n_read = table(spark, ITEMS, items), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = table(spark, DOCUMENTS, rows).mapInArrow(counted, DOCUMENTS)
+    docs = with_clashing_columns(docs).withColumn("nothing", F.lit(None))
+    in_blocks = find_benchmark_passages(docs, benchmark, max_block_bytes=150).collect()
+    assert n_read.value == 2 * len(rows)
+    assert sorted(map(repr, in_blocks)) == sorted(map(repr, find_benchmark_passages(docs, benchmark).collect()))
+    assert sum(row.n_hit > 0 for row in in_blocks) >= 10 and keeps_clashing_columns(in_blocks)
+    assert decontaminate(docs.limit(0), benchmark, max_block_bytes=400).collect() == []
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, ["a b"]), table(spark, ITEMS, [])).collect() == [(0, "a b")]
     assert decontaminate(documents(spark, []), table(spark, ITEMS, [(1, "a")])).collect() == []
