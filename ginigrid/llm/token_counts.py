@@ -1,7 +1,8 @@
 """Counting tokens through a cache, so that a text is encoded once however often it comes back.
 
 The cache is a Parquet table of content digests and counts, with a partition for each tokenizer
-version. It is only ever appended to.
+version. It is only ever appended to. A call reads it once, and a small batch of documents draws its
+entries from a large cache without shuffling the others.
 """
 
 import pyarrow as pa
@@ -35,19 +36,25 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_folder: str) -
     n_bytes = F.length("text").cast("long").alias("n_bytes")
     wanted = store(texts.select("doc_id", n_bytes, "digest"), "digests")
 
-    absent = wanted.select("digest").distinct().join(_entries(spark, folder), "digest", "left_anti")
-    misses = store(absent, "misses")
+    n_wanted, entries = wanted.count(), spark.read.schema(_ENTRIES).parquet(folder)
+    looked_up = store(_look_up(wanted.select("digest"), n_wanted, entries), "looked-up")
+    counts = looked_up.where("n_tokens IS NOT NULL")
+    misses = looked_up.where("n_tokens IS NULL").select("digest")
     if n_misses := misses.count():
-        fresh = _texts_of(misses, n_misses, texts.select("digest", "text"), wanted.count())
+        fresh = _texts_of(misses, n_misses, texts.select("digest", "text"), n_wanted)
         counted = fresh.select("digest", _token_count(spark, tokenizer).alias("n_tokens"))
+        counted = store(counted, "counted")
         counted.hint("rebalance", "digest").write.mode("append").parquet(folder)
-
-    counts = _entries(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        counts = counts.unionByName(counted)
     return salted_lookup(wanted, counts, "digest", "doc_id").select("doc_id", "n_bytes", "n_tokens")
 
 
-def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_ENTRIES).parquet(folder)
+def _look_up(digests: DataFrame, n_digests: int, entries: DataFrame) -> DataFrame:
+    """Each distinct digest with its cached ``n_tokens``, or null."""
+    if _worth_broadcasting(digests.sparkSession, n_digests, entries.count()):
+        entries = entries.join(F.broadcast(digests), "digest", "left_semi")
+    counts = entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    return digests.distinct().join(counts.hint("merge"), "digest", "left")
 
 
 def _texts_of(misses: DataFrame, n_misses: int, texts: DataFrame, n_texts: int) -> DataFrame:
@@ -55,11 +62,16 @@ def _texts_of(misses: DataFrame, n_misses: int, texts: DataFrame, n_texts: int)
 
     If the misses are a minority and few enough to broadcast, no other text enters that shuffle.
     """
-    if n_misses <= min(n_texts // 2, max_broadcast_rows(texts.sparkSession)):
+    if _worth_broadcasting(texts.sparkSession, n_misses, n_texts):
         return texts.join(F.broadcast(misses), "digest", "left_semi").dropDuplicates(["digest"])
     return texts.dropDuplicates(["digest"]).join(misses.hint("merge"), "digest")
 
 
+def _worth_broadcasting(spark: SparkSession, n_digests: int, n_rows: int) -> bool:
+    """Whether digests are within the broadcast limit, and few beside the rows that they select."""
+    return n_digests <= min(n_rows // 2, max_broadcast_rows(spark))
+
+
 def _token_count(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
     ship_library(spark)
 

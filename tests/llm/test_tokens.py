@@ -14,10 +14,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ginigrid.errors import IncompleteOutputError, SetupError
-from ginigrid.llm import tokenizing
+from ginigrid.llm import token_counts, tokenizing
 from ginigrid.llm.token_counts import count_tokens
 from ginigrid.llm.token_files import TokenLayout, read_token_files, write_token_files
 from ginigrid.llm.tokenizing import TokenizerFile, encodes_words_apart
+from ginigrid.workspace import store
 from tests.building import files_of
 from tests.llm.corpus import DOCUMENTS, documents, plan_of, prose, table, with_clashing_columns
 
@@ -117,6 +118,22 @@ def test_counts_of_odd_rows_are_cached_per_tokenizer(spark, tmp_path):
     assert pq.read_table(tmp_path).num_rows == 2 * 5
 
 
+def test_a_small_batch_reads_a_large_cache_once_and_shuffles_only_its_own_entries(spark, tmp_path, monkeypatch, capsys):
+    texts, plans = [prose(seed, 5) for seed in range(50)], []
+    count_tokens(documents(spark, texts), load(BYTE_BPE), str(tmp_path))
+
+    def noting_cache_reads(rows, label):
+        if any("tokenizer=" in name for name in rows.inputFiles()):
+            plans.append(plan_of(rows, capsys))
+        return store(rows, label)
+
+    monkeypatch.setattr(token_counts, "store", noting_cache_reads)
+    batch = [texts[7], "not seen before", texts[7]]
+    counted = noting_cache_reads(count_tokens(documents(spark, batch), load(BYTE_BPE), str(tmp_path)), "result")
+    assert [row.n_tokens for row in sorted(counted.collect())] == [len(library_ids(BYTE_BPE)(text)) for text in batch]
+    assert len(plans) == 1 and "BroadcastHashJoin LeftSemi" in plans[0]
+
+
 def test_only_misses_are_encoded_and_appended(spark, tmp_path):
     def counts(*texts):
         return [row.n_tokens for row in sorted(count_tokens(documents(spark, texts), load(BYTE_BPE), str(tmp_path)).collect())]
