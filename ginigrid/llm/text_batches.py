@@ -1,9 +1,30 @@
-"""Seeing an Arrow array of texts as one run of bytes, for vectorised work inside tasks."""
+"""Bringing texts to tasks in small Arrow batches, and seeing a batch as one run of bytes."""
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ginigrid.session import derived_session
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a derived session, whose jobs hand Python a few megabytes at a time.
+
+    Whole texts would fill batches of 64 MB, of which executors and workers each hold several copies
+    outside the heap. The session that ``rows`` came from keeps its settings.
+    """
+    session, view = derived_session(rows.sparkSession, _SMALL_BATCHES), f"rows_{uuid.uuid4().hex}"
+    # Dropping a view of `rows` itself would also uncache them.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

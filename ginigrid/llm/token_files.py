@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from ginigrid.errors import IncompleteOutputError
 from ginigrid.llm.columns import text_bytes
+from ginigrid.llm.text_batches import in_small_batches
 from ginigrid.llm.tokenizing import TokenizerFile
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.slices import sum_before
-from ginigrid.session import derived_session
 from ginigrid.storage import StoragePath
 from ginigrid.workspace import scratch_folder, ship_library
 
@@ -74,7 +74,7 @@ def write_token_files(
     spark, order = docs.sparkSession, [F.col("doc_id"), F.xxhash64("text")]
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = in_small_batches(texts).repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = ordered.mapInArrow(partial(_encode_part, tokenizer, end_id), _TOKENS)
     encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
@@ -107,9 +107,8 @@ def checksum_token_files(spark: SparkSession, folder: str) -> DataFrame:
         values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
         return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(bounds)], pa.int64())
 
-    # Rows this wide would fill Arrow batches of 64 MB, which executors and workers both hold on to.
-    session = derived_session(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
-    summed = read_token_files(session, folder).withColumn("ids_crc32", ids_crc32("token_ids"))
+    tokens = in_small_batches(read_token_files(spark, folder))
+    summed = tokens.withColumn("ids_crc32", ids_crc32("token_ids"))
     path = scratch_folder(spark, "checksums")
     summed.drop("token_ids").write.parquet(path)
     return spark.read.parquet(path)
