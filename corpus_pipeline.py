@@ -17,12 +17,14 @@ from ginigrid.llm.columns import spare_names, word_count
 from ginigrid.llm.decontamination import decontaminate
 from ginigrid.llm.mixing import mix_sources, whole_copies
 from ginigrid.llm.simhash import drop_near_duplicates
+from ginigrid.llm.text_batches import in_small_batches
 from ginigrid.session import build_session
 from ginigrid.workspace import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is judged as empty."""
+    docs = in_small_batches(docs)
     (score,) = spare_names(docs, "score")
     scored = queries.quality_classifier(docs, sf_dir).score(docs, score)
     return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
@@ -30,6 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group. Texts without words are one group."""
+    docs = in_small_batches(docs)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
@@ -40,7 +43,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     (before,) = spare_names(docs, "before")
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
-    hashed = docs.withColumn(before, F.xxhash64("text"))
+    hashed = in_small_batches(docs).withColumn(before, F.xxhash64("text"))
     clean = decontaminate(hashed, benchmark, queries.BENCHMARK_WINDOW)
     if "n_chars" in docs.columns:
         recounted = F.when(F.xxhash64("text") != F.col(before), F.length("text"))
