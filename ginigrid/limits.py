@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MAX_ROWS_PER_WINDOW = "spark.ginigrid.maxRowsPerWindow"
 MAX_BROADCAST_ROWS = "spark.ginigrid.maxBroadcastRows"
 MAX_ROWS_PER_BUCKET = "spark.ginigrid.maxRowsPerBucket"
+MAX_WHOLE_FILE_BYTES = "spark.ginigrid.maxWholeFileBytes"
 
 
 def max_rows_per_window(spark: SparkSession) -> int:
@@ -28,3 +29,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def max_rows_per_bucket(spark: SparkSession) -> int:
     """The most rows that a change to one row of a stored table may rewrite."""
     return int(spark.conf.get(MAX_ROWS_PER_BUCKET, "1000000"))
+
+
+def max_whole_file_bytes(spark: SparkSession) -> int:
+    """The largest delivered binary file that one task reads whole, if it could be read by range."""
+    return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, "67108864"))

@@ -42,7 +42,7 @@ class DeliveredFiles:
         self, spark: SparkSession, folder: str, pattern: str, years: Manifest | None = None
     ) -> None:
         self.spark, self.pattern, self.years = spark, pattern, years
-        self._folder = StoragePath(spark, folder).qualified()
+        self.folder = StoragePath(spark, folder).qualified()
         found = StoragePath(spark, folder).matches(pattern if years is None else "*", MAX_FILES)
         self._matches = [
             match
@@ -57,16 +57,16 @@ class DeliveredFiles:
         for match in self._matches:
             self._require_readable(match)
         names = [pattern] if years is None else [as_glob(match.name) for match in self._matches]
-        self._globs = [f"{as_glob(self._folder)}/{name}" for name in names]
+        self._globs = [f"{as_glob(self.folder)}/{name}" for name in names]
         self._binary = self._reader().format("binaryFile").load(self._globs)
         if len(self._binary.inputFiles()) > MAX_FILES:
             raise TooManyRowsError(f"expected at most {MAX_FILES} files under {folder}/{pattern}")
-        self._listing = _list_files(self._binary, self._folder)
+        self._listing = _list_files(self._binary, self.folder)
 
     def signature(self) -> str:
         """Text that changes when a file is added, removed or rewritten, or gets another year."""
         return "".join(
-            f"{self._folder}/{match.name} of {(self.years or {}).get(match.name)}: "
+            f"{self.folder}/{match.name} of {(self.years or {}).get(match.name)}: "
             f"{match[2:] if match.is_file else self._path(match).signature()}\n"
             for match in self._matches
         )
@@ -103,18 +103,25 @@ class DeliveredFiles:
             reader = reader.schema(text_schema(names))
         return self._with_origin(reader.csv(self._globs))
 
-    def contents(self) -> DataFrame:
-        """Each file, of up to 2 GB, as ``file_bytes``."""
-        return self._with_origin(self._binary.select(F.col("content").alias("file_bytes")))
+    def contents(self, max_bytes: int | None = None) -> DataFrame:
+        """Each file, or each of at most ``max_bytes``, as ``file_bytes``. Fails beyond 2 GB."""
+        files = self._binary
+        if max_bytes is not None:
+            files = files.where(F.col("length") <= max_bytes)
+        return self._with_origin(files.select(F.col("content").alias("file_bytes")))
+
+    def locations(self) -> DataFrame:
+        """Each file's ``file_id``, ``file_name``, ``modified_at``, ``path`` and ``length``."""
+        return self._listing.select("file_id", "file_name", "modified_at", "path", "length")
 
     def _path(self, match: Match) -> StoragePath:
-        return StoragePath(self.spark, f"{self._folder}/{match.name}")
+        return StoragePath(self.spark, f"{self.folder}/{match.name}")
 
     def _require_readable(self, match: Match) -> None:
         if match.name.startswith(("_", ".")) or match.name.endswith("._COPYING_"):
-            raise LayoutError(f"Spark would skip {match.name} in {self._folder}; rename it")
+            raise LayoutError(f"Spark would skip {match.name} in {self.folder}; rename it")
         if not (match.length > 0 if match.is_file else self._path(match).has_files()):
-            raise LayoutError(f"{match.name} in {self._folder} is empty")
+            raise LayoutError(f"{match.name} in {self.folder} is empty")
 
     def _reader(self) -> DataFrameReader:
         """A reader that takes every file under a match and makes no columns of folder names."""
@@ -139,6 +146,7 @@ def _list_files(binary: DataFrame, folder: str) -> DataFrame:
     return binary.select(
         F.row_number().over(by_name).cast("bigint").alias("file_id"),
         "path",
+        "length",
         F.substring_index(inside, "/", 1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_path").alias("address"),

@@ -12,6 +12,8 @@ from ginigrid.errors import LayoutError
 from ginigrid.jobs.county_tables import PANEL
 from ginigrid.jobs.full_build import BuildReport, build_panel
 from ginigrid.jobs.landing import land
+from ginigrid.limits import MAX_WHOLE_FILE_BYTES
+from ginigrid.session import derived_session
 from ginigrid.sources.tables import table_path
 from ginigrid.sql_definitions import sql_definition
 from tests.building import deliver, files_of, stata_bytes, tract
@@ -137,6 +139,19 @@ def test_unusable_microdata_are_refused(spark, tmp_path, capsys):
         land(spark, "gdp_lines", str(tmp_path), "*.txt", str(tmp_path))
 
 
+def test_a_stata_file_too_large_to_read_whole_lands_in_order_among_small_ones(spark, tmp_path):
+    for name, serials in {"a": range(3), "b": range(3, 5000), "c": range(5000, 5002)}.items():
+        persons = {"serial": list(serials), "year": 2018, "sample": 1, "statefip": 3, "hhincome": 10, "hhwt": 1.5}
+        (tmp_path / f"{name}.dta").write_bytes(stata_bytes(persons))
+    strict = derived_session(spark, {MAX_WHOLE_FILE_BYTES: "9999", "spark.sql.sources.binaryFile.maxLength": "9999"})
+    ranged, whole = (
+        sorted(land(session, "survey_persons_2018", str(tmp_path), "*.dta", f"{tmp_path}/{name}").collect())
+        for name, session in (("ranged", strict), ("whole", spark))
+    )
+    assert ranged == whole
+    assert [row.serial for row in sorted(ranged, key=lambda row: row.row_no)] == list(range(5002))
+
+
 def test_a_file_too_narrow_for_its_layout_is_refused(spark, tmp_path):
     row = ",".join(map(str, range(1, 38)))
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{row.replace('1', 'x')}\n{row}\n".encode()))

@@ -120,6 +120,32 @@ def test_a_large_stata_file_is_decoded_in_pieces_by_several_tasks(spark_at_scale
     assert len({row.task for row in records}) > 2
 
 
+@pytest.mark.parametrize("options", [{"version": 114}, {"version": 118, "byteorder": ">"}])
+def test_stata_files_read_by_range_give_what_their_bytes_give(spark, tmp_path, options):
+    ages = pd.array([None if number % 7 == 0 else number % 100 for number in range(1000)], "Int8")
+    content = stata_bytes({"note": "unwanted", "SERIAL": np.arange(1000.0), "age": ages, "year": "2018"}, **options)
+    # The last three are damaged on purpose.
+    contents = [content, stata_bytes({"serial": []}), content[:-200], content[:300], b"text"]
+    paths = [tmp_path / f"50% ü {number}.dta" for number in range(len(contents))]
+    for path, written in zip(paths, contents):
+        path.write_bytes(written)
+    addresses = [f"file:{paths[0]}", *map(str, paths[1:])]
+    listed = frame(spark, "file_id bigint, path string", list(enumerate(addresses)))
+    ranged = stata.decode_stored_extracts(listed, records_per_piece=64).selectExpr("*", "spark_partition_id() AS task").collect()
+    whole = stata.decode_extracts(raw_table(spark, "stata_extracts", [{"file_id": 0, "file_bytes": content}])).collect()
+    assert sorted(row[:-1] for row in ranged if row.problem is None) == sorted(whole) and len(whole) == 1000
+    assert sorted(row.file_id for row in ranged if row.problem) == [2, 3, 4]
+    assert len({row.task for row in ranged if row.file_id == 0}) > 2
+
+
+def test_a_stata_file_out_of_reach_fails_and_is_not_called_damaged(spark, tmp_path):
+    assert stata.can_read_ranges(f"file:{tmp_path}")
+    assert not stata.can_read_ranges(f"{tmp_path}/absent") and not stata.can_read_ranges("unknown://host/folder")
+    listed = frame(spark, "file_id bigint, path string", [(1, f"{tmp_path}/absent.dta")])
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        stata.decode_stored_extracts(listed).collect()
+
+
 def test_csv_keeps_every_digit_and_blanks_what_is_not_finite(spark, tmp_path):
     schema = "id bigint, text string, x double"
     rows = [(2**63 - 1, ' 007, "Å" ', 0.1 + 0.2), (-1, None, None), (0, "a", math.nan), (1, "b", -math.inf)]
