@@ -8,11 +8,18 @@ WITH texts AS (
     FROM texts
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE is_item AND len(words) > 0
+), placed AS (
+    SELECT text_no, id, is_item, len(words) AS n_words,
+           generate_subscripts(words, 1) AS first, unnest(words) AS word
+    FROM (SELECT *, row_number() OVER () AS text_no FROM split)
+), runs AS (
+    SELECT id, is_item, n_words, first, list(word) OVER (
+        PARTITION BY text_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed
 ), windows AS (
-    SELECT id, is_item, width, unnest(range(1, len(words) - width + 2)) AS first,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM split JOIN widths ON NOT is_item OR width = least(len(words), 10)
+    SELECT id, is_item, width, first, array_to_string(run[1:width], ' ') AS passage
+    FROM runs JOIN widths ON width <= len(run)
+    WHERE NOT is_item OR width = least(n_words, 10)
 ), hits AS (
     SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.first, d.first + d.width)) AS position
     FROM windows d JOIN windows i USING (passage) WHERE i.is_item AND NOT d.is_item
