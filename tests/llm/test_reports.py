@@ -1,6 +1,7 @@
-"""The reports on the sample corpus, against SQL or a plain recomputation."""
+"""The reports on the sample corpus and an awkward one, against SQL or a plain recomputation."""
 
 import hashlib
+import random
 import zlib
 
 import duckdb
@@ -13,6 +14,7 @@ from ginigrid.llm import queries
 from ginigrid.llm.simhash import fingerprint_of
 from ginigrid.sql_definitions import sql_definition
 from tests.comparing import assert_same_table
+from tests.llm.corpus import prose
 from tests.llm.test_simhash import distance, smallest_reachable
 from tests.llm.test_tokens import library_ids
 
@@ -28,14 +30,43 @@ def texts(sample):
     return dict(zip(docs.doc_id, docs.text.fillna("")))
 
 
-@pytest.mark.parametrize("report", [queries.common_line_report, queries.contamination_report])
-def test_a_report_equals_its_sql_definition(spark, sample_data, report):
+@pytest.fixture(scope="module")
+def awkward_corpus(tmp_path_factory):
+    """Made-up tables full of what the sample lacks: nulls, odd white space and equal payloads."""
+    folder, rng = tmp_path_factory.mktemp("awkward-corpus"), random.Random(5)
+    items = [prose(seed, n_words) for seed, n_words in enumerate([9, 10, 11, 30])] + ["Ünï 42", "?!", "", None]
+    lines = [*items[:-1], items[3][20:150], "Menu", "\x0b MENU\r", "\N{NO-BREAK SPACE}menu", "Été", "été", "\x00", " "]
+    texts = ["\n".join([*rng.choices(lines, k=rng.randrange(6)), prose(100 + n, 12)]) for n in range(70)]
+    texts += [None, "", "\n", texts[0], prose(99, 30_000)]
+    htmls = [None, "", "x" * 99, "x" * 100, "é" * 50, "é" * 49, "\r\n\r\nWARC/1.1\r\n" * 9, prose(7, 20_000)]
+    urls = [None, "", "http://example.org/a", "HTTP://Example.org/a b\n", "no address", "https://ü.example/?q=1#top"]
+    page_ids = [*rng.sample(range(-20, 500), 60), None]
+    tables = {
+        "documents": {"doc_id": range(-3, len(texts) - 3), "text": texts},
+        "benchmark": {"item_id": [9, 10, 100, 2, 33, 4, 5, 6], "text": items},
+        "pages": {"page_id": page_ids, "url": rng.choices(urls, k=61), "html": rng.choices(htmls, k=61)},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_corpus"])
+@pytest.mark.parametrize("report", [queries.common_line_report, queries.contamination_report, queries.archive_report])
+def test_a_report_equals_its_sql_definition(spark, request, report, data):
+    data_dir = request.getfixturevalue(data)
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_data}/{name}.parquet'")
+        for name in ("documents", "benchmark", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = pa.table(connection.sql(sql_definition(report.__name__)))
     assert any(expected.column(2).to_pylist())
-    assert_same_table(report(spark, sample_data).toArrow(), expected)
+    assert_same_table(report(spark, data_dir).toArrow(), expected)
+
+
+def test_only_payloads_of_a_hundred_bytes_are_revisited(spark, awkward_corpus):
+    revisits = queries.archive_report(spark, awkward_corpus).where("record_type = 'revisit'").collect()
+    assert min(row.payload_bytes for row in revisits) == 100
+    assert len({row.refers_to for row in revisits}) == len({row.payload_digest for row in revisits}) == 4
 
 
 def test_shards_are_sixteen_and_near_equal(spark, sample_data, texts):
