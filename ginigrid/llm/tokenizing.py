@@ -24,6 +24,8 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _SLICE_BYTES = 2 << 20
 _LIBRARY_CALL_BYTES = 16 << 10
 _MAX_REMEMBERED_BYTES = 16 << 20
+# Raised whenever this module gives other ids for some text, so that stale counts are not reused.
+_ENCODING_REVISION = 2
 
 # Steps of a tokenizer that never look across the places at which `_word_starts` cuts a text.
 _LOCAL_NORMALISERS = [
@@ -61,8 +63,8 @@ class TokenizerFile:
 
     @property
     def version_digest(self) -> str:
-        """Changes with the vocabulary and with the release of its library, as the ids may."""
-        release = f"{self.library} {version(self.library)}\n".encode()
+        """Changes with the vocabulary, its library's release and the encoding, as the ids may."""
+        release = f"{self.library} {version(self.library)} {_ENCODING_REVISION}\n".encode()
         return hashlib.sha256(release + self.content).hexdigest()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
@@ -122,6 +124,8 @@ class _WordEncoder:
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.binary()), _id_lists([])
         self._uses = np.zeros(0, np.uint32)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._openers = {byte for token in added for byte in token.content.encode()[:1]}
         self._spellings: dict[int, str] = {}
         for letter in [" ", *_PLAIN_LETTERS]:
             normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
@@ -132,7 +136,7 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         content, bounds = flat_bytes(texts)
-        starts = _word_starts(content, bounds)
+        starts = _word_starts(content, bounds, self._openers)
         buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
         numbered = words.dictionary_encode()
@@ -199,15 +203,21 @@ def _id_lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _word_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_starts(content: np.ndarray, bounds: np.ndarray, openers: set[int]) -> np.ndarray:
     """Where texts may be cut, and their end.
 
     That is at ``bounds``; before a space and around a line break, if no more white space follows;
     and between an ASCII letter and one of the marks from ``!`` to ``/``.
+
+    The library keeps a run of white space whole where a text ends or an added token follows, so it
+    is not cut before ``bounds`` or before ``openers``, the first bytes of such tokens.
     """
     this, following = content[:-1], content[1:]
     # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     is_visible = (following > 0x20) & (following != 0xC2) & (following - np.uint8(0xE1) >= 3)
+    is_visible[bounds[(bounds > 0) & (bounds < len(content))] - 1] = False
+    for opener in openers:
+        is_visible &= following != opener
     ends_line = (this == ord("\n")) & is_visible
     is_letter = (this | 0x20) - np.uint8(ord("a")) < 26
     starts = np.zeros(len(content) + 1, bool)

@@ -51,6 +51,20 @@ def test_ids_equal_those_of_the_library_on_whole_texts(name, texts):
     assert encoded(load(name), texts) == list(map(library_ids(name), texts))
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECES])
+@pytest.mark.parametrize(
+    "texts", [["abc\n\n", "def"], ["a\n\n<|endoftext|>"], ["", "a\n\n", "", "b\n\n", ""], ["a\n\n<b", "a  <b"]]
+)
+def test_a_blank_line_before_the_end_of_a_text_or_a_special_token_has_the_ids_of_the_library(name, texts):
+    assert encoded(load(name), texts) == list(map(library_ids(name), texts))
+
+
+def test_cached_counts_are_tied_to_the_revision_of_the_encoding(monkeypatch):
+    before = load(BYTE_BPE).version_digest
+    monkeypatch.setattr(tokenizing, "_ENCODING_REVISION", 0)
+    assert load(BYTE_BPE).version_digest != before
+
+
 def test_ids_survive_small_slices_and_a_forgetful_cache(monkeypatch):
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 700)
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 900)
