@@ -8,11 +8,13 @@ precision. The regression, the variances and how far a surveyed Gini can be trus
 learnt where Ginis are published.
 
 Where a county has a profile, the publisher's own Gini in it says far more than all of that. Those
-counties get a second fit, with that Gini among its predictors and with variances of its own.
+counties get a second fit, with that Gini among its predictors and with variances of its own. Where
+too few are published for that fit, the profile's Gini is only shifted to the published level.
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,10 +35,13 @@ MIN_SURVEYED = 5
 MIN_PROFILED = 200
 
 _COVARIATES = ("ln(population_2010)", "ln(real_gdp)", "ln(med_rent_2br)", "rucc_2013")
+_PROFILE_TERMS = ("usual_gini3", "gini3 - usual_gini3")
 
 # Stands in for a variance that the data cannot estimate, or estimate as zero.
 _SMALLEST_VARIANCE = 1e-8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Variation:
@@ -92,35 +97,60 @@ def modelled_ginis(evidence: DataFrame) -> DataFrame:
     usual = F.avg("gini3").over(Window.partitionBy("fips"))
     evidence = materialize(evidence.withColumns({"state": state_of("fips"), "usual_gini3": usual}))
     profiled = evidence.where("usual_gini3 IS NOT NULL")
-    if profiled.where("gini_published IS NOT NULL").count() < MIN_PROFILED:
-        return _estimates(evidence)
-    for_all, for_profiled = run_together(
-        evidence.sparkSession,
-        lambda: _estimates(evidence),
-        lambda: _estimates(profiled, ("usual_gini3", "gini3 - usual_gini3")),
-    )
+    n_profiled = profiled.where("gini_published IS NOT NULL").count()
+    if n_profiled >= MIN_PROFILED:
+        for_all, for_profiled = run_together(
+            evidence.sparkSession,
+            lambda: _estimates(_regressed(evidence)),
+            lambda: _estimates(_regressed(profiled, _PROFILE_TERMS), by_profile=True),
+        )
+    elif profiled.isEmpty() or evidence.where("gini_published IS NOT NULL").isEmpty():
+        return _estimates(_regressed(evidence))
+    else:
+        _log.warning("%d published Ginis have a profile: only shifting profiles", n_profiled)
+        regressed, shifted = _regressed(evidence), _shifted_profiles(profiled)
+        general = _variation(regressed)
+        for_all = _estimates(regressed, general)
+        for_profiled = _estimates(shifted, _variation(shifted, general), by_profile=True)
     return for_all.join(profiled, "fips", "left_anti").unionByName(for_profiled).select(
         *for_all.columns
     )
 
 
-def _estimates(evidence: DataFrame, profile_terms: Sequence[str] = ()) -> DataFrame:
-    """One fit of the model, for all rows of a stored ``evidence``."""
+def _regressed(evidence: DataFrame, profile_terms: Sequence[str] = ()) -> DataFrame:
+    """One fit of the regression, for all rows of a stored ``evidence``."""
     years = collect_small(evidence.select("year").distinct(), "panel years")
     effects = [f"year = {year}" for (year,) in sorted(years)]
     features = feature_vector([*effects, *profile_terms], _COVARIATES)
-    published = F.col("gini_published")
-    fitted = with_linear_prediction(evidence, features, published).selectExpr(
+    return _with_residuals(with_linear_prediction(evidence, features, F.col("gini_published")))
+
+
+def _shifted_profiles(profiled: DataFrame) -> DataFrame:
+    """Predict by the profile's Gini plus its mean gap to the published ones, if there are any."""
+    own = F.coalesce("gini3", "usual_gini3")
+    (gap,) = profiled.agg(F.avg(F.col("gini_published") - own)).first()
+    return _with_residuals(profiled.withColumn("prediction", own + (gap or 0.0)))
+
+
+def _with_residuals(predicted: DataFrame) -> DataFrame:
+    return predicted.selectExpr(
         "*", "gini_published - prediction AS residual", "gini_surveyed - prediction AS hint"
     )
+
+
+def _estimates(
+    fitted: DataFrame, spread: _Variation | None = None, by_profile: bool = False
+) -> DataFrame:
+    """The model's results around a prediction, by default with the variances of its residuals."""
+    published = F.col("gini_published")
     basis = (
         F.when(published.isNotNull(), "published")
         .when(F.count(published).over(Window.partitionBy("fips")) > 0, "other_years")
-        .when(F.lit(bool(profile_terms)), "profile")
+        .when(F.lit(by_profile), "profile")
         .when(F.col("county_precision") > 0, "survey")
         .otherwise("regression")
     )
-    estimates = _with_shrunken_estimates(fitted, _variation(fitted)).select(
+    estimates = _with_shrunken_estimates(fitted, spread or _variation(fitted)).select(
         *PANEL_KEY,
         basis.alias("basis"),
         "n_surveyed",
@@ -163,8 +193,11 @@ def _with_shrunken_estimates(fitted: DataFrame, spread: _Variation) -> DataFrame
     )
 
 
-def _variation(fitted: DataFrame) -> _Variation:
-    """Moment estimates from the county-years that are published."""
+def _variation(fitted: DataFrame, general: _Variation | None = None) -> _Variation:
+    """Moment estimates from the county-years that are published.
+
+    Where those are few, ``general`` lends the survey's terms and any variance they cannot give.
+    """
     published = fitted.where("residual IS NOT NULL")
     by_county = published.groupBy("state", "fips").agg(
         F.expr("avg(residual) AS mean"), F.expr("var_samp(residual) AS years")
@@ -180,6 +213,10 @@ def _variation(fitted: DataFrame) -> _Variation:
         "try_divide(sum(n * years), sum(if(years IS NULL, 0, n)))",
         "try_divide(sum(n * mean * mean) - (count(*) - 1) * within, sum(n))",
     ).first()
+    if general:
+        own = {"states": states, "counties": counties, "years": years}
+        known = {name: max(one, _SMALLEST_VARIANCE) for name, one in own.items() if one is not None}
+        return replace(general, **known)
 
     terms = ["residual", "hint", "residual * residual", "residual * hint", "hint * hint"]
     size = F.col("n_surveyed")

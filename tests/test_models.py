@@ -241,6 +241,29 @@ def test_small_area_estimates_beat_both_their_ingredients_and_cover_the_truth(sp
     assert 0.9 < (modelled.error.abs() < modelled.ci_high - modelled.gini).mean() < 0.99
 
 
+@pytest.mark.parametrize("first_profiled", [0, 11, 12])
+def test_profiles_are_used_however_few_of_their_counties_are_published(spark, caplog, first_profiled):
+    rng = random.Random(5)
+    rows, truth = [], {}
+    for county in range(60):
+        fips, usual = f"01{county:03d}", rng.gauss(0.45, 0.025)
+        for year in range(2007, 2015):
+            gini = truth[year, fips] = usual + rng.gauss(0, 0.005)
+            profile = gini + rng.gauss(0.003, 0.005) if first_profiled <= county < 50 else None
+            rows.append((year, fips, gini if county < 12 else None, None, 0, 1, None, None, 800, profile))
+    schema = (
+        "year int, fips string, gini_published double, gini_surveyed double, n_surveyed bigint, "
+        "rucc_2013 int, population_2010 double, real_gdp double, med_rent_2br double, gini3 double"
+    )
+    result = small_area.modelled_ginis(frame(spark, schema, rows)).toPandas()
+    result["error"] = result.gini - [truth[key] for key in zip(result.year, result.fips)]
+    profiled, others = result[result.fips.between("01012", "01049")], result[result.fips >= "01050"]
+    assert math.sqrt((profiled.error**2).mean()) < 0.008 and set(profiled.basis) == {"profile"}
+    assert (profiled.error.abs() < profiled.ci_high - profiled.gini).mean() > 0.9
+    assert math.sqrt((others.error**2).mean()) < 0.04 and set(others.basis) == {"regression"}
+    assert len(result) == len(rows) and "shifting profiles" in caplog.text
+
+
 def test_every_sample_county_gets_a_gini_and_published_ones_keep_theirs(spark, sample_data):
     result = by_key(estimates.small_area_gini_model(spark, sample_data), "year", "fips")
     listed = inputs.rural_urban_codes(spark, sample_data).collect()
