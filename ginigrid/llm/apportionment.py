@@ -1,8 +1,10 @@
 """Sharing an amount out by weights: with ceilings, or in whole seats. All arithmetic is exact."""
 
 import heapq
+from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import groupby
 
 
 def capped_shares(
@@ -38,3 +40,37 @@ def sainte_lague(votes: Sequence[Fraction | int], n_seats: int) -> list[int]:
         seats[party] += 1
         heapq.heapreplace(claims, claim(party))
     return seats
+
+
+def sainte_lague_of_groups(
+    votes: Sequence[Fraction | int], members: Sequence[int], n_seats: int
+) -> tuple[list[int], list[bool], int]:
+    """:func:`sainte_lague` for groups of parties, whose ``members`` each have the group's votes.
+
+    Returns the seats that each member is sure of, which groups are tied for one more, and how many
+    seats are left for the first of the tied parties.
+    """
+    total, tied = sum(vote * count for vote, count in zip(votes, members)), [False] * len(votes)
+    if total == 0:
+        return [0] * len(votes), tied, 0
+
+    def rounded(house: int) -> list[int]:
+        return [(2 * house * vote + total) // (2 * total) for vote in votes]
+
+    def filled(house: int) -> int:
+        return sum(won * count for won, count in zip(rounded(house), members))
+
+    # Rounding moves each party by half a seat at most, and the next house adds at most one.
+    houses = range(max(n_seats - sum(members), 0), n_seats + sum(members) + 1)
+    house = houses[bisect_right(houses, n_seats, key=filled) - 1]
+    seats, spare = rounded(house), n_seats - filled(house)
+    claims = [-Fraction(vote, 2 * won + 1) for vote, won in zip(votes, seats)]
+    for _, equal in groupby(sorted(range(len(votes)), key=claims.__getitem__), claims.__getitem__):
+        groups = set(equal)
+        n_claims = sum(members[group] for group in groups)
+        if n_claims > spare:
+            return seats, [group in groups for group in range(len(votes))], spare
+        spare -= n_claims
+        for group in groups:
+            seats[group] += 1
+    return seats, tied, spare

@@ -8,7 +8,7 @@ documents make up a source's blocks, and which of the blocks fill each shard's q
 
 import math
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
@@ -21,9 +21,11 @@ from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import shuffle_partitions
 from ginigrid.llm.apportionment import capped_shares, sainte_lague
 from ginigrid.llm.columns import spare_names
+from ginigrid.llm.seating import in_source_ranges, with_count_before, with_seats
 from ginigrid.operators.slices import sum_before
-from ginigrid.workspace import collect_small, materialize
+from ginigrid.workspace import materialize, ship_library
 
+# Up to so many sources times shards, one machine plans the mix. Beyond, tasks make the same plan.
 MAX_QUOTAS = 2_000_000
 
 # Blocks are made smaller until the average source fills this many, so that rounding stays slight.
@@ -64,9 +66,19 @@ class Recipe:
             raise ValueError("the budget must not be negative, and the counts must be at least 1")
 
 
+@dataclass(frozen=True)
+class _InTurn:
+    """Weights that follow from a source's position alone, so that tasks can deal them out too."""
+
+    weights: tuple[float, ...]
+
+    def __call__(self, sources: list[Source]) -> Mapping[Source, float]:
+        return dict(zip(sources, cycle(self.weights)))
+
+
 def repeating_weights(*weights: float) -> Weights:
     """Give the sources these weights in turn."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return _InTurn(weights or (0,))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -78,7 +90,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Every row comes back and counts, repeats too. A null source is a source of its own; a null or
     negative size counts as 0, and nothing is taken. The result does not depend on partitioning.
-    Sources times shards may be at most ``MAX_QUOTAS``.
+    There may be any number of sources, but a weight function of your own gets all their names.
     """
     stretch, draw, length, start, plan = spare_names(
         docs, "stretch", "draw", "length", "start", "plan"
@@ -97,7 +109,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     along_tape = Window.partitionBy("stretch.source").orderBy("stretch.number")
     starts = sizes.select("stretch", sum_before("size", along_tape)).toDF(stretch, start)
     before = sum_before(length, Window.partitionBy(stretch).orderBy(draw, "doc_id"))
-    plans = F.broadcast(plans.select(F.struct("source", "plan.*").alias(plan)))
+    plans = plans.select(F.struct("source", "plan.*").alias(plan))
     placed = (
         drawn.join(starts.hint("shuffle_hash"), stretch)
         .withColumn(start, F.col(start) + before)
@@ -126,35 +138,120 @@ def whole_copies(mixed: DataFrame) -> DataFrame:
 
 def _plan_sources(stretches: DataFrame, recipe: Recipe) -> tuple[int, DataFrame]:
     """The size of a block, and for each source how its blocks are dealt."""
-    totals = stretches.groupBy("stretch.source").agg(F.sum("size"))
-    size_of = dict(collect_small(totals, "sources", MAX_QUOTAS // recipe.n_shards))
+    totals = stretches.groupBy("stretch.source").agg(F.sum("size").alias("size"))
+    few = MAX_QUOTAS // recipe.n_shards
+    size_of = dict(totals.limit(few + 1).collect())
+    if len(size_of) > few:
+        return _plan_in_tasks(in_source_ranges(totals), recipe)
     sources = sorted(size_of, key=lambda source: (source is None, source))
     sizes = [size_of[source] for source in sources]
     caps = [recipe.max_epochs * size for size in sizes]
     targets = capped_shares(Fraction(recipe.budget) * sum(sizes), _weights(recipe, sources), caps)
 
-    fitting = sum(targets) // (_BLOCKS_PER_SOURCE * max(len(sources), 1))
-    block_tokens = min(max(fitting, 1), recipe.max_block_tokens)
+    block_tokens = _block_tokens(sum(targets), len(sources), recipe)
     blocks = _apportion_blocks(targets, caps, block_tokens)
-    # A growing house never takes seats back, so the differences between these are the quotas.
-    houses = [sum(blocks) * (shard + 1) // recipe.n_shards for shard in range(recipe.n_shards)]
-    quota_ends = zip(*(sainte_lague(blocks, seats) for seats in houses))
+    quota_ends = zip(*(sainte_lague(blocks, seats) for seats in _houses(sum(blocks), recipe)))
     plans = [
         (size, float(target), min(ends[-1] * block_tokens, cap), ends)
         + _permutation(ends[-1], f"{recipe.seed} {source!r}")
         for source, size, target, cap, ends in zip(sources, sizes, targets, caps, quota_ends)
     ]
     table = pa.table({"source": pa.array(sources, pa.string()), "plan": pa.array(plans, _PLAN)})
-    return block_tokens, stretches.sparkSession.createDataFrame(table)
+    return block_tokens, F.broadcast(stretches.sparkSession.createDataFrame(table))
+
+
+def _plan_in_tasks(totals: DataFrame, recipe: Recipe) -> tuple[int, DataFrame]:
+    """The same plan, for which only the distinct pairs of size and weight are collected."""
+    weights, weighted = _with_weight_numbers(totals, recipe)
+    kinds = weighted.groupBy("size", "weight").count().toArrow()
+    sizes, numbers, members = (column.to_pylist() for column in kinds.columns)
+    joint_sizes = [size * count for size, count in zip(sizes, members)]
+    shares = capped_shares(
+        Fraction(recipe.budget) * sum(joint_sizes),
+        [Fraction(weights[number]) * count for number, count in zip(numbers, members)],
+        [recipe.max_epochs * size for size in joint_sizes],
+    )
+    targets = [share / count for share, count in zip(shares, members)]
+    competes = [target < recipe.max_epochs * size for target, size in zip(targets, sizes)]
+    votes = [target if is_open else 0 for target, is_open in zip(targets, competes)]
+
+    block_tokens = _block_tokens(sum(shares), sum(members), recipe)
+    house = round(Fraction(sum(vote * count for vote, count in zip(votes, members)), block_tokens))
+    kinds = kinds.drop_columns("count")
+    aims = kinds.append_column("target", [list(map(float, targets))])
+    aims = totals.sparkSession.createDataFrame(aims.append_column("competes", [competes]))
+    available = F.expr(f"({recipe.max_epochs} * size + {block_tokens - 1}) DIV {block_tokens}")
+    blocks = F.least(F.when(F.col("competes"), F.col("seats")), available).alias("blocks")
+    seated = with_seats(weighted, kinds, votes, members, [house]).join(aims, kinds.column_names)
+    apportioned = materialize(seated.select("source", "part", "size", "target", blocks))
+    return block_tokens, _deal_in_tasks(apportioned, block_tokens, recipe)
+
+
+def _deal_in_tasks(sources: DataFrame, block_tokens: int, recipe: Recipe) -> DataFrame:
+    """The plans of sources whose ``blocks`` are known."""
+    kinds, seed = sources.groupBy("blocks").count().toArrow(), recipe.seed
+    blocks, members = (column.to_pylist() for column in kinds.columns)
+    houses = _houses(sum(won * count for won, count in zip(blocks, members)), recipe)
+    quotas = (
+        with_seats(sources, kinds.select(["blocks"]), blocks, members, houses)
+        .groupBy("source", "size", "target", "blocks")
+        .agg(F.sort_array(F.collect_list("seats")).alias("quota_ends"))
+    )
+    ship_library(sources.sparkSession)
+
+    @F.arrow_udf("array<bigint>")
+    def permutations(names: pa.Array, counts: pa.Array) -> pa.Array:
+        pairs = zip(names.to_pylist(), counts.to_pylist())
+        drawn = [_permutation(count, f"{seed} {source!r}") for source, count in pairs]
+        return pa.array(drawn, pa.list_(pa.int64()))
+
+    taken = F.least(F.col("blocks") * block_tokens, recipe.max_epochs * F.col("size"))
+    plans = quotas.withColumn("drawn", permutations("source", "blocks")).withColumns(
+        {"taken": taken, "stride": F.col("drawn")[0], "shift": F.col("drawn")[1]}
+    )
+    return materialize(plans.select("source", F.struct(*_PLAN.names).alias("plan")))
+
+
+def _with_weight_numbers(totals: DataFrame, recipe: Recipe) -> tuple[list[float], DataFrame]:
+    """A list of weights, and the sources with the place of their own in it as ``weight``."""
+    given = recipe.weights
+    if isinstance(given, _InTurn):
+        turn = F.col("n_before") % len(given.weights)
+        numbered = with_count_before(totals, F.lit(True)).withColumn("weight", turn)
+        return _checked(given.weights), materialize(numbered.drop("n_before"))
+    if callable(given):
+        given = given(totals.select("source").toArrow()["source"].sort().to_pylist())
+    weights = _checked(dict.fromkeys([0, *given.values()]))
+    place = {weight: number for number, weight in enumerate(weights)}
+    numbers = pa.array([place[weight] for weight in given.values()], pa.int64())
+    table = pa.table({"named": pa.array(list(given), pa.string()), "weight": numbers})
+    listed = totals.sparkSession.createDataFrame(table)
+    numbered = totals.join(listed, F.col("source").eqNullSafe(F.col("named")), "left")
+    return weights, materialize(numbered.drop("named").fillna({"weight": 0}))
 
 
 def _weights(recipe: Recipe, sources: list[Source]) -> list[float]:
     given = recipe.weights(sources) if callable(recipe.weights) else recipe.weights
-    if not all(0 <= weight < math.inf for weight in given.values()):
-        raise ValueError("weights must be finite and not negative")
+    _checked(given.values())
     return [given.get(source, 0) for source in sources]
 
 
+def _checked(weights: Collection[float]) -> list[float]:
+    if not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative")
+    return list(weights)
+
+
+def _block_tokens(n_tokens: Fraction, n_sources: int, recipe: Recipe) -> int:
+    fitting = n_tokens // (_BLOCKS_PER_SOURCE * max(n_sources, 1))
+    return min(max(fitting, 1), recipe.max_block_tokens)
+
+
+def _houses(n_blocks: int, recipe: Recipe) -> list[int]:
+    """A growing house never takes seats back, so the differences between these are the quotas."""
+    return [n_blocks * (shard + 1) // recipe.n_shards for shard in range(recipe.n_shards)]
+
+
 def _apportion_blocks(
     targets: Sequence[Fraction], caps: Sequence[int], block_tokens: int
 ) -> list[int]:

@@ -1,0 +1,58 @@
+"""Sainte-Laguë seats for more sources than one machine should hold.
+
+Sources with equal votes win equally many seats, but for the last ones, which go to the first of the
+tied sources. So seats are worked out once for each kind of source, and tasks settle the ties.
+"""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ginigrid.llm.apportionment import sainte_lague_of_groups
+from ginigrid.operators.slices import sum_before
+from ginigrid.workspace import materialize
+
+
+def in_source_ranges(sources: DataFrame) -> DataFrame:
+    """Store the rows with the ``part``, a range of sources, that each is in. Null comes last."""
+    ranged = sources.repartitionByRange(F.asc_nulls_last("source"))
+    return materialize(ranged.withColumn("part", F.spark_partition_id()))
+
+
+def with_count_before(sources: DataFrame, counts: Column, *by: str) -> DataFrame:
+    """Add ``n_before``: for how many earlier sources of the same ``by`` ``counts`` is true."""
+    marked = sources.withColumn("mark", counts.cast("long"))
+    parts = marked.groupBy(*by, "part").agg(F.sum("mark").alias("marks"))
+    earlier = sum_before("marks", Window.partitionBy(*by).orderBy("part")).alias("n_before")
+    within = sum_before("mark", Window.partitionBy(*by, "part").orderBy(F.asc_nulls_last("source")))
+    placed = marked.join(parts.select(*by, "part", earlier), [*by, "part"])
+    return placed.withColumn("n_before", F.col("n_before") + within).drop("mark")
+
+
+def with_seats(
+    sources: DataFrame,
+    kinds: pa.Table,
+    votes: Sequence[Fraction | int],
+    members: Sequence[int],
+    houses: Sequence[int],
+) -> DataFrame:
+    """A row for each source and each of the sizes in ``houses``, with its ``seats`` there.
+
+    ``kinds`` has the columns by which sources get their ``votes``, and ``members`` counts them.
+    """
+    outcomes = []
+    for house, n_seats in enumerate(houses):
+        sure, tied, spare = sainte_lague_of_groups(votes, members, n_seats)
+        added = {
+            "house": pa.repeat(house, len(kinds)),
+            "sure": pa.array(sure, pa.int64()),
+            "tied": pa.array(tied, pa.bool_()),
+            "spare": pa.repeat(spare, len(kinds)),
+        }
+        outcomes.append(pa.table(dict(zip(kinds.column_names, kinds.columns)) | added))
+    outcome = sources.sparkSession.createDataFrame(pa.concat_tables(outcomes))
+    queued = with_count_before(sources.join(outcome, kinds.column_names), F.col("tied"), "house")
+    return queued.select(*sources.columns, F.expr("sure + int(tied AND n_before < spare) AS seats"))

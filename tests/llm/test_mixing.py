@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ginigrid.llm.apportionment import capped_shares, sainte_lague
+from ginigrid.llm import mixing
+from ginigrid.llm.apportionment import capped_shares, sainte_lague, sainte_lague_of_groups
 from ginigrid.llm.mixing import Recipe, mix_sources, repeating_weights, whole_copies
 from tests.llm.corpus import busiest_task_share, keeps_clashing_columns, table, with_clashing_columns
 
@@ -24,6 +25,16 @@ def test_seats_equal_those_given_one_by_one(votes, n_seats):
     assert sainte_lague(votes, n_seats) == seats
 
 
+@settings(max_examples=500)
+@given(st.lists(st.integers(0, 9), max_size=12), st.integers(0, 80))
+def test_groups_of_equal_parties_get_the_seats_of_single_ones(votes, n_seats):
+    members = Counter(votes)
+    sure, tied, spare = sainte_lague_of_groups(list(members), list(members.values()), n_seats)
+    groups = [list(members).index(vote) for vote in votes]
+    lucky = [party for party, group in enumerate(groups) if tied[group]][:spare]
+    assert [sure[group] + (party in lucky) for party, group in enumerate(groups)] == sainte_lague(votes, n_seats)
+
+
 def test_a_huge_house_is_quick_and_excess_is_reshared_until_none_is_above_its_cap():
     assert sainte_lague([5, 2, 1], 8 * 10**15) == [5 * 10**15, 2 * 10**15, 10**15]
     assert capped_shares(Fraction(100), [5, 2, 1, 0], [10, 40, 900, 900]) == [10, 40, 50, 0]
@@ -59,6 +70,17 @@ def test_targets_are_met_in_equal_blocks_and_every_shard_has_the_mix(spark, many
     assert [row.taken for row in sorted(reseeded.collect())] != [row.taken for row in mixed]
 
 
+@pytest.mark.parametrize("weights", [repeating_weights(50, 2, 1), lambda names: dict.fromkeys(names[20:], 0.3)])
+def test_more_sources_than_one_machine_plans_get_the_same_mix(spark_at_scale, monkeypatch, weights):
+    rng = random.Random(4)
+    sources = [None, "é", *map(str, range(90))]
+    rows = [(number, rng.choice(sources), rng.choice([0, 700, 701, 9000])) for number in range(200)]
+    docs, recipe = table(spark_at_scale, SIZED, rows), Recipe(weights, budget=1.5, n_shards=5, max_block_tokens=64)
+    expected = mix_sources(docs, recipe).toArrow().sort_by("doc_id").to_pylist()
+    monkeypatch.setattr(mixing, "MAX_QUOTAS", 50)
+    assert mix_sources(docs, recipe).toArrow().sort_by("doc_id").to_pylist() == expected
+
+
 def test_odd_rows_count_and_come_back(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 10), (2, "a", None), (3, "empty", 0), (4, "unwanted", 10**12)]
     mixed = mix_sources(with_clashing_columns(table(spark, SIZED, rows)), Recipe({"a": 1, "empty": 9}, budget=1e-9))
