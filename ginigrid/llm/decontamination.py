@@ -4,22 +4,25 @@ The benchmark becomes a suffix automaton, through which each task streams the wo
 documents. The corpus is read once and never shuffled. A benchmark too large for one automaton is
 matched block by block, with the same result. That takes one more pass over the corpus, however many
 blocks there are: a screen picks out the documents that may match, and only those meet every block.
+Tasks build the screen and the automata; only the last block is collected and broadcast.
 """
 
 import math
 import re
 import string
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from ginigrid.llm.columns import document_key, spare_names, text_bytes
 from ginigrid.llm.suffix_automaton import SuffixAutomaton
 from ginigrid.llm.text_batches import byte_slices
-from ginigrid.llm.window_screen import WindowScreen
-from ginigrid.operators.reshape import stack
+from ginigrid.llm.window_screen import Piece, WindowScreen
 from ginigrid.workspace import materialize, ship_library, store
 
 # An automaton takes about a hundred times the bytes of its items, in every Python worker.
@@ -28,6 +31,10 @@ MAX_BLOCK_BYTES = 2_000_000
 MAX_SCREEN_BYTES = 64 << 20
 
 _SLICE_BYTES = 256 << 10
+_PIECE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
+# A task scans so many bytes of suspects, which makes it worth building its own automaton.
+_TASK_BYTES = 32 << 20
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z in lower case.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -41,6 +48,9 @@ _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), **_MATCHES, "clean_text": pa.binary()}
 )
 
+Item = tuple[str | None, bytes]
+Block = tuple[int, list[Item]]
+
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, max_block_bytes: int = MAX_BLOCK_BYTES
@@ -59,10 +69,11 @@ def find_benchmark_passages(
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     earlier, findings = spare_names(docs, "earlier", "findings")
-    *other_blocks, last_block = _blocks(benchmark, max_block_bytes)
-    if other_blocks:
-        docs = _with_matches(docs, other_blocks, window, earlier)
-    found = _scan(last_block, window, F.col(earlier) if other_blocks else F.lit(None))
+    items, n_blocks = _in_blocks(benchmark, max_block_bytes)
+    is_last = F.col("block") == n_blocks - 1
+    if n_blocks > 1:
+        docs = _with_matches(docs, items.where(~is_last), n_blocks - 1, window, earlier)
+    found = _scan(items.where(is_last), window, F.col(earlier) if n_blocks > 1 else F.lit(None))
     added = {name: F.col(findings)[name] for name in _FINDINGS.names}
     added["clean_text"] = F.coalesce(added["clean_text"].cast("string"), "text")
     return docs.withColumn(findings, found).withColumns(added).drop(earlier, findings)
@@ -87,8 +98,8 @@ def decontaminate(
     return kept.select(cleaned.alias("row")).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The items in as many blocks as it takes for each to be measured within ``max_bytes``."""
+def _in_blocks(benchmark: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The items with their ``block``, and how many it takes for each to be within ``max_bytes``."""
     listed = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
     items, size, n_blocks = materialize(listed.distinct()), F.length("text"), 1
     while True:
@@ -96,29 +107,48 @@ def _blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
         loads = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("load"))
         heaviest = loads.agg(F.max("load")).first()[0] or 0
         if heaviest <= max_bytes:
-            return [items.where(block == number) for number in range(n_blocks)]
+            return items.withColumn("block", block), n_blocks
         n_blocks = math.ceil(1.1 * n_blocks * heaviest / max_bytes)
 
 
-def _with_matches(docs: DataFrame, blocks: list[DataFrame], window: int, output: str) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, items: DataFrame, n_blocks: int, window: int, output: str
+) -> DataFrame:
     """Add the list of what the blocks find in each row. Only suspects are stored and shuffled."""
     (document,) = spare_names(docs, "document")
-    is_suspect = _may_match(blocks, window)
+    ship_library(items.sparkSession)
+    dealt = materialize(items.repartitionById(n_blocks, F.col("block").cast("int")))
+    blocks = dealt.rdd.mapPartitions(_gather_blocks)
+    is_suspect = _may_match(blocks, _n_bytes(dealt), window)
     suspects = materialize(docs.where(is_suspect))
-    matches = stack([_matches_only(suspects, block, window) for block in blocks])
+    matches = _matches_only(suspects, blocks, window)
     gathered = matches.groupBy("document").agg(F.collect_list("matches")).toDF(document, output)
     matched = suspects.withColumn(document, document_key()).join(gathered, document, "left")
     return matched.drop(document).union(docs.where(~is_suspect).withColumn(output, F.lit(None)))
 
 
-def _may_match(blocks: list[DataFrame], window: int) -> Column:
+def _gather_blocks(rows: Iterable[tuple[str | None, bytes, int]]) -> Iterable[Block]:
+    blocks: dict[int, list[Item]] = {}
+    for item_id, text, number in rows:
+        blocks.setdefault(number, []).append((item_id, text))
+    return blocks.items()
+
+
+def _may_match(blocks: RDD, n_bytes: int, window: int) -> Column:
     """True for every ``text`` in which one of the blocks would find something, and for few more."""
-    spark, n_bytes = blocks[0].sparkSession, stack(blocks).agg(F.sum(F.length("text"))).first()[0]
-    screen = WindowScreen(window, min(n_bytes or 0, MAX_SCREEN_BYTES))
-    for block in blocks:
-        screen.add([words for _, words in _items(block)])
-    ship_library(spark)
-    shared = spark.sparkContext.broadcast(screen)
+    context, size = blocks.context, min(n_bytes, MAX_SCREEN_BYTES)
+
+    def screen_pieces(own: Iterable[Block]) -> Iterator[tuple[int, Piece]]:
+        partial = WindowScreen(window, size)
+        for _, items in own:
+            partial.add([words for _, words in _worded(items)])
+        return partial.pieces(_PIECE_BYTES)
+
+    pieces = blocks.coalesce(context.defaultParallelism).mapPartitions(screen_pieces)
+    screen = WindowScreen(window, size)
+    for start, piece in pieces.reduceByKey(lambda a, b: (a[0] | b[0], a[1] | b[1])).collect():
+        screen.absorb(start, piece)
+    shared = context.broadcast(screen)
 
     @F.arrow_udf("boolean")
     def may_match(texts: pa.Array) -> pa.Array:
@@ -130,17 +160,44 @@ def _may_match(blocks: list[DataFrame], window: int) -> Column:
     return may_match(text_bytes())
 
 
-def _matches_only(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
-    """What one block finds, stored without texts and only for the documents that it hits."""
-    found = docs.select(document_key(), _scan(block, window, F.lit(None))).toDF("document", "found")
-    matches = F.struct(*[f"found.{name}" for name in _MATCHES]).alias("matches")
-    return store(found.where("found.n_hit > 0").select("document", matches).distinct(), "matches")
+def _matches_only(docs: DataFrame, blocks: RDD, window: int) -> DataFrame:
+    """What each block finds, stored without texts and only for the documents that it hits."""
+    texts = docs.select(document_key(), text_bytes()).toDF("document", "text")
+    batches = texts.coalesce(_n_bytes(texts) // _TASK_BYTES + 1).rdd.mapPartitions(_batches)
+
+    def match(pairs: Iterable[tuple[Block, list[tuple]]]) -> Iterator[tuple]:
+        built, automaton = None, None
+        for (number, items), batch in pairs:
+            if number != built:
+                built, automaton = number, SuffixAutomaton(_worded(items), window)
+            for document, text in batch:
+                if (found := _findings(automaton, text, []))["n_hit"]:
+                    yield document, [found[name] for name in _MATCHES]
+
+    schema = StructType([texts.schema["document"]])
+    schema.add("matches", from_arrow_type(pa.struct(_MATCHES)))
+    matches = blocks.cartesian(batches).mapPartitions(match)
+    return store(docs.sparkSession.createDataFrame(matches, schema), "matches")
+
+
+def _batches(texts: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Lists of a few megabytes of texts, since a block is sent along with each."""
+    batch, size = [], 0
+    for document, text in texts:
+        batch.append((document, bytes(text)))
+        size += len(text)
+        if size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
 
 
 def _scan(block: DataFrame, window: int, earlier: Column) -> Column:
     """The findings of one block in ``text``, merged with the ``earlier`` blocks' matches."""
     ship_library(block.sparkSession)
-    shared = block.sparkSession.sparkContext.broadcast(SuffixAutomaton(_items(block), window))
+    items = _worded(block.select("item_id", "text").collect())
+    shared = block.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
@@ -153,8 +210,12 @@ def _scan(block: DataFrame, window: int, earlier: Column) -> Column:
     return once(text_bytes(), earlier.cast(from_arrow_type(pa.list_(pa.struct(_MATCHES)))))
 
 
-def _items(block: DataFrame) -> list[tuple[str | None, list[bytes]]]:
-    return [(item_id, _words(bytes(text))) for item_id, text in block.collect()]
+def _n_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
+def _worded(items: Iterable[Item]) -> list[tuple[str | None, list[bytes]]]:
+    return [(item_id, _words(bytes(text))) for item_id, text in items]
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -11,6 +11,7 @@ _PROBES = 8
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 Words = list[bytes]
+Piece = tuple[np.ndarray, set[int]]
 
 
 class WindowScreen:
@@ -36,6 +37,17 @@ class WindowScreen:
                 hashes, places, masks = self._next_probe(hashes)
                 np.bitwise_or.at(self._bits, places, masks)
 
+    def pieces(self, n_bytes: int) -> Iterator[tuple[int, Piece]]:
+        """What the screen knows, by the place of each piece. Pieces of one place unite by ``|``."""
+        for start in range(0, len(self._bits), n_bytes):
+            yield start, (self._bits[start : start + n_bytes], self._widths)
+
+    def absorb(self, start: int, piece: Piece) -> None:
+        """Remember one of the :meth:`pieces` of a screen with the same window and size."""
+        bits, widths = piece
+        self._bits[start : start + len(bits)] |= bits
+        self._widths |= widths
+
     def suspects(self, texts: Sequence[Words]) -> np.ndarray:
         """For each text, whether it may hold a window."""
         is_suspect = np.zeros(len(texts), bool)

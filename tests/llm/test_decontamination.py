@@ -122,6 +122,19 @@ def test_many_blocks_read_the_corpus_twice_and_keep_odd_rows(spark):
     assert decontaminate(docs.limit(0), benchmark, max_block_bytes=400).collect() == []
 
 
+def test_tasks_build_the_screen_and_all_automata_but_one(spark, monkeypatch):
+    context, shared = spark.sparkContext, []
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda value: shared.append(type(value)) or broadcast(value))
+    # Workers import the class afresh, so only they can still add items.
+    monkeypatch.delattr(WindowScreen, "add")
+    texts = [prose(number, 12) for number in range(12)]
+    benchmark = table(spark, ITEMS, list(enumerate(texts[:10])))
+    found = find_benchmark_passages(documents(spark, texts), benchmark, max_block_bytes=200)
+    assert [row.item_ids for row in sorted(found.collect())] == [[str(number)] for number in range(10)] + [[], []]
+    assert shared == [WindowScreen, SuffixAutomaton]
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, ["a b"]), table(spark, ITEMS, [])).collect() == [(0, "a b")]
     assert decontaminate(documents(spark, []), table(spark, ITEMS, [(1, "a")])).collect() == []
