@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ginigrid.llm.columns import text_bytes, word_count
 from ginigrid.llm.decontamination import find_benchmark_passages
+from ginigrid.llm.language_id import train_language_identifier
 from ginigrid.llm.line_dedup import drop_common_lines
 from ginigrid.llm.mixing import Recipe, mix_sources, repeating_weights
 from ginigrid.llm.neighbours import build_index
 from ginigrid.llm.quality import QualityClassifier, train_quality_classifier
 from ginigrid.llm.sharding import shard_documents
 from ginigrid.llm.simhash import near_duplicate_groups
+from ginigrid.llm.text_batches import in_small_batches
+from ginigrid.llm.token_alignment import align_tokenizers
 from ginigrid.llm.token_counts import count_tokens
 from ginigrid.llm.token_files import checksum_token_files, write_token_files
 from ginigrid.llm.tokenizing import TokenizerFile
@@ -28,6 +31,7 @@ BENCHMARK_WINDOW = 10
 MIX = Recipe(repeating_weights(5, 2, 1), budget=1.0, max_epochs=3)
 TRAINING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,6 +128,25 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether its own was held out from training."""
+    docs = in_small_batches(read_corpus_table(spark, data_dir, "documents"))
+    is_held_out = _is_held_out(n_folds=4, fold=2)
+    identifier = train_language_identifier(docs.where(~is_held_out))
+    return identifier.identify(use_all_cores(docs.select("doc_id", "text"))).select(
+        "doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous"
+    )
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    alignment = align_tokenizers(docs, *map(TokenizerFile.load, ALIGNED_TOKENIZERS))
+    hashed = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    groups = alignment.text_groups().selectExpr("digest", hashed)
+    return alignment.per_document(alignment.text_measures().join(groups, "digest"))
+
+
 def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     """A classifier for ``docs``, from those of the folder's labels that are not held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
@@ -141,5 +164,5 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def _is_held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

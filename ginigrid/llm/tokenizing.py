@@ -81,9 +81,9 @@ class TokenizerFile:
         pa.system_memory_pool().release_unused()
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _encoder(file: TokenizerFile) -> Encode:
-    """Built once per Python worker, which keeps it from task to task."""
+    """Built once per Python worker, which keeps it from task to task. An alignment needs two."""
     if file.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=file.content)
         return partial(_encode_whole, partial(processor.encode, num_threads=1))
