@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ginigrid.bin_schemes import USUAL_BINS, BinScheme
 from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES, N_BINS
 from ginigrid.functions.arithmetic import ratio_to_positive
 from ginigrid.functions.intervals import band_interval, bin_label, income_bin, percentile_band
@@ -23,23 +24,25 @@ log = logging.getLogger(__name__)
 BREAK_DIGITS = 3
 
 
-def edge_ranks(incomes: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+def edge_ranks(
+    incomes: DataFrame, base_year: int = BASE_YEAR, scheme: BinScheme = USUAL_BINS
+) -> DataFrame:
     """The base year's national ``percentile`` of each bin edge that some household earns exactly.
 
     ``incomes`` counts the ``n`` households that earned a ``value`` in a ``year``; rows may repeat.
-    Everything below an edge lies in the lower bins, so counting 16 bins replaces ranking incomes.
+    Everything below an edge lies in the lower bins, so counting the bins replaces ranking incomes.
     """
     value = F.col("value")
     bins = (
         incomes.where((F.col("year") == base_year) & value.isNotNull())
-        .groupBy("year", income_bin(value).alias("bin_id"))
+        .groupBy("year", income_bin(value, scheme).alias("bin_id"))
         .agg(F.sum("n").alias("n"), F.min(value).alias("hhincome"))
     )
     year = Window.partitionBy("year")
     counted = bins.withColumns(
         {"n_below": sum_before("n", year.orderBy("bin_id")), "n_total": F.sum("n").over(year)}
     )
-    on_edge = counted.where(F.col("hhincome").isin(*BIN_EDGES))
+    on_edge = counted.where(F.col("hhincome").isin(*scheme.edges))
     return on_edge.select("year", "hhincome", percent_rank().alias("percentile"))
 
 
@@ -64,12 +67,12 @@ def bands_between(edges: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     )
 
 
-def usable_breaks(bands: DataFrame) -> list[float] | None:
+def usable_breaks(bands: DataFrame, n_bins: int = N_BINS) -> list[float] | None:
     """The inner breaks of :func:`bands_between`, or None, reported, if a bin lacks its own band."""
-    rows = collect_small(bands.select("band_no", "ubound"), "bands", N_BINS)
+    rows = collect_small(bands.select("band_no", "ubound"), "bands", n_bins)
     bounds = [row.ubound for row in sorted(rows)]
-    if len(bounds) != N_BINS:
-        problem = f"nobody earns exactly {N_BINS - len(bounds)} of the bin edges"
+    if len(bounds) != n_bins:
+        problem = f"nobody earns exactly {n_bins - len(bounds)} of the bin edges"
     elif any(low >= high for low, high in pairwise(bounds)):
         problem = f"they do not rise strictly: {bounds}"
     else:
@@ -78,9 +81,12 @@ def usable_breaks(bands: DataFrame) -> list[float] | None:
     return None
 
 
-def derived_breaks(incomes: DataFrame, base_year: int = BASE_YEAR) -> list[float] | None:
+def derived_breaks(
+    incomes: DataFrame, base_year: int = BASE_YEAR, scheme: BinScheme = USUAL_BINS
+) -> list[float] | None:
     """The :func:`usable_breaks` that the base year of an income tally gives."""
-    return usable_breaks(bands_between(edge_ranks(incomes, base_year), base_year))
+    bands = bands_between(edge_ranks(incomes, base_year, scheme), base_year)
+    return usable_breaks(bands, scheme.n_bins)
 
 
 def breaks_by_year(national: DataFrame) -> DataFrame:
@@ -97,13 +103,14 @@ def breaks_by_year(national: DataFrame) -> DataFrame:
     )
 
 
-def with_bands(households: DataFrame, breaks: Sequence[float] = BAND_BREAKS) -> DataFrame:
+def with_bands(households: DataFrame, scheme: BinScheme = USUAL_BINS) -> DataFrame:
     """Add each household's national ``pctile`` in its year, and its band with both its labels."""
-    band = F.col("bin_id")
+    band, breaks = F.col("bin_id"), scheme.breaks
+    labels = {"inc_group": bin_label(band, scheme), "band_interval": band_interval(band, breaks)}
     return (
         with_percent_rank(households, ["year"], "hhincome")
         .withColumn("bin_id", percentile_band(F.col("pctile"), breaks))
-        .withColumns({"inc_group": bin_label(band), "band_interval": band_interval(band, breaks)})
+        .withColumns(labels)
     )
 
 
@@ -124,12 +131,12 @@ def band_medians(banded: DataFrame) -> DataFrame:
     )
 
 
-def band_report(national_medians: DataFrame) -> DataFrame:
-    """:func:`band_medians`, 16 rows a year at most, labelled and numbered by band, then year."""
+def band_report(national_medians: DataFrame, scheme: BinScheme = USUAL_BINS) -> DataFrame:
+    """:func:`band_medians`, a few rows a year, labelled and numbered by band, then year."""
     return national_medians.select(
         "year",
         "bin_id",
-        bin_label(F.col("bin_id")).alias("inc_group"),
+        bin_label(F.col("bin_id"), scheme).alias("inc_group"),
         "median_income",
         "w_median_inc",
         F.row_number().over(Window.orderBy("bin_id", "year")).alias("sort_pos"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ginigrid.analysis.bands import band_growth, band_medians, banded_incomes, breaks_by_year
 from ginigrid.analysis.observed import STATE_YEAR, observed_gini_columns, state_bin_values
-from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES
+from ginigrid.bin_schemes import USUAL_BINS, BinScheme
+from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES, N_BINS
 from ginigrid.functions.binned import GiniFunction, array_product, gini_of_points, only_bins
 from ginigrid.functions.intervals import interval_number
 from ginigrid.operators.joins import lookup_join
@@ -26,12 +27,12 @@ from ginigrid.workspace import collect_small, materialize, materialize_together
 _INSTRUMENTS = {"iv_gini_uw": "band_uw", "iv_gini_w": "band_w"}
 
 
-def band_values(national_medians: DataFrame) -> DataFrame:
+def band_values(national_medians: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     """Per year: the occupied ``bin_ids`` and the arrays of medians ``band_uw`` and ``band_w``."""
     named = national_medians.withColumnsRenamed(
         {"median_income": "band_uw", "w_median_inc": "band_w"}
     )
-    return spread_bins(named, ["year"], ["band_uw", "band_w"], absent=0.0)
+    return spread_bins(named, ["year"], ["band_uw", "band_w"], absent=0.0, n_bins=n_bins)
 
 
 def predicted_bins(
@@ -54,30 +55,33 @@ def instrument_ginis(
     national_medians: DataFrame,
     base_year: int = BASE_YEAR,
     gini: GiniFunction = gini_of_points,
+    n_bins: int = N_BINS,
 ) -> DataFrame:
     """``iv_gini_uw`` and ``iv_gini_w`` for every area with base-year counts, in every other year.
 
     ``areas`` are counties or tracts, identified by the column ``area``. For tracts, pass
-    :func:`ginigrid.functions.binned.gini_of_bins`, which is faster on many rows.
+    :func:`ginigrid.functions.binned.gini_of_bins`, which is faster on many rows of 16 bins.
     """
-    paired = _carry_forward(areas, band_values(national_medians), base_year)
-    return _predicted_ginis(paired, ["year", area], _INSTRUMENTS, gini)
+    paired = _carry_forward(areas, band_values(national_medians, n_bins), base_year)
+    return _predicted_ginis(paired, ["year", area], _INSTRUMENTS, gini, n_bins)
 
 
 def county_ginis(
     counties: DataFrame,
     incomes: DataFrame,
     base_year: int = BASE_YEAR,
-    breaks: Sequence[float] = BAND_BREAKS,
+    breaks: Sequence[float] | None = None,
+    scheme: BinScheme = USUAL_BINS,
 ) -> DataFrame:
     """Observed and instrument Ginis of every county-year published after the base year.
 
-    ``incomes`` is a tally by state. A county without base-year counts has null instruments.
+    ``incomes`` is a tally by state. A county without base-year counts has null instruments. The
+    counts are in the bins of ``scheme``, whose bands are used unless there are other ``breaks``.
     """
     by_state, by_band = materialize_together(
         incomes.sparkSession,
-        lambda: state_bin_values(incomes),
-        lambda: band_values(_national_medians(incomes, breaks)),
+        lambda: state_bin_values(incomes, scheme),
+        lambda: band_values(_national_medians(incomes, breaks or scheme.breaks), scheme.n_bins),
     )
     year = F.col("year")
     base = counties.where(year == base_year).selectExpr("fips", "counts AS base_counts")
@@ -87,7 +91,8 @@ def county_ginis(
         .join(base, "fips", "left")
         .join(by_band, "year", "left")
     )
-    return _predicted_ginis(paired, ["year", "fips", *observed_gini_columns()], _INSTRUMENTS)
+    observed = ["year", "fips", *observed_gini_columns()]
+    return _predicted_ginis(paired, observed, _INSTRUMENTS, n_bins=scheme.n_bins)
 
 
 def grown_income_ginis(
@@ -186,11 +191,12 @@ def _predicted_ginis(
     kept: Sequence[Column | str],
     values: Mapping[str, str],
     gini: GiniFunction = gini_of_points,
+    n_bins: int = N_BINS,
 ) -> DataFrame:
     """The ``kept`` columns and, under each name, the Gini of ``base_counts`` at those ``values``.
 
     Bands that nobody occupies in a year are left out, whatever their counts; their values are 0.
     """
-    occupied = paired.withColumn("base_counts", only_bins("base_counts", "bin_ids"))
+    occupied = paired.withColumn("base_counts", only_bins("base_counts", "bin_ids", n_bins))
     ginis = [gini(array, "base_counts").alias(name) for name, array in values.items()]
     return occupied.select(*kept, *ginis)

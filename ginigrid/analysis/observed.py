@@ -9,6 +9,7 @@ is weighted by the bin counts.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ginigrid.bin_schemes import USUAL_BINS, BinScheme
 from ginigrid.definitions import BIN_EDGES, N_BINS
 from ginigrid.functions.binned import (
     GiniFunction,
@@ -32,21 +33,23 @@ def income_tally(households: DataFrame, *areas: str) -> DataFrame:
     return tally(households, ["year", *areas], "hhincome", "hhwt")
 
 
-def bin_medians(incomes: DataFrame, area: str) -> DataFrame:
+def bin_medians(incomes: DataFrame, area: str, scheme: BinScheme = USUAL_BINS) -> DataFrame:
     """Per year, ``area`` and occupied bin: its households, their ``weight`` and both medians."""
-    binned = incomes.where(F.isnotnull(area)).withColumn("bin_id", income_bin(F.col("value")))
+    bin_id = income_bin(F.col("value"), scheme)
+    binned = incomes.where(F.isnotnull(area)).withColumn("bin_id", bin_id)
     return (
         medians(binned, ["year", area, "bin_id"])
-        .withColumn("inc_group", bin_label(F.col("bin_id")))
+        .withColumn("inc_group", bin_label(F.col("bin_id"), scheme))
         .withColumnsRenamed(
             {"n": "n_households", "median": "median_inc", "weighted_median": "w_median_inc"}
         )
     )
 
 
-def state_bin_values(incomes: DataFrame) -> DataFrame:
-    """Per year and state, the 16 bin medians as the arrays ``median_inc`` and ``w_median_inc``."""
-    values = spread_bins(bin_medians(incomes, "state"), STATE_YEAR, ["median_inc", "w_median_inc"])
+def state_bin_values(incomes: DataFrame, scheme: BinScheme = USUAL_BINS) -> DataFrame:
+    """Per year and state, the bin medians as the arrays ``median_inc`` and ``w_median_inc``."""
+    by_bin = bin_medians(incomes, "state", scheme)
+    values = spread_bins(by_bin, STATE_YEAR, ["median_inc", "w_median_inc"], n_bins=scheme.n_bins)
     return values.drop("bin_ids")
 
 
@@ -58,17 +61,22 @@ def observed_gini_columns(gini: GiniFunction = gini_of_points) -> list[Column]:
     ]
 
 
-def valued_counties(counties: DataFrame, incomes: DataFrame) -> DataFrame:
+def valued_counties(
+    counties: DataFrame, incomes: DataFrame, scheme: BinScheme = USUAL_BINS
+) -> DataFrame:
     """Every county-year with its state's bin values, null where the state has no survey rows."""
-    return counties.join(state_bin_values(incomes), STATE_YEAR, "left")
+    return counties.join(state_bin_values(incomes, scheme), STATE_YEAR, "left")
 
 
-def observed_ginis(counties: DataFrame, incomes: DataFrame) -> DataFrame:
-    """Both Ginis per county and year, from a tally by state.
+def observed_ginis(
+    counties: DataFrame, incomes: DataFrame, scheme: BinScheme = USUAL_BINS
+) -> DataFrame:
+    """Both Ginis per county and year, from counts in a ``scheme`` and a tally by state.
 
     A Gini is null if any count or any bin value is missing, even that of a bin with no households.
     """
-    return valued_counties(counties, incomes).select("year", "fips", *observed_gini_columns())
+    valued = valued_counties(counties, incomes, scheme)
+    return valued.select("year", "fips", *observed_gini_columns())
 
 
 def bin_shares(areas: DataFrame) -> DataFrame:

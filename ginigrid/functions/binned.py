@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ginigrid.definitions import BIN_IDS
+from ginigrid.definitions import BIN_IDS, N_BINS
 
 GiniFunction = Callable[[str, str], Column]
 
@@ -34,15 +34,27 @@ def running_counts(counts: str) -> Column:
     return _array([_sum(cells[:bin_id]) for bin_id in BIN_IDS])
 
 
-def only_bins(amounts: str, bin_ids: str) -> Column:
+def only_bins(amounts: str, bin_ids: str, n_bins: int = N_BINS) -> Column:
     """The amounts, with 0 in every bin that the array column ``bin_ids`` does not list."""
-    cells = zip(BIN_IDS, _cells(amounts))
+    cells = enumerate(_cells(amounts, range(1, n_bins + 1)), start=1)
     return _array([f"if(array_contains(`{bin_ids}`, {at}), {cell}, 0D)" for at, cell in cells])
 
 
-def pool_counts(counts: str) -> Column:
+def pool_counts(counts: str, n_bins: int = N_BINS) -> Column:
     """Aggregate: the counts added bin by bin; null where any row's bin is."""
-    return _array([f"if(count({cell}) = count(*), sum({cell}), null)" for cell in _cells(counts)])
+    cells = _cells(counts, range(1, n_bins + 1))
+    return _array([f"if(count({cell}) = count(*), sum({cell}), null)" for cell in cells])
+
+
+def joined_counts(counts: str, parts: Sequence[Sequence[int]]) -> Column:
+    """The counts in wider bins, each of which is made of the bins that ``parts`` lists for it."""
+    return _array([_sum(_cells(counts, bin_ids)) for bin_ids in parts])
+
+
+def counts_between(before: str, after: str, elapsed: str, span: str) -> Column:
+    """The counts ``elapsed`` of ``span`` steps along the straight line between two arrays."""
+    ends = zip(_cells(before), _cells(after))
+    return _array([f"{start} + ({end} - {start}) * `{elapsed}` / `{span}`" for start, end in ends])
 
 
 def gini_of_bins(values: str, counts: str) -> Column:

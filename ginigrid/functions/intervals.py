@@ -6,7 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ginigrid.definitions import BAND_BREAKS, BIN_EDGES, BIN_LABELS
+from ginigrid.bin_schemes import USUAL_BINS, BinScheme
+from ginigrid.definitions import BAND_BREAKS, BIN_LABELS
 
 
 def interval_number(value: Column, breaks: Sequence[float | Column]) -> Column:
@@ -20,9 +21,9 @@ def interval_number(value: Column, breaks: Sequence[float | Column]) -> Column:
     return chain.when(value > breaks[-1], len(breaks) + 1)
 
 
-def income_bin(income: Column) -> Column:
-    """The bin, 1 to 16, of an income in whole dollars. Losses fall in bin 1."""
-    return interval_number(income, [edge - 1 for edge in BIN_EDGES])
+def income_bin(income: Column, scheme: BinScheme = USUAL_BINS) -> Column:
+    """The bin, from 1, of an income in whole dollars. Losses fall in bin 1."""
+    return interval_number(income, [edge - 1 for edge in scheme.edges])
 
 
 def percentile_band(percent_rank: Column, breaks: Sequence[float] = BAND_BREAKS) -> Column:
@@ -30,14 +31,14 @@ def percentile_band(percent_rank: Column, breaks: Sequence[float] = BAND_BREAKS)
     return interval_number(percent_rank, breaks)
 
 
-def bin_label(bin_id: Column) -> Column:
-    """The published label of a bin, such as ``$10,000 to $14,999``."""
-    return F.get(F.lit(list(BIN_LABELS)), bin_id)
+def bin_label(bin_id: Column, scheme: BinScheme = USUAL_BINS) -> Column:
+    """The published label of a bin, such as ``$10,000 to $14,999``. Bin 0 is the total."""
+    return F.get(F.lit([BIN_LABELS[0], *scheme.labels]), bin_id)
 
 
-def bin_of_label(label: Column) -> Column:
-    """The bin, 1 to 16, with this label, or null. Sort by it: labels do not sort as text."""
-    position = F.array_position(F.lit(list(BIN_LABELS[1:])), label)
+def bin_of_label(label: Column, scheme: BinScheme = USUAL_BINS) -> Column:
+    """The bin, from 1, with this label, or null. Sort by it: labels do not sort as text."""
+    position = F.array_position(F.lit(list(scheme.labels)), label)
     return F.nullif(position, F.lit(0)).cast("int")
 
 

@@ -12,10 +12,15 @@ from ginigrid.errors import LayoutError
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def aligned_names(names: Sequence[str], aliases: Mapping[str, str] | None = None) -> list[str]:
+    """Lower-case and trim column names, then replace those listed in ``aliases``."""
+    folded = [name.replace(BYTE_ORDER_MARK, "").strip().lower() for name in names]
+    return [(aliases or {}).get(name, name) for name in folded]
+
+
 def align_headers(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Lower-case and trim the column names, then rename those listed in ``aliases``."""
-    folded = [name.replace(BYTE_ORDER_MARK, "").strip().lower() for name in rows.columns]
-    return rows.toDF(*[(aliases or {}).get(name, name) for name in folded])
+    """The rows under their :func:`aligned_names`."""
+    return rows.toDF(*aligned_names(rows.columns, aliases))
 
 
 def select_by_position(
@@ -41,16 +46,20 @@ def stack_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
 
 
 def spread_bins(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], absent: float | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    absent: float | None = None,
+    n_bins: int = N_BINS,
 ) -> DataFrame:
     """Turn one row per key and ``bin_id`` into one row per key with an array for each column.
 
-    The arrays have 16 elements, ``absent`` for a bin without a row. ``bin_ids`` lists the others.
+    Each of the ``n_bins`` without a row is ``absent`` there. ``bin_ids`` lists the others.
     """
     gathered = F.map_from_entries(F.collect_list(F.struct("bin_id", F.struct(*columns))))
     filler = "null" if absent is None else f"{absent}D"
     arrays = [
-        f"transform(sequence(1, {N_BINS}),"
+        f"transform(sequence(1, {n_bins}),"
         f" id -> if(by_bin[id] IS NULL, {filler}, by_bin[id].`{name}`)) AS `{name}`"
         for name in columns
     ]

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from ginigrid.definitions import BAND_BREAKS, BASE_YEAR
+from ginigrid.bin_schemes import BinScheme
+from ginigrid.definitions import BAND_BREAKS, BASE_YEAR, BIN_EDGES, INCOME_NOT_APPLICABLE
 from ginigrid.errors import SetupError
 from ginigrid.sources.survey import SCREENED_VINTAGES, VINTAGES
 
@@ -18,22 +18,30 @@ class PanelOptions:
     ``breaks`` are the inner limits of the percentile bands; None derives them from the base year,
     and falls back on the fixed ones, with a warning, if that leaves a bin without a band.
     ``fix_severe_burden`` counts severely burdened owners without a mortgage, and none twice.
+    ``edges`` are the published bin edges to keep; bins and bands are joined across the others.
+    ``not_applicable`` is the survey's code for an income that does not apply.
     """
 
     screened: Sequence[str] = SCREENED_VINTAGES
     base_year: int = BASE_YEAR
     breaks: Sequence[float] | None = BAND_BREAKS
     fix_severe_burden: bool = False
+    edges: Sequence[int] = BIN_EDGES
+    not_applicable: int = INCOME_NOT_APPLICABLE
 
     def __post_init__(self) -> None:
         if not set(self.screened) <= set(VINTAGES):
             raise SetupError(f"the vintages are {' and '.join(VINTAGES)}, not {self.screened}")
         object.__setattr__(self, "screened", tuple(sorted(set(self.screened))))
         if self.breaks is not None:
-            rising = all(low < high for low, high in pairwise([0, *self.breaks, 1]))
-            if len(self.breaks) != len(BAND_BREAKS) or not rising:
-                raise SetupError(f"breaks are {len(BAND_BREAKS)} rising numbers between 0 and 1")
             object.__setattr__(self, "breaks", tuple(map(float, self.breaks)))
+        object.__setattr__(self, "edges", self.scheme.edges)
+
+    @property
+    def scheme(self) -> BinScheme:
+        """The bins and bands in which the Ginis are computed."""
+        breaks = BAND_BREAKS if self.breaks is None else self.breaks
+        return BinScheme(BIN_EDGES, breaks, not_applicable=self.not_applicable).keeping(self.edges)
 
 
 DEFAULT_OPTIONS = PanelOptions()
