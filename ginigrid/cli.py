@@ -10,12 +10,22 @@ from pyspark.sql import SparkSession
 
 from ginigrid.catalog import JOBS, QUERIES, STREAMS
 from ginigrid.errors import GinigridError, SetupError
-from ginigrid.jobs import county_tables, full_build, gini_loads, ingest, landing, tract_deliveries
+from ginigrid.jobs import (
+    county_tables,
+    full_build,
+    gdp_editions,
+    gini_loads,
+    ingest,
+    landing,
+    tract_deliveries,
+)
 from ginigrid.options import DEFAULT_OPTIONS, PanelOptions
 from ginigrid.session import build_session
 from ginigrid.sources.csv_tables import write_csv
+from ginigrid.sources.delivered_files import DeliveredFiles
+from ginigrid.sources.layouts import TextFormat
 from ginigrid.sources.survey import VINTAGES
-from ginigrid.sources.tables import read_table
+from ginigrid.sources.tables import read_table, table_versions
 from ginigrid.sources.yearly_files import Manifest
 from ginigrid.storage import StoragePath
 
@@ -66,26 +76,58 @@ def _manifests(spark: SparkSession, options: argparse.Namespace) -> dict[str, Ma
 
 def _panel_options(options: argparse.Namespace) -> PanelOptions:
     return PanelOptions(
-        options.screen, options.base_year, options.breaks, options.fix_severe_burden
+        options.screen,
+        options.base_year,
+        options.breaks,
+        options.fix_severe_burden,
+        options.edges,
+        options.not_applicable,
     )
 
 
+def _text_format(options: argparse.Namespace) -> TextFormat:
+    return TextFormat(dict(options.charset), not options.single_lines, options.set_aside)
+
+
+def _delivered(spark: SparkSession, options: argparse.Namespace) -> DeliveredFiles:
+    return DeliveredFiles(spark, options.files, options.pattern, text_format=_text_format(options))
+
+
 def _breaks(text: str) -> list[float] | None:
     return None if text == "derived" else [float(part) for part in text.split(",")]
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """go from folders of delivered files to the panel, redoing only what changed"""
-    years, sources = _manifests(spark, options), dict(options.source)
-    full_build.build_panel(
-        spark, options.files, options.output, years, _panel_options(options), sources
-    )
+    chosen = _manifests(spark, options), _panel_options(options), dict(options.source)
+    full_build.build_panel(spark, options.files, options.output, *chosen, _text_format(options))
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """turn delivered CSV or Stata files into a raw table"""
-    years = _manifests(spark, options).get(options.table)
-    landing.land(spark, options.table, options.files, options.pattern, options.data, years)
+    declared = _manifests(spark, options).get(options.table), _text_format(options)
+    landing.land(spark, options.table, options.files, options.pattern, options.data, *declared)
+
+
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list the landings of a raw table, or go back to an earlier one"""
+    versions = table_versions(spark, options.data, options.table)
+    if options.restore is not None:
+        versions.restore(options.restore)
+    published = versions.published()
+    states = dict.fromkeys(published, "replaced") | dict.fromkeys(published[-1:], "current")
+    for name in versions.stored():
+        print(f"{name}  {states.get(name, 'unfinished')}")
+
+
+def _merge_edition(spark: SparkSession, options: argparse.Namespace) -> None:
+    """merge one edition of the output files into the table of figures by industry"""
+    gdp_editions.merge_edition(_delivered(spark, options), options.edition, options.output)
+
+
+def _ingest_survey(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load survey extracts with differing columns into one table of numbered records"""
+    ingest.ingest_survey_files(_delivered(spark, options), options.output)
 
 
 def _store_households(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,7 +176,7 @@ def _merge_tracts(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest_rents(spark: SparkSession, options: argparse.Namespace) -> None:
     """load a folder of yearly rent files into a table of rent areas"""
     years = _manifests(spark, options).get("rent_lines")
-    ingest.ingest_rent_folder(spark, options.files, options.output, years)
+    ingest.ingest_rent_folder(spark, options.files, options.output, years, _text_format(options))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -162,8 +204,16 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     land = command("land", _land, "files", "data")
-    land.add_argument("table", choices=landing.READERS)
-    land.add_argument("--pattern", default="*.csv", help="names to read (default: %(default)s)")
+    versions = command("versions", _versions, "data")
+    for sub in (land, versions):
+        sub.add_argument("table", choices=landing.READERS)
+    versions.add_argument("--restore", metavar="VERSION", help="make this one current again")
+
+    edition = command("merge-edition", _merge_edition, "files", "output")
+    edition.add_argument("--edition", type=int, required=True, help="higher ones replace lower")
+    extracts = command("ingest-survey", _ingest_survey, "files", "output")
+    for sub in (land, edition, extracts):
+        sub.add_argument("--pattern", default="*.csv", help="names to read (default: %(default)s)")
 
     command("store-households", _store_households, "data")
 
@@ -187,6 +237,14 @@ def _parser() -> argparse.ArgumentParser:
             "--fix-severe-burden", action="store_true",
             help="count severely burdened owners without a mortgage, and none twice",
         )
+        sub.add_argument(
+            "--edges", nargs="+", type=int, default=DEFAULT_OPTIONS.edges, metavar="DOLLARS",
+            help="the published bin edges to keep; bins are joined across the others",
+        )
+        sub.add_argument(
+            "--not-applicable", type=int, default=DEFAULT_OPTIONS.not_applicable, metavar="CODE",
+            help="the survey's code for an income that does not apply (default: %(default)s)",
+        )
 
     job, query = command("job", _job, "data", "output"), command("query", _query, "data")
     stream = command("stream", _stream, "data", "output")
@@ -206,6 +264,22 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge-tracts", _merge_tracts, "data", "output")
     merge.add_argument("--delivery", required=True, help="name to quarantine rejected rows under")
 
-    for sub in (build, land, command("ingest-rents", _ingest_rents, "files", "output")):
+    rents = command("ingest-rents", _ingest_rents, "files", "output")
+    for sub in (build, land, rents):
         sub.add_argument("--years", help=f"{_MANIFEST_FORM}; by default years follow name order")
+    for sub in (build, land, rents, edition, extracts):
+        _add_text_format(sub)
     return parser
+
+
+def _add_text_format(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--charset", nargs=2, action="append", default=[], metavar=("PATTERN", "CHARSET"),
+        help="the character set of the files so named; others are UTF-8",
+    )
+    command.add_argument(
+        "--single-lines", action="store_true", help="every line is a record, whatever its quotes"
+    )
+    command.add_argument(
+        "--set-aside", action="store_true", help="leave out unreadable files instead of failing"
+    )

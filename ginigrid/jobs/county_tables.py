@@ -1,8 +1,8 @@
 """The four stages that build the panel, and the rebuild that runs whichever of them are due.
 
 The Gini, covariate and rent stages are independent and each write a cleaned CSV table. The panel
-stage reads those three files. A stage's last act is to record in its output folder what it was
-built from and with which options; an output whose record is lacking or differs is unfinished.
+stage reads those three files. An output appears whole, with a record of what it was built from and
+with which options. Until then the earlier one stays; one whose record differs is due again.
 """
 
 import logging
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.analysis.bands import derived_breaks
+from ginigrid.analysis.bridging import Publication
 from ginigrid.analysis.housing import COVARIATES, county_covariates
 from ginigrid.analysis.instrument import county_ginis
 from ginigrid.analysis.observed import income_tally
 from ginigrid.analysis.panel import GINI_MEASURES, PANEL_COLUMNS, PANEL_KEY, assemble_panel
-from ginigrid.definitions import BAND_BREAKS
+from ginigrid.bin_schemes import USUAL_BINS, BinScheme
 from ginigrid.errors import IncompleteOutputError
 from ginigrid.functions.cells import zero_pad
 from ginigrid.operators.dedupe import require_unique
@@ -29,7 +30,7 @@ from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.survey import VINTAGES, read_households
 from ginigrid.sources.tables import tables_signature
-from ginigrid.storage import BuildRecord
+from ginigrid.versions import BuildRecord, settled
 from ginigrid.workspace import materialize, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -70,19 +71,22 @@ class Stage:
         built_from = self._inputs(spark, data_dir, output_dir, options)
         rows = self.compute(spark, data_dir, *needed, **self._chosen(options))
         tidy = without_non_finite(rows.selectExpr(*self.columns)).sortWithinPartitions(*PANEL_KEY)
-        with self._record(spark, output_dir).rewriting(built_from):
-            write_csv(tidy, self.path(output_dir))
+        write_csv(tidy, self.path(output_dir), built_from)
         log.info("stage %s wrote %s", self.name, self.path(output_dir))
         return self.read(spark, output_dir)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The written table. County keys are padded again, in case an editor dropped zeros."""
-        if self._record(spark, output_dir).inputs() is None:
+        if not self.is_written(spark, output_dir):
             raise IncompleteOutputError(f"stage {self.name} has not finished in {output_dir}")
         schema = ", ".join(f"{name} {_COLUMN_TYPES.get(name, 'double')}" for name in self.columns)
         rows = read_csv(spark, self.path(output_dir), schema)
         return rows.withColumn("fips", zero_pad(F.col("fips"), 5))
 
+    def is_written(self, spark: SparkSession, output_dir: str) -> bool:
+        """Whether there is a complete table to read, from whatever inputs."""
+        return BuildRecord(spark, settled(spark, self.path(output_dir))).inputs() is not None
+
     def is_current(
         self, spark: SparkSession, data_dir: str, output_dir: str, options: PanelOptions
     ) -> bool:
@@ -113,14 +117,15 @@ def _ginis(
     screened: Sequence[str],
     base_year: int,
     breaks: Sequence[float] | None,
+    scheme: BinScheme,
 ) -> DataFrame:
-    counties, incomes = run_together(
-        spark,
-        lambda: county_counts(spark, data_dir),
-        lambda: income_tally(read_households(spark, data_dir, screened=screened), "state"),
+    households = partial(read_households, spark, data_dir, None, screened, scheme.not_applicable)
+    published, incomes = run_together(
+        spark, lambda: county_counts(spark, data_dir), lambda: income_tally(households(), "state")
     )
-    breaks = breaks or derived_breaks(incomes, base_year) or BAND_BREAKS
-    return county_ginis(counties, incomes, base_year, breaks)
+    counties = Publication(published, USUAL_BINS).restated(scheme).counties
+    derived = derived_breaks(incomes, base_year, scheme) if breaks is None else None
+    return county_ginis(counties, incomes, base_year, derived, scheme)
 
 
 def _covariates(spark: SparkSession, data_dir: str, fix_severe_burden: bool) -> DataFrame:
@@ -142,7 +147,7 @@ GINI = Stage(
     (*PANEL_KEY, *GINI_MEASURES),
     (*VINTAGES, "county_bins_early", "county_bins_late"),
     _ginis,
-    uses=("screened", "base_year", "breaks"),
+    uses=("screened", "base_year", "breaks", "scheme"),
 )
 COVARIATE = Stage(
     "covariates",

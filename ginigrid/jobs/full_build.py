@@ -12,6 +12,8 @@ from ginigrid.jobs import landing
 from ginigrid.jobs.county_tables import rebuild
 from ginigrid.options import DEFAULT_OPTIONS, PanelOptions
 from ginigrid.sources.delivered_files import DeliveredFiles
+from ginigrid.sources.layouts import PLAIN_TEXT, TextFormat
+from ginigrid.sources.tables import table_versions
 from ginigrid.sources.yearly_files import Manifest
 from ginigrid.workspace import run_together
 
@@ -32,11 +34,16 @@ DEFAULT_SOURCES = {
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The raw tables landed and stages run, and the files that a manifest lists in vain."""
+    """The raw tables landed and the stages run.
+
+    ``absent_files`` are listed in a manifest but not there. ``unlisted_files`` are named like
+    yearly files but have no year, so they were not read: foreign files, or a new year's.
+    """
 
     landed: list[str]
     stages: list[str]
     absent_files: list[str]
+    unlisted_files: list[str]
 
 
 def build_panel(
@@ -46,14 +53,15 @@ def build_panel(
     years: Mapping[str, Manifest] | None = None,
     options: PanelOptions = DEFAULT_OPTIONS,
     sources: Mapping[str, str] | None = None,
+    text_format: TextFormat = PLAIN_TEXT,
 ) -> BuildReport:
     """Land the files under ``files_dir`` in ``<output_dir>/raw``, and write the four tables.
 
     ``sources`` overrides ``DEFAULT_SOURCES``, relative to ``files_dir`` or in full. ``years`` gives
-    a table of yearly files the year of each file name; other files are then ignored, and an absent
-    one leaves only its own year empty. Files are looked over before any table is replaced. A rerun
-    lands only the deliveries that changed, and runs only the stages that those or ``options``
-    affect.
+    a table of yearly files the year of each file name; other files are then only reported, and an
+    absent one leaves only its own year empty. No raw table is replaced until all are written and
+    checked. A rerun lands only the deliveries that changed, and runs only the stages that those or
+    ``options`` affect.
     """
     years, sources = years or {}, sources or {}
     unknown = (years.keys() - landing.YEARLY_TABLES) | (sources.keys() - DEFAULT_SOURCES.keys())
@@ -63,15 +71,16 @@ def build_panel(
     for table, source in {**DEFAULT_SOURCES, **sources}.items():
         is_full = source.startswith("/") or "://" in source
         folder, _, pattern = (source if is_full else f"{files_dir}/{source}").rpartition("/")
-        deliveries[table] = DeliveredFiles(spark, folder, pattern, years.get(table))
+        deliveries[table] = DeliveredFiles(spark, folder, pattern, years.get(table), text_format)
 
     due = {t: files for t, files in deliveries.items() if not landing.is_landed(files, t, data_dir)}
-    checked = run_together(spark, *[partial(landing.raw_rows, due[table], table) for table in due])
-    writes = [
-        partial(landing.write_raw_table, due[table], table, rows, data_dir)
-        for table, rows in zip(due, checked)
-    ]
-    run_together(spark, *writes)
+    writes = [partial(landing.write_version, files, t, data_dir) for t, files in due.items()]
+    for table, version in zip(due, run_together(spark, *writes)):
+        table_versions(spark, data_dir, table).publish(version)
     log.info("landed %s", ", ".join(due) or "nothing")
-    absent = [name for files in deliveries.values() for name in files.absent]
-    return BuildReport(list(due), rebuild(spark, data_dir, output_dir, options=options), absent)
+    return BuildReport(
+        list(due),
+        rebuild(spark, data_dir, output_dir, options=options),
+        [name for files in deliveries.values() for name in files.absent],
+        [name for files in deliveries.values() for name in files.unlisted],
+    )

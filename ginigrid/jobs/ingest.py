@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ginigrid.jobs import landing
+from ginigrid.operators.joins import lookup_join
 from ginigrid.sources import gdp, rents, stata, survey
 from ginigrid.sources.csv_tables import read_csv, write_csv
-from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles
+from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles, with_record_numbers
+from ginigrid.sources.layouts import PLAIN_TEXT, TextFormat
 from ginigrid.sources.stored_tables import replace_table
 from ginigrid.sources.tables import SCHEMAS, read_table, table_path, tables_signature
 from ginigrid.sources.yearly_files import Manifest
-from ginigrid.storage import BuildRecord
 from ginigrid.workspace import materialize, run_together, scratch_folder, store
 
 PERSON_COLUMNS = (
@@ -19,7 +21,11 @@ PERSON_COLUMNS = (
 
 
 def ingest_rent_folder(
-    spark: SparkSession, folder: str, output_dir: str | None = None, years: Manifest | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    years: Manifest | None = None,
+    text_format: TextFormat = PLAIN_TEXT,
 ) -> DataFrame:
     """Load a folder of yearly rent files, each by its own header, into one table of rent areas.
 
@@ -27,7 +33,8 @@ def ingest_rent_folder(
     Lines without an area code, such as blanks and footers, are quarantined with their file name.
     """
     output_dir = output_dir or scratch_folder(spark, "rent-areas")
-    files = DeliveredFiles(spark, folder, f"*{rents.RENT_FILES.suffix}", years)
+    files = DeliveredFiles(spark, folder, f"*{rents.RENT_FILES.suffix}", years, text_format)
+    landing.require_fixed_years(files)
     parsed = rents.parse_lines(files.lines(), rents.file_layouts(files.headers(), years))
     as_delivered = F.when(F.isnull("area_code"), F.struct(*ORIGIN_COLUMNS, "line_text"))
     stored = materialize(parsed.select(*rents.AREA_COLUMNS, as_delivered.alias("unkeyed")))
@@ -37,6 +44,27 @@ def ingest_rent_folder(
     return _store_both(rents.rent_areas(stored), rejected, f"{output_dir}/rent_areas", "year")
 
 
+def ingest_survey_files(files: DeliveredFiles, output_dir: str | None = None) -> DataFrame:
+    """Load survey extracts, each by its own header, into one typed table of their records.
+
+    ``record_no`` counts from 1 through all files in name order, and ``first_of_household`` marks
+    the record that decides for its household. Repeats stay, and a column that a file lacks is null.
+    A file without a required variable or a household key is refused by name, changing nothing.
+    """
+    output_dir = output_dir or scratch_folder(files.spark, "survey-records")
+    required = landing.REQUIRED_VARIABLES
+    typed = landing.records_by_name(required, files, "survey_persons", own_numbers=False)
+    persons = store(typed, "records")
+    landing.require_household_keys(persons)
+    firsts = persons.groupBy(*survey.HOUSEHOLD_KEY).agg(F.min("row_no").alias("row_no"))
+    marked = lookup_join(persons, firsts.selectExpr("row_no", "true AS is_first"), ["row_no"])
+    variables = persons.drop("row_no", *landing.PROVENANCE_COLUMNS).columns
+    records = with_record_numbers(marked, persons).selectExpr(
+        "record_no", "is_first IS NOT NULL AS first_of_household", *variables
+    )
+    return replace_table(records, f"{output_dir}/survey_records")
+
+
 def gdp_industry_long(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,8 +116,9 @@ def store_households(spark: SparkSession, data_dir: str) -> None:
     every query skips it, until the survey tables change.
     """
     path = table_path(data_dir, survey.STORED_HOUSEHOLDS)
-    with BuildRecord(spark, path).rewriting(tables_signature(spark, data_dir, survey.VINTAGES)):
-        replace_table(survey.households(survey.read_vintages(spark, data_dir)), path, ["year"])
+    built_from = tables_signature(spark, data_dir, survey.VINTAGES)
+    households = survey.households(survey.read_vintages(spark, data_dir))
+    replace_table(households, path, ["year"], built_from)
 
 
 def survey_csv_export_load(

@@ -1,31 +1,39 @@
-"""The optional crosswalk from the area codes of the output file to today's counties."""
+"""The optional crosswalk from the area codes of the rent and output files to today's counties."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.functions.cells import code
 from ginigrid.operators.dedupe import first_per_key
-from ginigrid.sources.tables import read_table, table_path
-from ginigrid.storage import StoragePath
+from ginigrid.sources.tables import has_table, read_table
 
 
 def read_combined_members(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """:func:`combined_members` of a data folder, or None if it has no crosswalk."""
-    if not StoragePath(spark, table_path(data_dir, "county_crosswalk")).exists():
+    if not has_table(spark, data_dir, "county_crosswalk"):
         return None
     return combined_members(read_table(spark, data_dir, "county_crosswalk"))
 
 
-def combined_members(crosswalk: DataFrame) -> DataFrame:
-    """Each combined area, ``origin``, with its members' ``fips`` and ``population`` in 2010.
+def area_links(crosswalk: DataFrame) -> DataFrame:
+    """Each area, ``origin``, with the ``fips`` of every county that holds some of its land.
 
-    The first row of a pair wins. A population that is not positive is unknown.
+    Also the kind of ``change``, the ``last_year`` of the link and the ``population`` on that land.
+    Rows without both codes go, and the first row of a pair wins.
     """
-    typed = crosswalk.where(F.trim("change") == "combined").select(
+    typed = crosswalk.select(
         code(F.col("area_fips"), 5).alias("origin"),
         code(F.col("fips"), 5).alias("fips"),
-        F.expr("if(population > 0, double(population), null) AS population"),
+        F.trim("change").alias("change"),
+        "last_year",
+        F.col("population").cast("double"),
         "row_no",
     )
     keyed = typed.where("origin IS NOT NULL AND fips IS NOT NULL")
     return first_per_key(keyed, ["origin", "fips"], "row_no").drop("row_no")
+
+
+def combined_members(crosswalk: DataFrame) -> DataFrame:
+    """The :func:`area_links` of combined areas. A population that is not positive is unknown."""
+    links = area_links(crosswalk.where(F.trim("change") == "combined"))
+    return links.selectExpr("origin", "fips", "if(population > 0, population, null) AS population")

@@ -1,9 +1,9 @@
 """Typed tables as folders of CSV files, written and read back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from ginigrid.storage import claim_folder
+from ginigrid.versions import replacing, settled
 
 _DIALECT = {
     "header": True,
@@ -25,11 +25,18 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*cells)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write or replace a CSV table: a header in each file, blanks for nulls, no row index."""
-    claim_folder(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+def write_csv(rows: DataFrame, path: str, built_from: str | None = None) -> None:
+    """Write or replace a CSV table: a header in each file, blanks for nulls, no row index.
+
+    A failure leaves the table as it was.
+    """
+    with replacing(rows.sparkSession, path, built_from) as folder:
+        csv_writer(rows).csv(folder)
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose CSV files keep every digit, microsecond and outer space."""
+    return rows.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -39,4 +46,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     fit its type; otherwise the read fails instead of shifting or blanking values.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+    return reader.options(enforceSchema=False, mode="FAILFAST").csv(settled(spark, path))

@@ -1,25 +1,30 @@
 """Reading folders of delivered files, with each row's file name and order of arrival."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ginigrid.errors import LayoutError, TooManyRowsError
+from ginigrid.limits import max_broadcast_rows
 from ginigrid.operators.joins import lookup_join
-from ginigrid.operators.reshape import BYTE_ORDER_MARK
+from ginigrid.operators.reshape import stack
 from ginigrid.operators.slices import sum_before
+from ginigrid.sources.layouts import PLAIN_TEXT, Layout, TextFormat, find_layouts
 from ginigrid.sources.tables import text_schema
 from ginigrid.sources.yearly_files import Manifest
 from ginigrid.storage import Match, StoragePath, as_glob
-from ginigrid.workspace import collect_small
 
 log = logging.getLogger(__name__)
 
 ORIGIN_COLUMNS = ("row_no", "file_id", "file_name", "modified_at")
 
-# One task numbers the files of a delivery.
+# One task numbers the files of a delivery, and the driver holds their paths.
 MAX_FILES = 1_000_000
 
 _SUCCESS_MARK = "_SUCCESS"
@@ -28,95 +33,162 @@ _SUCCESS_MARK = "_SUCCESS"
 # of 31 bits. That orders up to 256 TiB without a shuffle, as long as no split is below one block.
 _BLOCK_BITS, _COUNTER_BITS = 16, 31
 
+_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 class DeliveredFiles:
     """The files directly in ``folder`` whose names match the glob ``pattern``.
 
-    A match may also be a folder of part files, each with the same header, which then count as one
-    delivered file. With a manifest of ``years``, the files are those that it names, and ``absent``
-    has the ones that are not there. A file that Spark would pass over in silence is refused by
-    name. Every reader puts the ``ORIGIN_COLUMNS`` first.
+    A match may also be a folder of part files, each with a header, which then count as one
+    delivered file. With a manifest of ``years``, the files are those that it names: ``absent`` has
+    the ones that are not there, and ``unlisted`` the matches that it leaves out. A file that Spark
+    would pass over in silence is refused by name. Every reader puts the ``ORIGIN_COLUMNS`` first.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, pattern: str, years: Manifest | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        pattern: str,
+        years: Manifest | None = None,
+        text_format: TextFormat = PLAIN_TEXT,
     ) -> None:
-        self.spark, self.pattern, self.years = spark, pattern, years
-        self.folder = StoragePath(spark, folder).qualified()
-        found = StoragePath(spark, folder).matches(pattern if years is None else "*", MAX_FILES)
-        self._matches = [
-            match
-            for match in found
-            if (match.name != _SUCCESS_MARK if years is None else match.name in years)
-        ]
-        self.absent = sorted(set(years or ()) - {match.name for match in found})
+        self.spark, self.pattern, self.years, self.text_format = spark, pattern, years, text_format
+        place = StoragePath(spark, folder)
+        self.folder = place.qualified()
+        matching = [one for one in place.matches(pattern, MAX_FILES) if one.name != _SUCCESS_MARK]
+        self._matches = matching
+        if years is not None:
+            self._matches = [one for one in place.matches("*", MAX_FILES) if one.name in years]
+        names = {match.name for match in self._matches}
+        self.absent = sorted(set(years or ()) - names)
+        self.unlisted = [match.name for match in matching if match.name not in names]
         for name in self.absent:
             log.warning("%s, listed for %d, is not in %s", name, years[name], folder)
+        for name in self.unlisted:
+            log.warning("%s in %s is listed for no year and is not read", name, folder)
         if not self._matches:
             raise LayoutError(f"no files match {folder}/{pattern}")
         for match in self._matches:
             self._require_readable(match)
-        names = [pattern] if years is None else [as_glob(match.name) for match in self._matches]
-        self._globs = [f"{as_glob(self.folder)}/{name}" for name in names]
-        self._binary = self._reader().format("binaryFile").load(self._globs)
-        if len(self._binary.inputFiles()) > MAX_FILES:
+        self._binary = self._reader().format("binaryFile").load(self._globs(self._matches))
+        n_files = len(self._binary.inputFiles())
+        if n_files > MAX_FILES:
             raise TooManyRowsError(f"expected at most {MAX_FILES} files under {folder}/{pattern}")
         self._listing = _list_files(self._binary, self.folder)
+        self._listing_is_small = n_files <= max_broadcast_rows(spark)
 
     def signature(self) -> str:
-        """Text that changes when a file is added, removed or rewritten, or gets another year."""
-        return "".join(
+        """Text that changes when a file is added, removed, rewritten or declared otherwise."""
+        return f"{self.text_format}\n" + "".join(
             f"{self.folder}/{match.name} of {(self.years or {}).get(match.name)}: "
             f"{match[2:] if match.is_file else self._path(match).signature()}\n"
             for match in self._matches
         )
 
+    @cached_property
+    def set_aside(self) -> dict[str, str]:
+        """The CSV files that cannot be read as declared, by name, each with the reason."""
+        return {
+            self.name_of(path): layout.problem
+            for layout in self._found_layouts
+            if layout.problem
+            for path in layout.paths
+        }
+
+    @cached_property
+    def layouts(self) -> list[Layout]:
+        """The readable CSV files, grouped. Fails if there are others that may not be set aside."""
+        problems = [f"{name} {problem}" for name, problem in sorted(self.set_aside.items())]
+        usable = [
+            replace(layout, paths=paths)
+            for layout in self._found_layouts
+            if (paths := tuple(p for p in layout.paths if self.name_of(p) not in self.set_aside))
+        ]
+        if not usable or (problems and not self.text_format.set_aside):
+            raise LayoutError(f"in {self.folder}, {'; '.join(problems) or 'no file has a line'}")
+        for problem in problems:
+            log.warning("in %s, %s and is set aside", self.folder, problem)
+        return sorted(usable, key=lambda layout: layout.paths)
+
+    def name_of(self, path: str) -> str:
+        """The name of the delivered file that a path is, or is a part of."""
+        return path[len(self.folder) + 1 :].partition("/")[0]
+
     def lines(self) -> DataFrame:
-        """Every line as ``line_text``, headers included."""
-        lines = self._reader().text(self._globs).withColumnRenamed("value", "line_text")
-        return self._with_origin(lines)
+        """Every record as one CSV line, ``line_text``, headers included."""
+        return stack([self._lines_of(layout) for layout in self._whatever_the_header()])
 
     def headers(self) -> DataFrame:
         """``file_name`` and the first line, ``header_text``, of each delivered file."""
-        first_parts = self._listing.groupBy("file_name").agg(F.min("path"))
-        headers = [
-            [name, StoragePath(self.spark, path).first_line().removeprefix(BYTE_ORDER_MARK)]
-            for name, path in collect_small(first_parts, "delivered files")
-        ]
-        listed = F.explode(F.lit(headers).cast("array<array<string>>")).alias("file")
-        files = self.spark.range(1, numPartitions=1).select(listed)
-        return files.selectExpr("file[0] AS file_name", "file[1] AS header_text")
-
-    def lines_under(self, headers: DataFrame) -> DataFrame:
-        """The :meth:`lines` that are not one of the :meth:`headers`, or a repeat of it."""
-        paired = self.lines().join(F.broadcast(headers), "file_name")
-        return paired.where("line_text != header_text").select(*ORIGIN_COLUMNS, "line_text")
-
-    def fields(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The CSV rows under each header, as text.
-
-        ``names`` names the columns by position. Without it they are named by the header, and a file
-        whose header differs from the others fails the read instead of swapping columns.
-        """
-        reader = self._reader().options(header=True, escape='"', enforceSchema=names is not None)
-        if names is not None:
-            reader = reader.schema(text_schema(names))
-        return self._with_origin(reader.csv(self._globs))
+        headers: dict[str, str] = {}
+        for layout in self.layouts:
+            for name in map(self.name_of, layout.paths):
+                if headers.setdefault(name, layout.header) != layout.header:
+                    raise LayoutError(f"the parts of {name} have different headers")
+        listed = {"file_name": list(headers), "header_text": list(headers.values())}
+        return self.spark.createDataFrame(pa.table(listed))
+
+    def lines_under_headers(self) -> DataFrame:
+        """The :meth:`lines` that are not one of the :meth:`headers`, or a repeat of one."""
+        # A record that was read across lines is quoted anew, so quotes do not count.
+        headers = {layout.header.replace('"', "") for layout in self.layouts}
+        return self.lines().where(~F.replace("line_text", F.lit('"')).isin(*headers))
+
+    def fields(self, names: Sequence[str], layout: Layout | None = None) -> DataFrame:
+        """The CSV records under the headers of one layout, or of all, as text named by position."""
+        if layout is None:
+            return stack([self.fields(names, alike) for alike in self._whatever_the_header()])
+        reader = self._reader().schema(text_schema(names)).options(header=True, **layout.options)
+        cells = [layout.charset.mend(F.col(name)).alias(name) for name in names]
+        return self._with_origin(reader.csv(list(map(as_glob, layout.paths))), *cells)
 
     def contents(self, max_bytes: int | None = None) -> DataFrame:
         """Each file, or each of at most ``max_bytes``, as ``file_bytes``. Fails beyond 2 GB."""
         files = self._binary
         if max_bytes is not None:
             files = files.where(F.col("length") <= max_bytes)
-        return self._with_origin(files.select(F.col("content").alias("file_bytes")))
+        return self._with_origin(files, F.col("content").alias("file_bytes"))
 
     def locations(self) -> DataFrame:
         """Each file's ``file_id``, ``file_name``, ``modified_at``, ``path`` and ``length``."""
         return self._listing.select("file_id", "file_name", "modified_at", "path", "length")
 
+    @cached_property
+    def _found_layouts(self) -> list[Layout]:
+        by_charset, found = defaultdict(list), []
+        for match in self._matches:
+            by_charset[self.text_format.charset_of(match.name)].append(match)
+        for charset, matches in by_charset.items():
+            raw = self._reader().text(self._globs(matches), lineSep="\n")
+            found += find_layouts(raw, charset, self.text_format.quoted_line_breaks)
+        return found
+
+    def _whatever_the_header(self) -> list[Layout]:
+        """The layouts that differ only in their headers merged, under the widest of those."""
+        merged: dict[tuple, Layout] = {}
+        for layout in sorted(self.layouts, key=lambda layout: len(layout.names)):
+            key = layout.charset, layout.record_end
+            earlier = merged[key].paths if key in merged else ()
+            merged[key] = replace(layout, paths=earlier + layout.paths)
+        return list(merged.values())
+
+    def _lines_of(self, layout: Layout) -> DataFrame:
+        globs = list(map(as_glob, layout.paths))
+        if layout.record_end is None:
+            scan, line = self._reader().text(globs), layout.charset.decode(F.col("value"))
+        else:
+            schema = text_schema(f"field_{at}" for at in range(len(layout.names)))
+            scan = self._reader().csv(globs, schema, ignoreLeadingWhiteSpace=True, **layout.options)
+            line = layout.charset.mend(F.to_csv(F.struct("*"), _VERBATIM))
+        return self._with_origin(scan, line.alias("line_text"))
+
     def _path(self, match: Match) -> StoragePath:
         return StoragePath(self.spark, f"{self.folder}/{match.name}")
 
+    def _globs(self, matches: Sequence[Match]) -> list[str]:
+        return [as_glob(f"{self.folder}/{match.name}") for match in matches]
+
     def _require_readable(self, match: Match) -> None:
         if match.name.startswith(("_", ".")) or match.name.endswith("._COPYING_"):
             raise LayoutError(f"Spark would skip {match.name} in {self.folder}; rename it")
@@ -127,27 +199,43 @@ class DeliveredFiles:
         """A reader that takes every file under a match and makes no columns of folder names."""
         return self.spark.read.option("recursiveFileLookup", True)
 
-    def _with_origin(self, scan: DataFrame) -> DataFrame:
+    def _with_origin(self, scan: DataFrame, *columns: Column) -> DataFrame:
         placed = scan.select(
-            F.struct("*").alias("row"),
+            F.struct(*columns).alias("row"),
             F.col("_metadata.file_path").alias("address"),
             F.shiftright("_metadata.file_block_start", _BLOCK_BITS).alias("block"),
             F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
         )
+        listing = self._listing.hint("broadcast" if self._listing_is_small else "merge")
         row_no = F.expr(f"shiftleft(first_block + block, {_COUNTER_BITS}) + counter")
-        numbered = lookup_join(placed, self._listing, ["address"]).withColumn("row_no", row_no)
+        numbered = placed.join(listing, "address", "left").withColumn("row_no", row_no)
         return numbered.select(*ORIGIN_COLUMNS, "row.*")
 
 
+def with_record_numbers(rows: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Add ``record_no``: the place, from 1, of each ``row_no`` among all the rows of its scan.
+
+    Rows are already counted within each input split, so only the sizes of the splits are added up
+    and no row is sorted.
+    """
+    split = F.shiftright("row_no", _COUNTER_BITS).alias("split")
+    splits = scanned.groupBy(split).agg(F.count("*").alias("n"), F.min("row_no").alias("first"))
+    shift = sum_before("n", Window.orderBy("split")) + 1 - F.col("first")
+    shifts = splits.select("split", shift.alias("shift"))
+    shifted = lookup_join(rows.select("*", split), shifts, ["split"])
+    return shifted.selectExpr(*rows.columns, "row_no + shift AS record_no")
+
+
 def _list_files(binary: DataFrame, folder: str) -> DataFrame:
     """A row per physical file, numbered in name order; no content is read."""
     inside = F.substring("path", len(folder) + 2, F.length("path"))
-    by_name = Window.orderBy("path")
+    file_name = F.substring_index(inside, "/", 1)
+    by_name = Window.orderBy(file_name, "path")
     return binary.select(
         F.row_number().over(by_name).cast("bigint").alias("file_id"),
         "path",
         "length",
-        F.substring_index(inside, "/", 1).alias("file_name"),
+        file_name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_path").alias("address"),
         sum_before(F.shiftright("length", _BLOCK_BITS) + 1, by_name).alias("first_block"),

@@ -1,20 +1,45 @@
-"""The agency file of real output: a line per area and industry, a field per year."""
+"""The agency files of real output: a line per area and industry, a field per year.
 
-from pyspark.sql import DataFrame, SparkSession
+Editions span different years, so every line is read by the header of its own file: the last one
+before it in the order of ``row_no``.
+"""
+
+import json
+import logging
+import re
+from collections.abc import Sequence
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.definitions import FIRST_PANEL_YEAR, LAST_YEAR
+from ginigrid.errors import LayoutError
 from ginigrid.functions.cells import is_code, number, small_integer, split_csv, unquote, zero_pad
+from ginigrid.functions.intervals import count_at_most
 from ginigrid.operators.dedupe import first_per_key
+from ginigrid.sources.delivered_files import MAX_FILES, DeliveredFiles
+from ginigrid.sources.layouts import header_names
 from ginigrid.sources.tables import read_table
+from ginigrid.workspace import collect_small
+
+log = logging.getLogger(__name__)
 
-FIRST_GDP_YEAR = 2001
 ALL_INDUSTRIES = "All industry total"
 NATION = "United States"
 
-# Where the fields lie in a line, counted from 0. The years follow one another to the end.
-_POSITIONS = {"geo_fips": 0, "geo_name": 1, "line_code": 4, "description": 6}
-_FIRST_YEAR_POSITION = 8
+# The header of the edition on which the panel was first built.
+SERIES_FIELDS = (
+    "geofips", "geoname", "region", "tablename", "linecode", "industryclassification",
+    "description", "unit",
+)
+USUAL_YEARS = range(2001, LAST_YEAR + 1)
+
+_IDENTIFIERS = {"geo_name": "geoname", "line_code": "linecode", "description": "description"}
+_PLACES = "struct<named: map<string, int>, years: array<struct<year: int, at: int>>>"
+_HEADER_LINE = r'(?i)\A\x{FEFF}? *"? *geofips *"? *,'
+# Statistics packages put a letter in front of a name that is a number.
+_YEAR_NAME = re.compile("x?([0-9]{4})")
 
 # Marks for a figure that is withheld (D), not available (NA) or not meaningful (NM).
 _MARK = r"\A *\((D|NA|NM)\) *\z"
@@ -25,26 +50,39 @@ def read_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     return real_gdp(read_table(spark, data_dir, "gdp_lines")).drop("geo_name")
 
 
+def delivered_lines(files: DeliveredFiles) -> DataFrame:
+    """The lines of output files. One whose header does not date its figures is refused by name."""
+    for layout in files.layouts:
+        _places(layout.names, files.name_of(layout.paths[0]))
+    return files.lines()
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its identifying fields. ``fips`` is null on the header and footers."""
+    """Every line with its identifying fields, and the places of its years as ``year_fields``.
+
+    ``fips`` is null on headers and footers. A table that was not landed from files may have lost
+    its header, or the years in it. It is read as the ``USUAL_YEARS``, with a warning.
+    """
     key = F.col("geo_fips")
     fips = F.when(is_code(key), zero_pad(F.ltrim(F.trim(key), F.lit("0")), 5))
+    named = {name: unquote(f"get(fields, places.named['{name}'])") for name in _IDENTIFIERS}
     # Filters are not pushed through an explode, so none of them splits the line a second time.
     fields = F.explode(F.array(split_csv(F.col("line_text"))))
     return (
         lines.withColumn("fields", fields)
-        .withColumns({name: unquote(f"get(fields, {at})") for name, at in _POSITIONS.items()})
+        .withColumn("places", _places_by_header(lines))
+        .withColumns({"geo_fips": unquote("get(fields, 0)"), **named})
         .withColumns({"fips": fips, "line_code": small_integer(F.col("line_code"))})
+        .withColumn("year_fields", F.col("places.years"))
+        .drop("places")
     )
 
 
-def year_cells(
-    parsed: DataFrame, first_year: int = FIRST_GDP_YEAR, last_year: int = LAST_YEAR
-) -> DataFrame:
-    """Repeat each parsed line per ``year`` with that year's text as ``cell``, null if lacking."""
-    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
-    cell = unquote(f"get(fields, year - {FIRST_GDP_YEAR} + {_FIRST_YEAR_POSITION})")
-    return parsed.withColumn("year", years).withColumn("cell", cell).drop("fields", "line_text")
+def year_cells(parsed: DataFrame) -> DataFrame:
+    """Repeat each parsed line per ``year`` of its header, with that ``cell``, null if lacking."""
+    dated = parsed.select("*", F.inline("year_fields"))
+    cells = dated.withColumn("cell", unquote("get(fields, at)"))
+    return cells.drop("fields", "year_fields", "at", "line_text")
 
 
 def all_industry_lines(lines: DataFrame) -> DataFrame:
@@ -52,9 +90,9 @@ def all_industry_lines(lines: DataFrame) -> DataFrame:
 
     The nation goes. States, regions and combined counties stay, under their own codes.
     """
-    candidates = lines.where(F.col("line_text").contains(ALL_INDUSTRIES))
-    return parse_lines(candidates).where(
-        F.isnotnull("fips")
+    return parse_lines(lines).where(
+        F.col("line_text").contains(ALL_INDUSTRIES)
+        & F.isnotnull("fips")
         & (F.col("description") == ALL_INDUSTRIES)
         & ~F.col("geo_name").eqNullSafe(NATION)
     )
@@ -63,14 +101,16 @@ def all_industry_lines(lines: DataFrame) -> DataFrame:
 def real_gdp(
     lines: DataFrame, first_year: int = FIRST_PANEL_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """All-industry real output in billions per area and year. An area's first line wins."""
-    totals = all_industry_lines(lines).select("fips", "row_no", "geo_name", "fields")
-    areas = first_per_key(totals, ["fips"], "row_no")
+    """All-industry real output in billions per area and year, from the first line with both."""
+    in_span = F.col("year").between(first_year, last_year)
+    cells = year_cells(all_industry_lines(lines)).where(in_span)
     billions = (number("cell") / 1_000_000).alias("real_gdp")
-    return year_cells(areas, first_year, last_year).select("fips", "geo_name", "year", billions)
+    figures = cells.select("fips", "year", "row_no", "geo_name", billions)
+    firsts = first_per_key(figures, ["fips", "year"], "row_no")
+    return firsts.select("fips", "geo_name", "year", "real_gdp")
 
 
-def industry_output(parsed: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
+def industry_output(parsed: DataFrame) -> DataFrame:
     """A row per data line and year, in thousands, with the ``mark`` that explains a missing figure.
 
     ``depth`` is the indentation of the industry, which shows its level in the hierarchy.
@@ -81,8 +121,42 @@ def industry_output(parsed: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
             "depth": F.length("description") - F.length(F.ltrim("description")),
         }
     )
-    return year_cells(described, FIRST_GDP_YEAR, last_year).select(
+    return year_cells(described).select(
         "row_no", "year", "fips", "geo_name", "line_code", "industry", "depth",
         number("cell").alias("gdp_thousands"),
         F.nullif(F.regexp_extract("cell", _MARK, 1), F.lit("")).alias("mark"),
     )
+
+
+def _places(names: Sequence[str], source: str) -> dict:
+    """Where a header with these names puts the identifying fields and each year."""
+    years = [(int(year[1]), at) for at, year in enumerate(map(_YEAR_NAME.fullmatch, names)) if year]
+    if not years:
+        raise LayoutError(f"{source} has no year columns")
+    if len(dict(years)) < len(years):
+        raise LayoutError(f"{source} has two columns for one year")
+    if names[0] != SERIES_FIELDS[0] or "description" not in names:
+        raise LayoutError(f"{source} does not begin with GeoFIPS, or has no Description")
+    return {
+        "named": {own: names.index(name) for own, name in _IDENTIFIERS.items() if name in names},
+        "years": [{"year": year, "at": at} for year, at in years],
+    }
+
+
+def _places_by_header(lines: DataFrame) -> Column:
+    """Each line's :func:`_places`. Lines before the first header go by that one."""
+    found = lines.where(F.col("line_text").rlike(_HEADER_LINE)).select("row_no", "line_text")
+    headers = [
+        (row_no, _places(names, f"the header in row {row_no} of gdp_lines"))
+        for row_no, text in sorted(collect_small(found, "output headers", MAX_FILES))
+        if (names := header_names(text)) != list(SERIES_FIELDS[: len(names)])
+    ]
+    if not headers:
+        log.warning("no header dates the output lines; taking them to start in %d", USUAL_YEARS[0])
+        headers = [(0, _places([*SERIES_FIELDS, *map(str, USUAL_YEARS)], "the usual header"))]
+    starts, places = zip(*(next(run) for _, run in groupby(headers, lambda header: header[1])))
+    listed = F.from_json(F.lit(json.dumps(places)), f"array<{_PLACES}>")
+    if len(places) == 1:
+        return listed[0]
+    later = F.from_json(F.lit(json.dumps(starts[1:])), "array<bigint>")
+    return F.get(listed, count_at_most(later, len(places) - 1, F.col("row_no")))

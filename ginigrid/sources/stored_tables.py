@@ -14,6 +14,7 @@ from ginigrid.errors import IncompleteOutputError
 from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import max_rows_per_bucket
 from ginigrid.storage import StoragePath, claim_folder
+from ginigrid.versions import replacing
 from ginigrid.workspace import collect_small, materialize
 
 MAX_PLACES = 1_000_000
@@ -27,11 +28,12 @@ _QUANTILES = 32
 BucketStarts = dict[str, set[int]]
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write or replace a Parquet table, and return its rows as stored."""
-    claim_folder(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), built_from: str | None = None
+) -> DataFrame:
+    """Write or replace a Parquet table and return its rows as stored. A failure changes nothing."""
+    with replacing(rows.sparkSession, path, built_from) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

@@ -10,7 +10,7 @@ from ginigrid.functions.cells import zero_pad
 from ginigrid.operators.dedupe import first_per_key
 from ginigrid.operators.reshape import stack, stack_tagged
 from ginigrid.sources.tables import read_table, table_path, tables_signature
-from ginigrid.storage import BuildRecord
+from ginigrid.versions import BuildRecord
 
 VINTAGES = ("survey_persons", "survey_persons_2018")
 
@@ -44,21 +44,23 @@ def read_households(
     data_dir: str,
     years: Column | None = None,
     screened: Sequence[str] = SCREENED_VINTAGES,
+    not_applicable: int = INCOME_NOT_APPLICABLE,
 ) -> DataFrame:
     """The :func:`households` of a data folder, optionally those that meet a condition on ``year``.
 
     They come from :func:`ginigrid.jobs.ingest.store_households` if that has run since the survey
-    tables last changed and the usual vintages are ``screened``, and from the person rows otherwise.
+    tables last changed and the usual cleaning is asked for, and from the person rows otherwise.
     """
     path = table_path(data_dir, STORED_HOUSEHOLDS)
-    built_from = BuildRecord(spark, path).inputs() if tuple(screened) == SCREENED_VINTAGES else None
+    is_usual = (tuple(screened), not_applicable) == (SCREENED_VINTAGES, INCOME_NOT_APPLICABLE)
+    built_from = BuildRecord(spark, path).inputs() if is_usual else None
     if built_from is not None and built_from == tables_signature(spark, data_dir, VINTAGES):
         stored = spark.read.schema(HOUSEHOLD_SCHEMA).parquet(path).selectExpr(*HOUSEHOLD_COLUMNS)
         return stored if years is None else stored.where(years)
     vintages = read_vintages(spark, data_dir)
     if years is None:
-        return households(vintages, screened)
-    return households_of_years(vintages, years, screened)
+        return households(vintages, screened, not_applicable)
+    return households_of_years(vintages, years, screened, not_applicable)
 
 
 def per_vintage(vintages: Vintages, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -90,9 +92,9 @@ def state_code() -> Column:
     return zero_pad(F.col("statefip"), 2)
 
 
-def reported_income() -> Column:
-    """A person row's household income, null where it does not apply."""
-    return F.expr(f"nullif(hhincome, {INCOME_NOT_APPLICABLE})")
+def reported_income(not_applicable: int = INCOME_NOT_APPLICABLE) -> Column:
+    """A person row's household income, null where it is the code for "does not apply"."""
+    return F.expr(f"nullif(hhincome, {not_applicable:d})")
 
 
 def lacks_county() -> Column:
@@ -105,25 +107,32 @@ def passes_income_screen(screened: Sequence[str] = SCREENED_VINTAGES) -> Column:
     return ~F.col("source").isin(list(screened)) | F.expr("coalesce(hhincome >= 0, false)")
 
 
-def clean_fields(rows: DataFrame) -> DataFrame:
+def clean_fields(rows: DataFrame, not_applicable: int = INCOME_NOT_APPLICABLE) -> DataFrame:
     """Add the padded ``state`` and ``fips`` and turn the not-applicable income into null."""
-    state = state_code()
+    state, income = state_code(), reported_income(not_applicable)
     fips = F.concat(state, zero_pad(F.col("countyfip"), 3))
-    return rows.withColumns({"state": state, "fips": fips, "hhincome": reported_income()})
+    return rows.withColumns({"state": state, "fips": fips, "hhincome": income})
 
 
-def households(vintages: Vintages, screened: Sequence[str] = SCREENED_VINTAGES) -> DataFrame:
+def households(
+    vintages: Vintages,
+    screened: Sequence[str] = SCREENED_VINTAGES,
+    not_applicable: int = INCOME_NOT_APPLICABLE,
+) -> DataFrame:
     """One cleaned row per household and vintage.
 
     The first row decides, and the income screen comes after it, so a later row never stands in
     for a first one that fails the screen.
     """
-    cleaned = clean_fields(first_household_rows(vintages))
+    cleaned = clean_fields(first_household_rows(vintages), not_applicable)
     return cleaned.where(passes_income_screen(screened)).selectExpr(*HOUSEHOLD_COLUMNS)
 
 
 def households_of_years(
-    vintages: Vintages, years: Column, screened: Sequence[str] = SCREENED_VINTAGES
+    vintages: Vintages,
+    years: Column,
+    screened: Sequence[str] = SCREENED_VINTAGES,
+    not_applicable: int = INCOME_NOT_APPLICABLE,
 ) -> DataFrame:
     """The households that satisfy a condition on ``year``, without deduplicating all years.
 
@@ -135,7 +144,7 @@ def households_of_years(
     lowest, highest = samples.agg(F.min("sample_id"), F.max("sample_id")).first()
     in_range = F.col("sample_id").between(F.lit(lowest), F.lit(highest))
     narrowed = {name: persons.where(in_range) for name, persons in vintages.items()}
-    return households(narrowed, screened).where(years)
+    return households(narrowed, screened, not_applicable).where(years)
 
 
 def weighted_incomes(rows: DataFrame) -> DataFrame:

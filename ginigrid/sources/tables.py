@@ -2,16 +2,18 @@
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder of files. Raw tables keep
 what was delivered: text cells stay text, ``file_name`` says where a row came from and ``row_no``
-gives its order of arrival. :mod:`ginigrid.jobs.landing` builds them from delivered files.
+gives its order of arrival. :mod:`ginigrid.jobs.landing` builds them from delivered files, as
+versions under ``<name>.versions``, of which readers get the last one published.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.definitions import COUNT_COLUMNS, MARGIN_COLUMNS
-from ginigrid.errors import LayoutError
+from ginigrid.errors import IncompleteOutputError, LayoutError
 from ginigrid.storage import StoragePath
+from ginigrid.versions import Versions
 
 # The fields of the two published county layouts, in file order.
 EARLY_BIN_FIELDS = (
@@ -26,6 +28,9 @@ LATE_BIN_FIELDS = (
 TRACT_FIELDS = ("year", "statea", "countya", "tracta", "area_name", *COUNT_COLUMNS)
 RURAL_FIELDS = ("fips", "state_name", "county_name", "population_2010", "rucc_2013", "description")
 
+# A table that is published in the versions of another.
+_LANDED_WITH = {"rent_files": "rent_lines"}
+
 
 def text_schema(names: Iterable[str]) -> str:
     """A schema in which every column is a string."""
@@ -63,21 +68,46 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a raw table lies in a data folder."""
+    """Where a table lies in a data folder, or in the folder of one version."""
     return f"{data_dir}/{name}.parquet"
 
 
+def table_versions(spark: SparkSession, data_dir: str, name: str) -> Versions:
+    """The landings of a raw table."""
+    return Versions(spark, f"{data_dir}/{_LANDED_WITH.get(name, name)}.versions")
+
+
+def current_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder that holds a table now: its last published version, or else the data folder."""
+    return table_versions(spark, data_dir, name).current() or data_dir
+
+
+def current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the Parquet files of a table are now."""
+    return table_path(current_folder(spark, data_dir, name), name)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether there is a complete table of this name."""
+    return StoragePath(spark, current_path(spark, data_dir, name)).exists()
+
+
 def tables_signature(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
     """Text that changes when any of these raw tables does, to tell whether a result is current."""
-    return "".join(
-        f"{name}: {StoragePath(spark, table_path(data_dir, name)).signature()}\n" for name in names
-    )
+    paths = {name: StoragePath(spark, current_path(spark, data_dir, name)) for name in names}
+    return "".join(f"{name}: {path.signature()}\n" for name, path in paths.items())
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    path = table_path(data_dir, name)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, more_text: Sequence[str] = ()
+) -> DataFrame:
+    """Read one raw table with its declared schema, and any ``more_text`` columns that it stores."""
+    path = current_path(spark, data_dir, name)
     if not StoragePath(spark, path).exists():
+        if table_versions(spark, data_dir, name).stored():
+            raise IncompleteOutputError(f"no landing of {name} in {data_dir} has finished")
         raise LayoutError(f"{data_dir} has no table {name}")
-    reader = spark.read.schema(SCHEMAS[name]) if SCHEMAS[name] else spark.read
-    return reader.parquet(path)
+    if SCHEMAS[name] is None:
+        return spark.read.parquet(path)
+    schema = ", ".join(filter(None, [SCHEMAS[name], text_schema(more_text)]))
+    return spark.read.schema(schema).parquet(path)

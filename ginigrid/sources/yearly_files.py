@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ginigrid.sources.tables import current_folder
 from ginigrid.storage import StoragePath
 from ginigrid.workspace import collect_small
 
@@ -54,17 +55,17 @@ class YearlyFiles:
         )
 
 
-def record_years(spark: SparkSession, data_dir: str, table: str, years: Manifest | None) -> None:
-    """Keep a manifest beside its raw table, so that every reader of the table goes by it."""
-    note = _years_note(spark, data_dir, table)
-    if years is not None or note.exists():
-        note.write_text(json.dumps(years and dict(years)))
+def record_years(spark: SparkSession, version: str, table: str, years: Manifest | None) -> None:
+    """Keep a manifest in a version of its raw table, so that every reader of that goes by it."""
+    if years is not None:
+        _years_note(spark, version, table).write_text(json.dumps(dict(years)))
 
 
 def recorded_years(spark: SparkSession, data_dir: str, table: str) -> Manifest | None:
     """The manifest that a raw table was landed with, if any."""
-    return json.loads(_years_note(spark, data_dir, table).read_text() or "null")
+    note = _years_note(spark, current_folder(spark, data_dir, table), table)
+    return json.loads(note.read_text() or "null")
 
 
-def _years_note(spark: SparkSession, data_dir: str, table: str) -> StoragePath:
-    return StoragePath(spark, f"{data_dir}/{table}.years.json")
+def _years_note(spark: SparkSession, folder: str, table: str) -> StoragePath:
+    return StoragePath(spark, f"{folder}/{table}.years.json")

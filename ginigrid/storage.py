@@ -1,8 +1,6 @@
-"""Small file operations on any Hadoop file system, and the notes that jobs leave on tables."""
+"""Small file operations on any Hadoop file system, and the mark of this library's tables."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -57,6 +55,18 @@ class StoragePath:
             for status in found
         )
 
+    def last_name(self) -> str | None:
+        """The name that sorts last in this folder, or None if it is empty or not there."""
+        glob = getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{as_glob(self.qualified())}/*")
+        found = self._files.globStatus(glob)
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def move_to(self, address: str) -> None:
+        """Give this file or folder an address that is free, in a folder that exists."""
+        target = StoragePath(self._spark, address)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.qualified()} to {address}")
+
     def qualified(self) -> str:
         """The full address, with the file system's scheme."""
         return self._files.makeQualified(self._path).toString()
@@ -113,32 +123,18 @@ class StoragePath:
             stream.close()
 
 
-class BuildRecord:
-    """A note inside a table's folder that says it is complete, and what it was built from."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.note = StoragePath(spark, f"{folder}/_BUILT_FROM")
-
-    def inputs(self) -> str | None:
-        """What the table was built from, or None unless it is complete."""
-        return self.note.read_text() or None
-
-    @contextmanager
-    def rewriting(self, inputs: str) -> Iterator[None]:
-        """Void the note while the table is replaced, which is not atomic; renew it on success."""
-        if self.note.exists():
-            self.note.write_text("")
-        yield
-        self.note.write_text(inputs)
+def hidden_beside(path: str, suffix: str) -> str:
+    """A path next to this one, named after it, that readers of the parent folder pass over."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent or '.'}/.{name}.{suffix}"
 
 
 def claim_folder(spark: SparkSession, path: str) -> None:
     """Mark a folder as a table of this library, which a rerun may replace.
 
-    Fails if the folder has files but no such mark, so that nobody else's data is ever overwritten.
+    Fails if the folder has files but no such mark, so that nobody else's data is ever replaced.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    mark = StoragePath(spark, f"{parent or '.'}/.{name}.ginigrid")
+    mark = StoragePath(spark, hidden_beside(path, "ginigrid"))
     if mark.exists():
         return
     if StoragePath(spark, path).has_files():

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ginigrid.plans.shared import bin_values
 from ginigrid.sources.rents import read_file_layouts
 from ginigrid.sources.survey import VINTAGES, Vintages
-from ginigrid.sources.tables import table_path
+from ginigrid.sources.tables import has_table
 from ginigrid.streaming import households, totals, tracts
 from ginigrid.streaming.runner import read_stream, small_state_session
-from ginigrid.storage import StoragePath
 
 
 def household_dedupe(
@@ -54,5 +53,5 @@ def intake_monitor(
 def _vintages(spark: SparkSession, data_dir: str) -> Vintages:
     """The main survey and each later vintage in the folder. A restart needs the same ones."""
     main, *later = VINTAGES
-    present = [name for name in later if StoragePath(spark, table_path(data_dir, name)).exists()]
+    present = [name for name in later if has_table(spark, data_dir, name)]
     return {name: read_stream(spark, data_dir, name) for name in (main, *present)}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ginigrid.session import derived_session
 from ginigrid.sources.stored_tables import KeyedTable
-from ginigrid.sources.tables import SCHEMAS, table_path
+from ginigrid.sources.tables import SCHEMAS, current_path
 
 # Bounds the work that is lost if a batch fails while a long backlog is being caught up.
 MAX_FILES_PER_BATCH = 10_000
@@ -34,7 +34,7 @@ def read_stream(
     """A raw table whose folder receives new Parquet files, or folders of them, as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     bounded = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return bounded.parquet(table_path(data_dir, name))
+    return bounded.parquet(current_path(spark, data_dir, name))
 
 
 def maintain(

@@ -14,6 +14,9 @@ _BAD_CELLS = [None, "", "N", ".", "(D)", "1,204", "$940", "NaN", "Infinity", "1d
 _ODD_NUMBERS = [" 12.0", "2e+02", "+7 ", "-3", "0", ".5", "0012"]
 _COUNTIES = [(3, 1), (3, 3), (3, 5), (3, 7), (7, 1), (7, 3), (7, 237), (14, 1), (88, 1)]
 
+GDP_HEADER = "GeoFIPS,GeoName,Region,TableName,LineCode,IndustryClassification,Description,Unit"
+GDP_HEADER += "".join(f",{year}" for year in range(2001, 2019))
+
 
 def write_awkward_tables(folder):
     """Write the raw tables, the same on every call, and return the data folder."""
@@ -176,7 +179,7 @@ def _gdp_lines(rng):
     areas = [(' "00000"', '"United States"'), ('"0003001"', '"Again, Ö"'), ("3000", ""), ('"9"', '"united states"')]
     areas += [(f' "{s:02d}{c:03d}"', f'"County {c}, State"') for s, c in _COUNTIES[:-1]]
     industries = ['"All industry total"', "All industry total", '" All industry total"', '"  Mills, mines "', ""]
-    texts = ["GeoFIPS,GeoName,Region", '"Note: made up"', None, ' "07001"']
+    texts = [GDP_HEADER, "GeoFIPS,GeoName,Region", '"Note: made up"', None, ' "07001"']
     for area, name in areas:
         for industry in industries:
             cells = [rng.choice([str(rng.randint(1, 10**7))] * 9 + ["(D)", " (NA)", "(X)", "", "0"]) for _ in range(19)]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ginigrid import limits
 from ginigrid.errors import DuplicateKeyError, IncompleteOutputError, LayoutError, SetupError
@@ -16,6 +17,7 @@ from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import VINTAGES
 from ginigrid.sources.tables import read_table
 from ginigrid.sql_definitions import sql_definition
+from tests.awkward_data import GDP_HEADER
 from tests.building import RELEASED, by_key, deliver, files_of, frame, person, raw_table, stata_bytes, tract
 from tests.comparing import assert_same_table, panel_sql_with_other_options, run_sql
 
@@ -38,22 +40,25 @@ def test_a_finished_rebuild_rewrites_nothing(spark, awkward_data, output):
     assert files_of(output) == before
 
 
-def test_a_failed_write_is_never_read_and_is_all_that_is_redone(spark, awkward_data, output, monkeypatch):
-    def fail_halfway(rows, path):
+def test_a_failed_write_is_never_read_and_is_all_that_is_redone(spark, awkward_data, output, tmp_path, monkeypatch):
+    def fail_halfway(_, folder):
         # A made-up torn file, as a job that is killed leaves behind.
-        Path(path, "part-torn.csv").write_text("fips,year,med_rent_2br\n03001,2007,1\n030")
+        Path(folder).mkdir()
+        Path(folder, "part-torn.csv").write_text("fips,year,med_rent_2br\n03001,2007,1\n030")
         raise OSError("disk full")
 
+    data = str(shutil.copytree(awkward_data, tmp_path / "data"))
+    deliver(data, "rent_lines", [{"file_name": "r00.csv", "line_text": "Source: made up"}])
+    before = sorted(RENT.read(spark, output).collect())
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(county_tables, "write_csv", fail_halfway)
-        county_tables.county_rent_job(spark, awkward_data, output)
-    with pytest.raises(IncompleteOutputError, match="rent"):
-        PANEL.run(spark, awkward_data, output)
+        patched.setattr(DataFrameWriter, "csv", fail_halfway)
+        rebuild(spark, data, output)
+    assert sorted(RENT.read(spark, output).collect()) == before
 
     finished = [files_of(stage.path(output)) for stage in (GINI, COVARIATE)]
-    assert rebuild(spark, awkward_data, output) == ["rent", "panel"]
+    assert rebuild(spark, data, output) == ["rent", "panel"]
     assert [files_of(stage.path(output)) for stage in (GINI, COVARIATE)] == finished
-    assert not list(Path(output).rglob("*torn*"))
+    assert not list(Path(RENT.path(output)).rglob("*torn*"))
     expected = run_sql(sql_definition("county_panel"), awkward_data)
     assert_same_table(PANEL.read(spark, output).toArrow(), expected)
 
@@ -214,7 +219,7 @@ def test_a_file_that_spark_would_skip_fails_by_name_and_shifts_no_year(spark, tm
 def test_output_headers_and_footers_are_quarantined(spark, awkward_data, tmp_path):
     ingest.gdp_industry_long(spark, awkward_data, str(tmp_path))
     aside = spark.read.parquet(f"{tmp_path}/gdp_by_industry_quarantine").collect()
-    assert {row.line_text for row in aside} == {"GeoFIPS,GeoName,Region", '"Note: made up"', None}
+    assert {row.line_text for row in aside} == {GDP_HEADER, "GeoFIPS,GeoName,Region", '"Note: made up"', None}
 
 
 def test_a_damaged_extract_is_quarantined_and_the_others_are_used(spark, tmp_path):

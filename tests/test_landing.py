@@ -90,7 +90,9 @@ def test_one_command_builds_the_panel_and_a_late_file_shifts_no_year(spark, awkw
     for path in late:
         path.with_suffix(".unlisted").rename(path)
     reports = [build_panel(spark, str(files), str(output), years, sources=sources) for _ in range(2)]
-    assert reports == [BuildReport(list(years), ["covariates", "rent", "panel"], []), BuildReport([], [], [])]
+    unlisted = ["p03.txt", "p04.CSV", "r05.txt"]
+    redone = BuildReport(list(years), ["covariates", "rent", "panel"], [], unlisted)
+    assert reports == [redone, BuildReport([], [], [], unlisted)]
     assert_same_table(PANEL.read(spark, str(output)).toArrow(), run_sql(panel, awkward_data))
 
 
@@ -110,6 +112,7 @@ def test_row_numbers_follow_file_order_across_splits_and_compressed_files(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     lines = [f"line {number:06d} " + "x" * 40 for number in range(12_000)]
+    lines[0] = lines[10] = lines[9_000] = "GeoFIPS,Description,2007"
     (tmp_path / "a.csv").write_text("\n".join(lines[:10]))
     (tmp_path / "b.csv").write_text("\n".join(lines[10:9_000]))
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(lines[9_000:]).encode()))
