@@ -1,11 +1,19 @@
-"""Tables for researchers who model households rather than counties."""
+"""Tables for researchers: households, a balanced panel of tracts, and the panel's codebook."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ginigrid.analysis.balancing import balanced_counts
+from ginigrid.analysis.codebook import describe_panel
 from ginigrid.analysis.members import study_file
+from ginigrid.analysis.panel import PANEL_COLUMNS, PANEL_KEY
+from ginigrid.analysis.tracts import tract_ginis
+from ginigrid.jobs.county_tables import PANEL, rebuild
 from ginigrid.plans.counties import county_panel
+from ginigrid.plans.shared import bin_values
+from ginigrid.sources.csv_tables import read_csv, write_csv
 from ginigrid.sources.stored_tables import replace_table
 from ginigrid.sources.survey import read_vintages
+from ginigrid.sources.tracts import count_columns, read_current_tracts, with_parent_areas
 from ginigrid.workspace import scratch_folder
 
 
@@ -16,3 +24,34 @@ def household_analysis_file(
     output_dir = output_dir or scratch_folder(spark, "study")
     households = study_file(read_vintages(spark, data_dir), county_panel(spark, data_dir))
     return replace_table(households, f"{output_dir}/household_analysis", ["year"])
+
+
+def balanced_tract_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every tract's counts and Ginis in every year, filling gaps from the years around.
+
+    Only counts are interpolated. Each Gini is computed from them, at its own year's bin values.
+    """
+    output_dir = output_dir or scratch_folder(spark, "study")
+    filled = with_parent_areas(balanced_counts(read_current_tracts(spark, data_dir), "geoid"))
+    scored = tract_ginis(filled, bin_values(spark, data_dir)).select(
+        "year", "geoid", "basis", *count_columns()[1:], "n_households", "gini_uw", "gini_w"
+    )
+    return replace_table(scored, f"{output_dir}/balanced_tracts", ["year"])
+
+
+def panel_codebook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each panel measure's coverage, range and spread, between counties and within them.
+
+    It describes the panel as written in ``output_dir``, and builds the usual one if there is none.
+    """
+    output_dir = output_dir or scratch_folder(spark, "study")
+    if not PANEL.is_written(spark, output_dir):
+        rebuild(spark, data_dir, output_dir)
+    measures = [name for name in PANEL_COLUMNS if name not in PANEL_KEY]
+    described = describe_panel(PANEL.read(spark, output_dir), "fips", measures)
+    codebook = described.withColumnRenamed("n_units", "n_counties")
+    path = f"{PANEL.path(output_dir)}_codebook"
+    write_csv(codebook.repartition(1).sortWithinPartitions("variable"), path)
+    return read_csv(spark, path, codebook.schema)

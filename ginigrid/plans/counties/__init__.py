@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ginigrid.analysis import boundaries, housing, panel
+from ginigrid.analysis.area_links import BASIS_COLUMNS, WITHOUT_SOURCES, linked_gdp, linked_rents
 from ginigrid.plans.instruments import county_gini
 from ginigrid.plans.shared import read_all, stored
-from ginigrid.sources.crosswalk import read_combined_members
+from ginigrid.sources.crosswalk import area_links, read_combined_members
 from ginigrid.sources.gdp import read_real_gdp, real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents, read_parsed_lines
@@ -52,14 +53,25 @@ def severe_owner_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harmonise_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with rents and output restated on today's counties, and the basis of each."""
+    """The panel with rents and output restated on today's counties by the crosswalk."""
+    sources = (county_gini, county_covariates, read_county_rents, read_real_gdp, read_rural_grades)
+    ginis, covariates, rents, gdp, grades = read_all(spark, data_dir, *map(stored, sources))
+    links = materialize(area_links(read_table(spark, data_dir, "county_crosswalk")))
+    restated = materialize_together(
+        spark, lambda: linked_rents(rents, links), lambda: linked_gdp(gdp, links, ginis)
+    )
+    rows = panel.assemble_panel(ginis, covariates, *restated, grades, also=BASIS_COLUMNS)
+    return rows.fillna(WITHOUT_SOURCES)
+
+
+def infer_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel restated by the recodings and names in the files, where no crosswalk has them."""
     (ginis, covariates), restated = run_together(
         spark,
         lambda: read_all(spark, data_dir, county_gini, stored(county_covariates)),
         lambda: _restated_sources(spark, data_dir),
     )
-    bases = ("rent_basis", "gdp_basis", "gdp_area", "n_unmatched_members")
-    return panel.assemble_panel(ginis, covariates, *restated, also=bases)
+    return panel.assemble_panel(ginis, covariates, *restated, also=BASIS_COLUMNS)
 
 
 def _restated_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -4,8 +4,9 @@ from collections import defaultdict
 
 import pytest
 
-from ginigrid.analysis import boundaries
+from ginigrid.analysis import area_links, boundaries
 from ginigrid.plans import counties
+from ginigrid.sources import crosswalk as crosswalks
 from ginigrid.sources.crosswalk import combined_members
 from ginigrid.sql_definitions import sql_definition
 from tests.building import by_key, frame, raw_table
@@ -79,7 +80,7 @@ def test_a_true_share_is_told_from_a_whole_area_given_to_one_member(spark, coded
 
 def test_the_sample_panel_gets_restated_rents_and_only_gains_output(spark, sample_data):
     before = by_key(counties.county_panel(spark, sample_data), "year", "fips")
-    after = by_key(counties.harmonise_county_boundaries(spark, sample_data), "year", "fips")
+    after = by_key(counties.infer_county_boundaries(spark, sample_data), "year", "fips")
     assert after.keys() == before.keys()
 
     lines = run_sql(sql_definition("rent_areas"), sample_data).to_pylist()
@@ -94,3 +95,39 @@ def test_the_sample_panel_gets_restated_rents_and_only_gains_output(spark, sampl
     gained = [key for key in before if before[key].real_gdp != after[key].real_gdp]
     assert {(before[key].real_gdp, after[key].gdp_basis) for key in gained} <= {(None, "combined"), (None, "incomplete_area")}
     assert sum(after[key].gdp_basis == "combined" for key in gained) > len(gained) / 2
+
+
+@pytest.fixture(scope="module")
+def links(spark):
+    rows = [
+        ("3002", "3001", "dissolved", 2009, 300), ("03002 ", "3003", "dissolved", 2009, 100),
+        ("3002", "3003", "dissolved", 2009, 999), ("3004", "3005", "dissolved", None, None),
+        ("3811", "3011", "combined", None, 50), ("3811", None, "combined", None, 50),
+        ("3021", "3021", "ceded", None, 0), ("3021", "3023", "ceded", None, 0),
+    ]
+    names = ("area_fips", "fips", "change", "last_year", "population")
+    return crosswalks.area_links(raw_table(spark, "county_crosswalk", [dict(zip(names, row)) for row in rows]))
+
+
+def test_output_follows_the_links_of_its_year_and_unknown_shares_give_null(spark, links):
+    areas = [(2009, "03002", 8), (2009, "03001", 1), (2010, "03002", 5), (2009, "03004", 7)]
+    areas += [(2009, "03811", 4), (2009, "03021", 3)]
+    panel = frame(spark, "year int, fips string", [(2009, "03001"), (2009, "03005"), (2010, "03003")])
+    restated = area_links.linked_gdp(frame(spark, "year int, fips string, real_gdp double", areas), links, panel)
+    assert sorted(restated.select("year", "fips", "real_gdp", *area_links.BASIS_COLUMNS[1:]).collect()) == [
+        (2009, "03001", 7, "crosswalk", "03002", 1),
+        (2009, "03003", 2, "crosswalk", "03002", 1),
+        (2009, "03005", 7, "crosswalk", "03004", None),
+        (2009, "03011", None, "crosswalk", "03811", 1),
+        (2009, "03021", None, "crosswalk", "03021", 2),
+        (2009, "03023", None, "crosswalk", "03021", 2),
+        (2010, "03002", 5, "own", None, None),
+    ]
+
+
+def test_a_county_gets_the_highest_rent_that_feeds_it_whatever_its_share(spark, links):
+    areas = [(2009, "03002", 800), (2009, "03001", 900), (2009, "03003", None), (2009, "03811", 500), (2009, "07001", 1)]
+    rents = area_links.linked_rents(frame(spark, "year int, fips string, med_rent_2br double", areas), links)
+    assert sorted(row[1:] for row in rents.collect()) == [
+        ("03001", 900, "crosswalk"), ("03003", None, "crosswalk"), ("03011", 500, "crosswalk"), ("07001", 1, "own"),
+    ]
