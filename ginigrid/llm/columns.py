@@ -1,5 +1,7 @@
 """Column expressions that the corpus operators share."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def spare_names(rows: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
+def array_of(values: list, element_type: str) -> Column:
+    """A constant array of any length. It travels as JSON, which the optimizer folds."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

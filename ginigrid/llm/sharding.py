@@ -3,29 +3,31 @@
 The key axis is cut into many more ranges than there are shards, at the quantiles of a size-weighted
 sample. The ranges are then measured exactly, overfull ones are sampled and cut again, and
 consecutive ranges are packed into shards. So the sample decides how fine the ranges are, while the
-balance rests on true sizes. Everything here is a DataFrame operation.
+balance rests on true sizes. Only once the shards are settled is each divided among tasks, so the
+size of the cluster moves no row. Everything here is a DataFrame operation.
 """
 
-import json
 import math
+from collections.abc import Collection
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import shuffle_partitions
-from ginigrid.llm.columns import seeded_fraction, spare_names, whole_text
+from ginigrid.llm.columns import array_of, seeded_fraction, spare_names, whole_text
 from ginigrid.operators.slices import sum_before
-from ginigrid.workspace import collect_small, materialize, store
+from ginigrid.workspace import collect_small, store
 
 MAX_RANGES = 1 << 18
 MAX_SHARDS = MAX_RANGES // 16
+MAX_OVERHANG = 0.05
 _RANGES_PER_SHARD = 128
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 8
 _OVERFULL = 3
-_LOWEST_LONG = -(1 << 63)
+_LOWEST_LONG, _HIGHEST_LONG = -(1 << 63), (1 << 63) - 1
 
 Splitter = tuple[int, int]
 
@@ -34,7 +36,7 @@ def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Shard documents by ``size``, which is added: the UTF-8 bytes of the text (null: none) plus 1.
 
     The key is a seeded hash of the text, so shards are shuffled and equal texts are neighbours.
-    They share a shard unless their group overfills a range, which is then cut by ``doc_id``.
+    They share a shard unless the balance needs their group cut, which is then done by ``doc_id``.
     """
     sized = docs.withColumn("size", F.octet_length(whole_text()).cast("long") + 1)
     key = F.xxhash64(F.lit(seed), whole_text())
@@ -42,38 +44,51 @@ def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
 
 def assign_shards(
-    rows: DataFrame, n_shards: int, size: Column, key: Column, tie_break: Column
+    rows: DataFrame,
+    n_shards: int,
+    size: Column,
+    key: Column,
+    tie_break: Column,
+    max_overhang: float = MAX_OVERHANG,
 ) -> DataFrame:
     """Range-partition by the integers ``key`` and ``tie_break``; add ``shard`` and ``slot``.
 
     Shards rise with the key, and slots count each shard's rows from 0 in key order. With up to
-    2,048 shards, each is within 2.5% of the mean size plus its largest record. Many tasks share a
-    shard; each partition of the result is a run of one shard's slots.
+    2,048 shards, each is within 2.5% of the mean size plus its largest record. Beyond that, a
+    border moves by up to ``max_overhang`` of a shard if this keeps the rows of one key together.
+    Many tasks share a shard; each partition of the result is a run of one shard's slots. Shards and
+    slots depend on no setting of the session, nor on how ``rows`` is partitioned.
 
     Every row comes back. Null keys sort first, and a size that is null or below 1 counts as 1. Rows
     that tie on both keys are one record, and take consecutive slots. With fewer records than
-    shards, some shards stay empty.
+    shards, some shards stay empty, and no rows give none.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}, not {n_shards}")
-    point, range_no, task, first_slot = spare_names(rows, "point", "range_no", "task", "first_slot")
+    point, stretch, task = spare_names(rows, "point", "stretch", "task")
     located = rows.withColumn(point, _point(key, tie_break))
     weight = F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size")
     points = located.groupBy(F.col(point).alias("point")).agg(weight, F.count("*").alias("n_rows"))
+    points = store(points, "shard-keys")
+
+    n_ranges = min(n_shards * _RANGES_PER_SHARD, MAX_RANGES)
+    splitters, ranges = _cut_ranges(points, n_ranges)
+    ranges = _with_shards(ranges, n_shards, max_overhang)
 
     tasks_per_shard = math.ceil(shuffle_partitions(rows.sparkSession) / n_shards)
-    n_ranges = n_shards * max(_RANGES_PER_SHARD, _RANGES_PER_TASK * tasks_per_shard)
-    splitters, ranges = _cut_ranges(store(points, "shard-keys"), min(n_ranges, MAX_RANGES))
-    packed = _pack(ranges, n_shards, tasks_per_shard).toDF(range_no, task, first_slot)
+    n_finer = min(n_shards * tasks_per_shard * _RANGES_PER_TASK, MAX_RANGES)
+    if n_finer > n_ranges:
+        splitters, ranges = _cut_finer(points, n_finer, splitters, ranges)
+    own_stretch = _stretch_of(F.col(point), ranges, tasks_per_shard)
 
     position = F.row_number().over(Window.partitionBy(task).orderBy(point)) - 1
     return (
-        located.withColumn(range_no, _range_of(F.col(point), splitters))
-        .join(F.broadcast(packed), range_no)
+        located.withColumn(stretch, own_stretch)
+        .withColumn(task, F.col(stretch)["task"])
         .repartitionById(n_shards * tasks_per_shard, task)
         .withColumn("shard", F.expr(f"int({task} DIV {tasks_per_shard})"))
-        .withColumn("slot", F.col(first_slot) + position)
-        .drop(point, range_no, task, first_slot)
+        .withColumn("slot", F.col(stretch)["first_slot"] + position)
+        .drop(point, stretch, task)
     )
 
 
@@ -87,25 +102,40 @@ def _point(key: Column, tie_break: Column) -> Column:
     return F.struct(key.alias("key"), tie_break.alias("tie"))
 
 
-def _cut_ranges(points: DataFrame, n_ranges: int) -> tuple[list[Splitter], DataFrame]:
-    """Splitters between which no range is overfull, and the exact size of every range."""
+def _cut_ranges(
+    points: DataFrame, n_ranges: int, given: Collection[Splitter] = ()
+) -> tuple[list[Splitter], DataFrame]:
+    """Splitters, the ``given`` among them, that leave no range overfull; and the ranges' sizes."""
     target = (points.agg(F.sum("size")).first()[0] or 1) / n_ranges
     # The first cuts fall between keys. Only an overfull range is ever cut inside a key.
-    splitters = {(key, _LOWEST_LONG) for key, _ in _sampled_quantiles(points, target, seed=0)}
+    splitters = {*given, *((key, _LOWEST_LONG) for key, _ in _sampled_quantiles(points, target, 0))}
     for seed in count(1):
         ranged = points.withColumn("range_no", _range_of(F.col("point"), sorted(splitters)))
-        ranges = materialize(
-            ranged.groupBy("range_no").agg(
-                F.sum("size").alias("size"),
-                F.sum("n_rows").alias("n_rows"),
-                F.max("size").alias("largest"),
-            )
+        measured = ranged.groupBy("range_no").agg(
+            F.sum("size").alias("size"),
+            F.sum("n_rows").alias("n_rows"),
+            F.max("size").alias("largest"),
+            F.min("point").alias("first"),
         )
+        ranges = store(measured, "shard-ranges")
         overfull = ranges.where(F.col("size") - F.col("largest") > _OVERFULL * target)
         if overfull.count() == 0:
             return sorted(splitters), ranges
         crowded = ranged.join(F.broadcast(overfull), "range_no", "left_semi")
-        splitters.update(_sampled_quantiles(crowded, target, seed))
+        for key, tie in _sampled_quantiles(crowded, target, seed):
+            # A key that is cut gets ranges of its own, so that it can still be packed as a whole.
+            fences = [(edge, _LOWEST_LONG) for edge in (key, min(key + 1, _HIGHEST_LONG))]
+            splitters.update([(key, tie), *fences])
+
+
+def _cut_finer(
+    points: DataFrame, n_ranges: int, splitters: list[Splitter], ranges: DataFrame
+) -> tuple[list[Splitter], DataFrame]:
+    """Cut the ranges into parts for more tasks. A part keeps the ``shard`` of its range."""
+    finer, parts = _cut_ranges(points, n_ranges, splitters)
+    shards = ranges.selectExpr("range_no AS whole", "shard")
+    placed = parts.withColumn("whole", _range_of(F.col("first"), splitters))
+    return finer, placed.join(shards, "whole")
 
 
 def _sampled_quantiles(points: DataFrame, target: float, seed: int) -> list[Splitter]:
@@ -119,26 +149,44 @@ def _sampled_quantiles(points: DataFrame, target: float, seed: int) -> list[Spli
 
 
 def _range_of(point: Column, splitters: list[Splitter]) -> Column:
-    """The splitters travel as JSON, which the optimizer folds into a single array literal."""
-    listed = json.dumps([{"key": key, "tie": tie} for key, tie in splitters])
-    ascending = F.from_json(F.lit(listed), "array<struct<key: bigint, tie: bigint>>")
-    return count_at_most(ascending, len(splitters), point)
-
-
-def _pack(ranges: DataFrame, n_shards: int, tasks_per_shard: int) -> DataFrame:
-    """Each range with the task in whose equal share its middle lies, and that task's first slot."""
-    in_order = Window.orderBy("range_no")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = ranges.withColumns(
-        {
-            "size_before": sum_before("size", in_order).cast("decimal(20, 0)"),
-            "rows_before": sum_before("n_rows", in_order),
-            "total": F.sum("size").over(everything),
-        }
+    listed = [{"key": key, "tie": tie} for key, tie in splitters]
+    return count_at_most(array_of(listed, "struct<key: bigint, tie: bigint>"), len(listed), point)
+
+
+def _with_shards(ranges: DataFrame, n_shards: int, max_overhang: float) -> DataFrame:
+    """Add the ``shard`` in whose share a range's middle lies, or its key's if that fits as well."""
+    in_order, of_key = Window.orderBy("range_no"), Window.partitionBy("first.key")
+    placed = ranges.withColumns(_running_sizes(in_order)).withColumns(
+        {"key_start": F.min("start").over(of_key), "key_size": F.sum("size").over(of_key)}
     )
-    task = F.expr(f"int((2 * size_before + size) * {n_shards * tasks_per_shard} DIV (2 * total))")
-    task_start, shard_start = (
-        F.min("rows_before").over(Window.partitionBy(F.expr(group)))
-        for group in ("task", f"task DIV {tasks_per_shard}")
+    keys_shard = _share_of_middle("key_start", "key_size", n_shards)
+    begins, ends = (
+        F.expr(f"double({edge}) * {n_shards} / total") - keys_shard
+        for edge in ("key_start", "key_start + key_size")
     )
-    return summed.withColumn("task", task).select("range_no", "task", task_start - shard_start)
+    stays_whole = (begins >= -max_overhang) & (ends <= 1 + max_overhang)
+    own_shard = _share_of_middle("start", "size", n_shards)
+    return placed.withColumn("shard", F.when(stays_whole, keys_shard).otherwise(own_shard))
+
+
+def _stretch_of(point: Column, ranges: DataFrame, tasks_per_shard: int) -> Column:
+    """The ``task`` that takes a point's stretch of its shard, and that stretch's ``first_slot``."""
+    in_shard = Window.partitionBy("shard").orderBy("range_no")
+    placed = ranges.withColumns(_running_sizes(in_shard) | {"slot": sum_before("n_rows", in_shard)})
+    task = F.col("shard") * tasks_per_shard + _share_of_middle("start", "size", tasks_per_shard)
+    starts = placed.groupBy(task).agg(F.min("slot"), F.min("first"))
+    stretches = sorted(collect_small(starts, "tasks", 4 * MAX_RANGES))
+    listed = [{"task": number, "first_slot": slot} for number, slot, _ in stretches]
+    at = _range_of(point, [first for *_, first in stretches[1:]])
+    return F.get(array_of(listed, "struct<task: int, first_slot: bigint>"), at)
+
+
+def _running_sizes(ordered: WindowSpec) -> dict[str, Column]:
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = sum_before("size", ordered).cast("decimal(20, 0)")
+    return {"start": start, "total": F.sum("size").over(everything)}
+
+
+def _share_of_middle(start: str, size: str, n_shares: int) -> Column:
+    """In which of so many equal shares of the ``total`` the middle of a stretch lies."""
+    return F.expr(f"int((2 * {start} + {size}) * {n_shares} DIV (2 * total))")

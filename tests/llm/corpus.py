@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id bigint, text string"
 CLASHING = [
     "document", "Lines", "dropped", "point", "task", "range_no", "first_slot", "findings", "earlier", "row",
     "stretch", "draw", "length", "start", "plan", "copy", "salt", "digest", "first", "leader", "before", "a.`b",
-    "conversation", "segment", "turns", "position", "verdict", "links", "copies",
+    "conversation", "segment", "turns", "position", "verdict", "links", "copies", "matches", "row_id", "piece", "tape",
+    "cut", "place", "band", "cone", "part",
 ]
 
 

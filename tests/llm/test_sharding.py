@@ -3,12 +3,14 @@
 import random
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ginigrid.llm.sharding import assign_shards, shard_documents, write_shards
+from ginigrid.session import derived_session
 from tests.llm.corpus import (
     DOCUMENTS,
     busiest_task_share,
@@ -55,10 +57,34 @@ def test_bytes_are_balanced_and_small_groups_of_copies_stay_together(spark, tmp_
         assert slots == list(range(slots[0], slots[0] + len(slots)))
 
 
-def test_shards_do_not_depend_on_partitioning(spark, many_tasks):
-    texts = [str(number % 300) * (number % 7) for number in range(900)]
-    one, other = (sorted(shard_documents(documents(s, texts), 16).collect()) for s in (spark, many_tasks))
-    assert one == other
+def test_shards_equal_an_exact_sort_and_cut_but_for_rows_at_a_border(spark):
+    rng = random.Random(7)
+    rows = [(rng.randrange(-(10**9), 10**9), number, rng.randint(1, 60)) for number in range(20_000)]
+    records = table(spark, "k bigint, id bigint, bytes int", rows)
+    shards = by_shard(assign_shards(records, 5, F.col("bytes"), F.col("k"), F.col("id")).collect())
+    placed = [row for shard in range(5) for row in shards[shard]]
+    assert [row[:3] for row in placed] == sorted(rows)
+    share = sum(row.bytes for row in placed) / 5
+    for row, end in zip(placed, accumulate(row.bytes for row in placed)):
+        exact = (end - row.bytes / 2) / share
+        assert row.shard == int(exact) or abs(exact - round(exact)) < 0.0125
+
+
+def test_shards_and_slots_do_not_depend_on_the_number_of_tasks(spark, many_tasks):
+    texts = [str(number % 3000) * (number % 7) for number in range(9000)]
+    sessions = [many_tasks, *(derived_session(spark, {"spark.sql.shuffle.partitions": n}) for n in ("200", "400"))]
+    expected = sorted(shard_documents(documents(spark, texts), 16).collect())
+    for session in sessions:
+        assert sorted(shard_documents(documents(session, texts), 16).collect()) == expected
+
+
+def test_a_group_is_cut_only_where_the_balance_needs_it(spark):
+    # Each of the 200 groups is 8% of a shard, so every other border would fall in the middle of one.
+    rows = spark.range(10_000).selectExpr("id", "id % 200 * 1000 AS k")
+    for overhang, n_cut, spread in ((0.05, 0, 0.0401), (0.01, 8, 0.025)):
+        sharded = assign_shards(rows, 16, F.lit(1), F.col("k"), F.col("id"), overhang).collect()
+        assert len({(row.k, row.shard) for row in sharded}) == 200 + n_cut
+        assert list(map(len, by_shard(sharded).values())) == pytest.approx([625] * 16, rel=spread)
 
 
 def test_odd_rows_all_get_a_place(spark):
