@@ -15,10 +15,10 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ginigrid.llm.gzip_members import MemberReader, MemberWriter
+from ginigrid.llm.gzip_members import MemberReader, MemberWriter, publish_files
 from ginigrid.llm.row_streams import map_rows
 from ginigrid.llm.url_keys import KEY_RANGES
-from ginigrid.workspace import collect_small
+from ginigrid.workspace import collect_small, store
 
 MAX_PARTS = 100_000
 
@@ -34,8 +34,10 @@ def write_index(captures: DataFrame, folder: str, timestamp: str, block_lines: i
     """
     lines = captures.select("url_key", F.to_json("capture").alias("capture"))
     ordered = lines.repartitionByRange(*lines.columns).sortWithinPartitions(*lines.columns)
-    parts = map_rows(ordered, partial(_write_part, folder, timestamp, block_lines), _PARTS)
-    parts.write.parquet(f"{folder}/parts")
+    write = partial(_write_part, folder, timestamp, block_lines)
+    parts = store(map_rows(ordered, write, f"{_PARTS}, blocks_file string"), "index-parts")
+    publish_files(parts.selectExpr("explode(array(directory_file, blocks_file))"), folder)
+    parts.drop("blocks_file").write.parquet(f"{folder}/parts")
 
 
 def search_index(urls: DataFrame, folder: str, match: str, capture_type: str) -> DataFrame:
@@ -64,7 +66,8 @@ def _write_part(folder: str, timestamp: str, block_lines: int, rows: Iterator) -
     if directory:
         with MemberWriter(folder, ".idx.gz") as summary:
             name, _, length = summary.append("\n".join(map(json.dumps, directory)).encode())
-        yield directory[0][0], directory[-1][1], name, length
+        first_key, _, blocks_file, *_ = directory[0]
+        yield first_key, directory[-1][1], name, length, blocks_file
 
 
 def _overlapping(entries: list, low: str, high: str) -> range:

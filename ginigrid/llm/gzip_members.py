@@ -1,28 +1,66 @@
 """Files of separately gzipped members, which tasks write once and then read by byte range.
 
+A task may run more than once, so writing takes two steps. Every attempt writes to a hidden folder
+and returns the names of its files, and Spark commits the rows of one attempt per task. Then
+:func:`publish_files` moves the files that those rows name to where readers look.
+
 Tasks reach the folder through ``pyarrow.fs``, so it may be a shared mount, HDFS, S3 or GCS.
 """
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from ginigrid.limits import shuffle_partitions
+from ginigrid.llm.row_streams import map_rows
+from ginigrid.storage import hidden_beside
 
 _GZIP_FORMAT = 31
 _COMPRESSION_LEVEL = 4
 
 
+def publish_files(names: DataFrame, folder: str) -> None:
+    """Move the files that a :class:`MemberWriter` wrote for ``folder`` into it.
+
+    ``names`` is one column of a stored table, in which a name may repeat. What other attempts left
+    behind stays in the hidden folder, where nothing reads it.
+    """
+    spark = names.sparkSession
+    # An object store copies a file to move it, so all cores share the work.
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    map_rows(names.distinct().repartition(tasks), partial(_publish, folder), "name string").count()
+
+
+def _publish(folder: str, names: Iterator[tuple[str]]) -> Iterator[tuple[str]]:
+    files, folder = _open_folder(folder)
+    for (name,) in names:
+        files.create_dir(folder)
+        try:
+            files.move(f"{_attempts_folder(folder)}/{name}", f"{folder}/{name}")
+        except OSError:
+            # This task may be a retry too, and find the file moved already.
+            if files.get_file_info(f"{folder}/{name}").type != FileType.File:
+                raise
+        yield (name,)
+
+
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(folder, safe="/:@"))
 
 
+def _attempts_folder(folder: str) -> str:
+    return hidden_beside(folder, "attempts")
+
+
 class MemberWriter:
     """Writes one task's members, starting a new file whenever one reaches ``max_file_bytes``.
 
-    Names are unique to the task attempt, and a file stays hidden until it is complete. Readers go
-    by the locations that Spark committed, so whatever a lost attempt leaves behind is never read.
+    Names are unique to the task attempt. No file is in ``folder`` before :func:`publish_files`.
     """
 
     def __init__(
@@ -33,7 +71,7 @@ class MemberWriter:
         header_of: Callable[[str], bytes] | None = None,
     ) -> None:
         """``header_of`` gives the first member of each file, from the file's name."""
-        self._files, self._folder = _open_folder(folder)
+        self._files, self._folder = _open_folder(_attempts_folder(folder))
         self._suffix, self._max_file_bytes, self._header_of = suffix, max_file_bytes, header_of
         self._stream, self._name, self._n_files = None, "", 0
 
@@ -47,32 +85,27 @@ class MemberWriter:
     def __enter__(self) -> "MemberWriter":
         return self
 
-    def __exit__(self, failure: type | None, *_: object) -> None:
-        self._close(publish=failure is None)
+    def __exit__(self, *_: object) -> None:
+        self._close()
 
     def _write(self, content: bytes) -> int:
         compressor = zlib.compressobj(_COMPRESSION_LEVEL, wbits=_GZIP_FORMAT)
         return self._stream.write(compressor.compress(content) + compressor.flush())
 
     def _next_file(self) -> None:
-        self._close(publish=True)
+        self._close()
         task = TaskContext.get()
         numbers = f"{task.partitionId():06d}-{self._n_files:03d}-{task.taskAttemptId()}"
         self._name, self._n_files = numbers + self._suffix, self._n_files + 1
         self._files.create_dir(self._folder)
-        self._stream = self._files.open_output_stream(self._hidden_path(), compression=None)
+        path = f"{self._folder}/{self._name}"
+        self._stream = self._files.open_output_stream(path, compression=None)
         if self._header_of:
             self._write(self._header_of(self._name))
 
-    def _close(self, publish: bool) -> None:
+    def _close(self) -> None:
         if self._stream is not None:
             self._stream.close()
-            self._stream = None
-            if publish:
-                self._files.move(self._hidden_path(), f"{self._folder}/{self._name}")
-
-    def _hidden_path(self) -> str:
-        return f"{self._folder}/.{self._name}.open"
 
 
 class MemberReader:

@@ -18,7 +18,7 @@ from ginigrid.errors import LayoutError, SetupError
 from ginigrid.limits import shuffle_partitions
 from ginigrid.llm.capture_index import search_index, write_index
 from ginigrid.llm.columns import text_bytes
-from ginigrid.llm.gzip_members import MemberReader, MemberWriter
+from ginigrid.llm.gzip_members import MemberReader, MemberWriter, publish_files
 from ginigrid.llm.row_streams import map_rows
 from ginigrid.llm.url_keys import target_uri, url_key
 from ginigrid.operators.joins import lookup_join
@@ -53,7 +53,8 @@ def write_archive(
     ``min_revisit_bytes``, the page with the smallest id is a response and the others revisit it. A
     null id counts as the largest, and rows that tie for the smallest are all responses. URLs are
     percent-encoded where a header needs it, and a missing one is ``about:blank``. Other columns are
-    ignored; no pages give an archive in which nothing is found.
+    ignored; no pages give an archive in which nothing is found. However often a task is retried,
+    ``records`` holds each row's record once.
     """
     target = StoragePath(pages.sparkSession, folder)
     if target.has_files():
@@ -62,6 +63,7 @@ def write_archive(
     write = partial(_write_records, folder, f"{moment:%Y-%m-%dT%H:%M:%SZ}", max_file_bytes)
     planned = _with_originals(pages, min_revisit_bytes)
     written = store(map_rows(planned, write, f"url_key string, {_WRITTEN}"), "captures")
+    publish_files(written.select("record.file"), f"{folder}/records")
     write_index(_captures(written), f"{folder}/index", f"{moment:%Y%m%d%H%M%S}", block_lines)
 
 

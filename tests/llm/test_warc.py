@@ -4,7 +4,11 @@ import gzip
 import hashlib
 import io
 import json
+import random
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -115,11 +119,36 @@ def test_a_search_reads_only_the_block_that_holds_its_key(spark, tmp_path):
                 with open(tmp_path / "index" / name, "r+b") as file:
                     file.seek(offset)
                     file.write(bytes(length))
-    # A made-up leftover of a task attempt that was lost.
+    # A made-up stray file, which the index does not name.
     (tmp_path / "records" / "000000-000-999999.warc.gz").write_bytes(b"torn")
     assert [row.page_id for row in fetch_pages(urls(spark, "example.org/25"), str(tmp_path)).collect()] == [25]
 
 
+def test_revisits_equal_a_plain_search_for_the_first_equal_payload(any_scale, tmp_path):
+    rng = random.Random(8)
+    htmls = [None, "", *(letter * size for letter in "xé" for size in (49, 50, 99, 100, 101))]
+    rows = [(n, f"http://example.org/{n % 7}", rng.choice(htmls)) for n in rng.sample(range(-50, 900), 150)]
+    write_archive(table(any_scale, PAGES, rows), str(tmp_path))
+    expected = []
+    for number, _, html in rows:
+        first = min(other for other, _, same in rows if same == html)
+        is_revisit = first != number and len((html or "").encode()) >= 100
+        expected.append((str(number), *(("revisit", str(first)) if is_revisit else ("response", None))))
+    names = ("WARC-Page-ID", "WARC-Type", "WARC-Refers-To-Page-ID")
+    records = [tuple(map(headers.get, names)) for headers, _ in read_in_sequence(tmp_path)]
+    assert Counter(record for record in records if record[1] != "warcinfo") == Counter(expected)
+
+
+def test_tasks_that_fail_after_writing_leave_each_page_once(spark, tmp_path):
+    command = [sys.executable, "-m", "tests.llm.archive_with_retries", str(tmp_path), "100"]
+    subprocess.run(command, cwd=Path(__file__).parents[2], check=True, capture_output=True, timeout=600)
+    pages = [headers["WARC-Page-ID"] for headers, _ in read_in_sequence(tmp_path) if "WARC-Page-ID" in headers]
+    assert sorted(map(int, pages)) == list(range(100))
+    assert len(list(tmp_path.glob(".records.attempts/*"))) == len(list(tmp_path.glob("records/*"))) > 2
+    assert sum(gzip.decompress(part.read_bytes()).count(b"\n") for part in tmp_path.glob("index/*.cdxj.gz")) == 100
+    assert fetch_pages(urls(spark, "example.org"), str(tmp_path), "domain").count() == 100
+
+
 def test_an_empty_archive_holds_nothing_and_is_not_overwritten(spark, tmp_path):
     write_archive(table(spark, PAGES, []), str(tmp_path))
     assert fetch_pages(urls(spark, "example.org"), str(tmp_path)).collect() == []
