@@ -1,55 +1,48 @@
 """Finding passages of benchmark items in training documents, and cutting them out.
 
 The benchmark becomes a suffix automaton, through which each task streams the words of its own
-documents. The corpus is read once and never shuffled. A benchmark too large for one automaton is
-matched block by block, with the same result. That takes one more pass over the corpus, however many
-blocks there are: a screen picks out the documents that may match, and only those meet every block.
-Tasks build the screen and the automata; only the last block is collected and broadcast.
+documents. The corpus is read once and never shuffled.
+
+A benchmark too large for one automaton is cut into blocks, with the same result. That takes one
+more pass over the corpus, however many blocks there are. A :mod:`~ginigrid.llm.window_index` says
+which blocks a text shares a window with, and each distinct text is sent to those alone. Tasks build
+the automata, and a block that no text is sent to is never built.
 """
 
 import math
 import re
-import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import partial
 
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from ginigrid.llm.columns import document_key, spare_names, text_bytes
+from ginigrid.llm.columns import spare_names, text_bytes
+from ginigrid.llm.spreading import meet_in_tasks, salted_lookup
 from ginigrid.llm.suffix_automaton import SuffixAutomaton
-from ginigrid.llm.text_batches import byte_slices
-from ginigrid.llm.window_screen import Piece, WindowScreen
+from ginigrid.llm.window_index import build_window_index
+from ginigrid.llm.window_screen import Words, normalised, words_of
 from ginigrid.workspace import materialize, ship_library, store
 
 # An automaton takes about a hundred times the bytes of its items, in every Python worker.
 MAX_BLOCK_BYTES = 2_000_000
-# The screen is as large as the benchmark, up to this bound, which serves about 100 MB of items.
-MAX_SCREEN_BYTES = 64 << 20
 
-_SLICE_BYTES = 256 << 10
-_PIECE_BYTES = 1 << 20
-_BATCH_BYTES = 4 << 20
-# A task scans so many bytes of suspects, which makes it worth building its own automaton.
+# A task scans so many bytes of texts, which makes it worth building its own automaton.
 _TASK_BYTES = 32 << 20
 
-# Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z in lower case.
-_WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
-_NORMALISE = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 # The ellipsis is itself a word, so the two sides of a cut cannot join into a new passage.
 _GAP = "\N{HORIZONTAL ELLIPSIS}".encode()
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _MATCHES = {"longest_match": pa.int32(), "spans": _SPANS, "item_ids": pa.list_(pa.string())}
+_MATCHES_BY_TEXT = pa.schema({"digest": pa.binary(), "matches": pa.struct(_MATCHES)})
 _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), **_MATCHES, "clean_text": pa.binary()}
 )
 
 Item = tuple[str | None, bytes]
-Block = tuple[int, list[Item]]
 
 
 def find_benchmark_passages(
@@ -62,21 +55,24 @@ def find_benchmark_passages(
     matches; ``longest_match``; ``spans``, the half-open word ranges hit; ``item_ids``, distinct and
     sorted as strings; and ``clean_text``, the text with an ellipsis in place of each span.
 
-    Every row is judged alone, by its text. A null or empty text has no words and stays as it is.
-    An item without words matches nothing; one without an id hits words but is not listed. An
-    automaton holds at most ``max_block_bytes`` of items, plus one item.
+    Every row is judged alone, by its text, and no rows give none. A null or empty text has no words
+    and stays as it is. An item without words matches nothing, nor does an empty benchmark; an item
+    without an id hits words but is not listed. An automaton holds at most ``max_block_bytes`` of
+    items, plus one item.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
-    earlier, findings = spare_names(docs, "earlier", "findings")
+    ship_library(docs.sparkSession)
+    matches, findings = spare_names(docs, "matches", "findings")
     items, n_blocks = _in_blocks(benchmark, max_block_bytes)
-    is_last = F.col("block") == n_blocks - 1
-    if n_blocks > 1:
-        docs = _with_matches(docs, items.where(~is_last), n_blocks - 1, window, earlier)
-    found = _scan(items.where(is_last), window, F.col(earlier) if n_blocks > 1 else F.lit(None))
+    if n_blocks == 1:
+        judged = docs.withColumn(findings, _scan(items, window))
+    else:
+        matched = _with_matches(docs, items, window, matches)
+        judged = matched.withColumn(findings, _merge(F.col(matches)))
     added = {name: F.col(findings)[name] for name in _FINDINGS.names}
     added["clean_text"] = F.coalesce(added["clean_text"].cast("string"), "text")
-    return docs.withColumn(findings, found).withColumns(added).drop(earlier, findings)
+    return judged.withColumns(added).drop(matches, findings)
 
 
 def decontaminate(
@@ -111,145 +107,103 @@ def _in_blocks(benchmark: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
         n_blocks = math.ceil(1.1 * n_blocks * heaviest / max_bytes)
 
 
-def _with_matches(
-    docs: DataFrame, items: DataFrame, n_blocks: int, window: int, output: str
-) -> DataFrame:
-    """Add the list of what the blocks find in each row. Only suspects are stored and shuffled."""
-    (document,) = spare_names(docs, "document")
-    ship_library(items.sparkSession)
-    dealt = materialize(items.repartitionById(n_blocks, F.col("block").cast("int")))
-    blocks = dealt.rdd.mapPartitions(_gather_blocks)
-    is_suspect = _may_match(blocks, _n_bytes(dealt), window)
-    suspects = materialize(docs.where(is_suspect))
-    matches = _matches_only(suspects, blocks, window)
-    gathered = matches.groupBy("document").agg(F.collect_list("matches")).toDF(document, output)
-    matched = suspects.withColumn(document, document_key()).join(gathered, document, "left")
-    return matched.drop(document).union(docs.where(~is_suspect).withColumn(output, F.lit(None)))
-
-
-def _gather_blocks(rows: Iterable[tuple[str | None, bytes, int]]) -> Iterable[Block]:
-    blocks: dict[int, list[Item]] = {}
-    for item_id, text, number in rows:
-        blocks.setdefault(number, []).append((item_id, text))
-    return blocks.items()
-
-
-def _may_match(blocks: RDD, n_bytes: int, window: int) -> Column:
-    """True for every ``text`` in which one of the blocks would find something, and for few more."""
-    context, size = blocks.context, min(n_bytes, MAX_SCREEN_BYTES)
-
-    def screen_pieces(own: Iterable[Block]) -> Iterator[tuple[int, Piece]]:
-        partial = WindowScreen(window, size)
-        for _, items in own:
-            partial.add([words for _, words in _worded(items)])
-        return partial.pieces(_PIECE_BYTES)
-
-    pieces = blocks.coalesce(context.defaultParallelism).mapPartitions(screen_pieces)
-    screen = WindowScreen(window, size)
-    for start, piece in pieces.reduceByKey(lambda a, b: (a[0] | b[0], a[1] | b[1])).collect():
-        screen.absorb(start, piece)
-    shared = context.broadcast(screen)
-
-    @F.arrow_udf("boolean")
-    def may_match(texts: pa.Array) -> pa.Array:
-        answers = []
-        for rows in byte_slices(texts, _SLICE_BYTES):
-            answers.extend(shared.value.suspects([_words(text.as_py()) for text in texts[rows]]))
-        return pa.array(answers, pa.bool_())
-
-    return may_match(text_bytes())
-
-
-def _matches_only(docs: DataFrame, blocks: RDD, window: int) -> DataFrame:
-    """What each block finds, stored without texts and only for the documents that it hits."""
-    texts = docs.select(document_key(), text_bytes()).toDF("document", "text")
-    batches = texts.coalesce(_n_bytes(texts) // _TASK_BYTES + 1).rdd.mapPartitions(_batches)
-
-    def match(pairs: Iterable[tuple[Block, list[tuple]]]) -> Iterator[tuple]:
-        built, automaton = None, None
-        for (number, items), batch in pairs:
-            if number != built:
-                built, automaton = number, SuffixAutomaton(_worded(items), window)
-            for document, text in batch:
-                if (found := _findings(automaton, text, []))["n_hit"]:
-                    yield document, [found[name] for name in _MATCHES]
-
-    schema = StructType([texts.schema["document"]])
-    schema.add("matches", from_arrow_type(pa.struct(_MATCHES)))
-    matches = blocks.cartesian(batches).mapPartitions(match)
-    return store(docs.sparkSession.createDataFrame(matches, schema), "matches")
-
-
-def _batches(texts: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Lists of a few megabytes of texts, since a block is sent along with each."""
-    batch, size = [], 0
-    for document, text in texts:
-        batch.append((document, bytes(text)))
-        size += len(text)
-        if size >= _BATCH_BYTES:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
-
-
-def _scan(block: DataFrame, window: int, earlier: Column) -> Column:
-    """The findings of one block in ``text``, merged with the ``earlier`` blocks' matches."""
-    ship_library(block.sparkSession)
-    items = _worded(block.select("item_id", "text").collect())
-    shared = block.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window))
+def _scan(block: DataFrame, window: int) -> Column:
+    """The findings in ``text`` of a benchmark that is a single block."""
+    automaton = _automaton(block.select("item_id", "text").collect(), window)
+    shared = block.sparkSession.sparkContext.broadcast(automaton)
+
+    def judge(text: bytes) -> dict:
+        words = words_of(text)
+        return _findings(text, words, _matches(shared.value, words))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
-        rows = zip(texts, known.to_pylist())
-        found = [_findings(shared.value, text.as_py(), matches or []) for text, matches in rows]
-        return pa.array(found, _FINDINGS)
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([judge(text.as_py()) for text in texts], _FINDINGS)
 
     # Otherwise a filter on the findings is pushed below them, and every text is scanned twice.
-    once = scan.asNondeterministic()
-    return once(text_bytes(), earlier.cast(from_arrow_type(pa.list_(pa.struct(_MATCHES)))))
+    return scan.asNondeterministic()(text_bytes())
 
 
-def _n_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.length("text"))).first()[0] or 0
+def _with_matches(docs: DataFrame, items: DataFrame, window: int, output: str) -> DataFrame:
+    """Add the list of what the blocks find in each row. Only suspects are stored and shuffled."""
+    digest, row_id = spare_names(docs, "digest", "row_id")
+    index = build_window_index(items, window)
+    is_suspect = index.may_match(text_bytes())
+    keys = {digest: F.unhex(F.sha2(text_bytes(), 256)), row_id: F.monotonically_increasing_id()}
+    suspects = materialize(docs.where(is_suspect).withColumns(keys))
+    texts = store(suspects.select(digest, text_bytes()).toDF("digest", "text").distinct(), "texts")
+
+    visits = store(index.blocks_to_visit(texts).join(texts, "digest"), "visits")
+    load, schema = F.length("digest") + F.length("text"), from_arrow_schema(_MATCHES_BY_TEXT)
+    scan = partial(_scan_visitors, window)
+    found = meet_in_tasks(items, visits, "block", scan, schema, load, _TASK_BYTES)
+    gathered = found.groupBy("digest").agg(F.collect_list("matches")).toDF(digest, output)
+    matched = salted_lookup(suspects, store(gathered, "matches"), digest, row_id).drop(*keys)
+    return matched.union(docs.where(~is_suspect).withColumn(output, F.lit(None)))
+
+
+def _scan_visitors(window: int, items: pa.Table, texts: pa.Table) -> pa.Table:
+    automaton = _automaton(zip(items["item_id"].to_pylist(), items["text"].to_pylist()), window)
+    found = [
+        {"digest": digest.as_py(), "matches": matches}
+        for digest, text in zip(texts["digest"], texts["text"])
+        for matches in _matches(automaton, words_of(text.as_py()))
+    ]
+    return pa.Table.from_pylist(found, _MATCHES_BY_TEXT)
+
+
+def _merge(matches: Column) -> Column:
+    """The findings in ``text``, from the list of what each block has found there."""
 
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def merge(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = zip((text.as_py() for text in texts), lists.to_pylist())
+        found = [_findings(text, words_of(text), own or []) for text, own in rows]
+        return pa.array(found, _FINDINGS)
 
-def _worded(items: Iterable[Item]) -> list[tuple[str | None, list[bytes]]]:
-    return [(item_id, _words(bytes(text))) for item_id, text in items]
+    return merge.asNondeterministic()(text_bytes(), matches)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALISE).split()
+def _automaton(items: Iterable[Item], window: int) -> SuffixAutomaton:
+    return SuffixAutomaton([(item_id, words_of(bytes(text))) for item_id, text in items], window)
 
 
-def _findings(automaton: SuffixAutomaton, text: bytes, earlier: list[dict]) -> dict:
-    words = _words(text)
-    hit, windows, items, longest = bytearray(len(words)), set(), set(), 0
+def _matches(automaton: SuffixAutomaton, words: Words) -> list[dict]:
+    """What one automaton finds in a text, as a list of one entry; of none if it finds nothing."""
+    hit, windows, longest = bytearray(len(words)), set(), 0
     for start, end, window, matched in automaton.occurrences(words):
         hit[start:end] = b"\x01" * (end - start)
         windows.add(window)
         longest = max(longest, matched)
-    items.update(*(automaton.owners[window] for window in windows))
-    for matches in earlier:
-        for span in matches["spans"]:
-            hit[span["start"] : span["end"]] = b"\x01" * (span["end"] - span["start"])
-        items.update(matches["item_ids"])
-        longest = max(longest, matches["longest_match"])
-    spans = [run.span() for run in re.finditer(b"\x01+", hit)] if longest else []
+    if not windows:
+        return []
+    items = set().union(*(automaton.owners[window] for window in windows)) - {None}
+    return [{"longest_match": longest, "spans": _spans(hit), "item_ids": list(items)}]
+
+
+def _findings(text: bytes, words: Words, found: list[dict]) -> dict:
+    hit = bytearray(len(words))
+    for span in (span for matches in found for span in matches["spans"]):
+        hit[span["start"] : span["end"]] = b"\x01" * (span["end"] - span["start"])
+    spans = _spans(hit) if found else []
     return {
         "n_words": len(words),
         "n_hit": hit.count(1),
-        "longest_match": longest,
+        "longest_match": max((matches["longest_match"] for matches in found), default=0),
         "spans": spans,
-        "item_ids": sorted(items - {None}),
+        "item_ids": sorted({item for matches in found for item in matches["item_ids"]}),
         "clean_text": _without(text, spans) if spans else None,
     }
 
 
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    places = [word.span() for word in re.finditer(b"[^ ]+", text.translate(_NORMALISE))]
+def _spans(hit: bytearray) -> list[dict]:
+    return [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\x01+", hit)]
+
+
+def _without(text: bytes, spans: list[dict]) -> bytes:
+    places = [word.span() for word in re.finditer(b"[^ ]+", normalised(text))]
     kept, resume = [], 0
-    for start, end in spans:
-        kept.append(text[resume : places[start][0]])
-        resume = places[end - 1][1]
+    for span in spans:
+        kept.append(text[resume : places[span["start"]][0]])
+        resume = places[span["end"] - 1][1]
     return _GAP.join([*kept, text[resume:]])

@@ -1,6 +1,8 @@
-"""A Bloom filter over the word windows of many items, which clears the texts that repeat none."""
+"""Hashes of word windows, and a Bloom filter over them that clears the texts which repeat none."""
 
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -10,63 +12,83 @@ _PROBES = 8
 # 2**64 over the golden ratio: an odd multiplier that spreads every bit over the higher ones.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z in lower case.
+_WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
+_NORMALISE = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
+
 Words = list[bytes]
-Piece = tuple[np.ndarray, set[int]]
+# Hashes of runs of words, and for each the number of the text that it is from.
+Hashes = tuple[np.ndarray, np.ndarray]
+
+
+def normalised(text: bytes) -> bytes:
+    """The text with its words in lower case, and a space for every other byte."""
+    return text.translate(_NORMALISE)
+
+
+def words_of(text: bytes) -> Words:
+    """The words of a text, in lower case."""
+    return normalised(text).split()
+
+
+def window_hashes(items: Sequence[Words], window: int) -> Hashes:
+    """Each run of ``window`` words of the items, and the whole of shorter ones."""
+    widths = np.array([min(len(words), window) for words in items], np.int64)
+    found = []
+    for width, hashes, owners in _runs(items, set(widths.tolist()) - {0}):
+        is_window = widths[owners] == width
+        found.append((hashes[is_window], owners[is_window]))
+    return _joined(found)
+
 
+def remember(piece: np.ndarray, hashes: np.ndarray) -> None:
+    """Set the bits of these hashes in one piece of a screen."""
+    mixed = hashes.view(np.uint64)
+    for _ in range(_PROBES):
+        mixed, places, masks = _next_probe(mixed, len(piece))
+        np.bitwise_or.at(piece, places, masks)
 
+
+@dataclass(frozen=True)
 class WindowScreen:
-    """Knows each run of ``window`` words of the items added, and the whole of shorter ones.
+    """Knows windows of these ``widths``. A hash has its bits in piece ``hash % len(pieces)``.
 
-    A text that holds such a window is never cleared. With four of the ``n_bytes`` for each window,
-    about one run in 170,000 is suspected wrongly; a fuller screen suspects more.
+    A known window always passes. With four bytes for each, about one other run in 170,000 passes
+    too; a fuller screen lets more through.
     """
 
-    def __init__(self, window: int, n_bytes: int) -> None:
-        self._window = window
-        self._bits = np.zeros(max(n_bytes, 1), np.uint8)
-        self._widths: set[int] = set()
-
-    def add(self, items: Sequence[Words]) -> None:
-        """Remember the windows of these items."""
-        widths = np.array([min(len(words), self._window) for words in items], np.int64)
-        occurring = set(widths.tolist()) - {0}
-        self._widths |= occurring
-        for width, hashes, owners in _runs(items, occurring):
-            hashes = hashes[widths[owners] == width]
-            for _ in range(_PROBES):
-                hashes, places, masks = self._next_probe(hashes)
-                np.bitwise_or.at(self._bits, places, masks)
-
-    def pieces(self, n_bytes: int) -> Iterator[tuple[int, Piece]]:
-        """What the screen knows, by the place of each piece. Pieces of one place unite by ``|``."""
-        for start in range(0, len(self._bits), n_bytes):
-            yield start, (self._bits[start : start + n_bytes], self._widths)
+    widths: frozenset[int]
+    pieces: np.ndarray = field(repr=False)
 
-    def absorb(self, start: int, piece: Piece) -> None:
-        """Remember one of the :meth:`pieces` of a screen with the same window and size."""
-        bits, widths = piece
-        self._bits[start : start + len(bits)] |= bits
-        self._widths |= widths
+    def passed(self, texts: Sequence[Words]) -> Hashes:
+        """The runs of the texts that may be known windows."""
+        (n_pieces, piece_bytes), bits, found = self.pieces.shape, self.pieces.reshape(-1), []
+        for _, hashes, owners in _runs(texts, self.widths):
+            runs, mixed = np.arange(len(hashes)), hashes.view(np.uint64)
+            starts = hashes % n_pieces * piece_bytes
+            for _ in range(_PROBES):
+                mixed, places, masks = _next_probe(mixed, piece_bytes)
+                is_set = np.flatnonzero(bits[starts[runs] + places] & masks)
+                runs, mixed = runs[is_set], mixed[is_set]
+            found.append((hashes[runs], owners[runs]))
+        return _joined(found)
 
     def suspects(self, texts: Sequence[Words]) -> np.ndarray:
-        """For each text, whether it may hold a window."""
-        is_suspect = np.zeros(len(texts), bool)
-        for _, hashes, owners in _runs(texts, self._widths):
-            for _ in range(_PROBES):
-                hashes, places, masks = self._next_probe(hashes)
-                passed = np.flatnonzero(self._bits[places] & masks)
-                hashes, owners = hashes[passed], owners[passed]
-            is_suspect[owners] = True
-        return is_suspect
+        """For each text, whether it may hold a known window."""
+        _, owners = self.passed(texts)
+        return np.bincount(owners, minlength=len(texts)) > 0
+
 
-    def _next_probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes mixed once more, and the byte and bit at which each now points."""
-        hashes = (hashes ^ (hashes >> 32)) * _MIXER
-        places = ((hashes >> 32) * len(self._bits)) >> 32
-        return hashes, places.view(np.int64), 1 << ((hashes >> 29).astype(np.uint8) & 7)
+def _next_probe(mixed: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes mixed once more, and the byte and bit at which each now points."""
+    mixed = (mixed ^ (mixed >> 32)) * _MIXER
+    places = ((mixed >> 32) * n_bytes) >> 32
+    return mixed, places.view(np.int64), 1 << ((mixed >> 29).astype(np.uint8) & 7)
 
 
-def _runs(texts: Sequence[Words], widths: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _runs(
+    texts: Sequence[Words], widths: Collection[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each width, the hash of every run of so many words, and the number of the run's text."""
     owners = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64))
     words = np.fromiter(map(xxh64_intdigest, chain.from_iterable(texts)), np.uint64, len(owners))
@@ -75,4 +97,9 @@ def _runs(texts: Sequence[Words], widths: set[int]) -> Iterator[tuple[int, np.nd
         hashes, last_owners = hashes[:-1] * _MIXER + words[width - 1 :], owners[width - 1 :]
         if width in widths:
             in_one_text = owners[: len(hashes)] == last_owners
-            yield width, hashes[in_one_text], last_owners[in_one_text]
+            yield width, hashes[in_one_text].view(np.int64), last_owners[in_one_text]
+
+
+def _joined(parts: list[Hashes]) -> Hashes:
+    hashes, owners = zip((np.empty(0, np.int64),) * 2, *parts)
+    return np.concatenate(hashes), np.concatenate(owners)

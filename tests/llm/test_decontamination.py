@@ -3,14 +3,16 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ginigrid.llm import decontamination, window_index
 from ginigrid.llm.decontamination import decontaminate, find_benchmark_passages
 from ginigrid.llm.suffix_automaton import SuffixAutomaton
-from ginigrid.llm.window_screen import WindowScreen
+from ginigrid.llm.window_screen import WindowScreen, remember, window_hashes
 from tests.llm.corpus import DOCUMENTS, documents, keeps_clashing_columns, plan_of, prose, table, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -29,6 +31,14 @@ def every_occurrence(words, items, window):
     }
 
 
+def screen_of(items, window, piece_bytes, n_pieces=3):
+    hashes, _ = window_hashes(items, window)
+    pieces = np.zeros((n_pieces, piece_bytes), np.uint8)
+    for number, piece in enumerate(pieces):
+        remember(piece, hashes[hashes % n_pieces == number])
+    return WindowScreen(frozenset(min(len(words), window) for words in items if words), pieces)
+
+
 @settings(max_examples=400)
 @given(st.lists(WORDS, max_size=6), WORDS, WORDS, st.integers(1, 6))
 def test_the_automaton_finds_every_window_and_the_longest_match(texts, before, after, window):
@@ -43,25 +53,25 @@ def test_the_automaton_finds_every_window_and_the_longest_match(texts, before, a
 
 
 @settings(max_examples=400)
-@given(st.lists(WORDS, max_size=6), st.lists(WORDS, max_size=4), st.integers(1, 6), st.sampled_from([0, 3, 4096]))
+@given(st.lists(WORDS, max_size=6), st.lists(WORDS, max_size=4), st.integers(1, 6), st.sampled_from([1, 3, 4096]))
 def test_the_screen_clears_no_text_with_a_window_however_full_it_is(items, texts, window, n_bytes):
-    screen = WindowScreen(window, n_bytes)
-    screen.add(items[:3])
-    screen.add(items[3:])
+    screen = screen_of(items, window, n_bytes)
     for words, is_suspect in zip(texts, screen.suspects(texts), strict=True):
         has_window = bool(every_occurrence(words, enumerate(items), window))
         assert is_suspect == has_window if n_bytes == 4096 else is_suspect >= has_window
 
 
 def test_the_screen_suspects_few_clean_texts():
-    screen = WindowScreen(10, n_bytes=4 * 100 * 300)
-    screen.add([prose(seed, 109).encode().split() for seed in range(300)])
+    screen = screen_of([prose(seed, 109).encode().split() for seed in range(300)], 10, 4 * 100 * 100)
     suspected = screen.suspects([prose(seed, 109).encode().split() for seed in range(290, 2300)])
     assert suspected[:10].all() and suspected[10:].sum() <= 6
 
 
-@pytest.mark.parametrize("max_block_bytes", [10**6, 100])
-def test_findings_equal_brute_force_in_one_block_or_many(spark, max_block_bytes):
+@pytest.mark.parametrize("max_block_bytes", [10**6, 100, 15])
+def test_findings_equal_brute_force_in_one_block_or_many(spark, max_block_bytes, monkeypatch):
+    # A screen of several pieces, which is so full that many other runs pass it.
+    monkeypatch.setattr(window_index, "MAX_SCREEN_BYTES", 60)
+    monkeypatch.setattr(window_index, "_PIECE_BYTES", 16)
     rng = random.Random(2)
     items = [(number, rng.choices("abcde", k=rng.randint(3, 12))) for number in range(25)]
     texts = [rng.choices("abcdef", k=rng.randint(0, 40)) for _ in range(120)]
@@ -122,17 +132,26 @@ def test_many_blocks_read_the_corpus_twice_and_keep_odd_rows(spark):
     assert decontaminate(docs.limit(0), benchmark, max_block_bytes=400).collect() == []
 
 
-def test_tasks_build_the_screen_and_all_automata_but_one(spark, monkeypatch):
-    context, shared = spark.sparkContext, []
-    broadcast = context.broadcast
-    monkeypatch.setattr(context, "broadcast", lambda value: shared.append(type(value)) or broadcast(value))
-    # Workers import the class afresh, so only they can still add items.
-    monkeypatch.delattr(WindowScreen, "add")
-    texts = [prose(number, 12) for number in range(12)]
-    benchmark = table(spark, ITEMS, list(enumerate(texts[:10])))
-    found = find_benchmark_passages(documents(spark, texts), benchmark, max_block_bytes=200)
-    assert [row.item_ids for row in sorted(found.collect())] == [[str(number)] for number in range(10)] + [[], []]
-    assert shared == [WindowScreen, SuffixAutomaton]
+def test_each_distinct_text_meets_only_the_blocks_that_it_shares_a_window_with(spark_at_scale, monkeypatch):
+    meet, meetings = decontamination.meet_in_tasks, []
+    monkeypatch.setattr(decontamination, "meet_in_tasks", lambda *given: meetings.append(given) or meet(*given))
+    monkeypatch.setattr(decontamination, "_TASK_BYTES", 2000)
+    # Workers import the class afresh, so only they can still build an automaton.
+    monkeypatch.delattr(SuffixAutomaton, "_extend")
+    items = [prose(number, 14) for number in range(60)]
+    # Item 0 stands in a third of the texts, and one text in a third of the rows.
+    quoted = [[0] * (number % 3 == 0) + [number] * (20 < number < 60) for number in range(100)]
+    texts = [" ".join([prose(100 + number), *(items[item] for item in own)]) for number, own in enumerate(quoted)]
+    docs = documents(spark_at_scale, texts + [texts[21]] * 50)
+    found = find_benchmark_passages(docs, table(spark_at_scale, ITEMS, enumerate(items)), max_block_bytes=200)
+    assert [(row.item_ids, row.n_hit) for row in sorted(found.collect())] == [
+        (list(map(str, own)), 14 * len(own)) for own in quoted + [quoted[21]] * 50
+    ]
+    ((hosts, visitors, *_),) = meetings
+    block_of = {int(row.item_id): row.block for row in hosts.collect()}
+    needed = {(text.encode(), block_of[item]) for text, own in zip(texts, quoted) for item in own}
+    assert len(set(block_of.values())) >= 20
+    assert sorted((bytes(row.text), row.block) for row in visitors.collect()) == sorted(needed)
 
 
 def test_empty_tables(spark):

@@ -1,11 +1,14 @@
 """Removing common lines."""
 
+import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ginigrid.llm.line_dedup import drop_common_lines
-from ginigrid.llm.spreading import bounded_sample, salted_lookup
+from ginigrid.llm.spreading import bounded_sample, meet_in_tasks, salted_lookup
 from tests.llm.corpus import (
     DOCUMENTS,
     busiest_task_share,
@@ -34,6 +37,24 @@ def test_a_key_in_enough_documents_loses_all_its_lines(any_scale):
     assert [row[1:] for row in sorted(result.collect())] == list(cases.values())
 
 
+def test_random_texts_equal_a_plain_count_of_documents_per_key(any_scale):
+    def key_of(line):
+        return line.encode().strip().lower()
+
+    def random_line():
+        core = rng.choice(["", "Menu", "É", "é", f"line {int(rng.expovariate(0.05))}"])
+        return "".join([rng.choice(edges), rng.choice([core, core.upper()]), rng.choice(edges)])
+
+    rng, edges = random.Random(9), ["", "", "", " ", "\t\r", "\x0c", "\N{NO-BREAK SPACE}", "\x1f"]
+    texts = [[random_line() for _ in range(rng.randint(1, 9))] for _ in range(400)]
+    counts = Counter(key for lines in texts for key in set(map(key_of, lines)) if key)
+    kept = [[line for line in lines if counts[key_of(line)] < 10] for lines in texts]
+    assert {9, 10} <= set(counts.values())
+    result = drop_common_lines(documents(any_scale, map("\n".join, texts)), min_documents=10)
+    expected = [("\n".join(own), len(lines), len(lines) - len(own)) for lines, own in zip(texts, kept)]
+    assert [row[1:] for row in sorted(result.collect())] == expected
+
+
 def test_short_keys_stay_and_length_is_in_code_points(spark):
     result = drop_common_lines(documents(spark, ["éé\nabc", " éé \nABC"]), min_documents=2, min_length=3)
     assert sorted(row.text for row in result.collect()) == [" éé ", "éé"]
@@ -64,6 +85,18 @@ def test_a_salted_lookup_spreads_a_hot_key(many_tasks):
     assert found.agg(F.count("*"), F.sum("value")).first() == (9000, 3000 + 2 + 3 + 5)
 
 
+def test_the_visitors_of_a_hot_key_are_dealt_into_parts_that_all_meet_its_hosts(spark_at_scale):
+    def count_both(hosts, visitors):
+        return pa.table({"key": hosts["key"][:1], "n_hosts": [len(hosts)], "n_visitors": [len(visitors)]})
+
+    hosts = spark_at_scale.range(30).selectExpr("id", "id % 10 AS key")
+    visitors = spark_at_scale.range(3000).selectExpr("id", "if(id < 2900, 0, 9 + id % 2) AS key")
+    met = meet_in_tasks(hosts, visitors, "key", count_both, "key long, n_hosts long, n_visitors long", F.lit(1), 100)
+    parts = met.collect()
+    assert {part.n_hosts for part in parts} == {3} and max(part.n_visitors for part in parts) < 140
+    assert [sum(part.n_visitors for part in parts if part.key == key) for key in (0, 9, 10)] == [2900, 50, 0]
+
+
 def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
     one, other = (bounded_sample(spark.range(5000, numPartitions=n), "id", 100, 1).collect() for n in (1, 7))
     assert one == other and len(one) == 100
