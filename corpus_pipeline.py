@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ginigrid.llm import queries
 from ginigrid.llm.columns import spare_names, word_count
 from ginigrid.llm.decontamination import decontaminate
-from ginigrid.llm.mixing import mix_sources, whole_copies
+from ginigrid.llm.mixing import mix_documents
 from ginigrid.llm.simhash import drop_near_duplicates
 from ginigrid.llm.text_batches import in_small_batches
 from ginigrid.session import build_session
@@ -39,7 +39,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop the documents that consist mostly of them.
 
-    ``n_chars`` is counted again where a text was cut; all other rows are unchanged.
+    ``n_chars`` is counted again where a text was cut. All other rows are unchanged, those with a
+    null or empty text among them, and repeated rows are treated alike.
     """
     (before,) = spare_names(docs, "before")
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
@@ -54,11 +55,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until the sources have their target weights.
 
-    A document that is taken several times has as many rows, with its id. One without words has
-    none.
+    A document that is taken several times has as many rows, with its id. One whose text is null or
+    has no words has none. A null source is a source of its own, and repeated rows fare alike.
     """
-    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count().alias("size"))
-    return whole_copies(mix_sources(sized, queries.MIX)).select("row.*")
+    return mix_documents(docs, queries.MIX, word_count())
 
 
 def write_token_ids(
@@ -67,6 +67,7 @@ def write_token_ids(
     """Write every row as token ids to ``folder``, by default a new one in shared storage.
 
     Returns each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, read from the files.
+    A null or empty text is the end id alone, and each of several repeated rows is written.
     """
     return queries.written_tokens(docs, folder)
 

@@ -1,76 +1,133 @@
-"""Sharing an amount out by weights: with ceilings, or in whole seats. All arithmetic is exact."""
+"""Sharing an amount out among any number of parties: with ceilings, or in whole seats.
 
-import heapq
+A party is a row with a whole number of ``votes``, so sums over parties are exact in any order. Only
+such sums are collected. They lead to a divisor, and the outcome is a column expression by which
+every party works out its own part.
+"""
+
+import json
+import math
 from bisect import bisect_right
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
-from itertools import groupby
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def capped_shares(
-    amount: Fraction, weights: Sequence[float], caps: Sequence[int]
-) -> list[Fraction]:
-    """Shares in proportion to ``weights``; what exceeds a cap is shared among the others."""
-    exact = [Fraction(weight) for weight in weights]
-    shares, weight_left = [Fraction(0)] * len(exact), sum(exact)
-    entitled = [party for party, weight in enumerate(exact) if weight > 0]
-    for party in sorted(entitled, key=lambda party: caps[party] / exact[party]):
-        shares[party] = min(amount * exact[party] / weight_left, Fraction(caps[party]))
-        amount, weight_left = amount - shares[party], weight_left - exact[party]
-    return shares
+from ginigrid.llm.columns import array_of
+from ginigrid.operators.sequences import sorted_with_positions
+from ginigrid.workspace import materialize
 
+_VOTE_BITS = 52
+# One pass over the parties tries up to so many divisors, shared among the houses.
+_DIVISORS_PER_PASS = 1024
+_DIVISORS_PER_HOUSE = 32
 
-def sainte_lague(votes: Sequence[Fraction | int], n_seats: int) -> list[int]:
-    """Give each seat to the highest quotient ``votes / (2 * seats + 1)``; ties to the first party.
 
-    A larger house never takes a seat from anyone. The seats that a party is sure of are given at
-    once, so the work depends on the number of parties only.
-    """
-    total, sure = sum(votes), max(n_seats - len(votes), 0)
-    if total == 0:
-        return [0] * len(votes)
-    seats = [vote * sure // total for vote in votes]
+class Shares(NamedTuple):
+    """Each party's ``share`` and whether it ``is_capped``, and what both kinds get in all."""
+
+    share: Column
+    is_capped: Column
+    capped_total: int
+    open_total: Fraction
+
+
+def with_votes(parties: DataFrame) -> DataFrame:
+    """Add ``votes``: the ``weight``, 0 if null, times the power of two that makes it whole."""
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    lowest, highest = parties.agg(F.min(weight), F.max(weight)).first()
+    if not 0 <= (lowest or 0) <= (highest or 0) < math.inf:
+        raise ValueError("weights must be finite and not negative")
+    unit = math.ldexp(0.5, math.frexp(highest or 1)[1])
+    return parties.withColumn("votes", F.ceil(weight / unit * float(1 << _VOTE_BITS)))
 
-    def claim(party: int) -> tuple[Fraction, int]:
-        return -Fraction(votes[party], 2 * seats[party] + 1), party
 
-    claims = sorted(map(claim, range(len(votes))))
-    for _ in range(n_seats - sum(seats)):
-        _, party = claims[0]
-        seats[party] += 1
-        heapq.heapreplace(claims, claim(party))
-    return seats
+def capped_shares(parties: DataFrame, amount: Fraction) -> Shares:
+    """Shares in proportion to ``votes``; what exceeds a party's ``cap`` goes to the others."""
+    per_vote = 0.0
+    while True:
+        offered = F.col("votes") * per_vote
+        is_capped = (F.col("votes") > 0) & (offered >= F.col("cap"))
+        sums = F.sum(F.when(is_capped, F.col("cap"))), F.sum(F.when(~is_capped, _exact_votes()))
+        capped_total, open_votes = (int(value or 0) for value in parties.agg(*sums).first())
+        open_total = max(amount - capped_total, Fraction(0)) if open_votes else Fraction(0)
+        raised = float(open_total / max(open_votes, 1))
+        if raised <= per_vote:
+            return Shares(F.least(offered, "cap"), is_capped, capped_total, open_total)
+        per_vote = raised
 
 
-def sainte_lague_of_groups(
-    votes: Sequence[Fraction | int], members: Sequence[int], n_seats: int
-) -> tuple[list[int], list[bool], int]:
-    """:func:`sainte_lague` for groups of parties, whose ``members`` each have the group's votes.
+def sainte_lague(parties: DataFrame, houses: Sequence[int]) -> Column:
+    """A party's seats in a house of each of these sizes, as an array.
 
-    Returns the seats that each member is sure of, which groups are tied for one more, and how many
-    seats are left for the first of the tied parties.
+    Each seat goes to the highest quotient ``votes / (2 * seats + 1)``, and ties to the lowest
+    ``position``, which is unique. A larger house never takes a seat from anyone. Without any votes,
+    all seats stay empty. The work depends on the parties and houses, not on the number of seats.
     """
-    total, tied = sum(vote * count for vote, count in zip(votes, members)), [False] * len(votes)
-    if total == 0:
-        return [0] * len(votes), tied, 0
-
-    def rounded(house: int) -> list[int]:
-        return [(2 * house * vote + total) // (2 * total) for vote in votes]
-
-    def filled(house: int) -> int:
-        return sum(won * count for won, count in zip(rounded(house), members))
-
-    # Rounding moves each party by half a seat at most, and the next house adds at most one.
-    houses = range(max(n_seats - sum(members), 0), n_seats + sum(members) + 1)
-    house = houses[bisect_right(houses, n_seats, key=filled) - 1]
-    seats, spare = rounded(house), n_seats - filled(house)
-    claims = [-Fraction(vote, 2 * won + 1) for vote, won in zip(votes, seats)]
-    for _, equal in groupby(sorted(range(len(votes)), key=claims.__getitem__), claims.__getitem__):
-        groups = set(equal)
-        n_claims = sum(members[group] for group in groups)
-        if n_claims > spare:
-            return seats, [group in groups for group in range(len(votes))], spare
-        spare -= n_claims
-        for group in groups:
-            seats[group] += 1
-    return seats, tied, spare
+    kinds = materialize(parties.groupBy("votes").count())
+    n_parties, total = kinds.agg(F.sum("count"), F.sum(_exact_votes() * F.col("count"))).first()
+    if not total:
+        return F.array_repeat(F.lit(0).cast("long"), len(houses))
+    outcomes = _fitting_scales(kinds, total, n_parties, houses)
+    for house, quotient, position in _last_winners(parties, total, outcomes):
+        outcomes[house] |= {"quotient": quotient, "position": position}
+
+    def seats(outcome: Column) -> Column:
+        sure, quotient = _seats_and_claim(outcome["scale"], total)
+        wins_tie = (quotient == outcome["quotient"]) & (F.col("position") <= outcome["position"])
+        return sure + F.when((quotient > outcome["quotient"]) | wins_tie, 1).otherwise(0)
+
+    listed = array_of(outcomes, "struct<scale: bigint, quotient: double, position: bigint>")
+    return F.transform(listed, seats)
+
+
+def _fitting_scales(
+    kinds: DataFrame, total: Decimal, n_parties: int, houses: Sequence[int]
+) -> list[dict]:
+    """For each house, the largest ``scale`` whose rounded shares fit, and the seats ``spare``."""
+    # Rounding moves each party by half a seat at most.
+    margin = n_parties // 2 + 1
+    brackets = [(max(n_seats - margin, 0), n_seats + margin) for n_seats in houses]
+    steps = min(max(_DIVISORS_PER_PASS // len(houses), 2), _DIVISORS_PER_HOUSE)
+    while True:
+        scales = sorted({a + (b - a) * n // steps for a, b in brackets for n in range(steps + 1)})
+        tried = kinds.withColumn("scale", F.explode(array_of(scales, "bigint")))
+        seats = F.sum(_rounded_share(F.col("scale"), total) * F.col("count"))
+        filled = dict(tried.groupBy("scale").agg(seats).collect())
+        too_large = [bisect_right(scales, n_seats, key=filled.get) for n_seats in houses]
+        brackets = [(scales[at - 1], scales[at]) for at in too_large]
+        if all(high - low == 1 for low, high in brackets):
+            fitting = zip(houses, brackets)
+            return [{"scale": low, "spare": n_seats - filled[low]} for n_seats, (low, _) in fitting]
+
+
+def _last_winners(parties: DataFrame, total: Decimal, outcomes: list[dict]) -> list[tuple]:
+    """For each house with spare seats: its number, and the weakest claim that still gets one."""
+    if not any(outcome["spare"] for outcome in outcomes):
+        return []
+    listed = array_of(outcomes, "struct<scale: bigint, spare: bigint>")
+    in_houses = parties.select("votes", "position", F.posexplode(listed).alias("house", "outcome"))
+    _, quotient = _seats_and_claim(F.col("outcome.scale"), total)
+    claims = in_houses.select("house", quotient, "position", "outcome.spare")
+    claims = claims.toDF("house", "quotient", "party", "spare").where("spare > 0 AND quotient > 0")
+    queue = sorted_with_positions(claims, ["house"], F.desc("quotient"), "party")
+    return queue.where("position = spare").select("house", "quotient", "party").collect()
+
+
+def _seats_and_claim(scale: Column, total: Decimal) -> tuple[Column, Column]:
+    """A party's seats at this scale, and its quotient if the next scale would give it one more."""
+    sure = _rounded_share(scale, total)
+    return sure, F.when(_rounded_share(scale + 1, total) > sure, F.col("votes") / (2 * sure + 1))
+
+
+def _rounded_share(scale: Column, total: Decimal) -> Column:
+    """The seats at the divisor ``total / scale``: the quotient rounded half up, exactly."""
+    doubled = _exact_votes() * (2 * scale) + F.lit(total)
+    return F.call_function("div", doubled, F.lit(total) * 2)
+
+
+def _exact_votes() -> Column:
+    return F.col("votes").cast("decimal(19, 0)")

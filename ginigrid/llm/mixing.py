@@ -2,16 +2,18 @@
 
 Each source's documents are laid end to end in a seeded order. That *tape*, repeated for further
 epochs, is cut into blocks. Sainte-Laguë apportionment says how many blocks a source gives, and how
-many of those each shard gets, so every shard has the mix of the whole. The seed then decides which
-documents make up a source's blocks, and which of the blocks fill each shard's quota.
+many of those each shard gets, so every shard has the mix of the whole. Each shard then takes its
+quota as one run of the tape, and so the seed decides what its blocks hold.
+
+Blocks are only ever counted. A document's pieces follow from where it overlaps those runs, so its
+work is bounded by the shards and epochs, whatever its length. Sources are planned by Spark, in any
+number, and nothing that is collected grows with them.
 """
 
 import math
-import random
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,39 +21,29 @@ from pyspark.sql import functions as F
 
 from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import shuffle_partitions
-from ginigrid.llm.apportionment import capped_shares, sainte_lague
-from ginigrid.llm.columns import spare_names
-from ginigrid.llm.seating import in_source_ranges, with_count_before, with_seats
+from ginigrid.llm.apportionment import capped_shares, sainte_lague, with_votes
+from ginigrid.llm.columns import spare_names, whole_text
+from ginigrid.operators.joins import lookup_join
+from ginigrid.operators.sequences import sorted_with_positions
 from ginigrid.operators.slices import sum_before
-from ginigrid.workspace import materialize, ship_library
-
-# Up to so many sources times shards, one machine plans the mix. Beyond, tasks make the same plan.
-MAX_QUOTAS = 2_000_000
+from ginigrid.workspace import materialize, store
 
 # Blocks are made smaller until the average source fills this many, so that rounding stays slight.
 _BLOCKS_PER_SOURCE = 1000
-_PLAN = pa.struct(
-    {
-        "size": pa.int64(),
-        "target": pa.float64(),
-        "taken": pa.int64(),
-        "quota_ends": pa.list_(pa.int64()),
-        "stride": pa.int64(),
-        "shift": pa.int64(),
-    }
-)
+_PIECE = ("shard", "tape_offset", "first_token", "n_tokens")
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Recipe:
     """What to mix.
 
-    ``weights`` maps sources to weights, 0 if left out, or makes that mapping from the sources in
-    code point order, null last. They share ``budget`` times the corpus's size. No source is taken
-    more than ``max_epochs`` times; what it cannot give is shared among the others by weight.
+    ``weights`` maps sources to weights, 0 if left out. Or it gives a source's weight from a struct
+    of its ``name``, its ``size`` and its ``position``, from 1 in code point order with null last:
+    ``lambda source: source["size"] ** 0.3`` mixes by temperature. The sources share ``budget``
+    times the corpus's size. None is taken more than ``max_epochs`` times; what it cannot give is
+    shared among the others by weight.
     """
 
     weights: Weights
@@ -64,234 +56,164 @@ class Recipe:
     def __post_init__(self) -> None:
         if self.budget < 0 or min(self.max_epochs, self.n_shards, self.max_block_tokens) < 1:
             raise ValueError("the budget must not be negative, and the counts must be at least 1")
-
-
-@dataclass(frozen=True)
-class _InTurn:
-    """Weights that follow from a source's position alone, so that tasks can deal them out too."""
-
-    weights: tuple[float, ...]
-
-    def __call__(self, sources: list[Source]) -> Mapping[Source, float]:
-        return dict(zip(sources, cycle(self.weights)))
+        listed = () if callable(self.weights) else self.weights.values()
+        if not all(0 <= weight < math.inf for weight in listed):
+            raise ValueError("weights must be finite and not negative")
 
 
 def repeating_weights(*weights: float) -> Weights:
     """Give the sources these weights in turn."""
-    return _InTurn(weights or (0,))
+    in_turn = [float(weight) for weight in weights or (0,)]
+    return lambda source: F.get(F.lit(in_turn), (source["position"] - 1) % len(in_turn))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Say what the mix takes from each row (``doc_id``, ``source``, and ``size`` in tokens).
 
-    Adds its source's ``source_size`` and ``target``; its ``pieces``, each with the ``shard`` and
-    the source's ``block`` that it belongs to, its ``first_token`` and ``n_tokens``; and ``taken``,
-    their sum. Only the document at which a source's last block ends is taken in part.
+    Adds its source's ``source_size`` and ``target``; its ``pieces``, each with its ``shard``, its
+    ``tape_offset``, and its ``first_token`` and ``n_tokens`` in the document; and ``taken``, their
+    sum. Only the document at which a source's last block ends is taken in part.
 
-    Every row comes back and counts, repeats too. A null source is a source of its own; a null or
-    negative size counts as 0, and nothing is taken. The result does not depend on partitioning.
-    There may be any number of sources, but a weight function of your own gets all their names.
+    Every row comes back and counts, repeats too, and no rows give none. A null source is a source
+    of its own; a null or negative size counts as 0, and nothing is taken. The result does not
+    depend on partitioning.
     """
     stretch, draw, length, start, plan = spare_names(
         docs, "stretch", "draw", "length", "start", "plan"
     )
     # The leading bits of the draw cut even the largest tape into stretches for all tasks.
     spare_bits = 64 - (8 * shuffle_partitions(docs.sparkSession)).bit_length()
-    source = F.col("source").cast("string").alias("source")
     drawn = (
-        docs.withColumn(length, F.greatest(F.col("size").cast("long"), F.lit(0)))
-        .withColumn(draw, F.xxhash64(F.lit(recipe.seed), "doc_id", length))
-        .withColumn(stretch, F.struct(source, F.shiftright(draw, spare_bits).alias("number")))
+        docs.withColumn(length, _length(F.col("size")))
+        .withColumn(draw, _draw(recipe, length))
+        .withColumn(stretch, F.struct(_source(), F.shiftright(draw, spare_bits).alias("number")))
     )
     sizes = materialize(drawn.groupBy(stretch).agg(F.sum(length)).toDF("stretch", "size"))
-    block_tokens, plans = _plan_sources(sizes, recipe)
+    totals = sizes.groupBy("stretch.source").agg(F.sum("size").alias("size"))
+    plans = plan_sources(totals, recipe).select(F.struct("*").alias("plan"))
 
     along_tape = Window.partitionBy("stretch.source").orderBy("stretch.number")
-    starts = sizes.select("stretch", sum_before("size", along_tape)).toDF(stretch, start)
+    starts = sizes.select("stretch", sum_before("size", along_tape))
+    planned = starts.join(plans, F.expr("stretch.source <=> plan.source"))
     before = sum_before(length, Window.partitionBy(stretch).orderBy(draw, "doc_id"))
-    plans = plans.select(F.struct("source", "plan.*").alias(plan))
-    placed = (
-        drawn.join(starts.hint("shuffle_hash"), stretch)
-        .withColumn(start, F.col(start) + before)
-        .join(plans, F.col(f"{stretch}.source").eqNullSafe(F.col(f"{plan}.source")))
-    )
-    pieces = _pieces(F.col(start), F.col(length), F.col(plan), block_tokens, recipe)
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda sum_, one: sum_ + one["n_tokens"])
+    placed = drawn.join(planned.toDF(stretch, start, plan).hint("shuffle_hash"), stretch)
+    added = {
+        "source_size": F.col(plan)["size"],
+        "target": F.col(plan)["target"],
+        "pieces": _pieces(F.col(start), F.col(length), F.col(plan), recipe),
+    }
     return (
-        placed.withColumns(
-            {"source_size": F.col(plan)["size"], "target": F.col(plan)["target"], "pieces": pieces}
-        )
-        .withColumn("taken", taken)
+        placed.withColumn(start, F.col(start) + before)
+        .withColumns(added)
+        .withColumn("taken", F.expr("aggregate(pieces.n_tokens, 0L, (a, b) -> a + b)"))
         .drop(stretch, draw, length, start, plan)
     )
 
 
-def whole_copies(mixed: DataFrame) -> DataFrame:
-    """A row for each time that a document is taken, for consumers that cannot use part of one.
+def write_mixed_shards(mixed: DataFrame, folder: str) -> None:
+    """Write the result of :func:`mix_sources` to a new folder, as Parquet under ``shard=<n>``.
 
-    The one partial copy of each source counts if at least half of it is taken.
+    A row is a piece, with the fields of the piece and the other columns of its document. Every
+    shard holds its quota of every source, with the sources interleaved at random.
     """
-    (copy,) = spare_names(mixed, "copy")
-    n_copies = F.expr("IF(taken > 0, int((2 * taken + size) DIV (2 * size)), 0)")
-    return mixed.withColumn(copy, F.explode(F.array_repeat(F.lit(0), n_copies))).drop(copy)
-
-
-def _plan_sources(stretches: DataFrame, recipe: Recipe) -> tuple[int, DataFrame]:
-    """The size of a block, and for each source how its blocks are dealt."""
-    totals = stretches.groupBy("stretch.source").agg(F.sum("size").alias("size"))
-    few = MAX_QUOTAS // recipe.n_shards
-    size_of = dict(totals.limit(few + 1).collect())
-    if len(size_of) > few:
-        return _plan_in_tasks(in_source_ranges(totals), recipe)
-    sources = sorted(size_of, key=lambda source: (source is None, source))
-    sizes = [size_of[source] for source in sources]
-    caps = [recipe.max_epochs * size for size in sizes]
-    targets = capped_shares(Fraction(recipe.budget) * sum(sizes), _weights(recipe, sources), caps)
-
-    block_tokens = _block_tokens(sum(targets), len(sources), recipe)
-    blocks = _apportion_blocks(targets, caps, block_tokens)
-    quota_ends = zip(*(sainte_lague(blocks, seats) for seats in _houses(sum(blocks), recipe)))
-    plans = [
-        (size, float(target), min(ends[-1] * block_tokens, cap), ends)
-        + _permutation(ends[-1], f"{recipe.seed} {source!r}")
-        for source, size, target, cap, ends in zip(sources, sizes, targets, caps, quota_ends)
-    ]
-    table = pa.table({"source": pa.array(sources, pa.string()), "plan": pa.array(plans, _PLAN)})
-    return block_tokens, F.broadcast(stretches.sparkSession.createDataFrame(table))
-
-
-def _plan_in_tasks(totals: DataFrame, recipe: Recipe) -> tuple[int, DataFrame]:
-    """The same plan, for which only the distinct pairs of size and weight are collected."""
-    weights, weighted = _with_weight_numbers(totals, recipe)
-    kinds = weighted.groupBy("size", "weight").count().toArrow()
-    sizes, numbers, members = (column.to_pylist() for column in kinds.columns)
-    joint_sizes = [size * count for size, count in zip(sizes, members)]
-    shares = capped_shares(
-        Fraction(recipe.budget) * sum(joint_sizes),
-        [Fraction(weights[number]) * count for number, count in zip(numbers, members)],
-        [recipe.max_epochs * size for size in joint_sizes],
-    )
-    targets = [share / count for share, count in zip(shares, members)]
-    competes = [target < recipe.max_epochs * size for target, size in zip(targets, sizes)]
-    votes = [target if is_open else 0 for target, is_open in zip(targets, competes)]
-
-    block_tokens = _block_tokens(sum(shares), sum(members), recipe)
-    house = round(Fraction(sum(vote * count for vote, count in zip(votes, members)), block_tokens))
-    kinds = kinds.drop_columns("count")
-    aims = kinds.append_column("target", [list(map(float, targets))])
-    aims = totals.sparkSession.createDataFrame(aims.append_column("competes", [competes]))
-    available = F.expr(f"({recipe.max_epochs} * size + {block_tokens - 1}) DIV {block_tokens}")
-    blocks = F.least(F.when(F.col("competes"), F.col("seats")), available).alias("blocks")
-    seated = with_seats(weighted, kinds, votes, members, [house]).join(aims, kinds.column_names)
-    apportioned = materialize(seated.select("source", "part", "size", "target", blocks))
-    return block_tokens, _deal_in_tasks(apportioned, block_tokens, recipe)
-
-
-def _deal_in_tasks(sources: DataFrame, block_tokens: int, recipe: Recipe) -> DataFrame:
-    """The plans of sources whose ``blocks`` are known."""
-    kinds, seed = sources.groupBy("blocks").count().toArrow(), recipe.seed
-    blocks, members = (column.to_pylist() for column in kinds.columns)
-    houses = _houses(sum(won * count for won, count in zip(blocks, members)), recipe)
-    quotas = (
-        with_seats(sources, kinds.select(["blocks"]), blocks, members, houses)
-        .groupBy("source", "size", "target", "blocks")
-        .agg(F.sort_array(F.collect_list("seats")).alias("quota_ends"))
-    )
-    ship_library(sources.sparkSession)
-
-    @F.arrow_udf("array<bigint>")
-    def permutations(names: pa.Array, counts: pa.Array) -> pa.Array:
-        pairs = zip(names.to_pylist(), counts.to_pylist())
-        drawn = [_permutation(count, f"{seed} {source!r}") for source, count in pairs]
-        return pa.array(drawn, pa.list_(pa.int64()))
-
-    taken = F.least(F.col("blocks") * block_tokens, recipe.max_epochs * F.col("size"))
-    plans = quotas.withColumn("drawn", permutations("source", "blocks")).withColumns(
-        {"taken": taken, "stride": F.col("drawn")[0], "shift": F.col("drawn")[1]}
-    )
-    return materialize(plans.select("source", F.struct(*_PLAN.names).alias("plan")))
+    (piece,) = spare_names(mixed, "piece")
+    exploded = mixed.withColumn(piece, F.explode("pieces"))
+    rows = exploded.withColumns({name: F.col(piece)[name] for name in _PIECE}).drop(piece, "pieces")
+    interleaved = rows.orderBy("shard", F.xxhash64("source", "tape_offset"))
+    interleaved.write.partitionBy("shard").parquet(folder)
 
 
-def _with_weight_numbers(totals: DataFrame, recipe: Recipe) -> tuple[list[float], DataFrame]:
-    """A list of weights, and the sources with the place of their own in it as ``weight``."""
-    given = recipe.weights
-    if isinstance(given, _InTurn):
-        turn = F.col("n_before") % len(given.weights)
-        numbered = with_count_before(totals, F.lit(True)).withColumn("weight", turn)
-        return _checked(given.weights), materialize(numbered.drop("n_before"))
-    if callable(given):
-        given = given(totals.select("source").toArrow()["source"].sort().to_pylist())
-    weights = _checked(dict.fromkeys([0, *given.values()]))
-    place = {weight: number for number, weight in enumerate(weights)}
-    numbers = pa.array([place[weight] for weight in given.values()], pa.int64())
-    table = pa.table({"named": pa.array(list(given), pa.string()), "weight": numbers})
-    listed = totals.sparkSession.createDataFrame(table)
-    numbered = totals.join(listed, F.col("source").eqNullSafe(F.col("named")), "left")
-    return weights, materialize(numbered.drop("named").fillna({"weight": 0}))
+def mix_documents(docs: DataFrame, recipe: Recipe, size: Column) -> DataFrame:
+    """A row of ``docs`` for each time that the mix takes it, for those who cannot use part of one.
 
+    The one partial copy of each source counts if at least half of it is taken. The mix is planned
+    on ids and sizes, which leaves one cut in each source's seeded order. Every document compares
+    its own draw with that cut, so no text is shuffled while the cuts can be broadcast.
 
-def _weights(recipe: Recipe, sources: list[Source]) -> list[float]:
-    given = recipe.weights(sources) if callable(recipe.weights) else recipe.weights
-    _checked(given.values())
-    return [given.get(source, 0) for source in sources]
+    A row without an id goes by its ``text``. Rows with the same id and ``size`` are taken equally
+    often, and a row whose size is null or 0 never. No rows give none.
+    """
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
+    packed = docs.select(F.struct("*"), identity, _source(), _length(size))
+    packed = packed.toDF("row", "doc_id", "source", "size").withColumn("tape", F.struct("source"))
+    mixed = mix_sources(store(packed.drop("row"), "sizes"), recipe).where("size > 0")
+    n_copies = F.expr("int((2 * taken + size) DIV (2 * size)) AS n_copies")
+    last_of_most = F.max(F.struct(n_copies, _draw(recipe, "size").alias("draw"))).alias("cut")
+    cuts = materialize(mixed.groupBy("tape").agg(last_of_most, F.count("*").alias("n_rows")))
+    longest_name = cuts.agg(F.max(F.octet_length("tape.source"))).first()[0] or 0
+    with_cuts = lookup_join(packed, cuts, ["tape"], "inner", "n_rows", 1 + longest_name // 50)
+    wanted = F.col("cut.n_copies") - (_draw(recipe, "size") > F.col("cut.draw")).cast("int")
+    copies = F.array_repeat(F.lit(0), F.when(F.col("size") > 0, wanted))
+    return with_cuts.select("row", F.explode(copies)).select("row.*")
+
+
+def plan_sources(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """From a row per ``source`` with its ``size``: its ``target``, and its ``shard_ends``.
+
+    These say how many of the source's tokens the shards up to each one hold together. They are
+    whole blocks, but for the last block of a source that gives all it may.
+    """
+    ordered = sorted_with_positions(totals, [], F.asc_nulls_last("source"))
+    weighted = with_votes(materialize(_with_weights(ordered, recipe.weights)))
+    sources = weighted.withColumn("cap", recipe.max_epochs * F.col("size"))
+    n_sources, corpus_size = sources.agg(F.count("*"), F.sum("size")).first()
+    shares = capped_shares(sources, Fraction(recipe.budget) * (corpus_size or 0))
+    fitting = (shares.capped_total + shares.open_total) // (_BLOCKS_PER_SOURCE * max(n_sources, 1))
+    block_tokens = min(max(fitting, 1), recipe.max_block_tokens)
 
+    # A source at its cap gives all its blocks. The others compete for the rest.
+    aimed = sources.withColumns({"target": shares.share, "is_capped": shares.is_capped})
+    competing = aimed.withColumn("votes", F.expr("if(is_capped, 0, votes)"))
+    won = sainte_lague(competing, [round(shares.open_total / block_tokens)])[0]
+    available = F.expr(f"(cap + {block_tokens - 1}) DIV {block_tokens}")
+    blocks = F.least(F.when(~F.col("is_capped"), won), available)
+    apportioned = materialize(competing.withColumn("votes", blocks))
 
-def _checked(weights: Collection[float]) -> list[float]:
-    if not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("weights must be finite and not negative")
-    return list(weights)
+    # A growing house never takes seats back, so the differences between these are the quotas.
+    n_blocks = apportioned.agg(F.sum("votes")).first()[0] or 0
+    houses = [n_blocks * (shard + 1) // recipe.n_shards for shard in range(recipe.n_shards)]
+    dealt = sainte_lague(apportioned, houses)
+    ends = F.transform(dealt, lambda count: F.least(count * block_tokens, "cap"))
+    return materialize(apportioned.select("source", "size", "target", ends.alias("shard_ends")))
 
 
-def _block_tokens(n_tokens: Fraction, n_sources: int, recipe: Recipe) -> int:
-    fitting = n_tokens // (_BLOCKS_PER_SOURCE * max(n_sources, 1))
-    return min(max(fitting, 1), recipe.max_block_tokens)
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        source = F.struct(F.col("source").alias("name"), "size", "position")
+        return sources.withColumn("weight", weights(source))
+    columns = [pa.array(list(weights), pa.string()), pa.array(weights.values(), pa.float64())]
+    listed = sources.sparkSession.createDataFrame(pa.table(columns, names=["name", "weight"]))
+    return sources.join(listed, F.expr("source <=> name"), "left").drop("name")
 
 
-def _houses(n_blocks: int, recipe: Recipe) -> list[int]:
-    """A growing house never takes seats back, so the differences between these are the quotas."""
-    return [n_blocks * (shard + 1) // recipe.n_shards for shard in range(recipe.n_shards)]
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
 
 
-def _apportion_blocks(
-    targets: Sequence[Fraction], caps: Sequence[int], block_tokens: int
-) -> list[int]:
-    """A source at its cap gives all its blocks, the last perhaps short. The others compete."""
-    votes = [target if target < cap else 0 for target, cap in zip(targets, caps)]
-    seats = sainte_lague(votes, round(Fraction(sum(votes), block_tokens)))
-    available = [-(-cap // block_tokens) for cap in caps]
-    return [
-        min(won, most) if target < cap else most
-        for won, most, target, cap in zip(seats, available, targets, caps)
-    ]
+def _length(size: Column) -> Column:
+    return F.greatest(size.cast("long"), F.lit(0))
 
 
-def _permutation(n_blocks: int, seed: str) -> tuple[int, int]:
-    """Stride and shift for which ``(block * stride + shift) % n_blocks`` is a seeded shuffle."""
-    draws, count = random.Random(seed), max(n_blocks, 1)
-    while True:
-        stride = draws.randint(1, min(count, (1 << 62) // count))
-        if math.gcd(stride, count) == 1:
-            return stride, draws.randrange(count)
+def _draw(recipe: Recipe, length: str) -> Column:
+    """What orders the documents on a tape."""
+    return F.xxhash64(F.lit(recipe.seed), "doc_id", length)
 
 
-def _pieces(start: Column, size: Column, plan: Column, block_tokens: int, recipe: Recipe) -> Column:
-    """Where the copies of a document at ``start`` on the tape overlap the blocks taken."""
+def _pieces(start: Column, size: Column, plan: Column, recipe: Recipe) -> Column:
+    """Where the copies of a document at ``start`` on the tape overlap the runs of the shards."""
+    ends = plan["shard_ends"]
 
     def of_epoch(epoch: Column) -> Column:
         begin = epoch * plan["size"] + start
-        end = F.least(begin + size, plan["taken"])
-
-        def in_block(block: Column) -> Column:
-            first = F.greatest(begin, block * block_tokens)
-            turn = (block * plan["stride"] + plan["shift"]) % F.element_at(plan["quota_ends"], -1)
-            return F.struct(
-                count_at_most(plan["quota_ends"], recipe.n_shards, turn).alias("shard"),
-                block.alias("block"),
-                (first - begin).alias("first_token"),
-                (F.least(end, (block + 1) * block_tokens) - first).alias("n_tokens"),
-            )
-
-        blocks = F.sequence(F.floor(begin / block_tokens), F.floor((end - 1) / block_tokens))
-        return F.when(begin < end, F.transform(blocks, in_block)).otherwise(F.array())
+        end = F.least(begin + size, F.element_at(ends, -1))
+
+        def in_shard(shard: Column) -> Column:
+            first = F.greatest(begin, F.get(ends, shard - 1))
+            fields = shard, first, first - begin, F.least(end, F.get(ends, shard)) - first
+            return F.struct(*[value.alias(name) for value, name in zip(fields, _PIECE)])
+
+        shards = F.sequence(*[count_at_most(ends, recipe.n_shards, at) for at in (begin, end - 1)])
+        met = F.filter(F.transform(shards, in_shard), lambda piece: piece["n_tokens"] > 0)
+        return F.when(begin < end, met).otherwise(F.array())
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)), of_epoch))

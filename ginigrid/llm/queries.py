@@ -116,10 +116,16 @@ def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words the mix takes, when sources weigh 5, 2 and 1 in turn."""
+    """How many of each document's words the mix takes, when sources weigh 5, 2 and 1 in turn.
+
+    ``shard_words`` says where they go: ``3:120,9:45`` is 120 words to shard 3 and 45 to shard 9.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = store(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    return mix_sources(sized, MIX).select("doc_id", "size", "source_size", "target", "taken")
+    dealt = "array_join(transform(pieces, p -> concat(p.shard, ':', p.n_tokens)), ',')"
+    return mix_sources(sized, MIX).selectExpr(
+        "doc_id", "size", "source_size", "target", "taken", f"{dealt} AS shard_words"
+    )
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

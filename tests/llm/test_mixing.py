@@ -1,84 +1,188 @@
-"""Mixing sources by apportionment."""
+"""Mixing sources by apportionment, against plain versions that give out seats and tokens one by one."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ginigrid.llm import mixing
-from ginigrid.llm.apportionment import capped_shares, sainte_lague, sainte_lague_of_groups
-from ginigrid.llm.mixing import Recipe, mix_sources, repeating_weights, whole_copies
-from tests.llm.corpus import busiest_task_share, keeps_clashing_columns, table, with_clashing_columns
+from ginigrid.llm.apportionment import capped_shares, sainte_lague
+from ginigrid.llm.columns import word_count
+from ginigrid.llm.mixing import Recipe, mix_documents, mix_sources, plan_sources, repeating_weights, write_mixed_shards
+from tests.llm.corpus import busiest_task_share, keeps_clashing_columns, plan_of, table, with_clashing_columns
 
 SIZED = "doc_id bigint, source string, size bigint"
 
 
-@settings(max_examples=300)
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=6).filter(any), st.integers(0, 80))
-def test_seats_equal_those_given_one_by_one(votes, n_seats):
-    seats = [0] * len(votes)
+def seats_one_by_one(votes, n_seats):
+    """The seats of every house from 0 up to ``n_seats``."""
+    houses = [[0] * len(votes)]
     for _ in range(n_seats):
-        seats[max(range(len(votes)), key=lambda party: Fraction(votes[party], 2 * seats[party] + 1))] += 1
-    assert sainte_lague(votes, n_seats) == seats
+        seats = list(houses[-1])
+        seats[max(range(len(votes)), key=lambda party: Fraction(votes[party]) / (2 * seats[party] + 1))] += any(votes)
+        houses.append(seats)
+    return houses
 
 
-@settings(max_examples=500)
-@given(st.lists(st.integers(0, 9), max_size=12), st.integers(0, 80))
-def test_groups_of_equal_parties_get_the_seats_of_single_ones(votes, n_seats):
-    members = Counter(votes)
-    sure, tied, spare = sainte_lague_of_groups(list(members), list(members.values()), n_seats)
-    groups = [list(members).index(vote) for vote in votes]
-    lucky = [party for party, group in enumerate(groups) if tied[group]][:spare]
-    assert [sure[group] + (party in lucky) for party, group in enumerate(groups)] == sainte_lague(votes, n_seats)
+def plain_targets(sizes, weights, amount, max_epochs=3):
+    """Share by weight, hold those above their cap at it, and share again until none is above."""
+    held = {}
+    while True:
+        rest, weight = amount - sum(held.values()), sum(Fraction(w) for s, w in weights.items() if s not in held)
+        offers = {source: rest * Fraction(w) / (weight or 1) for source, w in weights.items() if source not in held}
+        above = {source: max_epochs * sizes[source] for source in offers if offers[source] > max_epochs * sizes[source]}
+        if not above:
+            return held | offers
+        held |= above
 
 
-def test_a_huge_house_is_quick_and_excess_is_reshared_until_none_is_above_its_cap():
-    assert sainte_lague([5, 2, 1], 8 * 10**15) == [5 * 10**15, 2 * 10**15, 10**15]
-    assert capped_shares(Fraction(100), [5, 2, 1, 0], [10, 40, 900, 900]) == [10, 40, 50, 0]
-    assert capped_shares(Fraction(100), [1, 1], [10, 0]) == [10, 0]
+def in_code_point_order(sources):
+    return sorted(sources, key=lambda source: (source is None, source))
 
 
-def test_targets_are_met_in_equal_blocks_and_every_shard_has_the_mix(spark, many_tasks):
+def seats_by_spark(spark, votes, houses):
+    parties = table(spark, "position bigint, votes bigint", enumerate(votes))
+    seats = sorted(parties.select("position", sainte_lague(parties, houses)).collect())
+    return [list(house) for house in zip(*(own for _, own in seats))]
+
+
+@pytest.fixture(scope="module")
+def uneven_rows():
     rng = random.Random(3)
     sources = ["B"] * 20 + ["a"] * 500 + ["é"] * 2000 + [None] * 900
-    rows = [(number, source, rng.randint(0, 200)) for number, source in enumerate(sources)]
+    return [(number, source, rng.randint(0, 200)) for number, source in enumerate(sources)]
+
+
+@example([0, 0])
+@example([1] * 70 + [3] * 9 + [120])
+@given(st.lists(st.integers(0, 9) | st.integers(0, 40), min_size=1, max_size=12))
+def test_seats_equal_those_given_one_by_one(spark, votes):
+    assert seats_by_spark(spark, votes, range(301)) == seats_one_by_one(votes, 300)
+
+
+def test_a_huge_house_is_quick_and_excess_is_reshared_until_none_is_above_its_cap(spark):
+    def shares(votes, caps):
+        parties = table(spark, "position int, votes bigint, cap bigint", zip(range(9), votes, caps))
+        share = capped_shares(parties, Fraction(100)).share
+        return [own for _, own in sorted(parties.select("position", share).collect())]
+
+    assert seats_by_spark(spark, [5, 2, 1], [8 * 10**15]) == [[5 * 10**15, 2 * 10**15, 10**15]]
+    assert shares([5, 2, 1, 0], [10, 40, 900, 900]) == [10, 40, 50, 0]
+    assert shares([1, 1], [10, 0]) == [10, 0]
+
+
+def test_targets_are_met_in_equal_blocks_and_every_shard_has_the_mix(spark, many_tasks, uneven_rows):
     recipe = Recipe(repeating_weights(5, 2, 1), n_shards=4, max_block_tokens=64)
-    mixed = sorted(mix_sources(table(spark, SIZED, rows), recipe).collect())
-    spread = mix_sources(table(many_tasks, SIZED, rows[::-1], partitions=7), recipe)
+    mixed = sorted(mix_sources(table(spark, SIZED, uneven_rows), recipe).collect())
+    spread = mix_sources(table(many_tasks, SIZED, uneven_rows[::-1], partitions=7), recipe)
     assert mixed == sorted(spread.collect()) and busiest_task_share(spread) < 0.1
 
     size, target = ({row.source: row[name] for row in mixed} for name in ("source_size", "target"))
-    rest = sum(row[2] for row in rows) - 3 * size["B"]
+    rest = sum(row[2] for row in uneven_rows) - 3 * size["B"]
     assert target == pytest.approx({"B": 3 * size["B"], "a": rest * 2 / 8, "é": rest / 8, None: rest * 5 / 8})
-    taken, blocks, quotas = Counter(), Counter(), Counter()
+    taken, blocks, quotas, tapes = Counter(), Counter(), Counter(), defaultdict(dict)
     for row in mixed:
         assert row.taken == sum(piece.n_tokens for piece in row.pieces) <= 3 * row.size
         taken[row.source] += row.taken
         for piece in row.pieces:
             assert 0 <= piece.first_token < piece.first_token + piece.n_tokens <= row.size
-            blocks[row.source, piece.block, piece.shard] += piece.n_tokens
             quotas[row.source, piece.shard] += piece.n_tokens
+            for step in range(piece.n_tokens):
+                tapes[row.source][piece.tape_offset + step] = (row.doc_id, piece.first_token + step)
+                blocks[row.source, (piece.tape_offset + step) // 64, piece.shard] += 1
     assert taken["B"] == target["B"] and taken == pytest.approx(target, abs=64)
     assert {tokens for (source, *_), tokens in blocks.items() if source != "B"} == {64}
     assert quotas == pytest.approx({(source, n): target[source] / 4 for source in target for n in range(4)}, abs=128)
     assert sum(row.taken % row.size > 0 for row in mixed if row.size) <= 3
+    for source, tape in tapes.items():
+        assert len(set(tape.values())) == min(size[source], taken[source])
+        assert all(tape[place] == tape[place % size[source]] for place in range(taken[source]))
 
-    reseeded = mix_sources(table(spark, SIZED, rows), Recipe(recipe.weights, max_block_tokens=64, seed=1))
+    reseeded = mix_sources(table(spark, SIZED, uneven_rows), Recipe(recipe.weights, max_block_tokens=64, seed=1))
     assert [row.taken for row in sorted(reseeded.collect())] != [row.taken for row in mixed]
 
 
-@pytest.mark.parametrize("weights", [repeating_weights(50, 2, 1), lambda names: dict.fromkeys(names[20:], 0.3)])
-def test_more_sources_than_one_machine_plans_get_the_same_mix(spark_at_scale, monkeypatch, weights):
+@pytest.mark.parametrize(
+    ("weights", "weight_of"),
+    [
+        (repeating_weights(50, 2, 1), lambda place, size: (50, 2, 1)[place % 3]),
+        (lambda source: F.when(source["position"] > 20, 0.3), lambda place, size: 0.3 * (place >= 20)),
+        (lambda source: source["size"] ** 0.5, lambda place, size: size**0.5),
+    ],
+)
+def test_the_plan_of_many_sources_equals_a_plain_one(spark_at_scale, weights, weight_of):
     rng = random.Random(4)
-    sources = [None, "é", *map(str, range(90))]
-    rows = [(number, rng.choice(sources), rng.choice([0, 700, 701, 9000])) for number in range(200)]
-    docs, recipe = table(spark_at_scale, SIZED, rows), Recipe(weights, budget=1.5, n_shards=5, max_block_tokens=64)
-    expected = mix_sources(docs, recipe).toArrow().sort_by("doc_id").to_pylist()
-    monkeypatch.setattr(mixing, "MAX_QUOTAS", 50)
-    assert mix_sources(docs, recipe).toArrow().sort_by("doc_id").to_pylist() == expected
+    sizes = {source: rng.choice([0, 100, 900, 1024, 10_000]) for source in [None, "é", *map(str, range(40))]}
+    sources, recipe = in_code_point_order(sizes), Recipe(weights, budget=1.5, n_shards=5, max_block_tokens=2)
+    plans = plan_sources(table(spark_at_scale, "source string, size bigint", sizes.items()), recipe).collect()
+
+    votes = {source: weight_of(place, sizes[source]) for place, source in enumerate(sources)}
+    targets = plain_targets(sizes, votes, Fraction(3, 2) * sum(sizes.values()))
+    assert {plan.source: plan.target for plan in plans} == pytest.approx(targets, rel=1e-12)
+    competing = [source for source in sources if 0 < targets[source] < 3 * sizes[source]]
+    claims = [(-votes[s] / (2 * seat + 1), sources.index(s)) for s in competing for seat in range(int(targets[s]))]
+    won = Counter(sources[place] for _, place in sorted(claims)[: round(sum(map(targets.get, competing)) / 2)])
+    blocks = {source: won[source] if source in competing else int(targets[source]) // 2 for source in sources}
+    queue = sorted((-n / (2 * seat + 1), place) for place, n in enumerate(blocks.values()) for seat in range(n))
+    houses = [Counter(sources[place] for _, place in queue[: len(queue) * shard // 5]) for shard in range(1, 6)]
+    assert {plan.source: plan.shard_ends for plan in plans} == {s: [2 * house[s] for house in houses] for s in sources}
+
+
+def test_neither_pieces_nor_what_is_collected_grow_with_words_or_sources(spark, monkeypatch):
+    docs = spark.range(5001).selectExpr("id AS doc_id", "string(id) AS source", "if(id = 0, 1000000, 1500) AS size")
+    n_rows = []
+    for name in ("collect", "toArrow"):
+
+        def counted(rows, fetch=getattr(type(docs), name)):
+            n_rows.append(len(fetched := fetch(rows)))
+            return fetched
+
+        monkeypatch.setattr(type(docs), name, counted)
+    mixed = mix_sources(docs, Recipe(lambda source: source["size"] * (1 + source["position"] % 7)))
+    assert max(n_rows) <= 16 * 33
+    rows = sorted(mixed.collect())
+    assert max(len(row.pieces) for row in rows) <= 16 + 2 and len(rows[0].pieces) == 16
+    assert all(abs(row.taken - row.target) <= max(1, row.target / 1000) for row in rows)
+
+
+def test_written_shards_each_hold_the_mix(spark, uneven_rows, tmp_path):
+    recipe = Recipe({"a": 1, "é": 2, None: 5}, budget=0.5, n_shards=4, max_block_tokens=16)
+    mixed = mix_sources(with_clashing_columns(table(spark, SIZED, uneven_rows)), recipe)
+    write_mixed_shards(mixed, f"{tmp_path}/mix")
+    eighth, written = sum(row[2] for row in uneven_rows) / 2 / 4 / 8, Counter()
+    for shard in range(4):
+        pieces, tokens = pq.read_table(f"{tmp_path}/mix/shard={shard}").to_pylist(), Counter()
+        for piece in pieces:
+            tokens[piece["source"]] += piece["n_tokens"]
+            written[piece["doc_id"]] += piece["n_tokens"]
+        assert tokens == pytest.approx({"a": eighth, "é": 2 * eighth, None: 5 * eighth}, abs=32)
+        assert sum(a["source"] != b["source"] for a, b in pairwise(pieces)) > len(pieces) / 3
+        assert keeps_clashing_columns(pieces)
+    assert written == {row.doc_id: row.taken for row in mixed.where("taken > 0").collect()}
+
+
+def test_whole_documents_follow_the_plan_and_a_partial_copy_counts_from_half(any_scale, uneven_rows):
+    rows = [(number, source and f"{source}{number % 9}", size) for number, source, size in uneven_rows]
+    docs, recipe = table(any_scale, SIZED, rows), Recipe(repeating_weights(5, 2, 1))
+    shares = {row.doc_id: Fraction(row.taken, row.size or 1) for row in mix_sources(docs, recipe).collect()}
+    assert {share % 1 >= 0.5 for share in shares.values() if share % 1} == {True, False}
+    copies = mix_documents(docs.withColumn("text", F.expr("repeat('w ', size)")), recipe, word_count())
+    assert Counter(row.doc_id for row in copies.collect()) == +Counter({i: int(s + 0.5) for i, s in shares.items()})
+
+
+def test_whole_documents_are_mixed_without_a_shuffle_however_odd(spark, capsys):
+    long = "w " * 1_000_000
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None), (3, "a", " "), (4, None, long)]
+    docs = with_clashing_columns(table(spark, "doc_id bigint, source string, text string", rows))
+    copies = mix_documents(docs, Recipe({"a": 1, None: 1}), word_count())
+    assert "hashpartitioning" not in plan_of(copies, capsys)
+    collected = copies.collect()
+    assert Counter(row.text for row in collected) == {"x y": 6, "z": 3, long: 1} and keeps_clashing_columns(collected)
 
 
 def test_odd_rows_count_and_come_back(spark):
@@ -88,18 +192,15 @@ def test_odd_rows_count_and_come_back(spark):
     assert sorted((row.source, row.target, row.taken) for row in collected) == [
         ("a", 90, 0), ("a", 90, 30), ("a", 90, 30), ("a", 90, 30), ("empty", 0, 0), ("unwanted", 0, 0),
     ]
-    copies = whole_copies(mixed).collect()
-    assert Counter(row.doc_id for row in copies) == {1: 6, None: 3} and keeps_clashing_columns(collected + copies)
-
-
-def test_a_partial_copy_counts_from_half(spark):
-    mixed = table(spark, "doc_id bigint, size bigint, taken bigint", [(1, 10, 4), (2, 10, 5), (3, 10, 24), (4, 0, 0)])
-    assert sorted(row.doc_id for row in whole_copies(mixed).collect()) == [2, 3, 3]
+    assert keeps_clashing_columns(collected)
 
 
 def test_no_documents_give_no_rows_and_bad_recipes_are_refused(spark):
     assert mix_sources(table(spark, SIZED, []), Recipe(repeating_weights(1))).collect() == []
-    with pytest.raises(ValueError, match="weights"):
-        mix_sources(table(spark, SIZED, []), Recipe({"a": -1}))
+    for weight in (-1, float("nan"), float("inf")):
+        with pytest.raises(ValueError, match="weights"):
+            Recipe({"a": weight})
+        with pytest.raises(ValueError, match="weights"):
+            mix_sources(table(spark, SIZED, [(1, "a", 1), (2, "b", 1)]), Recipe(repeating_weights(1, weight)))
     with pytest.raises(ValueError, match="budget"):
         Recipe({}, n_shards=0)

@@ -15,6 +15,14 @@ from tests.llm.test_tokens import WORD_BPE, library_ids
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PASSAGE = prose(5000, 20).rstrip(".,")
 COPY, NEAR_COPY, LONG, LEAKING, ALL_LEAK, NO_TEXT = range(1000, 1006)
+ALL_NULL, NULL_TEXT, EMPTY, REPEATED, _, WITHOUT_ID, HUGE = ODD_ROWS = [
+    (None, None, None, None, None),
+    (2001, None, "en", "odd", None),
+    (2002, "", None, None, 0),
+    *[(2003, prose(2003), "en", "odd", 5)] * 2,
+    (None, prose(2004), None, None, None),
+    (2005, f"{prose(2005, 200_000)} {PASSAGE}", "en", "huge", 7),
+]
 
 
 def write_folder(spark, folder, rows):
@@ -75,6 +83,47 @@ def test_every_mixed_row_is_written_as_token_ids(stages):
     assert ids(stages[4]) == ids(stages[3])
 
 
+@pytest.fixture(scope="module")
+def alone(spark, tmp_path_factory):
+    """Runs one stage on odd rows that no earlier stage has screened, and returns what became of them."""
+    folder = tmp_path_factory.mktemp("odd-corpus")
+    columns = write_folder(spark, folder, [(n, text_of(n), "en", "plain", 1) for n in range(300)] + ODD_ROWS)
+
+    def run(stage):
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        assert stage(spark, docs.limit(0), str(folder)).collect() == []
+        result = stage(spark, docs, str(folder))
+        odd = [row for row in result.collect() if row.doc_id not in range(300)]
+        assert stage is corpus_pipeline.write_token_ids or (result.columns == columns and keeps_clashing_columns(odd))
+        return Counter(row[:5] for row in odd)
+
+    return run
+
+
+def test_the_quality_stage_alone_judges_odd_rows_by_their_text(alone):
+    kept = alone(corpus_pipeline.keep_good_documents)
+    assert (kept[REPEATED], kept[WITHOUT_ID]) == (2, 1) and kept[ALL_NULL] == kept[NULL_TEXT] == kept[EMPTY]
+
+
+def test_the_near_copy_stage_alone_keeps_one_text_without_words_and_one_of_each_repeat(alone):
+    assert alone(corpus_pipeline.keep_one_of_near_copies) == dict.fromkeys([NULL_TEXT, REPEATED, WITHOUT_ID, HUGE], 1)
+
+
+def test_the_benchmark_stage_alone_leaves_odd_rows_as_they_are(alone):
+    cut = HUGE[1].replace(PASSAGE, "…")
+    expected = [*ODD_ROWS[:-1], (HUGE[0], cut, *HUGE[2:4], len(cut))]
+    assert alone(corpus_pipeline.remove_benchmark_passages) == Counter(expected)
+
+
+def test_the_mixing_stage_alone_leaves_out_texts_without_words(alone):
+    assert alone(corpus_pipeline.mix_to_weights) == {REPEATED: 6, WITHOUT_ID: 3, HUGE: 1}
+
+
+def test_the_token_stage_alone_writes_every_odd_row(alone):
+    written = Counter((doc_id, n_tokens) for doc_id, _, n_tokens, _ in alone(corpus_pipeline.write_token_ids))
+    assert written == Counter((row[0], len(library_ids(WORD_BPE)(row[1] or "")) + 1) for row in ODD_ROWS)
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from itertools import cycle
 
 import duckdb
 import numpy as np
@@ -15,6 +16,7 @@ from ginigrid.llm.simhash import fingerprint_of
 from ginigrid.sql_definitions import sql_definition
 from tests.comparing import assert_same_table
 from tests.llm.corpus import prose
+from tests.llm.test_mixing import in_code_point_order, plain_targets
 from tests.llm.test_simhash import distance, smallest_reachable
 from tests.llm.test_tokens import library_ids
 
@@ -117,7 +119,11 @@ def test_each_source_comes_near_its_target(spark, sample_data, sample, texts):
     mixed = queries.mix_report(spark, sample_data).toPandas().merge(sample("documents"))
     assert dict(zip(mixed.doc_id, mixed["size"])) == {i: len(t.encode().split()) for i, t in texts.items()}
     sources = mixed.groupby("source", dropna=False).agg(target=("target", "first"), taken=("taken", "sum"))
-    assert sources.target.sum() == pytest.approx(mixed["size"].sum())
+    sizes = {source: int(size) for source, size in mixed.groupby("source")["size"].sum().items()}
+    weights = dict(zip(in_code_point_order(sizes), cycle([5, 2, 1])))
+    assert sources.target.to_dict() == pytest.approx(plain_targets(sizes, weights, sum(sizes.values())), rel=1e-12)
+    dealt = mixed.shard_words.str.extractall(r"(?P<shard>\d+):(?P<words>\d+)").astype(int)
+    assert dealt.groupby("shard").words.sum().tolist() == pytest.approx([mixed.taken.sum() / 16] * 16, rel=0.005)
     assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.005)
 
 
