@@ -70,7 +70,7 @@ class HammingBall:
     """The codes around one query, retrieved shell by shell as the ``radius`` grows."""
 
     def __init__(self, tables: SubstringTables, code: np.ndarray) -> None:
-        self.radius = -1
+        self.radius, self.n_retrieved = -1, 0
         self._tables, self._code = tables, code
         self._distances = np.full(tables.words.shape[1], _NOT_RETRIEVED, np.uint8)
 
@@ -82,6 +82,7 @@ class HammingBall:
         is_hit = np.zeros(len(self._distances), bool)
         is_hit[self._tables.rows_in(probed)] = True
         rows = np.flatnonzero(is_hit & (self._distances == _NOT_RETRIEVED))
+        self.n_retrieved += len(rows)
         self._distances[rows] = sum(
             np.bitwise_count(words.take(rows) ^ word)
             for words, word in zip(self._tables.words, self._code.view(np.uint64))

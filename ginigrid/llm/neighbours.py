@@ -1,93 +1,104 @@
 """Approximate nearest neighbours by largest inner product, through multi-index hashing.
 
-The index is dealt at random into segments of bounded size. A task meets one segment with one block
-of queries: it retrieves every code within a Hamming radius and reranks those by their true vectors.
-The radius follows from the score that a neighbour has to beat. Segments are searched in growing
-waves, and what one wave finds narrows the radius, and the output, of the next.
+The index is cut into segments of bounded size, each of vectors that are about equally long and that
+point alike. In a segment, a query retrieves every code within a Hamming radius and reranks those by
+their true vectors. The radius follows from its *floor*, the score that a neighbour has to beat.
+
+A query first visits its most promising segment, which gives it a floor. A directory of
+:mod:`~ginigrid.llm.cones` then routes it to the other segments that could beat that floor, and to
+no others. Those are visited in growing waves, each of which raises the floor for the next.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from ginigrid.llm import binary_codes
-from ginigrid.llm.binary_codes import N_SUBSTRINGS, HammingBall, SubstringTables
-from ginigrid.llm.spreading import bounded_sample
+from ginigrid.llm import binary_codes, cones, segments
+from ginigrid.llm.segments import SearchEffort, as_lists, matrix
+from ginigrid.llm.spreading import bounded_sample, meet_in_tasks
+from ginigrid.operators.sequences import sorted_with_positions
 from ginigrid.workspace import ship_library, store
 
 MAX_TRAINING_ROWS = 10_000
 
+_MAX_LANDMARKS = 4096
+# Lengths within a band differ by less than the square root of two.
+_BANDS_PER_DOUBLING = 2
+_N_BANDS = 1 << 13
+_N_WIDTHS = 1 << 5
+# A task holds the axes of a page of cones, which have about this many numbers.
+_PAGE_NUMBERS = 1 << 21
 _WAVE_GROWTH = 8
-_RADIUS_STEP = 24
 _MIN_BLOCK_ROWS = 64
-_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``entries`` (``vec_id``, ``vector``, ``code``, ``segment``) and their codes' rotation."""
+    """The stored ``entries``, and the rotation that gives their codes.
+
+    An entry has its ``vec_id``, ``vector``, ``code``, ``digest`` and ``segment``. Some also carry a
+    ``cone`` of their segment.
+    """
 
     entries: DataFrame
     rotation: np.ndarray = field(repr=False)
-    n_segments: int
 
     def search(
-        self, queries: DataFrame, k: int, deviations: float = 1.5, block_rows: int = 32_768
+        self,
+        queries: DataFrame,
+        k: int,
+        deviations: float = 1.5,
+        block_rows: int = 32_768,
+        effort: SearchEffort | None = None,
     ) -> DataFrame:
         """The ``k`` nearest found for each query (``vec_id``, ``embedding``), or all if fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in
         double precision. Ties go to the smaller id, and the entry with the query's own id is left
-        out. Queries are screened as in :func:`build_index`. More ``deviations`` widen the radius;
-        at 1.5 the last neighbour is found about 93 times in 100, and nearer ones more often.
+        out. Queries are screened as in :func:`build_index`; without any, or with an empty index,
+        there are no rows. More ``deviations`` widen the radius; at 1.5 the last neighbour is found
+        about 93 times in 100, and nearer ones more often. A task takes ``block_rows`` queries.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        asked = store(_with_codes(_usable(queries), self.rotation), "queries")
-        asked, n_queries = asked.withColumnRenamed("vec_id", "query_id"), asked.count()
-        cores = asked.sparkSession.sparkContext.defaultParallelism
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        unranked = {"floor": F.lit(-math.inf), "floor_id": F.lit(np.iinfo(np.int64).max)}
-        asking, best = asked.withColumns(unranked), None
-        for segments in _waves(self.n_segments):
-            # Every block takes a copy of the segments, so there are only enough to use all cores.
-            useful = min(cores / len(segments), n_queries / _MIN_BLOCK_ROWS)
-            n_blocks = math.ceil(max(n_queries / block_rows, useful, 1))
-            found = self._search_segments(asking, n_blocks, segments, k, deviations)
-            if best is not None:
-                found = found.unionByName(best.drop("rank"))
-            ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-            best = store(ranked.where(F.col("rank") <= k), "neighbours")
-            last = best.where(F.col("rank") == k).drop("rank").toDF("query_id", "floor_id", "floor")
-            asking = asked.join(last, "query_id", "left").withColumns(
-                {name: F.coalesce(name, lowest) for name, lowest in unranked.items()}
-            )
+        effort = effort or SearchEffort(queries.sparkSession)
+        coded = _usable(queries).withColumn("code", _code(self.rotation))
+        asked = store(coded.withColumnRenamed("vec_id", "query_id"), "queries")
+        directory = _Directory(self._needed_cones(k), len(self.rotation), k, block_rows, effort)
+        probe = partial(segments.search, k=k, deviations=deviations, effort=effort)
+
+        def visit(routes: DataFrame, best: DataFrame | None) -> DataFrame:
+            visits = routes.join(_with_floors(asked, best, k), "query_id").where("bound >= floor")
+            found = _in_blocks(self.entries, visits, "segment", probe, segments.FOUND, block_rows)
+            return _nearest(found if best is None else found.unionByName(best.drop("rank")), k)
+
+        first = directory.first_routes(_with_floors(asked, None, k))
+        best = visit(first, None)
+        routes = directory.routes(_with_floors(asked, best, k))
+        rest = store(routes.join(first, ["query_id", "segment"], "left_anti"), "routes")
+        for turns in _waves(rest.agg(F.max("turn") + 1).first()[0] or 0):
+            best = visit(rest.where(F.col("turn").between(turns[0], turns[-1])), best)
         return best.select("query_id", "rank", "vec_id", "score")
 
-    def _search_segments(
-        self, asking: DataFrame, n_blocks: int, segments: range, k: int, deviations: float
-    ) -> DataFrame:
-        dimensions = len(self.rotation)
-
-        def search_tile(entries: pa.Table, queries: pa.Table) -> pa.Table:
-            return _search_tile(entries, queries, dimensions, k, deviations)
-
-        def by_tile(rows: DataFrame) -> GroupedData:
-            tile = (F.col("segment") - segments[0]) * n_blocks + F.col("block")
-            tiled = rows.withColumn("tile", tile)
-            return tiled.repartitionById(len(segments) * n_blocks, "tile").groupBy("tile")
-
-        searched = self.entries.where(F.col("segment").between(segments[0], segments[-1]))
-        blocked = asking.withColumn("block", _dealt("query_id", n_blocks))
-        entries = by_tile(searched.withColumn("block", _each(range(n_blocks))))
-        queries = by_tile(blocked.withColumn("segment", _each(segments)))
-        return entries.cogroup(queries).applyInArrow(search_tile, _FOUND)
+    def _needed_cones(self, k: int) -> DataFrame:
+        """Each ``segment`` and ``cone``, but for segments of copies that would lose every tie."""
+        summary = "min(vec_id) AS first_id", "max(vec_id) AS last_id", "count(*) AS n_rows"
+        digests = "min(digest) AS digest", "min(digest) = max(digest) AS is_one_vector"
+        summed = self.entries.groupBy("segment").agg(*map(F.expr, summary + digests))
+        copies = summed.where("is_one_vector")
+        winners = copies.where(F.col("n_rows") > k).groupBy("digest").agg(F.min("last_id"))
+        losers = copies.join(winners.toDF("digest", "enough"), "digest").where("first_id > enough")
+        listed = self.entries.select("segment", "cone").where("cone IS NOT NULL")
+        return store(listed.join(losers, "segment", "left_anti"), "cones")
 
 
 def build_index(
@@ -96,19 +107,57 @@ def build_index(
     max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every row (``vec_id``, ``embedding``); only the rotation is fitted on a bounded sample.
+    """Index every row (``vec_id``, ``embedding``).
+
+    Only the rotation, and the landmarks that put like vectors side by side, are fitted on a sample,
+    of at most ``max_training_rows``.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or
-    non-finite component. Shorter vectors are padded with zeros. An id counts once, with the
-    greatest of its vectors. Other columns are ignored.
+    non-finite component. An id counts once, with the greatest of its vectors. A vector with fewer
+    components than another is padded with zeros. Those with over twice the median number get
+    segments of their own, which are searched in full. Other columns are ignored, and no rows give
+    an empty index.
     """
+    ship_library(vectors.sparkSession)
     usable = store(_usable(vectors), "vectors")
-    n_rows, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = bounded_sample(usable, "vec_id", max_training_rows, seed).toArrow()
-    rotation = binary_codes.learn_rotation(_matrix(sample["vector"], dimensions or 1), seed)
-    n_segments = max(math.ceil(n_rows / segment_rows), 1)
-    entries = _with_codes(usable, rotation).withColumn("segment", _dealt("vec_id", n_segments))
-    return VectorIndex(store(entries, "vector-index"), rotation, n_segments)
+    dimensions = _dimensions(usable)
+    cut_to_size = usable.withColumn("vector", F.slice("vector", 1, dimensions))
+    drawn = bounded_sample(cut_to_size, "vec_id", max_training_rows, seed).toArrow()
+    sample = matrix(drawn["vector"], dimensions)
+    sample = sample[sample.any(axis=1)]
+    rotation = binary_codes.learn_rotation(sample, seed)
+    coded = usable.withColumns({"code": _code(rotation), "digest": F.xxhash64("vector")})
+    dealt = _with_segments(coded, sample, segment_rows)
+    schema = StructType(list(dealt.schema)).add("cone", from_arrow_type(segments.CONE))
+
+    def with_cones(entries: pa.Table) -> pa.Table:
+        return segments.with_cones(entries, dimensions)
+
+    entries = dealt.groupBy("segment").applyInArrow(with_cones, schema)
+    return VectorIndex(store(entries, "vector-index"), rotation)
+
+
+class _Directory:
+    """The cones of all segments, in pages of bounded size that meet the queries in blocks."""
+
+    def __init__(
+        self, listed: DataFrame, dimensions: int, k: int, block_rows: int, effort: SearchEffort
+    ) -> None:
+        self._n_pages = max(math.ceil(listed.count() * dimensions / _PAGE_NUMBERS), 1)
+        self._pages = listed.withColumn("page", F.pmod(F.xxhash64("segment"), F.lit(self._n_pages)))
+        self._route, self._block_rows = partial(segments.route, k=k, effort=effort), block_rows
+
+    def routes(self, asking: DataFrame, n_turns: float = math.inf) -> DataFrame:
+        """The segments that could beat each query's floor, each with its turn in its page."""
+        to_pages = asking.withColumn("page", F.expr(f"explode(sequence(0L, {self._n_pages - 1}))"))
+        route = partial(self._route, n_turns=n_turns)
+        return _in_blocks(self._pages, to_pages, "page", route, segments.ROUTES, self._block_rows)
+
+    def first_routes(self, asking: DataFrame) -> DataFrame:
+        """The most promising segment for each query."""
+        choice = F.max(F.struct("promise", "segment", "bound")).alias("choice")
+        chosen = self.routes(asking, n_turns=1).groupBy("query_id").agg(choice)
+        return store(chosen.select("query_id", "choice.*"), "routes")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -119,91 +168,76 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return by_id.agg(F.max("embedding").alias("vector"))
 
 
-def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
-    ship_library(rows.sparkSession)
+def _dimensions(usable: DataFrame) -> int:
+    """The most components that a vector has without having over twice the median number."""
+    size = F.size("vector")
+    typical = usable.agg(F.median(size)).first()[0] or 0
+    return usable.where(size <= 2 * typical).agg(F.max(size)).first()[0] or 1
+
 
+def _code(rotation: np.ndarray) -> Column:
     @F.arrow_udf("array<smallint>")
     def code(vectors: pa.Array) -> pa.Array:
-        codes = binary_codes.encode(_matrix(vectors, len(rotation)), rotation)
-        lists = pa.FixedSizeListArray.from_arrays(codes.reshape(-1), N_SUBSTRINGS)
-        return lists.cast(pa.list_(pa.int16()))
+        return as_lists(binary_codes.encode(matrix(vectors, len(rotation)), rotation))
 
-    return rows.withColumn("code", code("vector"))
+    return code("vector")
 
 
-def _dealt(key: str, n_groups: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_groups)).cast("int")
+def _with_segments(entries: DataFrame, sample: np.ndarray, segment_rows: int) -> DataFrame:
+    """Add the ``segment``: a run of the entries of one band, in the order of their landmarks."""
+    dimensions = sample.shape[1]
+    sample = sample if len(sample) else np.ones((1, dimensions))
+    typical = math.log2(np.median(binary_codes.lengths(sample)))
+    landmarks = entries.sparkSession.sparkContext.broadcast(cones.chained(sample[:_MAX_LANDMARKS]))
 
+    @F.arrow_udf("band bigint, landmark int")
+    def place(lists: pa.Array) -> pa.Array:
+        vectors = matrix(lists, dimensions)
+        widths = pc.list_value_length(lists).to_numpy() / dimensions
+        bands = _bands(binary_codes.lengths(vectors), typical, widths)
+        nearest = cones.nearest_landmarks(vectors, landmarks.value)
+        return pa.StructArray.from_arrays([bands, nearest], ["band", "landmark"])
 
-def _each(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+    placed = entries.withColumn("place", place("vector")).select(*entries.columns, "place.*")
+    order = "landmark", "code", "digest", "vec_id"
+    in_order = sorted_with_positions(store(placed, "vector-places"), ["band"], *order)
+    # Each doubling of the width halves the rows, so that a segment's matrix stays bounded.
+    n_rows = f"greatest(shiftright({segment_rows}, int(band DIV {_N_BANDS})), 1)"
+    segment = f"(position - 1) DIV {n_rows} * {_N_BANDS * _N_WIDTHS} + band AS segment"
+    return in_order.selectExpr(*entries.columns, segment)
 
 
-def _waves(n_segments: int) -> Iterator[range]:
-    start, stop = 0, 1
-    while start < n_segments:
-        yield range(start, min(stop, n_segments))
-        start, stop = stop, stop * _WAVE_GROWTH
+def _bands(sizes: np.ndarray, typical_log: float, widths: np.ndarray) -> np.ndarray:
+    """Bands of length, one centred on the typical; above them, a band per doubling of the width."""
+    with np.errstate(divide="ignore"):
+        steps = np.round(_BANDS_PER_DOUBLING * (np.log2(sizes) - typical_log))
+    by_length = np.clip(np.nan_to_num(steps) + _N_BANDS // 2, 0, _N_BANDS - 1)
+    return np.where(widths > 1, np.ceil(np.log2(widths)) * _N_BANDS, by_length).astype(np.int64)
+
+
+def _in_blocks(
+    hosts: DataFrame, queries: DataFrame, key: str, step: partial, schema: str, block_rows: int
+) -> DataFrame:
+    return meet_in_tasks(hosts, queries, key, step, schema, F.lit(1), block_rows, _MIN_BLOCK_ROWS)
+
 
+def _with_floors(asked: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add the score and id of each query's ``k``-th neighbour so far, which others must beat."""
+    lowest = {"floor": F.lit(-math.inf), "floor_id": F.lit(np.iinfo(np.int64).max)}
+    if best is None:
+        return asked.withColumns(lowest)
+    last = best.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+    known = asked.join(last.toDF("query_id", *lowest), "query_id", "left")
+    return known.withColumns({name: F.coalesce(name, value) for name, value in lowest.items()})
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
-    """Lists as rows of ``width`` numbers. Components beyond it could only ever meet zeros."""
-    sizes = pc.list_value_length(lists).to_numpy()
-    rows = np.zeros((len(sizes), sizes.max(initial=width)), dtype)
-    rows[np.arange(rows.shape[1]) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
-    return np.ascontiguousarray(rows[:, :width])
-
-
-class _Segment:
-    """One segment inside a task."""
-
-    def __init__(self, entries: pa.Table, dimensions: int, k: int, deviations: float) -> None:
-        self._k, self._deviations = k, deviations
-        self._ids = entries["vec_id"].to_numpy()
-        self._vectors = _matrix(entries["vector"], dimensions)
-        self._tables = SubstringTables(_matrix(entries["code"], N_SUBSTRINGS, np.int16))
-        sizes = binary_codes.lengths(self._vectors)
-        self._shortest, self._longest = sizes.min(), sizes.max()
-
-    def nearest(
-        self, query_id: int, vector: np.ndarray, code: np.ndarray, floor: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores. The radius grows until it covers what could beat them or the floor."""
-        length, ball = binary_codes.lengths(vector), HammingBall(self._tables, code)
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        while ball.radius < (enough := self._radius_to_beat(floor / length)):
-            # Stopping a step short of a known radius gives nearer finds the chance to narrow it.
-            nearly = enough - _RADIUS_STEP if floor > -math.inf else 0
-            rows = ball.widen(min(max(ball.radius + _RADIUS_STEP, nearly), enough))
-            rows = rows[self._ids[rows] != query_id]
-            # Unlike `@`, einsum gives equal vectors equal scores wherever they stand.
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(rows, 0), vector))
-            ids = np.append(ids, self._ids[rows])
-            if len(ids) >= self._k:
-                floor = max(floor, np.partition(scores, -self._k)[-self._k])
-            ids, scores = ids[scores >= floor], scores[scores >= floor]
-        top = np.lexsort((ids, -scores))[: self._k]
-        return ids[top], scores[top]
-
-    def _radius_to_beat(self, projection: float) -> int:
-        """Covers the widest angle at which an entry can reach so far along the query."""
-        cosine = projection / (self._longest if projection > 0 else self._shortest)
-        return binary_codes.radius_for(cosine, self._deviations)
-
-
-def _search_tile(
-    entries: pa.Table, queries: pa.Table, dimensions: int, k: int, deviations: float
-) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(entries) and len(queries):
-        segment = _Segment(entries, dimensions, k, deviations)
-        for query_id, floor, floor_id, vector, code in zip(
-            *(queries[name].to_pylist() for name in ("query_id", "floor", "floor_id")),
-            _matrix(queries["vector"], dimensions),
-            _matrix(queries["code"], N_SUBSTRINGS, np.int16),
-        ):
-            ids, scores = segment.nearest(query_id, vector, code, floor)
-            better = (scores > floor) | ((scores == floor) & (ids <= floor_id))
-            found.append((np.full(better.sum(), query_id), ids[better], scores[better]))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return store(found.withColumn("rank", rank).where(F.col("rank") <= k), "neighbours")
+
+
+def _waves(n_turns: int) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while start < n_turns:
+        yield range(start, min(stop, n_turns))
+        start, stop = stop, stop * _WAVE_GROWTH

@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ginigrid.llm import binary_codes
+from ginigrid.llm import binary_codes, neighbours
+from ginigrid.llm.cones import Cones
 from ginigrid.llm.neighbours import build_index
+from ginigrid.llm.segments import SearchEffort
 from tests.llm.corpus import table, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -22,6 +25,24 @@ def clustered_and_uneven(rng):
     return vectors * rng.lognormal(0, 0.3, (3000, 1))
 
 
+def in_clusters(n_rows, rng):
+    """Clusters of about a hundred vectors each."""
+    centres = rng.normal(size=(n_rows // 100, 64))
+    return centres[rng.integers(0, len(centres), n_rows)] + 0.3 * rng.normal(size=(n_rows, 64))
+
+
+def recall_and_effort(spark, vectors, segment_rows, k=10):
+    """Search for every twentieth vector, and compare with all inner products."""
+    rows, effort = table(spark, VECTORS, enumerate(vectors.tolist())), SearchEffort(spark)
+    found = build_index(rows, segment_rows).search(rows.where("vec_id % 20 = 0"), k, effort=effort).collect()
+    queries = np.arange(0, len(vectors), 20)
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    true = {(query, other) for query, own in zip(queries, scores) for other in np.argsort(-own)[:k]}
+    assert len(found) == len(true)
+    return len(true & {(row.query_id, row.vec_id) for row in found}) / len(true), effort
+
+
 def test_probing_retrieves_exactly_the_codes_within_the_radius():
     vectors = np.random.default_rng(0).normal(size=(3000, 3))
     codes = binary_codes.encode(vectors, binary_codes.learn_rotation(vectors, seed=0))
@@ -42,11 +63,51 @@ def test_learning_keeps_the_frame_orthonormal_and_loses_less():
 
 
 @pytest.mark.parametrize("make", [spread_out, clustered_and_uneven])
-def test_recall_is_high_and_scores_are_exact(spark, make):
+def test_no_vector_scores_above_the_bounds_of_its_cones(make):
+    rng = np.random.default_rng(3)
+    for vectors in (make(rng), make(rng)[:1], np.repeat(make(rng)[:2], 50, axis=0)):
+        queries = np.r_[vectors[:50], -vectors[:50], 7 * rng.normal(size=(50, vectors.shape[1])), 0 * vectors[:1]]
+        cones = Cones.around(vectors)
+        assert cones.n_rows.sum() == len(vectors)
+        assert (cones.scores(queries)[1].max(axis=1) >= (queries @ vectors.T).max(axis=1)).all()
+
+
+def test_four_times_the_clustered_rows_take_under_six_times_the_probing(spark):
+    (recall, small), (larger_recall, large) = (
+        recall_and_effort(spark, in_clusters(n_rows, np.random.default_rng(4)), 1000) for n_rows in (6000, 24_000)
+    )
+    assert min(recall, larger_recall) >= 0.95
+    assert large.visits.value < 6 * small.visits.value and large.codes.value < 6 * small.codes.value
+    assert large.visits.value < 3 * 1200
+
+
+def test_one_long_vector_does_not_widen_the_probes_of_the_others(spark):
+    vectors = in_clusters(6000, np.random.default_rng(5))
+    _, even = recall_and_effort(spark, vectors, 6000)
+    vectors[1] *= 10
+    recall, uneven = recall_and_effort(spark, vectors, 6000)
+    assert recall >= 0.95 and uneven.codes.value < 1.1 * even.codes.value < 0.5 * 300 * 6000
+
+
+def test_overlong_vectors_enlarge_no_other_segment_and_count_in_full(spark):
+    vectors = spread_out(np.random.default_rng(6))[:200].tolist()
+    tail = [0.0] * 100_000
+    rows = table(spark, VECTORS, enumerate([*vectors, [*vectors[0], *tail, 3.0], [0.0] * 64 + [*tail, 5.0]]))
+    index = build_index(rows)
+    widths = index.entries.groupBy("segment").agg(F.count("*"), F.max(F.size("vector"))).drop("segment")
+    assert sorted(widths.collect()) == [(2, 100_065), (200, 64)] and len(index.rotation) == 64
+    found = sorted(index.search(rows.where("vec_id IN (0, 200, 201)"), 1).collect())
+    assert found == [(0, 1, 200, pytest.approx(1)), (200, 1, 201, 15), (201, 1, 200, 15)]
+
+
+@pytest.mark.parametrize("make", [spread_out, clustered_and_uneven])
+def test_recall_is_high_and_scores_are_exact(spark, make, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PAGE_NUMBERS", 500)
     vectors = make(np.random.default_rng(1))
     rows = table(spark, VECTORS, enumerate(vectors.tolist()))
     index = build_index(rows, segment_rows=300, max_training_rows=500)
-    assert index.entries.count() == 3000 and index.n_segments == 10
+    sizes = [size for _, size in index.entries.groupBy("segment").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) == 300
     found = index.search(rows.where("vec_id % 40 = 0"), 10, block_rows=40).toPandas()
     recalled = 0
     for query, own in found.sort_values("rank").groupby("query_id"):
@@ -59,11 +120,14 @@ def test_recall_is_high_and_scores_are_exact(spark, make):
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
-    vectors = spread_out(np.random.default_rng(2))[:600]
+    vectors, effort = spread_out(np.random.default_rng(2))[:600], SearchEffort(spark)
     vectors[::3] = vectors[0]
     rows = table(spark, VECTORS, enumerate(vectors.tolist()))
     found = build_index(rows, segment_rows=100).search(rows.where("vec_id = 6"), 4)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 3, 9, 12]
+    only_copies = build_index(rows.where("vec_id % 3 = 0"), segment_rows=10)
+    found = only_copies.search(rows.where("vec_id = 6"), 4, effort=effort)
+    assert [row.vec_id for row in sorted(found.collect())] == [0, 3, 9, 12] and effort.visits.value == 1
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
