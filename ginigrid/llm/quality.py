@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ginigrid.llm.columns import document_key, seeded_fraction, text_bytes
 from ginigrid.llm.network import Network, fit_network
-from ginigrid.llm.random_indexing import WordVectors, learn_word_vectors
+from ginigrid.llm.random_indexing import N_SLOTS, WordVectors, learn_word_vectors
 from ginigrid.llm.spreading import bounded_sample
 from ginigrid.operators.joins import lookup_join
 from ginigrid.workspace import materialize, ship_library
@@ -27,7 +27,7 @@ class QualityClassifier:
         """Add the calibrated chance, from 0 to 1, that each whole ``text`` would be labelled 1.
 
         Nothing but the text counts, so equal texts get equal scores. Null, empty and blank texts
-        all get the score of a text without tokens. Nothing is shuffled.
+        all get the score of a text without tokens. No rows give none, and nothing is shuffled.
         """
         ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
@@ -42,16 +42,21 @@ class QualityClassifier:
 
 
 def train_quality_classifier(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = 0,
+    n_slots: int = N_SLOTS,
 ) -> QualityClassifier:
     """Learn word vectors from all ``docs``, and a network from the ``quality`` in ``labels``.
 
     The network is fitted on a seeded sample of at most ``max_training_rows`` labelled documents.
     Labels other than 0 and 1, labels of absent or null ids and labels that contradict each other
     are ignored, and an id counts once however often it is repeated. Without examples of both labels
-    all documents score the same; without any, 0.5.
+    all documents score the same; without any, 0.5. Words are hashed into ``n_slots`` vectors; more
+    tell more words apart, and cost each task half a kilobyte apiece.
     """
-    word_vectors = learn_word_vectors(docs, seed=seed)
+    word_vectors = learn_word_vectors(docs, n_slots, seed=seed)
     agreed = (
         labels.select("doc_id", F.col("quality").try_cast("double"))
         .where(F.col("quality").isin(0, 1))

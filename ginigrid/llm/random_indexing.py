@@ -20,6 +20,8 @@ from ginigrid.llm.columns import text_bytes
 from ginigrid.llm.text_batches import byte_slices, flat_bytes
 from ginigrid.workspace import ship_library
 
+N_SLOTS = 1 << 15
+
 _SLICE_BYTES = 2 << 20
 _NONZEROS = 4
 
@@ -71,7 +73,7 @@ class WordVectors:
 
 
 def learn_word_vectors(
-    docs: DataFrame, n_slots: int = 1 << 15, dimensions: int = 64, seed: int = 0
+    docs: DataFrame, n_slots: int = N_SLOTS, dimensions: int = 64, seed: int = 0
 ) -> WordVectors:
     """Accumulate contexts over every token of every ``text``; no labels are involved.
 

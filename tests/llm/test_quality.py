@@ -1,11 +1,14 @@
 """The quality classifier and its parts."""
 
+import math
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ginigrid.llm import queries, random_indexing
 from ginigrid.llm.network import fit_network
 from ginigrid.llm.quality import train_quality_classifier
 from ginigrid.llm.random_indexing import learn_word_vectors
@@ -46,7 +49,8 @@ def test_unusable_labels_are_ignored_and_leave_the_prior(spark):
     docs = table(spark, DOCUMENTS, [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d"), (None, "e")])
     unusable = [(1, None), (2, 0), (2, 1), (3, 7), (99, 0), (None, 0)]
     for labels, prior in ((unusable, 1 / 2), ([*unusable, (4, 1), (4, 1)], 2 / 3)):
-        model = train_quality_classifier(docs, table(spark, LABELS, labels))
+        model = train_quality_classifier(docs, table(spark, LABELS, labels), n_slots=64)
+        assert len(model.word_vectors.table) == 64
         assert [row.score for row in model.score(docs).collect()] == pytest.approx([prior] * 6)
     nothing = documents(spark, [])
     assert train_quality_classifier(nothing, table(spark, LABELS, [])).score(nothing).collect() == []
@@ -60,6 +64,54 @@ def test_words_with_the_same_neighbours_get_similar_vectors_however_partitioned(
     assert cat @ dog > 0.3 + cat @ rock
 
 
+def plain_slots(text, n_slots):
+    tokens = re.findall(rb"[A-Za-z\x80-\xff]+|[0-9]+|\n+|[^A-Za-z\x80-\xff0-9\s]+", text.encode())
+    sums = [sum(int(random_indexing._PAIR_HASHES[256 * a + b]) for a, b in pairwise(b"\0" + token)) for token in tokens]
+    return [value % 2**32 % n_slots for value in sums]
+
+
+def test_word_vectors_equal_a_plain_sum_over_neighbours(spark):
+    def unit(vector):
+        return vector / (np.linalg.norm(vector) or 1)
+
+    texts, n_slots = [*map(text_of, range(12)), "a1\n\n?! b", "", "alone"], 97
+    own, contexts = np.zeros((2, n_slots, 16))
+    for sign, places in zip([1, -1, 1, -1], np.random.default_rng(3).integers(0, 16, (4, n_slots), dtype=np.int32)):
+        own[range(n_slots), places] += sign
+    for left, right in (pair for text in texts for pair in pairwise(plain_slots(text, n_slots))):
+        contexts[left] += own[right]
+        contexts[right] += own[left]
+    common = unit(contexts.sum(axis=0))
+    expected = [unit(unit(sums - common * (sums @ common)) + unit(index)) for sums, index in zip(contexts, own)]
+    assert np.allclose(learn_word_vectors(documents(spark, texts), n_slots, 16, seed=3).table, expected, atol=1e-5)
+
+
+def test_scores_equal_a_plain_pooling_and_forward_pass(spark, classifier):
+    texts, network = [text_of(number) + prose(number + 1, 3 * number) for number in range(16)], classifier.network
+    hidden_weights, hidden_bias, output_weights, (output_bias,) = network.layers
+    for row in classifier.score(documents(spark, texts)).collect():
+        slots = plain_slots(row.text, random_indexing.N_SLOTS)
+        vectors = classifier.word_vectors.table[slots].astype(float)
+        mean, spread = vectors.mean(axis=0), vectors.std(axis=0)
+        amounts = math.log(len(slots)), math.log(len(set(slots)) / len(slots))
+        inputs = (np.r_[mean, spread, math.hypot(*mean), math.hypot(*spread), amounts] - network.centre) / network.scale
+        hidden = [max(sum(inputs * weights) + bias, 0) for weights, bias in zip(hidden_weights.T, hidden_bias)]
+        logit = (sum(hidden * output_weights) + output_bias) / network.temperature
+        assert math.log(row.score / (1 - row.score)) == pytest.approx(logit, abs=0.02)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    def report(folder, flipped):
+        documents(spark, map(text_of, range(200))).write.parquet(f"{folder}/documents.parquet")
+        labels = [(number, int((number % 4 > 0) != (number in flipped))) for number in range(200)]
+        table(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
+        return sorted(queries.quality_report(spark, str(folder)).collect())
+
+    honest = report(tmp_path / "honest", ())
+    held_out = {row.doc_id for row in honest if row.held_out}
+    assert len(held_out) > 20 and report(tmp_path / "flipped", held_out) == honest
+
+
 def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     rng = np.random.default_rng(0)
     features = rng.normal(size=(24_000, 2))
