@@ -23,7 +23,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
 
     Every row comes back. A null or empty text is one empty line and comes back empty, as does a
     text that loses all its lines. Rows with the same id and text count as one document, and a null
-    id is an id like any other. Only hashes are counted, so the texts are shuffled once.
+    id is an id like any other. No rows give none. Other columns pass through, whatever their names,
+    but for the two that are added. Only hashes are counted, so the texts are shuffled once.
     """
     document, dropped, lines = spare_names(docs, "document", "dropped", "lines")
     common = _common_positions(docs, min_documents, min_length).toDF(document, dropped)

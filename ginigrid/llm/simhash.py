@@ -31,7 +31,7 @@ def near_duplicate_groups(
 
     A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has
     fingerprint 0, which links like any other. Every row comes back; a null id counts as the
-    largest.
+    largest. Other columns are ignored, and no rows give none.
     """
     prints, leaders = _fingerprints_and_leaders(docs, shingle_words, max_distance)
     return salted_lookup(prints, leaders, "fingerprint", "document").select(

@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_folder: str) -
     Only the distinct texts that the cache lacks are encoded, and their counts are appended to it.
     Content is normalised to UTF-8 bytes with null as empty, which has no tokens, and no further:
     case, spacing and Unicode form all change a count. Ids may be null or repeated, and other
-    columns are ignored. A cache takes one writer at a time; entries written twice do no harm.
+    columns are ignored. No rows give none and add nothing. A cache takes one writer at a time;
+    entries written twice do no harm.
     """
     spark, folder = docs.sparkSession, f"{cache_folder}/tokenizer={tokenizer.version_digest}"
     if not StoragePath(spark, folder).exists():

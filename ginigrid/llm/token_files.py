@@ -68,8 +68,9 @@ def write_token_files(
     """Encode every ``text`` whole, append ``end_id`` and write the ids to a new ``folder``.
 
     A null or empty text is just ``end_id``. Every row is written, repeats included; null ids come
-    first, and rows with one id are ordered by a hash of the text. Other columns are ignored. The
-    texts are shuffled once, into a file per shuffle partition; the ids never are.
+    first, and rows with one id are ordered by a hash of the text. Other columns are ignored, and no
+    rows give a folder that reads as empty. The texts are shuffled once, into a file per shuffle
+    partition; the ids never are.
     """
     spark, order = docs.sparkSession, [F.col("doc_id"), F.xxhash64("text")]
     ship_library(spark)
