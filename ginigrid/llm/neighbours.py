@@ -91,14 +91,15 @@ class VectorIndex:
 
     def _needed_cones(self, k: int) -> DataFrame:
         """Each ``segment`` and ``cone``, but for segments of copies that would lose every tie."""
-        summary = "min(vec_id) AS first_id", "max(vec_id) AS last_id", "count(*) AS n_rows"
-        digests = "min(digest) AS digest", "min(digest) = max(digest) AS is_one_vector"
-        summed = self.entries.groupBy("segment").agg(*map(F.expr, summary + digests))
-        copies = summed.where("is_one_vector")
-        winners = copies.where(F.col("n_rows") > k).groupBy("digest").agg(F.min("last_id"))
-        losers = copies.join(winners.toDF("digest", "enough"), "digest").where("first_id > enough")
-        listed = self.entries.select("segment", "cone").where("cone IS NOT NULL")
-        return store(listed.join(losers, "segment", "left_anti"), "cones")
+        summed = self.entries.groupBy("segment").agg(
+            F.collect_list("cone").alias("cones"),
+            F.min("vec_id").alias("first_id"),
+            F.when(F.count("*") > k, F.max("vec_id")).alias("enough_by"),
+            F.expr("if(min(digest) = max(digest), min(digest), xxhash64(segment)) AS content"),
+        )
+        enough_by = F.min("enough_by").over(Window.partitionBy("content"))
+        needed = summed.withColumn("late", F.col("first_id") > enough_by).where("late IS NOT TRUE")
+        return store(needed.select("segment", F.explode("cones").alias("cone")), "cones")
 
 
 def build_index(
@@ -170,9 +171,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _dimensions(usable: DataFrame) -> int:
     """The most components that a vector has without having over twice the median number."""
-    size = F.size("vector")
-    typical = usable.agg(F.median(size)).first()[0] or 0
-    return usable.where(size <= 2 * typical).agg(F.max(size)).first()[0] or 1
+    sizes = usable.selectExpr("collect_set(size(vector)) AS sizes", "median(size(vector)) AS usual")
+    return sizes.selectExpr("array_max(filter(sizes, size -> size <= 2 * usual))").first()[0] or 1
 
 
 def _code(rotation: np.ndarray) -> Column:

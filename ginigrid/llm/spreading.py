@@ -4,18 +4,17 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ginigrid.limits import shuffle_partitions
+from ginigrid.limits import max_broadcast_rows, shuffle_partitions
 from ginigrid.llm.columns import seeded_fraction, spare_names
-from ginigrid.operators.joins import lookup_join
 from ginigrid.workspace import materialize
 
 # Parts are dealt to tasks by hash. With so many tasks for each, few have to share one.
-_TASKS_PER_PART = 4
+_TASKS_PER_PART = 8
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -43,34 +42,32 @@ def meet_in_tasks(
 ) -> DataFrame:
     """Apply ``step`` to the ``hosts`` of each ``key``, a bounded group, and to its ``visitors``.
 
-    A key may have any number of visitors. They are dealt into parts of about ``max_load``, each of
-    which gets a copy of the hosts. Parts shrink, down to ``min_load``, while cores would be idle.
-    Hosts that nobody visits are not even shuffled. ``visitors`` is read twice, and is dealt by its
-    first column, which must tell those of one key apart.
+    An integer key may have any number of visitors. They are dealt into parts of about
+    ``max_load``, each of which gets a copy of the hosts. Parts shrink, down to ``min_load``, while
+    cores would be idle. Hosts that nobody visits reach no task. ``visitors`` is read twice, and is
+    dealt by its first column, which must tell those of one key apart.
     """
     spark = visitors.sparkSession
     cores = spark.sparkContext.defaultParallelism
     loads = materialize(visitors.groupBy(key).agg(F.sum(load).alias("load")))
     n_keys, total = (value or 1 for value in loads.agg(F.count("*"), F.sum("load")).first())
     each = min(max(total / cores, min_load or max_load), max_load)
-    counts = loads.select(key, F.ceil(F.col("load") / each).alias("n_parts"))
     most_tasks = max(shuffle_partitions(spark), _TASKS_PER_PART * cores)
     n_tasks = min(_TASKS_PER_PART * (n_keys + math.ceil(total / each)), most_tasks)
-    every_part = F.expr("explode(sequence(0L, n_parts - 1))")
-    own_part = F.pmod(F.xxhash64(visitors.columns[0]), "n_parts")
-    hosting, visiting = (
-        lookup_join(rows, counts, [key], "inner")
-        .withColumn("part", part)
-        .repartition(n_tasks, key, "part")
-        .groupBy(key, "part")
-        for rows, part in ((hosts, every_part), (visitors, own_part))
-    )
+    strategy = "broadcast" if n_keys <= max_broadcast_rows(spark) else "merge"
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
+    def in_parts(rows: DataFrame, part: Column) -> GroupedData:
+        counts = loads.select(F.col(key).alias(key), F.ceil(F.col("load") / each).alias("n_parts"))
+        dealt = rows.join(counts.hint(strategy), key).withColumn("part", part).drop("n_parts")
+        return dealt.repartition(n_tasks, key, "part").groupBy(key, "part")
+
     def meet(own_hosts: pa.Table, own_visitors: pa.Table) -> pa.Table:
         both_came = len(own_hosts) and len(own_visitors)
         return step(own_hosts, own_visitors) if both_came else fields.empty_table()
 
+    hosting = in_parts(hosts, F.expr("explode(sequence(0L, n_parts - 1))"))
+    visiting = in_parts(visitors, F.pmod(F.xxhash64(visitors.columns[0]), "n_parts"))
     return hosting.cogroup(visiting).applyInArrow(meet, schema)
 
 
