@@ -31,6 +31,7 @@ def write_awkward_tables(folder):
         "gdp_lines": _gdp_lines(rng),
         "rural_codes": _rural_codes(),
         **_rents(rng),
+        "county_crosswalk": _crosswalk(),
     }
     for name, rows in tables.items():
         numbered = [{"row_no": 3 * number, **row} for number, row in enumerate(rows)]
@@ -194,3 +195,16 @@ def _rural_codes():
         ("7003", "1234567890"), ("123456", "9"), ("88001", "0"), (None, None), ("Codes as of 2013", "1"),
     ]
     return [{"fips": fips, "rucc_2013": grade, "population_2010": "1,500"} for fips, grade in rows]
+
+
+def _crosswalk():
+    rows = [
+        ("3001", "3001", "ceded", 2012, 900), ("03001", " 3003 ", "ceded", 2012, 100),
+        ("3001", "3003", "ceded", None, 5), ("99999", "3001", "dissolved", None, 1),
+        ("3005", "3007", "dissolved", 2010, None), ("7001", "7003", "combined", None, 40),
+        ("7237", "7237", "combined", None, 70), ("7237", "7999", "combined", 2015, 30),
+        ("14001", "14001", "ceded", 2008, 0), ("14001", "88001", "ceded", 2008, 0),
+        ("3007", "3007", "ceded", 2007, 10), ("3007", "3005", "ceded", 2007, None),
+        ("3003", None, "dissolved", None, 1), (None,) * 5, ("Source: made up", "1", None, None, None),
+    ]
+    return [dict(zip(["area_fips", "fips", "change", "last_year", "population"], row)) for row in rows]
