@@ -11,7 +11,7 @@ from ginigrid.operators.dedupe import first_per_key
 from ginigrid.sources import gdp
 from ginigrid.sources.delivered_files import DeliveredFiles
 from ginigrid.sources.stored_tables import KeyedTable
-from ginigrid.workspace import materialize
+from ginigrid.workspace import collect_small, materialize, store
 
 FIGURE_KEY = ["fips", "line_code", "year"]
 
@@ -37,7 +37,10 @@ def merge_edition(files: DeliveredFiles, edition: int, output_dir: str) -> None:
     """
     offered = materialize(edition_figures(gdp.delivered_lines(files), edition))
     table = output_table(files.spark, output_dir)
-    table.upsert(merged_figures(table.read_partitions(offered), offered))
+    merged = store(merged_figures(table.read_partitions(offered), offered), "figures")
+    changed = collect_small(merged.where("is_changed").select("year").distinct(), "years")
+    if years := [year for (year,) in changed]:
+        table.write(merged.where(F.col("year").isin(years)).drop("is_changed"))
 
 
 def edition_figures(lines: DataFrame, edition: int) -> DataFrame:
@@ -48,7 +51,7 @@ def edition_figures(lines: DataFrame, edition: int) -> DataFrame:
 
 
 def merged_figures(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """What the table should hold for each ``offered`` figure: the two highest editions known."""
+    """Every figure with the two highest editions known, and whether its row ``is_changed``."""
 
     def figure(*columns: str) -> str:
         return "named_struct('edition', {}, 'thousands', {}, 'mark', {})".format(*columns)
@@ -56,9 +59,9 @@ def merged_figures(stored: DataFrame, offered: DataFrame) -> DataFrame:
     current = figure("edition", "gdp_thousands", "mark")
     earlier = figure("previous_edition", "previous_thousands", "string(null)")
     known = offered.selectExpr(*FIGURE_KEY, f"{current} AS new").join(
-        stored.selectExpr(*FIGURE_KEY, f"array({current}, {earlier}) AS old"), FIGURE_KEY, "left"
+        stored.selectExpr(*FIGURE_KEY, f"array({current}, {earlier}) AS old"), FIGURE_KEY, "full"
     )
-    others = "coalesce(filter(old, one -> one.edition != new.edition), array())"
+    others = "coalesce(filter(old, one -> one.edition IS DISTINCT FROM new.edition), array())"
     ranked = known.withColumn("ranked", F.expr(f"sort_array(array_append({others}, new), false)"))
     return ranked.selectExpr(
         *FIGURE_KEY,
@@ -67,4 +70,6 @@ def merged_figures(stored: DataFrame, offered: DataFrame) -> DataFrame:
         "ranked[0].mark AS mark",
         "get(ranked, 1).edition AS previous_edition",
         "get(ranked, 1).thousands AS previous_thousands",
+        "NOT (ranked[0] <=> old[0] AND get(ranked, 1).edition <=> old[1].edition"
+        " AND get(ranked, 1).thousands <=> old[1].thousands) AS is_changed",
     )
