@@ -5,7 +5,6 @@ such sums are collected. They lead to a divisor, and the outcome is a column exp
 every party works out its own part.
 """
 
-import json
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
