@@ -32,5 +32,5 @@ def max_rows_per_bucket(spark: SparkSession) -> int:
 
 
 def max_whole_file_bytes(spark: SparkSession) -> int:
-    """The largest delivered binary file that one task reads whole, if it could be read by range."""
+    """The largest delivered file that one task reads whole, if it could be read by range."""
     return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, "67108864"))

@@ -15,10 +15,12 @@ from ginigrid.limits import max_broadcast_rows
 from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.reshape import stack
 from ginigrid.operators.slices import sum_before
+from ginigrid.sources import quoted_lines
 from ginigrid.sources.layouts import PLAIN_TEXT, Layout, TextFormat, find_layouts
 from ginigrid.sources.tables import text_schema
 from ginigrid.sources.yearly_files import Manifest
 from ginigrid.storage import Match, StoragePath, as_glob
+from ginigrid.workspace import collect_small
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +91,7 @@ class DeliveredFiles:
     @cached_property
     def set_aside(self) -> dict[str, str]:
         """The CSV files that cannot be read as declared, by name, each with the reason."""
-        return {
+        return dict.fromkeys(self._unclosed(), "has a quote that is never closed") | {
             self.name_of(path): layout.problem
             for layout in self._found_layouts
             if layout.problem
@@ -139,6 +141,9 @@ class DeliveredFiles:
         """The CSV records under the headers of one layout, or of all, as text named by position."""
         if layout is None:
             return stack([self.fields(names, alike) for alike in self._whatever_the_header()])
+        if layout.shared:
+            records = self._shared_records(layout, text_schema(names)).where("NOT is_header")
+            return records.select(*ORIGIN_COLUMNS, "row.*")
         reader = self._reader().schema(text_schema(names)).options(header=True, **layout.options)
         cells = [layout.charset.mend(F.col(name)).alias(name) for name in names]
         return self._with_origin(reader.csv(list(map(as_glob, layout.paths))), *cells)
@@ -164,21 +169,43 @@ class DeliveredFiles:
             found += find_layouts(raw, charset, self.text_format.quoted_line_breaks)
         return found
 
+    def _unclosed(self) -> list[str]:
+        """The files whose records span lines, and in which one would swallow those after it."""
+        spanning = [one for one in self._found_layouts if one.record_end and not one.problem]
+        if not spanning:
+            return []
+        lines = self._cut_at_line_feeds([p for one in spanning for p in one.paths], F.col("value"))
+        unclosed = quoted_lines.unclosed_files(lines)
+        return [name for (name,) in collect_small(unclosed, "files", MAX_FILES)]
+
+    def _shared_records(self, layout: Layout, schema: str, **options: str) -> DataFrame:
+        """The records of files that tasks share, each parsed as ``row``, with ``is_header``."""
+        lines = self._cut_at_line_feeds(layout.paths, layout.charset.decode(F.col("value")))
+        row = F.from_csv("line_text", schema, {"escape": '"', **options})
+        return quoted_lines.whole_records(lines, layout.record_end).withColumn("row", row)
+
+    def _cut_at_line_feeds(self, paths: Sequence[str], line: Column) -> DataFrame:
+        scan = self._reader().text(list(map(as_glob, paths)), lineSep="\n")
+        return self._with_origin(scan, line.alias("line_text"))
+
     def _whatever_the_header(self) -> list[Layout]:
         """The layouts that differ only in their headers merged, under the widest of those."""
         merged: dict[tuple, Layout] = {}
         for layout in sorted(self.layouts, key=lambda layout: len(layout.names)):
-            key = layout.charset, layout.record_end
+            key = layout.charset, layout.record_end, layout.shared
             earlier = merged[key].paths if key in merged else ()
             merged[key] = replace(layout, paths=earlier + layout.paths)
         return list(merged.values())
 
     def _lines_of(self, layout: Layout) -> DataFrame:
         globs = list(map(as_glob, layout.paths))
+        schema = text_schema(f"field_{at}" for at in range(len(layout.names)))
+        if layout.shared:
+            records = self._shared_records(layout, schema, ignoreLeadingWhiteSpace="true")
+            return records.select(*ORIGIN_COLUMNS, F.to_csv("row", _VERBATIM).alias("line_text"))
         if layout.record_end is None:
             scan, line = self._reader().text(globs), layout.charset.decode(F.col("value"))
         else:
-            schema = text_schema(f"field_{at}" for at in range(len(layout.names)))
             scan = self._reader().csv(globs, schema, ignoreLeadingWhiteSpace=True, **layout.options)
             line = layout.charset.mend(F.to_csv(F.struct("*"), _VERBATIM))
         return self._with_origin(scan, line.alias("line_text"))
@@ -215,14 +242,13 @@ class DeliveredFiles:
 def with_record_numbers(rows: DataFrame, scanned: DataFrame) -> DataFrame:
     """Add ``record_no``: the place, from 1, of each ``row_no`` among all the rows of its scan.
 
-    Rows are already counted within each input split, so only the sizes of the splits are added up
-    and no row is sorted.
+    Rows are already counted within each run of an input split, so only the sizes of the runs are
+    added up and no row is sorted.
     """
-    split = F.shiftright("row_no", _COUNTER_BITS).alias("split")
-    splits = scanned.groupBy(split).agg(F.count("*").alias("n"), F.min("row_no").alias("first"))
-    shift = sum_before("n", Window.orderBy("split")) + 1 - F.col("first")
-    shifts = splits.select("split", shift.alias("shift"))
-    shifted = lookup_join(rows.select("*", split), shifts, ["split"])
+    run = F.shiftright("row_no", quoted_lines.RUN_BITS).alias("run")
+    runs = scanned.groupBy(run).agg(F.count("*").alias("n"), F.min("row_no").alias("first"))
+    shift = sum_before("n", Window.orderBy("run")) + 1 - F.col("first")
+    shifted = lookup_join(rows.select("*", run), runs.select("run", shift.alias("shift")), ["run"])
     return shifted.selectExpr(*rows.columns, "row_no + shift AS record_no")
 
 

@@ -2,7 +2,8 @@
 
 One pass over the raw lines, split among all tasks, finds each file's header, any bytes that its
 character set does not have, and whether a quoted field goes on in the next line. Only files with
-such fields are then read record by record, which takes a task per file.
+such fields are then read record by record: a small one by one task, and a large one by all of them,
+through :mod:`~ginigrid.sources.quoted_lines`.
 """
 
 import csv
@@ -14,13 +15,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ginigrid.limits import max_whole_file_bytes
 from ginigrid.operators.reshape import BYTE_ORDER_MARK, aligned_names
 from ginigrid.sources.charsets import UTF_8, Charset, charset_named
-
-# Possessive loops keep very long quoted names off the stack.
-_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?: *+"{_QUOTED}"|(?! *+"))[^,]*+,)*+ *+"{_QUOTED}\z'
-_CAN_END_QUOTES = rf'\A{_QUOTED}" *+(?:,|\r?\z)'
+from ginigrid.sources.quoted_lines import ENDS_INSIDE_QUOTES
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,8 @@ PLAIN_TEXT = TextFormat()
 class Layout:
     """The files, by their sorted ``paths``, that one scan reads or that have the same ``problem``.
 
-    ``record_end`` is set if their records span lines, to what ends one.
+    ``record_end`` is set if their records span lines, to what ends one. Such files are ``shared``
+    among tasks if they are too large for one, and can be cut at line feeds.
     """
 
     paths: tuple[str, ...]
@@ -61,6 +60,7 @@ class Layout:
     header: str
     record_end: str | None
     problem: str | None
+    shared: bool
 
     @property
     def names(self) -> list[str]:
@@ -83,41 +83,37 @@ def header_names(header: str) -> list[str]:
 def find_layouts(lines: DataFrame, charset: Charset, quoted_line_breaks: bool) -> list[Layout]:
     """The layouts of the files in a text scan that ends lines at line feeds only."""
     line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    is_odd = n_quotes % 2 == 1
     trait = F.when(~charset.is_valid(line), "invalid")
     if quoted_line_breaks:
-        trait = trait.when((n_quotes > 0) & line.rlike(_ENDS_INSIDE_QUOTES), "open")
+        trait = trait.when(line.contains('"') & line.rlike(ENDS_INSIDE_QUOTES), "open")
         trait = trait.when(line.contains("\r") & line.rlike(r"\r(?!\z)"), "return")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes(lines.sparkSession)
     marked = lines.select(
         F.col("_metadata.file_path").alias("address"),
         line.cast("binary").alias("raw"),
         F.when(F.btrim(line, F.lit(" \t\r")) != "", place).alias("at"),
         trait.alias("trait"),
-        is_odd.alias("is_odd"),
-        (is_odd & line.rlike(_CAN_END_QUOTES)).alias("can_end"),
+        (is_large & (F.col("_metadata.file_block_start") > 0)).alias("is_split"),
     )
     files = marked.groupBy("address").agg(
         F.min_by("raw", "at").cast("string").alias("first"),
         F.collect_set("trait").alias("traits"),
-        F.count_if("is_odd").alias("n_odd"),
-        F.count_if("can_end").alias("n_ends"),
+        F.bool_or("is_split").alias("is_split"),
     )
 
     first, is_open = F.col("first"), F.array_contains("traits", "open")
     header = charset.decode(F.substring_index(first, "\r", 1))
     ending = F.when(first.rlike(r"\r(?!\z)"), "\r").when(first.endswith("\r"), "\r\n")
     record_end = F.when(is_open | F.array_contains("traits", "return"), ending.otherwise("\n"))
-    # A field that spans lines leaves an odd number of quotes on its first line and on its last.
-    is_unpaired = F.expr("n_odd % 2 = 1 OR 2 * n_ends < n_odd")
+    shared = F.col("is_split") & record_end.endswith("\n").eqNullSafe(True)
     problem = (
         F.when(F.array_contains("traits", "invalid"), f"has bytes that are not {charset.name}")
         .when(first.isNull(), "has no header")
-        .when(is_open & is_unpaired, "has a quote that is never closed")
-        .when(is_open & header.rlike(_ENDS_INSIDE_QUOTES), "has a header that spans lines")
+        .when(is_open & header.rlike(ENDS_INSIDE_QUOTES), "has a header that spans lines")
     )
-    alike = files.groupBy(F.when(problem.isNull(), header).otherwise(""), record_end, problem)
+    usable_header = F.when(problem.isNull(), header).otherwise("")
+    alike = files.groupBy(usable_header, record_end, problem, shared)
     return [
         Layout(tuple(sorted(map(unquote, own))), charset, text.removeprefix(BYTE_ORDER_MARK), *how)
         for text, *how, own in alike.agg(F.collect_list("address")).collect()
