@@ -23,6 +23,7 @@ _PENDING, _PUBLISHED = "pending", "published"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FIRST_BUCKET = -(1 << 63)
 _QUANTILES = 32
+_FOLDERS_PER_GLOB = 500
 
 # For each partition's folder, the positions at which its buckets start.
 BucketStarts = dict[str, set[int]]
@@ -65,11 +66,7 @@ class KeyedTable:
 
     def read_partitions(self, among: DataFrame) -> DataFrame:
         """For a writer: the rows of just those partitions in which the rows ``among`` fall."""
-        wanted = _distinct_folders(among, self.partitions)
-        depth = len(self.partitions)
-        return self._read_places(
-            [place for place in self._places() if "/".join(place.split("/")[:depth]) in wanted]
-        )
+        return self._read_places(sorted(self._places(_distinct_folders(among, self.partitions))))
 
     def upsert(self, offered: DataFrame, order: Sequence[str] = ()) -> None:
         """Apply :meth:`changes`. Rows that lose or repeat what is stored cause no write at all."""
@@ -91,8 +88,7 @@ class KeyedTable:
 
         best = [F.max("new_rank").alias("new_rank"), F.max_by("new", "new_rank").alias("new")]
         latest = materialize(entries(offered, "new").groupBy("key").agg(*best))
-        places = self._places()
-        touched = self._touched(latest.select("new.*"), _bucket_starts(places))
+        touched, places = self._locate(latest.select("new.*"))
         stored = entries(self._read_places(sorted(touched & places)), "old")
         wins = "old IS NULL OR (new_rank >= old_rank AND new != old)"
         return materialize(latest.join(stored, "key", "left").where(wins).select("new", "old"))
@@ -101,12 +97,10 @@ class KeyedTable:
         """Take out the keys of the ``removed`` rows, then put ``rows`` in. Pass stored ones."""
         rows = self._typed(rows)
         leaving = rows if removed is None else rows.union(self._typed(removed))
-        places = self._places()
-        starts = _bucket_starts(places)
-        touched = self._touched(leaving, starts)
+        touched, places = self._locate(leaving)
         if not touched:
             return
-        key = F.struct(*self.keys)
+        key, starts = F.struct(*self.keys), _bucket_starts(places)
         stored = self._read_places(sorted(touched & places))
         gone = leaving.select(key.alias("gone"))
         content = stored.join(gone, key == F.col("gone"), "left_anti").union(rows)
@@ -132,13 +126,30 @@ class KeyedTable:
     def _levels(self) -> list[str]:
         return [*self.partitions, "bucket"] if self.position else list(self.partitions)
 
-    def _places(self) -> set[str]:
-        """The places that exist, once any interrupted write is finished."""
+    def _locate(self, rows: DataFrame) -> tuple[set[str], set[str]]:
+        """The places in which ``rows`` fall, and those that exist in the same partitions."""
+        folders = _distinct_folders(rows, self.partitions)
+        places = self._places(folders)
+        firsts = {self._place(folder, _FIRST_BUCKET) for folder in folders}
+        return firsts if places <= firsts else self._touched(rows, _bucket_starts(places)), places
+
+    def _places(self, folders: set[str]) -> set[str]:
+        """The places of these partitions, once any interrupted write is finished.
+
+        No other partition is listed, so a small change costs the same in a table of any size.
+        """
         self.recover()
+        current = self._current()
         if not self._levels:
-            return {""} if self._current().exists() else set()
-        pattern = "/".join(f"{level}=*" for level in self._levels)
-        return {found.name for found in self._current().matches(pattern, MAX_PLACES)}
+            return folders if current.exists() else set()
+        patterns, places = sorted(self._place(folder, "*") for folder in folders), set()
+        for start in range(0, len(patterns), _FOLDERS_PER_GLOB):
+            glob = "{" + ",".join(patterns[start : start + _FOLDERS_PER_GLOB]) + "}"
+            places |= {found.name for found in current.matches(glob, MAX_PLACES)}
+        return places
+
+    def _place(self, folder: str, bucket: int | str) -> str:
+        return f"{folder}/bucket={bucket}".lstrip("/") if self.position else folder
 
     def _touched(self, rows: DataFrame, starts: BucketStarts) -> set[str]:
         return _distinct_folders(self._with_buckets(rows, starts), self._levels)

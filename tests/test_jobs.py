@@ -17,6 +17,7 @@ from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import VINTAGES
 from ginigrid.sources.tables import read_table
 from ginigrid.sql_definitions import sql_definition
+from ginigrid.storage import StoragePath
 from tests.awkward_data import GDP_HEADER
 from tests.building import RELEASED, by_key, deliver, files_of, frame, person, raw_table, stata_bytes, tract
 from tests.comparing import assert_same_table, panel_sql_with_other_options, run_sql
@@ -138,6 +139,27 @@ def test_an_upsert_keeps_the_other_rows_of_a_null_partition(spark, tmp_path):
     assert sorted(row.k for row in table.read().collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("position", [None, "k"])
+def test_an_upsert_lists_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch, position):
+    session, listed, matches = spark.newSession(), [], StoragePath.matches
+    session.conf.set(limits.MAX_ROWS_PER_BUCKET, "4")
+    table = KeyedTable(session, str(tmp_path), "year int, k int, x string", ["year", "k"], ["year"], position)
+    rows = {(year, k): "old" for year in (20, 200, 2007, 2008) for k in range(8)}
+    table.upsert(frame(session, table.schema, [(*key, x) for key, x in rows.items()]))
+
+    def watched(*arguments):
+        found = matches(*arguments)
+        listed.extend(match.name.partition("/")[0] for match in found)
+        return found
+
+    monkeypatch.setattr(StoragePath, "matches", watched)
+    monkeypatch.setattr("ginigrid.sources.stored_tables._FOLDERS_PER_GLOB", 2)
+    revised = {(200, 7): "new", (2008, 0): "new", (2009, 1): "new"}
+    table.upsert(frame(session, table.schema, [(*key, x) for key, x in revised.items()]))
+    assert set(listed) == {"year=200", "year=2008"}
+    assert sorted(table.read().collect()) == sorted((*key, x) for key, x in (rows | revised).items())
+
+
 @pytest.mark.parametrize("order", ["aab", "bab"])
 def test_tract_deliveries_merge_alike_in_any_order(spark, tmp_path, order):
     deliveries = {
