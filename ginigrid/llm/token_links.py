@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from ginigrid.errors import SetupError
+from ginigrid.llm.piece_borders import PIECE_SPACE
 from ginigrid.llm.text_batches import byte_slices, flat_bytes
 from ginigrid.llm.tokenizing import TokenizerFile
 
@@ -29,7 +30,6 @@ _SEPARATORS = b",|;"
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onward.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
-_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 def without_special_tokens(tokenizer: TokenizerFile) -> TokenizerFile:
@@ -107,7 +107,7 @@ def token_bytes(tokenizer: TokenizerFile) -> pa.Array:
 def _piece_bytes(piece: str) -> bytes:
     if re.fullmatch("<0x[0-9A-F]{2}>", piece):
         return bytes.fromhex(piece[3:5])
-    return piece.replace(_PIECE_SPACE, " ").encode()
+    return piece.replace(PIECE_SPACE, " ").encode()
 
 
 def _encode(tokenizer: TokenizerFile, plain: pa.Array, spaced: pa.Array) -> pa.ListArray:

@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ginigrid.errors import SetupError
+from ginigrid.llm.piece_borders import PieceBorders
 from ginigrid.llm.text_batches import byte_slices, flat_bytes
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -86,6 +87,8 @@ def _encoder(file: TokenizerFile) -> Encode:
     """Built once per Python worker, which keeps it from task to task. An alignment needs two."""
     if file.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=file.content)
+        if borders := PieceBorders.of(processor):
+            return _PieceEncoder(borders).encode
         return partial(_encode_whole, partial(processor.encode, num_threads=1))
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -113,30 +116,16 @@ def encodes_words_apart(config: dict) -> bool:
     return last.get("use_regex", True) and not normalisers
 
 
-class _WordEncoder:
-    """Encodes texts word by word, asking the library only about words that it has not met lately.
-
-    Most of the library's time goes into normalising and splitting. A word of plain letters needs
-    neither, beyond what the library says each letter becomes, and goes straight to its model.
-    """
+class _WordMemory:
+    """Puts the ids of texts together from their words; ``encode_new`` is asked about new ones."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, encode_new: Encode) -> None:
+        self._encode_new = encode_new
         self._words, self._ids = pa.array([], pa.binary()), _id_lists([])
         self._uses = np.zeros(0, np.uint32)
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._openers = {byte for token in added for byte in token.content.encode()[:1]}
-        self._spellings: dict[int, str] = {}
-        for letter in [" ", *_PLAIN_LETTERS]:
-            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
-            if normal == " " or normal.isalpha():
-                pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-                self._spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
-        self._is_plain = re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+").fullmatch
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        content, bounds = flat_bytes(texts)
-        starts = _word_starts(content, bounds, self._openers)
+    def encode(self, content: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        """The ids of the texts between ``bounds``, whose words lie between ``starts``."""
         buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
         numbered = words.dictionary_encode()
@@ -164,6 +153,43 @@ class _WordEncoder:
             self._uses = self._uses[kept]
         return recalled
 
+
+class _PieceEncoder:
+    """Encodes texts in the parts that no SentencePiece token reaches beyond: mostly words."""
+
+    def __init__(self, borders: PieceBorders) -> None:
+        self._borders, self._memory = borders, _WordMemory(partial(_encode_whole, borders.ids_of))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        texts = texts.cast(pa.binary())
+        spaced = pc.if_else(pc.equal(texts, b""), b"", pc.binary_replace_slice(texts, 0, 0, b" "))
+        content, bounds = flat_bytes(spaced)
+        return self._memory.encode(content, bounds, self._borders.starts(content, bounds))
+
+
+class _WordEncoder:
+    """Encodes texts word by word, asking the library only about words that it has not met lately.
+
+    Most of the library's time goes into normalising and splitting. A word of plain letters needs
+    neither, beyond what the library says each letter becomes, and goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._memory = tokenizer, _WordMemory(self._encode_new)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._openers = {byte for token in added for byte in token.content.encode()[:1]}
+        self._spellings: dict[int, str] = {}
+        for letter in [" ", *_PLAIN_LETTERS]:
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            if normal == " " or normal.isalpha():
+                pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+                self._spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
+        self._is_plain = re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+").fullmatch
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        content, bounds = flat_bytes(texts)
+        return self._memory.encode(content, bounds, _word_starts(content, bounds, self._openers))
+
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         packed, irregular, tokenize = [], [], self._tokenizer.model.tokenize
         for place, raw in enumerate(words.to_numpy(zero_copy_only=False)):
