@@ -1,7 +1,7 @@
 """Typed tables as folders of CSV files, written and read back without loss."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ginigrid.versions import replacing, settled
 
@@ -44,6 +44,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
     Each file's header must list the schema's columns in order, in any case, and every cell must
     fit its type; otherwise the read fails instead of shifting or blanking values.
+
+    Text may hold line breaks, so a table with text is read by record. Each file then goes to one
+    task, as it came from one.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    reader = spark.read.schema(fields).options(multiLine=has_text, **_DIALECT)
     return reader.options(enforceSchema=False, mode="FAILFAST").csv(settled(spark, path))
