@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -101,17 +101,21 @@ class DeliveredFiles:
     @cached_property
     def layouts(self) -> list[Layout]:
         """The readable CSV files, grouped. Fails if there are others that may not be set aside."""
-        problems = [f"{name} {problem}" for name, problem in sorted(self.set_aside.items())]
         usable = [
             replace(layout, paths=paths)
             for layout in self._found_layouts
             if (paths := tuple(p for p in layout.paths if self.name_of(p) not in self.set_aside))
         ]
-        if not usable or (problems and not self.text_format.set_aside):
+        self.refuse_or_report(self.set_aside, any_left=bool(usable))
+        return sorted(usable, key=lambda layout: layout.paths)
+
+    def refuse_or_report(self, reasons: Mapping[str, str], any_left: bool) -> None:
+        """Name unreadable files in an error, or in the log if the delivery can do without them."""
+        problems = [f"{name} {reason}" for name, reason in sorted(reasons.items())]
+        if not any_left or (problems and not self.text_format.set_aside):
             raise LayoutError(f"in {self.folder}, {'; '.join(problems) or 'no file has a line'}")
         for problem in problems:
             log.warning("in %s, %s and is set aside", self.folder, problem)
-        return sorted(usable, key=lambda layout: layout.paths)
 
     def name_of(self, path: str) -> str:
         """The name of the delivered file that a path is, or is a part of."""

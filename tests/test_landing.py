@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,10 @@ from ginigrid.cli import main
 from ginigrid.errors import LayoutError
 from ginigrid.jobs.county_tables import PANEL
 from ginigrid.jobs.full_build import BuildReport, build_panel
-from ginigrid.jobs.landing import land
+from ginigrid.jobs.landing import land, set_aside_files
 from ginigrid.limits import MAX_WHOLE_FILE_BYTES
 from ginigrid.session import derived_session
+from ginigrid.sources.layouts import TextFormat
 from ginigrid.sources.tables import table_path
 from ginigrid.sql_definitions import sql_definition
 from tests.building import deliver, files_of, stata_bytes, tract
@@ -155,6 +157,30 @@ def test_a_stata_file_too_large_to_read_whole_lands_in_order_among_small_ones(sp
     assert [row.serial for row in sorted(ranged, key=lambda row: row.row_no)] == list(range(5002))
 
 
+@pytest.mark.parametrize("whole_bytes", ["1", "99999"])
+def test_each_stata_file_needs_its_own_incomes_and_may_be_set_aside(spark, tmp_path, whole_bytes):
+    household = {"year": 2018, "sample": 1, "statefip": 3, "hhwt": 1.5}
+    sound = stata_bytes({"serial": [1], "hhincome": 10, **household})
+    # The last is cut short on purpose.
+    files = {
+        "a.dta": sound,
+        "unanswered.dta": stata_bytes({"serial": [2], "HHINCOME": float("nan"), **household}),
+        "lacking.dta": stata_bytes({"serial": [3], **household}),
+        "short.dta": sound[:-2],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    session, table = derived_session(spark, {MAX_WHOLE_FILE_BYTES: whole_bytes}), "survey_persons_2018"
+    landed = partial(land, session, table, str(tmp_path), data_dir=f"{tmp_path}/data")
+    with pytest.raises(LayoutError, match="lacking.dta cannot be read: .*lacks hhincome"):
+        landed("*.dta")
+    lenient = TextFormat(set_aside=True)
+    assert sorted(landed("*.dta", text_format=lenient).select("serial", "hhincome").collect()) == [(1, 10), (2, None)]
+    with pytest.raises(LayoutError, match="short.dta cannot be read"):
+        landed("short.dta", text_format=lenient)
+    assert sorted(dict(set_aside_files(session, f"{tmp_path}/data", table).collect())) == ["lacking.dta", "short.dta"]
+
+
 def test_a_file_too_narrow_for_its_layout_is_refused(spark, tmp_path):
     row = ",".join(map(str, range(1, 38)))
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{row.replace('1', 'x')}\n{row}\n".encode()))
