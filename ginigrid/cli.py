@@ -86,7 +86,9 @@ def _panel_options(options: argparse.Namespace) -> PanelOptions:
 
 
 def _text_format(options: argparse.Namespace) -> TextFormat:
-    return TextFormat(dict(options.charset), not options.single_lines, options.set_aside)
+    return TextFormat(
+        dict(options.charset), not options.single_lines, options.set_aside, options.fallback_charset
+    )
 
 
 def _delivered(spark: SparkSession, options: argparse.Namespace) -> DeliveredFiles:
@@ -277,6 +279,10 @@ def _add_text_format(command: argparse.ArgumentParser) -> None:
         "--charset", nargs=2, action="append", default=[], metavar=("PATTERN", "CHARSET"),
         help="the character set of the files so named; others are UTF-8",
     )
+    command.add_argument(
+        "--fallback-charset", metavar="CHARSET",
+        help="the character set of any file whose bytes are not valid in its declared one",
+    )
     command.add_argument(
         "--single-lines", action="store_true", help="every line is a record, whatever its quotes"
     )

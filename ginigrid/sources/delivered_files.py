@@ -16,6 +16,7 @@ from ginigrid.operators.joins import lookup_join
 from ginigrid.operators.reshape import stack
 from ginigrid.operators.slices import sum_before
 from ginigrid.sources import quoted_lines
+from ginigrid.sources.charsets import Charset, charset_named
 from ginigrid.sources.layouts import PLAIN_TEXT, Layout, TextFormat, find_layouts
 from ginigrid.sources.tables import text_schema
 from ginigrid.sources.yearly_files import Manifest
@@ -169,10 +170,18 @@ class DeliveredFiles:
         for match in self._matches:
             by_charset[self.text_format.charset_of(match.name)].append(match)
         for charset, matches in by_charset.items():
-            raw = self._reader().text(self._globs(matches), lineSep="\n")
-            found += find_layouts(raw, charset, self.text_format.quoted_line_breaks)
+            found += self._look_over(self._globs(matches), charset)
+        fallback = self.text_format.fallback_charset
+        invalid = [as_glob(path) for one in found if one.has_invalid_bytes for path in one.paths]
+        if fallback and invalid:
+            found = [one for one in found if not one.has_invalid_bytes]
+            found += self._look_over(invalid, charset_named(fallback))
         return found
 
+    def _look_over(self, globs: list[str], charset: Charset) -> list[Layout]:
+        raw = self._reader().text(globs, lineSep="\n")
+        return find_layouts(raw, charset, self.text_format.quoted_line_breaks)
+
     def _unclosed(self) -> list[str]:
         """The files whose records span lines, and in which one would swallow those after it."""
         spanning = [one for one in self._found_layouts if one.record_end and not one.problem]

@@ -20,22 +20,27 @@ from ginigrid.operators.reshape import BYTE_ORDER_MARK, aligned_names
 from ginigrid.sources.charsets import UTF_8, Charset, charset_named
 from ginigrid.sources.quoted_lines import ENDS_INSIDE_QUOTES
 
+_INVALID_BYTES = "has bytes that are not {}"
+
 
 @dataclass(frozen=True)
 class TextFormat:
     """What is declared about the CSV files of a delivery.
 
     ``charsets`` maps patterns of file names to character sets. The first match counts, and other
-    files are UTF-8. Without ``quoted_line_breaks`` every line is a record, whatever its quotes. A
-    file that cannot be read as declared refuses the whole delivery, unless ``set_aside`` is chosen.
+    files are UTF-8. A file with bytes that its set does not have is read, as a whole, in the
+    ``fallback_charset`` if there is one. Without ``quoted_line_breaks`` every line is a record,
+    whatever its quotes. A file that cannot be read as declared refuses the whole delivery, unless
+    ``set_aside`` is chosen.
     """
 
     charsets: Mapping[str, str] = field(default_factory=dict)
     quoted_line_breaks: bool = True
     set_aside: bool = False
+    fallback_charset: str | None = None
 
     def __post_init__(self) -> None:
-        for name in self.charsets.values():
+        for name in (*self.charsets.values(), self.fallback_charset or UTF_8):
             charset_named(name)
 
     def charset_of(self, file_name: str) -> Charset:
@@ -67,6 +72,11 @@ class Layout:
         """The :func:`header_names` of the header."""
         return header_names(self.header)
 
+    @property
+    def has_invalid_bytes(self) -> bool:
+        """Whether the problem is one that another character set might not have."""
+        return self.problem == _INVALID_BYTES.format(self.charset.name)
+
     @property
     def options(self) -> dict[str, object]:
         """What Spark's CSV source needs to read these files."""
@@ -108,7 +118,8 @@ def find_layouts(lines: DataFrame, charset: Charset, quoted_line_breaks: bool) -
     record_end = F.when(is_open | F.array_contains("traits", "return"), ending.otherwise("\n"))
     shared = F.col("is_split") & record_end.endswith("\n").eqNullSafe(True)
     problem = (
-        F.when(F.array_contains("traits", "invalid"), f"has bytes that are not {charset.name}")
+        F.when(first.contains("\0"), "has zero bytes in its header, as UTF-16 text does")
+        .when(F.array_contains("traits", "invalid"), _INVALID_BYTES.format(charset.name))
         .when(first.isNull(), "has no header")
         .when(is_open & header.rlike(ENDS_INSIDE_QUOTES), "has a header that spans lines")
     )

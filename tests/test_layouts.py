@@ -100,6 +100,26 @@ def test_unreadable_files_refuse_the_delivery_or_are_set_aside_by_name(spark, tm
         ingest_rent_folder(spark, str(tmp_path), text_format=lenient)
 
 
+def test_files_that_are_not_as_declared_are_read_in_the_fallback_set(spark, tmp_path):
+    files = {"new.csv": ("utf-8", "Doña Ana"), "old [1].csv": ("cp1252", "“Doña”\nAna"), "plain.csv": ("ascii", "Ana")}
+    for name, (charset, text) in files.items():
+        (tmp_path / name).write_bytes(csv_bytes([RURAL_HEADER, [1, text, 3]], charset))
+    # Corrupted on purpose, with a byte that neither set has.
+    (tmp_path / "torn.csv").write_bytes(csv_bytes([RURAL_HEADER, [1, "\x81", 3]], "latin-1"))
+    options = [f"--files={tmp_path}", f"--data={tmp_path}", "--fallback-charset=cp1252", "--set-aside"]
+    assert main(["land", "rural_codes", *options]) == 0
+    landed = sorted(landing.read_with_provenance(spark, str(tmp_path), "rural_codes").collect())
+    assert [(row.charset, row.county_name) for row in landed] == [("UTF-8", "Doña Ana"), files["old [1].csv"], ("UTF-8", "Ana")]
+    assert landing.set_aside_files(spark, str(tmp_path), "rural_codes").collect() == [("torn.csv", "has bytes that are not cp1252")]
+
+
+@pytest.mark.parametrize(("written", "declared"), [("utf-16-le", "UTF-8"), ("utf-16", "latin-1")])
+def test_wide_characters_do_not_pass_for_a_set_that_has_all_their_bytes(spark, tmp_path, written, declared):
+    (tmp_path / "wide.csv").write_bytes(csv_bytes([range(37), range(37)], written, lineterminator="\n"))
+    with pytest.raises(LayoutError, match="wide.csv has zero bytes in its header"):
+        landing.land(spark, "county_bins_early", str(tmp_path), "*.csv", str(tmp_path), None, TextFormat({"*": declared}))
+
+
 def test_a_rent_area_whose_name_spans_lines_is_one_line(spark, tmp_path):
     rows = [["areaname", "fips", "rent50_2"], ["Doña Ana,\npart", 300100001, 700], ["Plain", 300100002, 650]]
     (tmp_path / "r.csv").write_bytes(csv_bytes(rows, "latin-1", quoting=csv.QUOTE_ALL))
