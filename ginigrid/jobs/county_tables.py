@@ -27,6 +27,7 @@ from ginigrid.options import DEFAULT_OPTIONS, PanelOptions
 from ginigrid.plans import inputs
 from ginigrid.plans.shared import county_counts
 from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
+from ginigrid.sources.gdp import read_all_real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.survey import VINTAGES, read_households
 from ginigrid.sources.tables import tables_signature
@@ -135,7 +136,7 @@ def _covariates(spark: SparkSession, data_dir: str, fix_severe_burden: bool) ->
 def _checked_panel(
     spark: SparkSession, data_dir: str, ginis: DataFrame, covariates: DataFrame, rents: DataFrame
 ) -> DataFrame:
-    gdp, grades = inputs.county_real_gdp(spark, data_dir), inputs.rural_urban_codes(spark, data_dir)
+    gdp, grades = read_all_real_gdp(spark, data_dir), inputs.rural_urban_codes(spark, data_dir)
     panel = materialize(assemble_panel(ginis, covariates, rents, gdp, grades))
     require_unique(panel, PANEL_KEY)
     return panel

@@ -7,7 +7,7 @@ from ginigrid.analysis.area_links import BASIS_COLUMNS, WITHOUT_SOURCES, linked_
 from ginigrid.plans.instruments import county_gini
 from ginigrid.plans.shared import read_all, stored
 from ginigrid.sources.crosswalk import area_links, read_combined_members
-from ginigrid.sources.gdp import read_real_gdp, real_gdp
+from ginigrid.sources.gdp import read_all_real_gdp, real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents, read_parsed_lines
 from ginigrid.sources.rural import read_counties, read_rural_grades
@@ -28,7 +28,7 @@ def panel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 37-column county-by-year panel."""
-    sources = (county_covariates, read_county_rents, read_real_gdp, read_rural_grades)
+    sources = (county_covariates, read_county_rents, read_all_real_gdp, read_rural_grades)
     return panel.assemble_panel(*read_all(spark, data_dir, county_gini, *map(stored, sources)))
 
 
@@ -54,7 +54,9 @@ def severe_owner_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonise_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with rents and output restated on today's counties by the crosswalk."""
-    sources = (county_gini, county_covariates, read_county_rents, read_real_gdp, read_rural_grades)
+    sources = (
+        county_gini, county_covariates, read_county_rents, read_all_real_gdp, read_rural_grades
+    )
     ginis, covariates, rents, gdp, grades = read_all(spark, data_dir, *map(stored, sources))
     links = materialize(area_links(read_table(spark, data_dir, "county_crosswalk")))
     restated = materialize_together(

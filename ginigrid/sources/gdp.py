@@ -46,7 +46,16 @@ _MARK = r"\A *\((D|NA|NM)\) *\z"
 
 
 def read_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``fips``, ``year`` and ``real_gdp`` of a data folder; see :func:`real_gdp`."""
+    """The :func:`read_all_real_gdp` of the published series' years, 2007 to 2018."""
+    is_published = F.col("year").between(FIRST_PANEL_YEAR, LAST_YEAR)
+    return read_all_real_gdp(spark, data_dir).where(is_published)
+
+
+def read_all_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``fips``, ``year`` and ``real_gdp`` in every year that a data folder's headers date.
+
+    A panel joins these, so that it has output for whatever years its bin tables bring.
+    """
     return real_gdp(read_table(spark, data_dir, "gdp_lines")).drop("geo_name")
 
 
@@ -98,12 +107,9 @@ def all_industry_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def real_gdp(
-    lines: DataFrame, first_year: int = FIRST_PANEL_YEAR, last_year: int = LAST_YEAR
-) -> DataFrame:
+def real_gdp(lines: DataFrame) -> DataFrame:
     """All-industry real output in billions per area and year, from the first line with both."""
-    in_span = F.col("year").between(first_year, last_year)
-    cells = year_cells(all_industry_lines(lines)).where(in_span)
+    cells = year_cells(all_industry_lines(lines))
     billions = (number("cell") / 1_000_000).alias("real_gdp")
     figures = cells.select("fips", "year", "row_no", "geo_name", billions)
     firsts = first_per_key(figures, ["fips", "year"], "row_no")

@@ -1,15 +1,19 @@
 """Dating output figures by their headers, and merging editions. All figures are made up."""
 
+import shutil
+
 import pytest
 
 from ginigrid.cli import main
 from ginigrid.errors import LayoutError
+from ginigrid.jobs.county_tables import county_panel_job
 from ginigrid.jobs.gdp_editions import merge_edition, output_table
 from ginigrid.jobs.landing import land
+from ginigrid.plans.counties import county_panel, harmonise_county_boundaries
 from ginigrid.plans.steps.reading import all_industry_cells
 from ginigrid.sources import gdp
 from ginigrid.sources.delivered_files import DeliveredFiles
-from tests.building import files_of, raw_table
+from tests.building import count_cells, deliver, files_of, raw_table
 
 HEADER = "GeoFIPS,GeoName,Region,TableName,LineCode,IndustryClassification,Description,Unit"
 
@@ -34,6 +38,17 @@ def test_every_file_is_dated_by_its_own_header(spark, tmp_path):
     assert sorted(gdp.read_real_gdp(spark, str(tmp_path)).collect()) == billions
 
 
+@pytest.mark.parametrize("build", [county_panel_job, county_panel, harmonise_county_boundaries])
+def test_a_newly_published_year_has_its_output_in_the_panel(spark, awkward_data, tmp_path, build):
+    data = str(shutil.copytree(awkward_data, tmp_path / "data"))
+    published = {"file_name": "new_county.csv", "year": "2021", "statea": "03", "countya": "777"}
+    deliver(data, "county_bins_late", [published | count_cells([1] * 16)])
+    edition = [f"{HEADER},2020,2021", line("03777", 20 * 10**6, 21 * 10**6)]
+    deliver(data, "gdp_lines", [{"row_no": at, "line_text": text} for at, text in enumerate(edition, 10**9)])
+    newest = build(spark, data).where("year > 2018").select("year", "fips", "real_gdp")
+    assert newest.collect() == [(2021, "03777", 21)]
+
+
 @pytest.mark.parametrize(("years", "problem"), [([], "no year"), (["First", "Last"], "no year"), ([2007, 2007], "two columns")])
 def test_a_file_that_does_not_date_its_figures_is_refused_by_name(spark, tmp_path, years, problem):
     write_edition(tmp_path / "good.csv", [2007], line("03001", 1))
