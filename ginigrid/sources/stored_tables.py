@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ginigrid.errors import IncompleteOutputError
 from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import max_rows_per_bucket
 from ginigrid.storage import StoragePath, claim_folder
@@ -59,10 +58,20 @@ class KeyedTable:
     position: str | None = None
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        if self._state().read_text() == _PENDING:
-            raise IncompleteOutputError(f"the last write to {self.folder} did not finish")
-        return self._read_places([""] if self._current().exists() else [])
+        """The current rows; none before the first write.
+
+        A write counts once it is staged. Until its copy is finished, the places that it replaces
+        are read from the stage, so a reader gets all of a write or none, and writes nothing.
+        """
+        if self._state().read_text() != _PENDING:
+            return self._read_places([""] if self._current().exists() else [])
+        staged = self._staged()
+        if not self._levels:
+            return self._typed(staged)
+        replaced = _distinct_folders(staged, self._levels).union(self._emptied_places())
+        every_place = "/".join(f"{level}=*" for level in self._levels)
+        places = {found.name for found in self._current().matches(every_place, MAX_PLACES)}
+        return self._read_places(sorted(places - replaced)).union(self._typed(staged))
 
     def read_partitions(self, among: DataFrame) -> DataFrame:
         """For a writer: the rows of just those partitions in which the rows ``among`` fall."""
@@ -188,17 +197,23 @@ class KeyedTable:
                 return {place for place, *_ in sizes}
 
     def _publish(self) -> None:
-        staged, current = self._load(f"{self.folder}/staged", [""]), f"{self.folder}/current"
+        staged, current = self._staged(), f"{self.folder}/current"
         if self._levels:
             writer = staged.hint("rebalance", *self._levels).write.partitionBy(*self._levels)
         else:
             writer = staged.write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
-        for place in json.loads(self._emptied().read_text() or "[]"):
+        for place in self._emptied_places():
             nothing = staged.limit(0).drop(*self._levels)
             nothing.write.mode("overwrite").parquet(f"{current}/{place}")
         self._state().write_text(_PUBLISHED)
 
+    def _staged(self) -> DataFrame:
+        return self._load(f"{self.folder}/staged", [""])
+
+    def _emptied_places(self) -> list[str]:
+        return json.loads(self._emptied().read_text() or "[]")
+
     def _read_places(self, places: Sequence[str]) -> DataFrame:
         if places:
             return self._typed(self._load(f"{self.folder}/current", places))

@@ -1,6 +1,7 @@
 """Jobs that write: reruns, restarts after a failure, upserts and quarantines."""
 
 import shutil
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from ginigrid.jobs import county_tables, gini_loads, ingest, tract_deliveries
 from ginigrid.jobs.county_tables import COVARIATE, GINI, PANEL, RENT, rebuild
 from ginigrid.options import PanelOptions
 from ginigrid.plans.steps.reading import extract_households
+from ginigrid.session import derived_session
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import VINTAGES
 from ginigrid.sources.tables import read_table
@@ -126,10 +128,29 @@ def test_an_upsert_that_dies_while_publishing_is_finished_by_the_next(spark, tmp
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(KeyedTable, "_publish", die_halfway)
         table.upsert(frame(spark, schema, [(2007, 1, None)]))
-    with pytest.raises(IncompleteOutputError):
-        table.read()
+    stopped, merged = files_of(tmp_path), [(2007, 1, None), (2007, 2, "kept"), (2008, 1, "other year")]
+    assert sorted(table.read().collect()) == merged and files_of(tmp_path) == stopped
     table.upsert(frame(spark, schema, []))
-    assert sorted(table.read().collect()) == [(2007, 1, None), (2007, 2, "kept"), (2008, 1, "other year")]
+    plain = spark.read.parquet(f"{tmp_path}/current").select("year", "k", "x")
+    assert sorted(table.read().collect()) == sorted(plain.collect()) == merged
+
+
+def test_readers_see_each_row_once_after_a_stop_that_splits_and_empties_buckets(spark, tmp_path, monkeypatch):
+    session, schema = derived_session(spark, {limits.MAX_ROWS_PER_BUCKET: "8"}), "year int, k int"
+    table = KeyedTable(session, str(tmp_path), schema, ["year", "k"], ["year"], "k")
+    table.upsert(frame(session, schema, [(2007, 0), (2007, 50), (2008, 1), (None, 2)]))
+
+    def die(self):
+        raise OSError("connection lost")
+
+    added = [(2007, k) for k in range(1, 20)]
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(KeyedTable, "_publish", die)
+        table.replace(frame(session, schema, added), removed=frame(session, schema, [(2008, 1)]))
+    expected = Counter([(2007, 0), (2007, 50), (None, 2), *added])
+    assert Counter(table.read().collect()) == expected
+    table.recover()
+    assert Counter(table.read().collect()) == expected and len(list(tmp_path.glob("current/year=2007/bucket=*"))) > 1
 
 
 def test_an_upsert_keeps_the_other_rows_of_a_null_partition(spark, tmp_path):
