@@ -7,7 +7,7 @@ from ginigrid.analysis.area_links import BASIS_COLUMNS, WITHOUT_SOURCES, linked_
 from ginigrid.plans.instruments import county_gini
 from ginigrid.plans.shared import read_all, stored
 from ginigrid.sources.crosswalk import area_links, read_combined_members
-from ginigrid.sources.gdp import read_all_real_gdp, real_gdp
+from ginigrid.sources.gdp import all_real_gdp, read_all_real_gdp
 from ginigrid.sources.profiles import read_measures
 from ginigrid.sources.rents import read_county_rents, read_parsed_lines
 from ginigrid.sources.rural import read_counties, read_rural_grades
@@ -81,7 +81,7 @@ def _restated_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     county_list = materialize(read_counties(spark, data_dir))
     coded = boundaries.coded_rents(read_parsed_lines(spark, data_dir))
     crosswalk = materialize(boundaries.area_crosswalk(coded))
-    output = real_gdp(read_table(spark, data_dir, "gdp_lines"))
+    output = all_real_gdp(read_table(spark, data_dir, "gdp_lines"))
     members = read_combined_members(spark, data_dir)
     restated = materialize_together(
         spark,

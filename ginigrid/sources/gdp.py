@@ -46,9 +46,8 @@ _MARK = r"\A *\((D|NA|NM)\) *\z"
 
 
 def read_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`read_all_real_gdp` of the published series' years, 2007 to 2018."""
-    is_published = F.col("year").between(FIRST_PANEL_YEAR, LAST_YEAR)
-    return read_all_real_gdp(spark, data_dir).where(is_published)
+    """``fips``, ``year`` and ``real_gdp`` of a data folder; see :func:`real_gdp`."""
+    return real_gdp(read_table(spark, data_dir, "gdp_lines")).drop("geo_name")
 
 
 def read_all_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def read_all_real_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A panel joins these, so that it has output for whatever years its bin tables bring.
     """
-    return real_gdp(read_table(spark, data_dir, "gdp_lines")).drop("geo_name")
+    return all_real_gdp(read_table(spark, data_dir, "gdp_lines")).drop("geo_name")
 
 
 def delivered_lines(files: DeliveredFiles) -> DataFrame:
@@ -107,7 +106,14 @@ def all_industry_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def real_gdp(lines: DataFrame) -> DataFrame:
+def real_gdp(
+    lines: DataFrame, first_year: int = FIRST_PANEL_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """:func:`all_real_gdp` within a span of years, by default that of the published series."""
+    return all_real_gdp(lines).where(F.col("year").between(first_year, last_year))
+
+
+def all_real_gdp(lines: DataFrame) -> DataFrame:
     """All-industry real output in billions per area and year, from the first line with both."""
     cells = year_cells(all_industry_lines(lines))
     billions = (number("cell") / 1_000_000).alias("real_gdp")
