@@ -26,9 +26,10 @@ def rent_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households of the Stata extracts, by their first record, screened as those of 2018."""
     decoded = stata.decode_extracts(read_table(spark, data_dir, "stata_extracts"))
-    records = stata.readable_records(decoded).withColumn("row_no", stata.record_order())
-    firsts = first_per_key(records, survey.HOUSEHOLD_KEY, "row_no")
-    return firsts.where(survey.reported_income() >= 0).drop("row_no", "pernum", "age")
+    records = stata.readable_records(decoded).drop("pernum", "age")
+    placed = records.withColumn("place", F.struct("file_id", "record_no"))
+    firsts = first_per_key(placed, survey.HOUSEHOLD_KEY, "place", packed=True)
+    return firsts.where(survey.reported_income() >= 0).drop("place")
 
 
 def profile_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ginigrid.errors import LayoutError
+from ginigrid.plans.steps.reading import extract_households
 from ginigrid.sources import county_bins, gdp, profiles, rents, stata, survey, tracts
 from ginigrid.sources.csv_tables import read_csv, without_non_finite, write_csv
-from tests.building import RELEASED, by_key, frame, person, raw_table, stata_bytes, tract
+from tests.building import RELEASED, by_key, deliver, frame, person, raw_table, stata_bytes, tract
 
 
 def vintages_of(spark, rows):
@@ -168,3 +169,18 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)
     with pytest.raises(Exception, match="bad.csv"):
         read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
+def test_the_first_record_of_the_lowest_file_decides_however_large_the_file_ids(spark, tmp_path):
+    serials_and_incomes = {
+        2**63 - 1: ([1, 2, 3], [10, 20, 30]),
+        2**63 - 2: ([4, 2, 2], [40, 21, 22]),
+        2**31: ([5, 5, 1], [9999999, 50, 11]),
+        -(2**40): ([4], [-1]),
+    }
+    deliver(tmp_path, "stata_extracts", [
+        {"file_id": file_id, "file_name": f"{file_id}.dta", "file_bytes": stata_bytes({"serial": serials, "hhincome": incomes})}
+        for file_id, (serials, incomes) in serials_and_incomes.items()
+    ])
+    found = extract_households(spark, str(tmp_path)).select("serial", "hhincome", "file_id", "record_no")
+    assert sorted(found.collect()) == [(1, 11, 2**31, 3), (2, 21, 2**63 - 2, 2), (3, 30, 2**63 - 1, 3)]
