@@ -1,25 +1,33 @@
 """Households together with who lives in them.
 
 A person is the first row of a household's ``pernum``. The household's own first row is one of
-those, so a single aggregate of the persons gives both, and persons are never joined to households.
+those, so persons are never joined to households. The rows are shuffled and sorted once, and then
+summed up one household at a time. Grouping by person and again by household would shuffle them
+twice, at double the width, and save next to nothing: most persons have a single row. Only where a
+household has too many rows for one task are the repeats collapsed beforehand.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ginigrid.analysis.housing import BURDEN_MULTIPLE
+from ginigrid.limits import max_rows_per_window
 from ginigrid.operators.joins import lookup_join
 from ginigrid.sources import survey
 from ginigrid.sources.survey import HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, Vintages
 
 ADULT_AGE, SENIOR_AGE = 18, 65
 _HEAD, _EMPLOYED = 1, 1
+_DRAWS_PER_FULL_WINDOW = 100
 
+_HEAD_COUNTS = {
+    "n_persons": "count(*)",
+    "n_children": f"count_if(age < {ADULT_AGE})",
+    "n_seniors": f"count_if(age >= {SENIOR_AGE})",
+    "n_employed": f"count_if(empstat = {_EMPLOYED})",
+}
 _MAKE_UP = {
-    "n_persons": "int(count(*))",
-    "n_children": f"int(count_if(age < {ADULT_AGE}))",
-    "n_seniors": f"int(count_if(age >= {SENIOR_AGE}))",
-    "n_employed": f"int(count_if(empstat = {_EMPLOYED}))",
+    **_HEAD_COUNTS,
     "head_age": f"max(if(pernum = {_HEAD}, age, null))",
     "head_educ": f"max(if(pernum = {_HEAD}, educ, null))",
 }
@@ -40,11 +48,24 @@ def households_with_members(vintages: Vintages) -> DataFrame:
 
     An unknown age or employment meets no condition. The head's traits are null without a head.
     """
+    in_order = Window.partitionBy(*HOUSEHOLD_KEY).orderBy("pernum", F.asc_nulls_last("row_no"))
+    household = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens_household = F.row_number().over(in_order) == 1
+    opens_person = opens_household | ~F.lag("pernum").over(in_order).eqNullSafe(F.col("pernum"))
+    totals = {name: F.min_by(name, "row_no") for name in HOUSEHOLD_FIELDS}
+    totals |= {name: F.expr(sql) for name, sql in (_MAKE_UP | _PERSON_WEIGHTS).items()}
+    summary = [total.over(household).alias(name) for name, total in totals.items()]
 
     def sum_up(persons: DataFrame) -> DataFrame:
-        return survey.distinct_persons(persons).groupBy(*HOUSEHOLD_KEY).agg(
-            *[F.min_by(name, "row_no").alias(name) for name in HOUSEHOLD_FIELDS],
-            *[F.expr(sql).alias(name) for name, sql in (_MAKE_UP | _PERSON_WEIGHTS).items()],
+        if _has_huge_household(persons):
+            persons = survey.distinct_persons(persons)
+        return (
+            persons.withColumns({"opens_household": opens_household, "opens_person": opens_person})
+            .where("opens_person")
+            .select(*HOUSEHOLD_KEY, "opens_household", *summary)
+            .where("opens_household")
+            .drop("opens_household")
+            .withColumns({name: F.col(name).cast("int") for name in _HEAD_COUNTS})
         )
 
     cleaned = survey.clean_fields(survey.per_vintage(vintages, sum_up))
@@ -71,3 +92,11 @@ def study_file(vintages: Vintages, panel: DataFrame) -> DataFrame:
         "in_panel IS NOT NULL AS in_panel",
         *_COUNTY_CONTEXT,
     )
+
+
+def _has_huge_household(persons: DataFrame) -> bool:
+    """Whether a draw of the keys shows a household too large for one task. It only picks a plan."""
+    limit = max_rows_per_window(persons.sparkSession)
+    share = min(_DRAWS_PER_FULL_WINDOW / limit, 1.0)
+    drawn = persons.select(*HOUSEHOLD_KEY).sample(share, seed=0).groupBy(*HOUSEHOLD_KEY).count()
+    return not drawn.where(F.col("count") > limit * share).isEmpty()

@@ -23,7 +23,9 @@ def household_analysis_file(
     """Write every household with its make-up, its cost burden and its county's panel measures."""
     output_dir = output_dir or scratch_folder(spark, "study")
     households = study_file(read_vintages(spark, data_dir), county_panel(spark, data_dir))
-    return replace_table(households, f"{output_dir}/household_analysis", ["year"])
+    # The write sorts by year anyway. With a county's rows together, its measures compress well.
+    by_county = households.sortWithinPartitions("year", "fips")
+    return replace_table(by_county, f"{output_dir}/household_analysis", ["year"])
 
 
 def balanced_tract_panel(
