@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import re
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -12,11 +13,12 @@ from ginigrid.cli import main
 from ginigrid.errors import LayoutError
 from ginigrid.jobs.county_tables import PANEL
 from ginigrid.jobs.full_build import BuildReport, build_panel
-from ginigrid.jobs.landing import land, set_aside_files
+from ginigrid.jobs.landing import land, records_by_name, set_aside_files
 from ginigrid.limits import MAX_WHOLE_FILE_BYTES
 from ginigrid.session import derived_session
+from ginigrid.sources.delivered_files import DeliveredFiles
 from ginigrid.sources.layouts import TextFormat
-from ginigrid.sources.tables import table_path
+from ginigrid.sources.tables import SCHEMAS, table_path
 from ginigrid.sql_definitions import sql_definition
 from tests.building import deliver, files_of, stata_bytes, tract
 from tests.comparing import assert_same_table, run_sql
@@ -213,3 +215,18 @@ def test_commands_list_show_save_and_merge(spark, awkward_data, tmp_path, capsys
     deliver(tmp_path, "tract_bins", [tract(1)])
     assert main(["merge-tracts", f"--data={tmp_path}", f"--output={tmp_path}", "--delivery=first"]) == 0
     assert spark.read.parquet(f"{tmp_path}/tract_counts/current").count() == 1
+
+
+def test_survey_records_are_typed_by_methods_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    # Deliberately odd cells, each with its reading as a bigint and as an int.
+    readings = {
+        "7": (7, 7), " -7 ": (-7, -7), "1e+05": (100_000, 100_000), "2.9": (2, 2), "3e9": (3 * 10**9, None),
+        str(2**53 + 1): (2**53 + 1, None), **dict.fromkeys(["", "1d", "NaN", "0x10", "1e30", "1e999"], (None, None)),
+    }
+    names = [column.split()[0] for column in SCHEMAS["survey_persons"].split(",")]
+    write_rows(tmp_path / "a.csv", [dict.fromkeys(names, cell) | {"row_no": at} for at, cell in enumerate(readings)])
+    session = derived_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    records = records_by_name([], DeliveredFiles(session, str(tmp_path), "a.csv"), "survey_persons")
+    assert [(row.hhincome, row.rooms) for row in sorted(records.collect())] == list(readings.values())
+    records.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
