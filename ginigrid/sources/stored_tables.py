@@ -1,7 +1,7 @@
 """Parquet tables that are replaced as a whole or kept current by upserts."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ginigrid.functions.intervals import count_at_most
 from ginigrid.limits import max_rows_per_bucket
 from ginigrid.storage import StoragePath, claim_folder
 from ginigrid.versions import replacing
@@ -22,6 +21,7 @@ _PENDING, _PUBLISHED = "pending", "published"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FIRST_BUCKET = -(1 << 63)
 _QUANTILES = 32
+_DRAWS_PER_FULL_BUCKET = 2_000
 _FOLDERS_PER_GLOB = 500
 
 # For each partition's folder, the positions at which its buckets start.
@@ -87,34 +87,49 @@ class KeyedTable:
         Of the stored and offered rows of one key, the one that sorts last by the SQL expressions
         ``order`` wins, and on a tie an offered one.
         """
+        rows = self._typed(offered)
+        best = F.max_by(F.struct(*rows.columns), _rank(order)).alias("best")
+        return self.compare(rows.groupBy(*self.keys).agg(best).select("best.*"), order)
+
+    def compare(self, offered: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """:meth:`changes` for typed rows, one per key. ``new`` keeps any further columns."""
 
         def entries(rows: DataFrame, name: str) -> DataFrame:
-            return self._typed(rows).select(
-                F.struct(*self.keys).alias("key"),
-                F.struct(*map(F.expr, order or ["0"])).alias(f"{name}_rank"),
-                F.struct("*").alias(name),
-            )
-
-        best = [F.max("new_rank").alias("new_rank"), F.max_by("new", "new_rank").alias("new")]
-        latest = materialize(entries(offered, "new").groupBy("key").agg(*best))
-        touched, places = self._locate(latest.select("new.*"))
-        stored = entries(self._read_places(sorted(touched & places)), "old")
-        wins = "old IS NULL OR (new_rank >= old_rank AND new != old)"
-        return materialize(latest.join(stored, "key", "left").where(wins).select("new", "old"))
+            return rows.select(_rank(order).alias(f"{name}_rank"), F.struct("*").alias(name))
+
+        offered = materialize(offered)
+        touched, places = self._locate(offered)
+        occupied = sorted(touched.keys() & places)
+        new, stored = entries(offered, "new"), self._read_places(occupied)
+        if not occupied:
+            return new.select("new", F.lit(None).cast(stored.schema).alias("old"))
+        pairs = new.join(entries(stored, "old"), self._same_key("new", "old"), "left")
+        differs = F.struct(*[f"new.{name}" for name in stored.columns]) != F.col("old")
+        wins = F.isnull("old") | (F.expr("new_rank >= old_rank") & differs)
+        return materialize(pairs.where(wins).select("new", "old"))
 
     def replace(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Take out the keys of the ``removed`` rows, then put ``rows`` in. Pass stored ones."""
         rows = self._typed(rows)
-        leaving = rows if removed is None else rows.union(self._typed(removed))
-        touched, places = self._locate(leaving)
-        if not touched:
+        leaving = rows.withColumn("arrives", F.lit(1))
+        if removed is not None:
+            leaving = leaving.union(self._typed(removed).withColumn("arrives", F.lit(0)))
+        arrivals, places = self._locate(leaving, "arrives")
+        if not arrivals:
             return
-        key, starts = F.struct(*self.keys), _bucket_starts(places)
-        stored = self._read_places(sorted(touched & places))
-        gone = leaving.select(key.alias("gone"))
-        content = stored.join(gone, key == F.col("gone"), "left_anti").union(rows)
-        filled = self._make_room(content, starts)
-        self.write(self._with_buckets(content, starts), sorted((touched & places) - filled - {""}))
+        occupied, starts = sorted(arrivals.keys() & places), _bucket_starts(places)
+
+        def staying(among: Sequence[str]) -> DataFrame:
+            gone = leaving.where(_could_fall_in(among, self.partitions)).alias("gone")
+            stored = self._read_places(among).alias("stored")
+            return stored.join(gone, self._same_key("stored", "gone"), "left_anti")
+
+        arrivals = self._make_room(rows, arrivals, occupied, starts)
+        shrinking = [place for place in occupied if place and not arrivals[place]]
+        filled = self._sizes(staying(shrinking), starts) if shrinking else {}
+        content = staying(occupied).union(rows) if occupied else rows
+        emptied = [place for place in shrinking if place not in filled]
+        self.write(self._with_buckets(content, starts), emptied)
 
     def write(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
         """Replace the places in which ``rows`` fall, or the whole of an undivided table."""
@@ -135,12 +150,19 @@ class KeyedTable:
     def _levels(self) -> list[str]:
         return [*self.partitions, "bucket"] if self.position else list(self.partitions)
 
-    def _locate(self, rows: DataFrame) -> tuple[set[str], set[str]]:
-        """The places in which ``rows`` fall, and those that exist in the same partitions."""
-        folders = _distinct_folders(rows, self.partitions)
-        places = self._places(folders)
-        firsts = {self._place(folder, _FIRST_BUCKET) for folder in folders}
-        return firsts if places <= firsts else self._touched(rows, _bucket_starts(places)), places
+    def _same_key(self, left: str, right: str) -> list[Column]:
+        """The finest key comes first, so that the sort of a join seldom looks at the others."""
+        finest_first = reversed(self.keys)
+        return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in finest_first]
+
+    def _locate(self, rows: DataFrame, amount: str = "1") -> tuple[Counter[str], set[str]]:
+        """The :meth:`_sizes` of ``rows``, and the places that exist in the same partitions."""
+        folders = _folder_sizes(rows, self.partitions, amount)
+        places = self._places(set(folders))
+        sizes = Counter({self._place(folder, _FIRST_BUCKET): n for folder, n in folders.items()})
+        if not places <= sizes.keys():
+            sizes = self._sizes(rows, _bucket_starts(places), amount)
+        return sizes, places
 
     def _places(self, folders: set[str]) -> set[str]:
         """The places of these partitions, once any interrupted write is finished.
@@ -160,8 +182,9 @@ class KeyedTable:
     def _place(self, folder: str, bucket: int | str) -> str:
         return f"{folder}/bucket={bucket}".lstrip("/") if self.position else folder
 
-    def _touched(self, rows: DataFrame, starts: BucketStarts) -> set[str]:
-        return _distinct_folders(self._with_buckets(rows, starts), self._levels)
+    def _sizes(self, rows: DataFrame, starts: BucketStarts, amount: str = "1") -> Counter[str]:
+        """The places in which ``rows`` fall, each with their number or their sum of ``amount``."""
+        return _folder_sizes(self._with_buckets(rows, starts), self._levels, amount)
 
     def _with_buckets(self, rows: DataFrame, starts: BucketStarts) -> DataFrame:
         if self.position is None:
@@ -169,32 +192,50 @@ class KeyedTable:
         cuts = {folder: sorted(own) for folder, own in starts.items() if own - {_FIRST_BUCKET}}
         if not cuts:
             return rows.withColumn("bucket", F.lit(_FIRST_BUCKET))
-        listed = pa.table({"folder": list(cuts), "starts": list(cuts.values())})
-        in_folder = _folder_of(self.partitions) == F.col("folder")
-        joined = rows.join(F.broadcast(self.spark.createDataFrame(listed)), in_folder, "left")
-        below = count_at_most(F.col("starts"), max(map(len, cuts.values())), F.expr(self.position))
+        names = [f"listed_{level}" for level in self.partitions]
+        values = [pa.array(own, pa.int64()) for own in zip(*map(_folder_values, cuts))]
+        listed = pa.table([*values, pa.array(cuts.values())], [*names, "starts"])
+        in_folder = [F.expr(f"{level} <=> listed_{level}") for level in self.partitions]
+        lookup = F.broadcast(self.spark.createDataFrame(listed))
+        joined = rows.join(lookup, in_folder or F.lit(True), "left").withColumn("below", F.lit(0))
+        # A bisection in which each step is a projection: Spark compiles those, but not a lambda.
+        below = F.col("below")
+        for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
+            reached = F.get("starts", below + (2**bit - 1)) <= F.expr(self.position)
+            joined = joined.withColumn("below", below + F.when(reached, 2**bit).otherwise(0))
         bucket = F.coalesce(F.get("starts", below - 1), F.lit(_FIRST_BUCKET))
         return joined.select(*rows.columns, bucket.alias("bucket"))
 
-    def _make_room(self, content: DataFrame, starts: BucketStarts) -> set[str]:
-        """Add to ``starts`` until no bucket of ``content`` is too full; return its places."""
+    def _make_room(
+        self, rows: DataFrame, arrivals: Counter[str], occupied: Sequence[str], starts: BucketStarts
+    ) -> Counter[str]:
+        """Add to ``starts`` until no bucket is too full; return the ``arrivals`` as they then fall.
+
+        A row and the one that it replaces both count, which needs no join and at worst splits a
+        bucket early. Sizes are exact; a draw of the rows only proposes where to cut.
+        """
         if self.position is None:
-            return self._touched(content, starts)
+            return arrivals
         limit, position = max_rows_per_bucket(self.spark), F.expr(self.position)
         shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES))
         quantiles = F.percentile_approx(position, F.expr(f"array({shares})"), 10 * _QUANTILES)
+        stored = self._read_places(occupied)
+        drawn = stored.union(rows).sample(min(_DRAWS_PER_FULL_BUCKET / limit, 1.0), seed=0)
         while True:
-            placed = self._with_buckets(content, starts).groupBy(_folder_of(self._levels))
-            measured = placed.agg(F.count("*"), F.when(F.count("*") > limit, quantiles))
-            sizes, was_split = collect_small(measured, "buckets", MAX_PLACES), False
-            for place, size, marks in sizes:
-                if marks:
+            sizes = arrivals + self._sizes(stored, starts) if occupied else arrivals
+            if all(size <= limit for size in sizes.values()):
+                return arrivals
+            placed = self._with_buckets(drawn, starts).groupBy(_folder_of(self._levels))
+            was_split = False
+            for place, marks in collect_small(placed.agg(quantiles), "buckets", MAX_PLACES):
+                if marks and (size := sizes[place]) > limit:
                     # Pieces start about half full, which leaves them room to grow.
                     cuts = set(marks[:: max(_QUANTILES * limit // (2 * size), 1)]) - {marks[0]}
                     starts[place.rpartition("/")[0]] |= cuts
                     was_split |= bool(cuts)
             if not was_split:
-                return {place for place, *_ in sizes}
+                return arrivals
+            arrivals = self._sizes(rows, starts)
 
     def _publish(self) -> None:
         staged, current = self._staged(), f"{self.folder}/current"
@@ -248,9 +289,34 @@ def _folder_of(levels: Sequence[str]) -> Column:
     return F.concat_ws("/", *map(F.expr, names))
 
 
+def _folder_values(folder: str) -> list[int | None]:
+    """The values that a folder of :func:`_folder_of` is named for."""
+    texts = [name.partition("=")[2] for name in folder.split("/") if name]
+    return [None if text == _NULL_FOLDER else int(text) for text in texts]
+
+
+def _could_fall_in(places: Sequence[str], partitions: Sequence[str]) -> Column:
+    """True for every row of these places, and for few rows of other partitions."""
+    could = F.lit(True)
+    for level, values in zip(partitions, zip(*map(_folder_values, places))):
+        known = ", ".join(["null", *map(str, set(values) - {None})])
+        could &= F.expr(f"{level} IS NULL OR {level} IN ({known})")
+    return could
+
+
+def _folder_sizes(rows: DataFrame, levels: Sequence[str], amount: str = "1") -> Counter[str]:
+    """Rows are grouped by their numbers, so that a folder's name is spelled only once."""
+    summed = rows.groupBy(*levels).agg(F.expr(f"sum({amount}) AS folder_size"))
+    sizes = summed.where("folder_size IS NOT NULL").select(_folder_of(levels), "folder_size")
+    return Counter(dict(collect_small(sizes, "partitions", MAX_PLACES)))
+
+
 def _distinct_folders(rows: DataFrame, levels: Sequence[str]) -> set[str]:
-    folders = rows.select(_folder_of(levels)).distinct()
-    return {folder for (folder,) in collect_small(folders, "partitions", MAX_PLACES)}
+    return set(_folder_sizes(rows, levels))
+
+
+def _rank(order: Sequence[str]) -> Column:
+    return F.struct(*map(F.expr, order or ["0"]))
 
 
 def _bucket_starts(places: set[str]) -> BucketStarts:

@@ -1,9 +1,9 @@
 """Cleaned households, and their state bin medians, from a stream of person rows.
 
 All state is in stored tables, none in executor memory. A *ledger* has each household's lowest row
-so far, screened out or not. A batch is held against it, and only the households that it really
-changes reach the results. The ledger is updated last, so a batch that is replayed finds the same
-changes.
+number so far, screened out or not. A batch is held against it, and only the households that get a
+new first row reach the results. The ledger is updated last, so a batch that is replayed finds the
+same changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,9 +18,10 @@ from ginigrid.sources import survey
 from ginigrid.sources.stored_tables import KeyedTable
 from ginigrid.sources.survey import HOUSEHOLD_COLUMNS, HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, Vintages
 from ginigrid.streaming.runner import maintain
+from ginigrid.workspace import materialize
 
 _KEY = ("source", *HOUSEHOLD_KEY)
-_LEDGER_SCHEMA = f"{survey.HOUSEHOLD_SCHEMA}, row_no bigint, statefip int"
+_KEY_SCHEMA = "source string, sample_id bigint, serial bigint"
 _INCOME_TYPES = {
     "year": "int",
     "statefip": "int",
@@ -45,9 +46,11 @@ def maintain_households(
     table = _household_table(persons.sparkSession, output_dir)
 
     def apply(changes: DataFrame) -> None:
-        table.replace(*_moves(changes, HOUSEHOLD_COLUMNS, survey.passes_income_screen()))
+        counts = survey.passes_income_screen()
+        left = changes.where("old IS NOT NULL").select("new.*").where(~counts)
+        table.replace(changes.select("new.*").where(counts), materialize(left))
 
-    return _follow_changes(table, persons, apply, every)
+    return _follow_changes(table, persons, HOUSEHOLD_COLUMNS, _KEY_SCHEMA, apply, every)
 
 
 def stored_households(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def maintain_bin_medians(
         kept = medians.read().join(stale.select(*STATE_YEAR).distinct(), STATE_YEAR, "left_anti")
         medians.write(kept.unionByName(fresh.select(*kept.columns)))
 
-    return _follow_changes(medians, persons, apply, every)
+    columns, remembered = (*HOUSEHOLD_COLUMNS, "statefip"), f"{survey.HOUSEHOLD_SCHEMA}, statefip int"
+    return _follow_changes(medians, persons, columns, remembered, apply, every)
 
 
 def _household_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -104,15 +108,23 @@ def _tagged(streams: Vintages) -> DataFrame:
 
 
 def _follow_changes(
-    result: KeyedTable, persons: DataFrame, apply: Callable[[DataFrame], None], every: str | None
+    result: KeyedTable,
+    persons: DataFrame,
+    columns: Sequence[str],
+    remembered: str,
+    apply: Callable[[DataFrame], None],
+    every: str | None,
 ) -> StreamingQuery:
-    """Call ``apply``, which must be safe to repeat, with the first rows that each batch changes."""
-    folder = f"{result.folder}/ledger"
-    ledger = KeyedTable(result.spark, folder, _LEDGER_SCHEMA, _KEY, ["sample_id"], "serial")
+    """Call ``apply``, which must be safe to repeat, with the first rows that each batch changes.
+
+    ``new`` has their ``columns``. The ledger, and so ``old``, has only the schema ``remembered``.
+    """
+    folder, schema = f"{result.folder}/ledger", f"{remembered}, row_no bigint"
+    ledger = KeyedTable(result.spark, folder, schema, _KEY, ["sample_id"], "serial")
 
     def take_in(batch: DataFrame) -> None:
         firsts = survey.clean_fields(first_per_key(batch, _KEY, "row_no"))
-        changes = ledger.changes(firsts, order=["~row_no"])
+        changes = ledger.compare(firsts.select(*columns, "row_no"), order=["~row_no"])
         apply(changes)
         ledger.replace(changes.select("new.*"))
 

@@ -153,6 +153,16 @@ def test_readers_see_each_row_once_after_a_stop_that_splits_and_empties_buckets(
     assert Counter(table.read().collect()) == expected and len(list(tmp_path.glob("current/year=2007/bucket=*"))) > 1
 
 
+@pytest.mark.parametrize("partitions", [[], ["year"]])
+def test_a_bucket_that_loses_its_rows_while_it_is_split_ends_up_empty(spark, tmp_path, partitions):
+    session, schema = derived_session(spark, {limits.MAX_ROWS_PER_BUCKET: "8"}), "year int, k int"
+    table = KeyedTable(session, str(tmp_path), schema, ["year", "k"], partitions, "k")
+    low, high = ([(None, k) for k in keys] for keys in (range(8), range(100, 120)))
+    table.replace(frame(session, schema, low))
+    table.replace(frame(session, schema, high), removed=frame(session, schema, low))
+    assert Counter(table.read().collect()) == Counter(high)
+
+
 def test_an_upsert_keeps_the_other_rows_of_a_null_partition(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "year int, k int", ["year", "k"], ["year"])
     for k in (1, 2):

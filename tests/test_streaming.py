@@ -163,3 +163,12 @@ def test_the_session_for_few_totals_keeps_the_callers_settings(spark):
     for name, value in {**settings, "spark.sql.shuffle.partitions": "300"}.items():
         wide.conf.set(name, value)
     assert {**settings, "spark.sql.shuffle.partitions": "8"}.items() <= small_state_session(wide).conf.getAll.items()
+
+
+def test_the_household_ledger_holds_only_keys_and_row_numbers(spark, feed, output):
+    feed(inbox.household_dedupe, survey_persons=[person(1, 100, row_no=5), person(None, 200, row_no=6)])
+    feed(inbox.household_dedupe, survey_persons=[person(1, 101, row_no=7), person(None, 201, row_no=2)])
+    stored = by_key(households.stored_households(spark, output), "serial")
+    assert {serial: row.hhincome for serial, row in stored.items()} == {1: 100, None: 201}
+    ledger = spark.read.parquet(f"{output}/households/ledger/current")
+    assert set(ledger.columns) == {"source", "sample_id", "serial", "row_no", "bucket"}
