@@ -83,17 +83,17 @@ def maintain_bin_medians(
     def apply(changes: DataFrame) -> None:
         counts = survey.passes_income_screen() & F.isnotnull("hhincome")
         arrived, left = _moves(changes, list(_INCOME_TYPES), counts)
-        stale = arrived.union(left)
+        left = materialize(left)
+        stale = materialize(arrived.union(left).select(*area, "state").distinct())
         if stale.isEmpty():
             return
         incomes.replace(arrived, left)
         fresh = bin_medians(income_tally(incomes.read_partitions(stale), "state"), "state")
         medians.recover()
-        kept = medians.read().join(stale.select(*STATE_YEAR).distinct(), STATE_YEAR, "left_anti")
+        kept = medians.read().join(stale, STATE_YEAR, "left_anti")
         medians.write(kept.unionByName(fresh.select(*kept.columns)))
 
-    columns, remembered = (*HOUSEHOLD_COLUMNS, "statefip"), f"{survey.HOUSEHOLD_SCHEMA}, statefip int"
-    return _follow_changes(medians, persons, columns, remembered, apply, every)
+    return _follow_changes(medians, persons, list(_INCOME_TYPES), schema, apply, every)
 
 
 def _household_table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -172,3 +172,11 @@ def test_the_household_ledger_holds_only_keys_and_row_numbers(spark, feed, outpu
     assert {serial: row.hhincome for serial, row in stored.items()} == {1: 100, None: 201}
     ledger = spark.read.parquet(f"{output}/households/ledger/current")
     assert set(ledger.columns) == {"source", "sample_id", "serial", "row_no", "bucket"}
+
+
+def test_the_median_ledger_holds_only_what_it_takes_to_withdraw_an_income(spark, feed, output):
+    feed(inbox.state_bin_medians, survey_persons=[person(1, 100, row_no=5)])
+    feed(inbox.state_bin_medians, survey_persons=[person(1, 300, statefip=7, row_no=2)])
+    assert households.bin_median_table(spark, output).read().collect() == [(2010, "07", 1, 1, 300, 300)]
+    ledger = spark.read.parquet(f"{output}/state_bin_medians/ledger/current")
+    assert not {"fips", "ownershp", "rooms", "housing_cost"} & set(ledger.columns)
