@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ginigrid.jobs import landing
-from ginigrid.operators.joins import lookup_join
+from ginigrid.operators.dedupe import with_first_marks
 from ginigrid.sources import gdp, rents, stata, survey
 from ginigrid.sources.csv_tables import read_csv, write_csv
 from ginigrid.sources.delivered_files import ORIGIN_COLUMNS, DeliveredFiles, with_record_numbers
@@ -56,12 +56,10 @@ def ingest_survey_files(files: DeliveredFiles, output_dir: str | None = None) ->
     typed = landing.records_by_name(required, files, "survey_persons", own_numbers=False)
     persons = store(typed, "records")
     landing.require_household_keys(persons)
-    firsts = persons.groupBy(*survey.HOUSEHOLD_KEY).agg(F.min("row_no").alias("row_no"))
-    marked = lookup_join(persons, firsts.selectExpr("row_no", "true AS is_first"), ["row_no"])
+    marked = with_first_marks(persons, survey.HOUSEHOLD_KEY, "row_no", "first_of_household")
     variables = persons.drop("row_no", *landing.PROVENANCE_COLUMNS).columns
-    records = with_record_numbers(marked, persons).selectExpr(
-        "record_no", "is_first IS NOT NULL AS first_of_household", *variables
-    )
+    numbered = with_record_numbers(marked, persons)
+    records = numbered.select("record_no", "first_of_household", *variables)
     return replace_table(records, f"{output_dir}/survey_records")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ginigrid.errors import DuplicateKeyError
+from ginigrid.operators.joins import lookup_join
 
 
 def first_per_key(
@@ -28,6 +29,28 @@ def first_per_key(
     return rows.groupBy(*keys).agg(*firsts)
 
 
+def with_first_marks(rows: DataFrame, keys: Sequence[str], order: str, mark: str) -> DataFrame:
+    """Add ``mark``: whether a row has the lowest ``order``, a unique row number, of its key.
+
+    The first rows are noted in bitmaps of 64 words, for 4,096 numbers each. At one bit per row
+    those can be broadcast for hundreds of millions of rows, which then need no shuffle. ``rows``
+    are read twice, so pass stored ones.
+    """
+    block = F.shiftright(order, 12).alias("block")
+    word, bit = f"int(shiftright(`{order}`, 6) & 63)", f"int(`{order}` & 63)"
+    bitmaps = (
+        rows.groupBy(*keys)
+        .agg(F.min(order).alias(order))
+        .groupBy(block, F.expr(f"{word} AS word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+        .groupBy("block")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+        .selectExpr("block", "transform(sequence(0, 63), n -> try_element_at(words, n)) AS bitmap")
+    )
+    marked = lookup_join(rows.select("*", block), bitmaps, ["block"], width=6)
+    return marked.select(*rows.columns, F.expr(f"getbit(bitmap[{word}], {bit}) <=> 1").alias(mark))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by the ``order`` columns."""
     return _pick_rows(rows, keys, F.max_by, F.struct(*order))

@@ -9,8 +9,9 @@ import pytest
 
 from ginigrid.cli import main
 from ginigrid.errors import LayoutError, SetupError
-from ginigrid.jobs import landing
+from ginigrid.jobs import ingest, landing
 from ginigrid.jobs.ingest import ingest_rent_folder, ingest_survey_files
+from ginigrid.limits import MAX_BROADCAST_ROWS
 from ginigrid.session import derived_session
 from ginigrid.sources.delivered_files import DeliveredFiles
 from ginigrid.sources.layouts import TextFormat
@@ -134,3 +135,17 @@ def test_a_rent_area_whose_name_spans_lines_is_one_line(spark, tmp_path):
 def test_a_character_set_that_cannot_be_split_into_lines_is_refused(charset):
     with pytest.raises(SetupError):
         TextFormat({"*": charset})
+
+
+def test_records_are_not_shuffled_when_their_households_are_too_many_to_broadcast(spark, tmp_path, monkeypatch, capsys):
+    serials = random.Random(2).choices(range(5000), k=10_000)
+    header = ["year", "sample", "serial", "statefip", "hhincome", "hhwt"]
+    (tmp_path / "a.csv").write_bytes(csv_bytes([header, *([2010, 1, serial, 3, 9, 1] for serial in serials)]))
+    write = ingest.replace_table
+    monkeypatch.setattr(ingest, "replace_table", lambda rows, path: rows.explain() or write(rows, path))
+    session = derived_session(spark, {MAX_BROADCAST_ROWS: "100"})
+    records = ingest_survey_files(DeliveredFiles(session, str(tmp_path), "a.csv")).toArrow().sort_by("record_no")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    first = {serial: at for at, serial in reversed(list(enumerate(serials)))}
+    assert records["first_of_household"].to_pylist() == [first[serial] == at for at, serial in enumerate(serials)]
