@@ -37,12 +37,17 @@ def gini_changes(households: DataFrame, base_year: int = BASE_YEAR) -> DataFrame
 
     totals = incomes.groupBy(*STATE_YEAR, "type").agg(F.sum("weight").alias("total"))
     totals = materialize(totals.withColumn("base_total", at_base("total", "type")))
+    # Once reweighted, the types that share an income are one row again, before any Gini sorts them.
+    typed_totals = lookup_join(incomes, totals, [*STATE_YEAR, "type"])
+    reweighted = typed_totals.groupBy(*STATE_YEAR, "value").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(weight) AS own"),
+        F.expr("sum(weight * (base_total / total)) AS rescaled"),
+    )
+    each_mix = "stack(2, false, own, true, rescaled) AS (fixed, weight)"
     both_mixes = (
-        lookup_join(incomes, totals, [*STATE_YEAR, "type"])
-        .selectExpr(
-            *STATE_YEAR, "value", "n",
-            "stack(2, false, weight, true, weight * (base_total / total)) AS (fixed, weight)",
-        )
+        materialize(reweighted)
+        .selectExpr(*STATE_YEAR, "value", "n", each_mix)
         .where("weight IS NOT NULL")
     )
     ginis = weighted_gini(both_mixes, [*STATE_YEAR, "fixed"]).groupBy(*STATE_YEAR).agg(

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from ginigrid.analysis import members
-from tests.building import by_key, person, raw_table
+from ginigrid.analysis import composition, members
+from tests.building import by_key, frame, person, raw_table
 
 
 def main_survey(spark, rows):
@@ -44,3 +44,17 @@ def test_persons_are_shuffled_once_unless_a_household_is_huge(request, session,
         1: (1, 100, 3, 1, 1, 1, None, 9, 2, 6, 2, 4, 2),
         None: (None, None, 2, 0, 0, 0, None, None, 2, 2, 1, 1, 0),
     }
+
+
+def test_types_that_share_an_income_reach_the_gini_as_one_row(spark, monkeypatch):
+    rows = [
+        (year, "03", income, 3.0 if (year, age, income) == (2007, 70, 30) else 1.0, age, 5, 1)
+        for year in (2006, 2007) for age in (20, 70) for income in (10, 30)
+    ]
+    schema = "year int, state string, hhincome bigint, hhwt double, head_age int, head_educ int, n_persons int"
+    sizes, gini = [], composition.weighted_gini
+    monkeypatch.setattr(composition, "weighted_gini", lambda counts, keys: sizes.append(counts.count()) or gini(counts, keys))
+    change = by_key(composition.gini_changes(frame(spark, schema, rows)), "state")["03"]
+    # Two each of years, areas, incomes and mixes.
+    assert sizes == [16]
+    assert (change.gini_base, change.gini, change.gini_fixed_mix) == pytest.approx((1 / 4, 4 / 21, 5 / 24))
