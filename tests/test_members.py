@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ginigrid.analysis import composition, members
+from ginigrid.analysis import composition, members, poverty
 from tests.building import by_key, frame, person, raw_table
 
 
@@ -58,3 +58,12 @@ def test_types_that_share_an_income_reach_the_gini_as_one_row(spark, monkeypatch
     # Two each of years, areas, incomes and mixes.
     assert sizes == [16]
     assert (change.gini_base, change.gini, change.gini_fixed_mix) == pytest.approx((1 / 4, 4 / 21, 5 / 24))
+
+
+def test_poverty_rates_shuffle_the_persons_once(spark, shuffles_by_household, monkeypatch):
+    shuffles, store = [], poverty.store
+    monkeypatch.setattr(poverty, "store", lambda rows, label: shuffles.append(shuffles_by_household(rows)) or store(rows, label))
+    rows = [person(1, 10), person(2, 100), person(3, 100), person(4, 100), person(1, 900)]
+    nation = by_key(poverty.poverty_rates(main_survey(spark, rows)), "level")["nation"]
+    assert shuffles == [1]
+    assert (nation.n_persons, nation.poverty_line, nation.poverty_rate, nation.poverty_gap) == pytest.approx((4, 50, 25, 20))
