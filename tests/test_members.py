@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ginigrid.analysis import composition, members, poverty
+from ginigrid.analysis import composition, distribution, members, poverty
 from tests.building import by_key, frame, person, raw_table
 
 
@@ -67,3 +67,12 @@ def test_poverty_rates_shuffle_the_persons_once(spark, shuffles_by_household, mo
     nation = by_key(poverty.poverty_rates(main_survey(spark, rows)), "level")["nation"]
     assert shuffles == [1]
     assert (nation.n_persons, nation.poverty_line, nation.poverty_rate, nation.poverty_gap) == pytest.approx((4, 50, 25, 20))
+
+
+def test_equivalised_ginis_shuffle_the_persons_once(spark, shuffles_by_household, monkeypatch):
+    shuffles, merge = [], distribution.merge_groups
+    monkeypatch.setattr(distribution, "merge_groups", lambda rows, keys: shuffles.append(shuffles_by_household(rows)) or merge(rows, keys))
+    rows = [*(person(1, 20, pernum=number) for number in (1, 2, 3, 4, 4)), person(2, 60)]
+    (state,) = distribution.equivalised_ginis(main_survey(spark, rows)).collect()
+    assert shuffles == [1]
+    assert (state.n_persons, state.mean_income, state.gini) == pytest.approx((5, 20, 0.4))
