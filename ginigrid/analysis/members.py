@@ -3,8 +3,8 @@
 A person is the first row of a household's ``pernum``. The household's own first row is one of
 those, so persons are never joined to households. The rows are shuffled and sorted once, and then
 summed up one household at a time. Grouping by person and again by household would shuffle them
-twice, at double the width, and save next to nothing: most persons have a single row. Only where a
-household has too many rows for one task are the repeats collapsed beforehand.
+twice, at double the width, and save next to nothing: most persons have a single row. Only a
+household with too many rows for one task has its repeats collapsed beforehand.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -57,10 +57,9 @@ def households_with_members(vintages: Vintages) -> DataFrame:
     summary = [total.over(household).alias(name) for name, total in totals.items()]
 
     def sum_up(persons: DataFrame) -> DataFrame:
-        if _has_huge_household(persons):
-            persons = survey.distinct_persons(persons)
         return (
-            persons.withColumns({"opens_household": opens_household, "opens_person": opens_person})
+            _collapse_huge_households(persons)
+            .withColumns({"opens_household": opens_household, "opens_person": opens_person})
             .where("opens_person")
             .select(*HOUSEHOLD_KEY, "opens_household", *summary)
             .where("opens_household")
@@ -94,9 +93,18 @@ def study_file(vintages: Vintages, panel: DataFrame) -> DataFrame:
     )
 
 
-def _has_huge_household(persons: DataFrame) -> bool:
-    """Whether a draw of the keys shows a household too large for one task. It only picks a plan."""
+def _collapse_huge_households(persons: DataFrame) -> DataFrame:
+    """Drop the repeated rows of households too large for one task. Other rows pass unshuffled.
+
+    A draw of the keys finds them, and only picks a plan. Null keys match inside a struct.
+    """
     limit = max_rows_per_window(persons.sparkSession)
     share = min(_DRAWS_PER_FULL_WINDOW / limit, 1.0)
     drawn = persons.select(*HOUSEHOLD_KEY).sample(share, seed=0).groupBy(*HOUSEHOLD_KEY).count()
-    return not drawn.where(F.col("count") > limit * share).isEmpty()
+    key = F.struct(*HOUSEHOLD_KEY).alias("household")
+    huge = drawn.where(F.col("count") > limit * share).select(key, F.lit(True).alias("is_huge"))
+    if huge.isEmpty():
+        return persons
+    marked = lookup_join(persons.select("*", key), huge, ["household"])
+    collapsed = survey.distinct_persons(marked.where("is_huge").select(*persons.columns))
+    return marked.where("is_huge IS NULL").select(*persons.columns).unionByName(collapsed)

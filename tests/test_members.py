@@ -5,6 +5,9 @@ import re
 import pytest
 
 from ginigrid.analysis import composition, distribution, members, poverty
+from ginigrid.limits import MAX_ROWS_PER_WINDOW
+from ginigrid.session import derived_session
+from ginigrid.sources import survey
 from tests.building import by_key, frame, person, raw_table
 
 
@@ -69,6 +72,17 @@ def test_poverty_rates_shuffle_the_persons_once(spark, shuffles_by_household, mo
     assert (nation.n_persons, nation.poverty_line, nation.poverty_rate, nation.poverty_gap) == pytest.approx((4, 50, 25, 20))
 
 
+@pytest.mark.parametrize("huge", [1, None])
+def test_a_huge_household_sends_no_other_through_a_second_shuffle(spark, monkeypatch, huge):
+    collapsed, distinct = [], survey.distinct_persons
+    monkeypatch.setattr(survey, "distinct_persons", lambda rows: collapsed.append(rows.count()) or distinct(rows))
+    rows = [person(huge, 10), *[person(huge, 900)] * 29, person(2, 100), person(3, 100), person(3, 5), person(huge, 100, sample_id=7)]
+    session = derived_session(spark, {MAX_ROWS_PER_WINDOW: "20"})
+    nation = by_key(poverty.poverty_rates(main_survey(session, rows)), "level")["nation"]
+    assert collapsed == [30]
+    assert (nation.n_persons, nation.poverty_line, nation.poverty_rate, nation.poverty_gap) == pytest.approx((4, 50, 25, 20))
+
+
 def test_equivalised_ginis_shuffle_the_persons_once(spark, shuffles_by_household, monkeypatch):
     shuffles, merge = [], distribution.merge_groups
     monkeypatch.setattr(distribution, "merge_groups", lambda rows, keys: shuffles.append(shuffles_by_household(rows)) or merge(rows, keys))
