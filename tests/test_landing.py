@@ -230,3 +230,11 @@ def test_survey_records_are_typed_by_methods_small_enough_for_the_jvm_to_compile
     assert [(row.hhincome, row.rooms) for row in sorted(records.collect())] == list(readings.values())
     records.explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_landed_table_is_stored_with_zstd(spark, tmp_path):
+    write_rows(tmp_path / "codes.csv", [{"fips": "03001", "rucc_2013": "4"}])
+    landed = land(spark, "rural_codes", str(tmp_path), "*.csv", str(tmp_path / "data"))
+    assert landed.select("fips", "rucc_2013").collect() == [("03001", "4")]
+    (part,) = (tmp_path / "data").rglob("part-*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
