@@ -132,7 +132,8 @@ def theil_components(households: DataFrame) -> DataFrame:
 
 def equivalised_ginis(vintages: Vintages) -> DataFrame:
     """Per year and state: the mean and Gini among persons of size-adjusted household income."""
-    counts = merge_groups(equivalised_incomes(vintages), STATE_YEAR)
+    incomes = equivalised_incomes(vintages).drop("min_weight", "max_weight")
+    counts = merge_groups(incomes, STATE_YEAR)
     return weighted_gini(counts, STATE_YEAR).selectExpr(
         *STATE_YEAR, "n AS n_persons", "income / weight AS mean_income", "gini"
     )

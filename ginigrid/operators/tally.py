@@ -42,14 +42,13 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None =
 
 
 def merge_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Roll a weighted tally up to coarser ``keys``, as from states to the nation, and store it."""
-    merged = counts.groupBy(*keys, "value").agg(
-        F.sum("n").alias("n"),
-        F.sum("weight").alias("weight"),
-        F.min("min_weight").alias("min_weight"),
-        F.max("max_weight").alias("max_weight"),
-    )
-    return materialize(merged)
+    """Roll a weighted tally up to coarser ``keys``, as from states to the nation, and store it.
+
+    Only quantiles need ``min_weight`` and ``max_weight``, so the tally may come without them.
+    """
+    combine = {"n": F.sum, "weight": F.sum, "min_weight": F.min, "max_weight": F.max}
+    totals = [total(name).alias(name) for name, total in combine.items() if name in counts.columns]
+    return materialize(counts.groupBy(*keys, "value").agg(*totals))
 
 
 def running_totals(

@@ -90,3 +90,12 @@ def test_equivalised_ginis_shuffle_the_persons_once(spark, shuffles_by_household
     (state,) = distribution.equivalised_ginis(main_survey(spark, rows)).collect()
     assert shuffles == [1]
     assert (state.n_persons, state.mean_income, state.gini) == pytest.approx((5, 20, 0.4))
+
+
+def test_equivalised_ginis_store_only_the_totals_that_they_use(spark, monkeypatch):
+    stored, gini = [], distribution.weighted_gini
+    monkeypatch.setattr(distribution, "weighted_gini", lambda counts, keys: stored.append(counts.columns) or gini(counts, keys))
+    rows = [person(1, 10), person(2, 10, perwt=3.0), person(3, 60)]
+    (state,) = distribution.equivalised_ginis(main_survey(spark, rows)).collect()
+    assert stored == [["year", "state", "value", "n", "weight"]]
+    assert (state.n_persons, state.mean_income, state.gini) == pytest.approx((3, 20, 0.4))
